@@ -1,0 +1,78 @@
+"""Tables that are kept current by repeated loads. Merging is order-free, and a repeated load changes nothing."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from tracelake.functions.facts import merged_pieces, pieces, read_pieces
+from tracelake.functions.sql import columns, named, record
+from tracelake.functions.times import DAY, RECEIVED_US
+from tracelake.operators import snapshots, traces
+from tracelake.operators.routing import with_arrival_day
+from tracelake.operators.spans import TIMES, facts
+from tracelake.schema import SPAN
+from tracelake.sources.snapshots import parse_snapshots
+from tracelake.sources.store import KeyedTable
+
+_SPAN_FACTS = facts("service_name", "parent_span_id", *TIMES)
+
+
+def pending_days(events: DataFrame, span_table: KeyedTable) -> list[date]:
+    """The days with events that the span table does not hold yet, oldest first."""
+    days = with_arrival_day(events).select("arrival_day").distinct()
+    if span_table.parts():
+        days = days.subtract(span_table.read().selectExpr("explode(days)").distinct())
+    return sorted(row.arrival_day for row in days.collect())
+
+
+def load_day(events: DataFrame, day: date, span_table: KeyedTable) -> None:
+    """Merge one UTC day of events into the span table, rewriting only that day's spans."""
+    since = (day - date(1970, 1, 1)).days * DAY
+    arrived = events.where(f"received_at >= timestamp_micros({since}) AND received_at < timestamp_micros({since + DAY})")
+    loaded = arrived.groupBy(*SPAN).agg(*pieces(_SPAN_FACTS)).selectExpr("*", f"array(DATE '{day}') AS days")
+    days = columns(days="sort_array(array_distinct(flatten(collect_list(days))))")
+    span_table.merge(loaded, [*merged_pieces(_SPAN_FACTS), *days])
+
+
+def current_spans(span_table: KeyedTable) -> DataFrame:
+    """The span table as plain values."""
+    loads = named(first_day="array_min(days)", last_day="array_max(days)", n_loads="CAST(size(days) AS bigint)")
+    return span_table.read().selectExpr("trace_id", "span_id", *read_pieces(_SPAN_FACTS), *loads)
+
+
+def complete_feed(events: DataFrame) -> DataFrame:
+    """A summary candidate for each complete trace, dated by its newest event."""
+    dated = traces.bounded(traces.signalled(events, updated_us=f"max({RECEIVED_US})"), updated_us="max(updated_us)")
+    return _candidates(dated.where(traces.IS_COMPLETE), complete="true")
+
+
+def unfinished_feed(trace_snapshots: DataFrame) -> DataFrame:
+    """A summary candidate for each trace with a readable snapshot, dated by the newest."""
+    readable = parse_snapshots(trace_snapshots).where("tree IS NOT NULL")
+    dated = readable.groupBy("trace_id").agg(*columns(**snapshots.BOUNDS, updated_us=f"max({RECEIVED_US})"))
+    return _candidates(dated, complete="false")
+
+
+def _candidates(dated: DataFrame, complete: str) -> DataFrame:
+    # Summaries compare field by field: the newer wins, and on a tie the complete one.
+    summary = record(updated_us="updated_us", complete=complete, start_time="start_time", end_time="end_time")
+    return dated.selectExpr("trace_id", *named(summary=summary, from_complete=complete, from_unfinished=f"NOT {complete}"))
+
+
+def load_feed(feed: DataFrame, summary_table: KeyedTable) -> None:
+    """Upsert a feed's candidates; an older summary never replaces a newer one."""
+    summary_table.merge(feed, columns(**{name: f"max({name})" for name in feed.columns if name != "trace_id"}))
+
+
+def current_summaries(summary_table: KeyedTable) -> DataFrame:
+    """The summary table as plain values."""
+    return summary_table.read().selectExpr(
+        "trace_id",
+        "IF(summary.complete, 'complete', 'incomplete') AS origin",
+        "summary.start_time",
+        "summary.end_time",
+        "summary.updated_us",
+        "CAST(from_complete AS bigint) + CAST(from_unfinished AS bigint) AS n_origins",
+    )

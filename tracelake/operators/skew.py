@@ -1,0 +1,45 @@
+"""Tools for keys that hold a large share of all rows, such as the trace of a daemon that never renews its id."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+
+from tracelake.session import checkpoint, stage
+
+# The most rows of one group that a single task may be given: about one shuffle partition's worth.
+MAX_GROUP_ROWS = 250_000
+MAX_GROUP_ROWS_SETTING = "spark.tracelake.maxGroupRows"
+
+Transform = Callable[[DataFrame], DataFrame]
+
+
+def max_group_rows(rows: DataFrame) -> int:
+    """The session's limit on the rows of one group in one task."""
+    return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(MAX_GROUP_ROWS)))
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join `rows`, in which a key may be hot, to a `table` that has few rows per key.
+
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle, and a side that was
+    just grouped by the same keys does not. Joining on the keys' hash as well gives both a shuffle of their own.
+    """
+    hashed = f"xxhash64({', '.join(keys)}) AS _key_hash"
+    joined = rows.selectExpr("*", hashed).join(table.selectExpr("*", hashed), ["_key_hash", *keys], how)
+    return joined.drop("_key_hash")
+
+
+def by_group_size(rows: DataFrame, keys: Sequence[str], small: Transform, large: Transform) -> DataFrame:
+    """Count each group, and apply `small` to the groups that fit one task and `large` to all others.
+
+    Both must compute the same thing: the count decides how a group is processed, never whether.
+    """
+    rows = checkpoint(rows)
+    oversized = rows.groupBy(*keys).count().where(f"count > {max_group_rows(rows)}").drop("count")
+    if oversized.isEmpty():
+        return small(rows)
+    oversized = stage(oversized)
+    fitting, others = lookup(rows, oversized, keys, "left_anti"), lookup(rows, oversized, keys, "left_semi")
+    return small(fitting).unionByName(large(others))
