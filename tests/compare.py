@@ -18,7 +18,8 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect(config={"threads": 2}) as connection:
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            if path.exists():
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 

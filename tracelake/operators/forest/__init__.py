@@ -6,9 +6,10 @@ a top. Two modules offer the same functions with the same results, both by point
 - `in_task` shuffles by trace once and works on arrays that hold many whole traces. It serves traces of checked size.
 - `by_joins` takes one self-join per doubling of the depth and never gathers a trace. It serves all others.
 
-fold_paths(nodes, name=(how, value), ...)
+fold_paths(nodes, keep_loops=False, name=(how, value), ...)
     Adds `depth` (1 at a top) and, per name, `value` folded along the path from the top down to the node. `how` is
-    `sum`, `min`, `max`, `concat`, or `top` for the top's own value.
+    `sum`, `min`, `max`, `concat`, or `top` for the top's own value. With `keep_loops`, the nodes that never reach a
+    top stay, with nulls.
 fold_subtrees(nodes, name=(how, value), ...)
     Adds `depth`, `height`, `subtree_size` and, per name, `value` folded over the node and its descendants. `how` is
     `sum` or `max` of a non-null bigint, or `distinct` to count the distinct non-null values.
@@ -16,7 +17,7 @@ preorder(nodes, order)
     Adds `depth`, `subtree_size`, `child_rank` among siblings in `order`, and `line_no` in a depth-first walk.
 loops(nodes)
     The nodes that never reach a top, with `loop_id`: the least span id of the loop for nodes on one, else null. The
-    three functions above leave exactly these nodes out.
+    three functions above otherwise leave exactly these nodes out.
 running(rows, keys, order, ...)
     `ordered.running` for groups inside a trace.
 """

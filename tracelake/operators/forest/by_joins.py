@@ -56,11 +56,12 @@ def _climb(nodes: DataFrame, folds: dict[str, str]) -> tuple[DataFrame, DataFram
         rows, n_before = stage(_double(rows, reduce(DataFrame.union, arrived, rows), folds)), n_open
 
 
-def fold_paths(nodes: DataFrame, **folds: tuple[str, str]) -> DataFrame:
+def fold_paths(nodes: DataFrame, keep_loops: bool = False, **folds: tuple[str, str]) -> DataFrame:
     """Add `depth` and each fold along the path from the top."""
     folds = folds | {"depth": ("sum", "1L")}
     valued = _set(nodes, **{name: value for name, (_, value) in folds.items()})
-    return _climb(valued, {name: how for name, (how, _) in folds.items()})[0]
+    rooted, stuck, _ = _climb(valued, {name: how for name, (how, _) in folds.items()})
+    return rooted.unionByName(stuck.drop(*folds), allowMissingColumns=True) if keep_loops else rooted
 
 
 def _send_up(rows: DataFrame, folds: dict[str, str]) -> DataFrame:

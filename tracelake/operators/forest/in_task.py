@@ -107,9 +107,10 @@ def _apply(
     compute: Callable[[pa.RecordBatch, _Links], dict],
     counts: Sequence[str],
     order: Sequence[str] = (),
-    rooted: bool = True,
+    keep_rooted: bool = True,
+    keep_loops: bool = False,
 ) -> DataFrame:
-    """Set the columns that `compute` returns, of which `counts` are bigints; keep the rooted nodes or the others."""
+    """Set the columns that `compute` returns, of which `counts` are bigints. Rows reach it sorted by `order`."""
     kept = [field for field in nodes.schema if field.name not in counts]
     schema = StructType([*kept, *(StructField(name, LongType()) for name in counts)]).toNullable()
     names = schema.names
@@ -118,7 +119,8 @@ def _apply(
         for batch in _whole_traces(batches):
             links = _Links(batch)
             found = dict(zip(batch.schema.names, batch.columns)) | compute(batch, links)
-            yield pa.record_batch({name: found[name] for name in names}).filter(links.rooted == rooted)
+            keep = np.where(links.rooted, keep_rooted, keep_loops)
+            yield pa.record_batch({name: found[name] for name in names}).filter(keep)
 
     return nodes.repartition("trace_id").sortWithinPartitions("trace_id", *order).mapInArrow(run, schema)
 
@@ -127,14 +129,15 @@ def _with_values(nodes: DataFrame, folds: dict[str, tuple[str, str]]) -> DataFra
     return nodes.selectExpr("*", *named(**{name: value for name, (_, value) in folds.items()}))
 
 
-def fold_paths(nodes: DataFrame, **folds: tuple[str, str]) -> DataFrame:
+def fold_paths(nodes: DataFrame, keep_loops: bool = False, **folds: tuple[str, str]) -> DataFrame:
     """Add `depth` and each fold along the path from the top."""
 
     def compute(batch: pa.RecordBatch, links: _Links) -> dict:
         found = {name: links.down(how, batch[name], links.rooted) for name, (how, _) in folds.items()}
-        return found | {"depth": links.path_sum(np.ones(len(batch), np.int64))}
+        found["depth"] = pa.array(links.path_sum(np.ones(len(batch), np.int64)))
+        return {name: pc.if_else(links.rooted, values, None) for name, values in found.items()}
 
-    return _apply(_with_values(nodes, folds), compute, ["depth"])
+    return _apply(_with_values(nodes, folds), compute, ["depth"], keep_loops=keep_loops)
 
 
 def fold_subtrees(nodes: DataFrame, **folds: tuple[str, str]) -> DataFrame:

@@ -16,21 +16,28 @@ from tracelake.schema import SPAN
 from tracelake.sources.snapshots import parse_snapshots
 from tracelake.sources.store import KeyedTable
 
+_EPOCH = date(1970, 1, 1)
 _SPAN_FACTS = facts("service_name", "parent_span_id", *TIMES)
 
 
 def pending_days(events: DataFrame, span_table: KeyedTable) -> list[date]:
-    """The days with events that the span table does not hold yet, oldest first."""
-    days = with_arrival_day(events).select("arrival_day").distinct()
-    if span_table.parts():
-        days = days.subtract(span_table.read().selectExpr("explode(days)").distinct())
-    return sorted(row.arrival_day for row in days.collect())
+    """The days to load, oldest first: those the span table lacks, and its newest, which may have grown since."""
+
+    def distinct(days: DataFrame) -> list[date]:
+        return sorted(day for (day,) in days.distinct().collect())
+
+    arrived = distinct(with_arrival_day(events).select("arrival_day"))
+    if not span_table.parts():
+        # Even without events there is one load, which creates the table.
+        return arrived or [_EPOCH]
+    finished = distinct(span_table.read().selectExpr("explode(days)"))[:-1]
+    return [day for day in arrived if day not in finished]
 
 
 def load_day(events: DataFrame, day: date, span_table: KeyedTable) -> None:
     """Merge one UTC day of events into the span table, rewriting only that day's spans."""
-    since = (day - date(1970, 1, 1)).days * DAY
-    arrived = events.where(f"received_at >= timestamp_micros({since}) AND received_at < timestamp_micros({since + DAY})")
+    since = (day - _EPOCH).days * DAY
+    arrived = events.where(f"received_at BETWEEN timestamp_micros({since}) AND timestamp_micros({since + DAY - 1})")
     loaded = arrived.groupBy(*SPAN).agg(*pieces(_SPAN_FACTS)).selectExpr("*", f"array(DATE '{day}') AS days")
     days = columns(days="sort_array(array_distinct(flatten(collect_list(days))))")
     span_table.merge(loaded, [*merged_pieces(_SPAN_FACTS), *days])

@@ -12,6 +12,10 @@ from tracelake.session import checkpoint, stage
 MAX_GROUP_ROWS = 250_000
 MAX_GROUP_ROWS_SETTING = "spark.tracelake.maxGroupRows"
 
+# Files of up to one default split in all count as small, and are spread in pieces of about this size.
+SMALL_INPUT_BYTES = 128 * 2**20
+SPREAD_BYTES = 2**18
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -20,6 +24,24 @@ def max_group_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(MAX_GROUP_ROWS)))
 
 
+def scan_bytes(scanned: DataFrame) -> int:
+    """The size of the files behind a scan of one table."""
+    return int(scanned._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes())
+
+
+def spread_if_small(scanned: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal the rows of a small scan out to the cores by `keys`; leave a larger scan as it is.
+
+    A table of a single row group would otherwise be parsed and pre-aggregated by one core. Since all of it would fit
+    one task, no key in it can be too hot, and grouping by `keys` then needs no further shuffle.
+    """
+    size = scan_bytes(scanned)
+    if size > SMALL_INPUT_BYTES:
+        return scanned
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(min(cores, 2 + size // SPREAD_BYTES), *keys)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `table` that has few rows per key.
 

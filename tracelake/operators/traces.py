@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tracelake.functions.events import IS_LOG
 from tracelake.functions.metadata import read_keys, signal_key, with_metadata, with_signal
 from tracelake.functions.sql import columns, literal, named, when
-from tracelake.functions.text import or_empty, sorted_list
+from tracelake.functions.text import or_empty
 from tracelake.functions.times import utc_day
 from tracelake.operators.attributes import ATTRIBUTES, last_in_span, last_in_trace, read_client, read_descriptions
 from tracelake.operators.spans import COUNTERS, LIFECYCLE, TIMES, facts, spans, spans_of_current_events
@@ -131,11 +131,16 @@ def summaries(profiles: DataFrame) -> DataFrame:
     """Per trace of span profiles: name, bounds, counters, services, signals, user, address, device and app."""
     traces = headlines(
         with_placeholders(profiles.drop("trace_name", "n_events")),
-        service_names=sorted_list("service_name"),
+        services="sort_array(collect_set(service_name))",
         **_SIGNAL_TOTALS,
         **last_in_trace(ATTRIBUTES),
     )
-    return traces.selectExpr("*", *named(trace_incomplete=_SIGNALS_UNPAIRED))
+    return traces.selectExpr("*", *named(service_names="array_join(services, ',')", trace_incomplete=_SIGNALS_UNPAIRED))
+
+
+def summarise(events: DataFrame) -> DataFrame:
+    """`summaries` straight from events."""
+    return summaries(span_profiles(annotate(events)))
 
 
 def complete_summaries(profiles: DataFrame) -> DataFrame:

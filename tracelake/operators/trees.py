@@ -15,6 +15,7 @@ from tracelake.functions.text import is_blank, sorted_list
 from tracelake.functions.times import RECEIVED_US
 from tracelake.operators.forest import Forest, per_trace
 from tracelake.operators.ordered import before, overall
+from tracelake.operators.skew import lookup
 from tracelake.operators.spans import TIMES, spans, with_parent
 from tracelake.schema import ROOT, SPAN, TRACE
 
@@ -51,8 +52,7 @@ def resolve(events: DataFrame) -> DataFrame:
     """Each node's parent, number of children, depth and top ancestor; the last two are null on or below a loop."""
 
     def compute(forest: Forest, rows: DataFrame) -> DataFrame:
-        placed = forest.fold_paths(rows, top_span_id=("top", "span_id"))
-        return placed.unionByName(forest.loops(rows), allowMissingColumns=True)
+        return forest.fold_paths(rows, keep_loops=True, top_span_id=("top", "span_id"))
 
     return per_trace(nodes(events), compute).selectExpr(
         "trace_id", "span_id", *named(parent_id=PARENT_ID), "is_placeholder", "n_children", "depth", "top_span_id"
@@ -65,10 +65,10 @@ def tree_spans(events: DataFrame) -> DataFrame:
 
 
 def tree_rows(span_rows: DataFrame) -> DataFrame:
-    """The stored form of the trees: each node that reaches ROOT, with its depth and its span's service and times."""
+    """The stored form of the trees: each node with its span's service and times; `depth` is null in loops."""
     described = ["service_name", *TIMES]
     tree_nodes = with_placeholders(span_rows.select(*SPAN, "reports", "parent_span_id", *described, "n_events"))
-    return per_trace(tree_nodes, lambda forest, rows: forest.fold_paths(rows)).selectExpr(
+    return per_trace(tree_nodes, lambda forest, rows: forest.fold_paths(rows, keep_loops=True)).selectExpr(
         "trace_id",
         "span_id",
         *named(parent_id=PARENT_ID),
@@ -79,6 +79,15 @@ def tree_rows(span_rows: DataFrame) -> DataFrame:
     )
 
 
+def subtrees(tree_nodes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Find the `wanted` (trace_id, span_id) anywhere in the trees: the nodes at or below one, with their depth."""
+    sought = wanted.select(*SPAN).distinct().selectExpr("*", "true AS _wanted")
+    in_traces = lookup(tree_nodes, wanted.select(*TRACE).distinct(), TRACE, "left_semi")
+    marked = in_traces.join(sought, list(SPAN), "left")
+    found = per_trace(marked, lambda forest, rows: forest.fold_paths(rows, _below=("max", "IF(_wanted, 1L, 0L)")))
+    return found.where("_below = 1").select(*tree_nodes.columns, "depth")
+
+
 def placeholders(events: DataFrame) -> DataFrame:
     """Parents that spans name but that never reported, with who names them and whether they at least logged."""
     mentions = _mentions(spans(events, "reports", "parent_span_id", "service_name", "has_logs"), names_parent="reports")

@@ -11,7 +11,7 @@ from tracelake.session import checkpoint
 from tracelake.sources.binary import DECODED_COLUMNS, decode_records
 from tracelake.sources.http_bodies import BULK_ENDPOINT, UNARY_ENDPOINT
 from tracelake.sources.store import Outputs
-from tracelake.sources.tables import read_events, read_table
+from tracelake.sources.tables import read_events, read_table, read_unparsed
 
 
 def _store(intake: uploads.Intake, outputs: Outputs) -> uploads.Intake:
@@ -33,7 +33,7 @@ def rpc_bulk_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def http_unary_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse single-event posts strictly and publish their events; returns each post's status and event."""
-    posts = read_table(spark, data_dir, "http_uploads").where(f"endpoint = '{UNARY_ENDPOINT}'")
+    posts = read_unparsed(spark, data_dir, "http_uploads").where(f"endpoint = '{UNARY_ENDPOINT}'")
     intake = _store(uploads.http_posts(posts), Outputs(spark, out_dir))
     shown = ["trace_id", "span_id", "parent_span_id", "event_kind", "event_id", "timestamp_us", "service_name", "log_level"]
     return intake.replies.join(intake.events.selectExpr("request_id", *shown), "request_id", "left")
@@ -41,7 +41,7 @@ def http_unary_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def http_bulk_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse bulk posts, passing over unknown names, and publish their events; returns one row per event."""
-    posts = read_table(spark, data_dir, "http_uploads").where(f"endpoint = '{BULK_ENDPOINT}'")
+    posts = read_unparsed(spark, data_dir, "http_uploads").where(f"endpoint = '{BULK_ENDPOINT}'")
     return _store(uploads.http_posts(posts), Outputs(spark, out_dir)).events.selectExpr(
         "request_id",
         "pos",
@@ -69,7 +69,7 @@ def uploads_to_trace_totals(spark: SparkSession, data_dir: str, out_dir: str | N
     outputs = Outputs(spark, out_dir)
     kept, rejected = uploads.merge_intakes(
         uploads.bulk_calls(read_table(spark, data_dir, "rpc_uploads")),
-        uploads.http_posts(read_table(spark, data_dir, "http_uploads")),
+        uploads.http_posts(read_unparsed(spark, data_dir, "http_uploads")),
     )
     stored = outputs.write(events=kept, quarantine=rejected)
     return outputs.table("totals").write(uploads.trace_totals(stored["events"].read())).read()
@@ -91,7 +91,7 @@ def span_validation(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def topic_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode the binary topic into an event table and quarantine undecodable records; returns every record once."""
-    records = read_table(spark, data_dir, "topic_records")
+    records = read_unparsed(spark, data_dir, "topic_records")
     decoded = checkpoint(decode_records(records.distinct()))
     Outputs(spark, out_dir).write(
         events=decoded.where("decoded").drop("payload", "decoded"),
@@ -104,4 +104,4 @@ def topic_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def record_key_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size each trace on the raw topic from its record keys, without decoding any payload."""
-    return routing.key_rollup(read_table(spark, data_dir, "topic_records"))
+    return routing.key_rollup(read_unparsed(spark, data_dir, "topic_records"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracelake.operators import attributes, metadata, protocol, snapshots, users
 from tracelake.sources.store import Outputs
-from tracelake.sources.tables import read_events, read_table
+from tracelake.sources.tables import read_events, read_unparsed
 
 
 def trace_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def trace_device_app(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry user, country, device and app through an unfinished trace's snapshots: newest user, first device."""
-    return snapshots.attributes(read_table(spark, data_dir, "trace_snapshots"))
+    return snapshots.attributes(read_unparsed(spark, data_dir, "trace_snapshots"))
 
 
 def metadata_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

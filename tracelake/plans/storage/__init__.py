@@ -10,13 +10,13 @@ from tracelake.operators.events import compact
 from tracelake.schema import SPAN, TRACE
 from tracelake.session import checkpoint
 from tracelake.sources.store import Outputs
-from tracelake.sources.tables import read_events, read_table, stream_events
+from tracelake.sources.tables import read_events, read_table, read_unparsed, stream_events
 from tracelake.streaming import relays
 
 
 def routed_event_write(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store events by day and route, replacing only the input's days; returns how evenly the routes are filled."""
-    routed = routing.with_route(routing.with_arrival_day(read_events(spark, data_dir)))
+    routed = routing.with_route(routing.with_arrival_day(read_table(spark, data_dir, "span_events")))
     table = Outputs(spark, out_dir).daily("events", ["arrival_day", "route"])
     return routing.route_balance(table.write_days(routed).read())
 
@@ -41,7 +41,7 @@ def summary_feed_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Upsert the summaries of complete traces and of snapshots into one table, in which the newest per trace wins."""
     table = Outputs(spark, out_dir).keyed("summaries", TRACE)
     loads.load_feed(loads.complete_feed(read_events(spark, data_dir)), table)
-    loads.load_feed(loads.unfinished_feed(read_table(spark, data_dir, "trace_snapshots")), table)
+    loads.load_feed(loads.unfinished_feed(read_unparsed(spark, data_dir, "trace_snapshots")), table)
     return loads.current_summaries(table)
 
 
@@ -66,7 +66,7 @@ def events_after_end(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def trace_retention(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive the traces that have been idle for over an hour and keep the others live; returns where each lies."""
-    events, outputs = read_events(spark, data_dir), Outputs(spark, out_dir)
+    events, outputs = read_table(spark, data_dir, "span_events"), Outputs(spark, out_dir)
     expires_before_us = retention.expiry_time(events)
     live, archive = retention.split_expired(events, checkpoint(retention.trace_expiry(events, expires_before_us)))
     stores = outputs.table("live").write(live), outputs.table("archive", ["last_day"]).write(archive)

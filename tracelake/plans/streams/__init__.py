@@ -54,7 +54,8 @@ def trace_tree_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, live: Live | None = None
 ) -> DataFrame:
     """Keep every trace's span tree current, with placeholders for parents that have not reported."""
-    return views.trace_trees(stream_events(spark, data_dir), Outputs(spark, out_dir)).run(live)
+    nodes = views.trace_trees(stream_events(spark, data_dir), Outputs(spark, out_dir)).run(live)
+    return nodes.where("depth IS NOT NULL")
 
 
 def trace_summary_stream(
@@ -92,7 +93,8 @@ def start_stop_log_join(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, live: Live | None = None
 ) -> DataFrame:
     """Match each start or end record with the logs of its span that arrived within five minutes."""
-    return views.logs_near_bounds(stream_events(spark, data_dir), Outputs(spark, out_dir)).run(live)
+    matches = views.logs_near_bounds(stream_events(spark, data_dir), Outputs(spark, out_dir)).run(live)
+    return matches.drop("received_us")
 
 
 def lifecycle_log_join(

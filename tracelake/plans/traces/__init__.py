@@ -4,17 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracelake.operators import attributes, services, traces, users
+from tracelake.operators import attributes, documents, services, traces, users
+from tracelake.sources.store import Outputs
 from tracelake.sources.tables import read_events
 
 
 def trace_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up every trace, complete or not: name, times, counters, services, signals, user, address, device and app."""
-    summaries = traces.summaries(traces.span_profiles(traces.annotate(read_events(spark, data_dir))))
+    summaries = traces.summarise(read_events(spark, data_dir)).drop("services")
     plain = [name for name in summaries.columns if name not in attributes.DESCRIPTIONS]
     return attributes.describe(summaries, plain, ["device_model", "app_version"])
 
 
+def summary_json_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the summary of every trace, complete or not, as the JSON message that dashboards subscribe to."""
+    messages = documents.summary_messages(traces.summarise(read_events(spark, data_dir)))
+    return Outputs(spark, out_dir).table("summary_messages").write(messages).read()
+
+
 def trace_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each trace's events by level, and count its anomalous spans."""
     return traces.counters(read_events(spark, data_dir))

@@ -8,7 +8,7 @@ from tracelake.operators import call_trees, documents, snapshots, trees
 from tracelake.session import checkpoint
 from tracelake.sources.snapshots import parse_snapshots
 from tracelake.sources.store import Outputs
-from tracelake.sources.tables import read_events, read_table
+from tracelake.sources.tables import read_events, read_unparsed
 
 
 def span_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,11 +83,11 @@ def trace_document_export(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def snapshot_flatten(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read nested tree documents back into flat span rows, and quarantine the unreadable ones."""
-    parsed = checkpoint(parse_snapshots(read_table(spark, data_dir, "trace_snapshots").distinct()))
+    parsed = checkpoint(parse_snapshots(read_unparsed(spark, data_dir, "trace_snapshots").distinct()))
     Outputs(spark, out_dir).table("quarantine").write(parsed.where("tree IS NULL").drop("tree"))
     return snapshots.flatten(parsed)
 
 
 def snapshot_tree_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a trace's partial tree snapshots and its live events into one set of spans."""
-    return snapshots.merge_with_events(read_table(spark, data_dir, "trace_snapshots"), read_events(spark, data_dir))
+    return snapshots.merge_with_events(read_unparsed(spark, data_dir, "trace_snapshots"), read_events(spark, data_dir))

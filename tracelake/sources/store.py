@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tracelake.functions.sql import columns, literals, named
-from tracelake.operators.skew import lookup
+from tracelake.operators.skew import SMALL_INPUT_BYTES, lookup, scan_bytes
 from tracelake.session import new_folder, stage, together
 
 # The parts of this many batches are merged into one, as many of those into one again, and so on.
@@ -41,9 +41,15 @@ class Scope:
     groups: DataFrame
     condition: str = "true"
 
-    def restrict(self, rows: DataFrame) -> DataFrame:
-        """Those of `rows` that lie in the scope."""
-        return lookup(rows.where(self.condition), self.groups, self.groups.columns, "left_semi")
+    def restrict(self, scanned: DataFrame) -> DataFrame:
+        """The rows of a scan that lie in the scope."""
+        rows, keys = scanned.where(self.condition), self.groups.columns
+        if scan_bytes(scanned) > SMALL_INPUT_BYTES and scanned.inputFiles():
+            # A first pass over the key columns alone finds the files worth reading whole.
+            located = rows.select(*keys, "_metadata.file_path").distinct()
+            files = lookup(located, self.groups, keys, "left_semi").select("file_path").distinct().collect()
+            rows = rows.where(f"_metadata.file_path IN ({literals(path for (path,) in files)})" if files else "false")
+        return lookup(rows, self.groups, keys, "left_semi").selectExpr(*scanned.columns)
 
 
 class Table:
@@ -67,12 +73,7 @@ class Table:
     def read(self, scope: Scope | None = None, before: int | None = None) -> DataFrame:
         """The current rows; optionally only those in `scope`, or as they were `before` a batch."""
         rows = self._load(self.parts(before))
-        if scope is not None:
-            # A first pass over the key columns alone finds the files worth reading whole.
-            keys = rows.where(scope.condition).select(*scope.groups.columns, "_metadata.file_path").distinct()
-            files = [row.file_path for row in Scope(scope.groups).restrict(keys).select("file_path").distinct().collect()]
-            rows = scope.restrict(rows.where(f"_metadata.file_path IN ({literals(files)})" if files else "false"))
-        return rows
+        return rows if scope is None else scope.restrict(rows)
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that the newest batch, number `batch`, wrote."""

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracelake.schema import TABLES
+from tracelake.operators.skew import spread_if_small
+from tracelake.schema import SPAN, TABLES
 from tracelake.session import prepare
 
 BATCH_BYTES = 64 * 2**30
@@ -23,8 +24,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The decoded span events."""
-    return read_table(spark, data_dir, "span_events")
+    """The decoded span events, for jobs that parse or group them."""
+    return spread_if_small(read_table(spark, data_dir, "span_events"), SPAN)
+
+
+def read_unparsed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of bodies, payloads or documents, for jobs that parse them."""
+    table = read_table(spark, data_dir, name)
+    return spread_if_small(table, table.columns[:1])
 
 
 def stream_events(spark: SparkSession, data_dir: str) -> DataFrame:

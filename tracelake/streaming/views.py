@@ -8,7 +8,7 @@ Views may build on views, so a trace's result is derived from its spans' rows an
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tracelake.operators import timelines, traces, trees
 from tracelake.operators.events import as_entries, event_lists
-from tracelake.operators.skew import Transform
+from tracelake.operators.skew import Transform, spread_if_small
 from tracelake.operators.timelines import BURST_LOOKBACK, WINDOW
 from tracelake.schema import EVENT, SPAN, TRACE
 from tracelake.session import stage
@@ -44,7 +44,7 @@ class View:
     def refresh(self, source: Table, batch: int) -> None:
         """Bring the table up to date after `source` has taken in a batch."""
         if batch == 0:
-            self.table.upsert(self.derive(source.read()), batch)
+            self.table.upsert(self.derive(self._all_of(source)), batch)
             return
         changed = source.changes(batch)
         groups = stage(changed.select(*self.group).distinct())
@@ -52,6 +52,9 @@ class View:
         rows = self.derive(source.read(Scope(groups, needed))).where(affected)
         self.table.replace(rows, Scope(groups, affected), batch)
 
+    def _all_of(self, source: Table) -> DataFrame:
+        return spread_if_small(source.read(), SPAN) if self.group == SPAN else source.read()
+
     def _time_ranges(self, changed: DataFrame) -> tuple[str, str]:
         """Conditions for the source rows needed, and for the view's rows that can have changed."""
         if self.reach is None:
@@ -77,9 +80,11 @@ def refresh_chain(history: Table, pieces: DataFrame, batch: int, *views: View) -
 def maintain(events: DataFrame, outputs: Outputs, condense: Transform, *views: View) -> StreamJob:
     """A job that keeps a chain of views current; its result is the last of them."""
     history = outputs.table("history")
-    return into_tables(
-        events, outputs, lambda rows, batch: refresh_chain(history, condense(rows), batch, *views), views[-1].table.read
-    )
+
+    def load(rows: DataFrame, batch: int) -> None:
+        refresh_chain(history, condense(spread_if_small(rows, SPAN)), batch, *views)
+
+    return into_tables(events, outputs, load, views[-1].table.read)
 
 
 def span_sessions(events: DataFrame, outputs: Outputs) -> StreamJob:
@@ -127,7 +132,7 @@ def logs_near_bounds(events: DataFrame, outputs: Outputs) -> StreamJob:
     """Keep, for each start or end record, the logs of its span that arrived within five minutes of it."""
     table = outputs.keyed("matches", ["record_id", *SPAN, "received_us"])
     view = View(table, SPAN, timelines.nearby_logs, Reach("received_us", "received_us", WINDOW))
-    return replace(maintain(events, outputs, timelines.arrivals, view), result=lambda: table.read().drop("received_us"))
+    return maintain(events, outputs, timelines.arrivals, view)
 
 
 def session_pairs(events: DataFrame, outputs: Outputs) -> StreamJob:
