@@ -71,6 +71,8 @@ def test_expected_durations_follow_service_version_and_children(run, outputs):
         for child in range(n_children):
             rows += span(str(no), str(child), "cache", 0, parent_span_id="top", **day)
     rows += span("unseen", "top", "new service", 10**12, after_us=DAY)
+    for no in range(8):
+        rows += span("hung", str(no), "web", 10**12, metadata_json='{"service.version":"3"}', after_us=no % 2 * DAY)
 
     tested = [row for row in run(learning.span_duration_model, rows) if row.is_test]
     assert all(0 < row.expected_us < 10**6 for row in tested)
@@ -99,6 +101,9 @@ def test_log_templates_are_recovered_and_rebuild_their_messages(run):
     rng = random.Random(1)
     values = {"N": lambda: str(rng.randrange(10_000)), "W": lambda: rng.choice("ant bee cat dog eel fox gnu hen".split())}
     forms = ["W lookup took N ms", "retry N for W call", "user W left", "disk N is full", "moved N rows from W to W"]
+    # One value that is far more common than the others is still a value.
+    forms += ["W entry N is locked", "F entry N is locked", "F entry N is locked"]
+    values["F"] = lambda: "favourite"
     forms += [f"[pool] {verb} {noun} N" for verb, noun in zip("open close drop grow scan".split(), "a b c d e".split())]
     messages = {"shutting down": "shutting down", "": "", None: "", " odd \t spacing\n": "odd spacing"}
     for form in rng.choices(forms, k=1_500):

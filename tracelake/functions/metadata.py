@@ -10,20 +10,23 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from tracelake.functions.sql import literal, named, when
-from tracelake.functions.text import WHITE_SPACE
-from tracelake.functions.variants import computed_once, is_object, member, scalar_text, string_value, with_variant
+from tracelake.functions.sql import computed_once, literal, named, when
+from tracelake.functions.text import unindented
+from tracelake.functions.variants import is_object, member, picked, scalar_text, string_value, with_variant
 
 SIGNAL_KEY = "trace.signal"
 SIGNAL_KEY_SETTING = "spark.tracelake.signalKey"
 
+# More keys in one projection would generate a method too long for the JVM to compile.
+_KEYS_PER_STEP = 7
+
 
 def with_metadata(rows: DataFrame, keys: Iterable[str] = ()) -> DataFrame:
     """Add `metadata`: the parsed object, or null if the text is no well-formed JSON object.
 
     Given `keys`, text that cannot hold any of them is not parsed and gives null too; most rows are skipped that way.
     """
-    wanted = f"startswith(trim(LEADING {literal(WHITE_SPACE)} FROM metadata_json), '{{')"
+    wanted = f"startswith({unindented('metadata_json')}, '{{')"
     words = sorted({max(key.split("."), key=len) for key in keys})
     if words:
         # A name may also be spelled with Unicode escapes.
@@ -43,8 +46,22 @@ def _key_variant(key: str) -> str:
 
 def read_keys(parsed: DataFrame, **keys: str) -> DataFrame:
     """Add one text column per key to rows that already have `metadata`."""
-    found = parsed.selectExpr("*", *named(**{name: _key_variant(key) for name, key in keys.items()}))
-    return found.selectExpr(*parsed.columns, *named(**{name: scalar_text(name) for name in keys}))
+    listed = list(keys.items())
+    for start in range(0, len(listed), _KEYS_PER_STEP):
+        parsed = _read_some_keys(parsed, dict(listed[start : start + _KEYS_PER_STEP]))
+    return parsed
+
+
+def _read_some_keys(parsed: DataFrame, keys: dict[str, str]) -> DataFrame:
+    def text(key: str) -> str:
+        flat = f"_texts.`{key}`"
+        return f"coalesce(_texts.{key}, {when(f'{flat} IS NOT NULL AND NOT {is_nested(key)}', flat)})"
+
+    paths = [path for key in keys.values() for path in (key.split("."), [key])]
+    texts = computed_once(parsed, "_texts", picked("metadata", paths, "string"))
+    found = texts.selectExpr("*", *named(**{name: text(key) for name, key in keys.items()}))
+    scalars = {name: scalar_text(_key_variant(key), name) for name, key in keys.items()}
+    return found.selectExpr(*parsed.columns, *named(**scalars))
 
 
 def with_keys(rows: DataFrame, **keys: str) -> DataFrame:

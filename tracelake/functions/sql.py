@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -36,3 +36,8 @@ def when(condition: str, value: str) -> str:
 def record(**fields: str) -> str:
     """A struct with the given fields."""
     return "named_struct(" + ", ".join(f"'{name}', {sql}" for name, sql in fields.items()) + ")"
+
+
+def computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
+    """Add a costly column through a generator, which keeps Catalyst from copying it into every later filter."""
+    return rows.selectExpr("*", f"explode(array({expression})) AS {name}")

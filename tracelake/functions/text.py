@@ -13,14 +13,19 @@ def trimmed(text: str) -> str:
     return f"btrim({text}, {literal(WHITE_SPACE)})"
 
 
+def unindented(text: str) -> str:
+    """`text` without leading white space. Far cheaper than `trimmed`, which indexes every character."""
+    return f"trim(LEADING {literal(WHITE_SPACE)} FROM {text})"
+
+
 def is_blank(text: str) -> str:
     """True for null, empty text and mere white space."""
-    return f"coalesce({trimmed(text)} = '', true)"
+    return f"coalesce({unindented(text)} = '', true)"
 
 
 def non_blank(text: str) -> str:
     """`text` unchanged, or null if it is blank."""
-    return when(f"{trimmed(text)} <> ''", text)
+    return when(f"{unindented(text)} <> ''", text)
 
 
 def or_empty(text: str) -> str:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.functions.sql import literal, when
+from tracelake.functions.sql import computed_once, literal, when
 from tracelake.functions.text import is_blank, replaced
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -36,15 +39,12 @@ def with_variant(
     return computed_once(rows, name, sealed).withColumn(name, F.expr(value))
 
 
-def computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
-    """Add a costly column through a generator, which keeps Catalyst from copying it into every later filter."""
-    return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
-
-
 def member(variant: str, *names: str) -> str:
-    """The value reached by following member names; null if absent, but a VARIANT null if it is JSON null."""
-    path = "$" + "".join(f'["{name}"]' for name in names)
-    return f"variant_get({variant}, {literal(path)})"
+    """The value reached by following member names; null if absent, but a VARIANT null if it is JSON null.
+
+    This is `variant_get`, which however throws and catches an exception for every absent member.
+    """
+    return picked(variant, [names], "variant") + "".join(f".`{name}`" for name in names)
 
 
 def is_string(variant: str) -> str:
@@ -62,10 +62,26 @@ def string_value(variant: str) -> str:
     return when(is_string(variant), f"CAST({variant} AS string)")
 
 
-def scalar_text(variant: str) -> str:
-    """A string, number or boolean as text; null for JSON null, arrays and objects."""
-    text = f"CAST({variant} AS string)"
-    return when(f"left({text}, 1) NOT IN ('{{', '[') OR {is_string(variant)}", text)
+def scalar_text(variant: str, text: str | None = None) -> str:
+    """A string, number or boolean as text; null for JSON null, arrays and objects.
+
+    Where the value's `text` is at hand, `variant` is evaluated only for text that looks like an array or an object.
+    """
+    text = text or f"CAST({variant} AS string)"
+    return f"IF(left({text}, 1) IN ('{{', '['), {when(is_string(variant), text)}, {text})"
+
+
+def picked(variant: str, paths: Iterable[Sequence[str]], leaf_type: str) -> str:
+    """The members at many paths as one nested struct, read in a single pass; null if `variant` is no object."""
+
+    def struct_type(rests: Iterable[Sequence[str]]) -> str:
+        below = defaultdict(list)
+        for name, *rest in rests:
+            below[name].append(rest)
+        fields = (f"`{name}`: {struct_type(deeper) if deeper[0] else leaf_type}" for name, deeper in below.items())
+        return f"struct<{', '.join(fields)}>"
+
+    return f"try_cast({variant} AS {struct_type(paths)})"
 
 
 def filled_object_text(variant: str) -> str:

@@ -1,8 +1,8 @@
 """The expected duration of a span, as a table of medians.
 
 Medians of log durations are taken overall, per service, per service and fan-out, and per service, fan-out and version.
-A span starts from the overall median and moves towards each finer one as far as the evidence for it carries, so unseen
-values simply keep the coarser estimate.
+A span starts from its service's median and moves towards each finer one as far as the evidence for it carries, so
+unseen values simply keep the coarser estimate.
 """
 
 from __future__ import annotations
@@ -42,14 +42,16 @@ def train(spans: DataFrame) -> DataFrame:
 
 def score(model: DataFrame, spans: DataFrame) -> DataFrame:
     """Add `expected_us`, which is at least one microsecond, to `examples`."""
+    # Durations have heavy tails, so a few hung spans must not carry an estimate far: the step is bounded as well.
+    furthest = f"ln(1 + n_spans / {PRIOR_SPANS})"
+    step = f"n_spans / (n_spans + {PRIOR_SPANS}) * greatest(least(median - estimate, {furthest}), -{furthest})"
     overall = model.where("level = 0").first()
-    estimate, scored = f"{overall.median if overall else 0}D", spans
+    scored = spans.selectExpr("*", f"{overall.median if overall else 0}D AS estimate")
     for level in range(1, len(FEATURES) + 1):
-        keys, trust, median = FEATURES[:level], f"trust_{level}", f"median_{level}"
-        known = named(**{trust: f"n_spans / (n_spans + {PRIOR_SPANS if level > 1 else 0})", median: "median"})
-        scored = lookup(scored, model.where(f"level = {level}").selectExpr(*keys, *known), keys)
-        estimate = f"({estimate} * (1 - coalesce({trust}, 0)) + coalesce({trust} * {median}, 0))"
-    return scored.selectExpr(*spans.columns, *named(expected_us=f"greatest(expm1({estimate}), 1D)"))
+        keys, refined = FEATURES[:level], "median" if level == 1 else f"estimate + {step}"
+        known = model.where(f"level = {level}").select(*keys, "n_spans", "median")
+        scored = lookup(scored, known, keys).selectExpr(*spans.columns, f"coalesce({refined}, estimate) AS estimate")
+    return scored.selectExpr(*spans.columns, "greatest(expm1(estimate), 1D) AS expected_us")
 
 
 def quality(scored: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def train(examples: DataFrame) -> PipelineModel:
     cells = examples.groupBy(*FEATURES, *columns(label="CAST(failed AS double)")).agg(*columns(weight="count(*) * 1D"))
     # Half an example of each outcome, without features, keeps the fit defined when the data holds only one or none.
     prior = examples.sparkSession.range(0, 2, 1, 1).selectExpr("CAST(id AS double) AS label", "0.5D AS weight")
-    cells = checkpoint(cells.unionByName(prior, allowMissingColumns=True))
+    cells = checkpoint(cells.unionByName(prior, allowMissingColumns=True).hint("rebalance"))
     penalty = PRIOR_PRECISION / cells.agg(F.sum("weight")).first()[0]
     hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASHED_FEATURES)
     regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=30, tol=1e-4)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tracelake.functions.sql import columns, literal, named
+from tracelake.functions.sql import columns, computed_once, literal, named, when
 from tracelake.functions.text import WHITE_SPACE, or_empty
 from tracelake.operators.skew import lookup
 from tracelake.session import checkpoint
@@ -22,6 +22,7 @@ MAX_BRANCHES = 3
 MIN_PHRASE_MESSAGES = 3
 
 _MESSAGE_ID = f"unhex(md5({or_empty('message')}))"
+_DRAFT_ID = "unhex(md5(to_json(draft)))"
 
 
 def _paths(messages: DataFrame) -> DataFrame:
@@ -43,30 +44,58 @@ def _value_nodes(paths: DataFrame) -> DataFrame:
     return one_of_many.join(phrases, "node", "left_anti").selectExpr("node", "true AS is_value")
 
 
+def _drafts(messages: DataFrame) -> DataFrame:
+    """Add `draft`: the words with null for the message's first value and for all words that are rarer still."""
+    paths = checkpoint(_paths(messages))
+    cuts = lookup(paths, _value_nodes(paths), ["node"]).groupBy("message_id").agg(
+        *columns(steps="sort_array(collect_list(struct(pos, step))).step", cut=f"min({when('is_value', 'step')})")
+    )
+    draft = "transform(words, (word, pos) -> IF(steps[pos] >= cut, NULL, word))"
+    return messages.join(cuts, "message_id", "left").selectExpr("message_id", "words", *named(draft=draft))
+
+
+def _widened(drafts: DataFrame) -> DataFrame:
+    """Per draft that has one, the position of a further value, which was too frequent to show as one in the tree.
+
+    There, drafts that agree in all other words either differ in many ways or already have a value.
+    """
+    hashes = "transform(draft, (word, pos) -> xxhash64(size(draft), pos, word))"
+    distinct = drafts.select("draft").distinct().selectExpr("draft", *named(hashes=hashes))
+    described = named(whole="aggregate(hashes, 0L, (a, b) -> a ^ b)", n_fixed="size(array_compact(draft))")
+    gaps = computed_once(distinct, "about", f"struct({_DRAFT_ID} AS draft_id, {', '.join(described)})").selectExpr(
+        "about.*", "posexplode(arrays_zip(draft, hashes)) AS (pos, at)"
+    )
+    gaps = gaps.selectExpr("draft_id", "n_fixed", "pos", "at.draft IS NULL AS is_value", "whole ^ at.hashes AS rest")
+    kin = gaps.groupBy("rest").agg(*columns(n_drafts="count(*)", has_value="max(is_value)"))
+    open_gaps = kin.where(f"has_value OR n_drafts > {MAX_BRANCHES}")
+    candidates = lookup(gaps.where("NOT is_value AND n_fixed > 2"), open_gaps, ["rest"], "inner")
+    return candidates.groupBy("draft_id").agg(*columns(widened_at="max(struct(n_drafts, pos)).pos"))
+
+
 def learn(logs: DataFrame) -> DataFrame:
     """Per distinct `message` of `logs`, under a `message_id`: its template and the values that fill it."""
     words = f"regexp_extract_all(message, {literal(f'[^{WHITE_SPACE}]+')}, 0)"
     distinct = logs.selectExpr(*named(message=or_empty("message"))).distinct()
-    messages = checkpoint(distinct.selectExpr(*named(message_id=_MESSAGE_ID, words=words)))
-    paths = checkpoint(_paths(messages))
-    # All words that are rarer than a message's first value are values too.
-    by_step = "sort_array(collect_list(struct(step, pos))).pos"
-    values_at = f"sort_array(slice({by_step}, min(IF(is_value, step, NULL)), CAST(count(*) AS int)))"
-    cuts = lookup(paths, _value_nodes(paths), ["node"]).groupBy("message_id").agg(*columns(values_at=values_at))
-    template = f"array_join(transform(words, (word, pos) -> IF(array_contains(values_at, pos), '{WILDCARD}', word)), ' ')"
-    filled = messages.join(cuts, "message_id", "left").selectExpr(
-        "message_id", *named(template=template, values="coalesce(transform(values_at, pos -> words[pos]), array())")
-    )
-    return filled.selectExpr(
-        "message_id", "md5(template) AS template_id", "template", "size(values) AS n_variables", "to_json(values) AS variables_json"
+    drafts = checkpoint(_drafts(checkpoint(distinct.selectExpr(*named(message_id=_MESSAGE_ID, words=words)))))
+    is_value = "draft[pos] IS NULL OR pos <=> widened_at"
+    filled = lookup(drafts.selectExpr("*", *named(draft_id=_DRAFT_ID)), _widened(drafts), ["draft_id"]).selectExpr(
+        "message_id",
+        *named(
+            template=f"array_join(transform(words, (word, pos) -> IF({is_value}, '{WILDCARD}', word)), ' ')",
+            variables=f"filter(words, (word, pos) -> {is_value})",
+        ),
     )
+    parts = named(template_id="md5(template)", n_variables="size(variables)", variables_json="to_json(variables)")
+    return filled.selectExpr("message_id", "template", *parts)
 
 
 def assign(logs: DataFrame, learned: DataFrame) -> DataFrame:
     """Every log with its template and values in place of its message."""
-    return lookup(logs.selectExpr("*", *named(message_id=_MESSAGE_ID)).drop("message"), learned, ["message_id"]).drop("message_id")
+    keyed = logs.selectExpr("*", *named(message_id=_MESSAGE_ID)).drop("message")
+    return lookup(keyed, learned, ["message_id"]).drop("message_id")
 
 
 def catalogue(assigned: DataFrame) -> DataFrame:
     """Each template with its number of logs and the first record that used it."""
-    return assigned.groupBy("template_id", "template").agg(*columns(n_logs="count(*)", example_record_id="min(record_id)"))
+    usage = columns(n_logs="count(*)", example_record_id="min(record_id)")
+    return assigned.groupBy("template_id", "template").agg(*usage)

@@ -22,11 +22,6 @@ running = ordered.running_in_slices
 
 _JUMP = ("_jump", "trace_id")
 _DOWNWARDS = ordered.COMBINE | {"concat": "concat({}, {})", "top": "{}"}
-_UPWARDS = {
-    "sum": "{} + coalesce({}, 0)",
-    "max": "greatest({}, {})",
-    "distinct": "array_union({}, coalesce({}, array()))",
-}
 
 
 def _set(rows: DataFrame, **expressions: str) -> DataFrame:
@@ -37,8 +32,6 @@ def _double(rows: DataFrame, ancestors: DataFrame, folds: dict[str, str]) -> Dat
     """Fold in what each row's `_jump` has gathered, and take over its `_jump`."""
     gathered = named(**{f"_above_{name}": name for name in folds})
     above = ancestors.selectExpr("trace_id", "span_id AS _jump", "_jump AS _next", "true AS _found", *gathered)
-    # Once few rows are left, this spares the shuffle of all the ancestors that nobody asks for.
-    above = above.join(rows.select(*_JUMP).distinct(), list(_JUMP), "left_semi")
     folded = {name: f"IF(_found, {_DOWNWARDS[how].format(f'_above_{name}', name)}, {name})" for name, how in folds.items()}
     return _set(lookup(rows, above, _JUMP), _jump="_next", **folded).select(*rows.columns)
 
@@ -53,7 +46,10 @@ def _climb(nodes: DataFrame, folds: dict[str, str]) -> tuple[DataFrame, DataFram
         n_open = rows.count()
         if n_open in (0, n_before):
             return reduce(DataFrame.union, arrived).drop("_jump"), rows.drop("_jump"), n_open
-        rows, n_before = stage(_double(rows, reduce(DataFrame.union, arrived, rows), folds)), n_open
+        # Once few rows are left, this spares the shuffle of all the nodes that nobody asks for.
+        asked = rows.selectExpr("_jump AS span_id", "trace_id").distinct()
+        ancestors = reduce(DataFrame.union, arrived, rows).join(asked, list(SPAN), "left_semi")
+        rows, n_before = stage(_double(rows, ancestors, folds)), n_open
 
 
 def fold_paths(nodes: DataFrame, keep_loops: bool = False, **folds: tuple[str, str]) -> DataFrame:
@@ -64,34 +60,38 @@ def fold_paths(nodes: DataFrame, keep_loops: bool = False, **folds: tuple[str, s
     return rooted.unionByName(stuck.drop(*folds), allowMissingColumns=True) if keep_loops else rooted
 
 
-def _send_up(rows: DataFrame, folds: dict[str, str]) -> DataFrame:
-    """Per ancestor, what the rows that jump to it have gathered below them."""
-    senders = rows.where("_jump IS NOT NULL")
-    numbers = {f"_below_{name}": f"{how}({name})" for name, how in folds.items() if how != "distinct"}
-    sent = senders.groupBy(*_JUMP).agg(*columns(**numbers))
-    for name in (name for name, how in folds.items() if how == "distinct"):
-        members = senders.selectExpr(*_JUMP, f"explode({name}) AS value")
-        sets = members.groupBy(*_JUMP).agg(*columns(**{f"_below_{name}": "collect_set(value)"}))
-        sent = sent.join(sets, list(_JUMP), "left")
-    return sent.withColumnRenamed("_jump", "span_id")
+def _gather(rows: DataFrame, hows: dict[str, str]) -> DataFrame:
+    """Merge the rows of each node. Sets travel member by member, so that they too shrink before the shuffle."""
+    sets = [name for name, how in hows.items() if how == "distinct"]
+    if sets:
+        rows = rows.selectExpr("*", f"posexplode_outer(arrays_zip({', '.join(sets)})) AS (_pos, _members)")
+    once = " FILTER (WHERE coalesce(_pos, 0) = 0)" if sets else ""
+    merged = {name: f"collect_set(_members.{name})" if name in sets else f"{hows[name]}({name}){once}" for name in hows}
+    return rows.groupBy(*SPAN).agg(*columns(_jump="max(_jump)", **merged))
 
 
 def fold_subtrees(nodes: DataFrame, **folds: tuple[str, str]) -> DataFrame:
-    """Add `depth`, `height`, `subtree_size` and each fold over the subtree."""
+    """Add `depth`, `height`, `subtree_size` and each fold over the subtree.
+
+    After k passes a node has gathered its descendants less than 2^k steps below it, and sends that 2^k steps up. Nodes
+    with no ancestor that far up only receive from then on; they leave the loop and are merged once at the end.
+    """
     folds = folds | {"subtree_size": ("sum", "1L"), "height": ("max", "depth")}
     hows = {name: how for name, (how, _) in folds.items()}
-    own = {name: f"array_compact(array({value}))" if how == "distinct" else value for name, (how, value) in folds.items()}
-    rows = _set(fold_paths(nodes), _jump=when("depth > 1", "parent_span_id"), **own)
+    sets = [name for name, how in hows.items() if how == "distinct"]
+    own = {name: f"array_compact(array({value}))" if name in sets else value for name, (_, value) in folds.items()}
+    rooted = fold_paths(nodes)
+    rows, settled = rooted.selectExpr(*SPAN, *named(_jump=when("depth > 1", "parent_span_id"), **own)), []
 
-    # After k passes a node has gathered its descendants less than 2^k steps below it.
-    deepest = rows.agg(F.max("depth")).first()[0] or 1
+    deepest = rooted.agg(F.max("depth")).first()[0] or 1
     for _ in range((deepest - 1).bit_length()):
-        received = _double(rows, rows, {}).join(_send_up(rows, hows), list(SPAN), "left")
-        merged = _set(received, **{name: _UPWARDS[how].format(name, f"_below_{name}") for name, how in hows.items()})
-        rows = stage(merged.select(*rows.columns))
+        settled.append(rows.where("_jump IS NULL"))
+        senders = rows.where("_jump IS NOT NULL")
+        sent = _set(senders, span_id="_jump", _jump="CAST(NULL AS string)")
+        rows = stage(_gather(_double(senders, senders, {}).union(sent), hows))
 
-    sizes = {name: f"CAST(size({name}) AS bigint)" for name, how in hows.items() if how == "distinct"}
-    return _set(rows, height="height - depth", **sizes).drop("_jump")
+    gathered = rooted.join(_gather(reduce(DataFrame.union, settled, rows), hows).drop("_jump"), list(SPAN))
+    return _set(gathered, height="height - depth", **{name: f"CAST(size({name}) AS bigint)" for name in sets})
 
 
 def preorder(nodes: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -189,4 +189,4 @@ def loops(nodes: DataFrame) -> DataFrame:
         on_loop[links.jump[~links.rooted]] = True
         return {"loop_id": pc.if_else(on_loop, links.down("min", batch["span_id"], on_loop), None)}
 
-    return _apply(nodes.selectExpr("*", "span_id AS loop_id"), compute, [], rooted=False)
+    return _apply(nodes.selectExpr("*", "span_id AS loop_id"), compute, [], keep_rooted=False, keep_loops=True)

@@ -20,8 +20,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Ids are lower-cased on every row, and only the JVM's own case mapping has a fast path for ASCII.
     "spark.sql.icu.caseMappings.enabled": "false",
-    # HotSpot never compiles a longer method, and reading many metadata keys in one stage can generate one.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split the join partition of a hot key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Merge a hot span's sessions before the shuffle.

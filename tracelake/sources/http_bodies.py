@@ -11,92 +11,75 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tracelake.functions.events import level_name
-from tracelake.functions.sql import literal, literals, named, record, when
+from tracelake.functions.sql import computed_once, literals, named, record, when
 from tracelake.functions.text import matches
-from tracelake.functions.variants import computed_once, is_string, with_variant
+from tracelake.functions.variants import is_string, picked, string_value, with_variant
 from tracelake.schema import LOG_LEVELS
-from tracelake.sources.message import (
-    AUTH_TOKEN,
-    BYTES,
-    EVENT_KINDS,
-    LEVEL,
-    MESSAGE,
-    NUMBER,
-    SPAN_DATA,
-    SPAN_FIELDS,
-    TEXT,
-    Field,
-)
+from tracelake.sources.message import AUTH_TOKEN, EVENT_KINDS, LEVEL, MESSAGE, NUMBER, SPAN_DATA, Field
 
 UNARY_ENDPOINT = "/uploadSpan"
 BULK_ENDPOINT = "/bulkUpload"
 
 _IS_BULK = f"endpoint = '{BULK_ENDPOINT}'"
-_AS_MEMBERS = "map<string, variant>"
 
 
-def _given(members: str, field: Field) -> str:
-    """A field's value under either spelling; JSON null counts as absent."""
-    found = [f"try_element_at({members}, {literal(name)})" for name in field.spellings]
-    return f"coalesce({', '.join(when(f'NOT is_variant_null({value})', value) for value in found)})"
+def _let(name: str, value: str, body: str) -> str:
+    """`body`, in which `name` stands for `value`, evaluated once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _scalar(variant: str, kind: str) -> str:
-    """The value in its column type, or null if it is of another type or out of range."""
-    text = f"CAST({variant} AS string)"
-    number = when(matches(text, "[0-9]+"), f"try_cast({text} AS bigint)")
-    if kind == NUMBER:
-        return number
-    if kind == LEVEL:
-        return f"IF({text} IN ({literals(LOG_LEVELS)}), {text}, {level_name(number)})"
-    return when(is_string(variant), text)
+def _is_absent(variant: str) -> str:
+    return f"({variant} IS NULL OR is_variant_null({variant}))"
 
 
-def _members_fit(members: str, fields: Sequence[Field]) -> str:
-    """Whether every member is a known name with a fitting value. Bulk bodies may hold unknown names too."""
-    cases = []
-    for kind in dict.fromkeys(field.kind for field in fields):
-        names = literals(name for field in fields if field.kind == kind for name in field.spellings)
-        fits = "true" if kind == MESSAGE else f"is_variant_null(e.value) OR {_scalar('e.value', kind)} IS NOT NULL"
-        cases.append(f"WHEN e.key IN ({names}) THEN {fits}")
-    return f"coalesce(forall(map_entries({members}), e -> CASE {' '.join(cases)} ELSE {_IS_BULK} END), false)"
+def _known_members(variant: str, fields: Sequence[Field]) -> str:
+    """A struct with a VARIANT per spelling of a field. Null for a non-object and, unless bulk, for an unknown name."""
+    names = [name for field in fields for name in field.spellings]
+    all_known = f"forall(map_keys(try_cast({variant} AS map<string, variant>)), name -> name IN ({literals(names)}))"
+    return when(f"{_IS_BULK} OR {all_known}", picked(variant, ([name] for name in names), "variant"))
 
 
-def _let(name: str, value: str, body: str) -> str:
-    """`body`, in which `name` stands for `value`, evaluated once."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+def _read(variant: str, field: Field) -> str:
+    """A field's value in its column type; null if it is absent, of another type or out of range."""
+    if field.kind == MESSAGE:
+        return when(f"{variant} IS NOT NULL", _read_message(variant, field))
+    if field.kind not in (NUMBER, LEVEL):
+        return string_value(variant)
+    number = when(matches("text", "[0-9]+"), "try_cast(text AS bigint)")
+    level = f"IF(text IN ({literals(LOG_LEVELS)}), text, {level_name(number)})"
+    return _let("text", f"CAST({variant} AS string)", number if field.kind == NUMBER else level)
 
 
-def _read_message(variant: str, fields: Sequence[Field], scope: str) -> str:
-    """A struct of `fits` and the `message`; null if the message is absent. `scope` names its lambda variables."""
-    members, inner = f"{scope}_members", f"{scope}_inner"
-    checks, content, nested = [_members_fit(members, fields)], {}, {}
-    for field in fields:
-        value = _given(members, field)
-        if field.kind == MESSAGE:
-            nested[field.name] = _read_message(value, field.fields, field.name)
-            checks.append(f"coalesce({inner}.{field.name}.fits, true)")
-            content[field.name] = f"{inner}.{field.name}.message"
-        elif field.kind != BYTES:
-            content[field.name] = f"CAST({value} AS string)" if field.kind == TEXT else _scalar(value, field.kind)
-    body = record(fits=" AND ".join(checks), message=record(**content))
-    if nested:
-        body = _let(inner, record(**nested), body)
-    return when(f"{variant} IS NOT NULL", _let(members, f"try_cast({variant} AS {_AS_MEMBERS})", body))
+def _read_message(variant: str, message: Field) -> str:
+    """A message as a struct; null unless every member that is present could be read."""
+    sent, read = f"{message.name}_sent", f"{message.name}_read"
+    spelled = {name: field for field in message.fields for name in field.spellings}
+    fits = " AND ".join(f"({read}.{name} IS NOT NULL OR {_is_absent(f'{sent}.{name}')})" for name in spelled)
+    content = {
+        field.name: f"coalesce({', '.join(f'{read}.{name}' for name in field.spellings)})" for field in message.fields
+    }
+    values = record(**{name: _read(f"{sent}.{name}", field) for name, field in spelled.items()})
+    checked = _let(read, values, when(f"{sent} IS NOT NULL AND {fits}", record(**content)))
+    return _let(sent, _known_members(variant, message.fields), checked)
 
 
 def parse_bodies(posts: DataFrame) -> DataFrame:
     """Add `accepted` and `span_data` (an array of span messages, null unless accepted) to HTTP posts."""
-    given = _given("_members", SPAN_DATA)
-    listed = f"IF({_IS_BULK} AND {given} IS NOT NULL, try_cast({given} AS array<variant>), array({given}))"
-    message = _read_message(when("NOT is_variant_null(sent)", "sent"), SPAN_FIELDS, "span")
-    n_events = " + ".join(f"CAST(m.message.{event} IS NOT NULL AS int)" for event in EVENT_KINDS)
-    accepted = f"""endpoint IN ({literals([UNARY_ENDPOINT, BULK_ENDPOINT])})
-        AND {_members_fit("_members", [AUTH_TOKEN, SPAN_DATA])}
-        AND coalesce(forall(_messages, m -> m IS NULL OR (m.fits AND {n_events} <= 1)), false)"""
+    tokens, payloads = ([f"_request.{name}" for name in field.spellings] for field in (AUTH_TOKEN, SPAN_DATA))
+    payload = f"coalesce({', '.join(when(f'NOT {_is_absent(value)}', value) for value in payloads)})"
+    listed = f"IF({_IS_BULK} AND {payload} IS NOT NULL, try_cast({payload} AS array<variant>), array({payload}))"
+    n_events = " + ".join(f"CAST(read.{event} IS NOT NULL AS int)" for event in EVENT_KINDS)
+    message_fits = f"(sent, read) -> IF(read IS NULL, {_is_absent('sent')}, {n_events} <= 1)"
+    conditions = [
+        f"endpoint IN ({literals([UNARY_ENDPOINT, BULK_ENDPOINT])})",
+        "_request IS NOT NULL",
+        *(f"({_is_absent(token)} OR {is_string(token)})" for token in tokens),
+        f"_sent IS NOT NULL AND NOT array_contains(zip_with(_sent, _read, {message_fits}), false)",
+    ]
 
     bodies = with_variant(posts, "_body", "body_text")
-    bodies = computed_once(bodies, "_members", f"try_cast(_body AS {_AS_MEMBERS})")
-    bodies = computed_once(bodies, "_messages", f"transform({listed}, sent -> {message})")
-    bodies = computed_once(bodies, "accepted", accepted)
-    return bodies.selectExpr(*posts.columns, "accepted", *named(span_data=when("accepted", "_messages.message")))
+    bodies = computed_once(bodies, "_request", _known_members("_body", [AUTH_TOKEN, SPAN_DATA]))
+    bodies = computed_once(bodies, "_sent", listed)
+    bodies = computed_once(bodies, "_read", f"transform(_sent, sent -> {_read('sent', SPAN_DATA)})")
+    bodies = computed_once(bodies, "accepted", " AND ".join(conditions))
+    return bodies.selectExpr(*posts.columns, "accepted", *named(span_data=when("accepted", "_read")))

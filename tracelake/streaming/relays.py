@@ -8,9 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.functions.sql import literal
+from tracelake.functions.sql import computed_once, literal
 from tracelake.functions.times import RECEIVED_US
-from tracelake.functions.variants import computed_once
 from tracelake.operators import messages, routing
 from tracelake.schema import TABLES
 from tracelake.session import together
