@@ -27,6 +27,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "3",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -59,7 +60,9 @@ def rough_tables() -> dict[str, list[dict]]:
 
 
 @pytest.fixture(scope="session")
-def rough_dir(spark: SparkSession, rough_tables: dict[str, list[dict]], tmp_path_factory: pytest.TempPathFactory) -> str:
+def rough_dir(
+    spark: SparkSession, rough_tables: dict[str, list[dict]], tmp_path_factory: pytest.TempPathFactory
+) -> str:
     """The tables of edge cases, each shuffled over several files."""
     folder = tmp_path_factory.mktemp("rough")
     for name, rows in rough_tables.items():
@@ -71,7 +74,9 @@ def rough_dir(spark: SparkSession, rough_tables: dict[str, list[dict]], tmp_path
 @pytest.fixture
 def events(spark: SparkSession) -> Callable[..., DataFrame]:
     """Builds span events from hand-written rows; they arrive in the order given."""
-    return lambda *rows: spark.createDataFrame(rough_data.as_arrow("span_events", rough_data.written(*rows)), TABLES["span_events"])
+    return lambda *rows: spark.createDataFrame(
+        rough_data.as_arrow("span_events", rough_data.written(*rows)), TABLES["span_events"]
+    )
 
 
 @pytest.fixture(scope="session")

@@ -81,21 +81,27 @@ def _parents(rng: random.Random, span_ids: list[str], chain: bool) -> Iterator[s
             yield rng.choices([span_ids[0], earlier, rng.choice(span_ids), "lost", None], [5, 5, 2, 1, 1])[0]
 
 
-def _span_rows(rng: random.Random, ids: dict, parent: str | None, began: datetime, depth: int, n_extra: int) -> Iterator[dict]:
-    kinds = [kind for kind in ("START", "END") if rng.random() < 0.93] + rng.choices(["LOG", "START", "END"], [8, 1, 1], k=n_extra)
+def _span_rows(
+    rng: random.Random, ids: dict, parent: str | None, began: datetime, depth: int, n_extra: int
+) -> Iterator[dict]:
+    kinds = [kind for kind in ("START", "END") if rng.random() < 0.93]
+    kinds += rng.choices(["LOG", "START", "END"], [8, 1, 1], k=n_extra)
     service = rng.choice(SERVICES)
     start = micros(began) + 5_000 * (depth if depth else rng.randrange(12))
-    end = start + (10_000 * (60 - depth) if depth or parent is None else rng.choice([0, -5_000, 3_000_000, *range(5_000, 30_000, 5_000)]))
+    brief = rng.choice([0, -5_000, 3_000_000, *range(5_000, 30_000, 5_000)])
+    end = start + (10_000 * (60 - depth) if depth or parent is None else brief)
     for no, kind in enumerate(kinds):
         signals = parent is None and kind != "LOG" and rng.random() < 0.8
         time = {"START": start, "END": end}.get(kind, start + 5_000 * rng.randrange(8))
-        delay = timedelta(seconds=rng.choice([0, 0, 100, 300, 300, 600, 900, 2_400, 90_000]), milliseconds=rng.choice([0, 0, 1]))
+        delay = timedelta(
+            seconds=rng.choice([0, 0, 100, 300, 300, 600, 900, 2_400, 90_000]), milliseconds=rng.choice([0, 0, 1])
+        )
         yield ids | {
             "received_at": began + delay,
             "trace_name": rng.choice(["search", "search", "クーポン", "", " ", None, None, None]),
             "parent_span_id": rng.choices([parent, "", None], [12 if depth else 6, 1, 1])[0],
             "event_kind": kind,
-            "event_id": rng.choices([no + 1, rng.randrange(6)], [5, 1])[0],
+            "event_id": rng.choices([no + 1, rng.randrange(6), rng.choice([-1, 63, 2**62])], [10, 2, 1])[0],
             "timestamp_us": rng.choices([time, 0, time // 1000], [40, 1, 1])[0],
             "service_name": rng.choice([service, service, service, rng.choice(SERVICES)]),
             "event_location": rng.choice(["a.src::1", "b.src::2", "", None]),
@@ -109,7 +115,9 @@ def _span_rows(rng: random.Random, ids: dict, parent: str | None, began: datetim
 def span_events(seed: int) -> list[dict]:
     rng = random.Random(seed)
     pool = ["", " ", 'q"\\\n', "é😀", "￮", *(_uuid(rng) for _ in range(90))]
-    traces = {_uuid(rng): 90, _uuid(rng): 40, "": 6, "äb": 6, "a_b0": 1, **{_uuid(rng): rng.randint(1, 12) for _ in range(40)}}
+    traces = {
+        _uuid(rng): 90, _uuid(rng): 40, "": 6, "äb": 6, "a_b0": 1, **{_uuid(rng): rng.randint(1, 12) for _ in range(40)}
+    }
     rows = []
     for trace_no, (trace_id, n_spans) in enumerate(traces.items()):
         span_ids, chain = rng.sample(pool, n_spans), trace_no == 1
@@ -128,7 +136,9 @@ def span_events(seed: int) -> list[dict]:
 
 def _message(rng: random.Random, row: dict) -> dict:
     event = {"event_id": rng.choice([row["event_id"], row["event_id"], None]), "json_string": row["metadata_json"]}
-    events = {"start_event": event, "end_event": event, "log_event": event | {k: row[k] for k in ("log_level", "message")}}
+    events = {
+        "start_event": event, "end_event": event, "log_event": event | {k: row[k] for k in ("log_level", "message")}
+    }
     present = rng.choices([[f"{row['event_kind'].lower()}_event"], [], ["end_event", "log_event"]], [20, 1, 1])[0]
     context = {"trace_id": rng.choice([row["trace_id"], row["trace_id"].upper()]), "trace_name": row["trace_name"]}
     skew = rng.choices([0, 300_000_999, 300_001_000, -300_000_000, -300_000_001], [20, 1, 1, 1, 1])[0]
@@ -163,7 +173,7 @@ def encode(fields: dict) -> bytes:
     parts = []
     for number, value in fields.items():
         if isinstance(value, int):
-            parts.append(_varint(number * 8) + _varint(value))
+            parts.append(_varint(number * 8) + _varint(value % 2**64))
         elif value is not None:
             data = encode(value) if isinstance(value, dict) else value.encode() if isinstance(value, str) else value
             parts.append(_varint(number * 8 + 2) + _varint(len(data)) + data)
@@ -198,7 +208,9 @@ def _tree_node(rng: random.Random, span_id: str, span_ids: list[str], depth: int
         "endTime": rng.choice([0, 7, 8]),
         "start_id": rng.randrange(3),
         "events": [event() for _ in range(rng.randrange(3))],
-        "children": [_tree_node(rng, rng.choice(span_ids), span_ids, depth - 1) for _ in range(depth and rng.randrange(4))],
+        "children": [
+            _tree_node(rng, rng.choice(span_ids), span_ids, depth - 1) for _ in range(depth and rng.randrange(4))
+        ],
     }
     return {"spanId": span_id} | {name: value for name, value in node.items() if rng.random() < 0.9}
 
@@ -209,7 +221,9 @@ def _tree(rng: random.Random, span_ids: list[str]) -> str | None:
             "traceName": rng.choice(["search", "écrire", " ", None]),
             "startTime": rng.choice([0, 1, 2]),
             "endTime": rng.choice([0, 8, 9]),
-            "traceEventSummary": {name: rng.randrange(9) for name in rng.sample(["START", "STOP", "ANOMALY", *LOG_LEVELS], 5)},
+            "traceEventSummary": {
+                name: rng.randrange(9) for name in rng.sample(["START", "STOP", "ANOMALY", *LOG_LEVELS], 5)
+            },
             "rootNode": _tree_node(rng, "ROOT", span_ids, 3),
         }
     )
@@ -221,18 +235,27 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
     rng, events = random.Random(seed), span_events(seed)
 
     def messages(most: int) -> list[dict | None]:
-        return [rng.choices([_message(rng, row), None], [40, 1])[0] for row in rng.choices(events[:300], k=rng.randint(1, most))]
+        return [
+            rng.choices([_message(rng, row), None], [40, 1])[0]
+            for row in rng.choices(events[:300], k=rng.randint(1, most))
+        ]
 
     def post(endpoint: str) -> dict:
         sent = messages(3) if endpoint == "/bulkUpload" else messages(1)[0]
-        body = _as_json_form(rng, {"auth_token": "made-up", "span_data": rng.choices([sent, None, [], {}], [20, 1, 1, 1])[0]})
+        body = _as_json_form(
+            rng, {"auth_token": "made-up", "span_data": rng.choices([sent, None, [], {}], [20, 1, 1, 1])[0]}
+        )
         text = json.dumps(body, indent=rng.choice([None, 1]))
-        return {"endpoint": endpoint, "body_text": rng.choices([text, text[:-1], text + "}", "", None], [30, 1, 1, 1, 1])[0]}
+        return {
+            "endpoint": endpoint, "body_text": rng.choices([text, text[:-1], text + "}", "", None], [30, 1, 1, 1, 1])[0]
+        }
 
     def frame() -> dict:
         parameters = rng.choice(['{"auth_token":"made-up"}', '{"auth_token":" "}', '{"auth_token":5}', "{", None])
         request = {"request_type": rng.choices(["AUTH", None, "END_STREAM"], [4, 2, 1])[0], "json_string": parameters}
-        return {"connection_id": rng.randrange(12)} | rng.choice([{"control_request": request}, {"span_data": messages(1)[0]}])
+        return {"connection_id": rng.randrange(12)} | rng.choice(
+            [{"control_request": request}, {"span_data": messages(1)[0]}]
+        )
 
     def numbered(key: str, rows: list[dict]) -> list[dict]:
         return [{key: 2 * no, "received_at": FIRST_DAY} | row for no, row in enumerate(rows)]
@@ -254,7 +277,8 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
     snapshots = numbered(
         "snapshot_id",
         [
-            {name: row[name] for name in ("trace_id", "received_at")} | {"tree_json": _tree(rng, [row["span_id"], "x", "y", "z"])}
+            {name: row[name] for name in ("trace_id", "received_at")}
+            | {"tree_json": _tree(rng, [row["span_id"], "x", "y", "z"])}
             for row in rng.choices(events, k=80)
         ],
     )

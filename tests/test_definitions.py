@@ -18,7 +18,10 @@ def data_dir(rough_dir, tmp_path_factory):
     """The edge cases together with the smallest realistic tables."""
     folder = shutil.copytree(rough_dir, tmp_path_factory.mktemp("mixed") / "tables")
     for name in TABLES:
-        shutil.copyfile(Path(os.environ["TEST_DATA_DIR"], "sf0.001", f"{name}.parquet"), folder / f"{name}.parquet" / "sample.parquet")
+        shutil.copyfile(
+            Path(os.environ["TEST_DATA_DIR"], "sf0.001", f"{name}.parquet"),
+            folder / f"{name}.parquet" / "sample.parquet",
+        )
     return str(folder)
 
 

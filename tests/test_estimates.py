@@ -17,7 +17,8 @@ def test_quantiles_are_within_one_percent_of_their_rank(spark, sample_dir):
         ask(
             sample_dir,
             """SELECT service_name, day_label, list_sort(list(duration_us)) AS durations
-            FROM timed, unnest([strftime(make_timestamp(arrived_us), '%Y-%m-%d'), 'all']) AS days(day_label) GROUP BY ALL""",
+            FROM timed, unnest([strftime(make_timestamp(arrived_us), '%Y-%m-%d'), 'all']) AS days(day_label)
+            GROUP BY ALL""",
         )
     )
     estimated = by_label(services.approx_latency_quantiles(spark, sample_dir).collect())

@@ -12,17 +12,22 @@ from tracelake.operators.forest import in_task
 
 def test_a_chain_deeper_than_an_arrow_batch_is_numbered_whole(spark):
     length = 25_000
-    chain = spark.range(length).selectExpr("'t' AS trace_id", "string(id) AS span_id", "string(id - 1) AS parent_span_id")
+    chain = spark.range(length).selectExpr(
+        "'t' AS trace_id", "string(id) AS span_id", "string(id - 1) AS parent_span_id"
+    )
     numbered = in_task.preorder(chain, ["span_id"])
-    right = f"depth = int(span_id) + 1 AND line_no = depth AND child_rank = 1 AND subtree_size = {length} - int(span_id)"
+    right = f"depth = int(span_id) + 1 AND line_no = depth AND child_rank = 1 AND subtree_size = {length + 1} - depth"
     assert numbered.where(right).count() == length
 
 
 def test_subtrees_are_found_in_their_own_trace_only(spark, events):
     links = {"top": None, "a": "top", "b": "a", "c": "b", "other": "top"}
-    rows = [event(span, "START", trace_id=trace, parent_span_id=parent) for trace in "tu" for span, parent in links.items()]
+    rows = [
+        event(span, "START", trace_id=trace, parent_span_id=parent) for trace in "tu" for span, parent in links.items()
+    ]
     found = trees.subtrees(trees.nodes(events(*rows)), spark.sql("SELECT 't' AS trace_id, 'a' AS span_id"))
-    assert sorted(found.select("trace_id", "span_id", "depth").collect()) == [("t", "a", 2), ("t", "b", 3), ("t", "c", 4)]
+    depths = found.select("trace_id", "span_id", "depth").collect()
+    assert sorted(depths) == [("t", "a", 2), ("t", "b", 3), ("t", "c", 4)]
 
 
 def test_components_of_long_shuffled_chains(splitting):
@@ -32,11 +37,15 @@ def test_components_of_long_shuffled_chains(splitting):
         links += zip(chain, chain[1:])
         expected |= dict.fromkeys(chain, min(chain))
     rng.shuffle(links)
-    assert sorted(connected_components(splitting.createDataFrame(links, ["a", "b"])).collect()) == sorted(expected.items())
+    labels = connected_components(splitting.createDataFrame(links, ["a", "b"]))
+    assert sorted(labels.collect()) == sorted(expected.items())
 
 
 def test_page_rank_by_joins_agrees_with_the_one_in_a_task(spark, splitting):
     edges = """SELECT * FROM VALUES ('a', 'b', 5L), ('a', 'c', 1L), ('b', 'c', 2L), ('b', 'd', 2000L), ('c', 'a', 1L),
         ('c', 'e', 500L) AS edges(source, target, weight)"""
-    by_joins, in_a_task = (dict(graphs.page_rank(session.sql(edges), 1e-6).select("node", "score").collect()) for session in (splitting, spark))
+    by_joins, in_a_task = (
+        dict(graphs.page_rank(session.sql(edges), 1e-6).select("node", "score").collect())
+        for session in (splitting, spark)
+    )
     assert by_joins == pytest.approx(in_a_task) and sum(by_joins.values()) == pytest.approx(1)

@@ -43,7 +43,10 @@ def test_only_groups_over_the_limit_take_the_large_path(splitting):
     limit = int(splitting.conf.get(MAX_GROUP_ROWS_SETTING))
     rows = splitting.range(2 * limit + 1).selectExpr(f"IF(id < {limit}, 'at the limit', 'over it') AS key")
     routed = by_group_size(
-        rows, ["key"], lambda part: part.selectExpr("key", "'small' AS path"), lambda part: part.selectExpr("key", "'large' AS path")
+        rows,
+        ["key"],
+        lambda part: part.selectExpr("key", "'small' AS path"),
+        lambda part: part.selectExpr("key", "'large' AS path"),
     )
     assert sorted(routed.collect()) == [("at the limit", "small")] * limit + [("over it", "large")] * (limit + 1)
 

@@ -1,5 +1,7 @@
 """Reading keys from event metadata. The texts, the broken ones included, are made up for the tests."""
 
+import json
+
 import pytest
 
 from tests.rough_data import event
@@ -63,7 +65,8 @@ def test_a_session_may_name_its_own_signal_key(spark):
 
 
 def test_the_first_forwarded_address_replaces_the_proxys(events):
-    request = '{"http":{"request":{"ip":"192.0.2.1","headers":{"x-forwarded-FOR":" 10.0.0.7 , b","X-Forwarded-For":"c"}}}}'
+    headers = {"x-forwarded-FOR": " 10.0.0.7 , b", "X-Forwarded-For": "c"}
+    request = json.dumps({"http": {"request": {"ip": "192.0.2.1", "headers": headers}}})
     assert attributes.trace_clients(events(event("a", "START", metadata_json=request))).first().ip == "10.0.0.7"
 
 
@@ -74,7 +77,11 @@ def test_a_device_version_keeps_its_trailing_zero(events):
 
 @pytest.mark.parametrize(
     ("key", "name"),
-    [("app.minOSVersion", "app_min_os_version"), ("app.buildNo", "app_build_no"), ("http.content_type", "http_content_type")],
+    [
+        ("app.minOSVersion", "app_min_os_version"),
+        ("app.buildNo", "app_build_no"),
+        ("http.content_type", "http_content_type"),
+    ],
 )
 def test_column_name(key, name):
     assert metadata.column_name(key) == name

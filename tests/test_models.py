@@ -3,7 +3,6 @@
 import json
 import math
 import random
-from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -79,27 +78,35 @@ def test_expected_durations_follow_service_version_and_children(run, outputs):
     errors = {row: abs(math.log1p(row.expected_us) - math.log1p(row.duration_us)) for row in tested}
     # One median for the whole service would be off by about 0.8.
     assert np.mean([error for row, error in errors.items() if row.span_id == "top" and row.trace_id != "unseen"]) < 0.2
-    assert outputs.table("quality").read().first().mean_absolute_log_error == pytest.approx(np.mean(list(errors.values())))
+    assert outputs.table("quality").read().first().mean_absolute_log_error == pytest.approx(
+        np.mean(list(errors.values()))
+    )
 
 
 def test_clusters_are_tight_and_measured_from_their_means(spark, sample_dir, outputs):
     rows = learning.trace_clusters(spark, sample_dir, outputs.path).collect()
     sizes = """SELECT trace_id, count(DISTINCT span_id), count(DISTINCT own_service),
-        count(DISTINCT (span_id, event_id)) FILTER (event_kind = 'LOG'), count(DISTINCT (span_id, event_id)) FILTER (is_failure)
+        count(DISTINCT (span_id, event_id)) FILTER (event_kind = 'LOG'),
+        count(DISTINCT (span_id, event_id)) FILTER (is_failure)
         FROM records GROUP BY trace_id"""
     assert sorted(row[:5] for row in rows) == sorted(tuple(row.values()) for row in ask(sample_dir, sizes))
 
     points = np.log1p([[row[name] for name in COUNTS] for row in rows])
     clusters, distances = np.array([row.cluster_no for row in rows]), np.array([row.centre_distance for row in rows])
     means = {no: points[clusters == no].mean(axis=0) for no in range(8)}
-    assert distances == pytest.approx([np.linalg.norm(point - means[no]) for point, no in zip(points, clusters)], abs=1e-9)
+    assert distances == pytest.approx(
+        [np.linalg.norm(point - means[no]) for point, no in zip(points, clusters)], abs=1e-9
+    )
     assert (distances**2).sum() <= 0.35 * ((points - points.mean(axis=0)) ** 2).sum()
-    assert {row.cluster_no: row.n_traces for row in outputs.table("centres").read().collect()} == dict(enumerate(np.bincount(clusters)))
+    centres = outputs.table("centres").read().collect()
+    assert {row.cluster_no: row.n_traces for row in centres} == dict(enumerate(np.bincount(clusters)))
 
 
 def test_log_templates_are_recovered_and_rebuild_their_messages(run):
     rng = random.Random(1)
-    values = {"N": lambda: str(rng.randrange(10_000)), "W": lambda: rng.choice("ant bee cat dog eel fox gnu hen".split())}
+    values = {
+        "N": lambda: str(rng.randrange(10_000)), "W": lambda: rng.choice("ant bee cat dog eel fox gnu hen".split())
+    }
     forms = ["W lookup took N ms", "retry N for W call", "user W left", "disk N is full", "moved N rows from W to W"]
     # One value that is far more common than the others is still a value.
     forms += ["W entry N is locked", "F entry N is locked", "F entry N is locked"]
@@ -110,7 +117,9 @@ def test_log_templates_are_recovered_and_rebuild_their_messages(run):
         words = [values[word]() if word in values else word for word in form.split()]
         messages[" ".join(words)] = " ".join("<*>" if word in values else word for word in form.split())
 
-    rows = sorted(run(learning.log_template_learning, [event("a", "LOG", no, message=text) for no, text in enumerate(messages)]))
+    rows = sorted(
+        run(learning.log_template_learning, [event("a", "LOG", no, message=text) for no, text in enumerate(messages)])
+    )
     assert [row.template for row in rows] == list(messages.values())
     for row, text in zip(rows, messages):
         assert row.template.replace("<*>", "{}").format(*json.loads(row.variables_json)).split() == (text or "").split()
@@ -122,13 +131,15 @@ def test_planted_anomalies_score_highest_for_the_right_reason(run):
     def trace(trace_id, callees, slow=None, name="search"):
         rows = span(trace_id, "top", "web", rng.randint(9_000, 11_000), trace_name=name)
         for no, callee in enumerate(callees):
-            rows += span(trace_id, str(no), callee, rng.randint(900, 1_100) * (100 if callee == slow else 1), parent_span_id="top")
+            duration_us = rng.randint(900, 1_100) * (100 if callee == slow else 1)
+            rows += span(trace_id, str(no), callee, duration_us, parent_span_id="top")
         return rows
 
     usual = ["index", "store"]
     rows = [row for no in range(200) for row in trace(str(no), usual + ["ads"] * (no % 2))]
     rows += [row for no in range(50) for row in trace(f"pay {no}", ["bank"], name="pay")]
-    rows += trace("extra", [*usual, "bank"]) + trace("missing", ["index"]) + trace("slow", usual, "store") + trace("storm", usual * 30)
+    rows += trace("extra", [*usual, "bank"]) + trace("missing", ["index"])
+    rows += trace("slow", usual, "store") + trace("storm", usual * 30)
 
     ranked = sorted(run(learning.trace_anomaly_scores, rows), key=lambda row: -row.anomaly_score)
     top = {row.trace_id: row for row in ranked[:4]}

@@ -1,6 +1,7 @@
 """Sessions, scratch space and the command line."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -18,11 +19,26 @@ def test_a_sessions_own_settings_are_kept(spark):
 
 
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
-    named = SimpleNamespace(conf={session.SHARED_DIR_SETTING: "hdfs://cluster/shared/"}, sparkContext=spark.sparkContext)
+    named = SimpleNamespace(
+        conf={session.SHARED_DIR_SETTING: "hdfs://cluster/shared/"}, sparkContext=spark.sparkContext
+    )
     session.shared_dir(spark)
     assert session.new_folder(named, "stage").startswith("hdfs://cluster/shared/tracelake-stage-")
 
 
+def test_scratch_space_removes_only_what_was_made_inside_it(spark):
+    def folders():
+        return {
+            path for pattern in ("tracelake-*", "*/rdd-*") for path in Path(session.shared_dir(spark)).glob(pattern)
+        }
+
+    earlier, before = session.stage(spark.range(3)), folders()
+    with session.scratch_space(spark):
+        session.together(spark, lambda: session.stage(spark.range(3)), lambda: session.checkpoint(spark.range(3)))
+        assert len(folders() - before) == 2
+    assert folders() == before and earlier.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=session.SHARED_DIR_SETTING):

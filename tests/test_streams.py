@@ -1,5 +1,6 @@
 """What streams do between batches: stopping, rebuilding, notifying once and closing sessions."""
 
+import json
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -10,11 +11,13 @@ from tests import rough_data
 from tests.compare import ask, assert_same_rows, run_sql
 from tests.rough_data import UNDECODABLE, WITHOUT_EVENT, add_file, event
 from tracelake.functions.times import MINUTE
-from tracelake.plans import streams
+from tracelake.operators.timelines import on_client_clock
+from tracelake.plans import storage, streams
 from tracelake.plans.definitions import defining_sql
 from tracelake.schema import EVENT
 from tracelake.sources.store import Outputs
-from tracelake.streaming import relays
+from tracelake.sources.tables import stream_events, stream_table
+from tracelake.streaming import aggregates, relays, views
 from tracelake.streaming.job import Live
 from tracelake.streaming.topology import Topology
 
@@ -43,7 +46,11 @@ def test_the_topology_resumes_and_rebuilds_from_wiped_state(spark, folders, roug
         rows = run_sql(rough_dir, defining_sql(twin))
         assert_same_rows(view.table.read().select(rows.column_names).toArrow(), rows)
 
-    assert dict(streams.topology_run(spark, *folders, state_dir=str(tmp_path / "wiped")).collect()) == expected
+    published = []
+    rebuilt = Topology(topology.outputs, lambda messages: published.extend(messages.collect()))
+    sizes = rebuilt.job(stream_table(spark, folders[0], "topic_records"), state_dir=str(tmp_path / "wiped")).run()
+    assert dict(sizes.collect()) == expected
+    assert len({json.loads(message.summary_json)["traceId"] for message in published}) == expected["summary"]
 
 
 def test_a_live_stream_takes_up_new_files_and_stops_on_request(spark, folders):
@@ -62,7 +69,9 @@ def test_a_live_stream_takes_up_new_files_and_stops_on_request(spark, folders):
         try:
             while not outbox.parts() and not running.done():
                 time.sleep(0.2)
-            deliver(1, warning, warning | {"record_id": 2, "log_level": "ERROR"}, warning | {"record_id": 3, "event_id": 2})
+            deliver(
+                1, warning, warning | {"record_id": 2, "log_level": "ERROR"}, warning | {"record_id": 3, "event_id": 2}
+            )
         finally:
             live.stop.set()
     assert sorted((row.record_id, row.log_level) for row in running.result().collect()) == [(1, "WARN"), (3, "WARN")]
@@ -81,10 +90,34 @@ def test_closed_sessions_are_emitted_once_and_later_events_dropped(spark, folder
     assert run(7, 33, 60) == [5, 3]
 
 
+def test_log_windows_with_a_retention_drop_what_comes_after_it(spark, folders):
+    for minutes in ([0, 60], [1, 60]):
+        add_file(
+            folders[0], "span_events", [event("a", "LOG", at, record_id=at, after_us=at * MINUTE) for at in minutes]
+        )
+        job = aggregates.windowed_logs(stream_events(spark, folders[0]), Outputs(spark, folders[1]), "10 minutes")
+        windows = job.run().collect()
+    assert sorted((row.first_event_id, row.n_logs) for row in windows) == [(0, 1)] * 5 + [(60, 1)] * 5
+
+
+def test_sessions_can_follow_the_clients_clock(spark, folders):
+    late_end = event("a", "END", 2, after_us=60 * MINUTE, timestamp_us=9)
+    add_file(folders[0], "span_events", rough_data.written(event("a", "START", timestamp_us=7), late_end))
+    job = views.span_sessions(on_client_clock(stream_events(spark, folders[0])), Outputs(spark, folders[1]))
+    assert job.run().select("first_seen_us", "last_seen_us").collect() == [(7, 9)]
+
+
+def test_a_stream_that_has_seen_no_rows_has_an_empty_result_and_goes_on(spark, folders):
+    for rows in ([], rough_data.written(event("a", "START"))):
+        add_file(folders[0], "span_events", rows)
+        assert storage.archive_replay(spark, *folders).count() == len(rows)
+
+
 def test_replay_quarantines_lines_that_are_no_event(spark, tmp_path):
     # The damaged lines are made up for the test.
     damaged = ['{"record_id":', "{}", "[1]", '{"record_id":"one"}']
-    sound = '{"record_id":1,"received_us":2,"trace_id":"","span_id":"","event_kind":"LOG","event_id":0,"timestamp_us":0}'
+    ids = {"record_id": 1, "trace_id": "", "span_id": "", "event_id": 0}
+    sound = json.dumps(ids | {"received_us": 2, "event_kind": "LOG", "timestamp_us": 0})
     (tmp_path / "archive").mkdir()
     (tmp_path / "archive" / "lines.json").write_text("\n".join([*damaged, sound]))
     outputs = Outputs(spark, str(tmp_path / "out"))

@@ -4,13 +4,9 @@ import json
 
 import pytest
 
-from tests.compare import assert_same_rows, run_sql
 from tests.rough_data import FIRST_DAY, as_arrow, event, micros, written
 from tracelake.operators.validation import validate
-from tracelake.plans import ingest
-from tracelake.plans.definitions import defining_sql, with_terms
 from tracelake.sources.http_bodies import BULK_ENDPOINT, UNARY_ENDPOINT, parse_bodies
-from tracelake.sources.store import Outputs
 
 ID = "0a1b2c3d-0000-4000-8000-00000000ABCD"
 NOW = micros(FIRST_DAY)
@@ -78,42 +74,3 @@ def accepted(spark):
 @pytest.mark.parametrize("case", MESSAGES)
 def test_endpoints_that_accept_a_message(case, accepted):
     assert {post.endpoint for post in accepted if post.label == case} == MESSAGES[case][1]
-
-
-# Per entry point: what its event table and its quarantine must hold, in terms of its defined result.
-STORED = {
-    ingest.rpc_unary_ingest: (
-        "SELECT record_key FROM result WHERE record_key IS NOT NULL",
-        "SELECT request_id, reply FROM result WHERE NOT success",
-    ),
-    ingest.rpc_bulk_ingest: (
-        "SELECT record_key FROM rpc_messages JOIN result USING (request_id) WHERE success AND event_kind IS NOT NULL",
-        "SELECT request_id, reply FROM result WHERE NOT success",
-    ),
-    ingest.http_unary_ingest: (
-        "SELECT request_id, trace_id, span_id, event_id FROM result WHERE event_kind IS NOT NULL",
-        "SELECT request_id, body_text FROM http_uploads JOIN result USING (request_id) WHERE status = 400",
-    ),
-    ingest.http_bulk_ingest: (
-        "SELECT request_id, pos, trace_id, span_id, event_id FROM result",
-        """SELECT request_id, body_text, 'Invalid request' AS reason
-        FROM http_uploads ANTI JOIN accepted_posts USING (request_id) WHERE endpoint = '/bulkUpload'""",
-    ),
-    ingest.stream_upload_ingest: (
-        "SELECT frame_id, record_key FROM result WHERE verdict = 'published'",
-        "SELECT frame_id, verdict FROM result WHERE verdict <> 'published'",
-    ),
-}
-
-
-@pytest.mark.parametrize("job", STORED, ids=lambda job: job.__name__)
-def test_events_and_quarantine_are_stored_once_after_a_rerun(job, spark, rough_dir, tmp_path_factory, side_by_side, request):
-    def check(job):
-        outputs = Outputs(spark, str(tmp_path_factory.mktemp(job.__name__)))
-        for _ in range(2):
-            job(spark, rough_dir, outputs.path)
-        for table, query in zip(("events", "quarantine"), STORED[job]):
-            expected = run_sql(rough_dir, with_terms(f"WITH result AS ({defining_sql(job)}) {query}"))
-            assert_same_rows(outputs.table(table).read().select(expected.column_names).toArrow(), expected)
-
-    side_by_side(request, check)

@@ -31,7 +31,8 @@ def test_decoding_returns_the_encoded_events_and_quarantines_the_rest(spark, rou
     assert {row["record_id"]: row for row in rows if row["event_kind"]} == encoded
 
     empty = [row for row in rows if row["decoded"] and not row["event_kind"]]
-    assert sorted((row["span_id"], row["event_id"], row["metadata_json"]) for row in empty) == [("", None, None), ("span", None, None)]
+    assert sorted(row["span_id"] for row in empty) == ["", "span"]
+    assert all(row["event_id"] is None and row["metadata_json"] is None for row in empty)
     assert all(set(list(row.values())[2:]) == {None} for row in rows if not row["decoded"])
     quarantine = Outputs(spark, str(tmp_path)).table("quarantine").read().toArrow()
     assert Counter(quarantine["payload"].to_pylist()) == Counter(UNDECODABLE)
@@ -41,7 +42,9 @@ def as_message(row):
     def without_defaults(**members):
         return {name: str(value) for name, value in members.items() if value}
 
-    body = without_defaults(event_id=row["event_id"], message=row["message"], level=row["log_level"] != "DEBUG" and row["log_level"])
+    body = without_defaults(
+        event_id=row["event_id"], message=row["message"], level=row["log_level"] != "DEBUG" and row["log_level"]
+    )
     if row["metadata_json"] is not None:
         body["jsonString"] = row["metadata_json"]
     plain = {name: row[name] for name in ("span_id", "service_name", "event_location", "parent_span_id")}

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tracelake.plans.definitions import Job, all_jobs
+from tracelake.session import scratch_space
 from tracelake.sources.store import Table
 from tracelake.streaming.job import Live
 
@@ -31,7 +32,9 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
         elif name in _FOLDERS:
             parser.add_argument(flag, required=name != "state_dir", help=_FOLDERS[name])
         else:
-            parser.add_argument(flag, type=type(parameter.default), default=parameter.default, help="default: %(default)s")
+            parser.add_argument(
+                flag, type=type(parameter.default), default=parameter.default, help="default: %(default)s"
+            )
     parser.add_argument("--save", metavar="TABLE_DIR", help="store the result as a table instead of showing its start")
 
 
@@ -53,8 +56,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     if live := arguments.get("live"):
         for request in (signal.SIGINT, signal.SIGTERM):
             signal.signal(request, lambda *_: live.stop.set())
-    result = job(spark, **arguments)
-    if save:
-        Table(spark, save).write(result)
-    else:
-        result.show(truncate=40)
+    with scratch_space(spark):
+        result = job(spark, **arguments)
+        if save:
+            Table(spark, save).write(result)
+        else:
+            result.show(truncate=40)

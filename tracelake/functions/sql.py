@@ -38,6 +38,11 @@ def record(**fields: str) -> str:
     return "named_struct(" + ", ".join(f"'{name}', {sql}" for name, sql in fields.items()) + ")"
 
 
+def each_of(*records: str) -> str:
+    """A generator that turns a row into one row per record, with the records' fields as columns."""
+    return f"inline(array({', '.join(records)}))"
+
+
 def computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
     """Add a costly column through a generator, which keeps Catalyst from copying it into every later filter."""
     return rows.selectExpr("*", f"explode(array({expression})) AS {name}")

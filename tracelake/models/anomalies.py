@@ -32,7 +32,8 @@ def trace_calls(events: DataFrame) -> DataFrame:
     call = f"concat({caller}, '>', coalesce(service_name, '?'))"
     calls = checkpoint(linked.groupBy("trace_id", *columns(call=call)).agg(*columns(naming="min(naming)", **_MEASURES)))
     names = calls.groupBy("trace_id").agg(*columns(trace_name=or_empty(TRACE_NAME), first_call="min(call)"))
-    return lookup(calls, names, ["trace_id"]).selectExpr("trace_id", *_CALL, *_MEASURES, "call = first_call AS is_first")
+    in_actions = lookup(calls, names, ["trace_id"])
+    return in_actions.selectExpr("trace_id", *_CALL, *_MEASURES, "call = first_call AS is_first")
 
 
 def learn(calls: DataFrame) -> DataFrame:
@@ -48,7 +49,9 @@ def learn(calls: DataFrame) -> DataFrame:
     per_action = "OVER (PARTITION BY trace_name)"
     shares = seen.selectExpr("*", f"(n + 0.5D) / (sum(n_first) {per_action} + 1) AS share")
     usual = {f"usual_{name}": f"{name}[1]" for name in _MEASURES}
-    spreads = {f"{name}_spread": f"greatest(({name}[2] - {name}[0]) / {_QUARTILE_RANGE}, {MIN_SPREAD})" for name in _MEASURES}
+    spreads = {
+        f"{name}_spread": f"greatest(({name}[2] - {name}[0]) / {_QUARTILE_RANGE}, {MIN_SPREAD})" for name in _MEASURES
+    }
     return shares.selectExpr("*", "ln((1 - share) / share) AS rarity").selectExpr(
         *_CALL,
         "share",
@@ -75,5 +78,5 @@ def score(baseline: DataFrame, calls: DataFrame) -> DataFrame:
     }
     traces = lookup(calls, baseline, _CALL).groupBy("trace_id", "trace_name").agg(*columns(**scores, **hints))
     length = "sqrt(" + " + ".join(f"{name} * {name}" for name in scores) + ")"
-    rounded = {name: f"round({sql}, 6)" for name, sql in {"anomaly_score": length, **{name: name for name in scores}}.items()}
-    return traces.selectExpr("trace_id", "trace_name", *named(**rounded), *hints)
+    rounded = named(anomaly_score=f"round({length}, 6)", **{name: f"round({name}, 6)" for name in scores})
+    return traces.selectExpr("trace_id", "trace_name", *rounded, *hints)

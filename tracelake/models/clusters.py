@@ -23,7 +23,8 @@ GOOD_FIT = 0.3
 
 def trace_sizes(events: DataFrame) -> DataFrame:
     """Per trace: its distinct spans, services, logs and error logs."""
-    per_log = events.groupBy(*SPAN, *columns(log_id=when(IS_LOG, "event_id"))).agg(*columns(is_error=f"max({IS_FAILURE})"))
+    by_log = events.groupBy(*SPAN, *columns(log_id=when(IS_LOG, "event_id")))
+    per_log = by_log.agg(*columns(is_error=f"max({IS_FAILURE})"))
     sizes = per_log.groupBy("trace_id").agg(
         *columns(n_spans="count(DISTINCT span_id)", n_logs="count(log_id)", n_errors="count_if(is_error)")
     )
@@ -60,5 +61,6 @@ def cluster(sizes: DataFrame, k: int = 8) -> tuple[DataFrame, DataFrame]:
     centres = points.groupBy("cluster_no").agg(*columns(n_traces="sum(count)", **means))
     distance = "sqrt(" + " + ".join(f"pow(ln(1 + {name}) - centre_{name}, 2)" for name in COUNTS) + ")"
     # There are at most k centres.
-    placed = points.join(F.broadcast(centres), "cluster_no").selectExpr(*COUNTS, "cluster_no", *named(centre_distance=distance))
+    centred = points.join(F.broadcast(centres), "cluster_no")
+    placed = centred.selectExpr(*COUNTS, "cluster_no", *named(centre_distance=distance))
     return lookup(sizes, placed, COUNTS).select("trace_id", *placed.columns), centres

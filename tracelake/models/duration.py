@@ -37,7 +37,9 @@ def train(spans: DataFrame) -> DataFrame:
     """The model: per prefix of the features, of length `level`, the number of spans and their median log duration."""
     counts = spans.groupBy(*FEATURES, *columns(value=LOG_DURATION)).count()
     level = f"{len(FEATURES)} - bit_count(grouping_id())"
-    return counts.rollup(*FEATURES).agg(*columns(level=level, n_spans="sum(count)", median="percentile(value, 0.5, count)"))
+    return counts.rollup(*FEATURES).agg(
+        *columns(level=level, n_spans="sum(count)", median="percentile(value, 0.5, count)")
+    )
 
 
 def score(model: DataFrame, spans: DataFrame) -> DataFrame:
@@ -57,4 +59,6 @@ def score(model: DataFrame, spans: DataFrame) -> DataFrame:
 def quality(scored: DataFrame) -> DataFrame:
     """One row: the number of spans, and the mean absolute and mean signed error of their log durations."""
     error = "(ln(1 + expected_us) - ln(1 + duration_us))"
-    return scored.agg(*columns(n_spans="count(*)", mean_absolute_log_error=f"avg(abs({error}))", log_bias=f"avg({error})"))
+    return scored.agg(
+        *columns(n_spans="count(*)", mean_absolute_log_error=f"avg(abs({error}))", log_bias=f"avg({error})")
+    )

@@ -39,7 +39,8 @@ def _value_nodes(paths: DataFrame) -> DataFrame:
     """The nodes that are one of many branches, unless they hold most of the messages or continue as a fixed phrase."""
     nodes = checkpoint(paths.where("step > 1").groupBy("above", "node").agg(*columns(n="count(*)")))
     forks = nodes.groupBy("above").agg(*columns(n_branches="count(*)", n_above="sum(n)"))
-    one_of_many = lookup(nodes, forks.where(f"n_branches > {MAX_BRANCHES}"), ["above"], "inner").where("2 * n <= n_above")
+    wide_forks = forks.where(f"n_branches > {MAX_BRANCHES}")
+    one_of_many = lookup(nodes, wide_forks, ["above"], "inner").where("2 * n <= n_above")
     phrases = forks.where(f"n_branches = 1 AND n_above >= {MIN_PHRASE_MESSAGES}").selectExpr("above AS node")
     return one_of_many.join(phrases, "node", "left_anti").selectExpr("node", "true AS is_value")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tracelake.functions.sql import columns, named, record, when
+from tracelake.functions.sql import columns, each_of, named, record, when
 from tracelake.functions.times import wide_sum
 from tracelake.operators.forest import Forest, per_trace
 from tracelake.operators.ordered import before, overall, running
@@ -61,9 +61,8 @@ def root_causes(events: DataFrame) -> DataFrame:
         )
 
     causes = per_trace(spans(events, "parent_span_id", "service_name", "failed"), compute).where("n_failed = 1")
-    return causes.selectExpr(
-        "trace_id", "span_id", "service_name", "depth - 1 AS n_hops", "surfaced_span_id", "surfaced_service", "reached_top"
-    )
+    surfaced = ["surfaced_span_id", "surfaced_service", "reached_top"]
+    return causes.selectExpr("trace_id", "span_id", "service_name", "depth - 1 AS n_hops", *surfaced)
 
 
 def self_times(events: DataFrame) -> DataFrame:
@@ -91,9 +90,8 @@ def _critical_children(forest: Forest, children: DataFrame) -> DataFrame:
     One sweep over starts and ends finds every child's predecessor. The predecessors form a forest, and the chosen
     children are the path in it from the last-ending child to its top.
     """
-    marks = children.selectExpr(
-        "*", f"inline(array({record(time='end_time', is_start='false')}, {record(time='start_time', is_start='true')}))"
-    )
+    ends, starts = record(time="end_time", is_start="false"), record(time="start_time", is_start="true")
+    marks = children.selectExpr("*", each_of(ends, starts))
     latest_end = when("NOT is_start", record(earliness="-end_time", span_id="span_id"))
     swept = forest.running(
         marks, PARENT, ["time", "is_start", "span_id"], prior=before("min", latest_end), last=overall("min", latest_end)
@@ -110,7 +108,8 @@ def _critical_children(forest: Forest, children: DataFrame) -> DataFrame:
 def critical_path(events: DataFrame) -> DataFrame:
     """The spans that determine each top span's duration, with the time `own_us` that each adds."""
     linked = with_parent(timed_spans(events, "parent_span_id").where("duration_us > 0"), *TIMES)
-    fitting = linked.where("parent_span_id IS NULL OR (start_time >= parent.start_time AND end_time <= parent.end_time)")
+    within_parent = "start_time >= parent.start_time AND end_time <= parent.end_time"
+    fitting = linked.where(f"parent_span_id IS NULL OR ({within_parent})")
 
     def compute(forest: Forest, rows: DataFrame) -> DataFrame:
         children = _critical_children(forest, rows.where("parent_span_id IS NOT NULL"))
@@ -118,7 +117,7 @@ def critical_path(events: DataFrame) -> DataFrame:
         # Each span books its duration to itself, and takes it off its parent.
         own = record(id="span_id", parent="parent_span_id", time="duration_us", is_chosen="true")
         taken = record(id="parent_span_id", parent="NULL", time="-duration_us", is_chosen="false")
-        bookings = chosen.selectExpr("trace_id", f"inline(array({own}, {taken}))")
+        bookings = chosen.selectExpr("trace_id", each_of(own, taken))
         booked = bookings.groupBy(*columns(span_id="id"), "trace_id").agg(
             *columns(parent_span_id="max(parent)", own_us="sum(time)", is_chosen="max(is_chosen)")
         )

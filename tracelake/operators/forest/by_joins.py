@@ -32,7 +32,9 @@ def _double(rows: DataFrame, ancestors: DataFrame, folds: dict[str, str]) -> Dat
     """Fold in what each row's `_jump` has gathered, and take over its `_jump`."""
     gathered = named(**{f"_above_{name}": name for name in folds})
     above = ancestors.selectExpr("trace_id", "span_id AS _jump", "_jump AS _next", "true AS _found", *gathered)
-    folded = {name: f"IF(_found, {_DOWNWARDS[how].format(f'_above_{name}', name)}, {name})" for name, how in folds.items()}
+    folded = {
+        name: f"IF(_found, {_DOWNWARDS[how].format(f'_above_{name}', name)}, {name})" for name, how in folds.items()
+    }
     return _set(lookup(rows, above, _JUMP), _jump="_next", **folded).select(*rows.columns)
 
 

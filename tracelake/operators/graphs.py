@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.functions.sql import columns, record
+from tracelake.functions.sql import columns, each_of, record
 from tracelake.operators.skew import lookup, max_group_rows
 from tracelake.session import checkpoint, stage
 
@@ -38,7 +38,8 @@ def _distances_by_search(edges: DataFrame) -> DataFrame:
     targets = defaultdict(list)
     for source, target in edges.collect():
         targets[source].append(target)
-    shared = edges.sparkSession.sparkContext.broadcast(dict(targets))
+    context = edges.sparkSession.sparkContext
+    shared = context.broadcast(dict(targets))
 
     def search(source: str) -> Iterator[tuple[str, str, int]]:
         seen, frontier, hops = {source}, {source}, 0
@@ -52,7 +53,7 @@ def _distances_by_search(edges: DataFrame) -> DataFrame:
             for source in batch["source"]:
                 yield pd.DataFrame(search(source), columns=["source", "target", "hops"])
 
-    sources = edges.select("source").repartition(edges.sparkSession.sparkContext.defaultParallelism, "source").distinct()
+    sources = edges.select("source").repartition(context.defaultParallelism, "source").distinct()
     return sources.mapInPandas(search_all, "source string, target string, hops bigint")
 
 
@@ -74,9 +75,8 @@ def page_rank(edges: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     are the shares of these walks' visits; steps are taken until the walks still under way no longer matter.
     """
     edges = checkpoint(edges)
-    ends = f"{record(node='target', w_in='weight', w_out='0L')}, {record(node='source', w_in='0L', w_out='weight')}"
-    nodes = edges.selectExpr(f"inline(array({ends}))").groupBy("node")
-    nodes = nodes.agg(*columns(weight_in="sum(w_in)", weight_out="sum(w_out)"))
+    ends = each_of(record(node="target", w_in="weight", w_out="0L"), record(node="source", w_in="0L", w_out="weight"))
+    nodes = edges.selectExpr(ends).groupBy("node").agg(*columns(weight_in="sum(w_in)", weight_out="sum(w_out)"))
     if _fits_one_task(edges):
         walk = partial(_scores_in_task, tolerance=tolerance)
         return nodes.join(edges.coalesce(1).mapInPandas(walk, "node string, score double"), "node")
@@ -106,6 +106,7 @@ def _scores_by_joins(edges: DataFrame, nodes: DataFrame, tolerance: float) -> Da
         walking, visits, n_nodes = state.agg(F.sum("walking"), F.sum("visits"), F.count("*")).first()
         if walking <= tolerance * n_nodes:
             return state.select("node", (F.col("visits") / visits).alias("score"))
-        moved = lookup(moves, state, ["node"]).selectExpr("target AS node", "walking * chance AS walking", "0D AS visits")
+        leaving = lookup(moves, state, ["node"])
+        moved = leaving.selectExpr("target AS node", "walking * chance AS walking", "0D AS visits")
         gathered = moved.union(state.selectExpr("node", "0D AS walking", "visits")).groupBy("node")
         state = stage(gathered.agg(*columns(walking="sum(walking)", visits="sum(visits + walking)")))

@@ -65,7 +65,9 @@ def unfinished_feed(trace_snapshots: DataFrame) -> DataFrame:
 def _candidates(dated: DataFrame, complete: str) -> DataFrame:
     # Summaries compare field by field: the newer wins, and on a tie the complete one.
     summary = record(updated_us="updated_us", complete=complete, start_time="start_time", end_time="end_time")
-    return dated.selectExpr("trace_id", *named(summary=summary, from_complete=complete, from_unfinished=f"NOT {complete}"))
+    return dated.selectExpr(
+        "trace_id", *named(summary=summary, from_complete=complete, from_unfinished=f"NOT {complete}")
+    )
 
 
 def load_feed(feed: DataFrame, summary_table: KeyedTable) -> None:

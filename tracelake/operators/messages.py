@@ -37,7 +37,9 @@ _FLAT = {
     "message": when(f"{_KIND} = 'LOG'", or_empty("span_data.log_event.message")),
     "metadata_json": _of_event("{event}.json_string"),
 }
-_IDS = ("trace_id", "span_id", "parent_span_id")
+# For a `span_data` that is a list: its messages as flat structs.
+FLAT_MESSAGES = f"transform(span_data, span_data -> {record(**_FLAT)})"
+IDS = ("trace_id", "span_id", "parent_span_id")
 
 
 def flatten(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -56,7 +58,7 @@ def publishable(messages: DataFrame) -> DataFrame:
 
     The stamp is the arrival time rather than a clock reading, so that a rerun gives the same rows.
     """
-    lowered = [f"lower({name}) AS {name}" if name in _IDS else name for name in messages.columns]
+    lowered = [f"lower({name}) AS {name}" if name in IDS else name for name in messages.columns]
     events = messages.where("event_kind IS NOT NULL").selectExpr(*lowered)
     added = named(ref_number=when(IS_START, RECEIVED_US), record_key=RECORD_KEY, route=route(RECORD_KEY))
     return events.selectExpr("*", *added)
@@ -93,12 +95,13 @@ def debug_json(events: DataFrame) -> DataFrame:
         return f"CAST(nullif({column}, 0) AS string)"
 
     event = {"event_id": number("event_id"), "jsonString": "metadata_json"}
+    log = {"level": f"nullif({text('log_level')}, 'DEBUG')", "message": text("message")}
     message = record(
         trace_context=record(trace_id=text("trace_id"), trace_name=text("trace_name")),
         span_id=text("span_id"),
         start_event=when(IS_START, record(**event)),
         end_event=when(IS_END, record(**event)),
-        log_event=when(IS_LOG, record(**event, level="nullif(nullif(log_level, ''), 'DEBUG')", message=text("message"))),
+        log_event=when(IS_LOG, record(**event, **log)),
         timestamp=number("timestamp_us"),
         service_name=text("service_name"),
         event_location=text("event_location"),

@@ -62,10 +62,8 @@ def audit(events: DataFrame) -> DataFrame:
     """One row per record and documented rule that its metadata breaks."""
     records = _described(events, "trace_id", "span_id", "event_kind")
     parsed = with_variant(records, "metadata", "metadata_json", numbers_as_written=True)
-    found = read_keys(
-        parsed, signal=signal_key(events), method="http.method", request="http.request.body", response="http.response.body"
-    )
-    bodies = ("request", "response")
+    bodies = {"request": "http.request.body", "response": "http.response.body"}
+    found = read_keys(parsed, signal=signal_key(events), method="http.method", **bodies)
     for body in bodies:
         found = with_variant(found, f"{body}_value", body)
     problems = {

@@ -29,7 +29,8 @@ def mark_after_end(events: DataFrame) -> DataFrame:
 def nonmonotonic(events: DataFrame) -> DataFrame:
     """Events whose id is lower than that of the event stamped directly before them in their span."""
     timed = latest(events.select("record_id", *EVENT, "timestamp_us")).where("timestamp_us <> 0").drop("record_id")
-    paired = running(timed, SPAN, ["timestamp_us", "event_id"], previous=before("max", "struct(timestamp_us, event_id)"))
+    previous = before("max", "struct(timestamp_us, event_id)")
+    paired = running(timed, SPAN, ["timestamp_us", "event_id"], previous=previous)
     return paired.where("event_id < previous.event_id").selectExpr(
         "trace_id",
         "span_id",

@@ -33,7 +33,8 @@ def segregate(events: DataFrame) -> dict[str, DataFrame]:
 def list_branches(branches: dict[str, DataFrame]) -> DataFrame:
     """The rows of all branches under one schema, labelled with `output_name`."""
     entries = {name: rows if name == "metadata" else rows.selectExpr(*_ENTRY) for name, rows in branches.items()}
-    return reduce(DataFrame.union, (rows.selectExpr(f"{literal(name)} AS output_name", "*") for name, rows in entries.items()))
+    labelled = (rows.selectExpr(f"{literal(name)} AS output_name", "*") for name, rows in entries.items())
+    return reduce(DataFrame.union, labelled)
 
 
 def with_arrival_day(events: DataFrame) -> DataFrame:

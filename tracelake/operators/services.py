@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tracelake.functions.facts import first
 from tracelake.functions.metadata import with_keys
-from tracelake.functions.sql import columns, named, record, when
+from tracelake.functions.sql import columns, each_of, named, record, when
 from tracelake.functions.text import non_blank, or_empty, sorted_list, url_route, whole_number
 from tracelake.functions.times import DAY, HOUR, MINUTE, floor_to, wide_sum
 from tracelake.operators import graphs
@@ -99,23 +99,23 @@ def health(events: DataFrame) -> DataFrame:
     minutes = served.groupBy("service_name", *columns(minute_us=floor_to("arrived_us", MINUTE))).agg(
         *columns(**counts, total_us=wide_sum("duration_us"), max_us="max(duration_us)")
     )
-    periods = ", ".join(
-        record(grain=f"'{grain}'", period_start_us=floor_to("minute_us", width)) for grain, width in GRAINS.items()
-    )
+    periods = [record(grain=f"'{name}'", period_start_us=floor_to("minute_us", us)) for name, us in GRAINS.items()]
     totals = columns(
         **{name: f"sum({name})" for name in counts}, total_us="try_cast(sum(total_us) AS bigint)", max_us="max(max_us)"
     )
-    placed = minutes.selectExpr("*", f"inline(array({periods}))")
+    placed = minutes.selectExpr("*", each_of(*periods))
     return placed.groupBy("service_name", "grain", "period_start_us").agg(*totals)
 
 
 def concurrency(events: DataFrame) -> DataFrame:
     """Per service: the most spans running at one instant, when that first was, and the time it was busy at all."""
     ran = service_durations(events).where("duration_us > 0")
-    marks = f"{record(time='start_time', change='1L')}, {record(time='end_time', change='-1L')}"
-    instants = ran.selectExpr("service_name", f"inline(array({marks}))").groupBy("service_name", "time")
+    marks = each_of(record(time="start_time", change="1L"), record(time="end_time", change="-1L"))
+    instants = ran.selectExpr("service_name", marks).groupBy("service_name", "time")
     changes = instants.agg(*columns(change="sum(change)", n_started="count_if(change > 0)"))
-    swept = running(changes, ["service_name"], ["time"], were_running=before("sum", "change"), since=before("max", "time"))
+    swept = running(
+        changes, ["service_name"], ["time"], were_running=before("sum", "change"), since=before("max", "time")
+    )
     return swept.groupBy("service_name").agg(
         *columns(
             n_spans="sum(n_started)",
@@ -137,7 +137,9 @@ def endpoints(events: DataFrame) -> DataFrame:
         **{name: first(non_blank(name)).sql for name in ("url", "method")},
         **{name: first(whole_number(name, 9)).sql for name in ("status", "size")},
     ).where("url IS NOT NULL")
-    endpoint = columns(service_name=or_empty("service_name"), http_method=or_empty("upper(method)"), url_path=url_route("url"))
+    endpoint = columns(
+        service_name=or_empty("service_name"), http_method=or_empty("upper(method)"), url_path=url_route("url")
+    )
     return requests.groupBy(*endpoint).agg(
         *columns(
             n_requests="count(*)",

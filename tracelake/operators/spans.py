@@ -81,6 +81,16 @@ def spans_of_current_events(
     return per_event.groupBy(*SPAN).agg(*merged_values(span_facts), *columns(**measures))
 
 
+def counted_spans(events: DataFrame, *names: str) -> DataFrame:
+    """`spans` with `n_events`, the number of distinct event ids.
+
+    Ids are marked in words of 64 bits, so an ordinary span is one row before the shuffle and a huge one many.
+    """
+    wanted, marks = facts(*names), "bit_or(shiftleft(1L, CAST(event_id & 63 AS int)))"
+    words = events.groupBy(*SPAN, *columns(word="shiftright(event_id, 6)")).agg(*pieces(wanted), *columns(marks=marks))
+    return words.groupBy(*SPAN).agg(*merged_values(wanted), *columns(n_events="sum(bit_count(marks))"))
+
+
 def timed_spans(events: DataFrame, *names: str, **measures: str) -> DataFrame:
     """`spans` with their times and `duration_us`, which is null if a time is missing or the span runs backwards."""
     return spans(events, *TIMES, *names, **measures).selectExpr("*", *named(duration_us=DURATION))
@@ -101,7 +111,7 @@ def with_parent(span_rows: DataFrame, *names: str) -> DataFrame:
 
 def lifecycles(events: DataFrame) -> DataFrame:
     """One lifecycle record per span: who ran it, under which parent, from when to when, with how many events."""
-    records = spans(events, *LIFECYCLE, n_events="count(DISTINCT event_id)")
+    records = counted_spans(events, *LIFECYCLE)
     return records.selectExpr("trace_id", "span_id", *LIFECYCLE, "end_time - start_time AS duration_us", "n_events")
 
 

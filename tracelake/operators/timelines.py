@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tracelake.functions.events import IS_FAILURE, IS_LOG, IS_START_OR_END
 from tracelake.functions.facts import Fact, merged_values, pieces
 from tracelake.functions.metadata import with_signal
-from tracelake.functions.sql import columns, named, record, when
+from tracelake.functions.sql import columns, each_of, named, record, when
 from tracelake.functions.text import is_blank
 from tracelake.functions.times import MINUTE, RECEIVED_US, SECOND, floor_to, interval
 from tracelake.operators.ordered import before, running
@@ -33,6 +33,11 @@ BURST_FACTOR = 3
 BURST_LOOKBACK = 12
 
 
+def on_client_clock(events: DataFrame) -> DataFrame:
+    """Events timed by their client wherever it set a time, so that sessions and windows follow that clock instead."""
+    return events.withColumn("received_at", F.expr("coalesce(timestamp_micros(nullif(timestamp_us, 0)), received_at)"))
+
+
 def in_hopping_windows(rows: DataFrame, time: str) -> DataFrame:
     """Each row once for every five-minute `window`, advancing by the minute, that holds its timestamp column."""
     return rows.select("*", F.window(time, interval(WINDOW), interval(HOP)))
@@ -101,11 +106,11 @@ def nearby_logs(arrived: DataFrame) -> DataFrame:
     block, offset = floor_to("received_us", length), f"pmod(received_us, {length}L)"
     as_tail = record(block=block, until=offset, since="NULL")
     as_head = record(block=f"{block} - {length}", until="NULL", since=offset)
-    sightings = arrived.where(IS_LOG).selectExpr(*EVENT, f"inline(array({as_tail}, {as_head}))")
+    sightings = arrived.where(IS_LOG).selectExpr(*EVENT, each_of(as_tail, as_head))
     logs = sightings.groupBy(*EVENT, "block").agg(*columns(until="max(until)", since="min(since)"))
 
     def marks(tail: str, head: str) -> str:
-        return f"inline(array({record(is_head='false', at=tail)}, {record(is_head='true', at=head)}))"
+        return each_of(record(is_head="false", at=tail), record(is_head="true", at=head))
 
     log_marks = logs.selectExpr(
         *SPAN, "block", "event_id AS log_id", marks("-until", when("since IS NOT NULL", "greatest(since, until) + 1"))
@@ -144,7 +149,7 @@ def footprints(minutes: DataFrame) -> DataFrame:
     )
     own = record(id="span_id", seen="true", is_top="parent_span_id IS NULL", is_open="has_start AND NOT has_end")
     parent = record(id="parent_span_id", seen="false", is_top="false", is_open="false")
-    mentions = span_rows.selectExpr("trace_id", "window_start_us", f"inline(array({own}, {parent}))")
+    mentions = span_rows.selectExpr("trace_id", "window_start_us", each_of(own, parent))
     flags = columns(seen="max(seen)", is_top="max(is_top)", is_open="max(is_open)")
     nodes = mentions.where("id IS NOT NULL").groupBy("id", "trace_id", "window_start_us").agg(*flags)
     return nodes.groupBy("trace_id", "window_start_us").agg(
@@ -210,7 +215,9 @@ def idle_timeouts(activity: DataFrame) -> DataFrame:
     bursts = sessions(merge_slots(activity, TRACE, wanted), TRACE, WINDOW, wanted)
     so_far = "OVER (PARTITION BY trace_id ORDER BY last_seen_us)"
     known = named(
-        has_start=f"max(opens_trace) {so_far}", has_end=f"max(closes_trace) {so_far}", n_spans=f"sum(new_spans) {so_far}"
+        has_start=f"max(opens_trace) {so_far}",
+        has_end=f"max(closes_trace) {so_far}",
+        n_spans=f"sum(new_spans) {so_far}",
     )
     return bursts.selectExpr("trace_id", "last_seen_us", *known).where("NOT (has_start AND has_end)")
 
@@ -232,4 +239,5 @@ def error_bursts(counts: DataFrame) -> DataFrame:
     hour_before = f"""OVER (PARTITION BY service_name ORDER BY window_start_us
         RANGE BETWEEN {BURST_LOOKBACK * WINDOW} PRECEDING AND 1 PRECEDING)"""
     compared = counts.selectExpr("*", f"coalesce(sum(n_errors) {hour_before}, 0) AS n_previous")
-    return compared.where(f"n_errors >= {BURST_MIN_ERRORS} AND n_errors * {BURST_LOOKBACK} > n_previous * {BURST_FACTOR}")
+    far_more = f"n_errors * {BURST_LOOKBACK} > n_previous * {BURST_FACTOR}"
+    return compared.where(f"n_errors >= {BURST_MIN_ERRORS} AND {far_more}")

@@ -29,7 +29,9 @@ IS_COMPLETE = "(start_time IS NOT NULL AND end_time IS NOT NULL)"
 IS_ANOMALOUS = f"NOT ({IS_COMPLETE} AND n_start = 1 AND n_stop = 1)"
 _TOTALS = {name: f"sum({name})" for name in COUNTERS} | {"n_anomaly": f"count_if({IS_ANOMALOUS})"}
 
-_SIGNALS = {"start_trace_count": "count_if(signal = 'START_TRACE')", "end_trace_count": "count_if(signal = 'END_TRACE')"}
+_SIGNALS = {
+    "start_trace_count": "count_if(signal = 'START_TRACE')", "end_trace_count": "count_if(signal = 'END_TRACE')"
+}
 _SIGNAL_TOTALS = {name: f"sum({name})" for name in _SIGNALS}
 _SIGNALS_UNPAIRED = "start_trace_count = 0 OR start_trace_count <> end_trace_count"
 
@@ -53,9 +55,8 @@ def bounds(events: DataFrame) -> DataFrame:
 def slowest(events: DataFrame, places: int = 10) -> DataFrame:
     """The slowest complete traces of each action. Spark cuts each partition to `places` rows before the shuffle."""
     complete = bounded(signalled(events), n_spans="count(*)").where("end_time >= start_time")
-    timed = complete.selectExpr(
-        "trace_id", "start_time", "n_spans", *named(trace_name=or_empty("trace_name"), duration_us="end_time - start_time")
-    )
+    described = named(trace_name=or_empty("trace_name"), duration_us="end_time - start_time")
+    timed = complete.selectExpr("trace_id", "start_time", "n_spans", *described)
     place = "row_number() OVER (PARTITION BY trace_name ORDER BY duration_us DESC, trace_id)"
     ranked = timed.selectExpr("*", *named(place=place)).where(f"place <= {places}")
     return ranked.selectExpr("trace_name", "CAST(place AS bigint)", "trace_id", "start_time", "duration_us", "n_spans")
@@ -90,8 +91,9 @@ def anomalies(events: DataFrame) -> DataFrame:
 
 def completeness(events: DataFrame) -> DataFrame:
     """Per day and action: traces that lack a start or end signal, or whose signals do not pair up."""
-    per_span = spans_of_current_events(with_signal(events), facts("reports", "naming", "arrived_us"), ["signal"], **_SIGNALS)
-    traces = per_span.where("reports").groupBy("trace_id").agg(
+    wanted = facts("reports", "naming", "arrived_us")
+    reporting = spans_of_current_events(with_signal(events), wanted, ["signal"], **_SIGNALS).where("reports")
+    traces = reporting.groupBy("trace_id").agg(
         *columns(arrived_us="min(arrived_us)", trace_name=or_empty(TRACE_NAME), **_SIGNAL_TOTALS)
     )
     return traces.groupBy(*columns(arrival_day=utc_day("arrived_us")), "trace_name").agg(
@@ -99,7 +101,7 @@ def completeness(events: DataFrame) -> DataFrame:
             n_traces="count(*)",
             n_no_start="count_if(start_trace_count = 0)",
             n_no_end="count_if(end_trace_count = 0)",
-            n_unbalanced="count_if(least(start_trace_count, end_trace_count) > 0 AND start_trace_count <> end_trace_count)",
+            n_unbalanced=f"count_if(least(start_trace_count, end_trace_count) > 0 AND ({_SIGNALS_UNPAIRED}))",
             n_incomplete=f"count_if({_SIGNALS_UNPAIRED})",
         )
     )

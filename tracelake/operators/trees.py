@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 
 from tracelake.functions.events import IS_START_OR_END
 from tracelake.functions.facts import first
-from tracelake.functions.sql import columns, named, record, when
+from tracelake.functions.sql import columns, each_of, named, record, when
 from tracelake.functions.text import is_blank, sorted_list
 from tracelake.functions.times import RECEIVED_US
 from tracelake.operators.forest import Forest, per_trace
 from tracelake.operators.ordered import before, overall
 from tracelake.operators.skew import lookup
-from tracelake.operators.spans import TIMES, spans, with_parent
+from tracelake.operators.spans import TIMES, counted_spans, spans, with_parent
 from tracelake.schema import ROOT, SPAN, TRACE
 
 PARENT_ID = f"coalesce(parent_span_id, '{ROOT}')"
@@ -25,10 +25,10 @@ PARENT_ID = f"coalesce(parent_span_id, '{ROOT}')"
 def _mentions(span_rows: DataFrame, names_parent: str = "true") -> DataFrame:
     """Each span once under its own id (`own`) and once under its parent's, with its columns in the struct `span`."""
     carried = ", ".join(name for name in span_rows.columns if name not in SPAN)
-    ids = f"{record(span_id='span_id', own='true')}, {record(span_id=when(names_parent, 'parent_span_id'), own='false')}"
-    return span_rows.selectExpr("trace_id", f"inline(array({ids}))", f"struct({carried}) AS span").where(
-        "span_id IS NOT NULL"
-    )
+    own = record(span_id="span_id", own="true")
+    parent = record(span_id=when(names_parent, "parent_span_id"), own="false")
+    both = span_rows.selectExpr("trace_id", each_of(own, parent), f"struct({carried}) AS span")
+    return both.where("span_id IS NOT NULL")
 
 
 def with_placeholders(span_rows: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def resolve(events: DataFrame) -> DataFrame:
 
 def tree_spans(events: DataFrame) -> DataFrame:
     """What `tree_rows` needs to know of each span."""
-    return spans(events, "reports", "parent_span_id", "service_name", *TIMES, n_events="count(DISTINCT event_id)")
+    return counted_spans(events, "reports", "parent_span_id", "service_name", *TIMES)
 
 
 def tree_rows(span_rows: DataFrame) -> DataFrame:

@@ -5,23 +5,26 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tracelake.functions.events import CLOSES_TRACE, IS_FAILURE, OPENS_TRACE, RECORD_KEY, route
 from tracelake.functions.facts import any_row
 from tracelake.functions.metadata import with_signal
-from tracelake.functions.sql import columns, literal, named, when
+from tracelake.functions.sql import columns, computed_once, literal, named, when
 from tracelake.functions.text import is_blank
 from tracelake.functions.variants import member, string_value, with_variant
 from tracelake.operators.events import latest
-from tracelake.operators.messages import flatten, flatten_lists, publishable
+from tracelake.operators.messages import FLAT_MESSAGES, IDS, flatten, flatten_lists, publishable
 from tracelake.operators.skew import lookup
-from tracelake.operators.validation import BAD_BODY_REPLY, BULK_REPLY, FIRST_ERROR, NO_MESSAGE_REPLY, validate
+from tracelake.operators.validation import BAD_BODY_REPLY, BULK_REPLY, NO_MESSAGE_REPLY, first_error
 from tracelake.session import checkpoint
 from tracelake.sources.http_bodies import parse_bodies
 
 UNARY_RPC = "UploadSpan"
 BULK_RPC = "UploadSpanBulk"
 
+_SUCCESS = "(reply = '')"
+_SHOWN_IN_REPLY = ("event_kind", "event_id", "timestamp_us", "service_name", "log_level")
 _PUBLISHED_KEY = f"lower({RECORD_KEY})"
 
 
@@ -37,48 +40,54 @@ def unary_calls(calls: DataFrame) -> Intake:
     """Calls that carry one message: each is validated, answered and, if it holds an event, published."""
     firsts = calls.selectExpr("request_id", "received_at", "span_data AS sent", "get(span_data, 0) AS span_data")
     messages = flatten(firsts, ["request_id", "sent"])
-    reply = f"IF(get(sent, 0) IS NULL, {literal(NO_MESSAGE_REPLY)}, coalesce({FIRST_ERROR}, ''))"
+    reply = f"IF(get(sent, 0) IS NULL, {literal(NO_MESSAGE_REPLY)}, coalesce({first_error()}, ''))"
     answered = messages.selectExpr("*", *named(reply=reply))
-    key = when("reply = '' AND event_kind IS NOT NULL", _PUBLISHED_KEY)
+    key = when(f"{_SUCCESS} AND event_kind IS NOT NULL", _PUBLISHED_KEY)
     return Intake(
         replies=answered.selectExpr(
-            "request_id", "reply = '' AS success", "reply", *named(record_key=key, route=route(key))
+            "request_id", f"{_SUCCESS} AS success", "reply", *named(record_key=key, route=route(key))
+        ),
+        events=publishable(answered.where(_SUCCESS).drop("sent", "reply")),
+        quarantine=answered.where(f"NOT {_SUCCESS}").selectExpr(
+            "request_id", "received_at", "sent AS span_data", "reply"
         ),
-        events=publishable(answered.where("reply = ''").drop("sent", "reply")),
-        quarantine=answered.where("reply <> ''").selectExpr("request_id", "received_at", "sent AS span_data", "reply"),
     )
 
 
 def bulk_calls(calls: DataFrame) -> Intake:
     """Calls that carry a list: one bad message fails the whole call, and the reply names the first."""
-    bad = validate(flatten_lists(calls)).where("NOT is_valid")
-    reply = f"min_by(format_string({literal(BULK_REPLY)}, span_id, error_message), pos)"
-    failures = checkpoint(bad.groupBy("request_id").agg(*columns(reply=reply)))
-    answered = calls.join(failures, "request_id", "left")
-    holds_event = "m -> m.start_event IS NOT NULL OR m.end_event IS NOT NULL OR m.log_event IS NOT NULL"
-    replies = named(
-        success="reply IS NULL",
-        reply="coalesce(reply, '')",
-        n_messages="coalesce(array_size(span_data), 0L)",
-        n_published=f"coalesce({when('reply IS NULL', f'array_size(filter(span_data, {holds_event}))')}, 0L)",
+    error = first_error("m.")
+    complaint = when(f"{error} IS NOT NULL", f"format_string({literal(BULK_REPLY)}, m.span_id, {error})")
+    reply = f"coalesce(get(array_compact(transform({FLAT_MESSAGES}, m -> {complaint})), 0), '')"
+    answered = computed_once(calls, "reply", reply)
+    n_events = f"array_size(filter({FLAT_MESSAGES}, m -> m.event_kind IS NOT NULL))"
+    counts = named(
+        n_messages="coalesce(array_size(span_data), 0L)", n_published=f"coalesce({when(_SUCCESS, n_events)}, 0L)"
     )
     return Intake(
-        replies=answered.selectExpr("request_id", *replies),
-        events=publishable(flatten_lists(answered.where("reply IS NULL"))),
-        quarantine=answered.where("reply IS NOT NULL").select("request_id", "received_at", "span_data", "reply"),
+        replies=answered.selectExpr("request_id", f"{_SUCCESS} AS success", "reply", *counts),
+        events=publishable(flatten_lists(answered.where(_SUCCESS))),
+        quarantine=answered.where(f"NOT {_SUCCESS}").select("request_id", "received_at", "span_data", "reply"),
     )
 
 
 def http_posts(posts: DataFrame) -> Intake:
-    """JSON posts: a body is accepted if it fits the message schema. Ids and clocks are not checked on this path."""
+    """JSON posts: a body is accepted if it fits the message schema. Ids and clocks are not checked on this path.
+
+    Each reply also shows the event of the post's first message, if that holds one.
+    """
     # Parsing is the costly step, so it runs once; only rejected bodies are needed again.
-    parsed = parse_bodies(posts)
-    parsed = checkpoint(parsed.withColumn("body_text", *columns(body_text=when("NOT accepted", "body_text"))))
+    parsed = checkpoint(parse_bodies(posts).withColumn("body_text", F.expr(when("NOT accepted", "body_text"))))
     refusal = literal(BAD_BODY_REPLY)
+    firsts = flatten(parsed.withColumn("span_data", F.expr("get(span_data, 0)")), ["request_id", "accepted"])
+    shown = {name: f"lower({name})" for name in IDS} | {name: name for name in _SHOWN_IN_REPLY}
+    reply = named(
+        status="IF(accepted, 200, 400)",
+        reply=f"IF(accepted, '', {refusal})",
+        **{name: when("event_kind IS NOT NULL", value) for name, value in shown.items()},
+    )
     return Intake(
-        replies=parsed.selectExpr(
-            "request_id", *named(status="IF(accepted, 200, 400)", reply=f"IF(accepted, '', {refusal})")
-        ),
+        replies=firsts.selectExpr("request_id", *reply),
         events=publishable(flatten_lists(parsed)),
         quarantine=parsed.where("NOT accepted").selectExpr(*posts.columns, *named(reason=refusal)),
     )

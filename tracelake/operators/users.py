@@ -36,7 +36,9 @@ def visits(events: DataFrame, gap_us: int = 30 * MINUTE) -> DataFrame:
     chained = sessions(slots(traces, ["user_id"], "arrived_us", gap_us, totals), ["user_id"], gap_us, totals)
     # However busy a user is, the clock allows at most one session per gap.
     session_no = "CAST(row_number() OVER (PARTITION BY user_id ORDER BY first_seen_us) AS bigint)"
-    ends = named(first_us="first_seen_us", last_us="last_seen_us", first_action="opening.name", last_action="closing.name")
+    ends = named(
+        first_us="first_seen_us", last_us="last_seen_us", first_action="opening.name", last_action="closing.name"
+    )
     return chained.selectExpr("user_id", *named(session_no=session_no), *ends, "n_traces", "n_failed")
 
 
@@ -49,7 +51,8 @@ def failure_cube(events: DataFrame) -> DataFrame:
     cells = traces.groupBy(*_CLIENT_DIMENSIONS, "user_hit").agg(*columns(n="count(*)", n_failed="count_if(failed)"))
     totals = {"n_traces": "sum(n)", "n_failed": "sum(n_failed)", "n_users_hit": "count(DISTINCT user_hit)"}
     cube = cells.cube(*_CLIENT_DIMENSIONS).agg(*columns(rolled_up="CAST(grouping_id() AS int)", **totals))
-    return cube.selectExpr("rolled_up", *named(**{name: f"coalesce({name}, '*')" for name in _CLIENT_DIMENSIONS}), *totals)
+    starred = named(**{name: f"coalesce({name}, '*')" for name in _CLIENT_DIMENSIONS})
+    return cube.selectExpr("rolled_up", *starred, *totals)
 
 
 def identifier_groups(events: DataFrame) -> DataFrame:

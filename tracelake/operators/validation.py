@@ -4,28 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tracelake.functions.events import IS_START
 from tracelake.functions.sql import literal
 from tracelake.functions.text import is_blank, is_uuid
 
 MAX_CLOCK_DIFFERENCE_MS = 300_000
 
-# Each reply with the condition that earns it, in the order of checking. Clients match on these texts.
-CHECKS = {
-    "invalid span_id": is_blank("span_id"),
-    "span_id format is invalid": f"NOT {is_uuid('span_id')}",
-    "trace_id is not valid": f"NOT {is_uuid('trace_id')}",
-    "parent span id format is invalid": f"NOT {is_blank('parent_span_id')} AND NOT {is_uuid('parent_span_id')}",
-    "please verify system time": f"abs(timestamp_us div 1000 - unix_millis(received_at)) > {MAX_CLOCK_DIFFERENCE_MS}",
-    "service name is invalid": f"{IS_START} AND {is_blank('service_name')}",
-}
+# Clients match on these replies, and on those of `first_error`.
 NO_MESSAGE_REPLY = "Span object is null"
 BULK_REPLY = "span_id %s is not valid, message: %s"
 BAD_BODY_REPLY = "Invalid request"
 
-FIRST_ERROR = f"CASE {' '.join(f'WHEN {failed} THEN {literal(reply)}' for reply, failed in CHECKS.items())} END"
+
+def first_error(prefix: str = "") -> str:
+    """The reply for the first check that a flat message fails, or null. `prefix` leads to its fields in a struct."""
+    span, trace, parent = (prefix + name for name in ("span_id", "trace_id", "parent_span_id"))
+    clock_difference_ms = f"abs({prefix}timestamp_us div 1000 - unix_millis(received_at))"
+    checks = {
+        "invalid span_id": is_blank(span),
+        "span_id format is invalid": f"NOT {is_uuid(span)}",
+        "trace_id is not valid": f"NOT {is_uuid(trace)}",
+        "parent span id format is invalid": f"NOT {is_blank(parent)} AND NOT {is_uuid(parent)}",
+        "please verify system time": f"{clock_difference_ms} > {MAX_CLOCK_DIFFERENCE_MS}",
+        "service name is invalid": f"{prefix}event_kind = 'START' AND {is_blank(prefix + 'service_name')}",
+    }
+    return f"CASE {' '.join(f'WHEN {failed} THEN {literal(reply)}' for reply, failed in checks.items())} END"
 
 
 def validate(events: DataFrame) -> DataFrame:
     """Add `error_message`, from the first check that an event row fails, and `is_valid`."""
-    return events.selectExpr("*", f"{FIRST_ERROR} AS error_message").selectExpr("*", "error_message IS NULL AS is_valid")
+    checked = events.selectExpr("*", f"{first_error()} AS error_message")
+    return checked.selectExpr("*", "error_message IS NULL AS is_valid")

@@ -34,9 +34,7 @@ def rpc_bulk_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def http_unary_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse single-event posts strictly and publish their events; returns each post's status and event."""
     posts = read_unparsed(spark, data_dir, "http_uploads").where(f"endpoint = '{UNARY_ENDPOINT}'")
-    intake = _store(uploads.http_posts(posts), Outputs(spark, out_dir))
-    shown = ["trace_id", "span_id", "parent_span_id", "event_kind", "event_id", "timestamp_us", "service_name", "log_level"]
-    return intake.replies.join(intake.events.selectExpr("request_id", *shown), "request_id", "left")
+    return _store(uploads.http_posts(posts), Outputs(spark, out_dir)).replies
 
 
 def http_bulk_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -61,7 +59,8 @@ def http_bulk_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def stream_upload_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the streamed messages sent between a connection's AUTH and END_STREAM; returns each one's verdict."""
-    return _store(uploads.streamed_frames(read_table(spark, data_dir, "stream_frames")), Outputs(spark, out_dir)).replies
+    frames = read_table(spark, data_dir, "stream_frames")
+    return _store(uploads.streamed_frames(frames), Outputs(spark, out_dir)).replies
 
 
 def uploads_to_trace_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

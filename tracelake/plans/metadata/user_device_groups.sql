@@ -1,6 +1,7 @@
 WITH RECURSIVE sightings AS (
     SELECT record_id,
-        unnest(['user:' || said['user.id'], 'email:' || lower(said['user.email']), 'device:' || said['device.id']]) AS id
+        unnest(['user:' || said['user.id'], 'email:' || lower(said['user.email']),
+            'device:' || said['device.id']]) AS id
     FROM described
 ), links AS (
     SELECT DISTINCT a.id, b.id AS other FROM sightings a JOIN sightings b USING (record_id)

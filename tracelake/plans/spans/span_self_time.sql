@@ -4,7 +4,8 @@ WITH children AS (
     FROM spans p JOIN spans c ON c.trace_id = p.trace_id AND c.parent_span_id = p.span_id AND c.span_id <> p.span_id
     WHERE p.duration_us IS NOT NULL AND c.duration_us IS NOT NULL
 ), stretches AS (
-    SELECT trace_id, span_id, change, sum(change) OVER in_time AS n_running, lead(instant) OVER in_time - instant AS length
+    SELECT trace_id, span_id, change, sum(change) OVER in_time AS n_running,
+        lead(instant) OVER in_time - instant AS length
     FROM (SELECT trace_id, span_id, unnest([since, until]) AS instant, unnest([1, -1]) AS change FROM children)
     WINDOW in_time AS (PARTITION BY trace_id, span_id ORDER BY instant)
 )

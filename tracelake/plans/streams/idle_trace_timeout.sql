@@ -1,6 +1,7 @@
 WITH idle AS (
     SELECT trace_id, received_us AS last_seen_us FROM (SELECT DISTINCT trace_id, received_us FROM records)
-    QUALIFY coalesce(lead(received_us) OVER (PARTITION BY trace_id ORDER BY received_us) > received_us + 300000000, true)
+    QUALIFY coalesce(
+        lead(received_us) OVER (PARTITION BY trace_id ORDER BY received_us) > received_us + 300000000, true)
 )
 SELECT i.trace_id, last_seen_us, count(*) FILTER (event_kind = 'START' AND signal = 'START_TRACE') > 0 AS has_start,
     count(*) FILTER (event_kind = 'END' AND signal = 'END_TRACE') > 0 AS has_end, count(DISTINCT span_id) AS n_spans

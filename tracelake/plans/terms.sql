@@ -77,7 +77,8 @@ nodes AS (
 ),
 -- The nodes that reach ROOT; `path` holds the ranks among siblings from the top down.
 ranked_nodes AS (
-    SELECT *, row_number() OVER (PARTITION BY trace_id, parent_span_id ORDER BY coalesce(start_time, 0), span_id) AS rank
+    SELECT *,
+        row_number() OVER (PARTITION BY trace_id, parent_span_id ORDER BY coalesce(start_time, 0), span_id) AS rank
     FROM nodes
 ),
 tree AS (
@@ -147,7 +148,8 @@ signals AS (
 clients AS (
     SELECT trace_id, arg_max(said['user.id'], place) AS user_id, arg_max(said['user.email'], place) AS email,
         arg_max(said['http.request.country'], place) AS country,
-        arg_max(nullif(coalesce(trim(split_part(h.value, ',', 1), E' \t\r\n'), said['http.request.ip']), ''), place) AS ip
+        arg_max(nullif(coalesce(trim(split_part(h.value, ',', 1), E' \t\r\n'), said['http.request.ip']), ''),
+            place) AS ip
     FROM listed_events e
         LEFT JOIN (SELECT * FROM request_headers WHERE nested AND name = 'x-forwarded-for') h USING (record_id)
     GROUP BY trace_id
@@ -175,7 +177,8 @@ sessioned AS (
         SELECT *,
             CASE WHEN received_us - lag(received_us) OVER (PARTITION BY trace_id, span_id ORDER BY received_us)
                 > 300000000 THEN 1 ELSE 0 END AS span_cut,
-            CASE WHEN received_us - lag(received_us) OVER (PARTITION BY trace_id, span_id, is_bound ORDER BY received_us)
+            CASE WHEN received_us - lag(received_us)
+                OVER (PARTITION BY trace_id, span_id, is_bound ORDER BY received_us)
                 > 300000000 THEN 1 ELSE 0 END AS side_cut
         FROM records
     )
@@ -247,9 +250,11 @@ posted_values AS (
 accepted_posts AS (
     SELECT request_id FROM posted_values GROUP BY request_id
     HAVING bool_and(CASE
-        WHEN regexp_full_match(field, '\$|span(\.(trace_context|(start|end|log)_event))?') THEN type IN ('NULL', 'OBJECT')
+        WHEN regexp_full_match(field, '\$|span(\.(trace_context|(start|end|log)_event))?')
+            THEN type IN ('NULL', 'OBJECT')
         WHEN field = '$.span_data' THEN type IN ('NULL', 'ARRAY')
-        WHEN regexp_full_match(field, '\$\.auth_token|span\.((parent_)?span_id|service_name|event_location|internal_meta'
+        WHEN regexp_full_match(field,
+            '\$\.auth_token|span\.((parent_)?span_id|service_name|event_location|internal_meta'
             || '|trace_context\.trace_(id|name)|(start|end|log)_event\.jsonString|log_event\.message)')
             THEN type IN ('NULL', 'VARCHAR')
         WHEN regexp_full_match(field, 'span\.(timestamp|internal_span_ref_number|(start|end|log)_event\.event_id)')
@@ -258,13 +263,15 @@ accepted_posts AS (
             THEN type = 'NULL' OR regexp_full_match(text, '[0-4]|DEBUG|INFO|WARN|ERROR|CRITICAL')
         ELSE endpoint = '/bulkUpload' END)
     EXCEPT
-    SELECT request_id FROM posted_values WHERE regexp_full_match(field, 'span\.(start|end|log)_event') AND type <> 'NULL'
+    SELECT request_id FROM posted_values WHERE regexp_full_match(field, 'span\.(start|end|log)_event')
+        AND type <> 'NULL'
     GROUP BY request_id, regexp_replace(place, '\.[a-z_]+$', '') HAVING count(*) > 1
 ),
 posted_events AS (
     SELECT request_id, received_at, endpoint, pos,
         lower(coalesce(f['span.trace_context.trace_id'], '')) AS trace_id,
-        lower(coalesce(f['span.span_id'], '')) AS span_id, lower(coalesce(f['span.parent_span_id'], '')) AS parent_span_id,
+        lower(coalesce(f['span.span_id'], '')) AS span_id,
+        lower(coalesce(f['span.parent_span_id'], '')) AS parent_span_id,
         coalesce(f['span.trace_context.trace_name'], '') AS trace_name,
         upper(regexp_extract(event, 'start|end|log')) AS event_kind,
         CAST(coalesce(f[event || '.event_id'], '0') AS bigint) AS event_id,
@@ -294,7 +301,8 @@ snapshot_walk AS (
     SELECT snapshot_id, trace_id, doc -> 'rootNode' AS node, NULL::varchar AS enclosing_id, []::bigint[] AS path
     FROM readable_snapshots
     UNION ALL
-    SELECT snapshot_id, trace_id, unnest(children), node ->> 'spanId', list_append(path, generate_subscripts(children, 1))
+    SELECT snapshot_id, trace_id, unnest(children), node ->> 'spanId',
+        list_append(path, generate_subscripts(children, 1))
     FROM (SELECT *, json_extract(node, '$.children[*]') AS children FROM snapshot_walk)
 ),
 snapshot_nodes AS (

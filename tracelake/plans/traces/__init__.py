@@ -43,7 +43,11 @@ def slowest_traces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trace_search(
-    spark: SparkSession, data_dir: str, service: str = "catalog-api", min_duration_us: int = 20_000, word: str = "timeout"
+    spark: SparkSession,
+    data_dir: str,
+    service: str = "catalog-api",
+    min_duration_us: int = 20_000,
+    word: str = "timeout",
 ) -> DataFrame:
     """Find traces that passed slowly through a given service and logged a given word anywhere."""
     return traces.search(read_events(spark, data_dir), service, min_duration_us, word)

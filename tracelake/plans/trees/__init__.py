@@ -78,7 +78,8 @@ def trace_outline_export(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def trace_document_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each trace as the full nested document that viewers read; one too large for a message comes in parts."""
-    return Outputs(spark, out_dir).table("documents").write(documents.full_documents(read_events(spark, data_dir))).read()
+    written = documents.full_documents(read_events(spark, data_dir))
+    return Outputs(spark, out_dir).table("documents").write(written).read()
 
 
 def snapshot_flatten(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +34,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the library's default settings wherever the session has not made its own choice."""
@@ -58,10 +63,32 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/tracelake-{purpose}-{uuid.uuid4().hex}"
 
 
+def file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds `path`, and the path in its terms."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the folders that `checkpoint` and `stage` have made inside this block, and no others."""
+    made: list[str] = []
+    outer = _scratch_folders.set(made)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(outer)
+        for folder in made:
+            files, path = file_system(spark, folder)
+            files.delete(path, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, for several readers, in a form that survives the loss of executors."""
     shared_dir(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    _scratch_folders.get([]).append(saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return saved
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -71,11 +98,12 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     path = new_folder(rows.sparkSession, "stage")
     rows.write.parquet(path)
+    _scratch_folders.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, and return their results once all have ended."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

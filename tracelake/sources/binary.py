@@ -63,7 +63,9 @@ def _describe(name: str, fields: Sequence[Field]) -> descriptor_pb2.DescriptorPr
 
 
 def _message_class() -> type:
-    file = descriptor_pb2.FileDescriptorProto(name="span", syntax="proto3", message_type=[_describe("Span", SPAN_FIELDS)])
+    file = descriptor_pb2.FileDescriptorProto(
+        name="span", syntax="proto3", message_type=[_describe("Span", SPAN_FIELDS)]
+    )
     described = descriptor_pool.DescriptorPool().AddSerializedFile(file.SerializeToString())
     return message_factory.GetMessageClass(described.message_types_by_name["Span"])
 

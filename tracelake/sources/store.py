@@ -19,12 +19,16 @@ from pyspark.sql.types import StructType
 
 from tracelake.functions.sql import columns, literals, named
 from tracelake.operators.skew import SMALL_INPUT_BYTES, lookup, scan_bytes
-from tracelake.session import new_folder, stage, together
+from tracelake.session import file_system, new_folder, stage, together
 
 # The parts of this many batches are merged into one, as many of those into one again, and so on.
 MERGE_EVERY = 16
 
 
+class NothingWrittenError(FileNotFoundError):
+    """A table was read before its first write."""
+
+
 class Part(NamedTuple):
     """A finished write: its place in the table's history, the batches it holds and its folder."""
 
@@ -119,7 +123,7 @@ class Table:
     def _load(self, parts: Sequence[Part]) -> DataFrame:
         if not parts:
             if self._schema is None:
-                raise FileNotFoundError(f"nothing has been written to {self.path}")
+                raise NothingWrittenError(f"nothing has been written to {self.path}")
             return self.spark.createDataFrame([], self._schema)
         reader = self.spark.read.format(self.file_format)
         if self._schema is not None:
@@ -131,9 +135,8 @@ class Table:
         return sorted((Part(*map(int, folder.rsplit("-", 4)[1:4]), folder) for folder in folders), reverse=True)
 
     def _glob(self, pattern: str) -> list[str]:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
-        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
-        return [status.getPath().toString() for status in found or ()]
+        files, path = file_system(self.spark, pattern)
+        return [status.getPath().toString() for status in files.globStatus(path) or ()]
 
 
 class DailyTable(Table):
@@ -190,6 +193,14 @@ class KeyedTable(Table):
         versions = super().read(scope, before)
         if len(self.parts(before)) > 1:
             versions = self._condense(versions)
+        return self._present(versions)
+
+    def upserts(self, batch: int) -> DataFrame:
+        """The rows that the newest batch, number `batch`, inserted or replaced."""
+        return self._present(self.changes(batch))
+
+    @staticmethod
+    def _present(versions: DataFrame) -> DataFrame:
         return versions.where("NOT _deleted").drop("_deleted", "_batch")
 
     def _write_versions(self, versions: DataFrame, batch: int) -> None:

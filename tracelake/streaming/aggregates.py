@@ -29,9 +29,9 @@ def alerts(events: DataFrame, outputs: Outputs) -> StreamJob:
     raised = raising.groupBy(*EVENT).agg(*columns(alert=f"min({alert})", last_trigger="max(trigger)"))
     # A resend touches the state too, but then the notification stems from an earlier trigger and is not sent again.
     # In a stream the current time is that of the batch, which a replay repeats.
-    new = raised.where("alert.trigger = last_trigger").select("trace_id", "span_id", "event_id", "alert.*").drop("trigger")
+    new = raised.where("alert.trigger = last_trigger").select("trace_id", "span_id", "event_id", "alert.*")
     outbox = outputs.keyed("outbox", EVENT)
-    return into_tables(new, outputs, outbox.upsert, outbox.read)
+    return into_tables(new.drop("trigger"), outputs, outbox.upsert, outbox.read)
 
 
 def stuck_spans(events: DataFrame, outputs: Outputs, patience_us: int = WINDOW) -> StreamJob:
@@ -44,13 +44,21 @@ def stuck_spans(events: DataFrame, outputs: Outputs, patience_us: int = WINDOW)
     )
     outcome = f"""CASE WHEN end_seen_us IS NULL THEN 'never_ended'
         WHEN end_seen_us - start_seen_us > {patience_us} THEN 'ended_late' END"""
-    judged = watched.selectExpr("trace_id", "span_id", "service_name", "start_seen_us", "end_seen_us", *named(outcome=outcome))
+    judged = watched.selectExpr(
+        "trace_id", "span_id", "service_name", "start_seen_us", "end_seen_us", *named(outcome=outcome)
+    )
     flags = outputs.keyed("stuck_spans", SPAN)
     return into_tables(judged, outputs, partial(flags.upsert, delete_if="outcome IS NULL"), flags.read)
 
 
-def windowed_logs(events: DataFrame, outputs: Outputs) -> StreamJob:
-    """Keep each span's logs per hopping window, one row per log in event order; the result sums up each window."""
+def windowed_logs(events: DataFrame, outputs: Outputs, retention: str | None = None) -> StreamJob:
+    """Keep each span's logs per hopping window, one row per log in event order; the result sums up each window.
+
+    Given a `retention` such as "10 minutes", a window's state is released that long after its end, and logs that
+    come later still are dropped. Without one, nothing is.
+    """
+    if retention is not None:
+        events = events.withWatermark("received_at", retention)
     window = ["trace_id", "span_id", "window_start_us"]
     versions = in_hopping_windows(events.where(IS_LOG), "received_at").groupBy(*EVENT, "window")
     logs = versions.agg(*columns(log="max_by(struct(log_level, message), record_id)")).selectExpr(

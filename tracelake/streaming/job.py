@@ -9,7 +9,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tracelake.sources.store import Outputs
+from tracelake.session import scratch_space
+from tracelake.sources.store import NothingWrittenError, Outputs
 
 _POLL_SECONDS = 0.2
 
@@ -64,8 +65,21 @@ def into_tables(
     state_dir: str | None = None,
 ) -> StreamJob:
     """A job that hands each batch of new or changed rows, with its number, to `load`."""
-    writer = rows.writeStream.outputMode("update").foreachBatch(load)
-    return StreamJob(writer.option("checkpointLocation", state_dir or f"{outputs.path}/state"), result)
+
+    def load_and_tidy(batch_rows: DataFrame, batch: int) -> None:
+        with scratch_space(outputs.spark):
+            load(batch_rows, batch)
+
+    def stored_result() -> DataFrame:
+        try:
+            return result()
+        except NothingWrittenError:
+            # No input has come yet. An empty batch creates the tables, and the first real one supersedes it.
+            load_and_tidy(outputs.spark.createDataFrame([], rows.schema), 0)
+            return result()
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(load_and_tidy)
+    return StreamJob(writer.option("checkpointLocation", state_dir or f"{outputs.path}/state"), stored_result)
 
 
 def into_files(

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.functions.sql import columns, literal
-from tracelake.operators import messages, routing, traces, trees
+from tracelake.operators import documents, messages, routing, traces, trees
 from tracelake.operators.events import as_entries, event_lists
 from tracelake.schema import EVENT, SPAN, TRACE
 from tracelake.session import together
@@ -25,10 +26,14 @@ class Topology:
                  +- entries --- span_logs
                  +- annotated - lifecycle -+- tree
                                            +- summary
+
+    After each batch, `publish` gets the summaries that changed, as `trace_id` and `summary_json`. A batch that is
+    replayed after a crash publishes them again.
     """
 
-    def __init__(self, outputs: Outputs):
+    def __init__(self, outputs: Outputs, publish: Callable[[DataFrame], object] | None = None):
         self.outputs = outputs
+        self.publish = publish
         self.records = outputs.table("records")
         self.entries = outputs.table("entries")
         self.annotated = outputs.table("annotated")
@@ -57,6 +62,8 @@ class Topology:
             lambda: refresh_chain(self.entries, as_entries(events), batch, self.span_logs),
             *(partial(self.appended[name].write, rows, batch) for name, rows in appends.items()),
         )
+        if self.publish is not None:
+            self.publish(documents.summary_messages(self.summary.table.upserts(batch)))
 
     def sizes(self) -> DataFrame:
         """The size of each stored output. Event lists and trees are stored row by row and counted as wholes."""
@@ -77,4 +84,5 @@ class Topology:
 
     def _refresh_traces(self, events: DataFrame, batch: int) -> None:
         refresh_chain(self.annotated, traces.annotate(events), batch, self.lifecycle)
-        together(self.outputs.spark, *(partial(view.refresh, self.lifecycle.table, batch) for view in (self.tree, self.summary)))
+        refreshes = (partial(view.refresh, self.lifecycle.table, batch) for view in (self.tree, self.summary))
+        together(self.outputs.spark, *refreshes)
