@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests import rough_data
-from tracelake.operators.skew import MAX_GROUP_ROWS_SETTING
 from tracelake.schema import TABLES
 from tracelake.session import prepare
+from tracelake.skew import MAX_GROUP_ROWS_SETTING
 
 
 @pytest.fixture(scope="session")

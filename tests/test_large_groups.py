@@ -3,10 +3,10 @@
 import pytest
 
 from tests.compare import assert_same_rows, run_sql
-from tracelake.operators.skew import MAX_GROUP_ROWS_SETTING, by_group_size, lookup
 from tracelake.plans import metadata, services, spans, streams, trees
 from tracelake.plans.definitions import defining_sql
 from tracelake.session import prepare
+from tracelake.skew import MAX_GROUP_ROWS_SETTING, by_group_size, lookup
 
 JOBS = [
     trees.critical_path,

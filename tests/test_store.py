@@ -6,9 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.compare import assert_same_rows, run_sql
-from tracelake.operators import loads
 from tracelake.plans import storage
 from tracelake.plans.definitions import defining_sql
+from tracelake.plans.storage import loads
 from tracelake.schema import SPAN, TRACE
 from tracelake.sources import store
 from tracelake.sources.store import Outputs, Scope

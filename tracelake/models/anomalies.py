@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 
 from tracelake.functions.sql import columns, named
 from tracelake.functions.text import or_empty
-from tracelake.operators.skew import lookup
 from tracelake.operators.spans import TIMES, timed_spans, with_parent
 from tracelake.operators.traces import TRACE_NAME
 from tracelake.session import checkpoint
+from tracelake.skew import lookup
 
 _CALL = ("trace_name", "call")
 # Both are logs rounded to two places, which bounds the memory of their exact quartiles.

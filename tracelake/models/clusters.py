@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tracelake.functions.events import IS_FAILURE, IS_LOG
 from tracelake.functions.sql import columns, named, when
 from tracelake.functions.text import non_blank
-from tracelake.operators.skew import lookup
 from tracelake.schema import SPAN
 from tracelake.session import checkpoint
+from tracelake.skew import lookup
 
 COUNTS = ("n_spans", "n_services", "n_logs", "n_errors")
 

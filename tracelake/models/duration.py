@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 
 from tracelake.functions.sql import columns, named
 from tracelake.operators.latency import VERSION, with_version
-from tracelake.operators.skew import lookup
 from tracelake.operators.spans import TIMES, timed_spans
 from tracelake.operators.trees import with_placeholders
+from tracelake.skew import lookup
 
 FEATURES = ("service_name", "fan_out", "service_version")
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 
 from tracelake.functions.sql import columns, computed_once, literal, named, when
 from tracelake.functions.text import WHITE_SPACE, or_empty
-from tracelake.operators.skew import lookup
 from tracelake.session import checkpoint
+from tracelake.skew import lookup
 
 WILDCARD = "<*>"
 

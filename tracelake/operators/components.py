@@ -14,8 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tracelake.functions.sql import columns
-from tracelake.operators.skew import lookup, max_group_rows
 from tracelake.session import checkpoint, stage
+from tracelake.skew import lookup, max_group_rows
 
 
 def _contract(links: pa.RecordBatch) -> pa.RecordBatch:
@@ -32,7 +32,7 @@ def _contract(links: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _contract_locally(links: DataFrame) -> DataFrame:
-    """Shrink the links inside each partition, a bounded number at a time, before anything is shuffled."""
+    """Shrink the links inside each partition, a bounded number at a time."""
     limit = max_group_rows(links)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,7 +54,9 @@ def _least(labels: DataFrame) -> DataFrame:
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` of two-column `links` with the least node of its component as `label`. A node may link to itself."""
-    labels = checkpoint(_contract_locally(links.toDF("node", "label")).distinct())
+    # Rebalancing brings a node's labels together for a second contraction, but splits them where they are too many.
+    by_node = _contract_locally(links.toDF("node", "label")).hint("rebalance", "node")
+    labels = checkpoint(_contract_locally(by_node).distinct())
     # Every label also labels itself, so the work is done once no node has two labels.
     while not labels.groupBy("node").count().where("count > 1").isEmpty():
         raised = lookup(labels, _least(labels).toDF("label", "least"), ["label"])

@@ -5,35 +5,48 @@ a top. Two modules offer the same functions with the same results, both by point
 
 - `in_task` shuffles by trace once and works on arrays that hold many whole traces. It serves traces of checked size.
 - `by_joins` takes one self-join per doubling of the depth and never gathers a trace. It serves all others.
-
-fold_paths(nodes, keep_loops=False, name=(how, value), ...)
-    Adds `depth` (1 at a top) and, per name, `value` folded along the path from the top down to the node. `how` is
-    `sum`, `min`, `max`, `concat`, or `top` for the top's own value. With `keep_loops`, the nodes that never reach a
-    top stay, with nulls.
-fold_subtrees(nodes, name=(how, value), ...)
-    Adds `depth`, `height`, `subtree_size` and, per name, `value` folded over the node and its descendants. `how` is
-    `sum` or `max` of a non-null bigint, or `distinct` to count the distinct non-null values.
-preorder(nodes, order)
-    Adds `depth`, `subtree_size`, `child_rank` among siblings in `order`, and `line_no` in a depth-first walk.
-loops(nodes)
-    The nodes that never reach a top, with `loop_id`: the least span id of the loop for nodes on one, else null. The
-    three functions above otherwise leave exactly these nodes out.
-running(rows, keys, order, ...)
-    `ordered.running` for groups inside a trace.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from types import ModuleType
+from collections.abc import Callable, Sequence
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 
 from tracelake.operators.forest import by_joins, in_task
-from tracelake.operators.skew import by_group_size
+from tracelake.operators.ordered import Running
 from tracelake.schema import TRACE
+from tracelake.skew import by_group_size
+
+
+class Forest(Protocol):
+    """What both modules offer. A fold is given as `name=(how, value)` and adds the column `name`."""
+
+    def fold_paths(self, nodes: DataFrame, keep_loops: bool = False, **folds: tuple[str, str]) -> DataFrame:
+        """Add `depth` (1 at a top), and fold each value along the path from the top down to the node.
+
+        `how` is `sum`, `min`, `max`, `concat`, or `top` for the top's own value. With `keep_loops`, the nodes that
+        never reach a top stay, with nulls.
+        """
+
+    def fold_subtrees(self, nodes: DataFrame, **folds: tuple[str, str]) -> DataFrame:
+        """Add `depth`, `height` and `subtree_size`, and fold each value over the node and its descendants.
+
+        `how` is `sum` or `max` of a non-null bigint, or `distinct` to count the distinct non-null values.
+        """
+
+    def preorder(self, nodes: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Add `depth`, `subtree_size`, `child_rank` among siblings in `order`, and `line_no` in a depth-first walk."""
+
+    def loops(self, nodes: DataFrame) -> DataFrame:
+        """The nodes that the other functions leave out, as they never reach a top.
+
+        Those on a loop have its least span id as `loop_id`; those below one have null.
+        """
 
-Forest = ModuleType
+    def running(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Running) -> DataFrame:
+        """`ordered.running` for groups that lie inside a trace."""
 
 
 def per_trace(nodes: DataFrame, compute: Callable[[Forest, DataFrame], DataFrame]) -> DataFrame:

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tracelake.functions.sql import columns, named, when
 from tracelake.operators import ordered
-from tracelake.operators.skew import lookup
 from tracelake.schema import PARENT, SPAN
 from tracelake.session import stage
+from tracelake.skew import lookup
 
 running = ordered.running_in_slices
 

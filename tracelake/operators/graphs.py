@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.functions.sql import columns, each_of, record
-from tracelake.operators.skew import lookup, max_group_rows
 from tracelake.session import checkpoint, stage
+from tracelake.skew import lookup, max_group_rows
 
 DAMPING = 0.85
 TOLERANCE = 1e-12

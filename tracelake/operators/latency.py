@@ -9,9 +9,9 @@ from tracelake.functions.metadata import with_keys
 from tracelake.functions.sql import columns, named
 from tracelake.functions.text import non_blank
 from tracelake.operators.ordered import histogram, percentiles
-from tracelake.operators.skew import lookup
 from tracelake.operators.spans import service_durations
 from tracelake.session import checkpoint
+from tracelake.skew import lookup
 
 SERVICE = ("service_name",)
 

@@ -12,8 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tracelake.functions.sql import columns, named, when
-from tracelake.operators.skew import by_group_size
 from tracelake.session import checkpoint
+from tracelake.skew import by_group_size
 
 COMBINE = {"sum": "{} + {}", "min": "least({}, {})", "max": "greatest({}, {})"}
 

@@ -12,10 +12,10 @@ from tracelake.functions.text import is_blank, non_blank, or_empty
 from tracelake.functions.times import MINUTE, RECEIVED_US
 from tracelake.operators.events import latest
 from tracelake.operators.ordered import before, running, running_in_slices
-from tracelake.operators.skew import lookup
 from tracelake.operators.spans import TIMES, facts, spans, with_parent
 from tracelake.operators.validation import MAX_CLOCK_DIFFERENCE_MS
 from tracelake.schema import EVENT, SPAN
+from tracelake.skew import lookup
 
 _OWN_SERVICE = or_empty(non_blank("service_name"))
 
@@ -59,7 +59,7 @@ def lateness(events: DataFrame, retention_us: int = 10 * MINUTE) -> DataFrame:
 
 def header_propagation(events: DataFrame) -> DataFrame:
     """Per service: whether its spans continue the trace and parent that their request headers hand over."""
-    starts = with_metadata(events.where(IS_START), ["headers"])
+    starts = with_metadata(events.where(IS_START), ["http.request.headers"])
     sent = read_request_headers(starts, sent_trace="x-trace-id", sent_parent="x-parent-span-id")
     faults = named(
         service_name=_OWN_SERVICE,

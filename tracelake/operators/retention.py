@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tracelake.functions.sql import columns, named
 from tracelake.functions.times import HOUR, RECEIVED_US, SECOND, utc_day
-from tracelake.operators.skew import lookup
 from tracelake.operators.spans import TIMES, spans
+from tracelake.skew import lookup
 
 # Trace ids end in a hex digit, so one final digit stands for a sixteenth of all traces.
 SAMPLED_ID_ENDING = "0"

@@ -12,10 +12,10 @@ from tracelake.functions.text import non_blank, or_empty, sorted_list, url_route
 from tracelake.functions.times import DAY, HOUR, MINUTE, floor_to, wide_sum
 from tracelake.operators import graphs
 from tracelake.operators.ordered import before, running
-from tracelake.operators.skew import lookup
 from tracelake.operators.spans import service_durations, spans, timed_spans, with_parent
 from tracelake.operators.traces import TRACE_NAME
 from tracelake.session import checkpoint
+from tracelake.skew import lookup
 
 GRAINS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
 

@@ -26,9 +26,9 @@ from tracelake.functions.metadata import with_signal
 from tracelake.functions.sql import columns, named, when
 from tracelake.functions.text import non_blank
 from tracelake.functions.times import RECEIVED_US
-from tracelake.operators.skew import lookup
 from tracelake.schema import EVENT, LOG_LEVELS, PARENT, SPAN
 from tracelake.session import checkpoint
+from tracelake.skew import lookup
 
 FACTS = {
     "service_name": first(non_blank("service_name")),

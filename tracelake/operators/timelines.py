@@ -18,9 +18,9 @@ from tracelake.functions.text import is_blank
 from tracelake.functions.times import MINUTE, RECEIVED_US, SECOND, floor_to, interval
 from tracelake.operators.ordered import before, running
 from tracelake.operators.sessions import merge_slots, sessions, slots
-from tracelake.operators.skew import lookup
 from tracelake.operators.spans import LIFECYCLE, TIMES, facts
 from tracelake.schema import EVENT, SPAN, TRACE
+from tracelake.skew import lookup
 
 # The session gap, the window length and the join distance are all the same five minutes.
 WINDOW = 5 * MINUTE
@@ -186,16 +186,23 @@ def span_changes(commits: DataFrame) -> DataFrame:
     )
 
 
-def trace_versions(changes: DataFrame) -> DataFrame:
-    """Per trace and commit with rows: its running totals of spans, events and open spans."""
-    totals = ("n_spans", "n_events", "n_open_spans")
-    steps = changes.groupBy("trace_id", "commit_us").agg(*columns(**{name: f"sum({name})" for name in totals}))
+_RUNNING_TOTALS = ("n_spans", "n_events", "n_open_spans")
+
+
+def trace_changes(changes: DataFrame) -> DataFrame:
+    """`span_changes`, summed per trace and commit."""
+    return changes.groupBy("trace_id", "commit_us").agg(*columns(**{name: f"sum({name})" for name in _RUNNING_TOTALS}))
+
+
+def trace_versions(steps: DataFrame) -> DataFrame:
+    """Per trace and commit of `trace_changes`: its running totals of spans, events and open spans."""
     so_far = "OVER (PARTITION BY trace_id ORDER BY commit_us)"
-    sums = named(version_no=f"count(*) {so_far}", **{name: f"sum({name}) {so_far}" for name in totals})
+    sums = named(version_no=f"count(*) {so_far}", **{name: f"sum({name}) {so_far}" for name in _RUNNING_TOTALS})
     return steps.selectExpr("trace_id", "commit_us", *sums)
 
 
 _SIGNAL_FACTS = facts("opens_trace", "closes_trace")
+_ACTIVITY_FACTS = _SIGNAL_FACTS | {"new_spans": Fact("sum", "new_spans")}
 
 
 def signal_slots(events: DataFrame) -> DataFrame:
@@ -209,10 +216,14 @@ def span_activity(slotted: DataFrame) -> DataFrame:
     return merge_slots(slotted, SPAN, _SIGNAL_FACTS).selectExpr("*", f"IF({is_first}, 1L, 0L) AS new_spans")
 
 
+def trace_activity(activity: DataFrame) -> DataFrame:
+    """`span_activity`, merged per trace and slot."""
+    return merge_slots(activity, TRACE, _ACTIVITY_FACTS)
+
+
 def idle_timeouts(activity: DataFrame) -> DataFrame:
     """Each moment after which a trace went quiet for five minutes without having signalled both start and end."""
-    wanted = _SIGNAL_FACTS | {"new_spans": Fact("sum", "new_spans")}
-    bursts = sessions(merge_slots(activity, TRACE, wanted), TRACE, WINDOW, wanted)
+    bursts = sessions(activity, TRACE, WINDOW, _ACTIVITY_FACTS)
     so_far = "OVER (PARTITION BY trace_id ORDER BY last_seen_us)"
     known = named(
         has_start=f"max(opens_trace) {so_far}",

@@ -11,7 +11,8 @@ from tracelake.functions.metadata import read_keys, signal_key, with_metadata, w
 from tracelake.functions.sql import columns, literal, named, when
 from tracelake.functions.text import or_empty
 from tracelake.functions.times import utc_day
-from tracelake.operators.attributes import ATTRIBUTES, last_in_span, last_in_trace, read_client, read_descriptions
+from tracelake.operators import attributes
+from tracelake.operators.attributes import ATTRIBUTES, last_in_span, last_in_trace
 from tracelake.operators.spans import COUNTERS, LIFECYCLE, TIMES, facts, spans, spans_of_current_events
 from tracelake.operators.trees import with_placeholders
 from tracelake.schema import EVENT
@@ -110,9 +111,9 @@ def completeness(events: DataFrame) -> DataFrame:
 def annotate(events: DataFrame) -> DataFrame:
     """Events cut down to what summaries need: metadata is parsed once, into `signal` and the attributes."""
     signal = signal_key(events)
-    parsed = with_metadata(events, [signal, "user", "request", "device", "app"])
+    parsed = with_metadata(events, [signal, *attributes.CLIENT_KEYS.values(), *attributes.DESCRIPTIONS])
     kept = ["trace_name", "parent_span_id", "event_kind", "timestamp_us", "service_name", "log_level", "ref_number"]
-    found = read_descriptions(read_client(read_keys(parsed, signal=signal)))
+    found = attributes.read_descriptions(attributes.read_client(read_keys(parsed, signal=signal)))
     return found.selectExpr("record_id", *EVENT, *kept, "signal", *ATTRIBUTES)
 
 

@@ -15,9 +15,9 @@ from tracelake.functions.text import is_blank, sorted_list
 from tracelake.functions.times import RECEIVED_US
 from tracelake.operators.forest import Forest, per_trace
 from tracelake.operators.ordered import before, overall
-from tracelake.operators.skew import lookup
 from tracelake.operators.spans import TIMES, counted_spans, spans, with_parent
 from tracelake.schema import ROOT, SPAN, TRACE
+from tracelake.skew import lookup
 
 PARENT_ID = f"coalesce(parent_span_id, '{ROOT}')"
 

@@ -15,9 +15,9 @@ from tracelake.functions.text import is_blank
 from tracelake.functions.variants import member, string_value, with_variant
 from tracelake.operators.events import latest
 from tracelake.operators.messages import FLAT_MESSAGES, IDS, flatten, flatten_lists, publishable
-from tracelake.operators.skew import lookup
 from tracelake.operators.validation import BAD_BODY_REPLY, BULK_REPLY, NO_MESSAGE_REPLY, first_error
 from tracelake.session import checkpoint
+from tracelake.skew import lookup
 from tracelake.sources.http_bodies import parse_bodies
 
 UNARY_RPC = "UploadSpan"

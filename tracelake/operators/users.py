@@ -11,8 +11,8 @@ from tracelake.functions.text import non_blank, or_empty
 from tracelake.functions.times import MINUTE
 from tracelake.operators.components import connected_components
 from tracelake.operators.sessions import sessions, slots
-from tracelake.operators.skew import lookup
 from tracelake.operators.spans import facts
+from tracelake.skew import lookup
 
 _CLIENT_DIMENSIONS = {"app_version": "app.version", "device_os": "device.os", "country": "http.request.country"}
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracelake.functions.sql import columns
-from tracelake.operators import loads, protocol, retention, routing
+from tracelake.operators import protocol, retention, routing
 from tracelake.operators.events import compact
+from tracelake.plans.storage import loads
 from tracelake.schema import SPAN, TRACE
 from tracelake.session import checkpoint
 from tracelake.sources.store import Outputs

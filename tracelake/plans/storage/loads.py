@@ -13,7 +13,6 @@ from tracelake.operators import snapshots, traces
 from tracelake.operators.routing import with_arrival_day
 from tracelake.operators.spans import TIMES, facts
 from tracelake.schema import SPAN
-from tracelake.sources.snapshots import parse_snapshots
 from tracelake.sources.store import KeyedTable
 
 _EPOCH = date(1970, 1, 1)
@@ -57,7 +56,7 @@ def complete_feed(events: DataFrame) -> DataFrame:
 
 def unfinished_feed(trace_snapshots: DataFrame) -> DataFrame:
     """A summary candidate for each trace with a readable snapshot, dated by the newest."""
-    readable = parse_snapshots(trace_snapshots).where("tree IS NOT NULL")
+    readable = snapshots.readable(trace_snapshots)
     dated = readable.groupBy("trace_id").agg(*columns(**snapshots.BOUNDS, updated_us=f"max({RECEIVED_US})"))
     return _candidates(dated, complete="false")
 

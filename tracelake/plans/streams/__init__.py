@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tracelake.operators.attributes import ATTRIBUTES
 from tracelake.sources.store import Outputs
 from tracelake.sources.tables import stream_events, stream_table
 from tracelake.streaming import aggregates, relays, views, watermarked
@@ -70,9 +71,9 @@ def trace_summary_stream(
 def incomplete_summary_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, live: Live | None = None
 ) -> DataFrame:
-    """Fold successive tree snapshots of unfinished traces into one summary per trace."""
+    """Fold successive tree snapshots of unfinished traces into one summary per trace; returns the main columns."""
     trace_snapshots = stream_table(spark, data_dir, "trace_snapshots")
-    return aggregates.unfinished_summaries(trace_snapshots, Outputs(spark, out_dir)).run(live)
+    return aggregates.unfinished_summaries(trace_snapshots, Outputs(spark, out_dir)).run(live).drop(*ATTRIBUTES)
 
 
 def trace_footprint_stream(

@@ -8,6 +8,7 @@ a micro-batch replayed after a crash, and a stream restarted from nothing all le
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -18,8 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tracelake.functions.sql import columns, literals, named
-from tracelake.operators.skew import SMALL_INPUT_BYTES, lookup, scan_bytes
 from tracelake.session import file_system, new_folder, stage, together
+from tracelake.skew import SMALL_INPUT_BYTES, lookup, scan_bytes
 
 # The parts of this many batches are merged into one, as many of those into one again, and so on.
 MERGE_EVERY = 16
@@ -30,7 +31,7 @@ class NothingWrittenError(FileNotFoundError):
 
 
 class Part(NamedTuple):
-    """A finished write: its place in the table's history, the batches it holds and its folder."""
+    """One write: its place in the table's history, the batches it holds and its folder."""
 
     serial: int
     first_batch: int
@@ -86,15 +87,15 @@ class Table:
     def parts(self, before: int | None = None) -> list[Part]:
         """The parts that make up the table, newest first."""
         live: list[Part] = []
-        for part in self._finished_parts():
-            if not live or part.last_batch < live[-1].first_batch:
+        for part in self._attempts():
+            if (not live or part.last_batch < live[-1].first_batch) and self._names(part.path, "_SUCCESS"):
                 live.append(part)
         return [part for part in live if before is None or part.last_batch < before]
 
     def superseded(self) -> list[str]:
         """Folders that no new reader will open, for the operator's clean-up."""
         live = self.parts()
-        return [part.path for part in self._finished_parts() if part not in live]
+        return [part.path for part in self._attempts() if live and part.serial < live[0].serial and part not in live]
 
     def next_batch(self) -> int:
         """The number for a load that adds to everything stored so far."""
@@ -102,7 +103,7 @@ class Table:
         return parts[0].last_batch + 1 if parts else 0
 
     def _add_part(self, rows: DataFrame, first_batch: int, last_batch: int) -> None:
-        serial = max((part.serial for part in self._finished_parts()), default=0) + 1
+        serial = max((part.serial for part in self._attempts()), default=0) + 1
         writer = rows.write.format(self.file_format).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
@@ -130,13 +131,19 @@ class Table:
             reader = reader.schema(self._schema)
         return reader.load([part.path for part in parts])
 
-    def _finished_parts(self) -> list[Part]:
-        folders = [marker.rsplit("/", 1)[0] for marker in self._glob(f"{self.path}/part-*/_SUCCESS")]
-        return sorted((Part(*map(int, folder.rsplit("-", 4)[1:4]), folder) for folder in folders), reverse=True)
+    def _attempts(self) -> list[Part]:
+        """All parts, finished or not, newest first."""
+        names = self._names(self.path, r"part-\d+-\d+-\d+-[0-9a-f]+")
+        return sorted((Part(*map(int, name.split("-")[1:4]), f"{self.path}/{name}") for name in names), reverse=True)
 
-    def _glob(self, pattern: str) -> list[str]:
-        files, path = file_system(self.spark, pattern)
-        return [status.getPath().toString() for status in files.globStatus(path) or ()]
+    def _names(self, folder: str, pattern: str) -> list[str]:
+        """The entries of a folder that fit a regular expression, fetched from the JVM as one text however many."""
+        files, path = file_system(self.spark, folder)
+        if not files.exists(path):
+            return []
+        apache = self.spark._jvm.org.apache
+        listed = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(files.listStatus(path)))
+        return re.findall(rf"/({pattern})(?:,|}}$)", listed)
 
 
 class DailyTable(Table):
@@ -150,7 +157,7 @@ class DailyTable(Table):
     def _load(self, parts: Sequence[Part]) -> DataFrame:
         day, seen, newest = self.partition_by[0], set(), []
         for part in parts:
-            days = {folder.rsplit("=", 1)[1] for folder in self._glob(f"{part.path}/{day}=*")} - seen
+            days = {name.split("=")[1] for name in self._names(part.path, f"{day}=[0-9-]+")} - seen
             if days:
                 newest.append(super()._load([part]).where(f"CAST({day} AS string) IN ({literals(sorted(days))})"))
                 seen |= days

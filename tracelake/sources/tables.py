@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from tracelake.operators.skew import spread_if_small
 from tracelake.schema import SPAN, TABLES
 from tracelake.session import prepare
+from tracelake.skew import spread_if_small
 
-BATCH_BYTES = 64 * 2**30
+MAX_BATCH_BYTES_SETTING = "spark.tracelake.maxBatchBytes"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,11 +17,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return prepare(spark).read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """An input table as a stream of its files. A backlog is worked off in batches of about `batch_bytes`."""
-    reader = prepare(spark).readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
+def read_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of file streams. A backlog is one batch, which is cheapest, unless the session limits a batch's size."""
+    limit = spark.conf.get(MAX_BATCH_BYTES_SETTING, None)
+    reader = prepare(spark).readStream
+    return reader if limit is None else reader.option("maxBytesPerTrigger", limit)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table as a stream of its files, read with its declared schema."""
     # As a glob, the path may name a single file as well as a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return read_stream(spark).schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:

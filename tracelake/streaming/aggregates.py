@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame
 from tracelake.functions.events import ABOVE_INFO, IS_END, IS_LOG, IS_START, IS_START_OR_END, SEVERITY
 from tracelake.functions.facts import first
 from tracelake.functions.sql import columns, named, when
-from tracelake.functions.text import non_blank, sorted_list
+from tracelake.functions.text import non_blank
 from tracelake.functions.times import RECEIVED_US
 from tracelake.operators import sketches, snapshots
 from tracelake.operators.spans import spans
 from tracelake.operators.timelines import WINDOW, in_hopping_windows
 from tracelake.schema import EVENT, SPAN, TRACE
-from tracelake.sources.snapshots import parse_snapshots
 from tracelake.sources.store import Outputs
 from tracelake.streaming.job import StreamJob, into_tables
 
@@ -83,20 +82,9 @@ def windowed_logs(events: DataFrame, outputs: Outputs, retention: str | None = N
 
 
 def unfinished_summaries(trace_snapshots: DataFrame, outputs: Outputs) -> StreamJob:
-    """Fold each trace's snapshots into one summary: widest times, first name, all services and newest counters."""
-    readable = parse_snapshots(trace_snapshots.dropDuplicates(["snapshot_id"])).where("tree IS NOT NULL")
-    listed = readable.selectExpr("*", "posexplode_outer(array_distinct(tree.nodes.service_name)) AS (pos, service)")
-    folded = listed.groupBy("trace_id").agg(
-        *columns(
-            n_snapshots="count_if(coalesce(pos, 0) = 0)",
-            **snapshots.BOUNDS,
-            trace_name=first(non_blank("tree.trace_name"), "snapshot_id").sql,
-            service_names=sorted_list(non_blank("service")),
-            counters="max_by(tree.counters, snapshot_id)",
-        )
-    )
+    """Keep one summary per trace, folded from all its snapshots so far."""
     table = outputs.keyed("summaries", TRACE)
-    return into_tables(folded.select("*", "counters.*").drop("counters"), outputs, table.upsert, table.read)
+    return into_tables(snapshots.summaries(trace_snapshots), outputs, table.upsert, table.read)
 
 
 def heavy_traces(events: DataFrame, outputs: Outputs) -> StreamJob:

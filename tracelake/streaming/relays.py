@@ -14,7 +14,7 @@ from tracelake.operators import messages, routing
 from tracelake.schema import TABLES
 from tracelake.session import together
 from tracelake.sources.store import Outputs, Table
-from tracelake.sources.tables import BATCH_BYTES
+from tracelake.sources.tables import read_stream
 from tracelake.streaming.job import StreamJob, into_files, into_tables
 
 ARCHIVE = "archive"
@@ -58,7 +58,7 @@ def archive(events: DataFrame, outputs: Outputs) -> StreamJob:
 
 def replay(archive_dir: str, outputs: Outputs) -> StreamJob:
     """Load the archive files not loaded yet into the event table; lines that are no event go to the quarantine."""
-    lines = outputs.spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES).text(archive_dir).select("value")
+    lines = read_stream(outputs.spark).text(archive_dir).select("value")
     schema = literal(f"{_ARCHIVED_EVENT}, unparsed string")
     parsed = computed_once(lines, "event", f"from_json(value, {schema}, map('columnNameOfCorruptRecord', 'unparsed'))")
     readable = " AND ".join(["event.unparsed IS NULL", *(f"event.{name} IS NOT NULL" for name in _REQUIRED)])

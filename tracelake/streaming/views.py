@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from tracelake.operators import timelines, traces, trees
 from tracelake.operators.events import as_entries, event_lists
-from tracelake.operators.skew import Transform, spread_if_small
 from tracelake.operators.timelines import BURST_LOOKBACK, WINDOW
 from tracelake.schema import EVENT, SPAN, TRACE
 from tracelake.session import stage
+from tracelake.skew import Transform, spread_if_small
 from tracelake.sources.store import KeyedTable, Outputs, Scope, Table
 from tracelake.streaming.job import StreamJob, into_tables
 
@@ -143,22 +143,26 @@ def session_pairs(events: DataFrame, outputs: Outputs) -> StreamJob:
 
 def trace_versions(events: DataFrame, outputs: Outputs) -> StreamJob:
     """Keep a change table with each trace's running totals at every commit in which it received events."""
+    time = "commit_us"
     return maintain(
         events,
         outputs,
         timelines.event_commits,
-        View(outputs.keyed("span_changes", [*SPAN, "commit_us"]), SPAN, timelines.span_changes),
-        View(outputs.keyed("versions", [*TRACE, "commit_us"]), TRACE, timelines.trace_versions),
+        View(outputs.keyed("span_changes", [*SPAN, time]), SPAN, timelines.span_changes),
+        View(outputs.keyed("trace_changes", [*TRACE, time]), TRACE, timelines.trace_changes, Reach(time, time, 0)),
+        View(outputs.keyed("versions", [*TRACE, time]), TRACE, timelines.trace_versions),
     )
 
 
 def idle_traces(events: DataFrame, outputs: Outputs) -> StreamJob:
     """Keep the moments at which traces went quiet without having signalled both start and end."""
+    time = "slot_us"
     return maintain(
         events,
         outputs,
         timelines.signal_slots,
-        View(outputs.keyed("span_activity", [*SPAN, "slot_us"]), SPAN, timelines.span_activity),
+        View(outputs.keyed("span_activity", [*SPAN, time]), SPAN, timelines.span_activity),
+        View(outputs.keyed("trace_activity", [*TRACE, time]), TRACE, timelines.trace_activity, Reach(time, time, 0)),
         View(outputs.keyed("timeouts", [*TRACE, "last_seen_us"]), TRACE, timelines.idle_timeouts),
     )
 
