@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tracelake.functions.sql import columns, named
 from tracelake.functions.times import HOUR, RECEIVED_US, SECOND, utc_day
 from tracelake.operators.spans import TIMES, spans
+from tracelake.session import stage
 from tracelake.skew import lookup
 
 # Trace ids end in a hex digit, so one final digit stands for a sixteenth of all traces.
@@ -20,19 +21,24 @@ def expiry_time(events: DataFrame, retention_us: int = HOUR) -> int:
     return (events.agg(F.max(F.expr(RECEIVED_US))).first()[0] or 0) - retention_us
 
 
-def trace_expiry(events: DataFrame, expires_before_us: int) -> DataFrame:
-    """Per trace: whether even its newest row has `expired`, and the `last_day` on which it was seen."""
+def split_expired(events: DataFrame, expires_before_us: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of live traces, and the rows of expired traces with their trace's `last_day`.
+
+    Nearly all traces have expired on the day they began. Only the others are joined back to the rows.
+    """
     last_seen = f"max({RECEIVED_US})"
-    return events.groupBy("trace_id").agg(
-        *columns(expired=f"{last_seen} < {expires_before_us}", last_day=utc_day(last_seen))
+    traces = events.groupBy("trace_id").agg(
+        *columns(
+            is_live=f"{last_seen} >= {expires_before_us}",
+            first_day=utc_day(f"min({RECEIVED_US})"),
+            last_day=utc_day(last_seen),
+        )
     )
-
-
-def split_expired(events: DataFrame, expiry: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of live traces, and the rows of expired traces with their trace's `last_day`."""
-    live = lookup(events, expiry.where("NOT expired"), ["trace_id"], "left_semi")
-    archive = lookup(events, expiry.where("expired"), ["trace_id"], "inner")
-    return live.select(*events.columns), archive.select(*events.columns, "last_day")
+    unusual = stage(traces.where("is_live OR first_day < last_day"))
+    live = lookup(events, unusual.where("is_live"), ["trace_id"], "left_semi")
+    archive = lookup(events, unusual, ["trace_id"]).where("is_live IS NOT TRUE")
+    last_day = f"coalesce(last_day, {utc_day(RECEIVED_US)})"
+    return live.selectExpr(*events.columns), archive.selectExpr(*events.columns, *named(last_day=last_day))
 
 
 def store_report(live: DataFrame, archive: DataFrame, expires_before_us: int) -> DataFrame:

@@ -12,40 +12,51 @@ from tracelake.functions.text import non_blank, or_empty, sorted_list, url_route
 from tracelake.functions.times import DAY, HOUR, MINUTE, floor_to, wide_sum
 from tracelake.operators import graphs
 from tracelake.operators.ordered import before, running
-from tracelake.operators.spans import service_durations, spans, timed_spans, with_parent
+from tracelake.operators.spans import TIMES, service_durations, spans, timed_spans, with_parent
 from tracelake.operators.traces import TRACE_NAME
+from tracelake.schema import PARENT
 from tracelake.session import checkpoint
 from tracelake.skew import lookup
 
 GRAINS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
 
-_IS_CALL = "parent_span_id <> span_id AND parent.service_name IS NOT NULL AND service_name IS NOT NULL"
 
+def _calls(span_rows: DataFrame, **measures: str) -> DataFrame:
+    """Per calling span and service `callee` that it called: its own service as `caller`, and `measures` of the calls.
 
-def _calls(span_rows: DataFrame) -> DataFrame:
-    """The spans that another span called, with `caller` and `callee`."""
-    called = with_parent(span_rows.where("service_name IS NOT NULL"), "service_name").where(_IS_CALL)
-    return called.selectExpr("*", *named(caller="parent.service_name", callee="service_name"))
+    The calls are aggregated before their parent is looked up, so a parent with very many children is no hot key.
+    """
+    served = checkpoint(span_rows.where("service_name IS NOT NULL"))
+    called = served.where("parent_span_id <> span_id").groupBy(*PARENT, *columns(callee="service_name"))
+    callers = served.selectExpr("trace_id", "span_id AS parent_span_id", "service_name AS caller")
+    return called.agg(*columns(**measures)).join(callers, list(PARENT))
 
 
 def dependencies(events: DataFrame) -> DataFrame:
     """The service map: calls, failures, traces and durations per caller and callee."""
-    calls = _calls(timed_spans(events, "parent_span_id", "service_name", "failed").drop("start_time", "end_time"))
+    calls = _calls(
+        timed_spans(events, "parent_span_id", "service_name", "failed").drop(*TIMES),
+        n_calls="count(*)",
+        n_failed="count_if(failed)",
+        n_timed="count(duration_us)",
+        total_us="sum(CAST(duration_us AS double))",
+        max_us="max(duration_us)",
+    )
     return calls.groupBy("caller", "callee").agg(
         *columns(
-            n_calls="count(*)",
-            n_failed="count_if(failed)",
+            n_calls="sum(n_calls)",
+            n_failed="sum(n_failed)",
             n_traces="count(DISTINCT trace_id)",
-            mean_us="avg(duration_us)",
-            max_us="max(duration_us)",
+            mean_us="try_divide(sum(total_us), sum(n_timed))",
+            max_us="max(max_us)",
         )
     )
 
 
 def call_graph(events: DataFrame) -> DataFrame:
     """Calls between different services, as edges from `source` to `target` with their number as `weight`."""
-    calls = _calls(spans(events, "parent_span_id", "service_name")).where("caller <> callee")
-    return calls.groupBy(*columns(source="caller", target="callee")).agg(*columns(weight="count(*)"))
+    calls = _calls(spans(events, "parent_span_id", "service_name"), n_calls="count(*)").where("caller <> callee")
+    return calls.groupBy(*columns(source="caller", target="callee")).agg(*columns(weight="sum(n_calls)"))
 
 
 def blast_radius(events: DataFrame) -> DataFrame:
@@ -62,7 +73,7 @@ def rank(events: DataFrame) -> DataFrame:
 def trace_shapes(events: DataFrame) -> DataFrame:
     """Per action and set of service calls: its traces, their failures and their share of the action."""
     linked = with_parent(spans(events, "parent_span_id", "service_name", "failed", "naming"), "service_name")
-    call = when(_IS_CALL, "concat(parent.service_name, '>', service_name)")
+    call = when("parent_span_id <> span_id", "concat(parent.service_name, '>', service_name)")
     traces = linked.groupBy("trace_id").agg(
         *columns(trace_name=or_empty(TRACE_NAME), shape=sorted_list(call), failed="max(failed)")
     )

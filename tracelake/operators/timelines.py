@@ -2,15 +2,16 @@
 
 Each result comes as a chain of steps. The first condenses events into pieces that may be produced batch by batch and
 simply put together; the later ones need all pieces of a span or a trace. Streams store the result of every step.
-Windows over slots, commits or sessions hold at most one row per tick of the clock, however hot their key is.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.functions.events import IS_FAILURE, IS_LOG, IS_START_OR_END
+from tracelake.functions.events import IS_END, IS_FAILURE, IS_LOG, IS_START, IS_START_OR_END
 from tracelake.functions.facts import Fact, merged_values, pieces
 from tracelake.functions.metadata import with_signal
 from tracelake.functions.sql import columns, each_of, named, record, when
@@ -168,37 +169,48 @@ def event_commits(events: DataFrame) -> DataFrame:
     return events.selectExpr(*EVENT, "event_kind", *named(commit_us=commit))
 
 
+_RUNNING_TOTALS = ("n_spans", "n_events", "n_open_spans")
+
+
+def _summed_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sums = columns(**{name: f"coalesce(sum({name}), 0)" for name in _RUNNING_TOTALS})
+    return changes.groupBy(*keys, "commit_us").agg(*sums)
+
+
 def span_changes(commits: DataFrame) -> DataFrame:
     """Per span and commit with rows: by how much it changes its trace's spans, events and open spans."""
-    flags = facts("has_start", "has_end")
-    seen = commits.groupBy(*EVENT, "commit_us").agg(*pieces(flags))
-    dated = seen.selectExpr("*", f"commit_us = min(commit_us) OVER (PARTITION BY {', '.join(EVENT)}) AS is_new")
-    steps = dated.groupBy(*SPAN, "commit_us").agg(*merged_values(flags), *columns(n_events="count_if(is_new)"))
-
-    def first_commit(condition: str) -> str:
-        return f"min({when(condition, 'commit_us')}) OVER (PARTITION BY {', '.join(SPAN)})"
-
-    firsts = named(appeared=first_commit("true"), started=first_commit("has_start"), ended=first_commit("has_end"))
-    opened = """CASE WHEN started IS NULL OR ended <= started THEN 0
-        WHEN commit_us = started THEN 1 WHEN commit_us = ended THEN -1 ELSE 0 END"""
-    return steps.selectExpr("*", *firsts).selectExpr(
-        *SPAN, "commit_us", "n_events", *named(n_spans="IF(commit_us = appeared, 1, 0)", n_open_spans=opened)
+    new_events = commits.groupBy(*EVENT).agg(*columns(commit_us="min(commit_us)", n_events="1")).drop("event_id")
+    firsts = {"appeared": "true", "started": IS_START, "ended": IS_END}
+    span_rows = commits.groupBy(*SPAN).agg(
+        *columns(**{name: f"min({when(kind, 'commit_us')})" for name, kind in firsts.items()})
     )
-
-
-_RUNNING_TOTALS = ("n_spans", "n_events", "n_open_spans")
+    turns = each_of(
+        record(commit_us="appeared", n_spans="1", n_open_spans="0"),
+        record(commit_us="started", n_spans="0", n_open_spans="1"),
+        # A span whose end came first closes in the commit in which it opens.
+        record(
+            commit_us="CASE WHEN ended > started THEN ended WHEN ended <= started THEN started END",
+            n_spans="0",
+            n_open_spans="-1",
+        ),
+    )
+    changes = commits.select(*SPAN, "commit_us")
+    for more in (new_events, span_rows.selectExpr(*SPAN, turns).where("commit_us IS NOT NULL")):
+        changes = changes.unionByName(more, allowMissingColumns=True)
+    return _summed_changes(changes, SPAN)
 
 
 def trace_changes(changes: DataFrame) -> DataFrame:
     """`span_changes`, summed per trace and commit."""
-    return changes.groupBy("trace_id", "commit_us").agg(*columns(**{name: f"sum({name})" for name in _RUNNING_TOTALS}))
+    return _summed_changes(changes, TRACE)
 
 
 def trace_versions(steps: DataFrame) -> DataFrame:
     """Per trace and commit of `trace_changes`: its running totals of spans, events and open spans."""
-    so_far = "OVER (PARTITION BY trace_id ORDER BY commit_us)"
-    sums = named(version_no=f"count(*) {so_far}", **{name: f"sum({name}) {so_far}" for name in _RUNNING_TOTALS})
-    return steps.selectExpr("trace_id", "commit_us", *sums)
+    added = {"version_no": "1L"} | {name: name for name in _RUNNING_TOTALS}
+    earlier = {f"earlier_{name}": before("sum", value) for name, value in added.items()}
+    totals = named(**{name: f"earlier_{name} + {value}" for name, value in added.items()})
+    return running(steps, TRACE, ["commit_us"], **earlier).selectExpr("trace_id", "commit_us", *totals)
 
 
 _SIGNAL_FACTS = facts("opens_trace", "closes_trace")
@@ -224,6 +236,7 @@ def trace_activity(activity: DataFrame) -> DataFrame:
 def idle_timeouts(activity: DataFrame) -> DataFrame:
     """Each moment after which a trace went quiet for five minutes without having signalled both start and end."""
     bursts = sessions(activity, TRACE, WINDOW, _ACTIVITY_FACTS)
+    # However busy a trace is, the clock allows at most one session per five minutes.
     so_far = "OVER (PARTITION BY trace_id ORDER BY last_seen_us)"
     known = named(
         has_start=f"max(opens_trace) {so_far}",

@@ -69,7 +69,7 @@ def trace_retention(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Archive the traces that have been idle for over an hour and keep the others live; returns where each lies."""
     events, outputs = read_table(spark, data_dir, "span_events"), Outputs(spark, out_dir)
     expires_before_us = retention.expiry_time(events)
-    live, archive = retention.split_expired(events, checkpoint(retention.trace_expiry(events, expires_before_us)))
+    live, archive = retention.split_expired(events, expires_before_us)
     stores = outputs.table("live").write(live), outputs.table("archive", ["last_day"]).write(archive)
     return retention.store_report(*(store.read() for store in stores), expires_before_us)
 
