@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tracelake.functions.facts import first
 from tracelake.functions.metadata import with_keys
-from tracelake.functions.sql import columns, each_of, named, record, when
+from tracelake.functions.sql import columns, each_of, record, when
 from tracelake.functions.text import non_blank, or_empty, sorted_list, url_route, whole_number
 from tracelake.functions.times import DAY, HOUR, MINUTE, floor_to, wide_sum
 from tracelake.operators import graphs

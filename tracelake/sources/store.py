@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tracelake.functions.sql import columns, literals, named
-from tracelake.session import file_system, new_folder, stage, together
+from tracelake.session import file_system, java_class, new_folder, stage, together
 from tracelake.skew import SMALL_INPUT_BYTES, lookup, scan_bytes
 
 # The parts of this many batches are merged into one, as many of those into one again, and so on.
@@ -141,8 +141,8 @@ class Table:
         files, path = file_system(self.spark, folder)
         if not files.exists(path):
             return []
-        apache = self.spark._jvm.org.apache
-        listed = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(files.listStatus(path)))
+        paths = java_class(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.listStatus(path))
+        listed = java_class(self.spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
         return re.findall(rf"/({pattern})(?:,|}}$)", listed)
 
 
@@ -219,6 +219,12 @@ class KeyedTable(Table):
         return newest.select(*self.keys, "newest.*").select(*stored.columns)
 
 
+def write_all(tables: Mapping[str, Table], contents: Mapping[str, DataFrame], batch: int = 0) -> None:
+    """Write one batch to several tables side by side."""
+    spark = next(iter(tables.values())).spark
+    together(spark, *(partial(tables[name].write, rows, batch) for name, rows in contents.items()))
+
+
 class Outputs:
     """The folder that holds one job's tables: `path`, or a new one in the shared folder."""
 
@@ -241,5 +247,5 @@ class Outputs:
     def write(self, **contents: DataFrame) -> dict[str, Table]:
         """Replace the content of several plain tables side by side."""
         tables = {name: self.table(name) for name in contents}
-        together(self.spark, *(partial(tables[name].write, rows) for name, rows in contents.items()))
+        write_all(tables, contents)
         return tables

@@ -9,9 +9,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tracelake.session import scratch_space
+from tracelake.session import is_local, scratch_space
 from tracelake.sources.store import NothingWrittenError, Outputs
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 0.2
 
 
@@ -27,17 +28,29 @@ class Live:
 class StreamJob:
     """A stream with its sink and checkpoint, and the way to read what it has stored. Running it again resumes it."""
 
+    spark: SparkSession
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
 
     def run(self, live: Live | None = None) -> DataFrame:
         """Process all input that is there, or run `live`; then return the stored result."""
         if live is None:
-            self.writer.trigger(availableNow=True).start().awaitTermination()
+            self._start(availableNow=True).awaitTermination()
         else:
-            _run_until(self.writer.trigger(processingTime=live.every).start(), live.stop)
+            _run_until(self._start(processingTime=live.every), live.stop)
         return self.result()
 
+    def _start(self, **trigger: object) -> StreamingQuery:
+        writer, settings = self.writer.trigger(**trigger), self.spark.conf
+        if not is_local(self.spark) or settings.get(_PARTITIONS_SETTING, None) is not None:
+            return writer.start()
+        # A stream opens one state store per shuffle partition, and Spark's default is far too many for one machine.
+        settings.set(_PARTITIONS_SETTING, self.spark.sparkContext.defaultParallelism)
+        try:
+            return writer.start()
+        finally:
+            settings.unset(_PARTITIONS_SETTING)
+
 
 def _run_until(query: StreamingQuery, stop: threading.Event) -> None:
     """Wait for the request to stop, let the batch under way finish, and stop."""
@@ -79,7 +92,8 @@ def into_tables(
             return result()
 
     writer = rows.writeStream.outputMode("update").foreachBatch(load_and_tidy)
-    return StreamJob(writer.option("checkpointLocation", state_dir or f"{outputs.path}/state"), stored_result)
+    writer = writer.option("checkpointLocation", state_dir or f"{outputs.path}/state")
+    return StreamJob(outputs.spark, writer, stored_result)
 
 
 def into_files(
@@ -89,4 +103,4 @@ def into_files(
     path = f"{outputs.path}/{name}"
     writer = rows.writeStream.format(file_format).partitionBy(list(partition_by))
     writer = writer.options(path=path, checkpointLocation=f"{path}_state")
-    return StreamJob(writer, lambda: outputs.spark.read.format(file_format).schema(rows.schema).load(path))
+    return StreamJob(outputs.spark, writer, lambda: outputs.spark.read.load(path, file_format, rows.schema))

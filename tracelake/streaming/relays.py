@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +9,7 @@ from tracelake.functions.sql import computed_once, literal
 from tracelake.functions.times import RECEIVED_US
 from tracelake.operators import messages, routing
 from tracelake.schema import TABLES
-from tracelake.session import together
-from tracelake.sources.store import Outputs, Table
+from tracelake.sources.store import Outputs, write_all
 from tracelake.sources.tables import read_stream
 from tracelake.streaming.job import StreamJob, into_files, into_tables
 
@@ -23,17 +19,6 @@ _ARCHIVED_EVENT = TABLES["span_events"].replace("received_at timestamp", "receiv
 _REQUIRED = ("record_id", "received_us", "trace_id", "span_id", "event_kind", "event_id", "timestamp_us")
 
 
-def _fan_out(
-    split: Callable[[DataFrame], dict[str, DataFrame]], tables: dict[str, Table], rows: DataFrame, batch: int
-) -> None:
-    """Append each branch of a batch to its table, reading the source once."""
-    rows.persist()
-    try:
-        together(rows.sparkSession, *(partial(tables[name].write, part, batch) for name, part in split(rows).items()))
-    finally:
-        rows.unpersist()
-
-
 def debug_json(events: DataFrame, outputs: Outputs) -> StreamJob:
     """Mirror every event as its JSON message."""
     return into_files(messages.debug_json(events), outputs, "debug_json", "json")
@@ -45,7 +30,7 @@ def segregate(events: DataFrame, outputs: Outputs) -> StreamJob:
     return into_tables(
         events,
         outputs,
-        partial(_fan_out, routing.segregate, tables),
+        lambda rows, batch: write_all(tables, routing.segregate(rows), batch),
         lambda: routing.list_branches({name: table.read() for name, table in tables.items()}),
     )
 
@@ -63,9 +48,15 @@ def replay(archive_dir: str, outputs: Outputs) -> StreamJob:
     parsed = computed_once(lines, "event", f"from_json(value, {schema}, map('columnNameOfCorruptRecord', 'unparsed'))")
     readable = " AND ".join(["event.unparsed IS NULL", *(f"event.{name} IS NOT NULL" for name in _REQUIRED)])
     judged = parsed.selectExpr("event.*", f"IF({readable}, NULL, value) AS line").drop("unparsed")
+    tables = {name: outputs.table(name) for name in ("events", "quarantine")}
 
-    def split(rows: DataFrame) -> dict[str, DataFrame]:
-        return {"events": rows.where("line IS NULL").drop("line"), "quarantine": rows.select("line").dropna()}
+    def load(rows: DataFrame, batch: int) -> None:
+        # Both tables need the parsed lines.
+        rows.persist()
+        try:
+            events, unreadable = rows.where("line IS NULL").drop("line"), rows.select("line").dropna()
+            write_all(tables, {"events": events, "quarantine": unreadable}, batch)
+        finally:
+            rows.unpersist()
 
-    tables = {name: outputs.table(name) for name in ("events", "quarantine")}
-    return into_tables(judged, outputs, partial(_fan_out, split, tables), tables["events"].read)
+    return into_tables(judged, outputs, load, tables["events"].read)

@@ -14,7 +14,7 @@ from tracelake.operators.events import as_entries, event_lists
 from tracelake.schema import EVENT, SPAN, TRACE
 from tracelake.session import together
 from tracelake.sources.binary import DECODED_COLUMNS, decode_records
-from tracelake.sources.store import Outputs
+from tracelake.sources.store import Outputs, write_all
 from tracelake.streaming.job import StreamJob, into_tables
 from tracelake.streaming.views import View, refresh_chain
 
@@ -60,7 +60,7 @@ class Topology:
             self.outputs.spark,
             partial(self._refresh_traces, events, batch),
             lambda: refresh_chain(self.entries, as_entries(events), batch, self.span_logs),
-            *(partial(self.appended[name].write, rows, batch) for name, rows in appends.items()),
+            partial(write_all, self.appended, appends, batch),
         )
         if self.publish is not None:
             self.publish(documents.summary_messages(self.summary.table.upserts(batch)))
