@@ -18,7 +18,7 @@ from tracelake.session import checkpoint, stage
 from tracelake.skew import lookup, max_group_rows
 
 
-def _contract(links: pa.RecordBatch) -> pa.RecordBatch:
+def _collapse(links: pa.RecordBatch) -> pa.RecordBatch:
     """Replace some links by one from each of their nodes to the least node that they connect it with."""
     ends = pa.concat_arrays([links["node"], links["label"]])
     names = pc.unique(ends).sort()
@@ -31,7 +31,7 @@ def _contract(links: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"node": names, "label": names.take(label)})
 
 
-def _contract_locally(links: DataFrame) -> DataFrame:
+def _collapse_locally(links: DataFrame) -> DataFrame:
     """Shrink the links inside each partition, a bounded number at a time."""
     limit = max_group_rows(links)
 
@@ -40,12 +40,13 @@ def _contract_locally(links: DataFrame) -> DataFrame:
         for batch in batches:
             held.append(batch)
             if sum(map(len, held)) >= limit:
-                yield _contract(pa.concat_batches(held))
+                yield _collapse(pa.concat_batches(held))
                 held = []
         if held:
-            yield _contract(pa.concat_batches(held))
+            yield _collapse(pa.concat_batches(held))
 
-    return links.mapInArrow(run, "node string, label string")
+    # The output depends on which links meet in a pass. Sorted, a task that is run again gives the same rows.
+    return links.sortWithinPartitions("node", "label").mapInArrow(run, "node string, label string")
 
 
 def _least(labels: DataFrame) -> DataFrame:
@@ -54,9 +55,9 @@ def _least(labels: DataFrame) -> DataFrame:
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` of two-column `links` with the least node of its component as `label`. A node may link to itself."""
-    # Rebalancing brings a node's labels together for a second contraction, but splits them where they are too many.
-    by_node = _contract_locally(links.toDF("node", "label")).hint("rebalance", "node")
-    labels = checkpoint(_contract_locally(by_node).distinct())
+    # Rebalancing brings a node's labels together for a second pass, but splits them where they are too many.
+    by_node = _collapse_locally(links.toDF("node", "label")).hint("rebalance", "node")
+    labels = checkpoint(_collapse_locally(by_node).distinct())
     # Every label also labels itself, so the work is done once no node has two labels.
     while not labels.groupBy("node").count().where("count > 1").isEmpty():
         raised = lookup(labels, _least(labels).toDF("label", "least"), ["label"])

@@ -21,7 +21,7 @@ from tracelake.functions.events import (
     OPENS_TRACE,
     client_time,
 )
-from tracelake.functions.facts import Fact, Facts, any_row, first, merged_values, pieces, values
+from tracelake.functions.facts import Fact, Facts, any_row, first, merged_pieces, merged_values, pieces, values
 from tracelake.functions.metadata import with_signal
 from tracelake.functions.sql import columns, named, when
 from tracelake.functions.text import non_blank
@@ -81,14 +81,23 @@ def spans_of_current_events(
     return per_event.groupBy(*SPAN).agg(*merged_values(span_facts), *columns(**measures))
 
 
-def counted_spans(events: DataFrame, *names: str) -> DataFrame:
-    """`spans` with `n_events`, the number of distinct event ids.
+def counted_pieces(events: DataFrame, *names: str) -> DataFrame:
+    """Mergeable pieces of the named facts and of each span's set of event ids.
 
     Ids are marked in words of 64 bits, so an ordinary span is one row before the shuffle and a huge one many.
     """
-    wanted, marks = facts(*names), "bit_or(shiftleft(1L, CAST(event_id & 63 AS int)))"
-    words = events.groupBy(*SPAN, *columns(word="shiftright(event_id, 6)")).agg(*pieces(wanted), *columns(marks=marks))
-    return words.groupBy(*SPAN).agg(*merged_values(wanted), *columns(n_events="sum(bit_count(marks))"))
+    marks = columns(marks="bit_or(shiftleft(1L, CAST(event_id & 63 AS int)))")
+    return events.groupBy(*SPAN, *columns(word="shiftright(event_id, 6)")).agg(*pieces(facts(*names)), *marks)
+
+
+def merge_counted(words: DataFrame, *names: str) -> DataFrame:
+    """The `counted_pieces` of several batches as those of one."""
+    return words.groupBy(*SPAN, "word").agg(*merged_pieces(facts(*names)), *columns(marks="bit_or(marks)"))
+
+
+def counted_spans(words: DataFrame, *names: str) -> DataFrame:
+    """One row per span of `counted_pieces`: the named facts, and `n_events`, its number of distinct event ids."""
+    return words.groupBy(*SPAN).agg(*merged_values(facts(*names)), *columns(n_events="sum(bit_count(marks))"))
 
 
 def timed_spans(events: DataFrame, *names: str, **measures: str) -> DataFrame:
@@ -111,7 +120,7 @@ def with_parent(span_rows: DataFrame, *names: str) -> DataFrame:
 
 def lifecycles(events: DataFrame) -> DataFrame:
     """One lifecycle record per span: who ran it, under which parent, from when to when, with how many events."""
-    records = counted_spans(events, *LIFECYCLE)
+    records = counted_spans(counted_pieces(events, *LIFECYCLE), *LIFECYCLE)
     return records.selectExpr("trace_id", "span_id", *LIFECYCLE, "end_time - start_time AS duration_us", "n_events")
 
 

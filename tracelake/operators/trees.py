@@ -15,11 +15,12 @@ from tracelake.functions.text import is_blank, sorted_list
 from tracelake.functions.times import RECEIVED_US
 from tracelake.operators.forest import Forest, per_trace
 from tracelake.operators.ordered import before, overall
-from tracelake.operators.spans import TIMES, counted_spans, spans, with_parent
+from tracelake.operators.spans import TIMES, counted_pieces, counted_spans, merge_counted, spans, with_parent
 from tracelake.schema import ROOT, SPAN, TRACE
 from tracelake.skew import lookup
 
 PARENT_ID = f"coalesce(parent_span_id, '{ROOT}')"
+_TREE_FACTS = ("reports", "parent_span_id", "service_name", *TIMES)
 
 
 def _mentions(span_rows: DataFrame, names_parent: str = "true") -> DataFrame:
@@ -59,22 +60,27 @@ def resolve(events: DataFrame) -> DataFrame:
     )
 
 
-def tree_spans(events: DataFrame) -> DataFrame:
+def tree_pieces(events: DataFrame) -> DataFrame:
+    """The pieces of `tree_spans`, which may be produced batch by batch."""
+    return counted_pieces(events, *_TREE_FACTS)
+
+
+def tree_spans(batches: DataFrame) -> DataFrame:
     """What `tree_rows` needs to know of each span."""
-    return counted_spans(events, "reports", "parent_span_id", "service_name", *TIMES)
+    return counted_spans(merge_counted(batches, *_TREE_FACTS), *_TREE_FACTS)
 
 
 def tree_rows(span_rows: DataFrame) -> DataFrame:
     """The stored form of the trees: each node with its span's service and times; `depth` is null in loops."""
-    described = ["service_name", *TIMES]
-    tree_nodes = with_placeholders(span_rows.select(*SPAN, "reports", "parent_span_id", *described, "n_events"))
+    tree_nodes = with_placeholders(span_rows.select(*SPAN, *_TREE_FACTS, "n_events"))
     return per_trace(tree_nodes, lambda forest, rows: forest.fold_paths(rows, keep_loops=True)).selectExpr(
         "trace_id",
         "span_id",
         *named(parent_id=PARENT_ID),
         "depth",
         "is_placeholder",
-        *described,
+        "service_name",
+        *TIMES,
         "coalesce(n_events, 0) AS n_events",
     )
 

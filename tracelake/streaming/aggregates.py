@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tracelake.functions.events import ABOVE_INFO, IS_END, IS_LOG, IS_START, IS_START_OR_END, SEVERITY
 from tracelake.functions.facts import first
@@ -18,16 +19,18 @@ from tracelake.schema import EVENT, SPAN, TRACE
 from tracelake.sources.store import Outputs
 from tracelake.streaming.job import StreamJob, into_tables
 
+# In a stream the current time is that of the batch, which a replay repeats. It tells triggers apart.
+_TRIGGER = "current_timestamp() AS trigger"
+_LOGS_PER_RUN = 100_000
+
 
 def alerts(events: DataFrame, outputs: Outputs) -> StreamJob:
     """Keep an outbox with one notification per log event above INFO, raised by its first such record."""
-    raising = events.where(f"{IS_LOG} AND {ABOVE_INFO}").selectExpr(
-        "*", *named(severity=SEVERITY, raised_us=RECEIVED_US, trigger="current_timestamp()")
-    )
+    described = named(severity=SEVERITY, raised_us=RECEIVED_US)
+    raising = events.where(f"{IS_LOG} AND {ABOVE_INFO}").selectExpr("*", *described, _TRIGGER)
     alert = "struct(record_id, trigger, log_level, severity, service_name, event_location, message, raised_us)"
     raised = raising.groupBy(*EVENT).agg(*columns(alert=f"min({alert})", last_trigger="max(trigger)"))
     # A resend touches the state too, but then the notification stems from an earlier trigger and is not sent again.
-    # In a stream the current time is that of the batch, which a replay repeats.
     new = raised.where("alert.trigger = last_trigger").select("trace_id", "span_id", "event_id", "alert.*")
     outbox = outputs.keyed("outbox", EVENT)
     return into_tables(new.drop("trigger"), outputs, outbox.upsert, outbox.read)
@@ -36,14 +39,16 @@ def alerts(events: DataFrame, outputs: Outputs) -> StreamJob:
 def stuck_spans(events: DataFrame, outputs: Outputs, patience_us: int = WINDOW) -> StreamJob:
     """Keep a flag on every started span whose end is missing or came late; an end in time withdraws it."""
     watched = spans(
-        events.where(IS_START_OR_END),
+        events.where(IS_START_OR_END).selectExpr("*", _TRIGGER),
+        seen_before="min(trigger) <> max(trigger)",
         service_name=first(when(IS_START, non_blank("service_name"))).sql,
         start_seen_us=f"min({when(IS_START, RECEIVED_US)})",
         end_seen_us=f"min({when(IS_END, RECEIVED_US)})",
     )
     outcome = f"""CASE WHEN end_seen_us IS NULL THEN 'never_ended'
         WHEN end_seen_us - start_seen_us > {patience_us} THEN 'ended_late' END"""
-    judged = watched.selectExpr(
+    # Most spans start and end within one trigger. They never had a flag, so there is nothing to write for them.
+    judged = watched.where(f"seen_before OR {outcome} IS NOT NULL").selectExpr(
         "trace_id", "span_id", "service_name", "start_seen_us", "end_seen_us", *named(outcome=outcome)
     )
     flags = outputs.keyed("stuck_spans", SPAN)
@@ -66,7 +71,9 @@ def windowed_logs(events: DataFrame, outputs: Outputs, retention: str | None = N
     table = outputs.keyed("windowed_logs", [*window, "event_id"])
 
     def load(changed: DataFrame, batch: int) -> None:
-        table.upsert(changed.sortWithinPartitions(*SPAN, "window_start_us", "event_id"), batch)
+        # A window's logs lie together and in order; those of a very busy span do so in runs of event ids.
+        runs = changed.repartition(*window, F.expr(f"event_id div {_LOGS_PER_RUN}"))
+        table.upsert(runs.sortWithinPartitions(*SPAN, "window_start_us", "event_id"), batch)
 
     def totals() -> DataFrame:
         measures = columns(

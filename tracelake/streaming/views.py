@@ -100,11 +100,10 @@ def span_event_lists(events: DataFrame, outputs: Outputs) -> StreamJob:
 
 def trace_trees(events: DataFrame, outputs: Outputs) -> StreamJob:
     """Keep each trace's tree; placeholders fill in and spans move as their parents become known."""
-    needed = ["record_id", *EVENT, "event_kind", "timestamp_us", "parent_span_id", "service_name"]
     return maintain(
         events,
         outputs,
-        lambda rows: rows.select(*needed),
+        trees.tree_pieces,
         View(outputs.keyed("spans", SPAN), SPAN, trees.tree_spans),
         View(outputs.keyed("trees", SPAN), TRACE, trees.tree_rows),
     )
