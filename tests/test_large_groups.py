@@ -18,6 +18,7 @@ JOBS = [
     trees.span_tree,
     trees.span_cycles,
     trees.call_path_profile,
+    trees.alerting_subtrees,
     trees.clock_skew_correction,
     streams.start_stop_log_join,
     streams.span_log_stream,

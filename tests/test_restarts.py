@@ -8,6 +8,8 @@ from tests import rough_data
 from tests.compare import assert_same_rows, run_sql
 from tracelake.plans import storage, streams
 from tracelake.plans.definitions import defining_sql
+from tracelake.sources import store
+from tracelake.sources.tables import MAX_BATCH_BYTES_SETTING
 
 STREAMS = [
     streams.trace_summary_stream,
@@ -54,3 +56,15 @@ def test_resumed_stream_matches_its_sql(job, spark, rough_tables, tmp_path_facto
         assert_same_rows(result.toArrow(), run_sql(str(data_dir), defining_sql(job)))
 
     side_by_side(request, check)
+
+
+def test_a_backlog_in_limited_batches_survives_the_merging_of_parts(spark, rough_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MERGE_EVERY", 2)
+    session, job = spark.newSession(), streams.span_lifecycle_stream
+    session.conf.set(MAX_BATCH_BYTES_SETTING, "1")
+    for piece in rough_data.cut(rough_tables["span_events"], 6):
+        rough_data.add_file(tmp_path, "span_events", piece)
+    outputs = store.Outputs(session, str(tmp_path / "out"))
+    assert_same_rows(job(session, str(tmp_path), outputs.path).toArrow(), run_sql(str(tmp_path), defining_sql(job)))
+    batches = [(part.first_batch, part.last_batch) for part in outputs.table("history").parts()]
+    assert batches == [(5, 5), (4, 4), (0, 3)]

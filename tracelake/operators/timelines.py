@@ -184,15 +184,12 @@ def span_changes(commits: DataFrame) -> DataFrame:
     span_rows = commits.groupBy(*SPAN).agg(
         *columns(**{name: f"min({when(kind, 'commit_us')})" for name, kind in firsts.items()})
     )
+    # A span whose end came first closes in the commit in which it opens.
+    closed = "CASE WHEN ended > started THEN ended WHEN ended <= started THEN started END"
     turns = each_of(
         record(commit_us="appeared", n_spans="1", n_open_spans="0"),
         record(commit_us="started", n_spans="0", n_open_spans="1"),
-        # A span whose end came first closes in the commit in which it opens.
-        record(
-            commit_us="CASE WHEN ended > started THEN ended WHEN ended <= started THEN started END",
-            n_spans="0",
-            n_open_spans="-1",
-        ),
+        record(commit_us=closed, n_spans="0", n_open_spans="-1"),
     )
     changes = commits.select(*SPAN, "commit_us")
     for more in (new_events, span_rows.selectExpr(*SPAN, turns).where("commit_us IS NOT NULL")):

@@ -8,15 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tracelake.functions.events import IS_START_OR_END
+from tracelake.functions.events import IS_LOG, IS_START_OR_END, LEVEL
 from tracelake.functions.facts import first
-from tracelake.functions.sql import columns, each_of, named, record, when
+from tracelake.functions.sql import columns, each_of, literal, named, record, when
 from tracelake.functions.text import is_blank, sorted_list
 from tracelake.functions.times import RECEIVED_US
 from tracelake.operators.forest import Forest, per_trace
 from tracelake.operators.ordered import before, overall
 from tracelake.operators.spans import TIMES, counted_pieces, counted_spans, merge_counted, spans, with_parent
 from tracelake.schema import ROOT, SPAN, TRACE
+from tracelake.session import stage
 from tracelake.skew import lookup
 
 PARENT_ID = f"coalesce(parent_span_id, '{ROOT}')"
@@ -87,13 +88,20 @@ def tree_rows(span_rows: DataFrame) -> DataFrame:
 
 def subtrees(tree_nodes: DataFrame, wanted: DataFrame) -> DataFrame:
     """Find the `wanted` (trace_id, span_id) anywhere in the trees: the nodes at or below one, with their depth."""
-    sought = wanted.select(*SPAN).distinct().selectExpr("*", "true AS _wanted")
-    in_traces = lookup(tree_nodes, wanted.select(*TRACE).distinct(), TRACE, "left_semi")
+    sought = stage(wanted.selectExpr(*SPAN, "true AS _wanted").distinct())
+    in_traces = lookup(tree_nodes, sought.select(*TRACE).distinct(), TRACE, "left_semi")
     marked = in_traces.join(sought, list(SPAN), "left")
     found = per_trace(marked, lambda forest, rows: forest.fold_paths(rows, _below=("max", "IF(_wanted, 1L, 0L)")))
     return found.where("_below = 1").select(*tree_nodes.columns, "depth")
 
 
+def below_logs(events: DataFrame, level: str) -> DataFrame:
+    """The nodes at or below a span that logged at `level`, with parent, depth, service and times."""
+    described = ["service_name", *TIMES]
+    found = subtrees(nodes(events, *described), events.where(f"{IS_LOG} AND {LEVEL} = {literal(level)}"))
+    return found.selectExpr("trace_id", "span_id", *named(parent_id=PARENT_ID), "depth", "is_placeholder", *described)
+
+
 def placeholders(events: DataFrame) -> DataFrame:
     """Parents that spans name but that never reported, with who names them and whether they at least logged."""
     mentions = _mentions(spans(events, "reports", "parent_span_id", "service_name", "has_logs"), names_parent="reports")

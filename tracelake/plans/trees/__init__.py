@@ -41,6 +41,11 @@ def trace_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     return trees.waterfall(read_events(spark, data_dir))
 
 
+def alerting_subtrees(spark: SparkSession, data_dir: str, level: str = "CRITICAL") -> DataFrame:
+    """Find the spans that logged at a given level in their trees, with all below them: what an alert links to."""
+    return trees.below_logs(read_events(spark, data_dir), level)
+
+
 def subtree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the spans, failures and services in the whole subtree below every span."""
     return call_trees.subtree_totals(read_events(spark, data_dir))
