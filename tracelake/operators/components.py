@@ -18,7 +18,7 @@ from tracelake.session import checkpoint, stage
 from tracelake.skew import lookup, max_group_rows
 
 
-def _collapse(links: pa.RecordBatch) -> pa.RecordBatch:
+def collapse_links(links: pa.RecordBatch) -> pa.RecordBatch:
     """Replace some links by one from each of their nodes to the least node that they connect it with."""
     ends = pa.concat_arrays([links["node"], links["label"]])
     names = pc.unique(ends).sort()
@@ -40,13 +40,14 @@ def _collapse_locally(links: DataFrame) -> DataFrame:
         for batch in batches:
             held.append(batch)
             if sum(map(len, held)) >= limit:
-                yield _collapse(pa.concat_batches(held))
+                yield collapse_links(pa.concat_batches(held))
                 held = []
         if held:
-            yield _collapse(pa.concat_batches(held))
+            yield collapse_links(pa.concat_batches(held))
 
+    kind = links.schema["node"].dataType.simpleString()
     # The output depends on which links meet in a pass. Sorted, a task that is run again gives the same rows.
-    return links.sortWithinPartitions("node", "label").mapInArrow(run, "node string, label string")
+    return links.sortWithinPartitions("node", "label").mapInArrow(run, f"node {kind}, label {kind}")
 
 
 def _least(labels: DataFrame) -> DataFrame:
