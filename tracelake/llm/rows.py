@@ -62,11 +62,12 @@ def as_bytes(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     return [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
 
 
-def _slices(texts: list[bytes]) -> Iterator[list[bytes]]:
+def slices(texts: Sequence[bytes], n_bytes: int) -> Iterator[Sequence[bytes]]:
+    """Whole texts, in runs that end as soon as they hold `n_bytes`."""
     start = size = 0
     for end, text in enumerate(texts, 1):
         size += len(text)
-        if size >= SLICE_BYTES or end == len(texts):
+        if size >= n_bytes or end == len(texts):
             yield texts[start:end]
             start, size = end, 0
 
@@ -80,7 +81,7 @@ def map_texts(column: str, kernel: Kernel, result: pa.DataType) -> Column:
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for texts in _slices(as_bytes(batch)):
+            for texts in slices(as_bytes(batch), SLICE_BYTES):
                 yield pa.array(kernel(texts), result)
 
     return F.arrow_udf(run, from_arrow_type(result))(column)

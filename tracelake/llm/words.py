@@ -9,9 +9,14 @@ from typing import NamedTuple
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
+from tracelake.llm.rows import slices
+
 # The golden ratio as a 64-bit fraction: the usual odd multiplier for mixing hashes.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
+# So much text is hashed at a time, for its arrays to stay in the processor's cache.
+_CACHED_BYTES = 2**16
+
 _ASCII_PUNCTUATION_TO_SPACE = bytes(code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256))
 _OTHER_PUNCTUATION = re.compile(r"[^\x00-\x7f\w]")
 
@@ -47,14 +52,41 @@ def spelled_out(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.
     return owner, np.arange(len(owner)) + (starts - starts_of(counts))[owner]
 
 
-def hash_windows(texts: Sequence[bytes], size: int) -> Windows:
-    """A 64-bit hash of every run of `size` words that lies within one text."""
-    hashed = [np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64) for text in texts]
-    n_words = np.fromiter(map(len, hashed), np.int64)
-    words = np.concatenate([*hashed, np.zeros(size, np.uint64)])
-    hashes = np.zeros(n_words.sum(), np.uint64)
-    for offset in range(size):
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = values * _GOLDEN
+    return values ^ values >> 32
+
+
+def _hash_words(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word, and the number of words in each text."""
+    joined = b" ".join([b" " * 8, *texts, b" " * 8])
+    codes = np.frombuffer(joined, np.uint8)
+    # Codes below the tab wrap around.
+    is_space = (codes == ord(" ")) | (codes - ord("\t") <= ord("\r") - ord("\t"))
+    starts, ends = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T
+    # The eight bytes at either end of a word tell all of it, unless it is long.
+    eight_from, lengths = np.ndarray(len(joined) - 7, "<u8", joined, strides=1), (ends - starts).view(np.uint64)
+    beyond = 64 - 8 * np.minimum(lengths, 8)
+    hashes = _mixed(_mixed(_mixed(eight_from[ends - 8] >> beyond) + lengths) + (eight_from[starts] << beyond))
+    long = np.flatnonzero(lengths > 16)
+    spans = map(slice, starts[long].tolist(), ends[long].tolist())
+    hashes[long] = np.fromiter(map(xxh3_64_intdigest, map(joined.__getitem__, spans)), np.uint64)
+    text_ends = 8 + np.cumsum([len(text) + 1 for text in texts])
+    return hashes, np.diff(np.searchsorted(starts, text_ends), prepend=0)
+
+
+def _hash_runs(texts: Sequence[bytes], size: int) -> Windows:
+    words, n_words = _hash_words(texts)
+    hashes = words.copy()
+    for offset in range(1, size):
         hashes *= _GOLDEN
-        hashes += words[offset : offset - size]
+        hashes[:-offset] += words[offset:]
     per_text = np.maximum(n_words - size + 1, 0)
-    return Windows(hashes[spelled_out(starts_of(n_words), per_text)[1]], per_text, n_words)
+    within_text = np.repeat(np.tile([True, False], len(texts)), np.column_stack([per_text, n_words - per_text]).ravel())
+    return Windows(hashes[within_text], per_text, n_words)
+
+
+def hash_windows(texts: Sequence[bytes], size: int) -> Windows:
+    """A 64-bit hash of every run of `size` words that lies within one of some texts."""
+    found = [_hash_runs(some, size) for some in slices(texts, _CACHED_BYTES)]
+    return Windows(*map(np.concatenate, zip(*found)))
