@@ -4,9 +4,9 @@ Encodings form a monoid: the product of two is the encoding of their joined byte
 short leaves, and neighbours are joined by re-encoding a window of tokens around their boundary.
 
 Why a window is enough: tokens are the encoding of their bytes exactly if each two neighbours are the encoding of theirs
-(Berglund and van der Merwe, 2023), since the first merge to cross a boundary would also happen in that pair alone. If
-the re-encoded window still begins and ends with its old tokens, every pair of neighbours comes from the left encoding,
-the right one or the window's, so nothing outside can change. Otherwise the window grows.
+(Berglund and van der Merwe, 2023), since the first merge to cross a boundary would also happen in that pair alone. After
+a window is re-encoded, only the two pairs across its ends are new. If both encode to themselves, nothing outside can
+change. Otherwise the window grows on that side.
 
 Token ids are kept as training loaders read them: little-endian unsigned 32-bit integers in one binary value.
 """
@@ -36,7 +36,7 @@ ID_TYPE = np.dtype("<u4")
 _LEAF_BYTES = 6
 _LEAF_TOKENS = 1024
 _CACHED_MATCHES = 2**19
-_CACHED_STRETCHES = 2**17
+_CACHED_STRETCHES = 2**18
 
 Ranks = Mapping[bytes, int]
 Tokens = tuple[int, ...]
@@ -56,12 +56,13 @@ class Encoder:
             raise ValueError("a byte-level vocabulary needs a token for every single byte")
         self._ranks, self._pattern = dict(ranks), regex.compile(pattern)
         self._spelling = {rank: token for token, rank in self._ranks.items()}
-        self._merged = Memo(self._merge, _CACHED_STRETCHES)
+        self._leaves = Memo(self._merge, _CACHED_STRETCHES)
+        self._reencoded = Memo(self._reencode, _CACHED_STRETCHES)
         self._packed = Memo(self._encode_match, _CACHED_MATCHES)
 
     def encode(self, text: str) -> bytes:
         """The packed ids of `text`. No token crosses from one match into the next, so these join as they are."""
-        return b"".join(map(self._packed.__getitem__, self._pattern.findall(text)))
+        return b"".join(map(self._packed.__getitem__, self._pattern.findall(text, concurrent=False)))
 
     def _encode_match(self, match: str) -> bytes:
         data = match.encode()
@@ -70,21 +71,24 @@ class Encoder:
 
     def _reduce(self, data: bytes) -> Tokens:
         if len(data) <= _LEAF_BYTES:
-            return self._merged[data]
+            return self._leaves[data]
         # The power of two nearest the middle keeps the halves of a long run of one character in step.
         middle = 1 << (len(data) // 3).bit_length()
         return self._join(self._reduce(data[:middle]), self._reduce(data[middle:]))
 
     def _join(self, left: Tokens, right: Tokens) -> Tokens:
-        n_left = n_right = 1
+        reencoded, n_left, n_right = self._reencoded, 1, 1
         while True:
-            window = left[-n_left:] + right[:n_right]
-            fresh = self._merged[b"".join(map(self._spelling.__getitem__, window))]
-            left_stable = n_left >= len(left) or fresh[0] == window[0]
-            right_stable = n_right >= len(right) or fresh[-1] == window[-1]
-            if left_stable and right_stable:
+            fresh = reencoded[left[-n_left:] + right[:n_right]]
+            if n_left < len(left) and reencoded[pair := (left[-n_left - 1], fresh[0])] != pair:
+                n_left *= 2
+            elif n_right < len(right) and reencoded[pair := (fresh[-1], right[n_right])] != pair:
+                n_right *= 2
+            else:
                 return left[:-n_left] + fresh + right[n_right:]
-            n_left, n_right = n_left * (1 if left_stable else 2), n_right * (1 if right_stable else 2)
+
+    def _reencode(self, window: Tokens) -> Tokens:
+        return self._merge(b"".join(map(self._spelling.__getitem__, window)))
 
     def _merge(self, data: bytes) -> Tokens:
         """A leaf or a window: merge the neighbours that make the lowest rank, leftmost first, until none make one."""
