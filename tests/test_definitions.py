@@ -1,8 +1,6 @@
 """Every job that SQL can state gives exactly the rows, columns and types of its SQL."""
 
-import os
 import shutil
-from pathlib import Path
 
 import pytest
 
@@ -14,14 +12,11 @@ JOBS = [job for job in all_jobs().values() if defining_sql(job)]
 
 
 @pytest.fixture(scope="module")
-def data_dir(rough_dir, tmp_path_factory):
+def data_dir(rough_dir, samples, tmp_path_factory):
     """The edge cases together with the smallest realistic tables."""
     folder = shutil.copytree(rough_dir, tmp_path_factory.mktemp("mixed") / "tables")
     for name in TABLES:
-        shutil.copyfile(
-            Path(os.environ["TEST_DATA_DIR"], "sf0.001", f"{name}.parquet"),
-            folder / f"{name}.parquet" / "sample.parquet",
-        )
+        shutil.copyfile(samples / "sf0.001" / f"{name}.parquet", folder / f"{name}.parquet" / "sample.parquet")
     return str(folder)
 
 

@@ -5,12 +5,13 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.compare import ask
 from tests.rough_data import add_file, event, written
 from tracelake.functions.times import DAY
-from tracelake.models import failure
+from tracelake.models import anomalies, failure
 from tracelake.models.clusters import COUNTS
 from tracelake.plans import learning
 from tracelake.sources.store import Outputs
@@ -35,6 +36,11 @@ def span(trace_id, span_id, service, duration_us, **others):
     return [event(span_id, "START", **shared), event(span_id, "END", 2, timestamp_us=1 + duration_us, **shared)]
 
 
+def area_under_roc(scores, outcomes):
+    bad, good = (np.array(scores)[np.array(outcomes) == outcome] for outcome in (True, False))
+    return (np.sign(bad[:, None] - good).mean() + 1) / 2
+
+
 def test_failure_risk_follows_the_training_days_only(run, outputs, events):
     rng, rows = random.Random(1), []
     # Version 3 fails only on the held-out day, and version 4 is not seen before it.
@@ -51,8 +57,7 @@ def test_failure_risk_follows_the_training_days_only(run, outputs, events):
     risk = {version: np.mean([row.risk for row in tested if row.trace_id[0] == version]) for version in "1234"}
     assert risk["3"] < risk["1"] < 0.12 < risk["4"] < 0.45 < risk["2"]
 
-    bad, good = (np.array([row.risk for row in tested if row.failed == outcome]) for outcome in (True, False))
-    area = (np.sign(bad[:, None] - good).mean() + 1) / 2
+    area = area_under_roc([row.risk for row in tested], [row.failed for row in tested])
     assert area > 0.65
     assert outputs.table("quality").read().first().area_under_roc == pytest.approx(area, abs=0.01)
 
@@ -146,3 +151,44 @@ def test_planted_anomalies_score_highest_for_the_right_reason(run):
     assert len(ranked) == 254 and top.keys() == {"extra", "missing", "slow", "storm"} and ranked[4].anomaly_score < 1
     assert top["extra"].rarest_call == "web>bank" and top["slow"].slowest_call == "web>store"
     assert min(top["missing"].structure_score, top["slow"].timing_score, top["storm"].volume_score) > 3
+
+
+def test_a_call_that_the_baseline_has_never_seen_raises_the_score(events):
+    def trace(trace_id, *callees):
+        children = (span(trace_id, callee, callee, 10, parent_span_id="top") for callee in callees)
+        return sum(children, span(trace_id, "top", "web", 100, trace_name="search"))
+
+    baseline = anomalies.learn(anomalies.trace_calls(events(*(row for no in range(50) for row in trace(str(no), "index")))))
+    new = anomalies.trace_calls(events(*trace("usual", "index"), *trace("odd", "index", "bank")))
+    odd, usual = sorted(anomalies.score(baseline, new).collect())
+    assert usual.anomaly_score == 0 and odd.anomaly_score > 3 and odd.rarest_call == "web>bank"
+
+
+@pytest.fixture
+def large_dir(samples):
+    """Realistic tables with over a thousand traces on the held-out day."""
+    return str(samples / "sf0.1")
+
+
+def test_failure_risk_ranks_nearly_as_well_as_the_share_per_app_version(spark, large_dir):
+    openings = """SELECT trace_id, arg_min_null(said['app.version'], record_id) AS version
+        FROM described WHERE event_kind = 'START' AND signal = 'START_TRACE' GROUP BY trace_id"""
+    rows = learning.trace_failure_model(spark, large_dir).toPandas().merge(pd.DataFrame(ask(large_dir, openings)).fillna(""))
+    trained, tested = rows[~rows.is_test], rows[rows.is_test]
+    by_version = tested.version.map(trained.groupby("version").failed.mean()).fillna(trained.failed.mean())
+    assert len(tested) >= 1_000
+    assert area_under_roc(tested.risk, tested.failed) >= area_under_roc(by_version, tested.failed) - 0.08
+
+
+def test_expected_durations_are_about_as_good_as_each_services_median(spark, large_dir):
+    services = pd.DataFrame(ask(large_dir, "SELECT trace_id, span_id, service_name FROM timed"))
+    rows = learning.span_duration_model(spark, large_dir).toPandas().merge(services)
+    trained, tested = rows[~rows.is_test], rows[rows.is_test]
+    medians = tested.service_name.map(trained.groupby("service_name").duration_us.median()).fillna(trained.duration_us.median())
+    own, plain = ((np.log1p(guess) - np.log1p(tested.duration_us)).abs().mean() for guess in (tested.expected_us, medians))
+    assert len(tested) >= 1_000 and own <= 1.25 * plain
+
+
+def test_a_template_whose_words_are_rarer_than_its_values_stays_whole(spark, large_dir):
+    templates = learning.log_template_learning(spark, large_dir).select("template").distinct().collect()
+    assert [template for (template,) in templates if "crashed" in template] == ["<*> crashed 💥 signal <*>"]

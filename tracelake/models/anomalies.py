@@ -7,6 +7,7 @@ and duration. All three scores are in standard deviations, so they compare acros
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tracelake.functions.sql import columns, named
 from tracelake.functions.text import or_empty
@@ -24,6 +25,13 @@ _QUARTILE_RANGE = 1.349
 # No measure is taken to be steadier than this, lest a call that never varied make every small change extreme.
 MIN_SPREAD = 0.5
 
+_RARITY = "ln((1 - share) / share)"
+
+
+def _share(n: str) -> str:
+    """The share of an action's traces that make a call, smoothed so that a call never seen is rare but possible."""
+    return f"({n} + 0.5D) / (n_traces + 1)"
+
 
 def trace_calls(events: DataFrame) -> DataFrame:
     """Per trace and `call` (caller>callee, where a top span has no caller): the trace's action and the measures."""
@@ -47,13 +55,15 @@ def learn(calls: DataFrame) -> DataFrame:
     seen = checkpoint(calls.groupBy(*_CALL).agg(*columns(n="count(*)", n_first="count_if(is_first)", **quartiles)))
     # An action has at most one row per pair of services.
     per_action = "OVER (PARTITION BY trace_name)"
-    shares = seen.selectExpr("*", f"(n + 0.5D) / (sum(n_first) {per_action} + 1) AS share")
+    counted = seen.selectExpr("*", f"sum(n_first) {per_action} AS n_traces")
+    shares = counted.selectExpr("*", *named(share=_share("n")))
     usual = {f"usual_{name}": f"{name}[1]" for name in _MEASURES}
     spreads = {
         f"{name}_spread": f"greatest(({name}[2] - {name}[0]) / {_QUARTILE_RANGE}, {MIN_SPREAD})" for name in _MEASURES
     }
-    return shares.selectExpr("*", "ln((1 - share) / share) AS rarity").selectExpr(
+    return shares.selectExpr("*", *named(rarity=_RARITY)).selectExpr(
         *_CALL,
+        "n_traces",
         "share",
         "rarity",
         *named(
@@ -66,7 +76,14 @@ def learn(calls: DataFrame) -> DataFrame:
 
 
 def score(baseline: DataFrame, calls: DataFrame) -> DataFrame:
-    """Per trace of the baseline's traces: three scores, their length as `anomaly_score`, and the calls to look at."""
+    """Per trace: three scores, their length as `anomaly_score`, and the calls to look at.
+
+    A call that the baseline lacks is as rare as one that no trace of the action made. An unknown action scores 0.
+    """
+    of_action = ["n_traces", "usual_rarity", "rarity_spread"]
+    actions = baseline.groupBy("trace_name").agg(*columns(**{name: f"max({name})" for name in of_action}))
+    known = lookup(lookup(calls, baseline.drop(*of_action), _CALL), actions, ["trace_name"])
+    rated = known.withColumn("share", F.expr(f"coalesce(share, {_share('0')})")).withColumn("rarity", F.expr(_RARITY))
     excess = {name: f"({name} - usual_{name}) / {name}_spread" for name in _MEASURES}
     scores = {
         "structure_score": "greatest((sum(rarity) - max(usual_rarity)) / max(rarity_spread), 0)",
@@ -76,7 +93,7 @@ def score(baseline: DataFrame, calls: DataFrame) -> DataFrame:
         "rarest_call": "min(struct(share, call)).call",
         "slowest_call": f"max(IF(timing IS NULL, NULL, struct({excess['timing']}, call))).call",
     }
-    traces = lookup(calls, baseline, _CALL).groupBy("trace_id", "trace_name").agg(*columns(**scores, **hints))
+    traces = rated.groupBy("trace_id", "trace_name").agg(*columns(**scores, **hints))
     length = "sqrt(" + " + ".join(f"{name} * {name}" for name in scores) + ")"
     rounded = named(anomaly_score=f"round({length}, 6)", **{name: f"round({name}, 6)" for name in scores})
     return traces.selectExpr("trace_id", "trace_name", *rounded, *hints)

@@ -3,6 +3,9 @@
 Among distinct messages of equal length, the fixed words of a template recur at their position more often than any of
 its values. A message's words, most frequent first, thus form a path in a tree whose trunk is the template. Where the
 tree fans out widely the values begin. The tree is never built: its nodes are hashes, counted by aggregation.
+
+The words of a rare template can be rarer than its values, and then the tree tears it apart. Such a template shows as a
+phrase instead: words that occur in exactly the same messages.
 """
 
 from __future__ import annotations
@@ -25,10 +28,15 @@ _MESSAGE_ID = f"unhex(md5({or_empty('message')}))"
 _DRAFT_ID = "unhex(md5(to_json(draft)))"
 
 
+def _words(messages: DataFrame) -> DataFrame:
+    """One row per word of a message. A `word` is a hash that also stands for its position and the message's length."""
+    words = messages.selectExpr("message_id", "size(words) AS length", "posexplode(words) AS (pos, word)")
+    return words.selectExpr("message_id", "length", "pos", "xxhash64(length, pos, word) AS word")
+
+
 def _paths(messages: DataFrame) -> DataFrame:
     """One row per word of a message: its `step` on the message's path, its tree `node` and the node `above` that."""
-    words = messages.selectExpr("message_id", "size(words) AS length", "posexplode(words) AS (pos, word)")
-    hashed = words.selectExpr("message_id", "pos", "xxhash64(length) AS root", "xxhash64(length, pos, word) AS word")
+    hashed = _words(messages).selectExpr("*", "xxhash64(length) AS root")
     counted = lookup(hashed, hashed.groupBy("word").count(), ["word"])
     so_far = "OVER (PARTITION BY message_id ORDER BY count DESC, pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
     steps = counted.selectExpr("*", *named(step=f"row_number() {so_far}", node=f"root ^ bit_xor(word) {so_far}"))
@@ -73,18 +81,37 @@ def _widened(drafts: DataFrame) -> DataFrame:
     return candidates.groupBy("draft_id").agg(*columns(widened_at="max(struct(n_drafts, pos)).pos"))
 
 
+def _phrases(messages: DataFrame) -> DataFrame:
+    """Per message that is at least half one phrase: the phrase's size `n_phrase`, and where its messages vary widely."""
+    words = _words(messages)
+    companies = words.groupBy("word").agg(*columns(n="count(*)", company="bit_xor(xxhash64(message_id))"))
+    shared = lookup(words, companies.where(f"n > {MAX_BRANCHES}"), ["word"], "inner")
+    found = shared.groupBy("message_id", "length", "n", "company").count().where("count > 1 AND 2 * count >= length")
+    chosen = checkpoint(found.groupBy("message_id").agg(*columns(phrase="max(struct(n, company))")))
+    variety = words.join(chosen, "message_id").groupBy("phrase", "pos").agg(*columns(n_words="count(DISTINCT word)"))
+    flags = f"sort_array(collect_list(struct(pos, n_words > {MAX_BRANCHES} AS varies))).varies"
+    shapes = variety.groupBy("phrase").agg(*columns(by_phrase=flags))
+    return lookup(chosen, shapes, ["phrase"]).selectExpr("message_id", "phrase.n AS n_phrase", "by_phrase")
+
+
+def _template(is_value: str) -> str:
+    return f"array_join(transform(words, (word, pos) -> IF({is_value}[pos], '{WILDCARD}', word)), ' ')"
+
+
 def learn(logs: DataFrame) -> DataFrame:
     """Per distinct `message` of `logs`, under a `message_id`: its template and the values that fill it."""
     words = f"regexp_extract_all(message, {literal(f'[^{WHITE_SPACE}]+')}, 0)"
     distinct = logs.selectExpr(*named(message=or_empty("message"))).distinct()
-    drafts = checkpoint(_drafts(checkpoint(distinct.selectExpr(*named(message_id=_MESSAGE_ID, words=words)))))
-    is_value = "draft[pos] IS NULL OR pos <=> widened_at"
-    filled = lookup(drafts.selectExpr("*", *named(draft_id=_DRAFT_ID)), _widened(drafts), ["draft_id"]).selectExpr(
-        "message_id",
-        *named(
-            template=f"array_join(transform(words, (word, pos) -> IF({is_value}, '{WILDCARD}', word)), ' ')",
-            variables=f"filter(words, (word, pos) -> {is_value})",
-        ),
+    messages = checkpoint(distinct.selectExpr(*named(message_id=_MESSAGE_ID, words=words)))
+    drafts = checkpoint(_drafts(messages))
+    widened = lookup(drafts.selectExpr("*", *named(draft_id=_DRAFT_ID)), _widened(drafts), ["draft_id"])
+    by_tree = named(by_tree="transform(draft, (word, pos) -> word IS NULL OR pos <=> widened_at)")
+    grown = checkpoint(widened.selectExpr("message_id", "words", *by_tree, f"md5({_template('by_tree')}) AS tree_id"))
+
+    # Of the tree's template and the phrase's, a message takes the one that more messages share.
+    compared = lookup(grown, grown.groupBy("tree_id").count(), ["tree_id"]).join(_phrases(messages), "message_id", "left")
+    filled = computed_once(compared, "is_value", "IF(n_phrase > count, by_phrase, by_tree)").selectExpr(
+        "message_id", *named(template=_template("is_value"), variables="filter(words, (word, pos) -> is_value[pos])")
     )
     parts = named(template_id="md5(template)", n_variables="size(variables)", variables_json="to_json(variables)")
     return filled.selectExpr("message_id", "template", *parts)
