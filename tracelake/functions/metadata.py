@@ -82,7 +82,9 @@ def with_signal(rows: DataFrame) -> DataFrame:
 def object_text(key: str) -> str:
     """A key's object as JSON text with its members in their original order; null if it is no object."""
     path = f"IF({is_nested(key)}, {literal('$.' + key)}, {literal(f'$[{key!r}]')})"
-    return when(is_object(_key_variant(key)), f"get_json_object(metadata_json, {path})")
+    # Beyond the limits of Spark's parser there is only the parsed value, whose members are sorted.
+    found = _key_variant(key)
+    return when(is_object(found), f"coalesce(get_json_object(metadata_json, {path}), CAST({found} AS string))")
 
 
 def read_request_headers(parsed: DataFrame, **headers: str) -> DataFrame:

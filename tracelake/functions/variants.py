@@ -5,11 +5,17 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
+from pyspark.errors import PySparkValueError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import BooleanType, StructField, StructType, VariantType
+from pyspark.sql.variant_utils import VariantBuilder
 
 from tracelake.functions.sql import computed_once, literal, when
 from tracelake.functions.text import is_blank, replaced
+from tracelake.sources.json_values import TooDeepError, load, upper_levels
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
@@ -17,16 +23,55 @@ _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _NEXT_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++)*+)({_NUMBER})(?=\s*[,\]}}])'
 # A member whose number would print differently once parsed: negative zero, a fraction, an exponent or many digits.
 _RESPELLED_NUMBER = r":\s*(?:-0|-?[0-9]+[.eE]|-?[0-9]{19})"
+# A code point that Unicode keeps out of texts, for a program's own use.
+_NUMBER_MARK = "\ufdd0"
+
+# Spark's parser gives up on 1,000 digits, 1,000 levels or a string of 20 MB. No shorter text can meet any of these.
+_WITHIN_LIMITS_BYTES = 1000
+_REREAD = StructType([StructField("value", VariantType()), StructField("too_large", BooleanType())])
+
+
+class _LargeVariantBuilder(VariantBuilder):
+    """PySpark's builder, up to the size that the JVM takes. Beyond its own 16 MB, offsets need four bytes."""
+
+    def __init__(self) -> None:
+        super().__init__(size_limit=128 * 2**20)
+
+    def _get_integer_size(self, value: int) -> int:
+        return 4
+
+
+def _reread(texts: pa.Array) -> pa.Array:
+    """Python's reading of the few texts that are not null."""
+
+    def read(text: str) -> dict:
+        try:
+            value, metadata = _LargeVariantBuilder().build(upper_levels(load(text)))
+        except ValueError as refusal:
+            return {"too_large": isinstance(refusal, TooDeepError | PySparkValueError)}
+        return {"value": {"value": value, "metadata": metadata}}
+
+    distinct = texts.dictionary_encode()
+    return pa.array(map(read, distinct.dictionary.to_pylist()), to_arrow_type(_REREAD)).take(distinct.indices)
 
 
 def with_variant(
-    rows: DataFrame, name: str, text: str, *, only_if: str = "true", numbers_as_written: bool = False
+    rows: DataFrame,
+    name: str,
+    text: str,
+    *,
+    only_if: str = "true",
+    numbers_as_written: bool = False,
+    too_large: str | None = None,
 ) -> DataFrame:
     """Add column `name`: the JSON value in `text`, or null unless the whole text is exactly one well-formed value.
 
     Spark's parser stops after the first value and ignores the rest. The text is therefore parsed as the first element
     of an array whose second is the text's own hash: the hash is found in its place only if nothing was left over.
 
+    It also has limits of size, so a long text that it refuses gets a second reading in Python; no other text goes there.
+    What is too deep or long even for that is null as well, and marked in the column `too_large` if one is named.
+
     With `numbers_as_written`, numbers may turn into strings so that a version `1.10` does not become `1.1`.
     """
     body = text
@@ -36,7 +81,11 @@ def with_variant(
     seal = f"xxhash64({text})"
     sealed = when(f"{only_if} AND NOT {is_blank(text)}", f"try_parse_json(concat('[', {body}, ',', {seal}, ']'))")
     value = when(f"try_variant_get({name}, '$[1]', 'bigint') = {seal}", f"variant_get({name}, '$[0]')")
-    return computed_once(rows, name, sealed).withColumn(name, F.expr(value))
+    refused = when(f"{name} IS NULL AND octet_length({text}) > {_WITHIN_LIMITS_BYTES} AND {only_if}", body)
+    parsed = computed_once(rows, name, sealed).withColumn("_reread", F.arrow_udf(_reread, _REREAD)(F.expr(refused)))
+    if too_large:
+        parsed = parsed.withColumn(too_large, F.expr("coalesce(_reread.too_large, false)"))
+    return parsed.withColumn(name, F.expr(f"coalesce({value}, _reread.value)")).drop("_reread")
 
 
 def member(variant: str, *names: str) -> str:
@@ -87,3 +136,11 @@ def picked(variant: str, paths: Iterable[Sequence[str]], leaf_type: str) -> str:
 def filled_object_text(variant: str) -> str:
     """A non-empty object as JSON text; null for any other value."""
     return f"nullif({when(is_object(variant), f'CAST({variant} AS string)')}, '{{}}')"
+
+
+def with_numbers_restored(member_text: str, text: str, name: str) -> str:
+    """The text of member `name` of `text`, as parsed with `numbers_as_written`, with its numbers as numbers again."""
+    marked = f"try_parse_json({replaced(text, (_NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"'))})"
+    restored = replaced(f"CAST({member(marked, name)} AS string)", (f'"{_NUMBER_MARK}({_NUMBER})"', "$1"))
+    was_quoted = f"{member_text} IS NOT NULL AND {text} RLIKE {literal(_RESPELLED_NUMBER)}"
+    return f"coalesce({when(was_quoted, restored)}, {member_text})"

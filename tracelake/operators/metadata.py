@@ -61,19 +61,22 @@ def typed_columns(events: DataFrame) -> DataFrame:
 def audit(events: DataFrame) -> DataFrame:
     """One row per record and documented rule that its metadata breaks."""
     records = _described(events, "trace_id", "span_id", "event_kind")
-    parsed = with_variant(records, "metadata", "metadata_json", numbers_as_written=True)
+    parsed = with_variant(records, "metadata", "metadata_json", numbers_as_written=True, too_large="too_large")
     bodies = {"request": "http.request.body", "response": "http.response.body"}
     found = read_keys(parsed, signal=signal_key(events), method="http.method", **bodies)
     for body in bodies:
-        found = with_variant(found, f"{body}_value", body)
+        found = with_variant(found, f"{body}_value", body, too_large=f"{body}_too_large")
     problems = {
-        "not_json": "metadata IS NULL",
+        "not_json": "metadata IS NULL AND NOT too_large",
+        "too_large": " OR ".join(["too_large", *(f"{body}_too_large" for body in bodies)]),
         "not_object": f"metadata IS NOT NULL AND NOT {is_object('metadata')}",
         "unknown_signal": "signal NOT IN ('START_TRACE', 'END_TRACE')",
         "misplaced_signal": f"(signal = 'START_TRACE' AND NOT {IS_START}) OR (signal = 'END_TRACE' AND NOT {IS_END})",
         "unknown_method": f"method NOT IN ({literals(HTTP_METHODS)})",
         "body_too_large": " OR ".join(f"octet_length({body}) > {MAX_BODY_BYTES}" for body in bodies),
-        "body_not_json": " OR ".join(f"({body} IS NOT NULL AND {body}_value IS NULL)" for body in bodies),
+        "body_not_json": " OR ".join(
+            f"({body} IS NOT NULL AND {body}_value IS NULL AND NOT {body}_too_large)" for body in bodies
+        ),
     }
     listed = ", ".join(when(broken, f"'{problem}'") for problem, broken in problems.items())
     flagged = found.selectExpr("record_id", f"explode(array({listed})) AS problem", "trace_id", "span_id")

@@ -79,6 +79,7 @@ def http_posts(posts: DataFrame) -> Intake:
     # Parsing is the costly step, so it runs once; only rejected bodies are needed again.
     parsed = checkpoint(parse_bodies(posts).withColumn("body_text", F.expr(when("NOT accepted", "body_text"))))
     refusal = literal(BAD_BODY_REPLY)
+    reason = f"IF(too_large, 'Too large to read', {refusal})"
     firsts = flatten(parsed.withColumn("span_data", F.expr("get(span_data, 0)")), ["request_id", "accepted"])
     shown = {name: f"lower({name})" for name in IDS} | {name: name for name in _SHOWN_IN_REPLY}
     reply = named(
@@ -89,7 +90,7 @@ def http_posts(posts: DataFrame) -> Intake:
     return Intake(
         replies=firsts.selectExpr("request_id", *reply),
         events=publishable(flatten_lists(parsed)),
-        quarantine=parsed.where("NOT accepted").selectExpr(*posts.columns, *named(reason=refusal)),
+        quarantine=parsed.where("NOT accepted").selectExpr(*posts.columns, *named(reason=reason)),
     )
 
 

@@ -45,7 +45,10 @@ def _read(variant: str, field: Field) -> str:
         return when(f"{variant} IS NOT NULL", _read_message(variant, field))
     if field.kind not in (NUMBER, LEVEL):
         return string_value(variant)
-    number = when(matches("text", "[0-9]+"), "try_cast(text AS bigint)")
+    # A JSON number counts by its value, so 1e3 is whole. With an exponent it is a double, as for most JSON readers.
+    exact = "try_cast(text AS decimal(38, 18))"
+    is_whole = f"NOT {is_string(variant)} AND {exact} % 1 = 0 AND ({exact} > 0 OR try_cast(text AS double) = 0)"
+    number = when(f"{matches('text', '[0-9]+')} OR {is_whole}", f"try_cast({exact} AS bigint)")
     level = f"IF(text IN ({literals(LOG_LEVELS)}), text, {level_name(number)})"
     return _let("text", f"CAST({variant} AS string)", number if field.kind == NUMBER else level)
 
@@ -64,7 +67,7 @@ def _read_message(variant: str, message: Field) -> str:
 
 
 def parse_bodies(posts: DataFrame) -> DataFrame:
-    """Add `accepted` and `span_data` (an array of span messages, null unless accepted) to HTTP posts."""
+    """Add `accepted`, `too_large` and `span_data` (an array of span messages, null unless accepted) to HTTP posts."""
     tokens, payloads = ([f"_request.{name}" for name in field.spellings] for field in (AUTH_TOKEN, SPAN_DATA))
     payload = f"coalesce({', '.join(when(f'NOT {_is_absent(value)}', value) for value in payloads)})"
     listed = f"IF({_IS_BULK} AND {payload} IS NOT NULL, try_cast({payload} AS array<variant>), array({payload}))"
@@ -77,9 +80,9 @@ def parse_bodies(posts: DataFrame) -> DataFrame:
         f"_sent IS NOT NULL AND NOT array_contains(zip_with(_sent, _read, {message_fits}), false)",
     ]
 
-    bodies = with_variant(posts, "_body", "body_text")
+    bodies = with_variant(posts, "_body", "body_text", too_large="too_large")
     bodies = computed_once(bodies, "_request", _known_members("_body", [AUTH_TOKEN, SPAN_DATA]))
     bodies = computed_once(bodies, "_sent", listed)
     bodies = computed_once(bodies, "_read", f"transform(_sent, sent -> {_read('sent', SPAN_DATA)})")
     bodies = computed_once(bodies, "accepted", " AND ".join(conditions))
-    return bodies.selectExpr(*posts.columns, "accepted", *named(span_data=when("accepted", "_read")))
+    return bodies.selectExpr(*posts.columns, "accepted", "too_large", *named(span_data=when("accepted", "_read")))

@@ -1,10 +1,22 @@
-"""Tolerant access to parsed JSON inside tasks, for the readers that must descend to any depth."""
+"""JSON inside tasks, through Python's standard parser, for the readers that must descend to any depth."""
 
 from __future__ import annotations
 
 import json
+import json.scanner
+import sys
 from typing import NoReturn
 
+# Text nested deeper than this is not read, as every level costs the parser memory.
+MAX_DEPTH = 100_000
+# What lies deeper than this is left out where a value is handed back to Spark. No key that is read lies that deep.
+_HANDED_DEPTH = 100
+_MAX_DIGITS = sys.int_info.default_max_str_digits
+
+
+class TooDeepError(ValueError):
+    """The text is nested deeper than `MAX_DEPTH`. It may be well-formed."""
+
 
 class Fraction(str):
     """A JSON number with a fraction or an exponent, kept as written."""
@@ -14,15 +26,46 @@ def _refuse(constant: str) -> NoReturn:
     raise ValueError(f"{constant} is not JSON")
 
 
+def load(text: str) -> object:
+    """The value that `text` spells; a `ValueError` if it spells none."""
+    decoder = json.JSONDecoder(parse_float=Fraction, parse_constant=_refuse)
+    try:
+        return decoder.decode(text)
+    except json.JSONDecodeError:
+        raise
+    except (RecursionError, ValueError):
+        # The fast scanner is bound by the C stack, and whole numbers by a count of digits. The plain scanner is not.
+        decoder.parse_int = lambda digits: int(digits) if len(digits) < _MAX_DIGITS else Fraction(f"{digits}e0")
+        decoder.scan_once = json.scanner.py_make_scanner(decoder)
+    usual_limit = sys.getrecursionlimit()
+    sys.setrecursionlimit(usual_limit + 2 * MAX_DEPTH)
+    try:
+        return decoder.decode(text)
+    except RecursionError:
+        raise TooDeepError from None
+    finally:
+        sys.setrecursionlimit(usual_limit)
+
+
 def load_object(text: str | None) -> dict | None:
     """The object that `text` spells, or None if it is anything else."""
     try:
-        value = json.loads(text or "", parse_float=Fraction, parse_constant=_refuse)
-    except (ValueError, RecursionError):
+        value = load(text or "")
+    except ValueError:
         return None
     return value if isinstance(value, dict) else None
 
 
+def upper_levels(value: object, levels: int = _HANDED_DEPTH) -> str:
+    """A loaded value as JSON text, with the arrays and objects below `levels` emptied."""
+    if isinstance(value, dict):
+        members = (f"{json.dumps(as_text(name))}:{upper_levels(item, levels - 1)}" for name, item in value.items() if levels)
+        return f"{{{','.join(members)}}}"
+    if isinstance(value, list):
+        return f"[{','.join(upper_levels(item, levels - 1) for item in value if levels)}]"
+    return value if isinstance(value, Fraction) else json.dumps(as_text(value) if isinstance(value, str) else value)
+
+
 def as_object(value: object) -> dict:
     """An object as it is; an empty one for anything else."""
     return value if isinstance(value, dict) else {}
