@@ -12,6 +12,7 @@ from tracelake.sources import store
 from tracelake.sources.tables import MAX_BATCH_BYTES_SETTING
 
 STREAMS = [
+    streams.trace_document_stream,
     streams.trace_summary_stream,
     streams.trace_tree_stream,
     streams.trace_update_feed,
@@ -66,5 +67,5 @@ def test_a_backlog_in_limited_batches_survives_the_merging_of_parts(spark, rough
         rough_data.add_file(tmp_path, "span_events", piece)
     outputs = store.Outputs(session, str(tmp_path / "out"))
     assert_same_rows(job(session, str(tmp_path), outputs.path).toArrow(), run_sql(str(tmp_path), defining_sql(job)))
-    batches = [(part.first_batch, part.last_batch) for part in outputs.table("history").parts()]
+    batches = [(part.first_batch, part.last_batch) for part in outputs.table("lifecycles").parts()]
     assert batches == [(5, 5), (4, 4), (0, 3)]

@@ -10,6 +10,7 @@ from tracelake import cli, session
 from tracelake.plans import spans
 from tracelake.plans.definitions import all_jobs
 from tracelake.sources.store import Table
+from tracelake.sources.tables import read_events
 
 
 def test_a_sessions_own_settings_are_kept(spark):
@@ -18,6 +19,15 @@ def test_a_sessions_own_settings_are_kept(spark):
     assert session.prepare(own).conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
 
 
+def test_only_jobs_change_a_sessions_settings(spark, rough_dir):
+    own = spark.newSession()
+    before = own.conf.getAll
+    read_events(own, rough_dir)
+    assert own.conf.getAll == before
+    spans.span_lifecycle(own, rough_dir)
+    assert own.conf.getAll == before | session.DEFAULT_SETTINGS
+
+
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
     named = SimpleNamespace(
         conf={session.SHARED_DIR_SETTING: "hdfs://cluster/shared/"}, sparkContext=spark.sparkContext

@@ -6,6 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.compare import assert_same_rows, run_sql
+from tests.rough_data import add_file
+from tracelake.functions.periods import MAX_RANGES, Periods
+from tracelake.functions.times import DAY
 from tracelake.plans import storage
 from tracelake.plans.definitions import defining_sql
 from tracelake.plans.storage import loads
@@ -68,35 +71,60 @@ def test_replacing_a_scope_writes_only_the_difference(outputs, rows):
     table.upsert(rows(same=1, changed=1, gone=1, outside=1), 0)
     table.replace(rows(same=1, changed=2, new=1), Scope(rows(same=0, changed=0, gone=0, new=0).select("key")), 1)
     assert content(table) == [("changed", 2), ("new", 1), ("outside", 1), ("same", 1)]
-    assert sorted(row.key for row in table.changes(1).collect()) == ["changed", "gone", "new"]
+    assert sorted(table.changes(1).collect()) == [("changed", 1, -1), ("changed", 2, 1), ("gone", 1, -1), ("new", 1, 1)]
 
 
-def test_parts_are_merged_without_changing_the_content(outputs, rows, monkeypatch):
+def test_only_compaction_merges_parts_and_it_survives_a_replay(outputs, rows, monkeypatch):
     monkeypatch.setattr(store, "MERGE_EVERY", 2)
     table = outputs.keyed("t", ["key"])
     for batch in (0, 1, 2, 3, 4, 4):
         table.upsert(rows(latest=batch, **{f"k{batch % 3}": batch}), batch, delete_if="key = 'k0' AND value = 3")
+        assert len(table.parts()) > batch or table.superseded()
+        if batch == 4:
+            table.compact()
     assert [(part.first_batch, part.last_batch) for part in table.parts()] == [(4, 4), (0, 3)]
     assert content(table) == [("k1", 4), ("k2", 2), ("latest", 4)]
     assert content(table, before=4) == [("k1", 1), ("k2", 2), ("latest", 3)]
 
 
-def test_a_scoped_read_of_a_large_table_opens_only_files_with_its_groups(outputs, rows, monkeypatch):
-    monkeypatch.setattr(store, "SMALL_INPUT_BYTES", 0)
-    table = outputs.table("t").write(rows(a=1, b=1)).write(rows(c=1), 1)
-    found = table.read(Scope(rows(a=0).select("key")))
-    assert found.collect() == [("a", 1)]
-    assert "file_path" in found._jdf.queryExecution().executedPlan().toString()
-    assert content(table, scope=Scope(rows(z=0).select("key"))) == []
+def test_a_scoped_read_opens_only_the_days_of_its_periods(outputs, rows):
+    outputs.table("t", time="value").write(rows(a=-1, b=DAY)).write(rows(a=DAY + 1, b=DAY + 1, c=DAY + 9, d=5 * DAY), 1)
+    table = outputs.table("t", time="value")
+    found = table.read(Scope(rows(a=0, c=0).select("key"), Periods([(DAY, DAY + 5)])))
+    assert found.collect() == [("a", DAY + 1)] and {path.split("/")[-2] for path in found.inputFiles()} == {"day_no=1"}
+    assert content(table, scope=Scope(rows(a=0).select("key"), Periods())) == [] and len(content(table)) == 6
 
 
-def test_days_may_be_loaded_in_any_order_and_a_restart_loads_the_rest(spark, outputs, rough_dir):
-    events, table = read_events(spark, rough_dir), outputs.keyed("spans", SPAN)
-    for day in (12, 10):
-        loads.load_day(events, date(2025, 3, day), table)
-    assert loads.pending_days(events, table) == [date(2025, 3, day) for day in (11, 12, 13)]
-    expected = run_sql(rough_dir, defining_sql(storage.span_table_upsert))
-    assert_same_rows(storage.span_table_upsert(spark, rough_dir, outputs.path).toArrow(), expected)
+def test_a_table_by_time_can_be_read_again_while_it_is_empty(outputs, rows):
+    outputs.keyed("t", ["key"], "value").upsert(rows(a=1).where("false"), 0)
+    assert content(outputs.keyed("t", ["key"], "value")) == []
+
+
+def test_periods_merge_and_stay_few_without_losing_any_time():
+    assert Periods([(5, 9), (0, 20), (21, 22), (30, 31)]).ranges == [(0, 22), (30, 31)]
+    many = Periods((no * no * 10, no * no * 10) for no in range(100)).ranges
+    assert len(many) == MAX_RANGES and all(any(a <= no * no * 10 <= b for a, b in many) for no in range(100))
+
+
+def test_a_write_replaces_all_rows_of_its_groups(outputs, rows):
+    table = outputs.grouped("t", ["value"]).write(rows(a=1, b=1, c=2)).write(rows(d=1), 1)
+    assert content(table) == [("c", 2), ("d", 1)]
+
+
+def test_late_rows_of_a_loaded_day_are_merged_and_a_rerun_changes_nothing(spark, outputs, rough_tables, tmp_path):
+    first_day = [row for row in rough_tables["span_events"] if row["received_at"].day == 10]
+    others, table = [row for row in rough_tables["span_events"] if row not in first_day], outputs.keyed("spans", SPAN)
+    add_file(tmp_path, "span_events", others + first_day[::2])
+    # As after a stop between a day's merge and its record, and out of order.
+    loads.load_day(read_events(spark, str(tmp_path)), date(2025, 3, 12), table)
+    storage.span_table_upsert(spark, str(tmp_path), outputs.path)
+    n_loads = table.next_batch()
+
+    add_file(tmp_path, "span_events", first_day[1::2])
+    for _ in range(2):
+        result = storage.span_table_upsert(spark, str(tmp_path), outputs.path)
+        assert table.next_batch() == n_loads + 1
+    assert_same_rows(result.toArrow(), run_sql(str(tmp_path), defining_sql(storage.span_table_upsert)))
 
 
 def test_feeds_may_be_loaded_in_any_order_and_again(spark, outputs, rough_dir):

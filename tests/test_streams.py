@@ -4,7 +4,9 @@ import json
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import rough_data
@@ -12,7 +14,7 @@ from tests.compare import ask, assert_same_rows, run_sql
 from tests.rough_data import UNDECODABLE, WITHOUT_EVENT, add_file, event
 from tracelake.functions.times import MINUTE
 from tracelake.operators.timelines import on_client_clock
-from tracelake.plans import storage, streams
+from tracelake.plans import storage, streams, trees
 from tracelake.plans.definitions import defining_sql
 from tracelake.schema import EVENT
 from tracelake.sources.store import Outputs
@@ -21,6 +23,7 @@ from tracelake.streaming import aggregates, relays, views
 from tracelake.streaming.job import Live
 from tracelake.streaming.topology import Topology
 
+START = rough_data.micros(rough_data.FIRST_DAY)
 OUTPUT_SIZES = """
     SELECT count(*) AS debug_json, count(*) FILTER (is_bound) AS start_stop, count(*) FILTER (NOT is_bound) AS log,
         count(*) FILTER (regexp_matches(metadata_json, '\\S')) AS metadata, (SELECT count(*) FROM spans) AS lifecycle,
@@ -42,9 +45,15 @@ def test_the_topology_resumes_and_rebuilds_from_wiped_state(spark, folders, roug
     assert dict(sizes.collect()) == expected
 
     topology = Topology(Outputs(spark, folders[1]))
-    for view, twin in [(topology.span_logs, streams.span_log_stream), (topology.summary, streams.trace_summary_stream)]:
+    twins = {
+        streams.span_log_stream: topology.event_lists(),
+        streams.trace_tree_stream: topology.assembled.tree.read().where("depth IS NOT NULL"),
+        streams.trace_summary_stream: topology.summary.read(),
+    }
+    for twin, stored in twins.items():
         rows = run_sql(rough_dir, defining_sql(twin))
-        assert_same_rows(view.table.read().select(rows.column_names).toArrow(), rows)
+        assert_same_rows(stored.select(rows.column_names).toArrow(), rows)
+    assert_same_rows(topology.documents.read().toArrow(), trees.trace_document_export(spark, rough_dir).toArrow())
 
     published = []
     rebuilt = Topology(topology.outputs, lambda messages: published.extend(messages.collect()))
@@ -80,14 +89,27 @@ def test_a_live_stream_takes_up_new_files_and_stops_on_request(spark, folders):
     assert not spark.streams.active
 
 
-def test_closed_sessions_are_emitted_once_and_later_events_dropped(spark, folders):
+def test_closed_open_and_late_together_are_the_whole_input(spark, folders):
     def run(*minutes):
         add_file(folders[0], "span_events", [event("a", "LOG", record_id=at, after_us=at * MINUTE) for at in minutes])
-        sessions = streams.closed_span_sessions(spark, *folders).orderBy("first_seen_us").collect()
-        return [(row.last_seen_us - row.first_seen_us) // MINUTE for row in sessions]
-
-    assert run(0, 5, 30) == [5]
-    assert run(7, 33, 60) == [5, 3]
+        sessions = streams.closed_span_sessions(spark, *folders, lateness="12 minutes").collect()
+        bounds = ((row.first_seen_us, row.last_seen_us, row.is_closed) for row in sessions)
+        return sorted(((first - START) // MINUTE, (last - START) // MINUTE, closed) for first, last, closed in bounds)
+
+    assert run(0, 5, 30) == [(0, 5, True), (30, 30, False)]
+    assert run(7, 17, 19, 33, 60) == [(0, 5, True), (19, 19, True), (30, 33, True), (60, 60, False)]
+    outputs = Outputs(spark, folders[1])
+    assert sorted(row.record_id for row in outputs.table("late").read().collect()) == [7, 17]
+    assert outputs.table("lifecycles").read().count() == 3
+
+
+def test_a_windows_logs_are_stored_in_order_however_sparse_their_ids(splitting, folders):
+    ids = [100_000 * no for no in (7, 2, 12, 4, 11, 1, 3, 5, 6, 10, 8, 9)]
+    add_file(folders[0], "span_events", rough_data.written(*(event("a", "LOG", event_id) for event_id in ids)))
+    streams.log_hopping_windows(splitting, *folders)
+    files = sorted(Path(folders[1], "windowed_logs").rglob("*.parquet"))
+    stored = [(row["window_start_us"], row["event_id"]) for file in files for row in pq.read_table(file).to_pylist()]
+    assert len(files) > 1 and len(stored) == 5 * len(ids) and stored == sorted(stored)
 
 
 def test_log_windows_with_a_retention_drop_what_comes_after_it(spark, folders):

@@ -2,10 +2,11 @@
 
 import json
 from collections import Counter
+from pathlib import Path
 
-from tests.rough_data import FIRST_DAY, UNDECODABLE, WITHOUT_EVENT
+from tests.rough_data import FIRST_DAY, UNDECODABLE, WITHOUT_EVENT, encode
 from tracelake.plans import ingest, streams
-from tracelake.schema import TABLES
+from tracelake.schema import LOG_LEVELS, TABLES
 from tracelake.sources import kafka
 from tracelake.sources.store import Outputs
 
@@ -38,6 +39,32 @@ def test_decoding_returns_the_encoded_events_and_quarantines_the_rest(spark, rou
     assert Counter(quarantine["payload"].to_pylist()) == Counter(UNDECODABLE)
 
 
+def as_payload(row):
+    """The canonical bytes: fields in rising order, defaults left out, empty metadata kept."""
+    own = {name: row[name] or None for name in row} | {"metadata_json": row["metadata_json"]}
+    level = LOG_LEVELS.index(row["log_level"]) if row["log_level"] in LOG_LEVELS else row["log_level"] and 5
+    event = {
+        "START": {3: {1: own["event_id"], 3: own["metadata_json"]}},
+        "END": {4: {1: own["event_id"], 3: own["metadata_json"]}},
+        "LOG": {5: {1: own["event_id"], 2: level or None, 3: own["message"], 5: own["metadata_json"]}},
+    }[row["event_kind"]]
+    origin = {6: own["timestamp_us"], 7: own["service_name"], 8: own["event_location"], 9: own["parent_span_id"]}
+    return encode({1: {1: own["trace_id"], 2: own["trace_name"]}, 2: own["span_id"]} | event | origin | {10000: own["ref_number"]})
+
+
+def test_encoded_records_are_canonical_and_decode_to_their_events(spark, rough_dir, rough_tables, tmp_path):
+    for _ in range(2):
+        rows = ingest.topic_encode(spark, rough_dir, str(tmp_path)).collect()
+    keyed = {row["record_id"]: ("{trace_id}_{span_id}_{event_id}".format(**row), row) for row in rough_tables["span_events"]}
+    assert sorted(rows) == sorted((no, key, ord(key[0]) % 4, as_payload(row).hex()) for no, (key, row) in keyed.items())
+
+    (stored,) = Outputs(spark, str(tmp_path)).table("topic_records").parts()
+    assert len(list(Path(stored.path).glob("partition_no=*"))) == 4
+    (tmp_path / "topic_records.parquet").symlink_to(stored.path)
+    decoded = ingest.topic_decode(spark, str(tmp_path)).toArrow().to_pylist()
+    assert {row["record_id"]: row for row in decoded} == {no: as_decoded(row) for no, (_, row) in keyed.items()}
+
+
 def as_message(row):
     def without_defaults(**members):
         return {name: str(value) for name, value in members.items() if value}

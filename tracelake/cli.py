@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tracelake.plans.definitions import Job, all_jobs
-from tracelake.session import scratch_space
+from tracelake.session import DEDICATED_SETTINGS, scratch_space
 from tracelake.sources.store import Table
 from tracelake.streaming.job import Live
 
@@ -31,6 +31,8 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
             )
         elif name in _FOLDERS:
             parser.add_argument(flag, required=name != "state_dir", help=_FOLDERS[name])
+        elif isinstance(parameter.default, bool):
+            parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
         else:
             parser.add_argument(
                 flag, type=type(parameter.default), default=parameter.default, help="default: %(default)s"
@@ -52,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job."""
     arguments = vars(_parser().parse_args(argv))
     job, save = arguments.pop("job"), arguments.pop("save")
-    spark = SparkSession.builder.appName(f"tracelake {job.__name__}").getOrCreate()
+    spark = SparkSession.builder.appName(f"tracelake {job.__name__}").config(map=DEDICATED_SETTINGS).getOrCreate()
     if live := arguments.get("live"):
         for request in (signal.SIGINT, signal.SIGTERM):
             signal.signal(request, lambda *_: live.stop.set())

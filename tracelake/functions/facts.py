@@ -16,7 +16,10 @@ from tracelake.functions.sql import columns, named, record, when
 
 @dataclass(frozen=True)
 class Fact:
-    """The `min`, `max` or `sum` of `value`; or, given `by`, the non-null `value` with the least or greatest `by`."""
+    """The `min`, `max` or `sum` of `value`; or, given `by`, the non-null `value` with the least or greatest `by`.
+
+    The `union` of an array `value` is its distinct elements in order, and is meant for small vocabularies like services.
+    """
 
     how: str
     value: str
@@ -26,7 +29,7 @@ class Fact:
     def sql(self) -> str:
         """The aggregate over all of a group's rows at once."""
         if self.by is None:
-            return f"{self.how}({self.value})"
+            return self.merged(self.value)
         return f"{self.how}_by({self.value}, {when(f'{self.value} IS NOT NULL', self.by)})"
 
     @property
@@ -36,6 +39,12 @@ class Fact:
             return self
         return Fact(self.how, when(f"{self.value} IS NOT NULL", record(place=self.by, value=self.value)))
 
+    def merged(self, piece: str) -> str:
+        """The aggregate from pieces to a larger piece."""
+        if self.how == "union":
+            return f"sort_array(array_compact(array_distinct(flatten(collect_set({piece})))))"
+        return f"{self.how}({piece})"
+
     def read(self, piece: str) -> str:
         """The value inside a piece."""
         return piece if self.by is None else f"{piece}.value"
@@ -59,9 +68,19 @@ def any_row(condition: str) -> Fact:
     return Fact("max", f"coalesce({condition}, false)")
 
 
+def count(condition: str) -> Fact:
+    """How many rows satisfy `condition`."""
+    return Fact("sum", f"IF({condition}, 1L, 0L)")
+
+
+def aggregates(facts: Facts) -> dict[str, str]:
+    """The SQL of `values`, by name."""
+    return {name: fact.sql for name, fact in facts.items()}
+
+
 def values(facts: Facts) -> list[Column]:
     """Aggregates from rows straight to values."""
-    return columns(**{name: fact.sql for name, fact in facts.items()})
+    return columns(**aggregates(facts))
 
 
 def pieces(facts: Facts) -> list[Column]:
@@ -69,14 +88,19 @@ def pieces(facts: Facts) -> list[Column]:
     return columns(**{name: fact.piece.sql for name, fact in facts.items()})
 
 
+def as_pieces(facts: Facts, only_if: str = "true") -> list[str]:
+    """Projections from one row to its own pieces."""
+    return named(**{name: when(only_if, fact.piece.value) for name, fact in facts.items()})
+
+
 def merged_pieces(facts: Facts) -> list[Column]:
     """Aggregates from pieces to a larger piece."""
-    return columns(**{name: f"{fact.how}({name})" for name, fact in facts.items()})
+    return columns(**{name: fact.merged(name) for name, fact in facts.items()})
 
 
 def merged_values(facts: Facts) -> list[Column]:
     """Aggregates from pieces to values."""
-    return columns(**{name: fact.read(f"{fact.how}({name})") for name, fact in facts.items()})
+    return columns(**{name: fact.read(fact.merged(name)) for name, fact in facts.items()})
 
 
 def read_pieces(facts: Facts) -> list[str]:

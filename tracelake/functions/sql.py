@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +44,11 @@ def each_of(*records: str) -> str:
     return f"inline(array({', '.join(records)}))"
 
 
+def stacked(*parts: DataFrame) -> DataFrame:
+    """The rows of all `parts`, with null in the columns that a part lacks."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
+
+
 def computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
     """Add a costly column through a generator, which keeps Catalyst from copying it into every later filter."""
     return rows.selectExpr("*", f"explode(array({expression})) AS {name}")

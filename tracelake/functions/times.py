@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
@@ -28,3 +31,9 @@ def interval(micros: int) -> str:
 def wide_sum(micros: str) -> str:
     """Aggregate: a sum of durations, 0 if none, that cannot overflow; one wrong clock makes a span last decades."""
     return f"coalesce(sum(CAST({micros} AS decimal(38, 0))), 0)"
+
+
+def with_plain_total(rows: DataFrame) -> DataFrame:
+    """`rows` with the `wide_sum` in `total_us` as a bigint. One that does not fit stops the job and says why."""
+    complaint = "'a total of ' || total_us || ' microseconds exceeds a bigint; look for spans with wrong clocks'"
+    return rows.withColumn("total_us", F.expr(f"coalesce(try_cast(total_us AS bigint), raise_error({complaint}))"))

@@ -28,11 +28,7 @@ def call_paths(events: DataFrame) -> DataFrame:
     span_rows = timed_spans(events, "parent_span_id", "service_name").drop(*TIMES)
     paths = per_trace(span_rows, lambda forest, rows: forest.fold_paths(rows, steps=step))
     return paths.groupBy(*columns(call_path="substr(steps, 2)")).agg(
-        *columns(
-            n_spans="count(*)",
-            n_traces="count(DISTINCT trace_id)",
-            total_us=f"try_cast({wide_sum('duration_us')} AS bigint)",
-        )
+        *columns(n_spans="count(*)", n_traces="count(DISTINCT trace_id)", total_us=wide_sum("duration_us"))
     )
 
 

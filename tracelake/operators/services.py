@@ -111,9 +111,7 @@ def health(events: DataFrame) -> DataFrame:
         *columns(**counts, total_us=wide_sum("duration_us"), max_us="max(duration_us)")
     )
     periods = [record(grain=f"'{name}'", period_start_us=floor_to("minute_us", us)) for name, us in GRAINS.items()]
-    totals = columns(
-        **{name: f"sum({name})" for name in counts}, total_us="try_cast(sum(total_us) AS bigint)", max_us="max(max_us)"
-    )
+    totals = columns(**{name: f"sum({name})" for name in (*counts, "total_us")}, max_us="max(max_us)")
     placed = minutes.selectExpr("*", each_of(*periods))
     return placed.groupBy("service_name", "grain", "period_start_us").agg(*totals)
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.functions.facts import Facts, merged_pieces, merged_values, pieces
+from tracelake.functions.facts import Facts, merged_pieces, pieces, read_pieces
 from tracelake.functions.sql import columns
 from tracelake.functions.times import floor_to
 
@@ -27,12 +27,21 @@ def merge_slots(slotted: DataFrame, keys: Sequence[str], facts: Facts) -> DataFr
     return slotted.groupBy(*keys, "slot_us").agg(*_bounds(), *merged_pieces(facts))
 
 
-def sessions(slotted: DataFrame, keys: Sequence[str], gap: int, facts: Facts) -> DataFrame:
-    """Per key and session: `first_seen_us`, `last_seen_us` and each fact. A pause of exactly `gap` does not cut."""
+def session_pieces(slotted: DataFrame, keys: Sequence[str], gap: int, facts: Facts) -> DataFrame:
+    """Per key and session: `first_seen_us`, `last_seen_us` and a piece of each fact. Sessions merge as slots do.
+
+    A pause of exactly `gap` does not cut.
+    """
     seconds = f"CAST(last_seen_us - first_seen_us + {gap} AS decimal(18, 0)) * 0.000001"
     timed = slotted.selectExpr("*", "timestamp_micros(first_seen_us) AS _opened")
     session = F.session_window("_opened", F.expr(f"make_interval(0, 0, 0, 0, 0, 0, {seconds})"))
-    return timed.groupBy(*keys, session).agg(*_bounds(), *merged_values(facts)).drop("session_window")
+    return timed.groupBy(*keys, session).agg(*_bounds(), *merged_pieces(facts)).drop("session_window")
+
+
+def sessions(slotted: DataFrame, keys: Sequence[str], gap: int, facts: Facts) -> DataFrame:
+    """`session_pieces` with the facts' values."""
+    merged = session_pieces(slotted, keys, gap, facts)
+    return merged.selectExpr(*keys, "first_seen_us", "last_seen_us", *read_pieces(facts))
 
 
 def _bounds() -> list:

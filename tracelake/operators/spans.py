@@ -21,7 +21,7 @@ from tracelake.functions.events import (
     OPENS_TRACE,
     client_time,
 )
-from tracelake.functions.facts import Fact, Facts, any_row, first, merged_pieces, merged_values, pieces, values
+from tracelake.functions.facts import Fact, Facts, any_row, count, first, merged_values, pieces, values
 from tracelake.functions.metadata import with_signal
 from tracelake.functions.sql import columns, named, when
 from tracelake.functions.text import non_blank
@@ -55,11 +55,22 @@ TIMES = ("start_time", "end_time")
 
 DURATION = when("end_time >= start_time", "end_time - start_time")
 
-_N_START, _N_STOP = f"count_if({IS_START})", f"count_if({IS_END})"
-_BY_LEVEL = {f"n_{level.lower()}": f"count_if({IS_LOG} AND {LEVEL} = '{level}')" for level in LOG_LEVELS}
-# A span that never started, or whose starts and ends do not pair up, is charged one error.
-_UNMATCHED = f"IF({_N_START} = 0 OR {_N_START} <> {_N_STOP}, 1, 0)"
-COUNTERS = {"n_start": _N_START, "n_stop": _N_STOP, **_BY_LEVEL, "n_error": f"{_BY_LEVEL['n_error']} + {_UNMATCHED}"}
+LEVEL_COUNTS = {
+    "n_start": count(IS_START),
+    "n_stop": count(IS_END),
+    **{f"n_{level.lower()}": count(f"{IS_LOG} AND {LEVEL} = '{level}'") for level in LOG_LEVELS},
+}
+
+
+def charged_errors(n_error: str = "n_error", n_start: str = "n_start", n_stop: str = "n_stop") -> str:
+    """A span's errors, and one more if it never started or its starts and ends do not pair up."""
+    return f"{n_error} + IF({n_start} = 0 OR {n_start} <> {n_stop}, 1, 0)"
+
+
+COUNTERS = {name: fact.sql for name, fact in LEVEL_COUNTS.items()}
+COUNTERS["n_error"] = charged_errors(COUNTERS["n_error"], COUNTERS["n_start"], COUNTERS["n_stop"])
+# These two need the events' `signal`.
+SIGNAL_COUNTERS = {"n_start_trace": f"count_if({OPENS_TRACE})", "n_end_trace": f"count_if({CLOSES_TRACE})"}
 
 
 def facts(*names: str) -> dict[str, Fact]:
@@ -90,11 +101,6 @@ def counted_pieces(events: DataFrame, *names: str) -> DataFrame:
     return events.groupBy(*SPAN, *columns(word="shiftright(event_id, 6)")).agg(*pieces(facts(*names)), *marks)
 
 
-def merge_counted(words: DataFrame, *names: str) -> DataFrame:
-    """The `counted_pieces` of several batches as those of one."""
-    return words.groupBy(*SPAN, "word").agg(*merged_pieces(facts(*names)), *columns(marks="bit_or(marks)"))
-
-
 def counted_spans(words: DataFrame, *names: str) -> DataFrame:
     """One row per span of `counted_pieces`: the named facts, and `n_events`, its number of distinct event ids."""
     return words.groupBy(*SPAN).agg(*merged_values(facts(*names)), *columns(n_events="sum(bit_count(marks))"))
@@ -126,7 +132,7 @@ def lifecycles(events: DataFrame) -> DataFrame:
 
 def counters(events: DataFrame) -> DataFrame:
     """Per reporting span: its events by level, and its signals that the trace starts or ends."""
-    measures = COUNTERS | {"n_start_trace": f"count_if({OPENS_TRACE})", "n_end_trace": f"count_if({CLOSES_TRACE})"}
+    measures = COUNTERS | SIGNAL_COUNTERS
     current = ["event_kind", "log_level", "signal"]
     counted = spans_of_current_events(with_signal(events), facts("reports"), current, **measures)
     return counted.where("reports").select("trace_id", "span_id", *measures)

@@ -1,26 +1,23 @@
-"""Spans and traces along the collector's clock: sessions, sliding windows and running totals.
+"""Spans and traces along the collector's clock: sessions, sliding windows and time joins.
 
 Each result comes as a chain of steps. The first condenses events into pieces that may be produced batch by batch and
-simply put together; the later ones need all pieces of a span or a trace. Streams store the result of every step.
+simply put together; the later ones need the pieces that lie near in time. Streams store the result of every step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.functions.events import IS_END, IS_FAILURE, IS_LOG, IS_START, IS_START_OR_END
-from tracelake.functions.facts import Fact, merged_values, pieces
-from tracelake.functions.metadata import with_signal
+from tracelake.functions.events import IS_FAILURE, IS_LOG, IS_START_OR_END
+from tracelake.functions.facts import merged_values, pieces
 from tracelake.functions.sql import columns, each_of, named, record, when
 from tracelake.functions.text import is_blank
 from tracelake.functions.times import MINUTE, RECEIVED_US, SECOND, floor_to, interval
 from tracelake.operators.ordered import before, running
-from tracelake.operators.sessions import merge_slots, sessions, slots
+from tracelake.operators.sessions import slots
 from tracelake.operators.spans import LIFECYCLE, TIMES, facts
-from tracelake.schema import EVENT, SPAN, TRACE
+from tracelake.schema import EVENT, SPAN
 from tracelake.skew import lookup
 
 # The session gap, the window length and the join distance are all the same five minutes.
@@ -28,6 +25,9 @@ WINDOW = 5 * MINUTE
 HOP = MINUTE
 COMMIT_INTERVAL = 10 * SECOND
 
+# Starts and ends form sessions of their own, and so do logs.
+SIDE = (*SPAN, "is_log")
+
 # A burst: at least this many errors in a window, and over this many times the mean of that many windows before it.
 BURST_MIN_ERRORS = 3
 BURST_FACTOR = 3
@@ -45,50 +45,49 @@ def in_hopping_windows(rows: DataFrame, time: str) -> DataFrame:
 
 
 def lifecycle_slots(events: DataFrame) -> DataFrame:
-    """The pieces of `lifecycle_sessions`."""
+    """The pieces of each span's lifecycle sessions."""
     return slots(events, SPAN, RECEIVED_US, WINDOW, facts(*LIFECYCLE))
 
 
-def lifecycle_sessions(slotted: DataFrame) -> DataFrame:
-    """One lifecycle record per span and session."""
-    records = sessions(slotted, SPAN, WINDOW, facts(*LIFECYCLE))
-    return records.selectExpr("trace_id", "span_id", "first_seen_us", "last_seen_us", *LIFECYCLE)
-
-
 def event_slots(events: DataFrame) -> DataFrame:
-    """The pieces of `paired_sessions`."""
+    """The pieces of the sessions of each `SIDE`, event by event."""
     sided = events.where(f"{IS_START_OR_END} OR {IS_LOG}").selectExpr("*", *named(is_log=IS_LOG))
     return slots(sided, [*EVENT, "is_log"], RECEIVED_US, WINDOW, facts(*TIMES))
 
 
-def paired_sessions(slotted: DataFrame) -> DataFrame:
-    """Each start/end session of a span with each of its log sessions that was last updated within five minutes.
+def close_sessions(side_sessions: DataFrame) -> DataFrame:
+    """Each start/end session of a span, as `lifecycle`, with each log session last updated within five minutes, as `logs`.
 
     Sessions of one side end over five minutes apart, so each has at most two partners.
     """
-    side, times = [*SPAN, "is_log"], facts(*TIMES)
-    runs = sessions(merge_slots(slotted, side, times), side, WINDOW, times)
-    last_slot = floor_to("last_seen_us", WINDOW)
-    covered = f"sequence({floor_to('first_seen_us', WINDOW)}, {last_slot}, {WINDOW}L)"
-    marked_slots = f"transform({covered}, slot -> {record(is_log='is_log', slot_us='slot')})"
-    lifecycles = runs.where("NOT is_log").selectExpr(
-        *SPAN,
-        *TIMES,
-        *named(
-            lifecycle_seen_us="last_seen_us",
-            lifecycle_slots=marked_slots,
-            near=f"explode(sequence({last_slot} - {WINDOW}, {last_slot} + {WINDOW}, {WINDOW}L))",
-        ),
-    )
-    logs = runs.where("is_log").selectExpr(
-        *SPAN, *named(logs_seen_us="last_seen_us", log_slots=marked_slots, near=last_slot)
+    session, last_slot = f"struct({', '.join(side_sessions.drop(*SPAN).columns)})", floor_to("last_seen_us", WINDOW)
+    near = f"explode(sequence({last_slot} - {WINDOW}, {last_slot} + {WINDOW}, {WINDOW}L))"
+    lifecycles = side_sessions.where("NOT is_log").selectExpr(
+        *SPAN, *named(lifecycle=session, lifecycle_seen_us="last_seen_us", near=near)
     )
-    pair = ["trace_id", "span_id", "lifecycle_seen_us", "logs_seen_us", *TIMES]
-    pairs = lifecycles.join(logs, [*SPAN, "near"]).where(f"abs(lifecycle_seen_us - logs_seen_us) <= {WINDOW}")
-    pair_slots = pairs.selectExpr(*pair, "inline(concat(lifecycle_slots, log_slots))")
-    members = lookup(slotted.select(*side, "slot_us", "event_id"), pair_slots, [*side, "slot_us"], "inner")
-    distinct_events = members.groupBy(*pair, "event_id").agg(*columns(is_log="max(is_log)"))
-    return distinct_events.groupBy(*pair).agg(*columns(n_logs="count_if(is_log)", n_events="count(*)"))
+    logs = side_sessions.where("is_log").selectExpr(*SPAN, *named(logs=session, logs_seen_us="last_seen_us", near=last_slot))
+    return lifecycles.join(logs, [*SPAN, "near"]).where(f"abs(lifecycle_seen_us - logs_seen_us) <= {WINDOW}").drop("near")
+
+
+_PAIR = ("trace_id", "span_id", "lifecycle_seen_us", "logs_seen_us", *TIMES)
+
+
+def paired_slots(side_sessions: DataFrame) -> DataFrame:
+    """Each pair of `close_sessions` once for every slot of either session."""
+
+    def covered(session: str) -> str:
+        first, last = (floor_to(f"{session}.{bound}_seen_us", WINDOW) for bound in ("first", "last"))
+        return f"transform(sequence({first}, {last}, {WINDOW}L), slot -> {record(is_log=f'{session}.is_log', slot_us='slot')})"
+
+    pairs = close_sessions(side_sessions).select("*", *(f"lifecycle.{name}" for name in TIMES))
+    return pairs.selectExpr(*_PAIR, f"inline(concat({covered('lifecycle')}, {covered('logs')}))")
+
+
+def count_paired_events(paired: DataFrame, slotted: DataFrame) -> DataFrame:
+    """Each pair of `paired_slots` with its distinct logs and events among the `event_slots`."""
+    members = lookup(slotted.select(*SIDE, "slot_us", "event_id"), paired, [*SIDE, "slot_us"], "inner")
+    distinct_events = members.groupBy(*_PAIR, "event_id").agg(*columns(is_log="max(is_log)"))
+    return distinct_events.groupBy(*_PAIR).agg(*columns(n_logs="count_if(is_log)", n_events="count(*)"))
 
 
 def arrivals(events: DataFrame) -> DataFrame:
@@ -163,86 +162,6 @@ def footprints(minutes: DataFrame) -> DataFrame:
     )
 
 
-def event_commits(events: DataFrame) -> DataFrame:
-    """The pieces of `span_changes`: each event with the end of the commit interval in which it arrived."""
-    commit = f"{floor_to(RECEIVED_US, COMMIT_INTERVAL)} + {COMMIT_INTERVAL}"
-    return events.selectExpr(*EVENT, "event_kind", *named(commit_us=commit))
-
-
-_RUNNING_TOTALS = ("n_spans", "n_events", "n_open_spans")
-
-
-def _summed_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    sums = columns(**{name: f"coalesce(sum({name}), 0)" for name in _RUNNING_TOTALS})
-    return changes.groupBy(*keys, "commit_us").agg(*sums)
-
-
-def span_changes(commits: DataFrame) -> DataFrame:
-    """Per span and commit with rows: by how much it changes its trace's spans, events and open spans."""
-    new_events = commits.groupBy(*EVENT).agg(*columns(commit_us="min(commit_us)", n_events="1")).drop("event_id")
-    firsts = {"appeared": "true", "started": IS_START, "ended": IS_END}
-    span_rows = commits.groupBy(*SPAN).agg(
-        *columns(**{name: f"min({when(kind, 'commit_us')})" for name, kind in firsts.items()})
-    )
-    # A span whose end came first closes in the commit in which it opens.
-    closed = "CASE WHEN ended > started THEN ended WHEN ended <= started THEN started END"
-    turns = each_of(
-        record(commit_us="appeared", n_spans="1", n_open_spans="0"),
-        record(commit_us="started", n_spans="0", n_open_spans="1"),
-        record(commit_us=closed, n_spans="0", n_open_spans="-1"),
-    )
-    changes = commits.select(*SPAN, "commit_us")
-    for more in (new_events, span_rows.selectExpr(*SPAN, turns).where("commit_us IS NOT NULL")):
-        changes = changes.unionByName(more, allowMissingColumns=True)
-    return _summed_changes(changes, SPAN)
-
-
-def trace_changes(changes: DataFrame) -> DataFrame:
-    """`span_changes`, summed per trace and commit."""
-    return _summed_changes(changes, TRACE)
-
-
-def trace_versions(steps: DataFrame) -> DataFrame:
-    """Per trace and commit of `trace_changes`: its running totals of spans, events and open spans."""
-    added = {"version_no": "1L"} | {name: name for name in _RUNNING_TOTALS}
-    earlier = {f"earlier_{name}": before("sum", value) for name, value in added.items()}
-    totals = named(**{name: f"earlier_{name} + {value}" for name, value in added.items()})
-    return running(steps, TRACE, ["commit_us"], **earlier).selectExpr("trace_id", "commit_us", *totals)
-
-
-_SIGNAL_FACTS = facts("opens_trace", "closes_trace")
-_ACTIVITY_FACTS = _SIGNAL_FACTS | {"new_spans": Fact("sum", "new_spans")}
-
-
-def signal_slots(events: DataFrame) -> DataFrame:
-    """The pieces of `span_activity`."""
-    return slots(with_signal(events), SPAN, RECEIVED_US, WINDOW, _SIGNAL_FACTS)
-
-
-def span_activity(slotted: DataFrame) -> DataFrame:
-    """Per span and slot: its signals, and `new_spans`, which is 1 in the span's first slot."""
-    is_first = f"slot_us = min(slot_us) OVER (PARTITION BY {', '.join(SPAN)})"
-    return merge_slots(slotted, SPAN, _SIGNAL_FACTS).selectExpr("*", f"IF({is_first}, 1L, 0L) AS new_spans")
-
-
-def trace_activity(activity: DataFrame) -> DataFrame:
-    """`span_activity`, merged per trace and slot."""
-    return merge_slots(activity, TRACE, _ACTIVITY_FACTS)
-
-
-def idle_timeouts(activity: DataFrame) -> DataFrame:
-    """Each moment after which a trace went quiet for five minutes without having signalled both start and end."""
-    bursts = sessions(activity, TRACE, WINDOW, _ACTIVITY_FACTS)
-    # However busy a trace is, the clock allows at most one session per five minutes.
-    so_far = "OVER (PARTITION BY trace_id ORDER BY last_seen_us)"
-    known = named(
-        has_start=f"max(opens_trace) {so_far}",
-        has_end=f"max(closes_trace) {so_far}",
-        n_spans=f"sum(new_spans) {so_far}",
-    )
-    return bursts.selectExpr("trace_id", "last_seen_us", *known).where("NOT (has_start AND has_end)")
-
-
 def error_events(events: DataFrame) -> DataFrame:
     """The pieces of `error_counts`."""
     errors = events.where(f"{IS_FAILURE} AND NOT {is_blank('service_name')}")

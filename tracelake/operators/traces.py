@@ -5,23 +5,34 @@ from __future__ import annotations
 import string
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tracelake.functions.events import IS_LOG
+from tracelake.functions.facts import Fact, aggregates, count, first, read_pieces, values
 from tracelake.functions.metadata import read_keys, signal_key, with_metadata, with_signal
 from tracelake.functions.sql import columns, literal, named, when
 from tracelake.functions.text import or_empty
 from tracelake.functions.times import utc_day
 from tracelake.operators import attributes
 from tracelake.operators.attributes import ATTRIBUTES, last_in_span, last_in_trace
-from tracelake.operators.spans import COUNTERS, LIFECYCLE, TIMES, facts, spans, spans_of_current_events
+from tracelake.operators.spans import (
+    COUNTERS,
+    LEVEL_COUNTS,
+    LIFECYCLE,
+    TIMES,
+    charged_errors,
+    facts,
+    spans,
+    spans_of_current_events,
+)
 from tracelake.operators.trees import with_placeholders
 from tracelake.schema import EVENT
 
 TRACE_NAME = "min(naming).value"
 # A trace lasts from the start of the span that signals its start to the end of the span that signals its end.
 _BOUNDS = {
-    "start_time": f"min({when('opens_trace', 'start_time')})",
-    "end_time": f"max({when('closes_trace', 'end_time')})",
+    "start_time": Fact("min", when("opens_trace", "start_time")),
+    "end_time": Fact("max", when("closes_trace", "end_time")),
 }
 _BOUNDING = (*TIMES, "opens_trace", "closes_trace", "naming")
 IS_COMPLETE = "(start_time IS NOT NULL AND end_time IS NOT NULL)"
@@ -30,12 +41,27 @@ IS_COMPLETE = "(start_time IS NOT NULL AND end_time IS NOT NULL)"
 IS_ANOMALOUS = f"NOT ({IS_COMPLETE} AND n_start = 1 AND n_stop = 1)"
 _TOTALS = {name: f"sum({name})" for name in COUNTERS} | {"n_anomaly": f"count_if({IS_ANOMALOUS})"}
 
-_SIGNALS = {
-    "start_trace_count": "count_if(signal = 'START_TRACE')", "end_trace_count": "count_if(signal = 'END_TRACE')"
-}
-_SIGNAL_TOTALS = {name: f"sum({name})" for name in _SIGNALS}
+SIGNALS = {"start_trace_count": count("signal = 'START_TRACE'"), "end_trace_count": count("signal = 'END_TRACE'")}
+_SIGNAL_TOTALS = {name: f"sum({name})" for name in SIGNALS}
 _SIGNALS_UNPAIRED = "start_trace_count = 0 OR start_trace_count <> end_trace_count"
 
+# A span's profile: what holds over all its rows, and what over these columns of its events' current versions.
+PROFILE_ROW_FACTS = facts("reports", *LIFECYCLE, *_BOUNDING)
+CURRENT_COLUMNS = ("event_kind", "log_level", "signal", *ATTRIBUTES)
+PROFILE_EVENT_FACTS = {"n_events": Fact("sum", "1L"), **LEVEL_COUNTS, **SIGNALS, **last_in_span(ATTRIBUTES)}
+
+# A trace's summary, over the profiles of its nodes.
+SUMMARY_FACTS = {
+    "trace_name": first("naming.value", "naming.place"),
+    **_BOUNDS,
+    **{name: Fact("sum", charged_errors() if name == "n_error" else name) for name in LEVEL_COUNTS},
+    "n_anomaly": count(IS_ANOMALOUS),
+    "services": Fact("union", "array(service_name)"),
+    **{name: Fact("sum", name) for name in SIGNALS},
+    **last_in_trace(ATTRIBUTES),
+}
+SUMMARY_COLUMNS = ("trace_id", *SUMMARY_FACTS, "service_names", "trace_incomplete")
+
 
 def signalled(events: DataFrame, *names: str, **measures: str) -> DataFrame:
     """`spans` with what `bounded` needs."""
@@ -44,7 +70,7 @@ def signalled(events: DataFrame, *names: str, **measures: str) -> DataFrame:
 
 def bounded(span_rows: DataFrame, **measures: str) -> DataFrame:
     """Per trace: its name, its signalled start and end, and further aggregates over its spans."""
-    return span_rows.groupBy("trace_id").agg(*columns(trace_name=TRACE_NAME, **_BOUNDS, **measures))
+    return span_rows.groupBy("trace_id").agg(*columns(trace_name=TRACE_NAME, **aggregates(_BOUNDS), **measures))
 
 
 def bounds(events: DataFrame) -> DataFrame:
@@ -63,9 +89,9 @@ def slowest(events: DataFrame, places: int = 10) -> DataFrame:
     return ranked.selectExpr("trace_name", "CAST(place AS bigint)", "trace_id", "start_time", "duration_us", "n_spans")
 
 
-def counted_nodes(events: DataFrame, *names: str) -> DataFrame:
-    """The tree nodes with their times, their counters and further named facts."""
-    wanted = facts("reports", "parent_span_id", *TIMES, *names)
+def counted_nodes(events: DataFrame) -> DataFrame:
+    """The tree nodes with their times and their counters."""
+    wanted = facts("reports", "parent_span_id", *TIMES)
     return with_placeholders(spans_of_current_events(events, wanted, ["event_kind", "log_level"], **COUNTERS))
 
 
@@ -93,7 +119,7 @@ def anomalies(events: DataFrame) -> DataFrame:
 def completeness(events: DataFrame) -> DataFrame:
     """Per day and action: traces that lack a start or end signal, or whose signals do not pair up."""
     wanted = facts("reports", "naming", "arrived_us")
-    reporting = spans_of_current_events(with_signal(events), wanted, ["signal"], **_SIGNALS).where("reports")
+    reporting = spans_of_current_events(with_signal(events), wanted, ["signal"], **aggregates(SIGNALS)).where("reports")
     traces = reporting.groupBy("trace_id").agg(
         *columns(arrived_us="min(arrived_us)", trace_name=or_empty(TRACE_NAME), **_SIGNAL_TOTALS)
     )
@@ -108,47 +134,34 @@ def completeness(events: DataFrame) -> DataFrame:
     )
 
 
-def annotate(events: DataFrame) -> DataFrame:
+def annotate(events: DataFrame, *also: str) -> DataFrame:
     """Events cut down to what summaries need: metadata is parsed once, into `signal` and the attributes."""
     signal = signal_key(events)
     parsed = with_metadata(events, [signal, *attributes.CLIENT_KEYS.values(), *attributes.DESCRIPTIONS])
     kept = ["trace_name", "parent_span_id", "event_kind", "timestamp_us", "service_name", "log_level", "ref_number"]
     found = attributes.read_descriptions(attributes.read_client(read_keys(parsed, signal=signal)))
-    return found.selectExpr("record_id", *EVENT, *kept, "signal", *ATTRIBUTES)
-
-
-def span_profiles(annotated: DataFrame) -> DataFrame:
-    """Per span of annotated events: its lifecycle, counters, signals and attributes."""
-    return spans_of_current_events(
-        annotated,
-        facts("reports", *LIFECYCLE, *_BOUNDING),
-        ["event_kind", "log_level", "signal", *ATTRIBUTES],
-        n_events="count(*)",
-        **COUNTERS,
-        **_SIGNALS,
-        **last_in_span(ATTRIBUTES),
-    )
+    return found.selectExpr("record_id", "received_at", *EVENT, *kept, "signal", *ATTRIBUTES, *also)
 
 
-def summaries(profiles: DataFrame) -> DataFrame:
-    """Per trace of span profiles: name, bounds, counters, services, signals, user, address, device and app."""
-    traces = headlines(
-        with_placeholders(profiles.drop("trace_name", "n_events")),
-        services="sort_array(collect_set(service_name))",
-        **_SIGNAL_TOTALS,
-        **last_in_trace(ATTRIBUTES),
-    )
-    return traces.selectExpr("*", *named(service_names="array_join(services, ',')", trace_incomplete=_SIGNALS_UNPAIRED))
+def with_verdicts(folded: DataFrame) -> DataFrame:
+    """Add what follows from a summary's facts: `service_names` and `trace_incomplete`."""
+    return folded.selectExpr("*", *named(service_names="array_join(services, ',')", trace_incomplete=_SIGNALS_UNPAIRED))
 
 
 def summarise(events: DataFrame) -> DataFrame:
-    """`summaries` straight from events."""
-    return summaries(span_profiles(annotate(events)))
+    """Per trace: name, bounds, counters, services, signals, user, address, device and app."""
+    profiles = spans_of_current_events(
+        annotate(events), PROFILE_ROW_FACTS, CURRENT_COLUMNS, **aggregates(PROFILE_EVENT_FACTS)
+    )
+    tree_nodes = with_placeholders(profiles.drop("trace_name", "n_events"))
+    return with_verdicts(tree_nodes.groupBy("trace_id").agg(*values(SUMMARY_FACTS)))
 
 
-def complete_summaries(profiles: DataFrame) -> DataFrame:
-    """The `summaries` of traces whose start and end have both been signalled."""
-    return summaries(profiles).where(IS_COMPLETE)
+def summaries_of_pieces(totals: DataFrame) -> DataFrame:
+    """The same from one row per trace with the pieces of its reporting spans, and its `n_placeholders`."""
+    folded = totals.selectExpr("trace_id", *read_pieces(SUMMARY_FACTS), "n_placeholders")
+    counted = folded.withColumn("n_anomaly", F.expr("n_anomaly + coalesce(n_placeholders, 0)"))
+    return with_verdicts(counted.drop("n_placeholders"))
 
 
 def search(events: DataFrame, service: str, min_duration_us: int, word: str) -> DataFrame:

@@ -7,3 +7,25 @@ Called again with the same `out_dir`, it resumes.
 Beside most jobs lies a `.sql` file of the same name. It states the result in plain DuckDB SQL, on top of the common
 terms in `terms.sql`, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from functools import wraps
+from typing import Concatenate
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tracelake.session import prepare
+
+type Job[**Options] = Callable[Concatenate[SparkSession, Options], DataFrame]
+
+
+def job[**Options](plan: Job[Options]) -> Job[Options]:
+    """Make `plan` an entry point, which applies the library's default settings to the session before it runs."""
+
+    @wraps(plan)
+    def run(spark: SparkSession, *arguments: Options.args, **options: Options.kwargs) -> DataFrame:
+        return plan(prepare(spark), *arguments, **options)
+
+    return run

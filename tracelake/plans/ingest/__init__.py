@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tracelake.functions.sql import named, when
 from tracelake.functions.text import or_empty
 from tracelake.operators import messages, routing, uploads, validation
+from tracelake.plans import job
 from tracelake.session import checkpoint
-from tracelake.sources.binary import DECODED_COLUMNS, decode_records
+from tracelake.sources.binary import DECODED_COLUMNS, decode_records, encode_events
 from tracelake.sources.http_bodies import BULK_ENDPOINT, UNARY_ENDPOINT
 from tracelake.sources.store import Outputs
 from tracelake.sources.tables import read_events, read_table, read_unparsed
@@ -19,24 +20,28 @@ def _store(intake: uploads.Intake, outputs: Outputs) -> uploads.Intake:
     return intake
 
 
+@job
 def rpc_unary_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate single-event calls, publish the good ones and quarantine the rest; returns each call's reply."""
     calls = read_table(spark, data_dir, "rpc_uploads").where(f"rpc_name = '{uploads.UNARY_RPC}'")
     return _store(uploads.unary_calls(calls), Outputs(spark, out_dir)).replies
 
 
+@job
 def rpc_bulk_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate bulk calls all or nothing, publish the clean ones and quarantine the rest; returns each call's reply."""
     calls = read_table(spark, data_dir, "rpc_uploads").where(f"rpc_name = '{uploads.BULK_RPC}'")
     return _store(uploads.bulk_calls(calls), Outputs(spark, out_dir)).replies
 
 
+@job
 def http_unary_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse single-event posts strictly and publish their events; returns each post's status and event."""
     posts = read_unparsed(spark, data_dir, "http_uploads").where(f"endpoint = '{UNARY_ENDPOINT}'")
     return _store(uploads.http_posts(posts), Outputs(spark, out_dir)).replies
 
 
+@job
 def http_bulk_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse bulk posts, passing over unknown names, and publish their events; returns one row per event."""
     posts = read_unparsed(spark, data_dir, "http_uploads").where(f"endpoint = '{BULK_ENDPOINT}'")
@@ -57,12 +62,14 @@ def http_bulk_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
 
 
+@job
 def stream_upload_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the streamed messages sent between a connection's AUTH and END_STREAM; returns each one's verdict."""
     frames = read_table(spark, data_dir, "stream_frames")
     return _store(uploads.streamed_frames(frames), Outputs(spark, out_dir)).replies
 
 
+@job
 def uploads_to_trace_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run calls and posts end to end into one event table without resends; returns the totals of each trace."""
     outputs = Outputs(spark, out_dir)
@@ -74,11 +81,13 @@ def uploads_to_trace_totals(spark: SparkSession, data_dir: str, out_dir: str | N
     return outputs.table("totals").write(uploads.trace_totals(stored["events"].read())).read()
 
 
+@job
 def upload_normalisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the messages of all calls, unvalidated, into keyed event rows with lower-cased ids."""
     return messages.normalise(read_table(spark, data_dir, "rpc_uploads"))
 
 
+@job
 def span_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the upload checks to stored events, since posts are not checked; splits valid from rejected records."""
     checked = validation.validate(read_events(spark, data_dir))
@@ -88,6 +97,7 @@ def span_validation(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return verdicts["valid"].read().union(verdicts["rejected"].read()).select("record_id", "is_valid", "error_message")
 
 
+@job
 def topic_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode the binary topic into an event table and quarantine undecodable records; returns every record once."""
     records = read_unparsed(spark, data_dir, "topic_records")
@@ -101,6 +111,15 @@ def topic_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return decoded.selectExpr("record_id", "decoded", *named(**values))
 
 
+@job
+def topic_encode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write stored events as records of the binary topic, by partition, to refill consumers; returns them in hex."""
+    records = encode_events(read_events(spark, data_dir).distinct())
+    stored = Outputs(spark, out_dir).table("topic_records", ["partition_no"]).write(records).read()
+    return stored.selectExpr("record_id", "record_key", "partition_no", "lower(hex(payload)) AS payload_hex")
+
+
+@job
 def record_key_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size each trace on the raw topic from its record keys, without decoding any payload."""
     return routing.key_rollup(read_table(spark, data_dir, "topic_records"))

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tracelake.models import anomalies, clusters, duration, failure, log_templates
 from tracelake.models.holdout import hold_out_last_day
 from tracelake.operators.logs import current_logs
+from tracelake.plans import job
 from tracelake.session import checkpoint
 from tracelake.sources.store import Outputs
 from tracelake.sources.tables import read_events
 
 
+@job
 def trace_failure_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn from a trace's opening event how likely it is to fail, and report the quality on the last day."""
     examples = hold_out_last_day(failure.openings(read_events(spark, data_dir)))
@@ -21,6 +23,7 @@ def trace_failure_model(spark: SparkSession, data_dir: str, out_dir: str | None
     return scored.select("trace_id", "is_test", "failed", "risk")
 
 
+@job
 def span_duration_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn a span's expected duration from its service, version and children, and report the last day's error."""
     examples, outputs = hold_out_last_day(duration.examples(read_events(spark, data_dir))), Outputs(spark, out_dir)
@@ -30,6 +33,7 @@ def span_duration_model(spark: SparkSession, data_dir: str, out_dir: str | None
     return scored.select("trace_id", "span_id", "is_test", "duration_us", "expected_us")
 
 
+@job
 def trace_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Group traces into eight kinds by size, breadth, logging and errors, and store each kind's centre and size."""
     clustered, centres = clusters.cluster(clusters.trace_sizes(read_events(spark, data_dir)))
@@ -37,6 +41,7 @@ def trace_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return clustered
 
 
+@job
 def log_template_learning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn log templates without hand-written masks, and give every log its template and variable parts."""
     logs = checkpoint(current_logs(read_events(spark, data_dir)))
@@ -46,6 +51,7 @@ def log_template_learning(spark: SparkSession, data_dir: str, out_dir: str | Non
     return assigned.select("trace_id", "span_id", "event_id", "record_id", *template)
 
 
+@job
 def trace_anomaly_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn each action's usual calls and their timing, and score how unusual every trace is."""
     calls = anomalies.trace_calls(read_events(spark, data_dir))

@@ -5,45 +5,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracelake.operators import attributes, metadata, protocol, snapshots, users
+from tracelake.plans import job
 from tracelake.sources.store import Outputs
 from tracelake.sources.tables import read_events, read_unparsed
 
 
+@job
 def trace_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each trace's user, e-mail address, client address and country."""
     return attributes.trace_clients(read_events(spark, data_dir))
 
 
+@job
 def trace_device_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the reported device and app descriptions to each trace."""
     return attributes.trace_devices(read_events(spark, data_dir))
 
 
+@job
 def snapshot_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry user, country, device and app through an unfinished trace's snapshots: newest user, first device."""
     return snapshots.attributes(read_unparsed(spark, data_dir, "trace_snapshots"))
 
 
+@job
 def metadata_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn event metadata into a typed table with one column per documented key."""
     return Outputs(spark, out_dir).table("metadata").write(metadata.typed_columns(read_events(spark, data_dir))).read()
 
 
+@job
 def metadata_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check event metadata against the documented rules for form, signals, methods and body size."""
     return metadata.audit(read_events(spark, data_dir))
 
 
+@job
 def metadata_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover which metadata keys clients really send, in which form and with which types."""
     return metadata.key_profile(read_events(spark, data_dir))
 
 
+@job
 def header_propagation_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check per service that spans continue the trace and parent handed over in request headers."""
     return protocol.header_propagation(read_events(spark, data_dir))
 
 
+@job
 def user_device_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link user ids, e-mail addresses and devices seen together, so that any of them finds the related traces."""
     return users.identifier_groups(read_events(spark, data_dir))

@@ -4,76 +4,93 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tracelake.functions.times import with_plain_total
 from tracelake.operators import latency, protocol, services, sketches
+from tracelake.plans import job
 from tracelake.sources.store import Outputs
 from tracelake.sources.tables import read_events
 
 
+@job
 def service_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the service map: who calls whom, how often, how slowly and with how many failures."""
     return services.dependencies(read_events(spark, data_dir))
 
 
+@job
 def service_blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, for each service, all services that depend on it directly or through others."""
     return services.blast_radius(read_events(spark, data_dir))
 
 
+@job
 def service_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank services by how much of the system's call traffic leads to them."""
     return services.rank(read_events(spark, data_dir))
 
 
+@job
 def service_cofailures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of services that fail in the same traces more often than chance suggests."""
     return services.cofailures(read_events(spark, data_dir))
 
 
+@job
 def service_health_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each service's traffic, failures and durations by minute, hour and day, for dashboards."""
-    return Outputs(spark, out_dir).table("service_health").write(services.health(read_events(spark, data_dir))).read()
+    table = Outputs(spark, out_dir).table("service_health").write(services.health(read_events(spark, data_dir)))
+    return with_plain_total(table.read())
 
 
+@job
 def service_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how many spans each service ran at once, for capacity planning."""
     return services.concurrency(read_events(spark, data_dir))
 
 
+@job
 def http_endpoint_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report traffic, error statuses and response volume per HTTP endpoint."""
     return services.endpoints(read_events(spark, data_dir))
 
 
+@job
 def service_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact latency percentiles for every service."""
     return latency.service_percentiles(read_events(spark, data_dir))
 
 
+@job
 def latency_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find spans that are far slower than is usual for their service."""
     return latency.outliers(read_events(spark, data_dir))
 
 
+@job
 def release_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each service version's latency and failure rate with the version before it."""
     return latency.releases(read_events(spark, data_dir))
 
 
+@job
 def instrumentation_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each service's tracing client: lost starts and ends, unknown parents, clock faults and resends."""
     return protocol.instrumentation_quality(read_events(spark, data_dir))
 
 
+@job
 def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per service how many events would fall behind a ten-minute retention if client time ruled."""
     return protocol.lateness(read_events(spark, data_dir))
 
 
+@job
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate latency percentiles per service and day, and over all days, within a small rank error."""
     return sketches.latency_quantiles(read_events(spark, data_dir))
 
 
+@job
 def approx_distinct_traces(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a small sketch per service and day, and estimate distinct traces and users from the stored sketches."""
     table = Outputs(spark, out_dir).daily("sketches", ["day"])

@@ -5,34 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracelake.operators import call_trees, logs, protocol, spans, traces
+from tracelake.plans import job
 from tracelake.sources.tables import read_events
 
 
+@job
 def span_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce all stored events to one lifecycle record per span."""
     return spans.lifecycles(read_events(spark, data_dir))
 
 
+@job
 def span_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each span's events by level and its trace signals; an unmatched start or end counts as an error."""
     return spans.counters(read_events(spark, data_dir))
 
 
+@job
 def anomalous_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List spans with a missing time, a missing or doubled start or end, or known only as a parent."""
     return traces.anomalies(read_events(spark, data_dir))
 
 
+@job
 def nonmonotonic_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find events whose id falls although their span's time moves on."""
     return protocol.nonmonotonic(read_events(spark, data_dir))
 
 
+@job
 def span_self_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each span's duration into time covered by its children and time it spent itself."""
     return call_trees.self_times(read_events(spark, data_dir))
 
 
+@job
 def log_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group log messages into patterns per code location, to show what is logged most and what is new."""
     return logs.patterns(read_events(spark, data_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tracelake.functions.sql import columns
 from tracelake.operators import protocol, retention, routing
 from tracelake.operators.events import compact
+from tracelake.plans import job
 from tracelake.plans.storage import loads
 from tracelake.schema import SPAN, TRACE
 from tracelake.session import checkpoint
@@ -15,6 +16,7 @@ from tracelake.sources.tables import read_events, read_table, read_unparsed, str
 from tracelake.streaming import relays
 
 
+@job
 def routed_event_write(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store events by day and route, replacing only the input's days; returns how evenly the routes are filled."""
     routed = routing.with_route(routing.with_arrival_day(read_table(spark, data_dir, "span_events")))
@@ -22,6 +24,7 @@ def routed_event_write(spark: SparkSession, data_dir: str, out_dir: str | None =
     return routing.route_balance(table.write_days(routed).read())
 
 
+@job
 def archive_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive new events as JSON lines and replay the archive into an event table; returns that table."""
     outputs = Outputs(spark, out_dir)
@@ -29,23 +32,25 @@ def archive_replay(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return relays.replay(f"{outputs.path}/{relays.ARCHIVE}", outputs).run()
 
 
+@job
 def span_table_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge each day of events that is not loaded yet into a span table; returns the table."""
-    events = read_events(spark, data_dir)
-    table = Outputs(spark, out_dir).keyed("spans", SPAN)
-    for day in loads.pending_days(events, table):
-        loads.load_day(events, day, table)
+    """Merge each day of events that is new or has changed since its last load into a span table; returns the table."""
+    outputs = Outputs(spark, out_dir)
+    table = outputs.keyed("spans", SPAN)
+    loads.load_changed_days(read_events(spark, data_dir), table, outputs.keyed("loaded_days", ["arrival_day"]))
     return loads.current_spans(table)
 
 
+@job
 def summary_feed_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the summaries of complete traces and of snapshots into one table, in which the newest per trace wins."""
     table = Outputs(spark, out_dir).keyed("summaries", TRACE)
     loads.load_feed(loads.complete_feed(read_events(spark, data_dir)), table)
     loads.load_feed(loads.unfinished_feed(read_unparsed(spark, data_dir, "trace_snapshots")), table)
-    return loads.current_summaries(table)
+    return loads.current_summaries(table).select("trace_id", "origin", "start_time", "end_time", "updated_us", "n_origins")
 
 
+@job
 def event_store_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the event store anew, by day, with only the current version of each event; returns what survives."""
     survivors = routing.with_arrival_day(compact(read_events(spark, data_dir)))
@@ -54,6 +59,7 @@ def event_store_compaction(spark: SparkSession, data_dir: str, out_dir: str | No
     return stored.selectExpr("trace_id", "span_id", "event_id", *content, "n_rows", "n_records", "was_amended")
 
 
+@job
 def events_after_end(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set aside events stamped after their span's end and store the others as cleaned; returns the discarded ones."""
     marked = checkpoint(protocol.mark_after_end(read_events(spark, data_dir)))
@@ -65,6 +71,7 @@ def events_after_end(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return stored["discarded"].read().selectExpr(*event, "end_time", "timestamp_us - end_time AS overrun_us")
 
 
+@job
 def trace_retention(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive the traces that have been idle for over an hour and keep the others live; returns where each lies."""
     events, outputs = read_table(spark, data_dir, "span_events"), Outputs(spark, out_dir)
@@ -74,6 +81,7 @@ def trace_retention(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return retention.store_report(*(store.read() for store in stores), expires_before_us)
 
 
+@job
 def tail_sampling(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep every failed, slow or unfinished trace whole, and a sixteenth of the rest; returns the traces kept."""
     sample = Outputs(spark, out_dir).table("sample").write(retention.tail_sample(read_events(spark, data_dir)))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tracelake.functions.facts import merged_pieces, pieces, read_pieces
-from tracelake.functions.sql import columns, named, record
+from tracelake.functions.facts import Fact, merged_pieces, pieces, read_pieces
+from tracelake.functions.sql import columns, named
 from tracelake.functions.times import DAY, RECEIVED_US
 from tracelake.operators import snapshots, traces
 from tracelake.operators.routing import with_arrival_day
@@ -19,18 +20,22 @@ _EPOCH = date(1970, 1, 1)
 _SPAN_FACTS = facts("service_name", "parent_span_id", *TIMES)
 
 
-def pending_days(events: DataFrame, span_table: KeyedTable) -> list[date]:
-    """The days to load, oldest first: those the span table lacks, and its newest, which may have grown since."""
+def load_changed_days(events: DataFrame, span_table: KeyedTable, ledger: KeyedTable) -> None:
+    """Load, oldest first, every day whose rows are not the ones that `ledger` has on record, however old the day.
 
-    def distinct(days: DataFrame) -> list[date]:
-        return sorted(day for (day,) in days.distinct().collect())
-
-    arrived = distinct(with_arrival_day(events).select("arrival_day"))
+    A day goes on record after its merge, so a stop in between has it loaded again, which changes nothing.
+    """
+    covered = columns(n_rows="count(*)", checksum="sum(CAST(xxhash64(record_id) AS decimal(28, 0)))")
+    pending = with_arrival_day(events).groupBy("arrival_day").agg(*covered)
+    if ledger.parts() and span_table.parts():
+        pending = pending.subtract(ledger.read())
+    for day in sorted(pending.collect()):
+        load_day(events, day.arrival_day, span_table)
+        entry = [F.lit(day[field.name]).cast(field.dataType).alias(field.name) for field in pending.schema]
+        ledger.upsert(events.sparkSession.range(1, numPartitions=1).select(*entry), ledger.next_batch())
     if not span_table.parts():
         # Even without events there is one load, which creates the table.
-        return arrived or [_EPOCH]
-    finished = distinct(span_table.read().selectExpr("explode(days)"))[:-1]
-    return [day for day in arrived if day not in finished]
+        load_day(events, _EPOCH, span_table)
 
 
 def load_day(events: DataFrame, day: date, span_table: KeyedTable) -> None:
@@ -38,8 +43,7 @@ def load_day(events: DataFrame, day: date, span_table: KeyedTable) -> None:
     since = (day - _EPOCH).days * DAY
     arrived = events.where(f"received_at BETWEEN timestamp_micros({since}) AND timestamp_micros({since + DAY - 1})")
     loaded = arrived.groupBy(*SPAN).agg(*pieces(_SPAN_FACTS)).selectExpr("*", f"array(DATE '{day}') AS days")
-    days = columns(days="sort_array(array_distinct(flatten(collect_list(days))))")
-    span_table.merge(loaded, [*merged_pieces(_SPAN_FACTS), *days])
+    span_table.merge(loaded, merged_pieces(_SPAN_FACTS | {"days": Fact("union", "days")}))
 
 
 def current_spans(span_table: KeyedTable) -> DataFrame:
@@ -49,38 +53,30 @@ def current_spans(span_table: KeyedTable) -> DataFrame:
 
 
 def complete_feed(events: DataFrame) -> DataFrame:
-    """A summary candidate for each complete trace, dated by its newest event."""
-    dated = traces.bounded(traces.signalled(events, updated_us=f"max({RECEIVED_US})"), updated_us="max(updated_us)")
-    return _candidates(dated.where(traces.IS_COMPLETE), complete="true")
+    """The summary of each complete trace as a candidate, dated by the trace's newest event."""
+    dates = events.groupBy("trace_id").agg(*columns(updated_us=f"max({RECEIVED_US})"))
+    return _candidates(traces.summarise(events).where(traces.IS_COMPLETE).join(dates, "trace_id"), "complete")
 
 
 def unfinished_feed(trace_snapshots: DataFrame) -> DataFrame:
-    """A summary candidate for each trace with a readable snapshot, dated by the newest."""
-    readable = snapshots.readable(trace_snapshots)
-    dated = readable.groupBy("trace_id").agg(*columns(**snapshots.BOUNDS, updated_us=f"max({RECEIVED_US})"))
-    return _candidates(dated, complete="false")
+    """The summary of each trace's readable snapshots as a candidate, dated by the newest."""
+    return _candidates(snapshots.summaries(trace_snapshots), "incomplete")
 
 
-def _candidates(dated: DataFrame, complete: str) -> DataFrame:
-    # Summaries compare field by field: the newer wins, and on a tie the complete one.
-    summary = record(updated_us="updated_us", complete=complete, start_time="start_time", end_time="end_time")
-    return dated.selectExpr(
-        "trace_id", *named(summary=summary, from_complete=complete, from_unfinished=f"NOT {complete}")
-    )
+def _candidates(dated: DataFrame, origin: str) -> DataFrame:
+    summary = f"struct('{origin}' AS origin, updated_us, {', '.join(traces.SUMMARY_COLUMNS[1:])})"
+    return dated.selectExpr("trace_id", *named(summary=summary, origins=f"array('{origin}')"))
 
 
 def load_feed(feed: DataFrame, summary_table: KeyedTable) -> None:
-    """Upsert a feed's candidates; an older summary never replaces a newer one."""
-    summary_table.merge(feed, columns(**{name: f"max({name})" for name in feed.columns if name != "trace_id"}))
+    """Upsert a feed's candidates. The newer summary wins, on a tie the complete one, and then the one being loaded."""
+    merged = columns(
+        summary="max_by(summary, struct(summary.updated_us, summary.origin = 'complete', _is_new))",
+        origins=Fact("union", "origins").sql,
+    )
+    summary_table.merge(feed, merged)
 
 
 def current_summaries(summary_table: KeyedTable) -> DataFrame:
-    """The summary table as plain values."""
-    return summary_table.read().selectExpr(
-        "trace_id",
-        "IF(summary.complete, 'complete', 'incomplete') AS origin",
-        "summary.start_time",
-        "summary.end_time",
-        "summary.updated_us",
-        "CAST(from_complete AS bigint) + CAST(from_unfinished AS bigint) AS n_origins",
-    )
+    """Each trace's whole summary, with its `origin`, its date `updated_us` and the number of feeds that had one."""
+    return summary_table.read().selectExpr("trace_id", "summary.*", "CAST(size(origins) AS bigint) AS n_origins")

@@ -4,25 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracelake.operators.attributes import ATTRIBUTES
+from tracelake.operators import attributes, trace_pages
+from tracelake.plans import job
+from tracelake.schema import TRACE_COUNTERS
 from tracelake.sources.store import Outputs
 from tracelake.sources.tables import stream_events, stream_table
-from tracelake.streaming import aggregates, relays, views, watermarked
+from tracelake.streaming import aggregates, assembly, relays, tallies, views, watermarked
 from tracelake.streaming.job import Live
 from tracelake.streaming.topology import Topology
 
+_SIGNALS = ("start_trace_count", "end_trace_count", "trace_incomplete")
 
+
+@job
 def topology_run(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     live: Live | None = None,
     state_dir: str | None = None,
+    keep_documents: bool = True,
 ) -> DataFrame:
     """Run the whole back end from the binary topic to every derived table; returns the size of each."""
-    return Topology(Outputs(spark, out_dir)).job(stream_table(spark, data_dir, "topic_records"), state_dir).run(live)
+    topology = Topology(Outputs(spark, out_dir), keep_documents=keep_documents)
+    return topology.job(stream_table(spark, data_dir, "topic_records"), state_dir).run(live)
 
 
+@job
 def debug_json_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, live: Live | None = None
 ) -> DataFrame:
@@ -30,6 +38,7 @@ def debug_json_export(
     return relays.debug_json(stream_events(spark, data_dir), Outputs(spark, out_dir)).run(live)
 
 
+@job
 def event_segregation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, live: Live | None = None
 ) -> DataFrame:
@@ -37,6 +46,7 @@ def event_segregation(
     return relays.segregate(stream_events(spark, data_dir), Outputs(spark, out_dir)).run(live)
 
 
+@job
 def span_lifecycle_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, live: Live | None = None
 ) -> DataFrame:
@@ -44,38 +54,63 @@ def span_lifecycle_stream(
     return views.span_sessions(stream_events(spark, data_dir), Outputs(spark, out_dir)).run(live)
 
 
+@job
 def span_log_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, live: Live | None = None
 ) -> DataFrame:
     """Keep each span's ordered list of start, log and end entries; a resent event replaces the stored one."""
-    return views.span_event_lists(stream_events(spark, data_dir), Outputs(spark, out_dir)).run(live)
+    return aggregates.span_event_lists(stream_events(spark, data_dir), Outputs(spark, out_dir)).run(live)
 
 
+@job
 def trace_tree_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, live: Live | None = None
 ) -> DataFrame:
     """Keep every trace's span tree current, with placeholders for parents that have not reported."""
-    nodes = views.trace_trees(stream_events(spark, data_dir), Outputs(spark, out_dir)).run(live)
+    nodes = assembly.trace_trees(stream_events(spark, data_dir), Outputs(spark, out_dir)).run(live)
     return nodes.where("depth IS NOT NULL")
 
 
+@job
 def trace_summary_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, live: Live | None = None
 ) -> DataFrame:
     """Keep a full summary of every trace that has signalled its start and end; returns the main columns."""
-    summaries = views.trace_summaries(stream_events(spark, data_dir), Outputs(spark, out_dir)).run(live)
-    signals = ["start_trace_count", "end_trace_count", "trace_incomplete"]
-    return summaries.select("trace_id", "start_time", "end_time", "trace_name", "service_names", *signals)
+    summaries = assembly.trace_summaries(stream_events(spark, data_dir), Outputs(spark, out_dir)).run(live)
+    return summaries.select("trace_id", "start_time", "end_time", "trace_name", "service_names", *_SIGNALS)
 
 
+@job
 def incomplete_summary_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, live: Live | None = None
 ) -> DataFrame:
     """Fold successive tree snapshots of unfinished traces into one summary per trace; returns the main columns."""
     trace_snapshots = stream_table(spark, data_dir, "trace_snapshots")
-    return aggregates.unfinished_summaries(trace_snapshots, Outputs(spark, out_dir)).run(live).drop(*ATTRIBUTES)
+    summaries = aggregates.unfinished_summaries(trace_snapshots, Outputs(spark, out_dir)).run(live)
+    return summaries.select("trace_id", "n_snapshots", "start_time", "end_time", "trace_name", "service_names", *TRACE_COUNTERS)
+
+
+@job
+def summary_feed_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, live: Live | None = None
+) -> DataFrame:
+    """Publish the full summaries of complete traces and of snapshots to one feed; returns each one's last message."""
+    inputs = stream_events(spark, data_dir), stream_table(spark, data_dir, "trace_snapshots")
+    feed = assembly.summary_feed(*inputs, Outputs(spark, out_dir)).run(live)
+    head = ["trace_id", "origin", "trace_name", "start_time", "end_time", "service_names", *TRACE_COUNTERS]
+    client, described, tail = list(attributes.CLIENT_KEYS), ["device_model", "app_version"], [*_SIGNALS, "summary_json"]
+    return attributes.describe(feed, [*head, *client, *tail], described).select(*head, *client, *described, *tail)
 
 
+@job
+def trace_document_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, live: Live | None = None
+) -> DataFrame:
+    """Keep every trace's full viewer document current; returns each span as the stored documents show it."""
+    return trace_pages.shown_spans(assembly.trace_documents(stream_events(spark, data_dir), Outputs(spark, out_dir)).run(live))
+
+
+@job
 def trace_footprint_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, live: Live | None = None
 ) -> DataFrame:
@@ -83,6 +118,7 @@ def trace_footprint_stream(
     return views.trace_footprints(stream_events(spark, data_dir), Outputs(spark, out_dir)).run(live)
 
 
+@job
 def log_hopping_windows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, live: Live | None = None
 ) -> DataFrame:
@@ -90,6 +126,7 @@ def log_hopping_windows(
     return aggregates.windowed_logs(stream_events(spark, data_dir), Outputs(spark, out_dir)).run(live)
 
 
+@job
 def start_stop_log_join(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, live: Live | None = None
 ) -> DataFrame:
@@ -98,6 +135,7 @@ def start_stop_log_join(
     return matches.drop("received_us")
 
 
+@job
 def lifecycle_log_join(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, live: Live | None = None
 ) -> DataFrame:
@@ -105,13 +143,15 @@ def lifecycle_log_join(
     return views.session_pairs(stream_events(spark, data_dir), Outputs(spark, out_dir)).run(live)
 
 
+@job
 def trace_update_feed(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, live: Live | None = None
 ) -> DataFrame:
     """Emit each trace's running totals at every ten-second commit in which it received events."""
-    return views.trace_versions(stream_events(spark, data_dir), Outputs(spark, out_dir)).run(live)
+    return tallies.trace_versions(stream_events(spark, data_dir), Outputs(spark, out_dir)).run(live)
 
 
+@job
 def alert_notifications(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, live: Live | None = None
 ) -> DataFrame:
@@ -119,23 +159,27 @@ def alert_notifications(
     return aggregates.alerts(stream_events(spark, data_dir), Outputs(spark, out_dir)).run(live)
 
 
+@job
 def stuck_spans(spark: SparkSession, data_dir: str, out_dir: str | None = None, live: Live | None = None) -> DataFrame:
     """Flag spans whose end has not arrived within five minutes of their start."""
     return aggregates.stuck_spans(stream_events(spark, data_dir), Outputs(spark, out_dir)).run(live)
 
 
+@job
 def idle_trace_timeout(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, live: Live | None = None
 ) -> DataFrame:
     """Report traces that go quiet for five minutes without having signalled both start and end."""
-    return views.idle_traces(stream_events(spark, data_dir), Outputs(spark, out_dir)).run(live)
+    return tallies.idle_traces(stream_events(spark, data_dir), Outputs(spark, out_dir)).run(live)
 
 
+@job
 def error_bursts(spark: SparkSession, data_dir: str, out_dir: str | None = None, live: Live | None = None) -> DataFrame:
     """Alert when a service logs far more errors in five minutes than in the hour before."""
     return views.error_bursts(stream_events(spark, data_dir), Outputs(spark, out_dir)).run(live)
 
 
+@job
 def approx_heavy_traces(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, live: Live | None = None
 ) -> DataFrame:
@@ -143,15 +187,25 @@ def approx_heavy_traces(
     return aggregates.heavy_traces(stream_events(spark, data_dir), Outputs(spark, out_dir)).run(live)
 
 
+@job
 def closed_span_sessions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, live: Live | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    live: Live | None = None,
+    lateness: str = watermarked.LATENESS,
 ) -> DataFrame:
-    """Append each span session's lifecycle record once, when the watermark has closed it, with bounded state."""
-    return watermarked.closed_lifecycles(stream_events(spark, data_dir), Outputs(spark, out_dir)).run(live)
+    """Append each span session's record once the watermark closes it, and set late rows aside; returns open ones too."""
+    return watermarked.closed_lifecycles(stream_events(spark, data_dir), Outputs(spark, out_dir), lateness).run(live)
 
 
+@job
 def closed_session_pairs(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, live: Live | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    live: Live | None = None,
+    lateness: str = watermarked.LATENESS,
 ) -> DataFrame:
-    """Append the pairs of closed lifecycle and log sessions that ended within five minutes, with bounded state."""
-    return watermarked.closed_session_pairs(stream_events(spark, data_dir), Outputs(spark, out_dir)).run(live)
+    """Append the pairs of lifecycle and log sessions once both close, and set late rows aside; returns open ones too."""
+    return watermarked.closed_session_pairs(stream_events(spark, data_dir), Outputs(spark, out_dir), lateness).run(live)

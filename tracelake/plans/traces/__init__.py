@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracelake.operators import attributes, documents, services, traces, users
+from tracelake.plans import job
 from tracelake.sources.store import Outputs
 from tracelake.sources.tables import read_events
 
 
+@job
 def trace_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up every trace, complete or not: name, times, counters, services, signals, user, address, device and app."""
     summaries = traces.summarise(read_events(spark, data_dir)).drop("services")
@@ -16,32 +18,38 @@ def trace_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return attributes.describe(summaries, plain, ["device_model", "app_version"])
 
 
+@job
 def summary_json_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the summary of every trace, complete or not, as the JSON message that dashboards subscribe to."""
     messages = documents.summary_messages(traces.summarise(read_events(spark, data_dir)))
     return Outputs(spark, out_dir).table("summary_messages").write(messages).read()
 
 
+@job
 def trace_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each trace's events by level, and count its anomalous spans."""
     return traces.counters(read_events(spark, data_dir))
 
 
+@job
 def trace_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each trace its name, its signalled start and end, and its duration."""
     return traces.bounds(read_events(spark, data_dir))
 
 
+@job
 def trace_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per day and action how many traces lack a start or end signal, or have unbalanced ones."""
     return traces.completeness(read_events(spark, data_dir))
 
 
+@job
 def slowest_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten slowest complete traces of every action."""
     return traces.slowest(read_events(spark, data_dir))
 
 
+@job
 def trace_search(
     spark: SparkSession,
     data_dir: str,
@@ -53,16 +61,19 @@ def trace_search(
     return traces.search(read_events(spark, data_dir), service, min_duration_us, word)
 
 
+@job
 def trace_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each action's traces by the set of service calls they make, to show common and rare routes."""
     return services.trace_shapes(read_events(spark, data_dir))
 
 
+@job
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain each user's traces into visits, with the first and last action and the failures met."""
     return users.visits(read_events(spark, data_dir))
 
 
+@job
 def client_failure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break failed traces and affected users down by app version, device system and country, with all subtotals."""
     return users.failure_cube(read_events(spark, data_dir))

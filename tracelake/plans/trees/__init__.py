@@ -4,76 +4,93 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracelake.operators import call_trees, documents, snapshots, trees
+from tracelake.functions.times import with_plain_total
+from tracelake.operators import call_trees, documents, snapshots, trace_pages, trees
+from tracelake.plans import job
 from tracelake.session import checkpoint
 from tracelake.sources.snapshots import parse_snapshots
 from tracelake.sources.store import Outputs
 from tracelake.sources.tables import read_events, read_unparsed
 
 
+@job
 def span_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve each span's parent, depth and top ancestor, in traces of any depth."""
     return trees.resolve(read_events(spark, data_dir))
 
 
+@job
 def placeholder_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find parents that spans name but that never reported a start or an end."""
     return trees.placeholders(read_events(spark, data_dir))
 
 
+@job
 def reparented_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which spans had to move, or wait under a placeholder, because their parent became known late."""
     return trees.reparented(read_events(spark, data_dir))
 
 
+@job
 def span_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each trace's spans in list order, and each parent's children in start order."""
     return trees.numbered(read_events(spark, data_dir))
 
 
+@job
 def span_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report spans that vanish from their tree because parent links form a loop."""
     return trees.cycles(read_events(spark, data_dir))
 
 
+@job
 def trace_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out each trace as a viewer draws it: parents above their children, with indent and time offset."""
     return trees.waterfall(read_events(spark, data_dir))
 
 
+@job
 def alerting_subtrees(spark: SparkSession, data_dir: str, level: str = "CRITICAL") -> DataFrame:
     """Find the spans that logged at a given level in their trees, with all below them: what an alert links to."""
     return trees.below_logs(read_events(spark, data_dir), level)
 
 
+@job
 def subtree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the spans, failures and services in the whole subtree below every span."""
     return call_trees.subtree_totals(read_events(spark, data_dir))
 
 
+@job
 def critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the spans that determine each request's duration, and the time each adds."""
     return call_trees.critical_path(read_events(spark, data_dir))
 
 
+@job
 def error_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the spans where failures began, and how far up each failure travelled."""
     return call_trees.root_causes(read_events(spark, data_dir))
 
 
+@job
 def call_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aggregate all traces by their paths of service calls, as input for a flame graph."""
-    return call_trees.call_paths(read_events(spark, data_dir))
+    return with_plain_total(call_trees.call_paths(read_events(spark, data_dir)))
 
 
+@job
 def clock_skew_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shift spans from skewed clocks so that none starts before any of its ancestors."""
     return call_trees.corrected_clocks(read_events(spark, data_dir))
 
 
-def trace_outline_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@job
+def trace_outline_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_bytes: int = documents.MAX_DOCUMENT_BYTES
+) -> DataFrame:
     """Write each trace's span tree as one nested JSON document, and list those too large for a message."""
-    outlines = checkpoint(documents.outlines(read_events(spark, data_dir)))
+    outlines = checkpoint(documents.outlines(read_events(spark, data_dir), max_bytes))
     Outputs(spark, out_dir).write(
         outlines=outlines.where("outline_json IS NOT NULL"),
         oversized=outlines.where("outline_json IS NULL").drop("outline_json"),
@@ -81,12 +98,14 @@ def trace_outline_export(spark: SparkSession, data_dir: str, out_dir: str | None
     return outlines
 
 
+@job
 def trace_document_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write each trace as the full nested document that viewers read; one too large for a message comes in parts."""
-    written = documents.full_documents(read_events(spark, data_dir))
+    """Write each trace as the full nested document that viewers read, in pages that each fit a message."""
+    written = trace_pages.full_documents(read_events(spark, data_dir))
     return Outputs(spark, out_dir).table("documents").write(written).read()
 
 
+@job
 def snapshot_flatten(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read nested tree documents back into flat span rows, and quarantine the unreadable ones."""
     parsed = checkpoint(parse_snapshots(read_unparsed(spark, data_dir, "trace_snapshots").distinct()))
@@ -94,6 +113,7 @@ def snapshot_flatten(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return snapshots.flatten(parsed)
 
 
+@job
 def snapshot_tree_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a trace's partial tree snapshots and its live events into one set of spans."""
     return snapshots.merge_with_events(read_unparsed(spark, data_dir, "trace_snapshots"), read_events(spark, data_dir))

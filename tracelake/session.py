@@ -21,8 +21,6 @@ SHARED_DIR_SETTING = "spark.checkpoint.dir"
 DEFAULT_SETTINGS = {
     # JSON that repeats a member name is still well-formed.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Ids are lower-cased on every row, and only the JVM's own case mapping has a fast path for ASCII.
-    "spark.sql.icu.caseMappings.enabled": "false",
     # Split the join partition of a hot key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Merge a hot span's sessions before the shuffle.
@@ -34,11 +32,15 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# For a session that runs nothing else. Ids are lower-cased on every row, and only the JVM's own case mapping has a fast
+# path for ASCII.
+DEDICATED_SETTINGS = {"spark.sql.icu.caseMappings.enabled": "false"}
+
 _scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the library's default settings wherever the session has not made its own choice."""
+    """Apply `DEFAULT_SETTINGS` where the session has made no choice. Jobs call this; readers and operators never do."""
     for key, value in DEFAULT_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

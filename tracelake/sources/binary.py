@@ -1,4 +1,4 @@
-"""Decoding the event topic's protobuf payloads, Arrow batch by Arrow batch, with the protobuf runtime."""
+"""Decoding and encoding the event topic's protobuf payloads, Arrow batch by Arrow batch, with the protobuf runtime."""
 
 from __future__ import annotations
 
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from tracelake.functions.events import IS_LOG, level_name
-from tracelake.functions.sql import when
+from tracelake.functions.events import IS_LOG, RECORD_KEY, SEVERITY, level_name, route
+from tracelake.functions.sql import literals, named, when
+from tracelake.schema import LOG_LEVELS, TABLES
 from tracelake.sources.message import BYTES, EVENT_KINDS, LEVEL, MESSAGE, NUMBER, SPAN_FIELDS, TEXT, Field
 
 try:
@@ -47,6 +48,13 @@ _DECODED = pa.schema(
     }
 )
 DECODED_COLUMNS = tuple(_DECODED.names)
+_PLAIN_FIELDS = tuple(field.name for field in SPAN_FIELDS if field.name in DECODED_COLUMNS)
+_EVENTS = {kind: field for field, kind in EVENT_KINDS.items()}
+
+
+def _require_runtime() -> None:
+    if descriptor_pb2 is None:
+        raise ImportError("the binary topic needs the `protobuf` package on all machines")
 
 
 def _describe(name: str, fields: Sequence[Field]) -> descriptor_pb2.DescriptorProto:
@@ -107,9 +115,35 @@ def decode_records(records: DataFrame) -> DataFrame:
 
     Absent text is '' and absent numbers are 0, as on the wire; absent metadata is null.
     """
-    if descriptor_pb2 is None:
-        raise ImportError("decoding the binary topic needs the `protobuf` package on all machines")
+    _require_runtime()
     schema = StructType([*records.schema]).add("decoded", "boolean")
     decoded = records.mapInArrow(_decode_batches, StructType([*schema, *from_arrow_schema(_DECODED)]).toNullable())
     level = when(IS_LOG, f"coalesce({level_name('log_level')}, 'UNRECOGNIZED')")
     return decoded.withColumn("log_level", F.expr(level))
+
+
+def _encode(message_class: type, row: dict) -> bytes:
+    """The payload for the values of `_DECODED`. The runtime leaves out nulls and defaults, but keeps empty metadata."""
+    event = {"event_id": row["event_id"], "json_string": row["metadata_json"]}
+    if row["event_kind"] == "LOG":
+        event |= {"log_level": row["log_level"], "message": row["message"]}
+    nested = {"trace_context": {"trace_id": row["trace_id"], "trace_name": row["trace_name"]}, _EVENTS[row["event_kind"]]: event}
+    return message_class(**nested, **{name: row[name] for name in _PLAIN_FIELDS}).SerializeToString(deterministic=True)
+
+
+def _encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    message_class = _message_class()
+    for batch in batches:
+        payloads = [_encode(message_class, row) for row in batch.select(DECODED_COLUMNS).to_pylist()]
+        yield batch.drop_columns(DECODED_COLUMNS).append_column("payload", pa.array(payloads, pa.binary()))
+
+
+def encode_events(events: DataFrame) -> DataFrame:
+    """Each START, END and LOG as a topic record: keyed, routed to its partition, and with its message as payload."""
+    _require_runtime()
+    known = events.where(f"event_kind IN ({literals(_EVENTS)})")
+    # The first number that names no level stands for all unknown ones.
+    numbered = known.withColumn("log_level", F.expr(f"IF({SEVERITY} < 0, {len(LOG_LEVELS)}, {SEVERITY})"))
+    address = named(partition_no=route(RECORD_KEY), record_key=RECORD_KEY)
+    rows = numbered.selectExpr("record_id", "received_at", *address, *DECODED_COLUMNS)
+    return rows.mapInArrow(_encode_batches, TABLES["topic_records"])

@@ -11,20 +11,27 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tracelake.functions.sql import columns, literals, named
+from tracelake.functions.periods import Periods
+from tracelake.functions.sql import columns, each_of, literals, named, record
+from tracelake.functions.times import DAY, floor_to
 from tracelake.session import file_system, java_class, new_folder, stage, together
-from tracelake.skew import SMALL_INPUT_BYTES, lookup, scan_bytes
+from tracelake.skew import lookup
 
-# The parts of this many batches are merged into one, as many of those into one again, and so on.
+# Compaction merges the parts of this many batches into one, as many of those into one again, and so on.
 MERGE_EVERY = 16
 
+_DAY_FOLDER = "day_no"
+# Parquet skips by row group and by page, so short pages keep the read of one minute short.
+_ROWS_PER_PAGE = 512
+
 
 class NothingWrittenError(FileNotFoundError):
     """A table was read before its first write."""
@@ -39,46 +46,48 @@ class Part(NamedTuple):
     path: str
 
 
-@dataclass(frozen=True)
-class Scope:
-    """The share of a table that a batch can affect: the rows of certain groups that satisfy a condition."""
+class Scope(NamedTuple):
+    """The share of a table that a batch can affect: the rows of certain groups, within `periods` of the table's time."""
 
     groups: DataFrame
-    condition: str = "true"
-
-    def restrict(self, scanned: DataFrame) -> DataFrame:
-        """The rows of a scan that lie in the scope."""
-        rows, keys = scanned.where(self.condition), self.groups.columns
-        if scan_bytes(scanned) > SMALL_INPUT_BYTES and scanned.inputFiles():
-            # A first pass over the key columns alone finds the files worth reading whole.
-            located = rows.select(*keys, "_metadata.file_path").distinct()
-            files = lookup(located, self.groups, keys, "left_semi").select("file_path").distinct().collect()
-            rows = rows.where(f"_metadata.file_path IN ({literals(path for (path,) in files)})" if files else "false")
-        return lookup(rows, self.groups, keys, "left_semi").selectExpr(*scanned.columns)
+    periods: Periods | None = None
 
 
 class Table:
-    """A table that holds the rows of all its batches. A batch job writes batch 0, and so replaces the content."""
+    """A table that holds the rows of all its batches. A batch job writes batch 0, and so replaces the content.
+
+    Given a column of `time` in microseconds, its parts are partitioned by day and sorted by that time.
+    """
+
+    keys: Sequence[str] = ()
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
+        time: str | None = None,
+    ):
         self.spark = spark
         self.path = path
-        self.partition_by = tuple(partition_by)
+        self.partition_by = (_DAY_FOLDER,) if time else tuple(partition_by)
         self.file_format = file_format
+        self.time = time
         self._schema: StructType | None = None
 
     def write(self, rows: DataFrame, batch: int = 0) -> Table:
         """Store `rows` as the given batch."""
         self._schema = rows.schema
-        if batch and batch % MERGE_EVERY == 0 and not self.partition_by:
-            self._merge_parts(batch)
-        self._add_part(rows, batch, batch)
+        self._add_part(rows, max((part.serial for part in self._attempts()), default=0) + 1, batch, batch)
         return self
 
     def read(self, scope: Scope | None = None, before: int | None = None) -> DataFrame:
         """The current rows; optionally only those in `scope`, or as they were `before` a batch."""
-        rows = self._load(self.parts(before))
-        return rows if scope is None else scope.restrict(rows)
+        if scope is None:
+            return self._load(self.parts(before))
+        rows = self._load(self.parts(before), scope.periods)
+        return lookup(rows, scope.groups, scope.groups.columns, "left_semi").select(*rows.columns)
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that the newest batch, number `batch`, wrote."""
@@ -93,7 +102,7 @@ class Table:
         return [part for part in live if before is None or part.last_batch < before]
 
     def superseded(self) -> list[str]:
-        """Folders that no new reader will open, for the operator's clean-up."""
+        """Folders that no new reader will open, for the operator's clean-up while no compaction runs."""
         live = self.parts()
         return [part.path for part in self._attempts() if live and part.serial < live[0].serial and part not in live]
 
@@ -102,39 +111,62 @@ class Table:
         parts = self.parts()
         return parts[0].last_batch + 1 if parts else 0
 
-    def _add_part(self, rows: DataFrame, first_batch: int, last_batch: int) -> None:
-        serial = max((part.serial for part in self._attempts()), default=0) + 1
-        writer = rows.write.format(self.file_format).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.save(f"{self.path}/part-{serial:08d}-{first_batch}-{last_batch}-{uuid.uuid4().hex[:12]}")
-
-    def _merge_parts(self, batch: int) -> None:
-        """Keep the number of parts logarithmic in the number of batches."""
-        reach = MERGE_EVERY
-        while batch % (reach * MERGE_EVERY) == 0:
-            reach *= MERGE_EVERY
-        parts = [part for part in self.parts(before=batch) if part.first_batch >= batch - reach]
-        if len(parts) > 1:
-            self._add_part(self._condense(self._load(parts)), parts[-1].first_batch, parts[0].last_batch)
+    def compact(self) -> None:
+        """Make the number of parts logarithmic in the number of batches. The table's writer may go on meanwhile.
+
+        A merged part takes the place in history of the newest that it holds. The last batch is left alone, as a crash
+        may have it written again.
+        """
+        parts = [] if self.partition_by and not self.time else self.parts()
+
+        def block(part: Part) -> tuple[int, int]:
+            size = 1
+            while part.first_batch // (size * MERGE_EVERY) < parts[0].first_batch // (size * MERGE_EVERY):
+                size *= MERGE_EVERY
+            return size, part.first_batch // size
+
+        for _, (newest, *older) in groupby(parts[1:], block):
+            if older:
+                merged = self._condense(self._load([newest, *older]))
+                self._add_part(merged, newest.serial, older[-1].first_batch, newest.last_batch)
+
+    def _add_part(self, rows: DataFrame, serial: int, first_batch: int, last_batch: int) -> None:
+        path = f"{self.path}/part-{serial:08d}-{first_batch}-{last_batch}-{uuid.uuid4().hex[:12]}"
+        laid_out, options = rows, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+        if self.time:
+            dated = rows.selectExpr("*", f"{floor_to(self.time, DAY)} div {DAY} AS {_DAY_FOLDER}")
+            laid_out = dated.sortWithinPartitions(_DAY_FOLDER, self.time, *self.keys)
+            options["parquet.page.row.count.limit"] = _ROWS_PER_PAGE
+        laid_out.write.save(path, self.file_format, partitionBy=list(self.partition_by), **options)
+        if self.time and not self._days(path):
+            # Without rows there are no day folders, but the part must still tell its schema.
+            self.spark.createDataFrame([], rows.schema).coalesce(1).write.save(path, self.file_format, "append")
 
     def _condense(self, stored: DataFrame) -> DataFrame:
         return stored
 
-    def _load(self, parts: Sequence[Part]) -> DataFrame:
+    def _load(self, parts: Sequence[Part], periods: Periods | None = None) -> DataFrame:
         if not parts:
             if self._schema is None:
                 raise NothingWrittenError(f"nothing has been written to {self.path}")
             return self.spark.createDataFrame([], self._schema)
-        reader = self.spark.read.format(self.file_format)
-        if self._schema is not None:
-            reader = reader.schema(self._schema)
-        return reader.load([part.path for part in parts])
+        paths = [part.path for part in parts]
+        if self.time:
+            if self._schema is None:
+                self._schema = self.spark.read.load(paths[0], self.file_format).drop(_DAY_FOLDER).schema
+            days = ((path, day) for path in paths for day in self._days(path))
+            paths = [f"{path}/{_DAY_FOLDER}={day}" for path, day in days if periods is None or periods.touch_day(day)]
+        rows = self.spark.read.load(paths, self.file_format, self._schema)
+        return rows if periods is None else rows.where(periods.condition(self.time))
+
+    def _days(self, part_path: str) -> list[int]:
+        return [int(name.split("=")[1]) for name in self._names(part_path, rf"{_DAY_FOLDER}=-?\d+")]
 
     def _attempts(self) -> list[Part]:
-        """All parts, finished or not, newest first."""
+        """All parts, finished or not, newest first. A merged part comes before those that it holds."""
         names = self._names(self.path, r"part-\d+-\d+-\d+-[0-9a-f]+")
-        return sorted((Part(*map(int, name.split("-")[1:4]), f"{self.path}/{name}") for name in names), reverse=True)
+        parts = (Part(*map(int, name.split("-")[1:4]), f"{self.path}/{name}") for name in names)
+        return sorted(parts, key=lambda part: (-part.serial, part.first_batch, part.path))
 
     def _names(self, folder: str, pattern: str) -> list[str]:
         """The entries of a folder that fit a regular expression, fetched from the JVM as one text however many."""
@@ -154,7 +186,7 @@ class DailyTable(Table):
         self.write(rows, self.next_batch())
         return self
 
-    def _load(self, parts: Sequence[Part]) -> DataFrame:
+    def _load(self, parts: Sequence[Part], periods: Periods | None = None) -> DataFrame:
         day, seen, newest = self.partition_by[0], set(), []
         for part in parts:
             days = {name.split("=")[1] for name in self._names(part.path, f"{day}=[0-9-]+")} - seen
@@ -164,13 +196,37 @@ class DailyTable(Table):
         return reduce(DataFrame.unionByName, newest) if newest else super()._load([])
 
 
-class KeyedTable(Table):
-    """A table with one current row per key. A batch stores only the rows it changed; the newest version counts."""
+class GroupedTable(Table):
+    """A table with several rows per key, where a write replaces all rows of the keys that it holds."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         super().__init__(spark, path)
         self.keys = tuple(keys)
 
+    def write(self, rows: DataFrame, batch: int = 0) -> Table:
+        """Store `rows` as the whole content of their keys."""
+        return super().write(rows.selectExpr("*", f"{batch}L AS _batch"), batch)
+
+    def read(self, scope: Scope | None = None, before: int | None = None) -> DataFrame:
+        """The rows of each key's newest write."""
+        versions = super().read(scope, before)
+        return (self._condense(versions) if len(self.parts(before)) > 1 else versions).drop("_batch")
+
+    def _condense(self, stored: DataFrame) -> DataFrame:
+        newest = stored.groupBy(*self.keys).agg(*columns(_batch="max(_batch)"))
+        return lookup(stored, newest, newest.columns, "left_semi").select(*stored.columns)
+
+
+class KeyedTable(Table):
+    """A table with one current row per key. A batch stores only the rows it changed; the newest version counts.
+
+    A `time` counts as one of the keys, so that all versions of a row lie at one time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], time: str | None = None):
+        super().__init__(spark, path, time=time)
+        self.keys = tuple(dict.fromkeys([*keys, time] if time else keys))
+
     def upsert(self, rows: DataFrame, batch: int, delete_if: str = "false") -> None:
         """Insert or replace `rows` by key; those that satisfy `delete_if` remove their key instead."""
         versions = rows.selectExpr("*", *named(_deleted=delete_if))
@@ -178,21 +234,29 @@ class KeyedTable(Table):
 
     def replace(self, rows: DataFrame, scope: Scope, batch: int) -> None:
         """Make `rows` the whole content of `scope`, writing only the difference from what is stored."""
-        others = [name for name in rows.columns if name not in self.keys]
-        packed = f"struct({', '.join(others)})"
-        new = rows.selectExpr(*self.keys, f"{packed} AS new")
-        old = self.read(scope, before=batch).selectExpr(*self.keys, f"{packed} AS old")
-        changed = new.join(old, list(self.keys), "full").where("NOT new <=> old")
-        versions = changed.selectExpr(*self.keys, "new.*", "new IS NULL AS _deleted")
-        self._write_versions(versions.select(*rows.columns, "_deleted"), batch)
+        if batch == 0:
+            self.upsert(rows, batch)
+            return
+        packed = F.struct(*rows.columns)
+        old = self.read(scope, before=batch).select(*self.keys, packed.alias("old"))
+        self.revise(rows.select(*self.keys, packed.alias("new")).join(old, list(self.keys), "full"), batch)
+
+    def revise(self, pairs: DataFrame, batch: int) -> None:
+        """Take back each `old` row and put in the `new` one, where they differ. Both are structs, and may be null."""
+        versions = each_of(record(content="old", _deleted="true"), record(content="new", _deleted="false"))
+        changed = pairs.where("NOT new <=> old").selectExpr(versions).where("content IS NOT NULL")
+        self._write_versions(changed.select("content.*", "_deleted"), batch)
 
     def merge(self, rows: DataFrame, aggregates: Sequence[Column]) -> None:
-        """Insert new keys, and combine the stored and the new row of known keys through `aggregates`."""
+        """Insert new keys, and combine the stored and the new row of known keys through `aggregates`.
+
+        The aggregates can tell the two apart by `_is_new`.
+        """
         batch = self.next_batch()
         if batch:
             rows = stage(rows)
-            known = self.read(Scope(rows.select(*self.keys)))
-            rows = rows.unionByName(known).groupBy(*self.keys).agg(*aggregates)
+            known = self.read(Scope(rows.select(*self.keys))).selectExpr("*", "false AS _is_new")
+            rows = rows.selectExpr("*", "true AS _is_new").unionByName(known).groupBy(*self.keys).agg(*aggregates)
         self.upsert(rows, batch)
 
     def read(self, scope: Scope | None = None, before: int | None = None) -> DataFrame:
@@ -200,23 +264,23 @@ class KeyedTable(Table):
         versions = super().read(scope, before)
         if len(self.parts(before)) > 1:
             versions = self._condense(versions)
-        return self._present(versions)
+        return versions.where("NOT _deleted").drop("_deleted", "_batch")
+
+    def changes(self, batch: int) -> DataFrame:
+        """What the newest batch, number `batch`, did: `sign` is 1 on the rows it put in and -1 on those it took back."""
+        return super().changes(batch).selectExpr("*", "IF(_deleted, -1L, 1L) AS sign").drop("_deleted", "_batch")
 
     def upserts(self, batch: int) -> DataFrame:
         """The rows that the newest batch, number `batch`, inserted or replaced."""
-        return self._present(self.changes(batch))
-
-    @staticmethod
-    def _present(versions: DataFrame) -> DataFrame:
-        return versions.where("NOT _deleted").drop("_deleted", "_batch")
+        return self.changes(batch).where("sign > 0").drop("sign")
 
     def _write_versions(self, versions: DataFrame, batch: int) -> None:
         self.write(versions.selectExpr("*", f"{batch}L AS _batch"), batch)
 
     def _condense(self, stored: DataFrame) -> DataFrame:
         others = ", ".join(name for name in stored.columns if name not in self.keys)
-        newest = stored.groupBy(*self.keys).agg(*columns(newest=f"max_by(struct({others}), _batch)"))
-        return newest.select(*self.keys, "newest.*").select(*stored.columns)
+        newest = columns(newest=f"max_by(struct({others}), 2 * _batch + IF(_deleted, 0, 1))")
+        return stored.groupBy(*self.keys).agg(*newest).select(*self.keys, "newest.*").select(*stored.columns)
 
 
 def write_all(tables: Mapping[str, Table], contents: Mapping[str, DataFrame], batch: int = 0) -> None:
@@ -231,21 +295,38 @@ class Outputs:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = (path or new_folder(spark, "output")).rstrip("/")
+        self._opened: dict[str, Table] = {}
 
-    def table(self, name: str, partition_by: Sequence[str] = (), file_format: str = "parquet") -> Table:
+    def table(
+        self, name: str, partition_by: Sequence[str] = (), file_format: str = "parquet", time: str | None = None
+    ) -> Table:
         """The plain table of that name."""
-        return Table(self.spark, f"{self.path}/{name}", partition_by, file_format)
+        return self._open(Table, name, partition_by, file_format, time)
 
     def daily(self, name: str, partition_by: Sequence[str]) -> DailyTable:
         """The table of that name whose days can be rewritten one by one."""
-        return DailyTable(self.spark, f"{self.path}/{name}", partition_by)
+        return self._open(DailyTable, name, partition_by)
 
-    def keyed(self, name: str, keys: Sequence[str]) -> KeyedTable:
+    def grouped(self, name: str, keys: Sequence[str]) -> GroupedTable:
+        """The table of that name in which all rows of a key are replaced together."""
+        return self._open(GroupedTable, name, keys)
+
+    def keyed(self, name: str, keys: Sequence[str], time: str | None = None) -> KeyedTable:
         """The table of that name that is updated by key."""
-        return KeyedTable(self.spark, f"{self.path}/{name}", keys)
+        return self._open(KeyedTable, name, keys, time)
 
     def write(self, **contents: DataFrame) -> dict[str, Table]:
         """Replace the content of several plain tables side by side."""
         tables = {name: self.table(name) for name in contents}
         write_all(tables, contents)
         return tables
+
+    def compact(self) -> None:
+        """Compact the tables that have been opened through this object, each as the kind it was first opened as."""
+        for table in list(self._opened.values()):
+            table.compact()
+
+    def _open[T: Table](self, kind: type[T], name: str, *layout: object) -> T:
+        table = kind(self.spark, f"{self.path}/{name}", *layout)
+        self._opened.setdefault(name, table)
+        return table

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tracelake.schema import SPAN, TABLES
-from tracelake.session import prepare
 from tracelake.skew import spread_if_small
 
 MAX_BATCH_BYTES_SETTING = "spark.tracelake.maxBatchBytes"
@@ -14,13 +13,13 @@ MAX_BATCH_BYTES_SETTING = "spark.tracelake.maxBatchBytes"
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, read with its declared schema."""
-    return prepare(spark).read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_stream(spark: SparkSession) -> DataStreamReader:
     """A reader of file streams. A backlog is one batch, which is cheapest, unless the session limits a batch's size."""
     limit = spark.conf.get(MAX_BATCH_BYTES_SETTING, None)
-    reader = prepare(spark).readStream
+    reader = spark.readStream
     return reader if limit is None else reader.option("maxBytesPerTrigger", limit)
 
 

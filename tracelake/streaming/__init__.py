@@ -1,12 +1,13 @@
 """Structured Streaming jobs. Each function takes a streaming DataFrame and returns a `StreamJob`.
 
-There are four kinds, by what a result has to remember:
+They differ in what a result has to remember:
 
 - `relays`: nothing; every row is passed on by itself.
-- `aggregates`: a small row per key, which Spark's state store holds. A trigger costs what its batch costs.
-- `views`: all of a span or a trace, which may be far too much for one state row. The state is a table, and each
-  trigger derives anew only the groups that its batch touched.
-- `watermarked`: only the last minutes. These emit each result once, when it is final, and drop what comes later.
+- `aggregates`: a small row per key, which Spark's state store holds.
+- `views` and `tallies`: what happened near in time. A trigger reads and revises only that stretch of its tables.
+- `assembly`: all of a trace, which may be far too much for one state row. Changes are rolled up from events to spans
+  to traces, and the state store tells in which minutes the rows concerned are filed.
+- `watermarked`: only the last minutes. These emit each result once, when it is final, and set aside what comes later.
 
-The first three never drop a row as late, and their final result does not depend on how the stream is cut or ordered.
+All but the last never drop a row as late, and their final result does not depend on how the stream is cut or ordered.
 """

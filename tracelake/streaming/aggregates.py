@@ -9,31 +9,50 @@ from pyspark.sql import functions as F
 
 from tracelake.functions.events import ABOVE_INFO, IS_END, IS_LOG, IS_START, IS_START_OR_END, SEVERITY
 from tracelake.functions.facts import first
-from tracelake.functions.sql import columns, named, when
+from tracelake.functions.periods import Periods
+from tracelake.functions.sql import columns, named, stacked, when
 from tracelake.functions.text import non_blank
-from tracelake.functions.times import RECEIVED_US
+from tracelake.functions.times import RECEIVED_US, interval
 from tracelake.operators import sketches, snapshots
+from tracelake.operators.events import current_entries, event_lists
 from tracelake.operators.spans import spans
-from tracelake.operators.timelines import WINDOW, in_hopping_windows
+from tracelake.operators.timelines import HOP, WINDOW, in_hopping_windows
 from tracelake.schema import EVENT, SPAN, TRACE
-from tracelake.sources.store import Outputs
+from tracelake.session import stage
+from tracelake.sources.store import Outputs, Scope
 from tracelake.streaming.job import StreamJob, into_tables
 
-# In a stream the current time is that of the batch, which a replay repeats. It tells triggers apart.
+# In a stream the current time is that of the batch, which a replay repeats. It is only ever compared for equality.
 _TRIGGER = "current_timestamp() AS trigger"
-_LOGS_PER_RUN = 100_000
+
+
+def span_event_lists(events: DataFrame, outputs: Outputs) -> StreamJob:
+    """Keep the current entry of every event. A span's list shows once the span has reported, and is numbered as it is read.
+
+    Stored numbers would make one late event rewrite the rest of its list.
+    """
+    table = outputs.keyed("span_logs", EVENT)
+
+    def load(changed: DataFrame, batch: int) -> None:
+        table.upsert(changed.sortWithinPartitions(*EVENT), batch)
+
+    return into_tables(current_entries(events), outputs, load, lambda: event_lists(table.read(), table.read()))
 
 
 def alerts(events: DataFrame, outputs: Outputs) -> StreamJob:
     """Keep an outbox with one notification per log event above INFO, raised by its first such record."""
-    described = named(severity=SEVERITY, raised_us=RECEIVED_US)
-    raising = events.where(f"{IS_LOG} AND {ABOVE_INFO}").selectExpr("*", *described, _TRIGGER)
-    alert = "struct(record_id, trigger, log_level, severity, service_name, event_location, message, raised_us)"
-    raised = raising.groupBy(*EVENT).agg(*columns(alert=f"min({alert})", last_trigger="max(trigger)"))
-    # A resend touches the state too, but then the notification stems from an earlier trigger and is not sent again.
-    new = raised.where("alert.trigger = last_trigger").select("trace_id", "span_id", "event_id", "alert.*")
-    outbox = outputs.keyed("outbox", EVENT)
-    return into_tables(new.drop("trigger"), outputs, outbox.upsert, outbox.read)
+    raising = events.where(f"{IS_LOG} AND {ABOVE_INFO}").selectExpr("*", *named(severity=SEVERITY, raised_us=RECEIVED_US))
+    alert = "struct(record_id, log_level, severity, service_name, event_location, message, raised_us)"
+    raised = raising.groupBy(*EVENT).agg(*columns(alert=f"min({alert})", since="min(raised_us)", until="max(raised_us)"))
+    outbox = outputs.keyed("outbox", EVENT, "raised_us")
+
+    def load(touched: DataFrame, batch: int) -> None:
+        # A resend touches the state too. Its notification is in the outbox already, and is not written again.
+        touched = stage(touched) if batch else touched
+        scope = Scope(touched.select(*EVENT), Periods.covering(touched, "since", "until") if batch else None)
+        outbox.replace(touched.select("trace_id", "span_id", "event_id", "alert.*"), scope, batch)
+
+    return into_tables(raised, outputs, load, outbox.read)
 
 
 def stuck_spans(events: DataFrame, outputs: Outputs, patience_us: int = WINDOW) -> StreamJob:
@@ -58,22 +77,29 @@ def stuck_spans(events: DataFrame, outputs: Outputs, patience_us: int = WINDOW)
 def windowed_logs(events: DataFrame, outputs: Outputs, retention: str | None = None) -> StreamJob:
     """Keep each span's logs per hopping window, one row per log in event order; the result sums up each window.
 
-    Given a `retention` such as "10 minutes", a window's state is released that long after its end, and logs that
-    come later still are dropped. Without one, nothing is.
+    The state holds a log once per minute in which it arrived, and windows are cut from those minutes afterwards. Given
+    a `retention` such as "10 minutes", a minute's state is released that long after its end, and logs that come later
+    still are dropped. Without one, nothing is.
     """
     if retention is not None:
         events = events.withWatermark("received_at", retention)
+    newest = columns(log="max(struct(record_id, log_level, message))")
+    versions = events.where(IS_LOG).groupBy(*EVENT, F.window("received_at", interval(HOP)))
+    logs = versions.agg(*newest).selectExpr(*EVENT, "unix_micros(window.start) AS minute_us", "log.*")
+    minutes, table = outputs.keyed("logs", EVENT, "minute_us"), outputs.keyed("windowed_logs", EVENT, "window_start_us")
     window = ["trace_id", "span_id", "window_start_us"]
-    versions = in_hopping_windows(events.where(IS_LOG), "received_at").groupBy(*EVENT, "window")
-    logs = versions.agg(*columns(log="max_by(struct(log_level, message), record_id)")).selectExpr(
-        *EVENT, "unix_micros(window.start) AS window_start_us", "log.*"
-    )
-    table = outputs.keyed("windowed_logs", [*window, "event_id"])
 
     def load(changed: DataFrame, batch: int) -> None:
-        # A window's logs lie together and in order; those of a very busy span do so in runs of event ids.
-        runs = changed.repartition(*window, F.expr(f"event_id div {_LOGS_PER_RUN}"))
-        table.upsert(runs.sortWithinPartitions(*SPAN, "window_start_us", "event_id"), batch)
+        minutes.upsert(changed, batch)
+        rivals = fresh = minutes.changes(batch)
+        if batch:
+            near = Scope(fresh.select(*EVENT), Periods.covering(fresh, "minute_us").widened(WINDOW))
+            rivals = stacked(fresh, minutes.read(near, before=batch))
+        windowed = in_hopping_windows(rivals.selectExpr("*", "timestamp_micros(minute_us) AS minute"), "minute")
+        winners = windowed.groupBy(*EVENT, *columns(window_start_us="unix_micros(window.start)"))
+        touched = winners.agg(*newest, F.max("sign").alias("sign")).where("sign > 0")
+        # Ranges keep a window's logs in order across files, however many they are. The table sorts each file.
+        table.upsert(touched.select(*EVENT, "window_start_us", "log.*").repartitionByRange(table.time, *EVENT), batch)
 
     def totals() -> DataFrame:
         measures = columns(

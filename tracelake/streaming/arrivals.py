@@ -1,0 +1,79 @@
+"""When each event, span and trace first and last arrived, kept in Spark's state store.
+
+Tables file a key's row under its first arrival. The state rows that a batch touches thus name the few minutes in which
+a trigger has to read, however long the stream has run. A state row is two numbers, so no trace makes a large one.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import cached_property, reduce
+
+from pyspark.sql import DataFrame
+
+from tracelake.functions.periods import Periods
+from tracelake.functions.sql import columns, each_of, named, record
+from tracelake.functions.text import is_blank
+from tracelake.functions.times import RECEIVED_US
+from tracelake.schema import EVENT, SPAN, TRACE
+
+# The column under which a row is filed.
+HOME = "arrived_us"
+
+LEVELS = {"event": EVENT, "span": SPAN, "trace": TRACE, "snapshot": TRACE}
+
+
+def sightings(rows: DataFrame, *levels: str) -> DataFrame:
+    """Each row under its key at each of `levels`. A row also sights the span that it names as its parent."""
+
+    def key(level: str, seen: str = "true", **others: str) -> str:
+        parts = {"span_id": "''", "trace_id": "''", "event_id": "0L"} | {name: name for name in LEVELS[level]} | others
+        return record(level=f"'{level}'", **parts, seen=seen)
+
+    keys = [key(level) for level in levels]
+    if "span" in levels:
+        keys.append(key("span", seen=f"NOT {is_blank('parent_span_id')}", span_id="parent_span_id"))
+    return rows.selectExpr(each_of(*keys), *named(at=RECEIVED_US)).where("seen").drop("seen")
+
+
+def track(*sighted: DataFrame) -> DataFrame:
+    """The stream of state rows: each key of some `sightings` with its `first_us` and `last_us`."""
+    keys = reduce(DataFrame.union, sighted).groupBy(*EVENT, "level")
+    return keys.agg(*columns(first_us="min(at)", last_us="max(at)"))
+
+
+@dataclass(frozen=True)
+class Batch:
+    """A micro-batch: its number, the state rows that it touched, and its inputs, which have `received_at`."""
+
+    no: int
+    arrivals: DataFrame
+    inputs: Sequence[DataFrame]
+    _homes: dict[str, Periods] = field(default_factory=dict, init=False)
+
+    def homes(self, level: str) -> Periods:
+        """Where the rows of the touched keys are filed.
+
+        Input that comes out of order can move a key's first arrival back. Its row is then somewhere later in its life.
+        """
+        if self.no == 0 or self._earliest is None:
+            return Periods()
+        if level not in self._homes:
+            end = f"IF(first_us < {self._earliest}L, first_us, last_us)"
+            self._homes[level] = Periods.covering(self._at(level), "first_us", end)
+        return self._homes[level]
+
+    def lives(self, level: str, keys: DataFrame) -> Periods:
+        """From first to last arrival of some touched `keys`, which is where all that belongs to them is filed."""
+        if self.no == 0:
+            return Periods()
+        return Periods.covering(self._at(level).join(keys, list(LEVELS[level]), "left_semi"), "first_us", "last_us")
+
+    def _at(self, level: str) -> DataFrame:
+        return self.arrivals.where(f"level = '{level}'")
+
+    @cached_property
+    def _earliest(self) -> int | None:
+        times = reduce(DataFrame.union, (rows.select("received_at") for rows in self.inputs))
+        return times.selectExpr(f"min({RECEIVED_US})").first()[0]

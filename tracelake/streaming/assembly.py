@@ -1,0 +1,175 @@
+"""Streams that assemble whole traces: trees, summaries and documents.
+
+Changes are rolled up level by level, from events to spans to trees and traces. Each level reads only the stored rows of
+the keys that changed, so one more event of a trace that has run for months costs what any other event costs.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from tracelake.functions.facts import Fact, Facts, as_pieces, last, read_pieces
+from tracelake.functions.sql import literal, named, stacked
+from tracelake.functions.text import is_blank
+from tracelake.functions.times import RECEIVED_US
+from tracelake.operators import documents, snapshots, trace_pages, traces
+from tracelake.operators.spans import TIMES, facts
+from tracelake.schema import EVENT, SPAN, TRACE
+from tracelake.session import together
+from tracelake.skew import spread_if_small
+from tracelake.sources.store import GroupedTable, Outputs, Scope, Table
+from tracelake.streaming.arrivals import HOME, Batch, sightings, track
+from tracelake.streaming.job import StreamJob, bundle, into_tables, unbundle
+from tracelake.streaming.rollup import Rollup
+from tracelake.streaming.tree_table import TreeTable
+
+_ARRIVAL = f"{RECEIVED_US} AS {HOME}"
+
+
+class Spans:
+    """The current version of every event, and one row per span.
+
+    `row_facts` hold over all of a span's rows; `event_facts` over the `current` columns of its events.
+    """
+
+    def __init__(self, outputs: Outputs, row_facts: Facts, current: Sequence[str], event_facts: Facts):
+        self._row_facts, self._event_facts = row_facts, event_facts
+        self._version = {"version": last(f"struct({', '.join(current)})", "record_id")} if current else {}
+        self.events = Rollup(outputs, "events", EVENT, self._version)
+        self.spans = Rollup(outputs, "spans", SPAN, {**row_facts, **event_facts})
+
+    def update(self, rows: DataFrame, batch: Batch) -> DataFrame:
+        """Take in a batch's rows, and return the signed changes of the spans as plain values."""
+        rows = rows.selectExpr("*", _ARRIVAL, "1L AS sign")
+        versions = rows.selectExpr(*EVENT, HOME, "sign", *as_pieces(self._version))
+        event_changes = self.events.update(versions, batch.no, batch.homes("event"))
+        named_parents = rows.where(f"NOT {is_blank('parent_span_id')}")
+        pieces = stacked(
+            rows.selectExpr(*SPAN, HOME, "sign", *as_pieces(self._row_facts)),
+            named_parents.selectExpr("trace_id", "parent_span_id AS span_id", HOME, "sign"),
+            self._contributions(event_changes, "sign"),
+        )
+
+        def recount(stale: DataFrame) -> DataFrame:
+            return self._contributions(self.events.table.read(Scope(stale, batch.lives("span", stale))))
+
+        return self.values(self.spans.update(pieces, batch.no, batch.homes("span"), recount if self._version else None))
+
+    def values(self, stored: DataFrame) -> DataFrame:
+        """Rows of the span table with values in place of pieces."""
+        return stored.selectExpr(*stored.drop(*self.spans.facts).columns, *read_pieces(self.spans.facts))
+
+    def _contributions(self, events: DataFrame, *kept: str) -> DataFrame:
+        current = events.select("*", "version.value.*") if self._version else events
+        return current.selectExpr(*SPAN, *kept, *as_pieces(self._event_facts))
+
+
+class Summaries:
+    """Spans, their trees and the totals of every trace, from `traces.annotate`d events."""
+
+    def __init__(self, outputs: Outputs, with_depth: bool = False, also_current: Sequence[str] = ()):
+        current = [*traces.CURRENT_COLUMNS, *also_current]
+        self.spans = Spans(outputs, traces.PROFILE_ROW_FACTS, current, traces.PROFILE_EVENT_FACTS)
+        self.tree = TreeTable(outputs, "tree", with_depth)
+        self.totals = Rollup(outputs, "traces", TRACE, traces.SUMMARY_FACTS | {"n_placeholders": Fact("sum", "1L")})
+
+    def update(self, annotated: DataFrame, batch: Batch) -> DataFrame:
+        """Take in a batch, and return the summaries of the complete traces that it changed."""
+        span_changes = self.spans.update(annotated, batch)
+        node_changes = self.tree.update(span_changes, batch)
+        pieces = stacked(
+            self._contributions(span_changes, "sign"),
+            node_changes.where("is_placeholder").selectExpr("trace_id", "sign", "1L AS n_placeholders"),
+        )
+
+        def recount(stale: DataFrame) -> DataFrame:
+            stored = self.spans.spans.table.read(Scope(stale, batch.lives("trace", stale)))
+            return self._contributions(self.spans.values(stored))
+
+        changed = self.totals.update(pieces, batch.no, batch.homes("trace"), recount).where("sign > 0")
+        return traces.summaries_of_pieces(changed).where(traces.IS_COMPLETE)
+
+    @staticmethod
+    def _contributions(span_rows: DataFrame, *kept: str) -> DataFrame:
+        """Only spans that report count, but every span tells when its trace arrived."""
+        return span_rows.selectExpr("trace_id", HOME, *kept, *as_pieces(traces.SUMMARY_FACTS, only_if="reports"))
+
+
+def refresh_documents(history: Table, table: GroupedTable, batch: Batch) -> None:
+    """Write the documents of the traces that `history` has just taken in, anew from all their events."""
+    events = history.changes(batch.no)
+    if batch.no == 0:
+        events = spread_if_small(events, SPAN)
+    else:
+        touched = events.select(*TRACE)
+        events = history.read(Scope(touched, batch.lives("trace", touched)))
+    table.write(trace_pages.full_documents(events.where("event_kind IS NOT NULL")), batch.no)
+
+
+def trace_trees(events: DataFrame, outputs: Outputs) -> StreamJob:
+    """Keep each trace's tree; placeholders fill in and spans move as their parents become known."""
+    spans = Spans(outputs, facts("reports", "parent_span_id", "service_name", *TIMES), [], {"n_events": Fact("sum", "1L")})
+    tree = TreeTable(outputs, "trees", with_depth=True)
+
+    def load(bundled: DataFrame, no: int) -> None:
+        rows, arrivals = unbundle(bundled)
+        batch = Batch(no, arrivals, [rows])
+        tree.update(spans.update(spread_if_small(rows, SPAN), batch), batch)
+
+    needed = events.drop("trace_name", "event_location", "log_level", "message", "metadata_json", "ref_number")
+    return into_tables(bundle(needed, track(sightings(events, "event", "span", "trace"))), outputs, load, tree.read)
+
+
+def trace_summaries(events: DataFrame, outputs: Outputs) -> StreamJob:
+    """Keep the full summary of every trace that has signalled both its start and its end."""
+    summaries, table = Summaries(outputs), outputs.keyed("summaries", TRACE)
+
+    def load(bundled: DataFrame, no: int) -> None:
+        annotated, arrivals = unbundle(bundled)
+        table.upsert(summaries.update(spread_if_small(annotated, SPAN), Batch(no, arrivals, [annotated])), no)
+
+    stream = bundle(traces.annotate(events), track(sightings(events, "event", "span", "trace")))
+    return into_tables(stream, outputs, load, table.read)
+
+
+def summary_feed(events: DataFrame, trace_snapshots: DataFrame, outputs: Outputs) -> StreamJob:
+    """Publish to one feed, by trace and `origin`, the summaries of complete traces and those of snapshots.
+
+    Each batch adds a message for every summary that it changed. The result is the last message of each key.
+    """
+    complete, unfinished = Summaries(outputs), Rollup(outputs, "snapshots", TRACE, snapshots.SUMMARY_FACTS)
+    feed = outputs.keyed("feed", [*TRACE, "origin"])
+
+    def fold(fresh_snapshots: DataFrame, batch: Batch) -> DataFrame:
+        seen = snapshots.sightings(spread_if_small(fresh_snapshots, TRACE))
+        pieces = seen.selectExpr("trace_id", _ARRIVAL, "1L AS sign", *as_pieces(snapshots.SUMMARY_FACTS))
+        return snapshots.summaries_of_pieces(unfinished.update(pieces, batch.no, batch.homes("snapshot")).where("sign > 0"))
+
+    def load(bundled: DataFrame, no: int) -> None:
+        annotated, fresh_snapshots, arrivals = unbundle(bundled)
+        batch = Batch(no, arrivals, [annotated, fresh_snapshots])
+        changed = together(
+            outputs.spark, lambda: complete.update(spread_if_small(annotated, SPAN), batch), lambda: fold(fresh_snapshots, batch)
+        )
+        labelled = (
+            rows.selectExpr(*traces.SUMMARY_COLUMNS, *named(origin=literal(origin)))
+            for origin, rows in zip(("complete", "incomplete"), changed)
+        )
+        feed.upsert(documents.with_summary_json(stacked(*labelled)), no)
+
+    state = track(sightings(events, "event", "span", "trace"), sightings(trace_snapshots, "snapshot"))
+    stream = bundle(traces.annotate(events), trace_snapshots.dropDuplicates(["snapshot_id"]), state)
+    return into_tables(stream, outputs, load, feed.read)
+
+
+def trace_documents(events: DataFrame, outputs: Outputs) -> StreamJob:
+    """Keep every trace's full document. A document holds all of its trace, so a trigger costs what its traces weigh."""
+    history, table = outputs.table("history", time=HOME), outputs.grouped("documents", TRACE)
+
+    def load(bundled: DataFrame, no: int) -> None:
+        rows, arrivals = unbundle(bundled)
+        refresh_documents(history.write(rows.selectExpr("*", _ARRIVAL), no), table, Batch(no, arrivals, [rows]))
+
+    return into_tables(bundle(events, track(sightings(events, "trace"))), outputs, load, table.read)

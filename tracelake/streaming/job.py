@@ -6,10 +6,13 @@ import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tracelake.session import is_local, scratch_space
+from tracelake.functions.sql import stacked
+from tracelake.session import is_local, scratch_space, stage
+from tracelake.sources import store
 from tracelake.sources.store import NothingWrittenError, Outputs
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
@@ -28,46 +31,62 @@ class Live:
 class StreamJob:
     """A stream with its sink and checkpoint, and the way to read what it has stored. Running it again resumes it."""
 
-    spark: SparkSession
+    outputs: Outputs
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
 
     def run(self, live: Live | None = None) -> DataFrame:
         """Process all input that is there, or run `live`; then return the stored result."""
         if live is None:
-            self._start(availableNow=True).awaitTermination()
+            self._attend(self._start(availableNow=True), threading.Event())
         else:
-            _run_until(self._start(processingTime=live.every), live.stop)
+            self._attend(self._start(processingTime=live.every), live.stop)
         return self.result()
 
     def _start(self, **trigger: object) -> StreamingQuery:
-        writer, settings = self.writer.trigger(**trigger), self.spark.conf
-        if not is_local(self.spark) or settings.get(_PARTITIONS_SETTING, None) is not None:
+        writer, spark = self.writer.trigger(**trigger), self.outputs.spark
+        if not is_local(spark) or spark.conf.get(_PARTITIONS_SETTING, None) is not None:
             return writer.start()
         # A stream opens one state store per shuffle partition, and Spark's default is far too many for one machine.
-        settings.set(_PARTITIONS_SETTING, self.spark.sparkContext.defaultParallelism)
+        spark.conf.set(_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
         try:
             return writer.start()
         finally:
-            settings.unset(_PARTITIONS_SETTING)
+            spark.conf.unset(_PARTITIONS_SETTING)
 
+    def _attend(self, query: StreamingQuery, stop: threading.Event) -> None:
+        """Wait for the end or the request to stop, and let the batch under way finish.
 
-def _run_until(query: StreamingQuery, stop: threading.Event) -> None:
-    """Wait for the request to stop, let the batch under way finish, and stop."""
+        Meanwhile the tables are compacted from here, beside the triggers, so that no trigger waits for it.
+        """
 
-    def finished_batch() -> int | None:
-        progress = query.lastProgress
-        return progress and progress.batchId
+        def finished_batch() -> int:
+            progress = query.lastProgress
+            return progress.batchId if progress else -1
 
-    try:
-        while not query.awaitTermination(_POLL_SECONDS) and not stop.is_set():
-            continue
-        asked_after = finished_batch()
-        while query.status["isTriggerActive"] and finished_batch() == asked_after:
-            if query.awaitTermination(_POLL_SECONDS):
-                break
-    finally:
-        query.stop()
+        try:
+            ended, compacted_at = False, 0
+            while not ended and not stop.is_set():
+                ended = query.awaitTermination(_POLL_SECONDS)
+                if (due := finished_batch() // store.MERGE_EVERY) > compacted_at:
+                    self.outputs.compact()
+                    compacted_at = due
+            asked_after = finished_batch()
+            while not ended and query.status["isTriggerActive"] and finished_batch() == asked_after:
+                ended = query.awaitTermination(_POLL_SECONDS)
+        finally:
+            query.stop()
+
+
+def bundle(*streams: DataFrame) -> DataFrame:
+    """Several streams as one, so that a batch brings the rows of all of them under one checkpoint."""
+    return stacked(*(rows.select(F.struct("*").alias(f"stream_{no}")) for no, rows in enumerate(streams)))
+
+
+def unbundle(batch_rows: DataFrame) -> list[DataFrame]:
+    """A batch of a `bundle`, by stream. It is computed once, however often these are read."""
+    saved = stage(batch_rows)
+    return [saved.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in saved.columns]
 
 
 def into_tables(
@@ -76,6 +95,7 @@ def into_tables(
     load: Callable[[DataFrame, int], object],
     result: Callable[[], DataFrame],
     state_dir: str | None = None,
+    output_mode: str = "update",
 ) -> StreamJob:
     """A job that hands each batch of new or changed rows, with its number, to `load`."""
 
@@ -91,9 +111,9 @@ def into_tables(
             load_and_tidy(outputs.spark.createDataFrame([], rows.schema), 0)
             return result()
 
-    writer = rows.writeStream.outputMode("update").foreachBatch(load_and_tidy)
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(load_and_tidy)
     writer = writer.option("checkpointLocation", state_dir or f"{outputs.path}/state")
-    return StreamJob(outputs.spark, writer, stored_result)
+    return StreamJob(outputs, writer, stored_result)
 
 
 def into_files(
@@ -103,4 +123,4 @@ def into_files(
     path = f"{outputs.path}/{name}"
     writer = rows.writeStream.format(file_format).partitionBy(list(partition_by))
     writer = writer.options(path=path, checkpointLocation=f"{path}_state")
-    return StreamJob(outputs.spark, writer, lambda: outputs.spark.read.load(path, file_format, rows.schema))
+    return StreamJob(outputs, writer, lambda: outputs.spark.read.load(path, file_format, rows.schema))

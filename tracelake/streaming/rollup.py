@@ -1,0 +1,72 @@
+"""Aggregates that are kept current from the changes of their members, without reading the members that stayed."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+
+from tracelake.functions.facts import Fact, Facts, merged_pieces
+from tracelake.functions.periods import Periods
+from tracelake.functions.sql import columns, named, record, stacked, when
+from tracelake.session import stage
+from tracelake.sources.store import Outputs, Scope
+from tracelake.streaming.arrivals import HOME
+
+
+class Rollup:
+    """A table with one piece of each fact per key, filed under the least `HOME` that the key has been given.
+
+    It is fed with signed pieces: 1 for what a member now contributes, -1 for what it did before. The table's own
+    changes have the same form, so rollups can be stacked.
+    """
+
+    def __init__(self, outputs: Outputs, name: str, keys: Sequence[str], facts: Facts):
+        self.keys, self.facts = tuple(keys), {HOME: Fact("min", HOME), **facts}
+        self.table = outputs.keyed(name, keys, HOME)
+
+    def update(
+        self, pieces: DataFrame, batch: int, homes: Periods, recount: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """Merge signed `pieces` into the stored rows, which lie in `homes`, and return the table's changes.
+
+        A sum can take a piece back, but a minimum cannot. Where the very piece that a key holds is withdrawn, which is
+        rare, `recount` gets those keys and returns the pieces of all their members, for the facts that it knows.
+        """
+        if batch == 0:
+            self.table.upsert(pieces.groupBy(*self.keys).agg(*merged_pieces(self.facts)), batch)
+            return self.table.changes(batch)
+        stored = self.table.read(Scope(pieces.select(*self.keys), homes), before=batch).selectExpr("*", "0L AS sign")
+        merged = {
+            name: fact.merged(f"{name} * IF(sign < 0, -1, 1)" if fact.how == "sum" else when("sign >= 0", name))
+            for name, fact in self.facts.items()
+        }
+        old = f"any_value({when('sign = 0', self._row())}, true)"
+        pairs = stacked(pieces, stored).groupBy(*self.keys).agg(*columns(old=old, stale=self._is_stale(), **merged))
+        if recount is not None:
+            pairs = self._repaired(stage(pairs), recount)
+        self.table.revise(pairs.selectExpr("old", *named(new=self._row())), batch)
+        return self.table.changes(batch)
+
+    def _row(self) -> str:
+        return record(**{name: name for name in (*self.keys, *self.facts)})
+
+    def _is_stale(self) -> str:
+        """Aggregate: whether some fact still rests on a piece that was withdrawn and not given again."""
+
+        def rests(name: str, fact: Fact) -> str:
+            lost, gained, held = (fact.merged(when(sign, name)) for sign in ("sign < 0", "sign > 0", "sign >= 0"))
+            if fact.how == "union":
+                return f"size(array_except({lost}, {gained})) > 0"
+            return f"coalesce({lost} = {held} AND NOT {gained} <=> {held}, false)"
+
+        return " OR ".join(rests(name, fact) for name, fact in self.facts.items() if fact.how != "sum")
+
+    def _repaired(self, pairs: DataFrame, recount: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        stale = pairs.where("stale")
+        if stale.isEmpty():
+            return pairs
+        members = recount(stale.select(*self.keys))
+        known = {name: fact for name, fact in self.facts.items() if name in members.columns}
+        fresh = members.groupBy(*self.keys).agg(*merged_pieces(known))
+        return pairs.where("NOT stale").unionByName(stale.drop(*known).join(fresh, list(self.keys)))

@@ -6,83 +6,100 @@ from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tracelake.functions.periods import Periods
 from tracelake.functions.sql import columns, literal
-from tracelake.operators import documents, messages, routing, traces, trees
-from tracelake.operators.events import as_entries, event_lists
+from tracelake.functions.times import RECEIVED_US
+from tracelake.operators import documents, messages, routing, traces
+from tracelake.operators.events import event_lists, with_entry
 from tracelake.schema import EVENT, SPAN, TRACE
 from tracelake.session import together
 from tracelake.sources.binary import DECODED_COLUMNS, decode_records
-from tracelake.sources.store import Outputs, write_all
-from tracelake.streaming.job import StreamJob, into_tables
-from tracelake.streaming.views import View, refresh_chain
+from tracelake.sources.store import Outputs, Scope, write_all
+from tracelake.streaming.arrivals import HOME, Batch, sightings, track
+from tracelake.streaming.assembly import Summaries, refresh_documents
+from tracelake.streaming.job import StreamJob, bundle, into_tables, unbundle
 
 
 class Topology:
-    """The tables of the back end, and how a batch of topic records reaches them.
+    """The tables of the back end, and how a batch of topic records reaches them. `records` is the only history.
 
         records -+- quarantine, debug_json, start_stop, log, metadata
-                 +- entries --- span_logs
-                 +- annotated - lifecycle -+- tree
-                                           +- summary
+                 +- events (the event lists) - spans (the lifecycles) - tree - traces - summary
+                 +- documents
 
     After each batch, `publish` gets the summaries that changed, as `trace_id` and `summary_json`. A batch that is
     replayed after a crash publishes them again.
+
+    A trigger costs what its batch costs, but for the documents: each holds a whole trace, and is written whole again.
+    Where traces run for days, turn `keep_documents` off and export documents on a schedule.
     """
 
-    def __init__(self, outputs: Outputs, publish: Callable[[DataFrame], object] | None = None):
+    def __init__(
+        self, outputs: Outputs, publish: Callable[[DataFrame], object] | None = None, keep_documents: bool = True
+    ):
         self.outputs = outputs
         self.publish = publish
-        self.records = outputs.table("records")
-        self.entries = outputs.table("entries")
-        self.annotated = outputs.table("annotated")
+        self.records = outputs.table("records", time=HOME)
         self.appended = {name: outputs.table(name) for name in ("quarantine", *routing.BRANCHES)}
         self.appended["debug_json"] = outputs.table("debug_json", file_format="json")
-        self.span_logs = View(outputs.keyed("span_logs", EVENT), SPAN, event_lists)
-        self.lifecycle = View(outputs.keyed("lifecycle", SPAN), SPAN, traces.span_profiles)
-        self.tree = View(outputs.keyed("tree", SPAN), TRACE, trees.tree_rows)
-        self.summary = View(outputs.keyed("summary", TRACE), TRACE, traces.complete_summaries)
+        self.assembled = Summaries(outputs, with_depth=True, also_current=["entry"])
+        self.summary = outputs.keyed("summary", TRACE)
+        self.documents = outputs.grouped("documents", TRACE) if keep_documents else None
 
     def job(self, topic_records: DataFrame, state_dir: str | None = None) -> StreamJob:
         """The stream that feeds all tables. Started with an empty `state_dir`, it rebuilds them from the beginning."""
-        return into_tables(topic_records, self.outputs, self.load, self.sizes, state_dir)
+        decoded = decode_records(topic_records)
+        state = track(sightings(decoded.where("event_kind IS NOT NULL"), "event", "span", "trace"))
+        return into_tables(bundle(decoded, state), self.outputs, self._load, self.sizes, state_dir)
 
-    def load(self, topic_records: DataFrame, batch: int) -> None:
-        """Take in one batch. Payloads are decoded once, and independent branches run side by side."""
-        decoded = self.records.write(decode_records(self._unseen(topic_records, batch)), batch).changes(batch)
-        events = decoded.where("event_kind IS NOT NULL").select("record_id", "received_at", *DECODED_COLUMNS)
-        unusable = decoded.where("event_kind IS NULL").selectExpr(
-            *topic_records.columns, "IF(decoded, 'no_event', 'undecodable') AS reason"
-        )
-        appends = {"quarantine": unusable, "debug_json": messages.debug_json(events), **routing.segregate(events)}
-        together(
-            self.outputs.spark,
-            partial(self._refresh_traces, events, batch),
-            lambda: refresh_chain(self.entries, as_entries(events), batch, self.span_logs),
-            partial(write_all, self.appended, appends, batch),
-        )
-        if self.publish is not None:
-            self.publish(documents.summary_messages(self.summary.table.upserts(batch)))
+    def lifecycles(self) -> DataFrame:
+        """The current record of every span."""
+        spans = self.assembled.spans
+        return spans.values(spans.spans.table.read()).where("n_events > 0")
+
+    def event_lists(self) -> DataFrame:
+        """The numbered event list of every span that has reported."""
+        entries = self.assembled.spans.events.table.read().select(*EVENT, "version.value.entry.*")
+        return event_lists(entries, self.lifecycles())
 
     def sizes(self) -> DataFrame:
         """The size of each stored output. Event lists and trees are stored row by row and counted as wholes."""
-        units = {name: table.read() for name, table in self.appended.items()}
-        views = {"lifecycle": self.lifecycle, "span_logs": self.span_logs, "tree": self.tree, "summary": self.summary}
-        units |= {name: view.table.read().select(*view.group).distinct() for name, view in views.items()}
+        units = {name: table.read() for name, table in self.appended.items()} | {
+            "lifecycle": self.lifecycles(),
+            "span_logs": self.lifecycles().where("reports").join(self.assembled.spans.events.table.read(), list(SPAN), "semi"),
+            "tree": self.assembled.tree.read().select(*TRACE).distinct(),
+            "summary": self.summary.read(),
+        }
         counts = (rows.agg(*columns(output_name=literal(name), n_rows="count(*)")) for name, rows in units.items())
         return reduce(DataFrame.union, counts)
 
-    def _unseen(self, topic_records: DataFrame, batch: int) -> DataFrame:
-        """The batch without redeliveries. Only stored ids within the batch's own range are read."""
-        fresh = topic_records.distinct()
-        if batch == 0:
+    def _load(self, bundled: DataFrame, no: int) -> None:
+        """Take in one batch. Independent branches run side by side."""
+        delivered, arrivals = unbundle(bundled)
+        decoded = self.records.write(self._unseen(delivered.selectExpr("*", f"{RECEIVED_US} AS {HOME}"), no), no).changes(no)
+        events = decoded.where("event_kind IS NOT NULL").select("record_id", "received_at", *DECODED_COLUMNS)
+        unusable = decoded.where("event_kind IS NULL").selectExpr("*", "IF(decoded, 'no_event', 'undecodable') AS reason")
+        appends = {
+            "quarantine": unusable.drop(HOME, "decoded", *DECODED_COLUMNS),
+            "debug_json": messages.debug_json(events),
+            **routing.segregate(events),
+        }
+        batch = Batch(no, arrivals, [events])
+        branches = [partial(self._summarise, events, batch), partial(write_all, self.appended, appends, no)]
+        if self.documents is not None:
+            branches.append(partial(refresh_documents, self.records, self.documents, batch))
+        together(self.outputs.spark, *branches)
+        if self.publish is not None:
+            self.publish(documents.summary_messages(self.summary.upserts(no)))
+
+    def _unseen(self, delivered: DataFrame, no: int) -> DataFrame:
+        """The batch without redeliveries. A redelivered record has its old time, so only those minutes are read."""
+        fresh = delivered.distinct()
+        if no == 0:
             return fresh
-        lowest, highest = topic_records.agg(F.min("record_id"), F.max("record_id")).first()
-        known = self.records.read(before=batch).where(F.col("record_id").between(lowest, highest))
-        return fresh.join(known, "record_id", "left_anti")
-
-    def _refresh_traces(self, events: DataFrame, batch: int) -> None:
-        refresh_chain(self.annotated, traces.annotate(events), batch, self.lifecycle)
-        refreshes = (partial(view.refresh, self.lifecycle.table, batch) for view in (self.tree, self.summary))
-        together(self.outputs.spark, *refreshes)
+        known = self.records.read(Scope(delivered.select("record_id"), Periods.covering(delivered, HOME)), before=no)
+        return fresh.join(known, "record_id", "left_anti").select(*delivered.columns)
+
+    def _summarise(self, events: DataFrame, batch: Batch) -> None:
+        self.summary.upsert(self.assembled.update(traces.annotate(with_entry(events), "entry"), batch), batch.no)

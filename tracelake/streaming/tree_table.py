@@ -1,0 +1,92 @@
+"""The span trees as a table that follows the changes of spans. A trigger works on the nodes near those that changed."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tracelake.functions.sql import columns, named, stacked, when
+from tracelake.operators.forest import Forest, per_trace
+from tracelake.operators.trees import PARENT_ID
+from tracelake.schema import SPAN, TRACE
+from tracelake.session import stage
+from tracelake.sources.store import Outputs, Scope
+from tracelake.streaming.arrivals import HOME, Batch
+
+_SHOWN = ("parent_span_id", "service_name", "start_time", "end_time", "n_events")
+_OWN = ", ".join([HOME, "reports", *_SHOWN])
+_IS_NODE = "(reports OR n_children > 0)"
+
+
+class TreeTable:
+    """One row per span that was seen or named as a parent, with its number of children and, if wanted, its depth.
+
+    A span that has not reported shows nothing of its own. It is a placeholder while it has children, and else no node.
+    """
+
+    def __init__(self, outputs: Outputs, name: str, with_depth: bool):
+        self.table, self._with_depth = outputs.keyed(name, SPAN, HOME), with_depth
+
+    def update(self, span_changes: DataFrame, batch: Batch) -> DataFrame:
+        """Apply signed changes of spans, and return the table's changes.
+
+        The nodes filed in the same minutes nearly always include a new span's parent and all that hangs below a span
+        that moved. Child counts show where they do not, and only those traces are read whole.
+        """
+        shown = named(**{name: when("reports", name) for name in _SHOWN})
+        spans = span_changes.selectExpr(*SPAN, HOME, "sign", "coalesce(reports, false) AS reports", *shown)
+        links = spans.where("parent_span_id IS NOT NULL")
+        if batch.no == 0:
+            self.table.upsert(self._stored_form(self._nodes(spans, links)), batch.no)
+            return self.table.changes(batch.no)
+
+        links = stage(links.groupBy(*SPAN, "parent_span_id").agg(*columns(sign="sum(sign)")).where("sign <> 0"))
+        scope = Scope(spans.select(*TRACE), batch.homes("span") | batch.lives("span", links))
+        nodes = stage(self._nodes(spans, links, self.table.read(scope, before=batch.no)))
+        unsure = nodes.where("unsure").select(*TRACE)
+        if not unsure.isEmpty():
+            scope = Scope(scope.groups, scope.periods | batch.lives("trace", unsure))
+            nodes = self._nodes(spans, links, self.table.read(scope, before=batch.no))
+        self.table.replace(self._stored_form(nodes), scope, batch.no)
+        return self.table.changes(batch.no)
+
+    def read(self) -> DataFrame:
+        """The nodes of all trees; `depth` is null on and below loops."""
+        return self.table.read().where(_IS_NODE).selectExpr(
+            "trace_id",
+            "span_id",
+            *named(parent_id=PARENT_ID),
+            "depth",
+            "is_placeholder",
+            "service_name",
+            "start_time",
+            "end_time",
+            "coalesce(n_events, 0) AS n_events",
+        )
+
+    def _nodes(self, spans: DataFrame, links: DataFrame, held: DataFrame | None = None) -> DataFrame:
+        """The `held` rows after the changes. A node is `unsure` if it needs or affects a row that is not among them."""
+        mentions = [
+            spans.where("sign > 0").selectExpr(*SPAN, f"struct(1 AS version, {_OWN}) AS span", "bigint(NULL) AS was_at"),
+            links.selectExpr("trace_id", "parent_span_id AS span_id", "sign AS n_children", "0L AS n_unread"),
+        ]
+        if held is not None:
+            own = named(span=f"struct(0 AS version, {_OWN})", was_at="depth", n_unread="n_children")
+            children = held.where("parent_span_id IS NOT NULL")
+            mentions.append(held.selectExpr(*SPAN, "n_children", *own))
+            mentions.append(children.selectExpr("trace_id", "parent_span_id AS span_id", "-1L AS n_unread"))
+        merged = columns(span="max(span)", was_at="max(was_at)", n_children="sum(n_children)", n_unread="sum(n_unread)")
+        found = stacked(*mentions).groupBy(*SPAN).agg(*merged).where("span IS NOT NULL OR n_children IS NOT NULL")
+        nodes = found.selectExpr(*SPAN, "span.*", "was_at", "coalesce(n_children, 0) AS n_children", "n_unread")
+        placed = per_trace(nodes, _with_depths) if self._with_depth else nodes.selectExpr("*", "was_at AS depth")
+        return placed.selectExpr("*", "version IS NULL OR (n_unread > 0 AND NOT depth <=> was_at) AS unsure")
+
+    @staticmethod
+    def _stored_form(nodes: DataFrame) -> DataFrame:
+        placeholder = named(is_placeholder="NOT reports AND n_children > 0")
+        return nodes.selectExpr(*SPAN, HOME, "reports", *_SHOWN, "n_children", *placeholder, "depth")
+
+
+def _with_depths(forest: Forest, nodes: DataFrame) -> DataFrame:
+    """A node whose parent was not read stays at its depth, and those below it count on from there."""
+    placed = forest.fold_paths(nodes, keep_loops=True, top_depth=("top", "IF(parent_span_id IS NULL, 1L, was_at)"))
+    return placed.selectExpr(*nodes.columns, *named(depth=when(_IS_NODE, "top_depth + depth - 1")))

@@ -1,179 +1,134 @@
-"""Tables that are derived group by group and kept current as a stream runs.
+"""Tables whose rows depend only on what happened near them in time: windows, time joins and sessions.
 
-Each batch is condensed into pieces and appended to a history table. A view then derives anew the groups whose input
-changed, with the same distributed operator that a batch job uses, and stores only the rows that came out different.
-Views may build on views, so a trace's result is derived from its spans' rows and not from all its events.
+All tables here are partitioned by day and sorted by time. A trigger derives anew the stretch around its batch, with the
+same distributed operator that a batch job uses, and stores only the rows that came out different.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tracelake.operators import timelines, traces, trees
-from tracelake.operators.events import as_entries, event_lists
-from tracelake.operators.timelines import BURST_LOOKBACK, WINDOW
-from tracelake.schema import EVENT, SPAN, TRACE
+from tracelake.functions.facts import Facts
+from tracelake.functions.periods import Periods
+from tracelake.functions.sql import named, record, stacked
+from tracelake.operators import timelines
+from tracelake.operators.sessions import merge_slots, session_pieces
+from tracelake.operators.spans import LIFECYCLE, TIMES, facts
+from tracelake.operators.timelines import BURST_LOOKBACK, SIDE, WINDOW
+from tracelake.schema import SPAN, TRACE
 from tracelake.session import stage
 from tracelake.skew import Transform, spread_if_small
 from tracelake.sources.store import KeyedTable, Outputs, Scope, Table
 from tracelake.streaming.job import StreamJob, into_tables
 
 
-class Reach(NamedTuple):
-    """Says that a row of a view depends only on source rows within `distance` of it, so that older ones stay unread."""
-
-    source_time: str
-    view_time: str
-    distance: int
-
-
 @dataclass(frozen=True)
 class View:
-    """A keyed table that holds `derive(source)`, where `derive` treats each `group` by itself."""
+    """A table that holds `derive(source)`, where a row depends only on its `group`'s source rows within `reach`."""
 
     table: KeyedTable
     group: Sequence[str]
     derive: Transform
-    reach: Reach | None = None
+    reach: int
 
     def refresh(self, source: Table, batch: int) -> None:
         """Bring the table up to date after `source` has taken in a batch."""
         if batch == 0:
-            self.table.upsert(self.derive(self._all_of(source)), batch)
+            whole = spread_if_small(source.read(), SPAN) if self.group == SPAN else source.read()
+            self.table.upsert(self.derive(whole), batch)
             return
         changed = source.changes(batch)
-        groups = stage(changed.select(*self.group).distinct())
-        needed, affected = self._time_ranges(changed)
-        rows = self.derive(source.read(Scope(groups, needed))).where(affected)
-        self.table.replace(rows, Scope(groups, affected), batch)
-
-    def _all_of(self, source: Table) -> DataFrame:
-        return spread_if_small(source.read(), SPAN) if self.group == SPAN else source.read()
-
-    def _time_ranges(self, changed: DataFrame) -> tuple[str, str]:
-        """Conditions for the source rows needed, and for the view's rows that can have changed."""
-        if self.reach is None:
-            return "true", "true"
-        source_time, view_time, distance = self.reach
-        earliest, newest = changed.agg(F.min(source_time), F.max(source_time)).first()
-        if earliest is None:
-            return "false", "false"
-        return (
-            f"{source_time} BETWEEN {earliest - 2 * distance} AND {newest + 2 * distance}",
-            f"{view_time} BETWEEN {earliest - distance} AND {newest + distance}",
-        )
-
-
-def refresh_chain(history: Table, pieces: DataFrame, batch: int, *views: View) -> None:
-    """Append a batch's pieces to `history`, then refresh each view from the table before it."""
-    source = history.write(pieces, batch)
-    for view in views:
-        view.refresh(source, batch)
-        source = view.table
-
-
-def maintain(events: DataFrame, outputs: Outputs, condense: Transform, *views: View) -> StreamJob:
-    """A job that keeps a chain of views current; its result is the last of them."""
-    history = outputs.table("history")
+        groups, affected = changed.select(*self.group), Periods.covering(changed, source.time).widened(self.reach)
+        rows = self.derive(source.read(Scope(groups, affected.widened(self.reach))))
+        self.table.replace(rows.where(affected.condition(self.table.time)), Scope(groups, affected), batch)
+
+
+def maintain(events: DataFrame, outputs: Outputs, condense: Transform, time: str, *views: View) -> StreamJob:
+    """A job that appends each condensed batch to a history by `time`, and refreshes each view from the table before."""
+    history = outputs.table("history", time=time)
 
     def load(rows: DataFrame, batch: int) -> None:
-        refresh_chain(history, condense(spread_if_small(rows, SPAN)), batch, *views)
+        source = history.write(condense(spread_if_small(rows, SPAN)), batch)
+        for view in views:
+            view.refresh(source, batch)
+            source = view.table
 
     return into_tables(events, outputs, load, views[-1].table.read)
 
 
-def span_sessions(events: DataFrame, outputs: Outputs) -> StreamJob:
-    """Keep one lifecycle record per span and session; a late event may join two stored sessions into one."""
-    view = View(outputs.keyed("lifecycles", [*SPAN, "first_seen_us"]), SPAN, timelines.lifecycle_sessions)
-    return maintain(events, outputs, timelines.lifecycle_slots, view)
+class SessionTable:
+    """Five-minute sessions with their facts, filed under their last arrival. A session is extended, never reread."""
 
+    def __init__(self, outputs: Outputs, name: str, keys: Sequence[str], session_facts: Facts):
+        self.table, self._keys, self._facts = outputs.keyed(name, keys, "last_seen_us"), keys, session_facts
 
-def span_event_lists(events: DataFrame, outputs: Outputs) -> StreamJob:
-    """Keep each span's numbered event list. Logs wait in the history until their span reports."""
-    return maintain(events, outputs, as_entries, View(outputs.keyed("span_logs", EVENT), SPAN, event_lists))
+    def extend(self, slotted: DataFrame, batch: int) -> Periods | None:
+        """Merge new slots into the sessions; a late one may join two. Returns where sessions changed, None for all."""
+        bounds = [*self._keys, "first_seen_us", "last_seen_us"]
+        scope = Scope(slotted.select(*self._keys))
+        if batch:
+            slotted = stage(slotted)
+            reached = Periods.since(slotted.selectExpr(f"min(first_seen_us) - {WINDOW}").first()[0])
+            scope = Scope(slotted.select(*self._keys), reached)
+            slotted = stacked(slotted, self.table.read(scope, before=batch).select(*bounds, "pieces.*"))
+        plain = {name: fact.read(name) for name, fact in self._facts.items()}
+        content = named(**plain, pieces=record(**{name: name for name in self._facts}))
+        self.table.replace(session_pieces(slotted, self._keys, WINDOW, self._facts).selectExpr(*bounds, *content), scope, batch)
+        return scope.periods
 
 
-def trace_trees(events: DataFrame, outputs: Outputs) -> StreamJob:
-    """Keep each trace's tree; placeholders fill in and spans move as their parents become known."""
-    return maintain(
+def span_sessions(events: DataFrame, outputs: Outputs) -> StreamJob:
+    """Keep one lifecycle record per span and session."""
+    sessions = SessionTable(outputs, "lifecycles", SPAN, facts(*LIFECYCLE))
+    return into_tables(
         events,
         outputs,
-        trees.tree_pieces,
-        View(outputs.keyed("spans", SPAN), SPAN, trees.tree_spans),
-        View(outputs.keyed("trees", SPAN), TRACE, trees.tree_rows),
+        lambda rows, batch: sessions.extend(timelines.lifecycle_slots(spread_if_small(rows, SPAN)), batch),
+        lambda: sessions.table.read().select("trace_id", "span_id", "first_seen_us", "last_seen_us", *LIFECYCLE),
     )
 
 
-def trace_summaries(events: DataFrame, outputs: Outputs) -> StreamJob:
-    """Keep the full summary of every trace that has signalled both its start and its end."""
-    return maintain(
-        events,
-        outputs,
-        traces.annotate,
-        View(outputs.keyed("spans", SPAN), SPAN, traces.span_profiles),
-        View(outputs.keyed("summaries", TRACE), TRACE, traces.complete_summaries),
-    )
+def session_pairs(events: DataFrame, outputs: Outputs) -> StreamJob:
+    """Keep the pairs of a span's start/end sessions and log sessions that were last updated close together.
+
+    A session's events are read again, to be counted, only while it is in a pair.
+    """
+    history, sessions = outputs.table("history", time="slot_us"), SessionTable(outputs, "sessions", SIDE, facts(*TIMES))
+    table = outputs.keyed("session_pairs", [*SPAN, "logs_seen_us"], "lifecycle_seen_us")
+
+    def load(rows: DataFrame, batch: int) -> None:
+        slotted = history.write(timelines.event_slots(spread_if_small(rows, SPAN)), batch).changes(batch)
+        changed = sessions.extend(merge_slots(slotted, SIDE, facts(*TIMES)), batch)
+        if changed is None:
+            table.upsert(timelines.count_paired_events(timelines.paired_slots(sessions.table.read()), slotted), batch)
+            return
+        spans, affected = slotted.select(*SPAN), changed.widened(WINDOW)
+        paired = timelines.paired_slots(sessions.table.read(Scope(spans, affected.widened(WINDOW))))
+        paired = stage(paired.where(affected.condition("lifecycle_seen_us")))
+        members = history.read(Scope(paired.select(*SPAN), Periods.covering(paired, "slot_us")))
+        table.replace(timelines.count_paired_events(paired, members), Scope(spans, affected), batch)
+
+    return into_tables(events, outputs, load, table.read)
 
 
 def trace_footprints(events: DataFrame, outputs: Outputs) -> StreamJob:
     """Keep the outline of each trace per hopping window."""
-    table = outputs.keyed("footprints", [*TRACE, "window_start_us"])
-    view = View(table, TRACE, timelines.footprints, Reach("minute_us", "window_start_us", WINDOW))
-    return maintain(events, outputs, timelines.span_minutes, view)
+    view = View(outputs.keyed("footprints", TRACE, "window_start_us"), TRACE, timelines.footprints, WINDOW)
+    return maintain(events, outputs, timelines.span_minutes, "minute_us", view)
 
 
 def logs_near_bounds(events: DataFrame, outputs: Outputs) -> StreamJob:
     """Keep, for each start or end record, the logs of its span that arrived within five minutes of it."""
-    table = outputs.keyed("matches", ["record_id", *SPAN, "received_us"])
-    view = View(table, SPAN, timelines.nearby_logs, Reach("received_us", "received_us", WINDOW))
-    return maintain(events, outputs, timelines.arrivals, view)
-
-
-def session_pairs(events: DataFrame, outputs: Outputs) -> StreamJob:
-    """Keep the pairs of a span's start/end sessions and log sessions that were last updated close together."""
-    table = outputs.keyed("session_pairs", [*SPAN, "lifecycle_seen_us", "logs_seen_us"])
-    return maintain(events, outputs, timelines.event_slots, View(table, SPAN, timelines.paired_sessions))
-
-
-def trace_versions(events: DataFrame, outputs: Outputs) -> StreamJob:
-    """Keep a change table with each trace's running totals at every commit in which it received events."""
-    time = "commit_us"
-    return maintain(
-        events,
-        outputs,
-        timelines.event_commits,
-        View(outputs.keyed("span_changes", [*SPAN, time]), SPAN, timelines.span_changes),
-        View(outputs.keyed("trace_changes", [*TRACE, time]), TRACE, timelines.trace_changes, Reach(time, time, 0)),
-        View(outputs.keyed("versions", [*TRACE, time]), TRACE, timelines.trace_versions),
-    )
-
-
-def idle_traces(events: DataFrame, outputs: Outputs) -> StreamJob:
-    """Keep the moments at which traces went quiet without having signalled both start and end."""
-    time = "slot_us"
-    return maintain(
-        events,
-        outputs,
-        timelines.signal_slots,
-        View(outputs.keyed("span_activity", [*SPAN, time]), SPAN, timelines.span_activity),
-        View(outputs.keyed("trace_activity", [*TRACE, time]), TRACE, timelines.trace_activity, Reach(time, time, 0)),
-        View(outputs.keyed("timeouts", [*TRACE, "last_seen_us"]), TRACE, timelines.idle_timeouts),
-    )
+    view = View(outputs.keyed("matches", ["record_id", *SPAN], "received_us"), SPAN, timelines.nearby_logs, WINDOW)
+    return maintain(events, outputs, timelines.arrivals, "received_us", view)
 
 
 def error_bursts(events: DataFrame, outputs: Outputs) -> StreamJob:
     """Keep an alert for each window in which a service's errors far exceed those of the hour before."""
     service, time = ["service_name"], "window_start_us"
-    hour = Reach(time, time, BURST_LOOKBACK * WINDOW)
-    return maintain(
-        events,
-        outputs,
-        timelines.error_events,
-        View(outputs.keyed("error_counts", [*service, time]), service, timelines.error_counts, Reach(time, time, 0)),
-        View(outputs.keyed("alerts", [*service, time]), service, timelines.error_bursts, hour),
-    )
+    counts = View(outputs.keyed("error_counts", service, time), service, timelines.error_counts, 0)
+    alerts = View(outputs.keyed("alerts", service, time), service, timelines.error_bursts, BURST_LOOKBACK * WINDOW)
+    return maintain(events, outputs, timelines.error_events, time, counts, alerts)
