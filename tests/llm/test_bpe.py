@@ -43,14 +43,15 @@ def test_joins_are_exact_for_any_order_of_merges(tokens, text):
 
 def test_very_long_matches_are_reduced_exactly(both):
     letters = "".join(random.Random(0).choices("etaoin", k=20_001))
-    for text in (" " + "a" * 20_001, "-" * 9_999, "abc" * 5_000, letters, prose(0, 3_000).replace(" ", ""), "語" * 3_000):
+    unspaced = prose(0, 3_000).replace(" ", "")
+    for text in (" " + "a" * 20_001, "-" * 9_999, "abc" * 5_000, letters, unspaced, "語" * 3_000):
         assert both[0](text) == both[1](text)
 
 
 def test_odd_rows_make_the_round_trip(spark, ranks, both):
     coded = bpe.decode(bpe.encode(documents(spark, ODD_DOCS, "token_ids", "decoded"), ranks), ranks)
-    expected = ((doc_id, text, both[1](text), (text or "").encode(), len(both[1](text)) // 4) for doc_id, text in ODD_DOCS)
-    assert bag(coded) == bag(expected)
+    encoded = ((doc_id, text, both[1](text)) for doc_id, text in ODD_DOCS)
+    assert bag(coded) == bag((doc_id, text, ids, (text or "").encode(), len(ids) // 4) for doc_id, text, ids in encoded)
     assert bpe.decode(bpe.encode(documents(spark, []), ranks), ranks).collect() == []
 
 

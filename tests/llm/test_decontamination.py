@@ -28,7 +28,8 @@ def plain_matches(docs, items):
     def words(text):
         return re.findall(r"[^\W_]+", (text or "").casefold())
 
-    wanted = [(item_id, set(runs(words(text), min(5, len(words(text)))))) for item_id, text in set(items) if words(text)]
+    split = [(item_id, words(text)) for item_id, text in set(items)]
+    wanted = [(item_id, set(runs(item, min(5, len(item))))) for item_id, item in split if item]
     sizes = {len(run) for _, shingles in wanted for run in shingles}
     for doc_id, text in docs:
         present = {run for size in sizes for run in runs(words(text), size)}
@@ -43,7 +44,8 @@ def benchmark(spark, items):
 @pytest.mark.parametrize("plan", [{}, {"max_index_bytes": 8_000}], ids=["one index", "blocks"])
 def test_matches_equal_those_of_all_pairs(spark, plan):
     docs, items = [*planted(), *ODD_DOCS], ITEMS + ODD_ITEMS
-    rows = find_contamination(documents(spark, docs, "matches", "doc", "digest"), benchmark(spark, items), **plan).collect()
+    clashing = documents(spark, docs, "matches", "doc", "digest")
+    rows = find_contamination(clashing, benchmark(spark, items), **plan).collect()
     assert bag((row.doc_id, frozenset(map(tuple, row.matches))) for row in rows) == bag(plain_matches(docs, items))
     assert all(row.contaminated == bool(row.matches) and len(set(row.matches)) == len(row.matches) for row in rows)
     assert {300, 301, 9010} < {row.doc_id for row in rows if row.contaminated and row.digest == "digest"}
@@ -60,7 +62,8 @@ def test_either_table_may_be_empty(spark):
 
 
 def test_the_job_equals_all_pairs_on_the_sample(spark, sample_dir):
-    docs, items = ([row[:2] for row in jobs.read_table(spark, sample_dir, t).collect()] for t in ("documents", "benchmark"))
+    tables = (jobs.read_table(spark, sample_dir, name) for name in ("documents", "benchmark"))
+    docs, items = ([row[:2] for row in table.collect()] for table in tables)
     expected = [(doc_id, bool(matches), len(matches)) for doc_id, matches in plain_matches(docs, items)]
-    assert bag(jobs.benchmark_decontamination(spark, sample_dir).drop("containment")) == bag(expected)
+    assert bag(jobs.benchmark_decontamination(spark, sample_dir).drop("containment", "items")) == bag(expected)
     assert any(contaminated for _, contaminated, _ in expected)

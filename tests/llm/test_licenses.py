@@ -12,7 +12,8 @@ SCANNER = LicenseScanner(TEMPLATES, shingle_words=3, min_containment=0.8)
 
 
 def test_every_wording_is_found_at_any_place_as_its_own_license_alone():
-    planted = [(name, f"{prose(no, no)} {text} {prose(1, 7 * no % 5)}") for name, text in TEMPLATES for no in range(0, 200, 9)]
+    places = range(0, 200, 9)
+    planted = [(name, f"{prose(no, no)} {text} {prose(1, 7 * no % 5)}") for name, text in TEMPLATES for no in places]
     found = SCANNER.scan([text.encode() for _, text in planted])
     assert [licenses for licenses, _ in found] == [[name] for name, _ in planted]
 

@@ -22,10 +22,10 @@ def counted(text):
 
 def test_counts_equal_a_plain_count(spark):
     twice = "a b c d e"
-    texts = [twice, "a a a a a a", f"{twice} {prose(2, 40)} {twice}", f"{twice} {prose(2, 39)} {twice}", "x\nx\n \n \nx \n#<"]
-    docs = [*enumerate(texts), *ODD_DOCS]
+    around_the_limit = [f"{twice} {prose(2, between)} {twice}" for between in (39, 40)]
+    docs = [*enumerate([twice, "a a a a a a", *around_the_limit, "x\nx\n \n \nx \n#<"]), *ODD_DOCS]
     judged = judge_quality(documents(spark, docs, "words", "kept", "n_words", "c", "r", "failed", "body", "_"))
-    found = judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+    found = judged.select(*"doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split())
     assert bag(found) == bag((doc_id, *counted(text)) for doc_id, text in docs)
     assert judged.where("kept IS NULL OR kept AND base_failed OR words <> 'words'").isEmpty()
 

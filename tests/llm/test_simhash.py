@@ -7,7 +7,9 @@ from xxhash import xxh64_intdigest
 from tests.llm.corpus import ODD_DOCS, bag, documents, edited, prose, runs, words_of
 from tracelake.llm import bk_tree, jobs, simhash
 
-NEAR_COPIES = [(100 * seed + no, edited(prose(seed, 300), *range(no, 8 * no, 7))) for seed in range(4) for no in range(25)]
+NEAR_COPIES = [
+    (100 * seed + no, edited(prose(seed, 300), *range(no, 8 * no, 7))) for seed in range(4) for no in range(25)
+]
 DOCS = [*NEAR_COPIES, (500, prose(0, 300).upper()), (501, "ONE\ttwo"), (502, "one"), *ODD_DOCS]
 
 
@@ -57,7 +59,8 @@ def test_a_crowd_of_close_fingerprints_is_split_into_bounded_trees(spark):
 def test_one_unchanged_row_of_each_group_stays(spark):
     kept = simhash.drop_near_duplicates(documents(spark, DOCS, "doc", "place", "text_hash")).collect()
     groups = bag((first, size) for _, _, first, size in plain_groups(DOCS))
-    assert bag(row[:1] for row in kept) == bag((first,) for (first, size), n in groups.items() for _ in range(n // size))
+    firsts = bag((first,) for (first, size), n_rows in groups.items() for _ in range(n_rows // size))
+    assert bag(row[:1] for row in kept) == firsts
     assert all(row[:2] in DOCS and row[2:] == ("doc", "place", "text_hash") for row in kept)
 
 

@@ -27,7 +27,8 @@ def plain_result(docs, window):
             first.setdefault(run, rank(doc_id))
     for doc_id, text in docs:
         words = words_of(text)
-        gone = {no + k for no, run in enumerate(runs(words, window)) if first[run] < rank(doc_id) for k in range(window)}
+        repeats = (no for no, run in enumerate(runs(words, window)) if first[run] < rank(doc_id))
+        gone = {no + offset for no in repeats for offset in range(window)}
         yield doc_id, " ".join(word for no, word in enumerate(words) if no not in gone), len(words), len(gone)
 
 

@@ -72,4 +72,5 @@ def test_one_hot_url_is_spread_over_the_ranges(spark):
 
 def test_either_table_may_be_empty(spark):
     assert judge_urls(pages(spark, []), rule_table(spark, [])).collect() == []
-    assert judge_urls(pages(spark, [(1, "http://a/")]), rule_table(spark, []), default="block").first().verdict == "block"
+    unruled = judge_urls(pages(spark, [(1, "http://a/")]), rule_table(spark, []), default="block")
+    assert unruled.first().verdict == "block"

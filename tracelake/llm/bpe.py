@@ -4,9 +4,9 @@ Encodings form a monoid: the product of two is the encoding of their joined byte
 short leaves, and neighbours are joined by re-encoding a window of tokens around their boundary.
 
 Why a window is enough: tokens are the encoding of their bytes exactly if each two neighbours are the encoding of theirs
-(Berglund and van der Merwe, 2023), since the first merge to cross a boundary would also happen in that pair alone. After
-a window is re-encoded, only the two pairs across its ends are new. If both encode to themselves, nothing outside can
-change. Otherwise the window grows on that side.
+(Berglund and van der Merwe, 2023), since the first merge to cross a boundary would also happen in that pair alone.
+After a window is re-encoded, only the two pairs across its ends are new. If both encode to themselves, nothing outside
+can change. Otherwise the window grows on that side.
 
 Token ids are kept as training loaders read them: little-endian unsigned 32-bit integers in one binary value.
 """

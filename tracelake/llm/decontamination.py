@@ -133,8 +133,9 @@ def find_contamination(
     """Add whether each document is `contaminated`, and its `matches`: (item_id, containment) in the order of the ids.
 
     `benchmark` has `item_id` and `text`. Containment is the share of an item's distinct shingles that the document
-    holds, with case and punctuation ignored. An item shorter than a shingle must occur whole. Null and empty texts match
-    nothing on either side, and a repeated item counts once. Rows are searched alone, so ids may be null or repeated.
+    holds, with case and punctuation ignored. An item shorter than a shingle must occur whole. Null and empty texts
+    match nothing on either side, and a repeated item counts once. Rows are searched alone, so ids may be null or
+    repeated.
     """
     name = unused_name(docs)
     matched = _with_matches(docs, name, benchmark, shingle_words, min_containment, max_index_bytes)

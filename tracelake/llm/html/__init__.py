@@ -1,8 +1,8 @@
 """Main-text extraction from web pages.
 
 Gradient-boosted trees score every element and every run of text for whether it holds main text. Scores of an ancestor
-and a descendant may disagree, so a page is decoded as a whole: of all choices in which a kept node's parent is kept too,
-the one with the highest total score is taken.
+and a descendant may disagree, so a page is decoded as a whole: of all choices in which a kept node's parent is kept
+too, the one with the highest total score is taken.
 """
 
 from __future__ import annotations

@@ -12,9 +12,9 @@ TEXT = "#text"
 
 # Element names by how a browser treats them.
 _BLOCKS = frozenset(
-    """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer form
-    h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre search section summary table tbody td tfoot th thead
-    tr ul""".split()
+    """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer
+    form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre search section summary table tbody td tfoot
+    th thead tr ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NOT_PROSE = frozenset(
@@ -105,7 +105,8 @@ class _TreeBuilder(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         """An end tag closes all that began inside its element, except that an inline one never closes a block."""
         if depths := self._depths[tag]:
-            if tag in _BLOCKS or tag in _NOT_PROSE or "-" in tag or self._open[depths[-1]].block == self._open[-1].block:
+            is_inline = not (tag in _BLOCKS or tag in _NOT_PROSE or "-" in tag)
+            if not is_inline or self._open[depths[-1]].block == self._open[-1].block:
                 self._close(depths[-1])
         elif tag == "p":
             self._end_run()

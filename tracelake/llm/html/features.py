@@ -30,10 +30,10 @@ NAME_TOKENS = {
     "furniture": """
         ad ads adsbygoogle advert advertisement advertising alert author banner bottom breadcrumb breadcrumbs byline
         colophon comment commentlist comments complementary consent contentinfo cookie cookies copyright crumbs dialog
-        disclaimer discussion disqus feedback foot footer gdpr legal login logo menu meta modal more nav navbar navigation
-        newsletter notice pager pagination popular popup promo rail recommended related replies reply respond responses
-        search share sharing side sidebar signup skip social sponsor sponsored subscribe tags teaser toolbar trending
-        widget""",
+        disclaimer discussion disqus feedback foot footer gdpr legal login logo menu meta modal more nav navbar
+        navigation newsletter notice pager pagination popular popup promo rail recommended related replies reply respond
+        responses search share sharing side sidebar signup skip social sponsor sponsored subscribe tags teaser toolbar
+        trending widget""",
 }
 
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -95,13 +95,18 @@ def describe(forest: Forest) -> dict[str, np.ndarray]:
     nodes, parent, root, ones = forest.nodes, forest.parent, forest.root, np.ones(len(forest.nodes))
     tag = _flags([node.tag for node in nodes], _TAGS, str.split)
     named = _flags([node.names for node in nodes], NAME_TOKENS, _TOKEN.findall)
-    marks = {f"tag_{name}": flag for name, flag in tag.items()} | {f"named_{name}": flag for name, flag in named.items()}
+    marks = {f"tag_{name}": flag for name, flag in tag.items()}
+    marks |= {f"named_{name}": flag for name, flag in named.items()}
     inside = {f"inside_{name}": forest.above(flag) for name, flag in marks.items() if name != "tag_text"}
 
     own_chars = np.array([len(node.text) for node in nodes])
     own_prose = own_chars - np.array([node.link_chars for node in nodes])
-    unmarked = inside["inside_tag_furniture"] + forest.above(named["furniture"] & ~named["main"]) == 0
-    chars, prose, free_prose = forest.below(own_chars), forest.below(own_prose), forest.below(own_prose * unmarked)
+    chars, prose = forest.below(own_chars), forest.below(own_prose)
+    # Some sites put a form, or a name like `with-sidebar`, around the whole page.
+    is_frame = (forest.below(tag["h1"]) > 0) & (forest.below(tag["paragraph"]) > 0) & (5 * prose > 4 * prose[root])
+    unmarked = forest.above((tag["furniture"] | named["furniture"]) & ~is_frame) == 0
+    own_free = own_prose * unmarked
+    free_prose = forest.below(own_free)
     runs, depth, children = forest.below(tag["text"]), forest.above(ones), forest.of_children(ones)
     link_density = 1 - (prose + 1) / (chars + 1)
     controls = forest.below(np.array([node.controls for node in nodes]))
@@ -109,19 +114,19 @@ def describe(forest: Forest) -> dict[str, np.ndarray]:
     np.maximum.at(largest_sibling, parent, chars * (forest.no != root))
     chars_before = np.cumsum(own_chars) - own_chars
 
-    # Three landmarks: the headline, the first prose after it, and the element with the most prose in its own paragraphs.
+    # Three landmarks: the headline, the first prose after it, and the element with most prose in its own paragraphs.
     in_heading = 2 * (inside["inside_tag_h1"] > 0) + (inside["inside_tag_heading"] > 0)
-    in_title = np.array([0 < len(node.text) <= len(title) and node.text in title for node, title in _titled(forest)])
+    in_title = np.array([node.text in forest.titles[page] for node, page in zip(nodes, forest.page.tolist())])
     headline = forest.best(tag["text"] * unmarked * (in_heading + in_title * np.log1p(own_prose)))
     lead = forest.best((forest.no > headline) * unmarked * np.minimum(own_prose, _PROSE_CHARS))
-    in_paragraph = own_prose * unmarked * tag["paragraph"][parent]
-    core = forest.best(forest.of_children(forest.of_children(own_prose * unmarked) + own_prose * unmarked - in_paragraph))
+    core = forest.best(forest.of_children(forest.of_children(own_free) + own_free * ~tag["paragraph"][parent]))
 
     return {
         **marks,
         **inside,
-        **{f"holds_{name}": forest.below(marks[name]) for name in ("tag_main", "tag_h1", "tag_heading", "tag_paragraph")},
+        **{f"holds_{name}": forest.below(tag[name]) for name in ("main", "h1", "heading", "paragraph")},
         "page_has_main": forest.below(tag["main"])[root] > 0,
+        "unmarked": unmarked,
         "depth": depth,
         "chars": chars,
         "runs": runs,
@@ -149,10 +154,6 @@ def describe(forest: Forest) -> dict[str, np.ndarray]:
     }
 
 
-def _titled(forest: Forest) -> zip:
-    return zip(forest.nodes, map(forest.titles.__getitem__, forest.page.tolist()))
-
-
 def feature_matrix(forest: Forest) -> np.ndarray:
     """One row per feature and one column per node."""
     return np.array(list(describe(forest).values()), np.float64)

@@ -1,4 +1,4 @@
-"""Labelled pages for the stock model: filler text, laid out in the ways that sites mark up an article and its furniture.
+"""Labelled pages for the stock model: filler text, laid out as sites mark up an article and its furniture.
 
 A site uses semantic elements, telling class names, meaningless ones, or a mixture, so the model cannot lean on any one
 kind of evidence. Where labelled pages of the real corpus exist, fit a model on those instead.
@@ -9,6 +9,7 @@ from __future__ import annotations
 import random
 import string
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +30,9 @@ _MARKUP = {
     "article": ("article", "article post entry story content post-content"),
     "head": ("header hgroup div", "entry-header title-block article-head"),
     "body": ("div section", "entry-content article-body text story-body prose"),
-    "wrapper": ("div", "wrapper container page row inner layout has-sidebar"),
+    "wrapper": ("div div div section form", "wrapper container page row inner layout has-sidebar"),
 }
+_QUOTATIONS = ("<blockquote><p>{}</p></blockquote>", "<blockquote>{}</blockquote>", "<pre>{}</pre>")
 
 
 class _Site:
@@ -145,15 +147,18 @@ class _Site:
         forms = {"p": "<p>{}</p>", "unclosed": "<p>{}<br>", "div": "<div>{}</div>", "br": "{}<br><br>"}
         return forms[self.paragraph_style].format(self.block(1, 12) if self.chance(0.15) else self.block(10, 250))
 
+    def table_row(self) -> str:
+        return f"<tr><td>{self.block(1, 4)}<td>{self.block(1, 9)}"
+
     def passage(self) -> str:
         kinds = {
             self.paragraph: 40,
             lambda: f"<h2>{self.block(1, 9)}</h2>{self.paragraph()}": 5,
             lambda: f"<section><h2>{self.block(1, 9)}</h2>{self.several(1, 3, self.paragraph)}</section>": 2,
             lambda: f"<ul>{self.several(2, 5, lambda: f'<li>{self.block(1, 30)}</li>')}</ul>": 3,
-            lambda: self.random.choice(["<blockquote><p>{}</p></blockquote>", "<pre>{}</pre>"]).format(self.block(4, 60)): 3,
+            lambda: self.random.choice(_QUOTATIONS).format(self.block(4, 60)): 3,
             lambda: f"<figure><img><figcaption>{self.block(2, 20)}</figcaption></figure>": 1,
-            lambda: f"<table>{self.several(1, 4, lambda: f'<tr><td>{self.block(1, 4)}<td>{self.block(1, 9)}')}</table>": 1,
+            lambda: f"<table>{self.several(1, 4, self.table_row)}</table>": 1,
             lambda: self.advert(marked=True) + self.paragraph(): 2,
             lambda: self.random.choice([self.link_box, self.form, lambda: self.sidebar(True)])() + self.paragraph(): 2,
         }
@@ -162,7 +167,8 @@ class _Site:
     def article(self) -> str:
         tag = self.random.choices(["h1", "h2", None], [14, 2, 1])[0]
         head = f"<{tag}>{self.block(2, 14)}</{tag}>" if tag else ""
-        head += f'<div class="{self.random.choice(["byline", "post-meta"])}">{self.words(2, 8)}</div>' * self.chance(0.15)
+        if self.chance(0.15):
+            head += f'<div class="{self.random.choice(["byline", "post-meta"])}">{self.words(2, 8)}</div>'
         head = self.box("head", head) if self.chance(0.2) else head
         parts = [self.paragraph() + self.several(0, self.random.choice([1, 5, 16]), self.passage)]
         if self.chance(0.1):
@@ -179,7 +185,8 @@ class _Site:
         columns = [self.box("main", column) if self.chance(0.45) else column, self.some((0.55, self.sidebar))]
         self.random.shuffle(columns)
         middle = "<table><tr><td>{}</td><td>{}</td></tr></table>" if self.chance(0.08) else "{}{}"
-        top = self.some((0.65, lambda: self.masthead(site_name)), (0.7, self.menu), (0.25, self.notice), (0.2, self.advert))
+        masthead = partial(self.masthead, site_name)
+        top = self.some((0.65, masthead), (0.7, self.menu), (0.25, self.notice), (0.2, self.advert))
         bottom = self.some((0.9, self.footer), (0.15, self.notice), (0.1, self.form))
         body = self.wrapped(top + self.wrapped(middle.format(*columns), 0.3) + bottom, 0.25)
         title = self.random.choice([self.blocks[0], self.blocks[0], f"{self.blocks[0]} | {site_name}", site_name])

@@ -58,7 +58,7 @@ def defining_sql(job: Callable[..., DataFrame]) -> str | None:
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's word, symbol and repetition counts, whether it is good enough to keep, and which rules it breaks."""
+    """Each document's word, symbol and repetition counts, whether it is good enough, and which rules it breaks."""
     return quality.judge_quality(read_table(spark, data_dir, "documents")).selectExpr(
         *"doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept".split(),
         *named(failed_rules="array_join(failed_rules, ',')"),
@@ -102,12 +102,16 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document contains benchmark items, how many, and the highest containment among them."""
+    """Whether each document contains benchmark items, how many, the highest containment, and which items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return decontamination.find_contamination(docs, benchmark).selectExpr(
         "doc_id",
         "contaminated",
-        *named(n_items="CAST(size(matches) AS bigint)", containment="coalesce(array_max(matches.containment), 0D)"),
+        *named(
+            n_items="CAST(size(matches) AS bigint)",
+            containment="coalesce(array_max(matches.containment), 0D)",
+            items="concat_ws(',', CAST(matches.item_id AS array<string>))",
+        ),
     )
 
 

@@ -30,7 +30,9 @@ MISS_PROBABILITY = 1e-6
 MAX_STRETCH = 1.25
 
 _ALPHABET_BITS = 18
-_NOTICE = pa.struct({"license": pa.string(), "containment": pa.float64(), "first_word": pa.int64(), "n_words": pa.int64()})
+_NOTICE = pa.struct(
+    {"license": pa.string(), "containment": pa.float64(), "first_word": pa.int64(), "n_words": pa.int64()}
+)
 _RESULT = pa.struct({"licenses": pa.list_(pa.string()), "notices": pa.list_(_NOTICE)})
 
 
@@ -114,7 +116,8 @@ class LicenseScanner:
         notices = [[] for _ in texts]
         for text, retrieved in candidates.items():
             words = texts[text].split()
-            notices[text] = _best_readings({partition.verify(words, *window) for partition, *window in retrieved} - {None})
+            verified = {partition.verify(words, *window) for partition, *window in retrieved}
+            notices[text] = _best_readings(verified - {None})
         return [(sorted({notice[0] for notice in found}), found) for found in notices]
 
 
@@ -126,9 +129,9 @@ def scan_licenses(
 ) -> DataFrame:
     """Add each document's distinct `licenses`, sorted, and its `notices` in reading order.
 
-    A notice has its `license`, the `containment` of the template's shingles, and its place as `first_word` and `n_words`
-    among the runs of letters and digits. Case and punctuation are ignored. A null or empty text has two empty lists.
-    Rows are scanned alone, so ids may be null or repeated, and nothing is shuffled.
+    A notice has its `license`, the `containment` of the template's shingles, and its place as `first_word` and
+    `n_words` among the runs of letters and digits. Case and punctuation are ignored. A null or empty text has two empty
+    lists. Rows are scanned alone, so ids may be null or repeated, and nothing is shuffled.
     """
     scanner = LicenseScanner(templates, shingle_words, min_containment)
     return with_costly_fields(docs, map_texts("text", scanner.scan, _RESULT))

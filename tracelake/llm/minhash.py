@@ -58,7 +58,9 @@ class BandIndex:
         self._present = np.zeros(2**_FILTER_BITS, bool)
         self._present[keys >> 64 - _FILTER_BITS] = True
 
-    def _band_keys(self, hashes: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    def _band_keys(
+        self, hashes: np.ndarray, starts: np.ndarray, counts: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
         """For some ranges at a time: the first one's number, and a key per band and range."""
         width = int(counts.max(initial=1))
         step = max(1, _TILE // max(width, len(self._permutations)))
@@ -66,7 +68,8 @@ class BandIndex:
             # A short range repeats its last shingle, which changes no minimum.
             places = np.minimum(np.arange(width)[:, None], counts[first : first + step] - 1)
             values = (hashes[starts[first : first + step] + places] >> 32).astype(np.uint32)
-            groups = np.array_split(self._permutations, math.ceil(len(self._permutations) / max(1, _TILE // values.size)))
+            at_once = max(1, _TILE // values.size)
+            groups = (self._permutations[no : no + at_once] for no in range(0, len(self._permutations), at_once))
             minima = np.vstack([(group[:, None, None] * values).min(axis=1) for group in groups])
             yield first, (minima.reshape(*self._mixers.shape[:2], -1) * self._mixers).sum(axis=1)
 

@@ -100,13 +100,15 @@ def _counts(stop_words: Mapping[str, str]) -> str:
 
 def _verdict(docs: DataFrame, rules: Sequence[Rule], stop_words: Mapping[str, str]) -> str:
     """The table of `rules` as one expression: a struct of counts, verdicts and ratios."""
-    has_list = f"lang IS NULL OR array_contains(array('', {literals(stop_words or [''])}), CAST(lang AS string))"
+    has_list = "true"
+    if "lang" in docs.columns:
+        has_list = f"coalesce(CAST(lang AS string), '') IN ({literals(['', *stop_words])})"
     ratios = {
         "mean_word_length": "try_divide(c.word_chars, c.n_words)",
         "symbol_ratio": "try_divide(c.n_symbols, c.word_chars)",
         "capital_ratio": "try_divide(c.n_capitals, c.word_chars)",
         "letterless_word_ratio": "try_divide(c.n_letterless, c.n_words)",
-        "stop_word_ratio": when(has_list if "lang" in docs.columns else "true", "try_divide(c.n_stop_words, c.n_words)"),
+        "stop_word_ratio": when(has_list, "try_divide(c.n_stop_words, c.n_words)"),
         "doubled_word_ratio": "try_divide(c.n_doubled, c.n_words)",
         "duplicate_line_ratio": "try_divide(c.n_dup_lines, c.n_lines)",
         "bullet_line_ratio": "try_divide(c.n_bullets, c.n_lines)",
@@ -115,8 +117,8 @@ def _verdict(docs: DataFrame, rules: Sequence[Rule], stop_words: Mapping[str, st
     if unknown := {rule.ratio for rule in rules} - set(ratios):
         raise ValueError(f"no such ratio: {', '.join(sorted(unknown))}; choose from {', '.join(ratios)}")
     breaches = [
-        when(f"c.n_words >= {min_words} AND (r.{ratio} < double('{low}') OR r.{ratio} > double('{high}'))", f"'{ratio}'")
-        for ratio, low, high, min_words in rules
+        when(f"c.n_words >= {least} AND (r.{ratio} < double('{low}') OR r.{ratio} > double('{high}'))", f"'{ratio}'")
+        for ratio, low, high, least in rules
     ]
     result = record(
         **{name: f"c.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")},

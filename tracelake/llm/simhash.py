@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tracelake.functions.sql import columns
+from tracelake.functions.sql import columns, named
 from tracelake.llm import bk_tree
 from tracelake.llm.rows import IDENTITY, identity, let, map_texts
 from tracelake.llm.words import shingles
@@ -72,10 +72,11 @@ def _in_buckets(prints: DataFrame, radius: int, max_tree_size: int) -> DataFrame
     """
     # With more members than this, every block gets a bit.
     limit = max(max_tree_size, 2**radius)
+    measures = columns(n="count(*)", varying="bit_or(fingerprint) ^ bit_and(fingerprint)")
+    blocks = named(blocks=_bit_blocks("varying", radius + 1))
     settled, entries = [], prints.selectExpr("0L AS bucket", "fingerprint")
     while True:
-        sizes = entries.groupBy("bucket").agg(*columns(n="count(*)", varying="bit_or(fingerprint) ^ bit_and(fingerprint)"))
-        crowded = stage(sizes.where(f"n > {limit}").selectExpr("bucket", f"{_bit_blocks('varying', radius + 1)} AS blocks"))
+        crowded = stage(entries.groupBy("bucket").agg(*measures).where(f"n > {limit}").selectExpr("bucket", *blocks))
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, settled, entries)
         settled.append(lookup(entries, crowded, ["bucket"], "left_anti"))
@@ -118,7 +119,9 @@ def _links(prints: DataFrame, radius: int, max_tree_size: int, max_broadcast_byt
     return met.select("probes", *bk_tree.Forest._fields).mapInArrow(probe, "node bigint, label bigint")
 
 
-def _groups(docs: DataFrame, shingle_words: int, radius: int, max_tree_size: int, max_broadcast_bytes: int) -> DataFrame:
+def _groups(
+    docs: DataFrame, shingle_words: int, radius: int, max_tree_size: int, max_broadcast_bytes: int
+) -> DataFrame:
     """Per row: its id, identity and fingerprint, and its group's `component_id`, `group_size` and `head` identity."""
     of_text = map_texts("text", lambda texts: [fingerprint(text, shingle_words) for text in texts], pa.int64())
     rows = stage(docs.select("doc_id", *identity(), of_text.alias("fingerprint")))

@@ -143,7 +143,8 @@ class _Block:
     def sketch(self) -> pa.Table:
         """The block's sketch, in sparse form as it is nearly empty. Counts beyond two would tell nothing more."""
         counts = np.minimum(self._counts, 2).astype(np.uint8)
-        return self._send(_SKETCHES, {no: (self._keys[part], counts[part]) for no, part in _parts(self._shards).items()})
+        contents = {no: (self._keys[part], counts[part]) for no, part in _parts(self._shards).items()}
+        return self._send(_SKETCHES, contents)
 
     def claim(self, answers: pa.Table) -> pa.Table:
         """The suspected windows. The suspicions go along, to come back with the verdicts."""
@@ -173,7 +174,8 @@ class _Block:
         word_starts = np.append(0, np.flatnonzero(np.frombuffer(spaced, np.uint8) == ord(" ")) + 1)
         first_words = self._first_word[occurrences]
         spans = map(slice, word_starts[first_words].tolist(), word_starts[first_words + self._window].tolist())
-        digests = np.fromiter(map(xxh3_128_digest, map(spaced.__getitem__, spans)), "S16").view(np.uint64).reshape(-1, 2)
+        packed = np.fromiter(map(xxh3_128_digest, map(spaced.__getitem__, spans)), "S16")
+        digests = packed.view(np.uint64).reshape(-1, 2)
         shards, ranks = self._shards[self._slot_of[occurrences]], self._ranks[occurrences]
         firsts, claim_of = _group(ranks, shards, *digests.T)
         return _Claims(shards[firsts], digests[firsts], ranks[firsts], occurrences, claim_of)
@@ -199,7 +201,7 @@ def remove_repeated_passages(
     shard_bytes: int = SHARD_BYTES,
     sketch_width_bits: int = SKETCH_WIDTH_BITS,
 ) -> DataFrame:
-    """Per row: `doc_id`, the `text` that is left with one space between words, `n_words`, `n_removed` and `removed` runs.
+    """Per row: `doc_id`, the `text` left with one space between words, `n_words`, `n_removed` and the `removed` runs.
 
     A word goes if it lies in a run of `window` words that also occurs in a document with a smaller id. Runs are judged
     on the input, and repeats within one document or between rows of one id cut nothing. A null id is larger than all

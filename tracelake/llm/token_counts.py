@@ -106,5 +106,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Rows are counted alone, so ids may be null or repeated, and nothing is shuffled.
     """
     counter = TokenCounter(vocabulary)
-    counts = map_texts("text", lambda texts: [counter.count(text.decode(errors="replace")) for text in texts], pa.int64())
-    return with_costly_fields(docs, F.struct(counts.alias("n_tokens")))
+
+    def kernel(texts: list[bytes]) -> list[int]:
+        return [counter.count(text.decode(errors="replace")) for text in texts]
+
+    return with_costly_fields(docs, F.struct(map_texts("text", kernel, pa.int64()).alias("n_tokens")))

@@ -107,13 +107,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     its own. The longest rule wins, then that for the deeper host, then a block. With none, the verdict is `default`.
 
     The host follows the first `://`, with A-Z lowered. A null URL or one without `://` has an empty host and path. A
-    rule's null path is empty; a rule without a host, or with a verdict other than allow and block, is ignored. Every row
-    gives one row, so ids may be null or repeated.
+    rule's null path is empty; a rule without a host, or with a verdict other than allow and block, is ignored. Every
+    row gives one row, so ids may be null or repeated.
     """
     host, path = (f"regexp_extract(coalesce(url, ''), {_PARTS}, {group})" for group in (1, 2))
-    urls = pages.select(
-        F.struct("*").alias("page"), *columns(host=_lowered(host), path=path, salt="xxhash64(page_id, url)", is_url="true")
-    )
+    parts = columns(host=_lowered(host), path=path, salt="xxhash64(page_id, url)", is_url="true")
+    urls = pages.select(F.struct("*").alias("page"), *parts)
     intervals = (
         rules.where(f"host <> '' AND verdict IN ('{ALLOW}', '{BLOCK}')")
         .selectExpr(*named(host=_lowered("host"), path="coalesce(path, '')", is_url="false"), "verdict")
