@@ -46,7 +46,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     jobs.prepare(spark)
     ranks = bpe.read_ranks(jobs.tokenizer_file(jobs.BPE_RANKS_FILE))
     coded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), ranks), ranks)
-    return coded.selectExpr("doc_id", "n_tokens", "token_ids", "decoded = CAST(coalesce(text, '') AS binary) AS round_trip")
+    round_trip = "decoded = CAST(coalesce(text, '') AS binary) AS round_trip"
+    return coded.selectExpr("doc_id", "n_tokens", "token_ids", round_trip)
 
 
 STAGES = [
@@ -59,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`. What a stage hands on is written to the shared folder and reread."""
+    """Apply all stages to the folder's `documents`. What a stage hands on goes through the shared folder."""
     docs = jobs.read_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
     for _, apply in filters:
