@@ -1,4 +1,4 @@
-"""Input beyond the usual limits of parsers and numbers is read, or refused under its own reason. All of it is made up."""
+"""Input beyond the limits of parsers and numbers is read, or refused under its own reason. All of it is made up."""
 
 import json
 
@@ -33,33 +33,37 @@ def with_extra(members, extra):
 
 def test_all_metadata_readers_agree_on_what_is_well_formed(events):
     said = {"user.id": "7", "http": {"request": {"headers": {"X-Forwarded-For": "10.0.0.1"}}}}
-    rows = events(*(event("a", "START", trace_id=case, metadata_json=with_extra(said, x)) for case, x in EXTRAS.items()))
+    texts = {case: with_extra(said, extra) for case, extra in EXTRAS.items()}
+    rows = events(*(event("a", "START", trace_id=case, metadata_json=text) for case, text in texts.items()))
     clients = attributes.trace_clients(rows).where("user_id = '7' AND ip = '10.0.0.1'")
     for read in (clients, current_entries(rows).where("metadata_json IS NOT NULL"), metadata.typed_columns(rows)):
         assert {row.trace_id for row in read.select("trace_id").collect()} == set(WELL_FORMED)
     assert metadata.key_profile(rows).where("key_path = 'user.id'").first().n_traces == len(WELL_FORMED)
-    assert dict(metadata.audit(rows).select("trace_id", "problem").collect()) == {"too deep": "too_large", "cut": "not_json"}
+    problems = dict(metadata.audit(rows).select("trace_id", "problem").collect())
+    assert problems == {"too deep": "too_large", "cut": "not_json"}
 
 
 def test_a_bulk_post_may_hold_unknown_members_of_any_size(spark):
-    bodies = (with_extra({"span_data": [{"span_id": case, "start_event": {}}]}, extra) for case, extra in EXTRAS.items())
+    bodies = (with_extra({"span_data": [{"span_id": case, "start_event": {}}]}, EXTRAS[case]) for case in EXTRAS)
     usual = {"received_at": FIRST_DAY, "endpoint": BULK_ENDPOINT}
     posts = as_arrow("http_uploads", [usual | {"request_id": no, "body_text": body} for no, body in enumerate(bodies)])
     intake = uploads.http_posts(spark.createDataFrame(posts))
     assert {row.span_id for row in intake.events.collect()} == set(WELL_FORMED)
-    assert [row.reason for row in intake.quarantine.orderBy("request_id").collect()] == ["Too large to read", "Invalid request"]
+    reasons = [row.reason for row in intake.quarantine.orderBy("request_id").collect()]
+    assert reasons == ["Too large to read", "Invalid request"]
 
 
 def test_a_snapshot_keeps_attributes_that_stand_beside_deep_metadata(spark):
     said = with_extra({"user.id": "7"}, WELL_FORMED["deeper"])
     tree = '{"rootNode":{"children":[{"spanId":"a","events":[{"metadata":' + said + "}]}]}}"
-    rows = as_arrow("trace_snapshots", [{"snapshot_id": 1, "received_at": FIRST_DAY, "trace_id": "t", "tree_json": tree}])
+    sent = {"snapshot_id": 1, "received_at": FIRST_DAY, "trace_id": "t", "tree_json": tree}
+    rows = as_arrow("trace_snapshots", [sent])
     assert snapshots.attributes(spark.createDataFrame(rows)).first().user_id == "7"
 
 
 def test_a_sum_beyond_a_bigint_stays_exact_until_the_last_step_refuses_it(spark, events, tmp_path):
     times = {"START": 1, "END": 2**62 + 1}
-    rows = [event(span_id, kind, at, timestamp_us=at, service_name="web") for span_id in "abc" for kind, at in times.items()]
+    rows = [event(span, kind, at, timestamp_us=at, service_name="web") for span in "abc" for kind, at in times.items()]
     assert call_trees.call_paths(events(*rows)).first().total_us == 3 * 2**62
 
     add_file(tmp_path, "span_events", written(*rows))

@@ -158,7 +158,8 @@ def test_a_call_that_the_baseline_has_never_seen_raises_the_score(events):
         children = (span(trace_id, callee, callee, 10, parent_span_id="top") for callee in callees)
         return sum(children, span(trace_id, "top", "web", 100, trace_name="search"))
 
-    baseline = anomalies.learn(anomalies.trace_calls(events(*(row for no in range(50) for row in trace(str(no), "index")))))
+    usual_rows = (row for no in range(50) for row in trace(str(no), "index"))
+    baseline = anomalies.learn(anomalies.trace_calls(events(*usual_rows)))
     new = anomalies.trace_calls(events(*trace("usual", "index"), *trace("odd", "index", "bank")))
     odd, usual = sorted(anomalies.score(baseline, new).collect())
     assert usual.anomaly_score == 0 and odd.anomaly_score > 3 and odd.rarest_call == "web>bank"
@@ -173,7 +174,8 @@ def large_dir(samples):
 def test_failure_risk_ranks_nearly_as_well_as_the_share_per_app_version(spark, large_dir):
     openings = """SELECT trace_id, arg_min_null(said['app.version'], record_id) AS version
         FROM described WHERE event_kind = 'START' AND signal = 'START_TRACE' GROUP BY trace_id"""
-    rows = learning.trace_failure_model(spark, large_dir).toPandas().merge(pd.DataFrame(ask(large_dir, openings)).fillna(""))
+    versions = pd.DataFrame(ask(large_dir, openings)).fillna("")
+    rows = learning.trace_failure_model(spark, large_dir).toPandas().merge(versions)
     trained, tested = rows[~rows.is_test], rows[rows.is_test]
     by_version = tested.version.map(trained.groupby("version").failed.mean()).fillna(trained.failed.mean())
     assert len(tested) >= 1_000
@@ -184,8 +186,9 @@ def test_expected_durations_are_about_as_good_as_each_services_median(spark, lar
     services = pd.DataFrame(ask(large_dir, "SELECT trace_id, span_id, service_name FROM timed"))
     rows = learning.span_duration_model(spark, large_dir).toPandas().merge(services)
     trained, tested = rows[~rows.is_test], rows[rows.is_test]
-    medians = tested.service_name.map(trained.groupby("service_name").duration_us.median()).fillna(trained.duration_us.median())
-    own, plain = ((np.log1p(guess) - np.log1p(tested.duration_us)).abs().mean() for guess in (tested.expected_us, medians))
+    by_service = trained.groupby("service_name").duration_us.median()
+    guesses = tested.expected_us, tested.service_name.map(by_service).fillna(trained.duration_us.median())
+    own, plain = ((np.log1p(guess) - np.log1p(tested.duration_us)).abs().mean() for guess in guesses)
     assert len(tested) >= 1_000 and own <= 1.25 * plain
 
 

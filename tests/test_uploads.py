@@ -77,7 +77,7 @@ def test_endpoints_that_accept_a_message(case, accepted):
 
 
 def test_a_json_number_counts_by_its_value(spark):
-    values = {"1e3": 1000, "1000.0": 1000, "1.5E1": 15, "-0": 0, "1e-30": None, "1e19": None, '"1e3"': None, "true": None}
+    values = {"1e3": 1000, "1000.0": 1000, "1.5E1": 15, "-0": 0} | dict.fromkeys(["1e-30", "1e19", '"1e3"', "true"])
     posts = [(text, UNARY_ENDPOINT, f'{{"span_data":{{"timestamp":{text}}}}}') for text in values]
     parsed = parse_bodies(spark.createDataFrame(posts, ["text", "endpoint", "body_text"]))
     assert dict(parsed.selectExpr("text", "span_data[0].timestamp_us").collect()) == values

@@ -49,13 +49,15 @@ def as_payload(row):
         "LOG": {5: {1: own["event_id"], 2: level or None, 3: own["message"], 5: own["metadata_json"]}},
     }[row["event_kind"]]
     origin = {6: own["timestamp_us"], 7: own["service_name"], 8: own["event_location"], 9: own["parent_span_id"]}
-    return encode({1: {1: own["trace_id"], 2: own["trace_name"]}, 2: own["span_id"]} | event | origin | {10000: own["ref_number"]})
+    ids = {1: {1: own["trace_id"], 2: own["trace_name"]}, 2: own["span_id"]}
+    return encode(ids | event | origin | {10000: own["ref_number"]})
 
 
 def test_encoded_records_are_canonical_and_decode_to_their_events(spark, rough_dir, rough_tables, tmp_path):
     for _ in range(2):
         rows = ingest.topic_encode(spark, rough_dir, str(tmp_path)).collect()
-    keyed = {row["record_id"]: ("{trace_id}_{span_id}_{event_id}".format(**row), row) for row in rough_tables["span_events"]}
+    key_form = "{trace_id}_{span_id}_{event_id}"
+    keyed = {row["record_id"]: (key_form.format(**row), row) for row in rough_tables["span_events"]}
     assert sorted(rows) == sorted((no, key, ord(key[0]) % 4, as_payload(row).hex()) for no, (key, row) in keyed.items())
 
     (stored,) = Outputs(spark, str(tmp_path)).table("topic_records").parts()

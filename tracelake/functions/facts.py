@@ -18,7 +18,7 @@ from tracelake.functions.sql import columns, named, record, when
 class Fact:
     """The `min`, `max` or `sum` of `value`; or, given `by`, the non-null `value` with the least or greatest `by`.
 
-    The `union` of an array `value` is its distinct elements in order, and is meant for small vocabularies like services.
+    The `union` of an array `value` is its distinct elements in order. It is meant for small vocabularies like services.
     """
 
     how: str

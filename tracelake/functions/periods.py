@@ -32,7 +32,7 @@ class Periods:
 
     @classmethod
     def covering(cls, rows: DataFrame, start: str, end: str | None = None) -> Periods:
-        """The whole minutes from each row's `start` to its `end`. At most one row per minute of the clock is fetched."""
+        """The whole minutes from each row's `start` to its `end`. At most one row per minute is fetched."""
         minutes = rows.groupBy(*columns(start=floor_to(start, MINUTE)))
         return cls(minutes.agg(*columns(end=f"{floor_to(f'max({end or start})', MINUTE)} + {MINUTE - 1}")).collect())
 
@@ -49,4 +49,5 @@ class Periods:
 
     def condition(self, time: str) -> str:
         """SQL that is true for the times included."""
-        return "(" + (" OR ".join(f"{time} >= {start}L AND {time} <= {end}L" for start, end in self.ranges) or "false") + ")"
+        tests = (f"{time} >= {start}L AND {time} <= {end}L" for start, end in self.ranges)
+        return f"({' OR '.join(tests) or 'false'})"

@@ -69,7 +69,7 @@ def with_variant(
     Spark's parser stops after the first value and ignores the rest. The text is therefore parsed as the first element
     of an array whose second is the text's own hash: the hash is found in its place only if nothing was left over.
 
-    It also has limits of size, so a long text that it refuses gets a second reading in Python; no other text goes there.
+    It also has limits of size, so a long text that it refuses, and no other, gets a second reading in Python.
     What is too deep or long even for that is null as well, and marked in the column `too_large` if one is named.
 
     With `numbers_as_written`, numbers may turn into strings so that a version `1.10` does not become `1.1`.

@@ -82,7 +82,7 @@ def _widened(drafts: DataFrame) -> DataFrame:
 
 
 def _phrases(messages: DataFrame) -> DataFrame:
-    """Per message that is at least half one phrase: the phrase's size `n_phrase`, and where its messages vary widely."""
+    """Per message that is at least half one phrase: the phrase's `n_phrase` messages, and where they vary widely."""
     words = _words(messages)
     companies = words.groupBy("word").agg(*columns(n="count(*)", company="bit_xor(xxhash64(message_id))"))
     shared = lookup(words, companies.where(f"n > {MAX_BRANCHES}"), ["word"], "inner")
@@ -109,7 +109,8 @@ def learn(logs: DataFrame) -> DataFrame:
     grown = checkpoint(widened.selectExpr("message_id", "words", *by_tree, f"md5({_template('by_tree')}) AS tree_id"))
 
     # Of the tree's template and the phrase's, a message takes the one that more messages share.
-    compared = lookup(grown, grown.groupBy("tree_id").count(), ["tree_id"]).join(_phrases(messages), "message_id", "left")
+    counted = lookup(grown, grown.groupBy("tree_id").count(), ["tree_id"])
+    compared = counted.join(_phrases(messages), "message_id", "left")
     filled = computed_once(compared, "is_value", "IF(n_phrase > count, by_phrase, by_tree)").selectExpr(
         "message_id", *named(template=_template("is_value"), variables="filter(words, (word, pos) -> is_value[pos])")
     )

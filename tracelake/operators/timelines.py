@@ -56,7 +56,7 @@ def event_slots(events: DataFrame) -> DataFrame:
 
 
 def close_sessions(side_sessions: DataFrame) -> DataFrame:
-    """Each start/end session of a span, as `lifecycle`, with each log session last updated within five minutes, as `logs`.
+    """Each start/end session (`lifecycle`) with its span's log sessions (`logs`) last updated within five minutes.
 
     Sessions of one side end over five minutes apart, so each has at most two partners.
     """
@@ -65,8 +65,10 @@ def close_sessions(side_sessions: DataFrame) -> DataFrame:
     lifecycles = side_sessions.where("NOT is_log").selectExpr(
         *SPAN, *named(lifecycle=session, lifecycle_seen_us="last_seen_us", near=near)
     )
-    logs = side_sessions.where("is_log").selectExpr(*SPAN, *named(logs=session, logs_seen_us="last_seen_us", near=last_slot))
-    return lifecycles.join(logs, [*SPAN, "near"]).where(f"abs(lifecycle_seen_us - logs_seen_us) <= {WINDOW}").drop("near")
+    logs = side_sessions.where("is_log").selectExpr(
+        *SPAN, *named(logs=session, logs_seen_us="last_seen_us", near=last_slot)
+    )
+    return lifecycles.join(logs, [*SPAN, "near"]).where(f"abs(lifecycle_seen_us - logs_seen_us) <= {WINDOW}")
 
 
 _PAIR = ("trace_id", "span_id", "lifecycle_seen_us", "logs_seen_us", *TIMES)
@@ -77,7 +79,8 @@ def paired_slots(side_sessions: DataFrame) -> DataFrame:
 
     def covered(session: str) -> str:
         first, last = (floor_to(f"{session}.{bound}_seen_us", WINDOW) for bound in ("first", "last"))
-        return f"transform(sequence({first}, {last}, {WINDOW}L), slot -> {record(is_log=f'{session}.is_log', slot_us='slot')})"
+        marked = record(is_log=f"{session}.is_log", slot_us="slot")
+        return f"transform(sequence({first}, {last}, {WINDOW}L), slot -> {marked})"
 
     pairs = close_sessions(side_sessions).select("*", *(f"lifecycle.{name}" for name in TIMES))
     return pairs.selectExpr(*_PAIR, f"inline(concat({covered('lifecycle')}, {covered('logs')}))")

@@ -47,7 +47,8 @@ def summary_feed_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     table = Outputs(spark, out_dir).keyed("summaries", TRACE)
     loads.load_feed(loads.complete_feed(read_events(spark, data_dir)), table)
     loads.load_feed(loads.unfinished_feed(read_unparsed(spark, data_dir, "trace_snapshots")), table)
-    return loads.current_summaries(table).select("trace_id", "origin", "start_time", "end_time", "updated_us", "n_origins")
+    summaries = loads.current_summaries(table)
+    return summaries.select("trace_id", "origin", "start_time", "end_time", "updated_us", "n_origins")
 
 
 @job

@@ -87,7 +87,8 @@ def incomplete_summary_stream(
     """Fold successive tree snapshots of unfinished traces into one summary per trace; returns the main columns."""
     trace_snapshots = stream_table(spark, data_dir, "trace_snapshots")
     summaries = aggregates.unfinished_summaries(trace_snapshots, Outputs(spark, out_dir)).run(live)
-    return summaries.select("trace_id", "n_snapshots", "start_time", "end_time", "trace_name", "service_names", *TRACE_COUNTERS)
+    folded = ["n_snapshots", "start_time", "end_time", "trace_name", "service_names"]
+    return summaries.select("trace_id", *folded, *TRACE_COUNTERS)
 
 
 @job
@@ -107,7 +108,8 @@ def trace_document_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, live: Live | None = None
 ) -> DataFrame:
     """Keep every trace's full viewer document current; returns each span as the stored documents show it."""
-    return trace_pages.shown_spans(assembly.trace_documents(stream_events(spark, data_dir), Outputs(spark, out_dir)).run(live))
+    pages = assembly.trace_documents(stream_events(spark, data_dir), Outputs(spark, out_dir)).run(live)
+    return trace_pages.shown_spans(pages)
 
 
 @job
@@ -195,7 +197,7 @@ def closed_span_sessions(
     live: Live | None = None,
     lateness: str = watermarked.LATENESS,
 ) -> DataFrame:
-    """Append each span session's record once the watermark closes it, and set late rows aside; returns open ones too."""
+    """Append each span session's record once it has closed, and set late rows aside; returns open ones too."""
     return watermarked.closed_lifecycles(stream_events(spark, data_dir), Outputs(spark, out_dir), lateness).run(live)
 
 
@@ -207,5 +209,5 @@ def closed_session_pairs(
     live: Live | None = None,
     lateness: str = watermarked.LATENESS,
 ) -> DataFrame:
-    """Append the pairs of lifecycle and log sessions once both close, and set late rows aside; returns open ones too."""
+    """Append pairs of lifecycle and log sessions once both close, and set late rows aside; returns open ones too."""
     return watermarked.closed_session_pairs(stream_events(spark, data_dir), Outputs(spark, out_dir), lateness).run(live)

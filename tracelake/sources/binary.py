@@ -127,8 +127,9 @@ def _encode(message_class: type, row: dict) -> bytes:
     event = {"event_id": row["event_id"], "json_string": row["metadata_json"]}
     if row["event_kind"] == "LOG":
         event |= {"log_level": row["log_level"], "message": row["message"]}
-    nested = {"trace_context": {"trace_id": row["trace_id"], "trace_name": row["trace_name"]}, _EVENTS[row["event_kind"]]: event}
-    return message_class(**nested, **{name: row[name] for name in _PLAIN_FIELDS}).SerializeToString(deterministic=True)
+    trace = {"trace_id": row["trace_id"], "trace_name": row["trace_name"]}
+    fields = {name: row[name] for name in _PLAIN_FIELDS} | {_EVENTS[row["event_kind"]]: event}
+    return message_class(trace_context=trace, **fields).SerializeToString(deterministic=True)
 
 
 def _encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -59,7 +59,8 @@ def load_object(text: str | None) -> dict | None:
 def upper_levels(value: object, levels: int = _HANDED_DEPTH) -> str:
     """A loaded value as JSON text, with the arrays and objects below `levels` emptied."""
     if isinstance(value, dict):
-        members = (f"{json.dumps(as_text(name))}:{upper_levels(item, levels - 1)}" for name, item in value.items() if levels)
+        named = value.items() if levels else ()
+        members = (f"{json.dumps(as_text(name))}:{upper_levels(item, levels - 1)}" for name, item in named)
         return f"{{{','.join(members)}}}"
     if isinstance(value, list):
         return f"[{','.join(upper_levels(item, levels - 1) for item in value if levels)}]"

@@ -47,7 +47,7 @@ class Part(NamedTuple):
 
 
 class Scope(NamedTuple):
-    """The share of a table that a batch can affect: the rows of certain groups, within `periods` of the table's time."""
+    """The share of a table that a batch can affect: the rows of certain groups, within `periods` of its time."""
 
     groups: DataFrame
     periods: Periods | None = None
@@ -267,7 +267,7 @@ class KeyedTable(Table):
         return versions.where("NOT _deleted").drop("_deleted", "_batch")
 
     def changes(self, batch: int) -> DataFrame:
-        """What the newest batch, number `batch`, did: `sign` is 1 on the rows it put in and -1 on those it took back."""
+        """What the newest batch, number `batch`, did: `sign` is 1 on rows it put in and -1 on those it took back."""
         return super().changes(batch).selectExpr("*", "IF(_deleted, -1L, 1L) AS sign").drop("_deleted", "_batch")
 
     def upserts(self, batch: int) -> DataFrame:

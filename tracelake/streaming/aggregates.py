@@ -27,9 +27,9 @@ _TRIGGER = "current_timestamp() AS trigger"
 
 
 def span_event_lists(events: DataFrame, outputs: Outputs) -> StreamJob:
-    """Keep the current entry of every event. A span's list shows once the span has reported, and is numbered as it is read.
+    """Keep the current entry of every event. A span's list shows once the span has reported.
 
-    Stored numbers would make one late event rewrite the rest of its list.
+    Lists are numbered as they are read: stored numbers would make one late event rewrite the rest of its list.
     """
     table = outputs.keyed("span_logs", EVENT)
 
@@ -41,9 +41,11 @@ def span_event_lists(events: DataFrame, outputs: Outputs) -> StreamJob:
 
 def alerts(events: DataFrame, outputs: Outputs) -> StreamJob:
     """Keep an outbox with one notification per log event above INFO, raised by its first such record."""
-    raising = events.where(f"{IS_LOG} AND {ABOVE_INFO}").selectExpr("*", *named(severity=SEVERITY, raised_us=RECEIVED_US))
+    described = named(severity=SEVERITY, raised_us=RECEIVED_US)
+    raising = events.where(f"{IS_LOG} AND {ABOVE_INFO}").selectExpr("*", *described)
     alert = "struct(record_id, log_level, severity, service_name, event_location, message, raised_us)"
-    raised = raising.groupBy(*EVENT).agg(*columns(alert=f"min({alert})", since="min(raised_us)", until="max(raised_us)"))
+    state = columns(alert=f"min({alert})", since="min(raised_us)", until="max(raised_us)")
+    raised = raising.groupBy(*EVENT).agg(*state)
     outbox = outputs.keyed("outbox", EVENT, "raised_us")
 
     def load(touched: DataFrame, batch: int) -> None:

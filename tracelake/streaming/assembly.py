@@ -110,7 +110,8 @@ def refresh_documents(history: Table, table: GroupedTable, batch: Batch) -> None
 
 def trace_trees(events: DataFrame, outputs: Outputs) -> StreamJob:
     """Keep each trace's tree; placeholders fill in and spans move as their parents become known."""
-    spans = Spans(outputs, facts("reports", "parent_span_id", "service_name", *TIMES), [], {"n_events": Fact("sum", "1L")})
+    shown = facts("reports", "parent_span_id", "service_name", *TIMES)
+    spans = Spans(outputs, shown, [], {"n_events": Fact("sum", "1L")})
     tree = TreeTable(outputs, "trees", with_depth=True)
 
     def load(bundled: DataFrame, no: int) -> None:
@@ -145,13 +146,16 @@ def summary_feed(events: DataFrame, trace_snapshots: DataFrame, outputs: Outputs
     def fold(fresh_snapshots: DataFrame, batch: Batch) -> DataFrame:
         seen = snapshots.sightings(spread_if_small(fresh_snapshots, TRACE))
         pieces = seen.selectExpr("trace_id", _ARRIVAL, "1L AS sign", *as_pieces(snapshots.SUMMARY_FACTS))
-        return snapshots.summaries_of_pieces(unfinished.update(pieces, batch.no, batch.homes("snapshot")).where("sign > 0"))
+        changes = unfinished.update(pieces, batch.no, batch.homes("snapshot"))
+        return snapshots.summaries_of_pieces(changes.where("sign > 0"))
 
     def load(bundled: DataFrame, no: int) -> None:
         annotated, fresh_snapshots, arrivals = unbundle(bundled)
         batch = Batch(no, arrivals, [annotated, fresh_snapshots])
         changed = together(
-            outputs.spark, lambda: complete.update(spread_if_small(annotated, SPAN), batch), lambda: fold(fresh_snapshots, batch)
+            outputs.spark,
+            lambda: complete.update(spread_if_small(annotated, SPAN), batch),
+            lambda: fold(fresh_snapshots, batch),
         )
         labelled = (
             rows.selectExpr(*traces.SUMMARY_COLUMNS, *named(origin=literal(origin)))

@@ -104,9 +104,11 @@ def trace_versions(events: DataFrame, outputs: Outputs) -> StreamJob:
 
     def versions(commits: DataFrame) -> DataFrame:
         version = named(commit_us=f"{_PERIOD} + {COMMIT_INTERVAL}", version_no="n_periods")
-        return commits.selectExpr("trace_id", _PERIOD, *version, "n_spans", "n_events", "n_opened - n_closed AS n_open_spans")
+        totals = ["n_spans", "n_events", "n_opened - n_closed AS n_open_spans"]
+        return commits.selectExpr("trace_id", _PERIOD, *version, *totals)
 
-    return _tally(events, outputs, "versions", COMMIT_INTERVAL, {"started": IS_START, "ended": IS_END}, counters, versions)
+    kinds = {"started": IS_START, "ended": IS_END}
+    return _tally(events, outputs, "versions", COMMIT_INTERVAL, kinds, counters, versions)
 
 
 def idle_traces(events: DataFrame, outputs: Outputs) -> StreamJob:

@@ -65,9 +65,10 @@ class Topology:
 
     def sizes(self) -> DataFrame:
         """The size of each stored output. Event lists and trees are stored row by row and counted as wholes."""
+        listed = self.assembled.spans.events.table.read()
         units = {name: table.read() for name, table in self.appended.items()} | {
             "lifecycle": self.lifecycles(),
-            "span_logs": self.lifecycles().where("reports").join(self.assembled.spans.events.table.read(), list(SPAN), "semi"),
+            "span_logs": self.lifecycles().where("reports").join(listed.select(*SPAN).distinct(), list(SPAN)),
             "tree": self.assembled.tree.read().select(*TRACE).distinct(),
             "summary": self.summary.read(),
         }
@@ -77,9 +78,11 @@ class Topology:
     def _load(self, bundled: DataFrame, no: int) -> None:
         """Take in one batch. Independent branches run side by side."""
         delivered, arrivals = unbundle(bundled)
-        decoded = self.records.write(self._unseen(delivered.selectExpr("*", f"{RECEIVED_US} AS {HOME}"), no), no).changes(no)
+        fresh = self._unseen(delivered.selectExpr("*", f"{RECEIVED_US} AS {HOME}"), no)
+        decoded = self.records.write(fresh, no).changes(no)
         events = decoded.where("event_kind IS NOT NULL").select("record_id", "received_at", *DECODED_COLUMNS)
-        unusable = decoded.where("event_kind IS NULL").selectExpr("*", "IF(decoded, 'no_event', 'undecodable') AS reason")
+        reason = "IF(decoded, 'no_event', 'undecodable') AS reason"
+        unusable = decoded.where("event_kind IS NULL").selectExpr("*", reason)
         appends = {
             "quarantine": unusable.drop(HOME, "decoded", *DECODED_COLUMNS),
             "debug_json": messages.debug_json(events),

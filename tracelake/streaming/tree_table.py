@@ -65,8 +65,9 @@ class TreeTable:
 
     def _nodes(self, spans: DataFrame, links: DataFrame, held: DataFrame | None = None) -> DataFrame:
         """The `held` rows after the changes. A node is `unsure` if it needs or affects a row that is not among them."""
+        fresh = named(span=f"struct(1 AS version, {_OWN})", was_at="bigint(NULL)")
         mentions = [
-            spans.where("sign > 0").selectExpr(*SPAN, f"struct(1 AS version, {_OWN}) AS span", "bigint(NULL) AS was_at"),
+            spans.where("sign > 0").selectExpr(*SPAN, *fresh),
             links.selectExpr("trace_id", "parent_span_id AS span_id", "sign AS n_children", "0L AS n_unread"),
         ]
         if held is not None:

@@ -76,7 +76,8 @@ class SessionTable:
             slotted = stacked(slotted, self.table.read(scope, before=batch).select(*bounds, "pieces.*"))
         plain = {name: fact.read(name) for name, fact in self._facts.items()}
         content = named(**plain, pieces=record(**{name: name for name in self._facts}))
-        self.table.replace(session_pieces(slotted, self._keys, WINDOW, self._facts).selectExpr(*bounds, *content), scope, batch)
+        merged = session_pieces(slotted, self._keys, WINDOW, self._facts)
+        self.table.replace(merged.selectExpr(*bounds, *content), scope, batch)
         return scope.periods
 
 
