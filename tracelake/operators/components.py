@@ -56,9 +56,12 @@ def _least(labels: DataFrame) -> DataFrame:
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` of two-column `links` with the least node of its component as `label`. A node may link to itself."""
+    shrunk = stage(_collapse_locally(links.toDF("node", "label")))
+    if shrunk.count() <= max_group_rows(links):
+        # What the partitions have left is counted, and fits one pass of one task.
+        return stage(_collapse_locally(shrunk.coalesce(1)))
     # Rebalancing brings a node's labels together for a second pass, but splits them where they are too many.
-    by_node = _collapse_locally(links.toDF("node", "label")).hint("rebalance", "node")
-    labels = checkpoint(_collapse_locally(by_node).distinct())
+    labels = checkpoint(_collapse_locally(shrunk.hint("rebalance", "node")).distinct())
     # Every label also labels itself, so the work is done once no node has two labels.
     while not labels.groupBy("node").count().where("count > 1").isEmpty():
         raised = lookup(labels, _least(labels).toDF("label", "least"), ["label"])
