@@ -5,6 +5,8 @@ import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 
+import pytest
+
 from tests.llm.corpus import ODD_DOCS, bag, documents, prose, rank, words_of
 from tracelake.llm import jobs
 from tracelake.llm.lines import drop_recurring_lines
@@ -53,7 +55,10 @@ def test_templates_with_variable_fields_go_and_all_else_stays(spark):
     assert bag(stripped.drop("n_lines")) == bag((no, "\n".join(own_lines(no)), 3) for no, _ in DOCS)
 
 
-def test_odd_rows_equal_the_plain_version(spark):
+@pytest.mark.parametrize("n_partitions", [1, 16], ids=["ordinary leaves", "hot leaves"])
+def test_odd_rows_equal_the_plain_version(spark, n_partitions):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.shuffle.partitions", n_partitions)
     docs = [*DOCS, *ODD_DOCS, *[(None, DOCS[0][1]), (0, "Accept all cookies"), (8, "Accept all cookies")] * 2]
     clashing = ["doc", "dropped", "lines", "doc_rank"]
     stripped = drop_recurring_lines(documents(spark, docs, "n_lines", *clashing)).collect()
@@ -66,9 +71,6 @@ def test_an_empty_table_gives_no_rows(spark):
     assert drop_recurring_lines(documents(spark, [])).collect() == []
 
 
-def test_the_job_equals_the_plain_version_and_shuffles_the_texts_once(spark, sample_dir, capsys):
+def test_the_job_equals_the_plain_version_on_the_sample(spark, sample_dir):
     docs = jobs.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
-    stripped = jobs.line_dedup(spark, sample_dir)
-    assert bag(stripped) == bag(plain_result(docs))
-    stripped.explain()
-    assert capsys.readouterr().out.split("Initial Plan")[0].count("partial_first(text") == 1
+    assert bag(jobs.line_dedup(spark, sample_dir)) == bag(plain_result(docs))

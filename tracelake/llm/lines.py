@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.functions.sql import columns, literal, named, record
+from tracelake.functions.sql import columns, computed_once, literal, named, record
 from tracelake.functions.text import replaced
 from tracelake.llm.rows import IDENTITY, SPACE, identity, let, unused_name, with_fields
 from tracelake.session import stage
@@ -25,75 +25,89 @@ SIMILARITY = 0.6
 
 # A variable field. No token can be a tab.
 _FIELD = "\t"
-_LINES = f"split(text, {literal('\n')})"
+_LEAF_FILTER_BITS = 21
+
+
+def _lines(text: str) -> str:
+    return f"split(coalesce({text}, ''), {literal('\n')})"
 
 
 def _count(text: str, char: str) -> str:
     return f"(octet_length({text}) - octet_length(replace({text}, {literal(char)}, '')))"
 
 
-def _mostly_constant(template: str) -> str:
-    """A line that is more than half fields is data, and is like no other line unless it is equal."""
-    return f"2 * {_count(template, _FIELD)} <= {_count(template, ' ')} + 1"
+def _with_spelling(lines: DataFrame) -> DataFrame:
+    """Add `spelling`: the `line` with one space between tokens, and with fields for the tokens that hold a digit.
 
+    A line that would be more than half fields is data. It keeps its digits, and so is like no line but an equal one.
+    """
+    # Most lines need neither step, and looking costs a tenth of rewriting.
+    is_plain = f"NOT line RLIKE {literal(r'[0-9\x09-\x0D]')} AND NOT contains(line, '  ')"
+    spaced = f"trim(IF(is_plain, line, {replaced('line', (rf'[{SPACE}]{{2,}}|[\x09-\x0D]', ' '))}))"
+    masked = f"IF(is_plain, spaced, {replaced('spaced', ('(?<![^ ])[^ 0-9]*+[0-9][^ ]*+', _FIELD))})"
+    spelling = f"IF(is_plain OR 2 * {_count('masked', _FIELD)} <= {_count('masked', ' ')} + 1, masked, spaced)"
+    for name, step in {"is_plain": is_plain, "spaced": spaced, "masked": masked, "spelling": spelling}.items():
+        lines = computed_once(lines, name, step)
+    return lines
 
-def _shape(line: str) -> str:
-    """A line with one space between tokens, and with fields for the tokens that hold a digit."""
-    return let(
-        f"IF({_mostly_constant('masked')}, masked, spaced)",
-        spaced=f"trim({replaced(line, (rf'[{SPACE}]{{2,}}|[\x09-\x0D]', ' '))})",
-        masked=replaced("spaced", ("(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", _FIELD)),
-    )
 
+def _parsed(docs: DataFrame, leading_tokens: int) -> DataFrame:
+    """Each line that has a token: its `spelling`, that spelling's hash as `shape`, and its `leaf` in the parse tree."""
+    lines = _with_spelling(docs.select(*identity(), "text").selectExpr(*IDENTITY, f"posexplode({_lines('text')}) AS (line_no, line)"))
+    counted = lines.where("spelling <> ''").selectExpr("*", f"{_count('spelling', ' ')} + 1 AS n_tokens")
+    path = named(leaf=f"xxhash64(n_tokens, substring_index(spelling, ' ', {leading_tokens}))", shape="xxhash64(spelling)")
+    return counted.selectExpr(*IDENTITY, "line_no", "n_tokens", "spelling", *path)
 
-def _lines_in_busy_leaves(texts: DataFrame, leading_tokens: int, min_documents: int) -> DataFrame:
-    """The lines whose `leaf` has enough lines to recur, with a hash of their `shape` and whether the leaf is `varied`."""
-    lines = texts.selectExpr(*IDENTITY, f"posexplode(transform({_LINES}, line -> {_shape('line')})) AS (line_no, shape)")
-    leaf = f"xxhash64({_count('shape', ' ')}, substring_index(shape, ' ', {leading_tokens}))"
-    lines = stage(lines.where("shape <> ''").selectExpr(*IDENTITY, "line_no", *named(leaf=leaf, shape="xxhash64(shape)")))
-    leaves = lines.groupBy("leaf").agg(*columns(n="count(*)", varied="min(shape) < max(shape)"))
-    return stage(lookup(lines, leaves.where(f"n >= {min_documents}").drop("n"), ["leaf"], "inner"))
 
+def _shapes(parsed: DataFrame, leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The shapes of `leaves` with their number `n` of lines: those of ordinary leaves, by leaf, and those of hot ones.
 
-def _spelled_shapes(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each distinct shape of `lines` with its number `n` of lines and its `spelling`, fetched from one of them."""
-    shapes = lines.groupBy("leaf", "shape").agg(
-        *columns(n="count(*)", example=f"min(struct({', '.join(IDENTITY)}, line_no))")
-    )
-    by_text = shapes.select("*", "example.*").groupBy(*IDENTITY)
-    wanted = by_text.agg(*columns(wanted="collect_list(struct(leaf, shape, n, line_no))"))
-    spelled = record(leaf="w.leaf", shape="w.shape", n="w.n", spelling=_shape("lines[w.line_no]"))
-    return texts.join(wanted, IDENTITY).selectExpr(f"inline({let(f'transform(wanted, w -> {spelled})', lines=_LINES)})")
-
-
-def _templates(shapes: DataFrame, leading_tokens: int, similarity: float) -> DataFrame:
-    """The hash of each shape's template, which is the shape's own hash if no token became a field."""
-    tokens = shapes.selectExpr("leaf", "shape", "n", "posexplode(split(spelling, ' ')) AS (place, token)")
-    tokens = tokens.where(f"place >= {leading_tokens}").selectExpr("*", "xxhash64(leaf, place, token) AS slot")
-    supports = tokens.groupBy("slot").agg(*columns(support="sum(n)", n_shapes="count(*)")).where("n_shapes > 1")
-    shared = lookup(tokens, supports, ["slot"], "inner").groupBy("leaf", "shape")
-    shared = shared.agg(*columns(shared="sort_array(collect_list(struct(support, place)), false)"))
-
-    # The best supported tokens stay: the share `similarity` of those after the leading ones, and all that tie with them.
-    # A shape that shares fewer tokens than that with others has no `cutoff`, and is its own template.
-    needed = f"greatest(1, CAST(ceil({similarity}BD * (size(words) - {leading_tokens})) AS int))"
-    fields = f"array_except(sequence({leading_tokens}, size(words) - 1), filter(shared, s -> s.support >= cutoff).place)"
-    marked = f"transform(words, (word, i) -> struct(i, word)), transform({fields}, i -> struct(i, '' AS word))"
-    template = let(
-        "IF(cutoff IS NOT NULL AND " + _mostly_constant("general") + ", xxhash64(general), shape)",
-        words="split(spelling, ' ')",
-        cutoff=f"get(shared, {needed} - 1).support",
-        # Sorted, the mark of a field comes just before the token that it replaces.
-        marked=f"sort_array(concat({marked}))",
-        chosen="filter(marked, (m, k) -> k = 0 OR m.i > marked[k - 1].i).word",
-        general=f"array_join(transform(chosen, word -> IF(word = '', {literal(_FIELD)}, word)), ' ')",
-    )
-    return shapes.join(shared, ["leaf", "shape"]).selectExpr("leaf", "shape", f"{template} AS template")
+    A leaf is hot if it holds more than one shuffle partition's share of the tokens, so there are fewer hot leaves than
+    partitions. The others are broadcast by some bits of their hash; a few more leaves pass that, and do no harm.
+    """
+    n_partitions = int(leaves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair_share = (leaves.agg(F.sum("n_tokens")).first()[0] or 0) // n_partitions
+    hot = F.broadcast(leaves.where(f"n_tokens > {fair_share}").select("leaf"))
+    mark = f"leaf & {2**_LEAF_FILTER_BITS - 1} AS mark"
+    wanted = parsed.selectExpr("*", mark).join(F.broadcast(leaves.selectExpr(mark).distinct()), "mark", "left_semi")
+    spelled = stage(wanted.select("leaf", "shape", "spelling"))
+    parts = spelled.join(hot, "leaf", "left_anti").repartition("leaf"), spelled.join(hot, "leaf", "left_semi")
+    return tuple(part.groupBy(*spelled.columns).agg(*columns(n="count(*)")) for part in parts)
+
+
+def _templates(ordinary: DataFrame, hot: DataFrame, leading_tokens: int, similarity: float) -> DataFrame:
+    """For the shapes that are generalised, a hash of the tokens that they keep as `template`."""
+    leading_fields = _count(f"substring_index(spelling, ' ', {leading_tokens})", _FIELD)
+    sizes = named(n_rest=f"{_count('spelling', ' ')} + 1 - {leading_tokens}", n_leading=f"{leading_tokens} - {leading_fields}")
+    slots = named(slot="xxhash64(leaf, place, token)", is_field=f"token = {literal(_FIELD)}")
+    counts = {"support": "sum(n)", "n_shapes": "count(*)"}
+
+    def tokens(some_shapes: DataFrame) -> DataFrame:
+        split = some_shapes.selectExpr("*", *sizes).selectExpr("*", "posexplode(split(spelling, ' ')) AS (place, token)")
+        return split.where(f"place >= {leading_tokens}").selectExpr("leaf", "shape", "n", "n_rest", "n_leading", *slots)
+
+    def generalised(supported: DataFrame) -> DataFrame:
+        """The best supported tokens stay: the share `similarity` of those after the leading ones, and all that tie.
+
+        A shape that has fewer than that in common with others, or would be over half fields, is its own template.
+        """
+        in_common = supported.where("n_shapes > 1").groupBy("leaf", "shape", "n_rest", "n_leading")
+        ranked = in_common.agg(*columns(ranked="sort_array(collect_list(struct(support, slot, is_field)), false)"))
+        cutoff = f"get(ranked, greatest(1, CAST(ceil({similarity}BD * n_rest) AS int)) - 1).support"
+        kept = computed_once(ranked, "kept", f"filter(ranked, token -> token.support >= {cutoff} AND NOT token.is_field).slot")
+        mostly_constant = f"{cutoff} IS NOT NULL AND 2 * (n_leading + size(kept)) >= {leading_tokens} + n_rest"
+        return kept.where(mostly_constant).selectExpr("leaf", "shape", "xxhash64(kept) AS template")
+
+    # An ordinary leaf is shuffled as lines and counted in one task. Only a hot one is shuffled token by token.
+    in_leaf = named(**{name: f"{count} OVER (PARTITION BY leaf, slot)" for name, count in counts.items()})
+    supported = lookup(tokens(hot), tokens(hot).groupBy("slot").agg(*columns(**counts)), ["slot"], "inner")
+    return generalised(tokens(ordinary).selectExpr("*", *in_leaf)).union(generalised(supported))
 
 
 def _recurring_lines(lines: DataFrame, templates: DataFrame, min_documents: int, keep_first: bool) -> DataFrame:
     """Per document, the numbers of its lines that go."""
-    lines = lookup(lines, templates, ["leaf", "shape"]).withColumn("template", F.coalesce("template", "shape"))
+    matched = lookup(lines, templates, ["leaf", "shape"])
+    lines = stage(matched.selectExpr(*IDENTITY, "line_no", "leaf", "coalesce(template, shape) AS template"))
     spread = lines.groupBy("leaf", "template").agg(*columns(n_docs="count(DISTINCT doc_rank)", first="min(doc_rank)"))
     recurring = lookup(lines, spread.where(f"n_docs >= {min_documents}"), ["leaf", "template"], "inner")
     dropped = recurring.where("doc_rank > first") if keep_first else recurring
@@ -116,20 +130,20 @@ def drop_recurring_lines(
     A null text stays null, with counts of 0. Rows with the same id count as one document, and so do all rows with a null
     id, as the last one.
     """
-    keyed = docs.select(*identity(), F.col("text").cast("string"))
-    lines = _lines_in_busy_leaves(keyed, leading_tokens, min_documents)
-    # The texts are shuffled once, and serve both to spell out shapes and to be rewritten.
-    texts = keyed.fillna("", "text").dropDuplicates(IDENTITY)
-    templates = _templates(_spelled_shapes(lines.where("varied"), texts), leading_tokens, similarity)
-    edits = texts.join(_recurring_lines(lines, templates, min_documents, keep_first), IDENTITY, "left")
-
-    kept = let("transform(array_except(sequence(0, size(lines) - 1), dropped), no -> lines[no])", lines=_LINES)
+    parsed = _parsed(docs, leading_tokens)
+    # The first pass keeps only hashes. The second spells out the lines of leaves that can recur and hold several shapes.
+    lines = stage(parsed.drop("spelling"))
+    measures = columns(n_lines="count(*)", n_tokens="sum(n_tokens)", varied="min(shape) < max(shape)")
+    leaves = stage(lines.groupBy("leaf").agg(*measures).where(f"n_lines >= {min_documents}"))
+    templates = stage(_templates(*_shapes(parsed, leaves.where("varied")), leading_tokens, similarity))
+    dropped = _recurring_lines(lookup(lines, leaves, ["leaf"], "left_semi"), templates, min_documents, keep_first)
+
+    kept = "transform(array_except(sequence(0, size(lines) - 1), dropped), no -> lines[no])"
     edited = record(
-        text=f"CASE WHEN dropped IS NOT NULL THEN array_join({kept}, {literal('\n')}) WHEN doc.text THEN text END",
-        n_lines=f"CAST(size(filter({_LINES}, line -> line RLIKE {literal(f'[^{SPACE}]')})) AS bigint)",
+        text=f"IF(dropped IS NULL, doc.text, array_join({kept}, {literal('\n')}))",
+        n_lines=f"CAST(size(filter(lines, line -> line RLIKE {literal(f'[^{SPACE}]')})) AS bigint)",
         n_dropped="CAST(coalesce(array_size(dropped), 0) AS bigint)",
     )
-    # The other columns travel without the text, in whose place they say whether there is one.
-    rows = docs.select(F.struct("*").withField("text", F.col("text").isNotNull()).alias("doc"), *identity())
-    name = unused_name(docs)
-    return with_fields(rows.join(edits, IDENTITY).selectExpr("doc.*", f"{edited} AS {name}"), F.col(name)).drop(name)
+    rows, name = lookup(docs.select(F.struct("*").alias("doc"), *identity()), dropped, IDENTITY), unused_name(docs)
+    rewritten = rows.selectExpr("doc.*", f"explode(array({let(edited, lines=_lines('doc.text'))})) AS {name}")
+    return with_fields(rewritten, F.col(name)).drop(name)
