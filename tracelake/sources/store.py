@@ -83,11 +83,15 @@ class Table:
         return self
 
     def read(self, scope: Scope | None = None, before: int | None = None) -> DataFrame:
-        """The current rows; optionally only those in `scope`, or as they were `before` a batch."""
-        if scope is None:
-            return self._load(self.parts(before))
-        rows = self._load(self.parts(before), scope.periods)
-        return lookup(rows, scope.groups, scope.groups.columns, "left_semi").select(*rows.columns)
+        """The current rows; optionally only those in `scope`, or as they were `before` a batch.
+
+        In a table with keys, a scope may only use those.
+        """
+        parts = self.parts(before)
+        rows = self._load(parts, scope and scope.periods)
+        if scope is not None:
+            rows = lookup(rows, scope.groups, scope.groups.columns, "left_semi").select(*rows.columns)
+        return self._present(self._condense(rows) if len(parts) > 1 else rows)
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that the newest batch, number `batch`, wrote."""
@@ -143,6 +147,11 @@ class Table:
             self.spark.createDataFrame([], rows.schema).coalesce(1).write.save(path, self.file_format, "append")
 
     def _condense(self, stored: DataFrame) -> DataFrame:
+        """The rows of several parts without those that a later part overrules."""
+        return stored
+
+    def _present(self, stored: DataFrame) -> DataFrame:
+        """Stored rows as readers see them."""
         return stored
 
     def _load(self, parts: Sequence[Part], periods: Periods | None = None) -> DataFrame:
@@ -207,10 +216,8 @@ class GroupedTable(Table):
         """Store `rows` as the whole content of their keys."""
         return super().write(rows.selectExpr("*", f"{batch}L AS _batch"), batch)
 
-    def read(self, scope: Scope | None = None, before: int | None = None) -> DataFrame:
-        """The rows of each key's newest write."""
-        versions = super().read(scope, before)
-        return (self._condense(versions) if len(self.parts(before)) > 1 else versions).drop("_batch")
+    def _present(self, stored: DataFrame) -> DataFrame:
+        return stored.drop("_batch")
 
     def _condense(self, stored: DataFrame) -> DataFrame:
         newest = stored.groupBy(*self.keys).agg(*columns(_batch="max(_batch)"))
@@ -259,13 +266,6 @@ class KeyedTable(Table):
             rows = rows.selectExpr("*", "true AS _is_new").unionByName(known).groupBy(*self.keys).agg(*aggregates)
         self.upsert(rows, batch)
 
-    def read(self, scope: Scope | None = None, before: int | None = None) -> DataFrame:
-        """The current rows. A scope may only use the key columns."""
-        versions = super().read(scope, before)
-        if len(self.parts(before)) > 1:
-            versions = self._condense(versions)
-        return versions.where("NOT _deleted").drop("_deleted", "_batch")
-
     def changes(self, batch: int) -> DataFrame:
         """What the newest batch, number `batch`, did: `sign` is 1 on rows it put in and -1 on those it took back."""
         return super().changes(batch).selectExpr("*", "IF(_deleted, -1L, 1L) AS sign").drop("_deleted", "_batch")
@@ -274,6 +274,9 @@ class KeyedTable(Table):
         """The rows that the newest batch, number `batch`, inserted or replaced."""
         return self.changes(batch).where("sign > 0").drop("sign")
 
+    def _present(self, stored: DataFrame) -> DataFrame:
+        return stored.where("NOT _deleted").drop("_deleted", "_batch")
+
     def _write_versions(self, versions: DataFrame, batch: int) -> None:
         self.write(versions.selectExpr("*", f"{batch}L AS _batch"), batch)
 

@@ -54,7 +54,8 @@ def _tally(
     """Keep the table `name` as the `report` on each trace's periods of `width`.
 
     A counter is given as a level and the time from which a key of that level counts. `report` gets, per trace and
-    period with rows: the counters so far, `n_periods` so far, the period's `last_us` and the trace's `next_us`.
+    period with rows: the counters so far, `n_periods` so far, the period's `last_us`, and the trace's `next_us`, which
+    is kept current only while it lies in the very next period.
     """
     counters = {"n_periods": ("period", "first_us"), **counters}
     sums = {counter: Fact("sum", f"IF(counter = '{counter}', 1L, 0L)") for counter in counters}
@@ -64,7 +65,8 @@ def _tally(
 
     def load(changed: DataFrame, batch: int) -> None:
         state = stage(changed)
-        since = state.where("level = 'period'").selectExpr("min(own_period)").first()[0]
+        # The tail begins one period early, as that one's `next_us` may change.
+        since = state.where("level = 'period'").selectExpr(f"min(own_period) - {width}").first()[0]
         traces = state.where("level = 'trace'").selectExpr("trace_id", f"{floor_to('first_us', width)} AS {HOME}")
         tail = Scope(traces.select(*TRACE), Periods.since(since))
         homes = Periods.covering(traces, HOME) | tail.periods if batch else tail.periods
