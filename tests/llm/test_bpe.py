@@ -60,6 +60,11 @@ def test_ids_that_are_not_of_the_vocabulary_decode_to_null(spark, ranks):
     assert [row.decoded for row in bpe.decode(rows.coalesce(1), ranks).collect()] == [None, None, b"", b"!"]
 
 
+def test_verification_notices_a_text_that_is_not_utf_8(spark, ranks):
+    docs = spark.sql("SELECT CAST(explode(array(X'61FF', X'61', NULL)) AS string) AS text")
+    assert bpe.encode(docs, ranks, verify=True).select("round_trip").collect() == [(False,), (True,), (True,)]
+
+
 def test_ids_can_be_read_as_an_array(spark, ranks):
     assert bpe.encode(documents(spark, [(1, "Hello world")]), ranks).select(bpe.unpacked()).first()[0] == [15496, 995]
 

@@ -55,7 +55,7 @@ class Encoder:
         if not all(bytes([code]) in ranks for code in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every single byte")
         self._ranks, self._pattern = dict(ranks), regex.compile(pattern)
-        self._spelling = {rank: token for token, rank in self._ranks.items()}
+        self.spelling = {rank: token for token, rank in self._ranks.items()}
         self._leaves = Memo(self._merge, _CACHED_STRETCHES)
         self._reencoded = Memo(self._reencode, _CACHED_STRETCHES)
         self._packed = Memo(self._encode_match, _CACHED_MATCHES)
@@ -88,7 +88,7 @@ class Encoder:
                 return left[:-n_left] + fresh + right[n_right:]
 
     def _reencode(self, window: Tokens) -> Tokens:
-        return self._merge(b"".join(map(self._spelling.__getitem__, window)))
+        return self._merge(b"".join(map(self.spelling.__getitem__, window)))
 
     def _merge(self, data: bytes) -> Tokens:
         """A leaf or a window: merge the neighbours that make the lowest rank, leftmost first, until none make one."""
@@ -115,20 +115,24 @@ def decode_ids(ids: np.ndarray, spelling: Mapping[int, bytes]) -> bytes:
     return decode_ids(ids[: len(ids) // 2], spelling) + decode_ids(ids[len(ids) // 2 :], spelling)
 
 
-def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, verify: bool = False) -> DataFrame:
     """Add `token_ids`, the packed ids of each `text`, and their number `n_tokens`. A null or empty text has none.
 
+    With `verify`, the ids are decoded again on the spot, and `round_trip` says whether that gave the text's bytes.
+
     There are no special tokens: their names are ordinary text. `pattern` must have no capturing group. Rows are encoded
     alone, so ids may be null or repeated, and nothing is shuffled.
     """
     encoder = Encoder(ranks, pattern)
 
-    def kernel(texts: list[bytes]) -> list[tuple[int, bytes]]:
-        encoded = (encoder.encode(text.decode(errors="replace")) for text in texts)
-        return [(len(ids) // ID_TYPE.itemsize, ids) for ids in encoded]
+    def encoded(text: bytes) -> dict:
+        packed = encoder.encode(text.decode(errors="replace"))
+        ids = np.frombuffer(packed, ID_TYPE)
+        round_trip = verify and decode_ids(ids, encoder.spelling) == text
+        return {"n_tokens": len(ids), "token_ids": packed, "round_trip": round_trip}
 
-    result = pa.struct({"n_tokens": pa.int64(), "token_ids": pa.binary()})
-    return with_costly_fields(docs, map_texts("text", kernel, result))
+    fields = {"n_tokens": pa.int64(), "token_ids": pa.binary()} | ({"round_trip": pa.bool_()} if verify else {})
+    return with_costly_fields(docs, map_texts("text", lambda texts: list(map(encoded, texts)), pa.struct(fields)))
 
 
 def decode(rows: DataFrame, ranks: Ranks) -> DataFrame:
