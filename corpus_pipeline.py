@@ -45,9 +45,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's packed `token_ids`, their number, and whether they decode to its text. A null text has none."""
     jobs.prepare(spark)
     ranks = bpe.read_ranks(jobs.tokenizer_file(jobs.BPE_RANKS_FILE))
-    coded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), ranks), ranks)
-    round_trip = "decoded = CAST(coalesce(text, '') AS binary) AS round_trip"
-    return coded.selectExpr("doc_id", "n_tokens", "token_ids", round_trip)
+    return bpe.encode(docs.select("doc_id", "text"), ranks, verify=True).drop("text")
 
 
 STAGES = [
