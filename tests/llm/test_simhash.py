@@ -41,17 +41,18 @@ def test_trees_find_exactly_the_close_values_of_a_bucket(radius):
 
 
 @pytest.mark.parametrize("plan", [{}, {"max_tree_size": 10, "max_broadcast_bytes": 0}], ids=["broadcast", "split"])
-def test_groups_equal_those_of_all_pairs(spark, plan):
-    found = simhash.near_duplicate_groups(documents(spark, DOCS, "fingerprint", "label", "doc_rank"), **plan).collect()
+def test_groups_equal_those_of_all_pairs(spark, splitting, plan):
+    docs = documents(splitting if plan else spark, DOCS, "fingerprint", "label", "doc_rank")
+    found = simhash.near_duplicate_groups(docs, **plan).collect()
     expected = plain_groups(DOCS)
     assert bag((row[0], row[1] % 2**64, *row[2:]) for row in found) == bag(expected)
     assert max(len({value for _, value, first, _ in expected if first == group}) for group in range(400)) > 3
 
 
 def test_a_crowd_of_close_fingerprints_is_split_into_bounded_trees(spark):
-    buckets = simhash._in_buckets(spark.range(1024).toDF("fingerprint"), radius=3, max_tree_size=100)
+    buckets, n_entries = simhash._in_buckets(spark.range(1024).toDF("fingerprint"), radius=3, max_tree_size=100)
     members = [set(row[1]) for row in buckets.groupBy("bucket").agg({"fingerprint": "collect_list"}).collect()]
-    assert max(map(len, members)) <= 100
+    assert max(map(len, members)) <= 100 and sum(map(len, members)) == n_entries
     neighbours = set().union(*(bucket for bucket in members if 0b1011001110 in bucket))
     assert neighbours >= {other for other in range(1024) if (other ^ 0b1011001110).bit_count() <= 3}
 

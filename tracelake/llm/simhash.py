@@ -63,8 +63,14 @@ def _bit_blocks(mask: str, n_blocks: int) -> str:
     )
 
 
-def _in_buckets(prints: DataFrame, radius: int, max_tree_size: int) -> DataFrame:
-    """Rows of (bucket, fingerprint). Fingerprints within `radius` share a bucket, and none is larger than a tree.
+def _split(entries: DataFrame, blocks: str) -> DataFrame:
+    """Each entry in one new bucket per block, with the others that agree with it there."""
+    copies = entries.selectExpr("*", f"explode({blocks}) AS block")
+    return copies.selectExpr("xxhash64(bucket, block, fingerprint & block) AS bucket", "fingerprint")
+
+
+def _in_buckets(prints: DataFrame, radius: int, max_tree_size: int) -> tuple[DataFrame, int]:
+    """Rows of (bucket, fingerprint) and their number. Close fingerprints share a bucket, and none exceeds a tree.
 
     Deal the bits that vary in a bucket to radius + 1 blocks: two close fingerprints agree in at least one of them
     (Manku et al., 2007). A bucket that is too large is split so, again and again, be it for the size of the corpus or
@@ -74,14 +80,18 @@ def _in_buckets(prints: DataFrame, radius: int, max_tree_size: int) -> DataFrame
     limit = max(max_tree_size, 2**radius)
     measures = columns(n="count(*)", varying="bit_or(fingerprint) ^ bit_and(fingerprint)")
     blocks = named(blocks=_bit_blocks("varying", radius + 1))
-    settled, entries = [], prints.selectExpr("0L AS bucket", "fingerprint")
+    first_blocks = np.array([sum(1 << bit for bit in range(no, 64, radius + 1)) for no in range(radius + 1)], np.uint64)
+    listed = ", ".join(f"{block}L" for block in first_blocks.view(np.int64))
+    settled, n_settled, entries = [], 0, _split(prints.selectExpr("0L AS bucket", "fingerprint"), f"array({listed})")
     while True:
-        crowded = stage(entries.groupBy("bucket").agg(*measures).where(f"n > {limit}").selectExpr("bucket", *blocks))
-        if crowded.isEmpty():
-            return reduce(DataFrame.unionByName, settled, entries)
+        sizes = entries.groupBy("bucket").agg(*measures)
+        n_fitting, n_crowded = sizes.selectExpr(f"sum(IF(n > {limit}, 0, n))", f"count_if(n > {limit})").first()
+        n_settled += n_fitting or 0
+        if not n_crowded:
+            return reduce(DataFrame.unionByName, settled, entries), n_settled
+        crowded = stage(sizes.where(f"n > {limit}").selectExpr("bucket", *blocks))
         settled.append(lookup(entries, crowded, ["bucket"], "left_anti"))
-        split = lookup(entries, crowded, ["bucket"], "inner").selectExpr("*", "explode(blocks) AS block")
-        entries = stage(split.selectExpr("xxhash64(bucket, block, fingerprint & block) AS bucket", "fingerprint"))
+        entries = stage(_split(lookup(entries, crowded, ["bucket"], "inner"), "blocks"))
 
 
 def _plant_shard(key: tuple[pa.Scalar, ...], entries: pa.Table) -> pa.Table:
@@ -105,8 +115,7 @@ def _links(prints: DataFrame, radius: int, max_tree_size: int, max_broadcast_byt
                         links = collapse_links(pa.concat_batches([links, more]))
                 yield links
 
-    entries = stage(_in_buckets(prints, radius, max_tree_size))
-    n_nodes = entries.count()
+    entries, n_nodes = _in_buckets(prints, radius, max_tree_size)
     entries = entries.selectExpr("*", f"pmod(bucket, {max(1, math.ceil(n_nodes / SHARD_SIZE))}) AS shard")
     trees = entries.groupBy("shard").applyInArrow(
         _plant_shard, "shard bigint, buckets array<bigint>, nodes array<bigint>, edges array<bigint>"
@@ -125,16 +134,11 @@ def _groups(
     """Per row: its id, identity and fingerprint, and its group's `component_id`, `group_size` and `head` identity."""
     of_text = map_texts("text", lambda texts: [fingerprint(text, shingle_words) for text in texts], pa.int64())
     rows = stage(docs.select("doc_id", *identity(), of_text.alias("fingerprint")))
+    links = _links(rows.select("fingerprint").distinct(), radius, max_tree_size, max_broadcast_bytes)
+    linked = lookup(rows, connected_components(links).toDF("fingerprint", "label"), ["fingerprint"])
+    labelled = linked.withColumn("label", F.coalesce("label", "fingerprint"))
     facts = columns(component_id="min(doc_id)", group_size="count(*)", head=f"min(struct({', '.join(IDENTITY)}))")
-    prints = stage(rows.groupBy("fingerprint").agg(*facts))
-
-    labels = connected_components(_links(prints, radius, max_tree_size, max_broadcast_bytes))
-    labelled = prints.join(labels.toDF("fingerprint", "label"), "fingerprint", "left")
-    labelled = labelled.withColumn("label", F.coalesce("label", "fingerprint"))
-    groups = labelled.groupBy("label").agg(
-        *columns(component_id="min(component_id)", group_size="sum(group_size)", head="min(head)")
-    )
-    return lookup(rows, lookup(labelled.select("fingerprint", "label"), groups, ["label"]), ["fingerprint"])
+    return lookup(labelled, labelled.groupBy("label").agg(*facts), ["label"])
 
 
 def near_duplicate_groups(
