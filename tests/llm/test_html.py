@@ -29,6 +29,8 @@ HAND_WRITTEN = {
         <div class="x6">&copy; {prose(5, 12)}</div>""",
     "table": f"""<table><tr><td colspan=2><a href="/">Site</a><tr><td><ul>{LINKS}</ul><td>{BODY}
         <tr><td colspan=2>&copy; {prose(5, 12)}</table>""",
+    "bare": f"<nav><ul>{LINKS}</ul></nav>{BODY}<footer>{prose(5, 12)}</footer>",
+    "linked block": "<article>" + BODY.replace("Short one.", '<a href="/more">Short one.</a>'),
     "inserts": "<article>"
     + BODY.replace("<p>Short", f'<div class="ad"><p>{prose(7, 30)}</p></div><aside>{prose(8, 30)}</aside><p>Short')
     + f'<form><p>{prose(9, 15)}</p><input></form><div class="comments">{REMARKS}</div></article>',
@@ -81,6 +83,7 @@ def test_odd_rows_are_extracted_whole(spark, model):
     rows = [
         (1, None, ""),
         (2, "", ""),
+        (2, "no markup at all", "no markup at all"),
         (3, f"<nav><ul>{LINKS}</ul></nav>", ""),
         (4, "<article><p>" + "<p>".join(long_text), "\n".join(long_text)),
         *[(None, HAND_WRITTEN["semantic"], "\n".join(ARTICLE))] * 2,

@@ -103,7 +103,8 @@ def describe(forest: Forest) -> dict[str, np.ndarray]:
     own_prose = own_chars - np.array([node.link_chars for node in nodes])
     chars, prose = forest.below(own_chars), forest.below(own_prose)
     # Some sites put a form, or a name like `with-sidebar`, around the whole page.
-    is_frame = (forest.below(tag["h1"]) > 0) & (forest.below(tag["paragraph"]) > 0) & (5 * prose > 4 * prose[root])
+    holds_article = forest.below(tag["h1"]) + (forest.below(tag["main"]) > 0) * (prose == prose[root]) > 0
+    is_frame = holds_article & (5 * prose > 4 * prose[root])
     unmarked = forest.above((tag["furniture"] | named["furniture"]) & ~is_frame) == 0
     own_free = own_prose * unmarked
     free_prose = forest.below(own_free)
@@ -156,4 +157,4 @@ def describe(forest: Forest) -> dict[str, np.ndarray]:
 
 def feature_matrix(forest: Forest) -> np.ndarray:
     """One row per feature and one column per node."""
-    return np.array(list(describe(forest).values()), np.float64)
+    return np.array(list(describe(forest).values()), np.float32)

@@ -20,7 +20,7 @@ _MARKUP = {
     "menu": ("nav", "nav menu navbar main-menu mainNav navigation breadcrumbs links"),
     "notice": ("div dialog aside", "cookie cookie-banner consent notice gdpr-notice alert popup disclaimer"),
     "advert": ("div aside", "ad ads advert ad-slot sponsored promo banner text-ad"),
-    "sidebar": ("aside", "sidebar side widget right-rail popular trending col-right"),
+    "sidebar": ("aside", "sidebar side widget right-rail popular trending"),
     "form": ("form", "newsletter subscribe signup search login"),
     "links": ("nav aside footer", "share social related related-posts tags post-tags more pagination"),
     "comments": ("section aside", "comments comment-list post-comments discussion responses replies"),
@@ -30,8 +30,12 @@ _MARKUP = {
     "article": ("article", "article post entry story content post-content"),
     "head": ("header hgroup div", "entry-header title-block article-head"),
     "body": ("div section", "entry-content article-body text story-body prose"),
-    "wrapper": ("div div div section form", "wrapper container page row inner layout has-sidebar"),
+    "wrapper": ("div div section", "wrapper container page row inner layout"),
+    "frame": ("div form", "page site has-sidebar with-nav"),
 }
+_FILLER = [string.ascii_lowercase[:length] for length in range(1, 10)]
+# The ways to mark a paragraph, by how common they are.
+_PARAGRAPHS = {"<p>{}</p>": 12, "<p>{}<br>": 2, "<div>{}</div>": 3, "{}<br><br>": 2, "<div><p>{}</p></div>": 3}
 _QUOTATIONS = ("<blockquote><p>{}</p></blockquote>", "<blockquote>{}</blockquote>", "<pre>{}</pre>")
 
 
@@ -41,15 +45,16 @@ class _Site:
     def __init__(self, seed: int) -> None:
         self.random = random.Random(seed)
         self.semantic, self.telling = self.random.choice([(1, 0), (1, 0.6), (0, 1), (0, 0), (0.5, 0.5), (0, 0.7)])
-        self.paragraph_style = self.random.choices(["p", "unclosed", "div", "br"], [12, 2, 3, 2])[0]
+        self.paragraph_style = self.random.choices(list(_PARAGRAPHS), list(_PARAGRAPHS.values()))[0]
+        self.clutter = self.random.choices([1, 0.4, 0], [16, 3, 1])[0]
         self.blocks: list[str] = []
 
     def chance(self, probability: float) -> bool:
         return self.random.random() < probability
 
     def some(self, *options: tuple[float, Callable[[], str]]) -> str:
-        """Each part with its probability, in any order."""
-        parts = [make() for probability, make in options if self.chance(probability)]
+        """Each part with its probability on a cluttered site, in any order."""
+        parts = [make() for share, make in options if share == 1 or self.chance(share * self.clutter)]
         return "".join(self.random.sample(parts, len(parts)))
 
     def several(self, low: int, high: int, make: Callable[[], str], between: str = "") -> str:
@@ -58,8 +63,9 @@ class _Site:
     def words(self, low: int, high: int) -> str:
         """Filler whose length is uniform on a logarithmic scale."""
         count = round(low * (high / low) ** self.random.random())
-        lengths = self.random.choices(range(1, 10), k=count)
-        return " ".join("".join(self.random.choices(string.ascii_lowercase, k=n)) for n in lengths).capitalize()
+        # The first word tells blocks apart; of the others only the length matters.
+        first = "".join(self.random.choices(string.ascii_letters, k=self.random.randint(3, 9)))
+        return " ".join([first, *self.random.choices(_FILLER, k=count - 1)])
 
     def box(self, part: str, inner: str, marked: bool = False) -> str:
         """`inner` as one `part` of the page. If `marked`, its element or its name tells what it is."""
@@ -141,11 +147,11 @@ class _Site:
         for _ in range(min(len(words) // 6, self.random.choice([0, 0, 1, 4]))):
             place = self.random.randrange(len(words))
             words[place] = self.random.choice(['<a href="/">{}</a>', "<em>{}</em>"]).format(words[place])
-        return " ".join(words)
+        text = " ".join(words)
+        return f'<a href="/">{text}</a>' if self.chance(0.03) else text
 
     def paragraph(self) -> str:
-        forms = {"p": "<p>{}</p>", "unclosed": "<p>{}<br>", "div": "<div>{}</div>", "br": "{}<br><br>"}
-        return forms[self.paragraph_style].format(self.block(1, 12) if self.chance(0.15) else self.block(10, 250))
+        return self.paragraph_style.format(self.block(1, 12) if self.chance(0.15) else self.block(10, 250))
 
     def table_row(self) -> str:
         return f"<tr><td>{self.block(1, 4)}<td>{self.block(1, 9)}"
@@ -165,7 +171,7 @@ class _Site:
         return self.random.choices(list(kinds), list(kinds.values()))[0]()
 
     def article(self) -> str:
-        tag = self.random.choices(["h1", "h2", None], [14, 2, 1])[0]
+        tag = self.random.choices(["h1", "h2", None], [14, 2, 8 - 6 * self.clutter])[0]
         head = f"<{tag}>{self.block(2, 14)}</{tag}>" if tag else ""
         if self.chance(0.15):
             head += f'<div class="{self.random.choice(["byline", "post-meta"])}">{self.words(2, 8)}</div>'
@@ -176,7 +182,8 @@ class _Site:
         if len(parts) > 1 or self.chance(0.3):
             parts = [self.box("body", part) for part in parts]
         tail = self.some((0.2, self.link_box), (0.12, lambda: self.comments(True)), (0.08, lambda: self.advert(True)))
-        return self.box("article", head + self.some((0.6, lambda: self.advert(True))).join(parts) + tail)
+        whole = head + self.some((0.6, lambda: self.advert(True))).join(parts) + tail
+        return whole if self.chance(0.5 - 0.4 * self.clutter) else self.box("article", whole)
 
     def page(self) -> str:
         site_name, article = self.words(1, 3), self.article()
@@ -189,7 +196,8 @@ class _Site:
         top = self.some((0.65, masthead), (0.7, self.menu), (0.25, self.notice), (0.2, self.advert))
         bottom = self.some((0.9, self.footer), (0.15, self.notice), (0.1, self.form))
         body = self.wrapped(top + self.wrapped(middle.format(*columns), 0.3) + bottom, 0.25)
-        title = self.random.choice([self.blocks[0], self.blocks[0], f"{self.blocks[0]} | {site_name}", site_name])
+        body = self.box("frame", body) if self.chance(0.08) else body
+        title = self.random.choice([self.blocks[0], self.blocks[0], f"{self.blocks[0]} | {site_name}", site_name, ""])
         return f"<!DOCTYPE html><html><head><title>{title[:120]}</title></head><body>{body}</body></html>"
 
 

@@ -1,4 +1,9 @@
-"""The node classifier: gradient-boosted trees, fitted by Spark and then applied to arrays inside the parsing tasks."""
+"""The node classifier: gradient-boosted trees of fixed depth, held as arrays so that a task scores many nodes at once.
+
+Spark labels and describes a bounded sample of pages. The trees are grown from histograms with Newton steps on the
+logistic loss (Chen and Guestrin, 2016), which at that size is quicker than MLlib's one Spark job per level of each
+tree.
+"""
 
 from __future__ import annotations
 
@@ -7,38 +12,79 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tracelake.llm.html.dom import parse
 from tracelake.llm.html.features import Forest, feature_matrix
 from tracelake.llm.rows import as_bytes
-from tracelake.session import new_folder, stage
 
-# A model is fitted on at most this many labelled pages, chosen by a hash of their content.
-MAX_TRAINING_PAGES = 2000
-N_TREES = 30
+# A model is fitted on at most this many labelled pages, chosen by a hash of their content, and this many nodes.
+MAX_TRAINING_PAGES = 3000
+MAX_TRAINING_NODES = 400_000
+
+N_TREES = 60
 TREE_DEPTH = 6
+LEARNING_RATE = 0.4
+_RIDGE = 2.0
+_N_BINS = 48
+# A node that is fitted better than this sits out a round.
+_MIN_RESIDUAL = 2e-3
 
 
-class BoostedTrees(NamedTuple):
-    """The nodes of all trees. A value up to the threshold goes to the first child, and a leaf is its own children."""
+class Tree(NamedTuple):
+    """A complete binary tree in heap order from 1. A value above the threshold goes right."""
 
-    roots: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
-    children: np.ndarray
-    value: np.ndarray
+    leaves: np.ndarray
+
+    def predict(self, features: np.ndarray) -> np.ndarray:
+        """The leaf value for each column of `features`."""
+        samples, values = np.arange(features.shape[1]), features.ravel()
+        row_start, node = self.feature * len(samples), np.ones_like(samples)
+        for _ in range(len(self.leaves).bit_length() - 1):
+            node = 2 * node + (values[row_start[node] + samples] > self.threshold[node])
+        return self.leaves[node - len(self.leaves)]
+
+
+class BoostedTrees(NamedTuple):
+    """A fitted model."""
+
+    trees: list[Tree]
 
     def margins(self, features: np.ndarray) -> np.ndarray:
-        """For each column of `features`, half the log-odds that the node holds main text."""
-        samples, flat = np.arange(features.shape[1]), features.ravel()
-        row_start, children, total = self.feature * len(samples), self.children.ravel(), np.zeros(len(samples))
-        for root in self.roots:
-            previous, node = None, np.full(len(samples), root)
-            while not np.array_equal(previous, node):
-                previous, node = node, children[2 * node + (flat[row_start[node] + samples] > self.threshold[node])]
-            total += self.value[node]
-        return total
+        """For each column of `features`, the log-odds that the node holds main text."""
+        return sum(tree.predict(features) for tree in self.trees)
+
+
+def _grow(bins: np.ndarray, cuts: np.ndarray, residuals: np.ndarray) -> Tree:
+    """Split all nodes of a level at once, each where that lowers the second-order estimate of the loss most."""
+    weights = residuals, np.abs(residuals) * (1 - np.abs(residuals))
+    samples, node = np.arange(len(residuals)), np.zeros(len(residuals), np.int64)
+    feature, threshold = np.zeros(2**TREE_DEPTH, np.int64), np.zeros(2**TREE_DEPTH, cuts.dtype)
+    for width in 2 ** np.arange(TREE_DEPTH):
+        cells = (node * _N_BINS + row for row in bins)
+        histograms = np.array([[np.bincount(cell, values, width * _N_BINS) for values in weights] for cell in cells])
+        left = histograms.reshape(len(bins), 2, width, _N_BINS).cumsum(axis=-1)
+        gain = sum(side[:, 0] ** 2 / (side[:, 1] + _RIDGE) for side in (left, left[..., -1:] - left))
+        chosen, last_bin = np.divmod(gain.swapaxes(0, 1).reshape(width, -1).argmax(axis=1), _N_BINS)
+        feature[width : 2 * width], threshold[width : 2 * width] = chosen, cuts[chosen, last_bin]
+        node = 2 * node + (bins[chosen[node], samples] > last_bin[node])
+    slope, curvature = (np.bincount(node, values, 2**TREE_DEPTH) for values in weights)
+    return Tree(feature, threshold, LEARNING_RATE * slope / (curvature + _RIDGE))
+
+
+def boost(features: np.ndarray, labels: np.ndarray) -> BoostedTrees:
+    """Fit trees to one row per feature and one column per node."""
+    cuts = np.quantile(features, np.linspace(0, 1, _N_BINS), axis=1, method="lower").T
+    bins = np.array([np.searchsorted(bounds, row).astype(np.uint8) for bounds, row in zip(cuts, features)])
+    trees, margins = [], np.zeros(len(labels))
+    for _ in range(N_TREES):
+        residuals = labels - 1 / (1 + np.exp(-margins))
+        active = np.abs(residuals) > _MIN_RESIDUAL
+        trees.append(_grow(bins.compress(active, axis=1), cuts, residuals[active]))
+        margins += trees[-1].predict(features)
+    return BoostedTrees(trees)
 
 
 def _labelled_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,38 +93,19 @@ def _labelled_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         forest = Forest([parse(html.decode(errors="replace")) for html in as_bytes(batch["html"])])
         lines = [set(text.decode(errors="replace").split("\n")) - {""} for text in as_bytes(batch["text"])]
         is_main = np.array([node.text in lines[page] for node, page in zip(forest.nodes, forest.page)])
-        yield pa.record_batch({"label": (forest.below(is_main) > 0) * 1.0, "features": list(feature_matrix(forest).T)})
-
+        place = {"lot": batch["lot"].take(forest.page), "no": forest.no - forest.root}
+        yield pa.record_batch({**place, "label": forest.below(is_main) > 0, "features": list(feature_matrix(forest).T)})
 
-def fit(labelled_pages: DataFrame, model_dir: str | None = None, max_pages: int = MAX_TRAINING_PAGES) -> BoostedTrees:
-    """Learn from pages with their `html` and their main `text`, a block to a line. `load` reads `model_dir` again."""
-    # Imported here, as the tasks that apply a model have no use for MLlib.
-    from pyspark.ml.classification import GBTClassifier
-    from pyspark.ml.functions import array_to_vector
 
-    spark = labelled_pages.sparkSession
+def fit(
+    labelled_pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES, max_nodes: int = MAX_TRAINING_NODES
+) -> BoostedTrees:
+    """Learn from pages with their `html` and their main `text`, a block to a line. Equal input gives an equal model."""
     sample = labelled_pages.selectExpr("html", "text", "xxhash64(html, text) AS lot").orderBy("lot").limit(max_pages)
-    nodes = stage(sample.repartition(4, "lot").mapInArrow(_labelled_nodes, "label double, features array<double>"))
-    learner = GBTClassifier(maxIter=N_TREES, maxDepth=TREE_DEPTH, stepSize=0.4, minInstancesPerNode=5, seed=0)
-    model_dir = model_dir or new_folder(spark, "extraction-model")
-    learner.fit(nodes.withColumn("features", array_to_vector("features"))).save(model_dir)
-    return load(spark, model_dir)
-
-
-def load(spark: SparkSession, model_dir: str) -> BoostedTrees:
-    """The trees of a model that `fit` has saved."""
-    weights = spark.read.parquet(f"{model_dir}/treesMetadata").toDF("treeID", "metadata", "weight")
-    saved = spark.read.parquet(f"{model_dir}/data").join(weights, "treeID").select("treeID", "weight", "nodeData.*")
-    nodes = sorted(saved.collect(), key=lambda node: (node.treeID, node.id))
-    # Ids count through each tree from 0.
-    children = [
-        (no, no) if node.leftChild < 0 else (no - node.id + node.leftChild, no - node.id + node.rightChild)
-        for no, node in enumerate(nodes)
-    ]
-    return BoostedTrees(
-        roots=np.flatnonzero([node.id == 0 for node in nodes]),
-        feature=np.array([max(node.split.featureIndex, 0) for node in nodes]),
-        threshold=np.array([next(iter(node.split.leftCategoriesOrThreshold), 0.0) for node in nodes]),
-        children=np.array(children),
-        value=np.array([node.prediction * node.weight for node in nodes]),
-    )
+    spread = sample.repartition(labelled_pages.sparkSession.sparkContext.defaultParallelism, "lot")
+    nodes = spread.mapInArrow(_labelled_nodes, "lot bigint, no bigint, label boolean, features array<float>")
+    table = nodes.orderBy("lot", "no").limit(max_nodes).toArrow()
+    if not len(table):
+        raise ValueError("a model needs at least one labelled page")
+    features = table["features"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+    return boost(np.ascontiguousarray(features.T), table["label"].to_numpy())
