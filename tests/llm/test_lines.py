@@ -25,7 +25,8 @@ def plain_result(docs, min_documents=5):
 
     lines = [(doc_id, line) for doc_id, text in docs for line in (text or "").split("\n") if words_of(line)]
     shapes = {line: generalised(words_of(line), lambda _, token: re.search("[0-9]", token)) for _, line in lines}
-    support = Counter((len(s), s[:2], place, token) for _, line in lines for s in [shapes[line]] for place, token in enumerate(s))
+    seen = (shapes[line] for _, line in lines)
+    support = Counter((len(shape), shape[:2], place, token) for shape in seen for place, token in enumerate(shape))
     templates, holders = {line: template(shape) for line, shape in shapes.items()}, defaultdict(set)
     for doc_id, line in lines:
         holders[templates[line]].add(rank(doc_id))
@@ -44,7 +45,8 @@ def boilerplate(no):
 
 
 def own_lines(no):
-    return [prose(no, 30), "", f"The first {prose(20 + no, 6)}", f"{no} {no + 1} kg", *["Shared by four"] * 2 * (no < 5)]
+    in_too_few = ["Shared by four"] * 2 if no < 5 else []
+    return [prose(no, 30), "", f"The first {prose(20 + no, 6)}", f"{no} {no + 1} kg", *in_too_few]
 
 
 DOCS = [(no, "\n".join([boilerplate(no)[0], *own_lines(no), *boilerplate(no)[1:]])) for no in range(1, 8)]

@@ -36,6 +36,13 @@ def _count(text: str, char: str) -> str:
     return f"(octet_length({text}) - octet_length(replace({text}, {literal(char)}, '')))"
 
 
+def _leading(n_tokens: int) -> str:
+    return f"substring_index(spelling, ' ', {n_tokens})"
+
+
+_N_TOKENS = f"({_count('spelling', ' ')} + 1)"
+
+
 def _with_spelling(lines: DataFrame) -> DataFrame:
     """Add `spelling`: the `line` with one space between tokens, and with fields for the tokens that hold a digit.
 
@@ -53,10 +60,10 @@ def _with_spelling(lines: DataFrame) -> DataFrame:
 
 def _parsed(docs: DataFrame, leading_tokens: int) -> DataFrame:
     """Each line that has a token: its `spelling`, that spelling's hash as `shape`, and its `leaf` in the parse tree."""
-    lines = _with_spelling(docs.select(*identity(), "text").selectExpr(*IDENTITY, f"posexplode({_lines('text')}) AS (line_no, line)"))
-    counted = lines.where("spelling <> ''").selectExpr("*", f"{_count('spelling', ' ')} + 1 AS n_tokens")
-    path = named(leaf=f"xxhash64(n_tokens, substring_index(spelling, ' ', {leading_tokens}))", shape="xxhash64(spelling)")
-    return counted.selectExpr(*IDENTITY, "line_no", "n_tokens", "spelling", *path)
+    lines = docs.select(*identity(), "text").selectExpr(*IDENTITY, f"posexplode({_lines('text')}) AS (line_no, line)")
+    counted = _with_spelling(lines).where("spelling <> ''").selectExpr("*", f"{_N_TOKENS} AS n_tokens")
+    hashes = named(leaf=f"xxhash64(n_tokens, {_leading(leading_tokens)})", shape="xxhash64(spelling)")
+    return counted.selectExpr(*IDENTITY, "line_no", "n_tokens", "spelling", *hashes)
 
 
 def _shapes(parsed: DataFrame, leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -77,13 +84,13 @@ def _shapes(parsed: DataFrame, leaves: DataFrame) -> tuple[DataFrame, DataFrame]
 
 def _templates(ordinary: DataFrame, hot: DataFrame, leading_tokens: int, similarity: float) -> DataFrame:
     """For the shapes that are generalised, a hash of the tokens that they keep as `template`."""
-    leading_fields = _count(f"substring_index(spelling, ' ', {leading_tokens})", _FIELD)
-    sizes = named(n_rest=f"{_count('spelling', ' ')} + 1 - {leading_tokens}", n_leading=f"{leading_tokens} - {leading_fields}")
+    constant_leading = f"{leading_tokens} - {_count(_leading(leading_tokens), _FIELD)}"
+    sizes = named(n_rest=f"{_N_TOKENS} - {leading_tokens}", n_leading=constant_leading)
     slots = named(slot="xxhash64(leaf, place, token)", is_field=f"token = {literal(_FIELD)}")
     counts = {"support": "sum(n)", "n_shapes": "count(*)"}
 
-    def tokens(some_shapes: DataFrame) -> DataFrame:
-        split = some_shapes.selectExpr("*", *sizes).selectExpr("*", "posexplode(split(spelling, ' ')) AS (place, token)")
+    def tokens(shapes: DataFrame) -> DataFrame:
+        split = shapes.selectExpr("*", *sizes).selectExpr("*", "posexplode(split(spelling, ' ')) AS (place, token)")
         return split.where(f"place >= {leading_tokens}").selectExpr("leaf", "shape", "n", "n_rest", "n_leading", *slots)
 
     def generalised(supported: DataFrame) -> DataFrame:
@@ -94,7 +101,8 @@ def _templates(ordinary: DataFrame, hot: DataFrame, leading_tokens: int, similar
         in_common = supported.where("n_shapes > 1").groupBy("leaf", "shape", "n_rest", "n_leading")
         ranked = in_common.agg(*columns(ranked="sort_array(collect_list(struct(support, slot, is_field)), false)"))
         cutoff = f"get(ranked, greatest(1, CAST(ceil({similarity}BD * n_rest) AS int)) - 1).support"
-        kept = computed_once(ranked, "kept", f"filter(ranked, token -> token.support >= {cutoff} AND NOT token.is_field).slot")
+        constants = f"filter(ranked, token -> token.support >= {cutoff} AND NOT token.is_field).slot"
+        kept = computed_once(ranked, "kept", constants)
         mostly_constant = f"{cutoff} IS NOT NULL AND 2 * (n_leading + size(kept)) >= {leading_tokens} + n_rest"
         return kept.where(mostly_constant).selectExpr("leaf", "shape", "xxhash64(kept) AS template")
 
@@ -127,16 +135,19 @@ def drop_recurring_lines(
     they are, blank ones too. With `keep_first`, a template stays in the first document that has it, so a text with many
     copies is not lost altogether.
 
-    A null text stays null, with counts of 0. Rows with the same id count as one document, and so do all rows with a null
-    id, as the last one.
+    A null text stays null, with counts of 0. Rows with the same id count as one document, and so do all rows with a
+    null id, as the last one.
     """
     parsed = _parsed(docs, leading_tokens)
-    # The first pass keeps only hashes. The second spells out the lines of leaves that can recur and hold several shapes.
+    # The first pass keeps only hashes. The second spells out the leaves that can recur and hold several shapes.
     lines = stage(parsed.drop("spelling"))
     measures = columns(n_lines="count(*)", n_tokens="sum(n_tokens)", varied="min(shape) < max(shape)")
-    leaves = stage(lines.groupBy("leaf").agg(*measures).where(f"n_lines >= {min_documents}"))
-    templates = stage(_templates(*_shapes(parsed, leaves.where("varied")), leading_tokens, similarity))
-    dropped = _recurring_lines(lookup(lines, leaves, ["leaf"], "left_semi"), templates, min_documents, keep_first)
+    leaves = lines.groupBy("leaf").agg(*measures).where(f"n_lines >= {min_documents}").persist()
+    try:
+        templates = _templates(*_shapes(parsed, leaves.where("varied")), leading_tokens, similarity)
+        dropped = _recurring_lines(lookup(lines, leaves, ["leaf"], "left_semi"), templates, min_documents, keep_first)
+    finally:
+        leaves.unpersist()
 
     kept = "transform(array_except(sequence(0, size(lines) - 1), dropped), no -> lines[no])"
     edited = record(
