@@ -61,7 +61,7 @@ def test_ids_that_are_not_of_the_vocabulary_decode_to_null(spark, ranks):
 
 
 def test_verification_notices_a_text_that_is_not_utf_8(spark, ranks):
-    docs = spark.sql("SELECT CAST(explode(array(X'61FF', X'61', NULL)) AS string) AS text")
+    docs = spark.sql("SELECT explode(CAST(array(X'61FF', X'61', NULL) AS array<string>)) AS text")
     assert bpe.encode(docs, ranks, verify=True).select("round_trip").collect() == [(False,), (True,), (True,)]
 
 
