@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -53,13 +55,14 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may fall back on a temporary one."""
+    """The folder that every executor can reach. Only a local session may fall back on one that ends with it."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if not is_local(spark):
             raise RuntimeError(f"set {SHARED_DIR_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tracelake-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

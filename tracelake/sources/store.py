@@ -90,7 +90,7 @@ class Table:
         parts = self.parts(before)
         rows = self._load(parts, scope and scope.periods)
         if scope is not None:
-            rows = lookup(rows, scope.groups, scope.groups.columns, "left_semi").select(*rows.columns)
+            rows = lookup(rows, scope.groups.distinct(), scope.groups.columns, "left_semi").select(*rows.columns)
         return self._present(self._condense(rows) if len(parts) > 1 else rows)
 
     def changes(self, batch: int) -> DataFrame:

@@ -68,7 +68,8 @@ class Batch:
         """From first to last arrival of some touched `keys`, which is where all that belongs to them is filed."""
         if self.no == 0:
             return Periods()
-        return Periods.covering(self._at(level).join(keys, list(LEVELS[level]), "left_semi"), "first_us", "last_us")
+        wanted = keys.select(*LEVELS[level]).distinct()
+        return Periods.covering(self._at(level).join(wanted, wanted.columns), "first_us", "last_us")
 
     def _at(self, level: str) -> DataFrame:
         return self.arrivals.where(f"level = '{level}'")
