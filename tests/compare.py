@@ -10,16 +10,13 @@ import pyarrow as pa
 import pytest
 
 from tracelake.plans.definitions import with_terms
-from tracelake.schema import TABLES
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over the tables in a data folder."""
     with duckdb.connect(config={"threads": 2}) as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
