@@ -6,6 +6,8 @@ import re
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.corpus import bag, prose
 from tracelake.llm import html, jobs
@@ -51,13 +53,30 @@ def model(spark):
         ('<p>a<span hidden>b</span>c</p><div style="DISPLAY: none"><p>d</div>e<p hidden>f<p>g', ["ac", "e", "g"]),
         ('</div></b><p title="a > b">1 < 2<button><div>no</div></button>!<a href="', ["1 < 2!"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
+        ("<p>a<![foo]>b<![ x>c<![if !IE]>d<![endif]><![", ["abcd"]),
+        (f'<p class="&#{"9" * 5_000};">&#{"0" * 5_000}65;&#{"9" * 5_000};', ["A\ufffd"]),
     ],
-    ids=["inline", "unrendered", "implied ends", "hidden", "broken", "deep"],
+    ids=["inline", "unrendered", "implied ends", "hidden", "broken", "deep", "marked sections", "long references"],
 )
 def test_pages_are_cut_into_visible_blocks(markup, blocks):
     assert [node.text for node in parse(markup).nodes if node.text] == blocks
 
 
+TAGS = "a b body br button dd div h1 li p script select svg table td template textarea title tr ul x-y".split()
+SCRAPS = [
+    *(form.format(tag) for tag in TAGS for form in ("<{}>", "</{}>", "<{}/>", "<{} hidden>", "<{} class=")),
+    *"< > </ <! <![ <![CDATA[ ]]> <!-- --> <? <!DOCTYPE & &# &#x ; 0 word \" ' = \x00 é".split(),
+    " ",
+]
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(pages=st.lists(st.lists(st.sampled_from(SCRAPS), max_size=40).map("".join), min_size=1, max_size=5))
+def test_any_jumble_of_markup_is_extracted_alike_in_any_company(model, pages):
+    pages = list(map(str.encode, pages))
+    assert html.main_texts(pages, model)[-1:] == html.main_texts(pages[-1:], model)
+
+
 def test_decoding_gives_the_best_choice_that_keeps_no_node_without_its_parent():
     draw = np.random.default_rng(0)
     for _ in range(100):

@@ -36,6 +36,8 @@ _IMPLIED_ENDS = {
 _NAMING_ATTRIBUTES = frozenset(["aria-label", "class", "id", "itemprop", "role"])
 _MARKUP_START = re.compile("<[A-Za-z/!?]")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read a number of thousands of digits. Eight are beyond every code point already.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True)
@@ -123,6 +125,13 @@ class _TreeBuilder(HTMLParser):
             self._run_names = inside.inline_names if self._run_names in (None, inside.inline_names) else ""
             self._run_link_chars += inside.linked * len(data)
 
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """A `<![` of no known kind begins a comment, as in a browser."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
         # A page that was cut off inside a tag or a comment ends before it.
         if not _MARKUP_START.match(self.rawdata):
@@ -150,6 +159,6 @@ class _TreeBuilder(HTMLParser):
 def parse(html: str) -> Page:
     """The tree of any text, however broken its markup. References are decoded and white space is collapsed."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     builder.close()
     return Page(builder.nodes, builder.title)
