@@ -2,9 +2,12 @@
 
 import hashlib
 import random
+import sys
+import unicodedata
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -29,7 +32,7 @@ def both(ranks):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(text=st.text(st.characters(exclude_categories=["Cs", "Cn"]) | st.sampled_from(" \n'stle")))
+@given(text=st.text(st.characters(exclude_categories=["Cs"]) | st.sampled_from(" \n'stle")))
 def test_any_text_is_encoded_as_tiktoken_does(both, text):
     assert both[0](text) == both[1](text)
 
@@ -41,6 +44,12 @@ def test_joins_are_exact_for_any_order_of_merges(tokens, text):
     assert bpe.Encoder(ranks).encode(text) == library_encoder(ranks)(text)
 
 
+def test_the_newest_letters_and_digits_are_split_as_tiktoken_does(both):
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = (f"a{char}'s 1{char}'t" for char in known if unicodedata.category(char) == "Cn")
+    assert [text for text in texts if both[0](text) != both[1](text)] == []
+
+
 def test_very_long_matches_are_reduced_exactly(both):
     letters = "".join(random.Random(0).choices("etaoin", k=20_001))
     unspaced = prose(0, 3_000).replace(" ", "")

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import re
 import struct
 from collections.abc import Mapping
 from pathlib import Path
@@ -31,6 +32,17 @@ from tracelake.llm.rows import map_texts, with_costly_fields
 # The split pattern of GPT-2 style vocabularies: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points that became letters or digits after Unicode 16.0, by whose tables tiktoken splits.
+_RECENT_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686
+    16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2
+    1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5
+    1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
+_RECENT_CLASS = re.sub(r"\s*(\w+)", lambda code: chr(int(code[1], 16)), _RECENT_CODE_POINTS)
+# One range rules out most characters, before the long list is consulted.
+_RECENT = re.compile(f"[{_RECENT_CLASS[0]}-{_RECENT_CLASS[-1]}](?<=[{_RECENT_CLASS}])")
+
 ID_TYPE = np.dtype("<u4")
 
 _LEAF_BYTES = 6
@@ -62,7 +74,13 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """The packed ids of `text`. No token crosses from one match into the next, so these join as they are."""
-        return b"".join(map(self._packed.__getitem__, self._pattern.findall(text, concurrent=False)))
+        return b"".join(map(self._packed.__getitem__, self._matches(text)))
+
+    def _matches(self, text: str) -> list[str]:
+        """For the pattern, a code point that is never assigned stands in for each recent one."""
+        if text.isascii() or not _RECENT.search(text):
+            return self._pattern.findall(text, concurrent=False)
+        return [text[slice(*match.span())] for match in self._pattern.finditer(_RECENT.sub("\uffff", text))]
 
     def _encode_match(self, match: str) -> bytes:
         data = match.encode()
