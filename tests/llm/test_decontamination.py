@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpus import ODD_DOCS, bag, documents, edited, prose, runs
 from tracelake.llm import jobs
-from tracelake.llm.decontamination import drop_contaminated, find_contamination
+from tracelake.llm.decontamination import ItemIndex, drop_contaminated, find_contamination
 
 ITEMS = [(size, prose(size, size)) for size in (3, 5, 6, 9, 14, 19, 30, 36, 37, 64, 150, 400)]
 ODD_ITEMS = [(1000, None), (1001, ""), (1002, "?!"), (None, ITEMS[5][1]), ITEMS[5], (19, prose(9010, 40))]
@@ -51,6 +51,25 @@ def test_matches_equal_those_of_all_pairs(spark, plan):
     assert {300, 301, 9010} < {row.doc_id for row in rows if row.contaminated and row.digest == "digest"}
 
 
+@pytest.mark.parametrize("n_own_words", [2, 6, 12, 40])
+def test_items_that_share_a_prompt_match_as_in_all_pairs(n_own_words):
+    draw = random.Random(n_own_words)
+    items = [(no, f"{prose(7000, 24)} {prose(no, n_own_words)}") for no in range(200)]
+    quotes = (edited(text, *draw.sample(range(24 + n_own_words), no % 4)) for no, text in items[:80])
+    docs = [(no, f"{prose(500 + no, 60)} {quote} {prose(800 + no, 30)}") for no, quote in enumerate(quotes)]
+    index = ItemIndex({text.encode(): [no] for no, text in items}, 5, 0.8)
+    found = index.search([text.encode() for _, text in docs])
+    assert list(enumerate(map(frozenset, found))) == list(plain_matches(docs, items)) and any(found)
+
+
+def test_quoting_a_shared_prompt_makes_no_item_a_candidate():
+    prompt = prose(7000, 24)
+    index = ItemIndex({f"{prompt} {prose(no, 14)}".encode(): [no] for no in range(1_000)}, 5, 0.8)
+    texts = [f"{prose(8000, 90)} {prompt} {rest}".encode() for rest in ("and no question", prose(5, 14))]
+    candidates = index.candidates(texts)
+    assert list(candidates) == [(1, 5)] and 5 in candidates[1, 5] and len(candidates[1, 5]) < 10
+
+
 def test_clean_rows_stay_unchanged(spark):
     docs = documents(spark, [*ODD_DOCS, (1, f"{prose(1, 50)} {ITEMS[6][1]}")], "contaminated")
     assert bag(drop_contaminated(docs, benchmark(spark, ITEMS))) == bag((*doc, "contaminated") for doc in ODD_DOCS)

@@ -7,6 +7,9 @@ number of bands of its own. For each partition, documents are cut into chunks a
 A band is a single minimum. It collides if the item's least shingle is in the document and is also the least of its
 chunk, wherever that is. So the chance of a miss is bounded however the shared shingles are scattered, and however long
 the document is. Candidates are then verified on the words themselves.
+
+Items often share a prompt, and a document that quotes it would collide with them all. So an item is signed without the
+shingles that many items hold, and gets as many more bands as keep the same bound.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.llm.minhash import BandIndex, bands_needed, shared_needed, shingle_set, size_partitions
+from tracelake.llm.minhash import BandIndex, bands_needed, shared_needed, shingle_set
 from tracelake.llm.rows import map_texts, unused_name, with_fields
 from tracelake.llm.words import folded, hash_windows, spelled_out, starts_of
 from tracelake.session import stage
@@ -35,7 +38,10 @@ MISS_PROBABILITY = 1e-6
 
 # The most that the items of one index may weigh. Each weighs its text and an allowance for its band keys.
 MAX_INDEX_BYTES = 64 * 2**20
-_KEY_BYTES_PER_ITEM = 1024
+_KEY_BYTES_PER_ITEM = 2560
+
+# A shingle is common if more items than this hold it.
+MAX_ITEMS_PER_SHINGLE = 32
 
 _CHUNK_FACTOR = 4
 _MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "containment": pa.float64()}))
@@ -48,23 +54,49 @@ class _Partition(NamedTuple):
     bands: BandIndex
 
 
+def _signed_shingles(texts: Sequence[bytes], size: int, min_containment: float) -> tuple[np.ndarray, ...]:
+    """The hashes that each text is signed with, their number, and how many of them a match holds at least.
+
+    The rarest shingles are taken, and common ones only until a match must hold a third of what is taken.
+    """
+    hashes, per_text, _ = hash_windows(texts, size)
+    distinct = list(map(np.unique, np.split(hashes, np.cumsum(per_text)[:-1])))
+    hashes, n_shingles = np.concatenate(distinct), np.array(list(map(len, distinct)))
+    owner, place = spelled_out(np.zeros_like(n_shingles), n_shingles)
+    _, shingle_of, n_holders = np.unique(hashes, return_inverse=True, return_counts=True)
+    n_rare = np.bincount(owner[n_holders[shingle_of] <= MAX_ITEMS_PER_SHINGLE], minlength=len(texts))
+    may_lack = n_shingles - [shared_needed(n, min_containment) for n in n_shingles.tolist()]
+    n_signed = np.clip(n_rare, 3 * may_lack // 2 + 1, n_shingles)
+    rarest_first = hashes[np.lexsort((n_holders[shingle_of], owner))]
+    return rarest_first[place < n_signed[owner]], n_signed, n_signed - may_lack
+
+
+def _partitions(texts: Sequence[bytes], shingle_words: int, min_containment: float) -> Iterator[_Partition]:
+    """Groups of texts whose signed shingles differ less than twofold in number. A short text is a single shingle."""
+    sizes = np.array([min(shingle_words, len(text.split())) for text in texts])
+    for size in np.unique(sizes[sizes > 0]).tolist():
+        members = np.flatnonzero(sizes == size)
+        hashes, n_signed, n_shared = _signed_shingles([texts[no] for no in members], size, min_containment)
+        _, magnitudes = np.frexp(n_signed)
+        for magnitude in np.unique(magnitudes):
+            chosen = magnitudes == magnitude
+            chunk = _CHUNK_FACTOR * int(n_signed[chosen].min())
+            n_bands = bands_needed((n_shared / (chunk + n_signed))[chosen].min(), 1, MISS_PROBABILITY)
+            bands = BandIndex(hashes[np.repeat(chosen, n_signed)], n_signed[chosen], n_bands, rows=1)
+            yield _Partition(size, chunk, members[chosen].tolist(), bands)
+
+
 class ItemIndex:
     """Benchmark items, given as the ids of each folded text, ready to be searched for."""
 
     def __init__(self, items: Mapping[bytes, Sequence[int | None]], shingle_words: int, min_containment: float) -> None:
         self._texts, self._ids, self._min_containment = list(items), list(items.values()), min_containment
-        self._partitions = []
-        for size, members in size_partitions(self._texts, shingle_words):
-            texts = [self._texts[member] for member in members]
-            least = min(len(shingle_set(text, size)) for text in texts)
-            chunk = _CHUNK_FACTOR * least
-            n_bands = bands_needed(min_containment * least / (chunk + least), 1, MISS_PROBABILITY)
-            self._partitions.append(_Partition(size, chunk, members, BandIndex(texts, size, n_bands, rows=1)))
+        self._partitions = list(_partitions(self._texts, shingle_words, min_containment))
 
     def search(self, texts: list[bytes]) -> list[list[tuple[int | None, float]]]:
         """For each text, the id and the containment of every item that it contains."""
         texts, found = list(map(folded, texts)), [[] for _ in texts]
-        for (doc, size), items in self._candidates(texts).items():
+        for (doc, size), items in self.candidates(texts).items():
             present = shingle_set(texts[doc], size)
             for item in items:
                 wanted = shingle_set(self._texts[item], size)
@@ -72,8 +104,8 @@ class ItemIndex:
                     found[doc] += [(item_id, shared / len(wanted)) for item_id in self._ids[item]]
         return found
 
-    def _candidates(self, texts: list[bytes]) -> dict[tuple[int, int], set[int]]:
-        """By text and shingle length, the items that collide with some chunk."""
+    def candidates(self, texts: list[bytes]) -> dict[tuple[int, int], set[int]]:
+        """By folded text and shingle length, the items that collide with some chunk."""
         candidates = defaultdict(set)
         shingled = {size: hash_windows(texts, size) for size in {part.shingle_words for part in self._partitions}}
         for size, chunk, members, bands in self._partitions:

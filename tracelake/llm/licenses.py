@@ -58,7 +58,7 @@ class _Partition:
             shared / (2 * self._stride + len(found) - shared) for found, shared in zip(self._shingles, self._needed)
         )
         n_bands = bands_needed(least_similarity, BAND_ROWS, MISS_PROBABILITY)
-        self._bands = BandIndex(texts, shingle_words, n_bands, BAND_ROWS)
+        self._bands = BandIndex(hashes, lengths, n_bands, BAND_ROWS)
         self._alphabet = np.zeros(2**_ALPHABET_BITS, bool)
         self._alphabet[hashes >> 64 - _ALPHABET_BITS] = True
 

@@ -8,7 +8,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from tracelake.llm.words import hash_windows, shingles, spelled_out, starts_of
+from tracelake.llm.words import shingles, spelled_out, starts_of
 
 # About how many hash values are held at once.
 _TILE = 2**18
@@ -43,17 +43,16 @@ def size_partitions(texts: Sequence[bytes], shingle_words: int) -> Iterator[tupl
 
 
 class BandIndex:
-    """The band keys of some texts, to be probed with ranges of an array of shingle hashes."""
+    """The band keys of some texts, each given as its `counts` of shingle `hashes`. Ranges of hashes probe them."""
 
-    def __init__(self, texts: Sequence[bytes], shingle_words: int, bands: int, rows: int) -> None:
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray, bands: int, rows: int) -> None:
         random = np.random.default_rng(0)
         # Shingle hashes are random already, so an odd multiplier is all that a permutation needs.
         self._permutations = random.integers(2**32, size=bands * rows, dtype=np.uint32) | 1
         self._mixers = random.integers(2**64, size=(bands, rows, 1), dtype=np.uint64) | 1
-        hashes, counts, _ = hash_windows(texts, shingle_words)
         keys = np.hstack([tile for _, tile in self._band_keys(hashes, starts_of(counts), counts)]).ravel()
         order = np.argsort(keys)
-        self._n_texts, self._keys, self._owners = len(texts), keys[order], (order % len(texts)).astype(np.int32)
+        self._n_texts, self._keys, self._owners = len(counts), keys[order], (order % len(counts)).astype(np.int32)
         # Nearly all probes miss, and this table says so without a search.
         self._present = np.zeros(2**_FILTER_BITS, bool)
         self._present[keys >> 64 - _FILTER_BITS] = True
