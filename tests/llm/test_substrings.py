@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_DOCS, bag, documents, edited, prose, rank, runs, words_of
-from tracelake.llm.substrings import count_min, remove_repeated_passages
+from tracelake.llm.sharding import MAX_FAN_OUT, shards_per_address
+from tracelake.llm.substrings import SHARD_BYTES, count_min, remove_repeated_passages
 
 PASSAGE = prose(0, 55)
 DOCS = [
@@ -34,14 +35,33 @@ def plain_result(docs, window):
 
 @pytest.mark.parametrize(
     ("window", "sizes"),
-    [(13, {}), (13, {"block_bytes": 2**14, "shard_bytes": 2**14, "sketch_width_bits": 4}), (2, {})],
-    ids=["default", "saturated sketch", "short window"],
+    [
+        (13, {}),
+        (13, {"block_bytes": 2**14, "shard_bytes": 2**14, "sketch_width_bits": 4}),
+        (13, {"block_bytes": 2**13, "shard_bytes": 2**14, "sketch_width_bits": 16, "max_fan_out": 4}),
+        (2, {}),
+    ],
+    ids=["default", "saturated sketch", "relays", "short window"],
 )
 def test_the_result_equals_grouping_every_window(spark, window, sizes):
     left = remove_repeated_passages(documents(spark, DOCS, "block", "n_words", "removed"), window, **sizes)
     assert bag(left.drop("removed")) == bag(plain_result(DOCS, window))
 
 
+def test_a_row_that_is_repeated_beyond_a_block_is_cut_once(spark, capsys):
+    docs = [*DOCS, *[(None, DOCS[3][1]), (2, DOCS[9][1]), (3, None), (3, "")] * 300]
+    left = remove_repeated_passages(documents(spark, docs), block_bytes=2**16)
+    assert bag(left.drop("removed")) == bag(plain_result(docs, 13))
+    left.explain()
+    assert "partial_first(text" in capsys.readouterr().out
+
+
+def test_messages_stay_long_however_many_shards_there_are():
+    for n_shards in (1, MAX_FAN_OUT, MAX_FAN_OUT + 1, 100 * 2**40 // SHARD_BYTES):
+        span = shards_per_address(n_shards)
+        assert span <= MAX_FAN_OUT and n_shards <= span * (MAX_FAN_OUT if span == 1 else span)
+
+
 def test_removed_runs_say_where_the_words_were(spark):
     docs = documents(spark, [(1, PASSAGE), (2, f"new words {edited(PASSAGE, 20)}")])
     removed = {row.doc_id: list(map(tuple, row.removed)) for row in remove_repeated_passages(docs).collect()}
@@ -56,8 +76,9 @@ def test_the_sketch_never_underestimates_and_clears_most_single_windows():
     assert (estimates >= truth).all() and (estimates[truth == 1] > 1).mean() < 0.01
 
 
-def test_the_texts_are_shuffled_once(spark, sample_dir, capsys):
-    left = remove_repeated_passages(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+@pytest.mark.parametrize("max_fan_out", [MAX_FAN_OUT, 4], ids=["direct", "relays"])
+def test_the_texts_are_shuffled_once(spark, sample_dir, capsys, max_fan_out):
+    left = remove_repeated_passages(spark.read.parquet(f"{sample_dir}/documents.parquet"), max_fan_out=max_fan_out)
     left.collect()
     left.explain()
     assert capsys.readouterr().out.split("Initial Plan")[0].count("FileScan") == 1

@@ -2,12 +2,12 @@
 
 Most windows occur once, and a count-min sketch (Cormode and Muthukrishnan, 2005) proves that for four bytes each. The
 sketch has to grow with the corpus, so it is never in one place: it is sharded by the windows' hashes. Documents are
-dealt into blocks of bounded size, once, and blocks and shards then exchange two rounds of messages:
+dealt into blocks of bounded size, once, and each block then puts two questions to the shards:
 
-1. Each block sends its own sketch. A shard adds these up and answers which windows it estimates to be repeated.
-   Estimates are never too low, so no repeat is lost.
-2. Each block sends just those windows, as 128-bit digests of their words, with the first of its documents that holds
-   each. A shard groups them and answers which ones an earlier document holds.
+1. It sends its own sketch. A shard adds these up and answers which windows it estimates to be repeated. Estimates are
+   never too low, so no repeat is lost.
+2. It sends just those windows, as 128-bit digests of their words, with the first of its documents that holds each. A
+   shard groups them and answers which ones an earlier document holds.
 
 A block names a window once however often it holds it, so a passage that is everywhere makes no hot key.
 """
@@ -15,6 +15,7 @@ A block names a window once however often it holds it, so a passage that is ever
 from __future__ import annotations
 
 import math
+from functools import partial
 from itertools import compress
 from typing import NamedTuple
 
@@ -24,8 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
-from tracelake.llm.rows import LAST_RANK, as_bytes
+from tracelake.functions.sql import columns
+from tracelake.llm.rows import IDENTITY, as_bytes, identity
+from tracelake.llm.sharding import MAX_FAN_OUT, Merged, Question, shards_per_address
 from tracelake.llm.words import hash_windows, spelled_out, starts_of
+from tracelake.skew import lookup
 
 WINDOW_WORDS = 13
 
@@ -37,14 +41,13 @@ SHARD_BYTES = 8 * 2**20
 _ROW_MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 SKETCH_WIDTH_BITS = 23
 
-_ROUTE = {"block": pa.int64(), "shard": pa.int64()}
-_SKETCHES = pa.schema({**_ROUTE, "keys": pa.binary(), "counts": pa.binary()})
-_SUSPECTS = pa.schema({**_ROUTE, "suspected": pa.binary()})
-_CLAIMS = pa.schema({**_ROUTE, "suspected": pa.binary(), "digests": pa.binary(), "ranks": pa.binary()})
-_VERDICTS = pa.schema({**_ROUTE, "suspected": pa.binary(), "beaten": pa.binary()})
+# Even an empty text takes room in its block.
+_ROW_BYTES = "coalesce(octet_length(text), 0) + 64L"
+
+_KEYS = ["doc_id", *IDENTITY]
 _RESULT = pa.schema(
     {
-        "doc_id": pa.int64(),
+        **dict.fromkeys(_KEYS, pa.int64()),
         "text": pa.string(),
         "n_words": pa.int64(),
         "n_removed": pa.int64(),
@@ -53,40 +56,28 @@ _RESULT = pa.schema(
 )
 
 
-class _Claims(NamedTuple):
-    """A block's distinct suspected windows, by shard; and for each suspected occurrence, which of them it is."""
-
-    shards: np.ndarray
-    digests: np.ndarray
-    ranks: np.ndarray
-    occurrences: np.ndarray
-    claim_of: np.ndarray
-
-
-def _parts(shards: np.ndarray) -> dict[int, slice]:
-    """Where each shard lies in a sorted array of shards."""
-    names, starts = (values.tolist() for values in np.unique(shards, return_index=True))
-    return dict(zip(names, map(slice, starts, [*starts[1:], len(shards)])))
-
+def count_min(keys: np.ndarray, counts: np.ndarray, width_bits: int) -> np.ndarray:
+    """Add sparse sketches up into one, and estimate from it the total count of each of their keys.
 
-def _received(messages: pa.Table, column: str, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    """The arrays in one column of a shard's messages, end to end, and the places where one ends and the next begins."""
-    arrays = [np.frombuffer(packed, dtype) for packed in messages[column].to_pylist()]
-    return np.concatenate(arrays), np.cumsum(list(map(len, arrays)))[:-1]
+    A key stands for the counters that it hashes to, one in each row. The rows are held one at a time.
+    """
+    estimates = np.full(len(keys), np.iinfo(np.uint32).max, np.uint32)
+    for multiplier in _ROW_MULTIPLIERS:
+        cells, row = keys * multiplier >> 32 - width_bits, np.zeros(2**width_bits, np.uint32)
+        np.add.at(row, cells, counts.astype(np.uint32))
+        np.minimum(estimates, row[cells], out=estimates)
+    return estimates
 
 
-def _packed(flags: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    """A shard's answers: for each message one bit per entry."""
-    return pa.array([np.packbits(part).tobytes() for part in np.split(flags, cuts)], pa.binary())
+def _merge_counts(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray | None = None) -> Merged:
+    """A sketch in sparse form, as it is nearly empty. Counts beyond two would tell nothing more."""
+    slots, slot_of = np.unique(shards.astype(np.uint64) << 32 | keys, return_inverse=True)
+    totals = np.minimum(np.bincount(slot_of, counts), 2).astype(np.uint8)
+    return Merged(slots >> 32, (slots.astype(np.uint32), totals), slot_of, totals[slot_of] > 1)
 
 
-def _unpacked(answers: pa.Table, column: str, shards: np.ndarray) -> np.ndarray:
-    """The answers to a block as one flag per entry that it sent to `shards`. No answer means no."""
-    flags, parts = np.zeros(len(shards), bool), _parts(shards)
-    for shard, bits in zip(answers["shard"].to_pylist(), answers[column].to_pylist()):
-        part = parts[shard]
-        flags[part] = np.unpackbits(np.frombuffer(bits, np.uint8), count=part.stop - part.start)
-    return flags
+def _are_repeated(width_bits: int, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return count_min(keys, counts, width_bits) > 1
 
 
 def _group(ranks: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,90 +90,68 @@ def _group(ranks: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return order[opens], group_of
 
 
-def count_min(keys: np.ndarray, counts: np.ndarray, width_bits: int) -> np.ndarray:
-    """Add sparse sketches up into one, and estimate from it the total count of each of their keys.
+def _merge_claims(shards: np.ndarray, high: np.ndarray, low: np.ndarray, ranks: np.ndarray) -> Merged:
+    """The earliest claim to each window, which the two halves of its digest name."""
+    firsts, claim_of = _group(ranks, shards, high, low)
+    return Merged(shards[firsts], (high[firsts], low[firsts], ranks[firsts]), claim_of, ranks > ranks[firsts][claim_of])
 
-    A key stands for the counters that it hashes to, one in each row. The rows are held one at a time.
-    """
-    estimates = np.full(len(keys), np.iinfo(np.uint32).max, np.uint32)
-    for multiplier in _ROW_MULTIPLIERS:
-        cells, row = keys * multiplier >> 32 - width_bits, np.zeros(2**width_bits, np.uint32)
-        np.add.at(row, cells, counts.astype(np.uint32))
-        np.minimum(estimates, row[cells], out=estimates)
-    return estimates
 
+def _are_beaten(high: np.ndarray, low: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    winners, group_of = _group(ranks, high, low)
+    return ranks > ranks[winners][group_of]
 
-def _suspect(sketches: pa.Table, width_bits: int) -> pa.Table:
-    """A shard's first answer: the keys whose estimate is two or more."""
-    (keys, cuts), (counts, _) = _received(sketches, "keys", np.uint32), _received(sketches, "counts", np.uint8)
-    suspected = _packed(count_min(keys, counts, width_bits) > 1, cuts)
-    return sketches.append_column("suspected", suspected).select(_SUSPECTS.names)
 
+class _Search(NamedTuple):
+    """What all blocks share: the length of a window, the number of shards, and the two questions."""
 
-def _decide(claims: pa.Table) -> pa.Table:
-    """A shard's second answer: the claims that an earlier document of another block beats."""
-    (digests, _), (ranks, cuts) = _received(claims, "digests", np.uint64), _received(claims, "ranks", np.int64)
-    winners, group_of = _group(ranks, *digests.reshape(-1, 2).T)
-    return claims.append_column("beaten", _packed(ranks > ranks[winners][group_of], cuts)).select(_VERDICTS.names)
+    window: int
+    n_shards: int
+    repeated: Question
+    beaten: Question
 
 
 class _Block:
-    """The windows of one block. Each round builds this anew, and no message depends on the order of the documents."""
+    """The windows of one block. Each pass builds this anew, and no message depends on the order of the documents."""
 
-    def __init__(self, docs: pa.Table, window: int, n_shards: int) -> None:
-        self._no, self._ids, self._texts = docs["block"][0].as_py(), docs["doc_id"], as_bytes(docs["text"])
-        self._window = window
-        hashes, per_text, self._n_words = hash_windows(self._texts, window)
+    def __init__(self, docs: pa.Table, search: _Search) -> None:
+        self._no, self._keys, self._texts = docs["block"][0].as_py(), docs.select(_KEYS), as_bytes(docs["text"])
+        self._window, n_shards, self._repeated, self._beaten = search
+        hashes, per_text, self._n_words = hash_windows(self._texts, self._window)
         doc_of, self._first_word = spelled_out(starts_of(self._n_words), per_text)
-        self._ranks = self._ids.fill_null(LAST_RANK).to_numpy()[doc_of]
+        self._ranks = docs["doc_rank"].to_numpy()[doc_of]
         # One half of a hash picks the shard, and the other is the window's key in it.
-        slots = (hashes >> 32) % n_shards << 32 | hashes & 0xFFFFFFFF
-        slots, self._slot_of, self._counts = np.unique(slots, return_inverse=True, return_counts=True)
-        self._shards, self._keys = slots >> 32, slots.astype(np.uint32)
+        self._sketch = _merge_counts((hashes >> 32) % n_shards, hashes.astype(np.uint32))
 
     def sketch(self) -> pa.Table:
-        """The block's sketch, in sparse form as it is nearly empty. Counts beyond two would tell nothing more."""
-        counts = np.minimum(self._counts, 2).astype(np.uint8)
-        contents = {no: (self._keys[part], counts[part]) for no, part in _parts(self._shards).items()}
-        return self._send(_SKETCHES, contents)
+        """The block's sketch."""
+        return self._repeated.send(self._no, self._sketch)
 
     def claim(self, answers: pa.Table) -> pa.Table:
         """The suspected windows. The suspicions go along, to come back with the verdicts."""
-        suspected = _unpacked(answers, "suspected", self._shards)
-        claims, sketched = self._claims(suspected), _parts(self._shards)
-        contents = {
-            no: (np.packbits(suspected[sketched[no]]), claims.digests[part], claims.ranks[part])
-            for no, part in _parts(claims.shards).items()
-        }
-        return self._send(_CLAIMS, contents)
+        suspected = self._repeated.unpack(answers, "flags", self._sketch.shards)
+        _, claims = self._claims(suspected)
+        return self._beaten.send(self._no, claims, self._beaten.pack(suspected, self._sketch.shards))
 
     def cut(self, verdicts: pa.Table) -> pa.Table:
         """The documents without the windows that lost, to another block or to a document of this one."""
-        claims = self._claims(_unpacked(verdicts, "suspected", self._shards))
-        lost = _unpacked(verdicts, "beaten", claims.shards)[claims.claim_of]
-        lost |= self._ranks[claims.occurrences] > claims.ranks[claims.claim_of]
-        kept, first_words = np.ones(self._n_words.sum(), bool), self._first_word[claims.occurrences[lost]]
+        first_words, claims = self._claims(self._beaten.unpack(verdicts, "note", self._sketch.shards))
+        kept, lost = np.ones(self._n_words.sum(), bool), first_words[self._beaten.outcome(verdicts, claims)]
         for offset in range(self._window):
-            kept[first_words + offset] = False
+            kept[lost + offset] = False
         flags = np.split(kept, np.cumsum(self._n_words)[:-1])
-        texts, n_removed, spans = zip(*map(_without, self._texts, flags))
-        return pa.table([self._ids, list(texts), self._n_words, list(n_removed), list(spans)], schema=_RESULT)
+        texts, n_removed, spans = map(list, zip(*map(_without, self._texts, flags)))
+        return pa.table([*self._keys.columns, texts, self._n_words, n_removed, spans], schema=_RESULT)
 
-    def _claims(self, suspected: np.ndarray) -> _Claims:
-        occurrences = np.flatnonzero(suspected[self._slot_of])
+    def _claims(self, suspected: np.ndarray) -> tuple[np.ndarray, Merged]:
+        """The first word of each suspected window, and the claims to them."""
+        occurrences = np.flatnonzero(suspected[self._sketch.entry_of])
         spaced = b"".join(b" ".join([*text.split(), b""]) for text in self._texts)
         word_starts = np.append(0, np.flatnonzero(np.frombuffer(spaced, np.uint8) == ord(" ")) + 1)
         first_words = self._first_word[occurrences]
         spans = map(slice, word_starts[first_words].tolist(), word_starts[first_words + self._window].tolist())
-        packed = np.fromiter(map(xxh3_128_digest, map(spaced.__getitem__, spans)), "S16")
-        digests = packed.view(np.uint64).reshape(-1, 2)
-        shards, ranks = self._shards[self._slot_of[occurrences]], self._ranks[occurrences]
-        firsts, claim_of = _group(ranks, shards, *digests.T)
-        return _Claims(shards[firsts], digests[firsts], ranks[firsts], occurrences, claim_of)
-
-    def _send(self, schema: pa.Schema, contents: dict[int, tuple[np.ndarray, ...]]) -> pa.Table:
-        rows = ((self._no, shard, *(array.tobytes() for array in arrays)) for shard, arrays in contents.items())
-        return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+        digests = np.fromiter(map(xxh3_128_digest, map(spaced.__getitem__, spans)), "S16")
+        shards, ranks = self._sketch.shards[self._sketch.entry_of[occurrences]], self._ranks[occurrences]
+        return first_words, _merge_claims(shards, *digests.view(np.uint64).reshape(-1, 2).T, ranks)
 
 
 def _without(text: bytes, kept: np.ndarray) -> tuple[str, int, list[tuple[int, int]]]:
@@ -193,6 +162,20 @@ def _without(text: bytes, kept: np.ndarray) -> tuple[str, int, list[tuple[int, i
     return b" ".join(words).decode(errors="replace"), sum(length for _, length in spans), spans
 
 
+def _cut_in_blocks(docs: DataFrame, n_blocks: int, search: _Search) -> DataFrame:
+    """All three passes read the same shuffle of the texts."""
+    blocks = docs.selectExpr(f"pmod(xxhash64({', '.join(IDENTITY)}), {n_blocks}) AS block", "*").groupBy("block")
+    sketches = blocks.applyInArrow(
+        lambda rows: _Block(rows, search).sketch(), from_arrow_schema(search.repeated.schema)
+    )
+    claims = blocks.cogroup(search.repeated.ask(sketches).groupBy("sender")).applyInArrow(
+        lambda rows, answers: _Block(rows, search).claim(answers), from_arrow_schema(search.beaten.schema)
+    )
+    return blocks.cogroup(search.beaten.ask(claims).groupBy("sender")).applyInArrow(
+        lambda rows, answers: _Block(rows, search).cut(answers), from_arrow_schema(_RESULT)
+    )
+
+
 def remove_repeated_passages(
     docs: DataFrame,
     window: int = WINDOW_WORDS,
@@ -200,6 +183,7 @@ def remove_repeated_passages(
     block_bytes: int = BLOCK_BYTES,
     shard_bytes: int = SHARD_BYTES,
     sketch_width_bits: int = SKETCH_WIDTH_BITS,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """Per row: `doc_id`, the `text` left with one space between words, `n_words`, `n_removed` and the `removed` runs.
 
@@ -207,22 +191,19 @@ def remove_repeated_passages(
     on the input, and repeats within one document or between rows of one id cut nothing. A null id is larger than all
     others. A null text is left as an empty one. The keyword parameters change the cost, never the result.
     """
-    docs = docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "CAST(text AS string) AS text")
-    # Even an empty text takes room in its block.
-    size = docs.selectExpr("sum(coalesce(octet_length(text), 0) + 64L)").first()[0] or 0
+    docs = docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "CAST(text AS string) AS text").select("*", *identity())
+    weighed = docs.groupBy(*IDENTITY).agg(*columns(size=f"max({_ROW_BYTES})", n="count(*)"))
+    size, most_repeated = (value or 0 for value in weighed.selectExpr("sum(size * n)", "max(size * (n - 1))").first())
     cores = docs.sparkSession.sparkContext.defaultParallelism
     n_blocks, n_shards = (max(2 * cores, math.ceil(size / limit)) for limit in (block_bytes, shard_bytes))
 
-    # All three passes read the same shuffle of the texts.
-    blocks = docs.selectExpr(f"pmod(xxhash64(doc_id, text), {n_blocks}) AS block", "*").groupBy("block")
-    sketches = blocks.applyInArrow(lambda rows: _Block(rows, window, n_shards).sketch(), from_arrow_schema(_SKETCHES))
-    suspects = sketches.groupBy("shard").applyInArrow(
-        lambda received: _suspect(received, sketch_width_bits), from_arrow_schema(_SUSPECTS)
-    )
-    claims = blocks.cogroup(suspects.groupBy("block")).applyInArrow(
-        lambda rows, answers: _Block(rows, window, n_shards).claim(answers), from_arrow_schema(_CLAIMS)
-    )
-    verdicts = claims.groupBy("shard").applyInArrow(_decide, from_arrow_schema(_VERDICTS))
-    return blocks.cogroup(verdicts.groupBy("block")).applyInArrow(
-        lambda rows, answers: _Block(rows, window, n_shards).cut(answers), from_arrow_schema(_RESULT)
-    )
+    span, are_repeated = shards_per_address(n_shards, max_fan_out), partial(_are_repeated, sketch_width_bits)
+    repeated = Question({"keys": np.uint32, "counts": np.uint8}, _merge_counts, are_repeated, span)
+    beaten = Question({"high": np.uint64, "low": np.uint64, "ranks": np.int64}, _merge_claims, _are_beaten, span)
+    search = _Search(window, n_shards, repeated, beaten)
+    if most_repeated <= block_bytes:
+        return _cut_in_blocks(docs, n_blocks, search).drop(*IDENTITY)
+
+    # Equal rows share a block. Where they would overfill it, one stands for all, and the others get its result.
+    left = _cut_in_blocks(docs.dropDuplicates(IDENTITY), n_blocks, search).drop("doc_id")
+    return lookup(docs.select(*_KEYS), left, IDENTITY).drop(*IDENTITY)
