@@ -70,6 +70,15 @@ def test_one_hot_url_is_spread_over_the_ranges(spark):
     assert set(bag(judged)) == {(no, "block") for no in range(8)} and max(bag(judged).values()) < 160
 
 
+@pytest.mark.parametrize(("bare_hosts", "n_blocked"), [(False, 1), (True, 4)])
+def test_only_bare_hosts_see_through_users_ports_and_final_dots(spark, bare_hosts, n_blocked):
+    # The user names and the password are made up.
+    hosts = ["a.b", "a.b:80", "www.a.b.", "user:p@ss@a.b.:8080", "a.b@c.d", "a.b:80@c.d", "a.b.c"]
+    rows = pages(spark, ((no, f"http://{host}/") for no, host in enumerate(hosts)))
+    judged = judge_urls(rows, rule_table(spark, [("block", "a.b/")]), bare_hosts=bare_hosts)
+    assert {row.host for row in judged.collect() if row.verdict == "block"} == set(hosts[:n_blocked])
+
+
 def test_either_table_may_be_empty(spark):
     assert judge_urls(pages(spark, []), rule_table(spark, [])).collect() == []
     unruled = judge_urls(pages(spark, [(1, "http://a/")]), rule_table(spark, []), default="block")

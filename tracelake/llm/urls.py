@@ -22,6 +22,7 @@ from tracelake.llm.rows import unused_name, with_fields
 ALLOW, BLOCK = "allow", "block"
 
 _PARTS = literal("://([^/?#]*)([^?#]*)")
+_HOST_TRIMMINGS = literal(r"(?s)\A.*@|\.?(?::[0-9]*+)?\z")
 _SAMPLE_PER_RANGE = 20
 _MAX_BOUND_LENGTH = 256
 
@@ -100,7 +101,7 @@ def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield urls
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, bare_hosts: bool = False) -> DataFrame:
     """Add to rows with `page_id` and `url` their `host` and `path`, the `rule` that decides and the `verdict`.
 
     `rules` has `host`, `path` and `verdict`. A rule fits its host and all subdomains where the URL's path begins with
@@ -109,6 +110,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     The host follows the first `://`, with A-Z lowered. A null URL or one without `://` has an empty host and path. A
     rule's null path is empty; a rule without a host, or with a verdict other than allow and block, is ignored. Every
     row gives one row, so ids may be null or repeated.
+
+    Hosts are compared as written. With `bare_hosts`, a user name, a port and a final dot are left out of the
+    comparison, so that `user@example.net.:8080` cannot slip past a rule for `example.net`.
     """
     host, path = (f"regexp_extract(coalesce(url, ''), {_PARTS}, {group})" for group in (1, 2))
     parts = columns(host=_lowered(host), path=path, salt="xxhash64(page_id, url)", is_url="true")
@@ -118,7 +122,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         .selectExpr(*named(host=_lowered("host"), path="coalesce(path, '')", is_url="false"), "verdict")
         .withColumn("rule", F.concat("host", "path"))
     )
-    entries = urls.unionByName(intervals, allowMissingColumns=True).withColumn("key", F.expr(_key("host")))
+    key = _key(f"regexp_replace(host, {_HOST_TRIMMINGS}, '')" if bare_hosts else "host")
+    entries = urls.unionByName(intervals, allowMissingColumns=True).withColumn("key", F.expr(key))
 
     n_ranges = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = entries.withColumn("range", F.explode(_ranges(_range_bounds(entries, n_ranges))))
