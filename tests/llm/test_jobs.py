@@ -30,7 +30,7 @@ def write_tables(spark, folder, docs, *clashing):
     return str(folder)
 
 
-@pytest.mark.parametrize("job", [jobs.substring_dedup, jobs.url_filter])
+@pytest.mark.parametrize("job", [jobs.substring_dedup, jobs.url_filter, jobs.phrase_collocations])
 def test_a_job_matches_its_sql(spark, sample_dir, job):
     with duckdb.connect() as connection:
         for name in ("documents", "pages"):

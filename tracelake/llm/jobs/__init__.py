@@ -12,12 +12,27 @@ from importlib import resources
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracelake import session
 from tracelake.functions.sql import named
-from tracelake.llm import bpe, decontamination, html, licenses, lines, quality, simhash, substrings, token_counts, urls
+from tracelake.llm import (
+    alignment,
+    bpe,
+    collocations,
+    decontamination,
+    html,
+    licenses,
+    lines,
+    quality,
+    simhash,
+    substrings,
+    token_counts,
+    urls,
+)
 
 BPE_RANKS_FILE = "byte_bpe_50k.tiktoken"
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECES_FILE = "piece_bpe_32k.model"
 
 URL_RULES = (
@@ -133,3 +148,17 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without recurring lines, with its number of lines and how many went."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return lines.drop_recurring_lines(docs)
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's tokens under two vocabularies line up, how usual its links are, and a digest of its groups."""
+    pair = alignment.TokenizerPair(*(tokenizer_file(name, tokenizer_dir) for name in (BYTE_LEVEL_FILE, PIECES_FILE)))
+    aligned = alignment.align(read_table(spark, data_dir, "documents").select("doc_id", "text"), pair)
+    digested = aligned.withColumn("groups_sha256", F.expr("IF(n_groups = 0, '', sha2(groups, 256))"))
+    scored = alignment.score_links(digested.drop("text", "groups"), pair)
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's strongest collocations of two to four words, ranked, with the counts behind their scores."""
+    return collocations.mine_collocations(read_table(spark, data_dir, "documents"))
