@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests import rough_data
+from tests.scenarios import Scenario
 from tracelake.schema import TABLES
 from tracelake.session import prepare
 from tracelake.skew import MAX_GROUP_ROWS_SETTING
@@ -104,3 +105,20 @@ def side_by_side(request: pytest.FixtureRequest, spark: SparkSession) -> Iterato
     with ThreadPoolExecutor(8) as pool:
         yield outcome
         pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def play_scenarios(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Iterator[Callable]:
+    """Plays all selected scenarios of a file at once. A test passes its own `request`, and gets its own outcome."""
+    started: dict[str, Future] = {}
+
+    def outcome(test: pytest.FixtureRequest) -> None:
+        for case in test.session.items:
+            if case.module is test.module and hasattr(case.function, "story") and case.nodeid not in started:
+                given = Scenario.within(tmp_path_factory.mktemp("scenario"), spark)
+                started[case.nodeid] = pool.submit(case.function.story, given)
+        started[test.node.nodeid].result()
+
+    with ThreadPoolExecutor(8) as pool:
+        yield outcome
+        pool.shutdown(cancel_futures=True)

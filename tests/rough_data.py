@@ -12,6 +12,7 @@ import random
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -312,6 +313,14 @@ def cut(rows: list[dict], n_parts: int, seed: int = 1) -> list[list[dict]]:
     return [shuffled[no::n_parts] for no in range(n_parts)]
 
 
+def in_order(events: list[dict], n_parts: int) -> list[list[dict]]:
+    """The events in their order of arrival, cut into parts. Each cut falls between a record and its redelivery."""
+    ordered = sorted(events, key=lambda row: (row["received_at"], row["record_id"]))
+    copies = [no for no in range(1, len(ordered)) if ordered[no] == ordered[no - 1]]
+    cuts = [0, *(copies[len(copies) * no // n_parts] for no in range(1, n_parts)), len(ordered)]
+    return [ordered[start:end] for start, end in pairwise(cuts)]
+
+
 def event(span_id: str, kind: str, event_id: int = 1, *, after_us: int = 0, **others: object) -> dict:
     """A hand-written event of trace "t", received `after_us` microseconds into the first day."""
     usual = {"trace_id": "t", "timestamp_us": 1, "received_at": FIRST_DAY + timedelta(microseconds=after_us)}

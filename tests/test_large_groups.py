@@ -23,6 +23,8 @@ JOBS = [
     streams.start_stop_log_join,
     streams.span_log_stream,
     streams.trace_update_feed,
+    streams.trace_tree_stream,
+    spans.call_retries,
     spans.nonmonotonic_events,
     spans.span_self_time,
     services.service_blast_radius,

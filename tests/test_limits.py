@@ -4,14 +4,17 @@ import json
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.rough_data import FIRST_DAY, add_file, as_arrow, event, written
+from tests.scenarios import row, scenario
 from tracelake.operators import attributes, call_trees, metadata, snapshots, uploads
 from tracelake.operators.events import current_entries
-from tracelake.plans import services
+from tracelake.plans import services, streams, traces
 from tracelake.sources.http_bodies import BULK_ENDPOINT
-from tracelake.sources.json_values import MAX_DEPTH
+from tracelake.sources.json_values import MAX_DEPTH, dump, load
 from tracelake.sources.store import Outputs
+from tracelake.streaming.state import as_json, from_json
 
 
 def nested(depth):
@@ -25,6 +28,8 @@ WELL_FORMED = {
     "long number": "9" * 5_000,
 }
 EXTRAS = WELL_FORMED | {"too deep": nested(2 * MAX_DEPTH), "cut": nested(1_100)[:-1]}
+# Faults that lie below the depth to which a VARIANT is built.
+BROKEN_DEEP_DOWN = ["{'a':1}", "1,", "NaN", '"\\x"', "}{", '"\n"']
 
 
 def with_extra(members, extra):
@@ -61,6 +66,59 @@ def test_a_snapshot_keeps_attributes_that_stand_beside_deep_metadata(spark):
     assert snapshots.attributes(spark.createDataFrame(rows)).first().user_id == "7"
 
 
+def test_a_fault_deep_down_makes_metadata_malformed_and_an_endless_name_too_large(events):
+    texts = [f'{{"a":{"[" * 1_100}{fault}{"]" * 1_100}}}' for fault in BROKEN_DEEP_DOWN] + [json.dumps({"n" * 60_000: 1})]
+    problems = metadata.audit(events(*(event("a", "START", metadata_json=text) for text in texts))).orderBy("record_id")
+    assert [found.problem for found in problems.collect()] == ["not_json"] * len(BROKEN_DEEP_DOWN) + ["too_large"]
+
+
+def test_the_key_profile_counts_metadata_that_is_too_deep_under_that_reason(events):
+    profile = metadata.key_profile(events(event("a", "START", metadata_json=with_extra({"a": 1}, EXTRAS["too deep"]))))
+    assert profile.select("key_path", "value_type", "n_records").collect() == [("", "too_deep", 1)]
+
+
+@scenario
+def test_a_device_of_any_depth_reaches_the_summaries_of_both_origins_whole(given):
+    leaf = r'{"leaf":["]\"\\",1.10,7,null,{}]}'
+    devices = {str(depth): '{"part":[' * (depth // 2) + leaf + "]}" * (depth // 2) for depth in (2, 120, 1_100, 20_000)}
+
+    def snapshot(no, trace_id, device):
+        tree = '{"rootNode":{"children":[{"spanId":"a","events":[{"metadata":{"device":' + device + "}}]}]}}"
+        return {"snapshot_id": no, "received_at": FIRST_DAY, "trace_id": trace_id, "tree_json": tree}
+
+    sent = enumerate((devices | {"too deep": EXTRAS["too deep"]}).items())
+    given.feed([snapshot(no, *described) for no, described in sent], table="trace_snapshots")
+    events = [
+        row(0, "a", kind, no, trace_id=case, metadata_json=f'{{"trace.signal":"{kind}_TRACE","device":{said}}}')
+        for case, device in devices.items()
+        for no, (kind, said) in enumerate({"START": device, "END": "null"}.items())
+    ]
+    feed = given.run(streams.summary_feed_stream, events).select("trace_id", "origin", "summary_json").collect()
+    whole = {(case, origin) for case, origin, text in feed if dump(load(text)["deviceInfo"]) == devices[case]}
+    assert whole == {(case, origin) for case in devices for origin in ("complete", "incomplete")}
+    assert given.stored("snapshot_quarantine", "trace_id", "reason") == [("too deep", "too_deep")]
+
+
+def test_a_text_of_any_length_survives_the_way_through_a_processors_state(spark):
+    back = from_json(as_json("named_struct('text', repeat('x', 21000000 + int(id)))"), "text string")
+    assert spark.range(1).select(F.length(back["text"])).first()[0] == 21_000_000
+
+
+@pytest.mark.parametrize("job", [traces.trace_summary, traces.trace_bounds], ids=lambda job: job.__name__)
+def test_reading_metadata_takes_no_python_step(spark, rough_dir, job):
+    plan = job(spark, rough_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" in plan and "Python" not in plan and "Arrow" not in plan
+
+
+def test_a_posted_number_with_an_exponent_keeps_every_digit(spark):
+    members = {"exact": '"timestamp":9007199254740993e0', "fraction": '"timestamp":9007199254740993e-1', "text": '"service_name":1234567890123456e0'}
+    bodies = (f'{{"span_data":[{{"span_id":"{case}","start_event":{{"event_id":1e3}},{member}}}]}}' for case, member in members.items())
+    usual = {"received_at": FIRST_DAY, "endpoint": BULK_ENDPOINT}
+    posts = as_arrow("http_uploads", [usual | {"request_id": no, "body_text": body} for no, body in enumerate(bodies)])
+    accepted = uploads.http_posts(spark.createDataFrame(posts)).events.select("span_id", "event_id", "timestamp_us")
+    assert accepted.collect() == [("exact", 1000, 2**53 + 1)]
+
+
 def test_a_sum_beyond_a_bigint_stays_exact_until_the_last_step_refuses_it(spark, events, tmp_path):
     times = {"START": 1, "END": 2**62 + 1}
     rows = [event(span, kind, at, timestamp_us=at, service_name="web") for span in "abc" for kind, at in times.items()]

@@ -1,11 +1,10 @@
 """Streams give the same final result when their input comes shuffled, in pieces, with stops and crashes between."""
 
-from pathlib import Path
-
 import pytest
 
 from tests import rough_data
 from tests.compare import assert_same_rows, run_sql
+from tests.scenarios import crash_before_commit
 from tracelake.plans import storage, streams
 from tracelake.plans.definitions import defining_sql
 from tracelake.sources import store
@@ -32,14 +31,6 @@ STREAMS = [
 ]
 
 
-def crash_before_commit(out_dir: Path) -> None:
-    """Leave the checkpoints as if the last batch had written its output but the process had died right after."""
-    for commits in out_dir.glob("*state/commits"):
-        last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
-        for file in (last, commits / f".{last.name}.crc"):
-            file.unlink(missing_ok=True)
-
-
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 def test_resumed_stream_matches_its_sql(job, spark, rough_tables, tmp_path_factory, side_by_side, request):
     def check(job):

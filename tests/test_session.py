@@ -43,7 +43,7 @@ def test_scratch_space_removes_only_what_was_made_inside_it(spark):
         }
 
     earlier, before = session.stage(spark.range(3)), folders()
-    with session.scratch_space(spark):
+    with session.scratch_space():
         session.together(spark, lambda: session.stage(spark.range(3)), lambda: session.checkpoint(spark.range(3)))
         assert len(folders() - before) == 2
     assert folders() == before and earlier.count() == 3

@@ -1,4 +1,4 @@
-"""What streams do between batches: stopping, rebuilding, notifying once and closing sessions."""
+"""What streams do between batches: stopping, notifying once and closing sessions."""
 
 import json
 import threading
@@ -10,26 +10,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import rough_data
-from tests.compare import ask, assert_same_rows, run_sql
-from tests.rough_data import UNDECODABLE, WITHOUT_EVENT, add_file, event
+from tests.rough_data import add_file, event
 from tracelake.functions.times import MINUTE
 from tracelake.operators.timelines import on_client_clock
-from tracelake.plans import storage, streams, trees
-from tracelake.plans.definitions import defining_sql
+from tracelake.plans import storage, streams
 from tracelake.schema import EVENT
 from tracelake.sources.store import Outputs
-from tracelake.sources.tables import stream_events, stream_table
-from tracelake.streaming import aggregates, relays, views
+from tracelake.sources.tables import stream_events
+from tracelake.streaming import relays, views
 from tracelake.streaming.job import Live
-from tracelake.streaming.topology import Topology
 
 START = rough_data.micros(rough_data.FIRST_DAY)
-OUTPUT_SIZES = """
-    SELECT count(*) AS debug_json, count(*) FILTER (is_bound) AS start_stop, count(*) FILTER (NOT is_bound) AS log,
-        count(*) FILTER (regexp_matches(metadata_json, '\\S')) AS metadata, (SELECT count(*) FROM spans) AS lifecycle,
-        (SELECT count(*) FROM reporting) AS span_logs, (SELECT count(*) FROM bounds) AS tree,
-        (SELECT count(end_time - start_time) FROM bounds) AS summary
-    FROM records"""
 
 
 @pytest.fixture
@@ -37,31 +28,6 @@ def folders(spark, tmp_path):
     return str(tmp_path / "in"), str(tmp_path / "out")
 
 
-def test_the_topology_resumes_and_rebuilds_from_wiped_state(spark, folders, rough_dir, rough_tables, tmp_path):
-    expected = ask(rough_dir, OUTPUT_SIZES)[0] | {"quarantine": len(UNDECODABLE + WITHOUT_EVENT)}
-    for piece in rough_data.cut(rough_tables["topic_records"], 2):
-        add_file(folders[0], "topic_records", piece)
-        sizes = streams.topology_run(spark, *folders)
-    assert dict(sizes.collect()) == expected
-
-    topology = Topology(Outputs(spark, folders[1]))
-    twins = {
-        streams.span_log_stream: topology.event_lists(),
-        streams.trace_tree_stream: topology.assembled.tree.read().where("depth IS NOT NULL"),
-        streams.trace_summary_stream: topology.summary.read(),
-    }
-    for twin, stored in twins.items():
-        rows = run_sql(rough_dir, defining_sql(twin))
-        assert_same_rows(stored.select(rows.column_names).toArrow(), rows)
-    assert_same_rows(topology.documents.read().toArrow(), trees.trace_document_export(spark, rough_dir).toArrow())
-
-    published = []
-    rebuilt = Topology(topology.outputs, lambda messages: published.extend(messages.collect()))
-    sizes = rebuilt.job(stream_table(spark, folders[0], "topic_records"), state_dir=str(tmp_path / "wiped")).run()
-    assert dict(sizes.collect()) == expected
-    assert len({json.loads(message.summary_json)["traceId"] for message in published}) == expected["summary"]
-
-
 def test_a_live_stream_takes_up_new_files_and_stops_on_request(spark, folders):
     live, outbox = Live("100 milliseconds", threading.Event()), Outputs(spark, folders[1]).keyed("outbox", EVENT)
 
@@ -112,16 +78,6 @@ def test_a_windows_logs_are_stored_in_order_however_sparse_their_ids(splitting,
     assert len(files) > 1 and len(stored) == 5 * len(ids) and stored == sorted(stored)
 
 
-def test_log_windows_with_a_retention_drop_what_comes_after_it(spark, folders):
-    for minutes in ([0, 60], [1, 60]):
-        add_file(
-            folders[0], "span_events", [event("a", "LOG", at, record_id=at, after_us=at * MINUTE) for at in minutes]
-        )
-        job = aggregates.windowed_logs(stream_events(spark, folders[0]), Outputs(spark, folders[1]), "10 minutes")
-        windows = job.run().collect()
-    assert sorted((row.first_event_id, row.n_logs) for row in windows) == [(0, 1)] * 5 + [(60, 1)] * 5
-
-
 def test_sessions_can_follow_the_clients_clock(spark, folders):
     late_end = event("a", "END", 2, after_us=60 * MINUTE, timestamp_us=9)
     add_file(folders[0], "span_events", rough_data.written(event("a", "START", timestamp_us=7), late_end))

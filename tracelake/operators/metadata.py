@@ -89,8 +89,9 @@ _VALUE_TYPES = {str: "string", int: "number", Fraction: "number", bool: "boolean
 
 def _leaves(text: str) -> list[tuple[str, str, bool]]:
     """The distinct (path, type) leaves of a JSON object, and whether each occurs below the top level."""
-    found: dict[tuple[str, str], bool] = {}
-    waiting = [("", load_object(text) or {})]
+    document, reason = load_object(text)
+    found = {("", reason): False} if reason == "too_deep" else {}
+    waiting = [("", document or {})]
     while waiting:
         prefix, members = waiting.pop()
         for name, value in members.items():
@@ -108,7 +109,10 @@ def _list_leaves(texts: pa.Array) -> pa.Array:
 
 
 def key_profile(events: DataFrame) -> DataFrame:
-    """Per key path and JSON type, at any depth: records, nested uses, traces and the first sighting."""
+    """Per key path and JSON type, at any depth: records, nested uses, traces and the first sighting.
+
+    Metadata that is nested too deep to be read is counted under the empty path, with the type `too_deep`.
+    """
     list_leaves = F.arrow_udf(_list_leaves, from_arrow_type(_LEAVES))
     records = _described(events, "trace_id", "received_at")
     leaves = records.select("trace_id", "received_at", F.inline(list_leaves("metadata_json")))

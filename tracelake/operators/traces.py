@@ -5,10 +5,9 @@ from __future__ import annotations
 import string
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tracelake.functions.events import IS_LOG
-from tracelake.functions.facts import Fact, aggregates, count, first, read_pieces, values
+from tracelake.functions.facts import Fact, aggregates, count, first, values
 from tracelake.functions.metadata import read_keys, signal_key, with_metadata, with_signal
 from tracelake.functions.sql import columns, literal, named, when
 from tracelake.functions.text import or_empty
@@ -157,13 +156,6 @@ def summarise(events: DataFrame) -> DataFrame:
     return with_verdicts(tree_nodes.groupBy("trace_id").agg(*values(SUMMARY_FACTS)))
 
 
-def summaries_of_pieces(totals: DataFrame) -> DataFrame:
-    """The same from one row per trace with the pieces of its reporting spans, and its `n_placeholders`."""
-    folded = totals.selectExpr("trace_id", *read_pieces(SUMMARY_FACTS), "n_placeholders")
-    counted = folded.withColumn("n_anomaly", F.expr("n_anomaly + coalesce(n_placeholders, 0)"))
-    return with_verdicts(counted.drop("n_placeholders"))
-
-
 def search(events: DataFrame, service: str, min_duration_us: int, word: str) -> DataFrame:
     """Traces that spent at least a given time in one span of a service and logged a word, in any ASCII case."""
 

@@ -31,7 +31,12 @@ def with_terms(query: str) -> str:
     return f"{terms}SELECT * FROM (\n{query}\n)"
 
 
+def stated_sql(area: str, name: str) -> str | None:
+    """The statement of that name beside the jobs of a package, if there is one."""
+    definition = resources.files(area) / f"{name}.sql"
+    return with_terms(definition.read_text(encoding="utf-8")) if definition.is_file() else None
+
+
 def defining_sql(job: Job) -> str | None:
     """The statement that gives a job's result; None if SQL cannot state it."""
-    definition = resources.files(job.__module__) / f"{job.__name__}.sql"
-    return with_terms(definition.read_text(encoding="utf-8")) if definition.is_file() else None
+    return stated_sql(job.__module__, job.__name__)

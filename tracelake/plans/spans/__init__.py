@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracelake.operators import call_trees, logs, protocol, spans, traces
+from tracelake.operators import call_trees, logs, protocol, retries, spans, traces
 from tracelake.plans import job
 from tracelake.sources.tables import read_events
 
@@ -43,3 +43,9 @@ def span_self_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group log messages into patterns per code location, to show what is logged most and what is new."""
     return logs.patterns(read_events(spark, data_dir))
+
+
+@job
+def call_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find calls that were repeated after a failure, whether that helped, and how much time it cost."""
+    return retries.retry_chains(read_events(spark, data_dir))

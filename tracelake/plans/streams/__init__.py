@@ -2,14 +2,30 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tracelake.operators import attributes, trace_pages
 from tracelake.plans import job
 from tracelake.schema import TRACE_COUNTERS
+from tracelake.sources.snapshots import parse_snapshots
 from tracelake.sources.store import Outputs
 from tracelake.sources.tables import stream_events, stream_table
-from tracelake.streaming import aggregates, assembly, relays, tallies, views, watermarked
+from tracelake.streaming import (
+    activity,
+    aggregates,
+    chain,
+    documents,
+    quiet,
+    relays,
+    resends,
+    summaries,
+    tallies,
+    trees,
+    views,
+    watermarked,
+)
 from tracelake.streaming.job import Live
 from tracelake.streaming.topology import Topology
 
@@ -23,11 +39,29 @@ def topology_run(
     out_dir: str | None = None,
     live: Live | None = None,
     state_dir: str | None = None,
-    keep_documents: bool = True,
+    keep_documents: bool = False,
+    stages: str = "",
+) -> DataFrame:
+    """Run the back end from the binary topic to every derived table, or only the listed stages; returns each size."""
+    records = stream_table(spark, data_dir, "topic_records")
+    staged = Topology(Outputs(spark, out_dir)).stages(records, state_dir=state_dir, keep_documents=keep_documents)
+    return staged.run(live, stages.replace(",", " ").split())
+
+
+@job
+def topology_publish(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    live: Live | None = None,
+    state_dir: str | None = None,
+    stages: str = "",
 ) -> DataFrame:
-    """Run the whole back end from the binary topic to every derived table; returns the size of each."""
-    topology = Topology(Outputs(spark, out_dir), keep_documents=keep_documents)
-    return topology.job(stream_table(spark, data_dir, "topic_records"), state_dir).run(live)
+    """Run the back end with snapshots and documents, or only the listed stages; returns the feeds' last messages."""
+    topology = Topology(Outputs(spark, out_dir))
+    inputs = (stream_table(spark, data_dir, name) for name in ("topic_records", "trace_snapshots"))
+    staged = replace(topology.stages(*inputs, state_dir=state_dir), read=topology.last_messages)
+    return staged.run(live, stages.replace(",", " ").split())
 
 
 @job
@@ -67,8 +101,7 @@ def trace_tree_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, live: Live | None = None
 ) -> DataFrame:
     """Keep every trace's span tree current, with placeholders for parents that have not reported."""
-    nodes = assembly.trace_trees(stream_events(spark, data_dir), Outputs(spark, out_dir)).run(live)
-    return nodes.where("depth IS NOT NULL")
+    return trees.trace_trees(stream_events(spark, data_dir), Outputs(spark, out_dir)).run(live)
 
 
 @job
@@ -76,8 +109,9 @@ def trace_summary_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, live: Live | None = None
 ) -> DataFrame:
     """Keep a full summary of every trace that has signalled its start and end; returns the main columns."""
-    summaries = assembly.trace_summaries(stream_events(spark, data_dir), Outputs(spark, out_dir)).run(live)
-    return summaries.select("trace_id", "start_time", "end_time", "trace_name", "service_names", *_SIGNALS)
+    changes = summaries.summary_changes(stream_events(spark, data_dir))
+    stored = summaries.trace_summaries(changes, Outputs(spark, out_dir)).run(live)
+    return stored.select("trace_id", "start_time", "end_time", "trace_name", "service_names", *_SIGNALS)
 
 
 @job
@@ -86,9 +120,9 @@ def incomplete_summary_stream(
 ) -> DataFrame:
     """Fold successive tree snapshots of unfinished traces into one summary per trace; returns the main columns."""
     trace_snapshots = stream_table(spark, data_dir, "trace_snapshots")
-    summaries = aggregates.unfinished_summaries(trace_snapshots, Outputs(spark, out_dir)).run(live)
+    stored = aggregates.unfinished_summaries(trace_snapshots, Outputs(spark, out_dir)).run(live)
     folded = ["n_snapshots", "start_time", "end_time", "trace_name", "service_names"]
-    return summaries.select("trace_id", *folded, *TRACE_COUNTERS)
+    return stored.select("trace_id", *folded, *TRACE_COUNTERS)
 
 
 @job
@@ -96,8 +130,9 @@ def summary_feed_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, live: Live | None = None
 ) -> DataFrame:
     """Publish the full summaries of complete traces and of snapshots to one feed; returns each one's last message."""
-    inputs = stream_events(spark, data_dir), stream_table(spark, data_dir, "trace_snapshots")
-    feed = assembly.summary_feed(*inputs, Outputs(spark, out_dir)).run(live)
+    trace_snapshots = stream_table(spark, data_dir, "trace_snapshots").dropDuplicates(["snapshot_id"])
+    changes, parsed = summaries.summary_changes(stream_events(spark, data_dir)), parse_snapshots(trace_snapshots, True)
+    feed = summaries.summary_feed(changes, parsed, Outputs(spark, out_dir)).run(live)
     head = ["trace_id", "origin", "trace_name", "start_time", "end_time", "service_names", *TRACE_COUNTERS]
     client, described, tail = list(attributes.CLIENT_KEYS), ["device_model", "app_version"], [*_SIGNALS, "summary_json"]
     return attributes.describe(feed, [*head, *client, *tail], described).select(*head, *client, *described, *tail)
@@ -108,7 +143,7 @@ def trace_document_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, live: Live | None = None
 ) -> DataFrame:
     """Keep every trace's full viewer document current; returns each span as the stored documents show it."""
-    pages = assembly.trace_documents(stream_events(spark, data_dir), Outputs(spark, out_dir)).run(live)
+    pages = documents.trace_documents(stream_events(spark, data_dir), Outputs(spark, out_dir)).run(live)
     return trace_pages.shown_spans(pages)
 
 
@@ -211,3 +246,75 @@ def closed_session_pairs(
 ) -> DataFrame:
     """Append pairs of lifecycle and log sessions once both close, and set late rows aside; returns open ones too."""
     return watermarked.closed_session_pairs(stream_events(spark, data_dir), Outputs(spark, out_dir), lateness).run(live)
+
+
+@job
+def unfinished_snapshot_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    live: Live | None = None,
+    lateness: str = watermarked.IN_ORDER,
+) -> DataFrame:
+    """Send the tree of each unfinished trace once it has been quiet for five minutes; returns waiting ones too."""
+    return quiet.unfinished_snapshots(stream_events(spark, data_dir), Outputs(spark, out_dir), lateness).run(live)
+
+
+@job
+def trace_expiry_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    live: Live | None = None,
+    lateness: str = watermarked.IN_ORDER,
+) -> DataFrame:
+    """Store and forget each trace after ten quiet minutes, and note those that come back; returns live ones too."""
+    return quiet.expiring_traces(stream_events(spark, data_dir), Outputs(spark, out_dir), lateness).run(live)
+
+
+@job
+def mark_log_matches(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    live: Live | None = None,
+    lateness: str = watermarked.LATENESS,
+) -> DataFrame:
+    """Append each start or end with the log sessions near it, or alone once none can come; returns open ones too."""
+    return chain.mark_matches(stream_events(spark, data_dir), Outputs(spark, out_dir), lateness).run(live)
+
+
+@job
+def windowed_chain_totals(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    live: Live | None = None,
+    lateness: str = watermarked.LATENESS,
+) -> DataFrame:
+    """Chain log sessions, their outer match with starts and ends, event lists and trace totals in one stream."""
+    return chain.chain_totals(stream_events(spark, data_dir), Outputs(spark, out_dir), lateness).run(live)
+
+
+@job
+def client_time_activity_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    live: Live | None = None,
+    lateness: str = watermarked.LATENESS,
+) -> DataFrame:
+    """Chart each service's activity by its clients' clocks, with bad clocks set aside and charted by arrival."""
+    return activity.client_activity(stream_events(spark, data_dir), Outputs(spark, out_dir), lateness).run(live)
+
+
+@job
+def resend_filter_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    live: Live | None = None,
+    lateness: str = watermarked.IN_ORDER,
+) -> DataFrame:
+    """Drop resent events but pass amendments, remembering an event for five minutes; returns every verdict."""
+    return resends.filter_resends(stream_events(spark, data_dir), Outputs(spark, out_dir), lateness).run(live)

@@ -202,6 +202,16 @@ session_pairs AS (
     FROM side_sessions b JOIN side_sessions l USING (trace_id, span_id)
     WHERE b.is_bound AND NOT l.is_bound AND abs(b.seen_us - l.seen_us) <= 300000000
 ),
+-- Each start or end record with each log session of its span that ended within five minutes of it, or else alone.
+matched_marks AS (
+    SELECT m.*, l.* EXCLUDE (trace_id, span_id)
+    FROM sessioned m LEFT JOIN (
+        SELECT trace_id, span_id, side_session AS log_session, min(received_us) AS logs_first_us,
+            max(received_us) AS logs_last_us, count(*) AS n_logs
+        FROM sessioned WHERE NOT is_bound GROUP BY ALL
+    ) l ON l.trace_id = m.trace_id AND l.span_id = m.span_id AND abs(logs_last_us - received_us) <= 300000000
+    WHERE is_bound
+),
 -- Each record in its five hopping windows.
 windowed AS (
     SELECT *, (received_us // 60000000 - back) * 60000000 AS window_start_us FROM records, range(5) AS hops(back)

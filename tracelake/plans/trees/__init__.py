@@ -109,7 +109,7 @@ def trace_document_export(spark: SparkSession, data_dir: str, out_dir: str | Non
 def snapshot_flatten(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read nested tree documents back into flat span rows, and quarantine the unreadable ones."""
     parsed = checkpoint(parse_snapshots(read_unparsed(spark, data_dir, "trace_snapshots").distinct()))
-    Outputs(spark, out_dir).table("quarantine").write(parsed.where("tree IS NULL").drop("tree"))
+    Outputs(spark, out_dir).table("quarantine").write(snapshots.unreadable(parsed))
     return snapshots.flatten(parsed)
 
 

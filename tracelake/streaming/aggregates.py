@@ -76,15 +76,11 @@ def stuck_spans(events: DataFrame, outputs: Outputs, patience_us: int = WINDOW)
     return into_tables(judged, outputs, partial(flags.upsert, delete_if="outcome IS NULL"), flags.read)
 
 
-def windowed_logs(events: DataFrame, outputs: Outputs, retention: str | None = None) -> StreamJob:
+def windowed_logs(events: DataFrame, outputs: Outputs) -> StreamJob:
     """Keep each span's logs per hopping window, one row per log in event order; the result sums up each window.
 
-    The state holds a log once per minute in which it arrived, and windows are cut from those minutes afterwards. Given
-    a `retention` such as "10 minutes", a minute's state is released that long after its end, and logs that come later
-    still are dropped. Without one, nothing is.
+    The state holds a log once per minute in which it arrived, and windows are cut from those minutes afterwards.
     """
-    if retention is not None:
-        events = events.withWatermark("received_at", retention)
     newest = columns(log="max(struct(record_id, log_level, message))")
     versions = events.where(IS_LOG).groupBy(*EVENT, F.window("received_at", interval(HOP)))
     logs = versions.agg(*newest).selectExpr(*EVENT, "unix_micros(window.start) AS minute_us", "log.*")

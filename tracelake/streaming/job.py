@@ -1,23 +1,33 @@
-"""Starting, draining and stopping a stream."""
+"""Starting, draining and stopping streams."""
 
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Sequence
+from collections import ChainMap
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tracelake.functions.sql import stacked
-from tracelake.session import is_local, scratch_space, stage
+from tracelake.session import file_system, is_local, scratch_space, settings, stage, together
 from tracelake.sources import store
 from tracelake.sources.store import NothingWrittenError, Outputs
+from tracelake.sources.tables import read_stream
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
+# Spark refuses several stateful steps in a stream of updates, as a later step might count a row and its update twice. The
+# steps here expect updates.
+_CHAINED_UPDATES = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 _POLL_SECONDS = 0.2
 
+# A stream copies the session's settings as it starts, so only one at a time may change them for that.
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Live:
@@ -34,25 +44,29 @@ class StreamJob:
     outputs: Outputs
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
+    own_settings: Mapping[str, object] = field(default_factory=dict)
 
     def run(self, live: Live | None = None) -> DataFrame:
         """Process all input that is there, or run `live`; then return the stored result."""
+        self.advance(live)
+        return self.result()
+
+    def advance(self, live: Live | None = None) -> None:
+        """`run` without reading the result."""
         if live is None:
             self._attend(self._start(availableNow=True), threading.Event())
         else:
             self._attend(self._start(processingTime=live.every), live.stop)
-        return self.result()
 
     def _start(self, **trigger: object) -> StreamingQuery:
         writer, spark = self.writer.trigger(**trigger), self.outputs.spark
-        if not is_local(spark) or spark.conf.get(_PARTITIONS_SETTING, None) is not None:
-            return writer.start()
-        # A stream opens one state store per shuffle partition, and Spark's default is far too many for one machine.
-        spark.conf.set(_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
-        try:
-            return writer.start()
-        finally:
-            spark.conf.unset(_PARTITIONS_SETTING)
+        with _starting:
+            chosen = dict(self.own_settings)
+            # A stream opens one state store per shuffle partition, and Spark's default is far too many for one machine.
+            if is_local(spark) and spark.conf.get(_PARTITIONS_SETTING, None) is None:
+                chosen[_PARTITIONS_SETTING] = spark.sparkContext.defaultParallelism
+            with settings(spark, chosen):
+                return writer.start()
 
     def _attend(self, query: StreamingQuery, stop: threading.Event) -> None:
         """Wait for the end or the request to stop, and let the batch under way finish.
@@ -78,6 +92,33 @@ class StreamJob:
             query.stop()
 
 
+@dataclass(frozen=True)
+class Stages:
+    """Streams by name, in waves: a stage reads only what stages of earlier waves have stored."""
+
+    waves: Sequence[Mapping[str, StreamJob]]
+    read: Callable[[], DataFrame]
+
+    def run(self, live: Live | None = None, only: Collection[str] = ()) -> DataFrame:
+        """Run all stages, or `only` some: wave after wave until the input is used up, or all at once if `live`.
+
+        A stage that fails does not stop those that are running beside it.
+        """
+        jobs = ChainMap(*self.waves)
+        if unknown := set(only) - set(jobs):
+            raise ValueError(f"no such stage: {', '.join(sorted(unknown))}; choose from {', '.join(sorted(jobs))}")
+        spark = next(iter(jobs.values())).outputs.spark
+        for wave in [jobs] if live else self.waves:
+            if due := [partial(job.advance, live) for name, job in wave.items() if not only or name in only]:
+                together(spark, *due)
+        try:
+            return self.read()
+        except NothingWrittenError:
+            # A stage that has had no input creates its tables when it is asked for its result.
+            together(spark, *(job.result for job in jobs.values()))
+            return self.read()
+
+
 def bundle(*streams: DataFrame) -> DataFrame:
     """Several streams as one, so that a batch brings the rows of all of them under one checkpoint."""
     return stacked(*(rows.select(F.struct("*").alias(f"stream_{no}")) for no, rows in enumerate(streams)))
@@ -89,6 +130,11 @@ def unbundle(batch_rows: DataFrame) -> list[DataFrame]:
     return [saved.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in saved.columns]
 
 
+def state_folder(outputs: Outputs) -> str:
+    """Where a job keeps its checkpoint, unless it is given a folder for that."""
+    return f"{outputs.path}/state"
+
+
 def into_tables(
     rows: DataFrame,
     outputs: Outputs,
@@ -100,7 +146,9 @@ def into_tables(
     """A job that hands each batch of new or changed rows, with its number, to `load`."""
 
     def load_and_tidy(batch_rows: DataFrame, batch: int) -> None:
-        with scratch_space(outputs.spark):
+        # A stream turns adaptive execution off for its own plan, but a sink's joins need it to split hot keys.
+        adaptive = {_ADAPTIVE_SETTING: outputs.spark.conf.get(_ADAPTIVE_SETTING)}
+        with settings(batch_rows.sparkSession, adaptive), scratch_space():
             load(batch_rows, batch)
 
     def stored_result() -> DataFrame:
@@ -112,8 +160,8 @@ def into_tables(
             return result()
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(load_and_tidy)
-    writer = writer.option("checkpointLocation", state_dir or f"{outputs.path}/state")
-    return StreamJob(outputs, writer, stored_result)
+    writer = writer.option("checkpointLocation", state_dir or state_folder(outputs))
+    return StreamJob(outputs, writer, stored_result, _CHAINED_UPDATES if output_mode == "update" else {})
 
 
 def into_files(
@@ -124,3 +172,12 @@ def into_files(
     writer = rows.writeStream.format(file_format).partitionBy(list(partition_by))
     writer = writer.options(path=path, checkpointLocation=f"{path}_state")
     return StreamJob(outputs, writer, lambda: outputs.spark.read.load(path, file_format, rows.schema))
+
+
+def handed_on(rows: DataFrame, folder: str) -> tuple[StreamJob, DataFrame]:
+    """A job that stores a stream of rows in `folder`, and the stream of what it has stored, for later stages to read."""
+    spark = rows.sparkSession
+    files, path = file_system(spark, f"{folder}/changes")
+    files.mkdirs(path)
+    stored = read_stream(spark).schema(rows.schema).parquet(f"{folder}/changes")
+    return into_files(rows, Outputs(spark, folder), "changes"), stored

@@ -1,127 +1,126 @@
 """Running counts of each trace along the clock, such as its spans so far.
 
-Whatever is counted is a *mark*, which counts from the period in which it first arrived. Spark's state store knows that
-period. A batch can only change the counts from its own earliest period on, so a trigger reads just that tail, and
-counts backwards through it from each trace's total.
+Whatever is counted counts from the period in which it first arrived. Blocks in Spark's state store know that time, and tell
+when an earlier row moves it. An aggregation adds those steps up by trace and period, and a processor holds each trace's
+running totals. It revises them from the batch's earliest period on, so a trigger costs what its batch costs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import zip_longest
+from operator import add
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import TimerValues
 
 from tracelake.functions.events import CLOSES_TRACE, IS_END, IS_START, OPENS_TRACE
-from tracelake.functions.facts import Fact, as_pieces, merged_pieces
+from tracelake.functions.facts import Fact
 from tracelake.functions.metadata import with_signal
-from tracelake.functions.periods import Periods
 from tracelake.functions.sql import columns, each_of, named, record, stacked, when
 from tracelake.functions.times import RECEIVED_US, floor_to
-from tracelake.operators.ordered import before, running
 from tracelake.operators.timelines import COMMIT_INTERVAL, WINDOW
-from tracelake.schema import EVENT, SPAN, TRACE
-from tracelake.session import stage
-from tracelake.skew import Transform, lookup
-from tracelake.sources.store import Outputs, Scope
-from tracelake.streaming.arrivals import HOME
+from tracelake.sources.store import Outputs
+from tracelake.streaming.blocks import Layout
 from tracelake.streaming.job import StreamJob, into_tables
-from tracelake.streaming.rollup import Rollup
-
-_PERIOD = "period_us"
-_LEVELS = {"event": EVENT, "span": SPAN, "trace": TRACE, "period": (*TRACE, _PERIOD)}
-_MARK = (*EVENT, "own_period", "counter")
-
-
-def _first_arrivals(events: DataFrame, width: int, levels: Sequence[str], kinds: Mapping[str, str]) -> DataFrame:
-    """The stream of state rows: per key of each level, its first and last arrival and the first of each kind."""
-    unused = {"span_id": "''", "trace_id": "''", "event_id": "0L", _PERIOD: "0L"}
-    keys = (record(level=f"'{level}'", **(unused | {name: name for name in _LEVELS[level]})) for level in levels)
-    times = named(at=RECEIVED_US, **{name: when(kind, RECEIVED_US) for name, kind in kinds.items()})
-    sighted = events.selectExpr("*", f"{floor_to(RECEIVED_US, width)} AS {_PERIOD}").selectExpr(each_of(*keys), *times)
-    firsts = columns(first_us="min(at)", last_us="max(at)", **{name: f"min({name})" for name in kinds})
-    return sighted.withColumnRenamed(_PERIOD, "own_period").groupBy(*EVENT, "own_period", "level").agg(*firsts)
-
-
-def _tally(
-    events: DataFrame,
-    outputs: Outputs,
-    name: str,
-    width: int,
-    kinds: Mapping[str, str],
-    counters: Mapping[str, tuple[str, str]],
-    report: Transform,
-) -> StreamJob:
-    """Keep the table `name` as the `report` on each trace's periods of `width`.
-
-    A counter is given as a level and the time from which a key of that level counts. `report` gets, per trace and
-    period with rows: the counters so far, `n_periods` so far, the period's `last_us`, and the trace's `next_us`, which
-    is kept current only while it lies in the very next period.
-    """
-    counters = {"n_periods": ("period", "first_us"), **counters}
-    sums = {counter: Fact("sum", f"IF(counter = '{counter}', 1L, 0L)") for counter in counters}
-    bounds = {"first_us": Fact("min", "first_us"), "last_us": Fact("max", "last_us")}
-    marks, totals = outputs.keyed("marks", _MARK, _PERIOD), Rollup(outputs, "totals", TRACE, sums)
-    table = outputs.keyed(name, TRACE, _PERIOD)
-
-    def load(changed: DataFrame, batch: int) -> None:
-        state = stage(changed)
+
+_SoFar = Row("trace_id", "period_us", "last_us", "next_us", "is_revised", "so_far")
+_SO_FAR = "trace_id string, period_us bigint, last_us bigint, next_us bigint, is_revised boolean, so_far array<bigint>"
+
+
+class _Period(NamedTuple):
+    """The first and last arrival in one period of a trace, and what it adds to each counter."""
+
+    first_us: int
+    last_us: int
+    steps: Sequence[int]
+
+
+class _RunningTotals(StatefulProcessor):
+    """Holds a trace's periods, each with the one before it and the totals up to there."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        period = "previous_us bigint, earlier array<bigint>, first_us bigint, last_us bigint, steps array<bigint>"
+        self._periods = handle.getMapState("periods", "period_us bigint", period)
+        self._newest = handle.getValueState("newest", "period_us bigint")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        tail = {row.period_us: _Period(row.first_us, row.last_us, row.steps) for row in rows}
+        since_us = min(tail)
+        (previous_us,), so_far, reached = self._newest.get() or (None,), [0] * len(tail[since_us].steps), False
         # The tail begins one period early, as that one's `next_us` may change.
-        since = state.where("level = 'period'").selectExpr(f"min(own_period) - {width}").first()[0]
-        traces = state.where("level = 'trace'").selectExpr("trace_id", f"{floor_to('first_us', width)} AS {HOME}")
-        tail = Scope(traces.select(*TRACE), Periods.since(since))
-        homes = Periods.covering(traces, HOME) | tail.periods if batch else tail.periods
-
-        def mark(counter: str, level: str, time: str) -> str:
-            last = when("level = 'period'", "last_us")
-            return record(counter=f"'{counter}'", first_us=when(f"level = '{level}'", time), last_us=last)
-
-        known = state.selectExpr(*EVENT, "own_period", each_of(*(mark(c, *given) for c, given in counters.items())))
-        known = known.where(tail.periods.condition("first_us"))
-        if batch:
-            known = stacked(known, marks.read(tail, before=batch)).groupBy(*_MARK).agg(*merged_pieces(bounds))
-        marks.replace(known.selectExpr("*", f"{floor_to('first_us', width)} AS {_PERIOD}"), tail, batch)
-        totals.update(marks.changes(batch).selectExpr("*", f"{_PERIOD} AS {HOME}", *as_pieces(sums)), batch, homes)
-
-        steps = marks.read(tail).selectExpr("*", *as_pieces(sums)).groupBy(*TRACE, _PERIOD)
-        later = {f"later_{counter}": before("sum", counter) for counter in sums}
-        backwards = steps.agg(*merged_pieces(sums | bounds)).selectExpr("*", f"-{_PERIOD} AS age")
-        swept = running(backwards, TRACE, ["age"], next_us=before("min", "first_us"), **later).drop(*sums)
-        so_far = named(**{counter: f"{counter} - later_{counter}" for counter in sums})
-        counted = lookup(swept, totals.table.read(Scope(tail.groups, homes)), TRACE)
-        table.replace(report(counted.selectExpr(*TRACE, _PERIOD, "last_us", "next_us", *so_far)), tail, batch)
-
-    levels = list(dict.fromkeys(["trace", *(level for level, _ in counters.values())]))
-    return into_tables(_first_arrivals(events, width, levels, kinds), outputs, load, lambda: table.read().drop(_PERIOD))
+        while previous_us is not None and not reached:
+            period_us, (previous_us, so_far, *held) = previous_us, self._periods.getValue((previous_us,))
+            tail.setdefault(period_us, _Period(*held))
+            reached = period_us < since_us
+        ordered = sorted(tail.items())
+        for (period_us, period), next_us in zip_longest(ordered, (later.first_us for _, later in ordered[1:])):
+            self._periods.updateValue((period_us,), (previous_us, so_far, *period))
+            previous_us, so_far = period_us, list(map(add, so_far, period.steps))
+            yield _SoFar(*key, period_us, period.last_us, next_us, period_us >= since_us, so_far)
+        self._newest.update((previous_us,))
+
+
+def _first_arrival(kind: str = "true") -> Fact:
+    return Fact("min", when(kind, RECEIVED_US))
+
+
+def _tally(events: DataFrame, layout: Layout, width: int, counters: Mapping[str, str]) -> DataFrame:
+    """The stream of each trace's periods of `width` that have rows, whenever they change.
+
+    A counter is an array of times, in terms of a block's `facts` and `events`; each counts from its period on. A period
+    comes with the counters and `n_periods` so far, its `last_us`, the trace's `next_us`, and whether more than that last
+    one `is_revised`.
+    """
+    signed = layout.track(events).selectExpr("trace_id", each_of(record(block="old", sign="-1L"), record(block="new", sign="1L")))
+    marks = each_of(*(record(counter=f"'{name}'", times=times) for name, times in counters.items()))
+    steps = signed.selectExpr("trace_id", "sign", "block.*").selectExpr("*", marks).selectExpr("*", "explode(times) AS at")
+    arrivals = events.selectExpr("trace_id", *named(at=RECEIVED_US, arrived_us=RECEIVED_US))
+    timed = stacked(steps.where("at IS NOT NULL").select("trace_id", "at", "counter", "sign"), arrivals)
+    sums = ", ".join(f"sum(IF(counter = '{name}', sign, 0))" for name in counters)
+    periods = timed.groupBy("trace_id", *columns(period_us=floor_to("at", width))).agg(
+        *columns(first_us="min(arrived_us)", last_us="max(arrived_us)", steps=f"array(1L, {sums})")
+    )
+    totals = periods.groupBy("trace_id").transformWithState(_RunningTotals(), _SO_FAR, "Update", "None")
+    return totals.selectExpr("*", *(f"so_far[{no}] AS {name}" for no, name in enumerate(["n_periods", *counters])))
 
 
 def trace_versions(events: DataFrame, outputs: Outputs) -> StreamJob:
     """Keep a change table with each trace's running totals at every commit in which it received events."""
+    arrivals = {"arrived": _first_arrival(), "started": _first_arrival(IS_START), "ended": _first_arrival(IS_END)}
     counters = {
-        "n_spans": ("span", "first_us"),
-        "n_events": ("event", "first_us"),
-        "n_opened": ("span", "started"),
+        "n_spans": "array(facts.arrived)",
+        "n_events": "events.piece",
+        "n_opened": "array(facts.started)",
         # A span whose end came first closes as it opens.
-        "n_closed": ("span", "CASE WHEN ended > started THEN ended WHEN ended <= started THEN started END"),
+        "n_closed": f"array({when('facts.started + facts.ended IS NOT NULL', 'greatest(facts.started, facts.ended)')})",
     }
-
-    def versions(commits: DataFrame) -> DataFrame:
-        version = named(commit_us=f"{_PERIOD} + {COMMIT_INTERVAL}", version_no="n_periods")
-        totals = ["n_spans", "n_events", "n_opened - n_closed AS n_open_spans"]
-        return commits.selectExpr("trace_id", _PERIOD, *version, *totals)
-
-    kinds = {"started": IS_START, "ended": IS_END}
-    return _tally(events, outputs, "versions", COMMIT_INTERVAL, kinds, counters, versions)
+    commits = _tally(events, Layout(arrivals, _first_arrival()), COMMIT_INTERVAL, counters).where("is_revised")
+    version = named(commit_us=f"period_us + {COMMIT_INTERVAL}", version_no="n_periods")
+    versions = commits.selectExpr("trace_id", *version, "n_spans", "n_events", "n_opened - n_closed AS n_open_spans")
+    table = outputs.keyed("versions", ["trace_id", "commit_us"])
+    return into_tables(versions, outputs, table.upsert, table.read)
 
 
 def idle_traces(events: DataFrame, outputs: Outputs) -> StreamJob:
-    """Keep the moments at which traces went quiet for five minutes without having signalled both start and end."""
-    counters = {"n_spans": ("span", "first_us"), "has_start": ("trace", "opened"), "has_end": ("trace", "closed")}
+    """Keep the moments at which traces went quiet for five minutes without having signalled both start and end.
 
-    def timeouts(slots: DataFrame) -> DataFrame:
-        # Periods are as long as the pause, so only the last row of one can be followed by such a pause.
-        quiet = slots.where(f"(next_us IS NULL OR next_us - last_us > {WINDOW}) AND has_start + has_end < 2")
-        flags = named(last_seen_us="last_us", has_start="has_start > 0", has_end="has_end > 0")
-        return quiet.selectExpr("trace_id", _PERIOD, *flags, "n_spans")
-
-    kinds = {"opened": OPENS_TRACE, "closed": CLOSES_TRACE}
-    return _tally(with_signal(events), outputs, "timeouts", WINDOW, kinds, counters, timeouts)
+    A trace's newest row counts as such a moment until another follows. `quiet.unfinished_snapshots` waits instead.
+    """
+    arrivals = {"n_spans": _first_arrival(), "n_starts": _first_arrival(OPENS_TRACE), "n_ends": _first_arrival(CLOSES_TRACE)}
+    # Events are not told apart here, which leaves one block to each span.
+    signalled = with_signal(events).withColumn("event_id", F.expr("0L"))
+    slots = _tally(signalled, Layout(arrivals), WINDOW, {name: f"array(facts.{name})" for name in arrivals})
+    # Periods are as long as the pause, so only the last row of one can be followed by such a pause.
+    timed_out = f"(next_us IS NULL OR next_us - last_us > {WINDOW}) AND least(n_starts, n_ends) = 0"
+    flags = named(last_seen_us=when(timed_out, "last_us"), has_start="n_starts > 0", has_end="n_ends > 0")
+    table = outputs.keyed("timeouts", ["trace_id", "period_us"])
+    return into_tables(
+        slots.selectExpr("trace_id", "period_us", *flags, "n_spans"),
+        outputs,
+        lambda rows, batch: table.upsert(rows, batch, delete_if="last_seen_us IS NULL"),
+        lambda: table.read().drop("period_us"),
+    )

@@ -1,4 +1,14 @@
-"""The whole collector back end as one restartable stream, from the binary topic to every derived table."""
+"""The whole collector back end, from the binary topic to every derived table and to the feeds that viewers subscribe to.
+
+    topic records - ingest -+- branches      quarantine, debug_json, start_stop, log, metadata
+                            +- spans -+- trees          lifecycle, tree
+                                      +- event_lists    span_logs
+                                      +- documents      documents
+    trace snapshots - snapshots ------+- summaries      summary_feed, snapshot_quarantine
+
+Each stage is a stream with a checkpoint of its own. It hands its changes on through a folder, written by Spark's file sink,
+which the next stages read as a stream. So any stage can be stopped, or run in another process, and catches up later.
+"""
 
 from __future__ import annotations
 
@@ -7,102 +17,173 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from tracelake.functions.periods import Periods
-from tracelake.functions.sql import columns, literal
-from tracelake.functions.times import RECEIVED_US
-from tracelake.operators import documents, messages, routing, traces
+from tracelake.functions.events import route
+from tracelake.functions.sql import columns, literal, named, stacked, when
+from tracelake.operators import messages, routing, traces
+from tracelake.operators.documents import MAX_DOCUMENT_BYTES
 from tracelake.operators.events import event_lists, with_entry
+from tracelake.operators.spans import LIFECYCLE, facts
 from tracelake.schema import EVENT, SPAN, TRACE
-from tracelake.session import together
+from tracelake.session import stage, together
 from tracelake.sources.binary import DECODED_COLUMNS, decode_records
-from tracelake.sources.store import Outputs, Scope, write_all
-from tracelake.streaming.arrivals import HOME, Batch, sightings, track
-from tracelake.streaming.assembly import Summaries, refresh_documents
-from tracelake.streaming.job import StreamJob, bundle, into_tables, unbundle
-
-
-class Topology:
-    """The tables of the back end, and how a batch of topic records reaches them. `records` is the only history.
+from tracelake.sources.snapshots import parse_snapshots
+from tracelake.sources.store import Outputs, Table, write_all
+from tracelake.streaming import documents, profiles, summaries, trees
+from tracelake.streaming.blocks import BLOCK
+from tracelake.streaming.job import Stages, StreamJob, handed_on, into_tables, state_folder
 
-        records -+- quarantine, debug_json, start_stop, log, metadata
-                 +- events (the event lists) - spans (the lifecycles) - tree - traces - summary
-                 +- documents
+Publish = Callable[[str, DataFrame], object]
 
-    After each batch, `publish` gets the summaries that changed, as `trace_id` and `summary_json`. A batch that is
-    replayed after a crash publishes them again.
 
-    A trigger costs what its batch costs, but for the documents: each holds a whole trace, and is written whole again.
-    Where traces run for days, turn `keep_documents` off and export documents on a schedule.
-    """
+class Topology:
+    """The tables of the back end in one output folder, and the stages that keep them."""
 
-    def __init__(
-        self, outputs: Outputs, publish: Callable[[DataFrame], object] | None = None, keep_documents: bool = True
-    ):
+    def __init__(self, outputs: Outputs) -> None:
         self.outputs = outputs
-        self.publish = publish
-        self.records = outputs.table("records", time=HOME)
-        self.appended = {name: outputs.table(name) for name in ("quarantine", *routing.BRANCHES)}
-        self.appended["debug_json"] = outputs.table("debug_json", file_format="json")
-        self.assembled = Summaries(outputs, with_depth=True, also_current=["entry"])
-        self.summary = outputs.keyed("summary", TRACE)
-        self.documents = outputs.grouped("documents", TRACE) if keep_documents else None
-
-    def job(self, topic_records: DataFrame, state_dir: str | None = None) -> StreamJob:
-        """The stream that feeds all tables. Started with an empty `state_dir`, it rebuilds them from the beginning."""
-        decoded = decode_records(topic_records)
-        state = track(sightings(decoded.where("event_kind IS NOT NULL"), "event", "span", "trace"))
-        return into_tables(bundle(decoded, state), self.outputs, self._load, self.sizes, state_dir)
+
+    def stages(
+        self,
+        topic_records: DataFrame,
+        trace_snapshots: DataFrame | None = None,
+        *,
+        state_dir: str | None = None,
+        keep_documents: bool = True,
+        publish: Publish | None = None,
+        max_document_bytes: int = MAX_DOCUMENT_BYTES,
+    ) -> Stages:
+        """All stages, with `sizes` as their result. Started with an empty `state_dir`, they rebuild the tables.
+
+        After each batch, `publish` gets the name of a feed, "documents" or "summaries", and its new `messages`. A batch
+        that is replayed after a crash publishes them again.
+        """
+        state = partial("{}/{}".format, state_dir or state_folder(self.outputs))
+        ingest, records = handed_on(decode_records(topic_records.dropDuplicates(["record_id"])), state("ingest"))
+        layout = profiles.profile_layout(traces.PROFILE_EVENT_FACTS | profiles.COUNTS, "entry")
+        spans, changes = handed_on(layout.track(traces.annotate(with_entry(_events(records)), "entry")), state("spans"))
+        first, parsed = {"ingest": ingest}, None
+        if trace_snapshots is not None:
+            unique = trace_snapshots.dropDuplicates(["snapshot_id"])
+            first["snapshots"], parsed = handed_on(parse_snapshots(unique, keep_metadata=True), state("snapshots"))
+
+        def sender(feed: str, as_messages: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], object] | None:
+            return publish and (lambda changed: publish(feed, as_messages(changed)))
+
+        last = {
+            "trees": self._trees(changes, state("trees")),
+            "event_lists": self._event_lists(changes, state("event_lists")),
+            "summaries": summaries.summary_feed(
+                changes, parsed, self._own(), sender("summaries", _summary_messages), state("summaries")
+            ),
+        }
+        if keep_documents:
+            blocks, send = changes.selectExpr(*BLOCK, "new AS block"), sender("documents", _document_messages)
+            last["documents"] = documents.document_feed(
+                blocks, blocks, self._own(), send, state("documents"), max_document_bytes
+            )
+        return Stages([first, {"branches": self._branches(records, state("branches")), "spans": spans}, last], self.sizes)
 
     def lifecycles(self) -> DataFrame:
         """The current record of every span."""
-        spans = self.assembled.spans
-        return spans.values(spans.spans.table.read()).where("n_events > 0")
+        return self.outputs.keyed("lifecycle", SPAN).read()
 
     def event_lists(self) -> DataFrame:
         """The numbered event list of every span that has reported."""
-        entries = self.assembled.spans.events.table.read().select(*EVENT, "version.value.entry.*")
-        return event_lists(entries, self.lifecycles())
+        return event_lists(self.outputs.keyed("span_logs", EVENT).read(), self.lifecycles())
+
+    def trees(self) -> DataFrame:
+        """The nodes that reach ROOT, with their depth."""
+        return trees.rooted(self.outputs.keyed("tree", SPAN).read())
+
+    def summaries(self) -> DataFrame:
+        """The current summary of each trace and `origin`."""
+        return self.outputs.keyed("summary_feed", [*TRACE, "origin"]).read()
+
+    def documents(self) -> DataFrame:
+        """The pages of each trace's current document."""
+        return self.outputs.grouped("documents", TRACE).read()
 
     def sizes(self) -> DataFrame:
-        """The size of each stored output. Event lists and trees are stored row by row and counted as wholes."""
-        listed = self.assembled.spans.events.table.read()
-        units = {name: table.read() for name, table in self.appended.items()} | {
+        """The size of each output of the topic. Event lists and trees are stored row by row and counted as wholes."""
+        listed = self.outputs.keyed("span_logs", EVENT).read()
+        units = {name: table.read() for name, table in _branch_tables(self.outputs).items()} | {
             "lifecycle": self.lifecycles(),
             "span_logs": self.lifecycles().where("reports").join(listed.select(*SPAN).distinct(), list(SPAN)),
-            "tree": self.assembled.tree.read().select(*TRACE).distinct(),
-            "summary": self.summary.read(),
+            "tree": self.outputs.keyed("tree", SPAN).read().select(*TRACE).distinct(),
+            "summary": self.summaries().where("origin = 'complete'"),
         }
         counts = (rows.agg(*columns(output_name=literal(name), n_rows="count(*)")) for name, rows in units.items())
         return reduce(DataFrame.union, counts)
 
-    def _load(self, bundled: DataFrame, no: int) -> None:
-        """Take in one batch. Independent branches run side by side."""
-        delivered, arrivals = unbundle(bundled)
-        fresh = self._unseen(delivered.selectExpr("*", f"{RECEIVED_US} AS {HOME}"), no)
-        decoded = self.records.write(fresh, no).changes(no)
-        events = decoded.where("event_kind IS NOT NULL").select("record_id", "received_at", *DECODED_COLUMNS)
-        reason = "IF(decoded, 'no_event', 'undecodable') AS reason"
-        unusable = decoded.where("event_kind IS NULL").selectExpr("*", reason)
-        appends = {
-            "quarantine": unusable.drop(HOME, "decoded", *DECODED_COLUMNS),
-            "debug_json": messages.debug_json(events),
-            **routing.segregate(events),
-        }
-        batch = Batch(no, arrivals, [events])
-        branches = [partial(self._summarise, events, batch), partial(write_all, self.appended, appends, no)]
-        if self.documents is not None:
-            branches.append(partial(refresh_documents, self.records, self.documents, batch))
-        together(self.outputs.spark, *branches)
-        if self.publish is not None:
-            self.publish(documents.summary_messages(self.summary.upserts(no)))
-
-    def _unseen(self, delivered: DataFrame, no: int) -> DataFrame:
-        """The batch without redeliveries. A redelivered record has its old time, so only those minutes are read."""
-        fresh = delivered.distinct()
-        if no == 0:
-            return fresh
-        known = self.records.read(Scope(delivered.select("record_id"), Periods.covering(delivered, HOME)), before=no)
-        return fresh.join(known, "record_id", "left_anti").select(*delivered.columns)
-
-    def _summarise(self, events: DataFrame, batch: Batch) -> None:
-        self.summary.upsert(self.assembled.update(traces.annotate(with_entry(events), "entry"), batch), batch.no)
+    def last_messages(self) -> DataFrame:
+        """The last message of each trace and kind, with the times and counts that it says; null if it came in parts."""
+        published = stacked(_document_messages(self.documents().where("part_no = 1")), _summary_messages(self.summaries()))
+        # These members come first, and what follows them may be too much for the parser.
+        head = f"""concat(substring_index(message_json, IF(kind = 'document', ',"part":', ',"serviceNames":'), 1), '}}')"""
+        said = "startTime bigint, endTime bigint, traceEventSummary struct<ERROR: bigint, ANOMALY: bigint>"
+        values = named(
+            start_time="said.startTime",
+            end_time="said.endTime",
+            n_error="said.traceEventSummary.ERROR",
+            n_anomaly="said.traceEventSummary.ANOMALY",
+            message_json=when("n_parts = 1", "message_json"),
+        )
+        read = published.selectExpr("*", f"from_json({head}, '{said}') AS said")
+        return read.selectExpr("trace_id", "kind", "partition_no", *values)
+
+    def _own(self) -> Outputs:
+        """The output folder anew. A stage compacts the tables that it opens, and must not meet those of others."""
+        return Outputs(self.outputs.spark, self.outputs.path)
+
+    def _branches(self, records: DataFrame, state_dir: str) -> StreamJob:
+        tables = _branch_tables(outputs := self._own())
+
+        def load(decoded: DataFrame, batch: int) -> None:
+            reason = "IF(decoded, 'no_event', 'undecodable') AS reason"
+            unusable = decoded.where("event_kind IS NULL").selectExpr("*", reason).drop("decoded", *DECODED_COLUMNS)
+            events = _events(decoded)
+            write_all(tables, dict(routing.segregate(events), quarantine=unusable, debug_json=messages.debug_json(events)), batch)
+
+        return into_tables(records, outputs, load, tables["quarantine"].read, state_dir)
+
+    def _trees(self, changes: DataFrame, state_dir: str) -> StreamJob:
+        outputs = self._own()
+        lifecycles, nodes = outputs.keyed("lifecycle", SPAN), outputs.keyed("tree", SPAN)
+
+        def load(changed: DataFrame, batch: int) -> None:
+            spans = stage(changed)
+            seen = spans.where("n_events > 0").drop("n_children")
+            together(outputs.spark, partial(lifecycles.upsert, seen, batch), partial(trees.upsert_nodes, nodes, spans, batch))
+
+        return into_tables(trees.current_spans(changes, facts("reports", *LIFECYCLE)), outputs, load, nodes.read, state_dir)
+
+    def _event_lists(self, changes: DataFrame, state_dir: str) -> StreamJob:
+        table = (outputs := self._own()).keyed("span_logs", EVENT)
+
+        def load(versions: DataFrame, batch: int) -> None:
+            current = versions.groupBy(*EVENT).agg(*columns(entry="max_by(piece.value.entry, piece.place)"))
+            table.upsert(current.select(*EVENT, "entry.*"), batch)
+
+        is_fresh = "array_contains(old.events.piece.place, event.piece.place) IS NOT TRUE"
+        fresh = changes.selectExpr(*SPAN, f"inline(filter(new.events, event -> {is_fresh}))")
+        return into_tables(fresh, outputs, load, table.read, state_dir)
+
+
+def _events(records: DataFrame) -> DataFrame:
+    return records.where("event_kind IS NOT NULL").select("record_id", "received_at", *DECODED_COLUMNS)
+
+
+def _branch_tables(outputs: Outputs) -> dict[str, Table]:
+    tables = {name: outputs.table(name) for name in ("quarantine", *routing.BRANCHES)}
+    return tables | {"debug_json": outputs.table("debug_json", file_format="json")}
+
+
+def _messages(rows: DataFrame, **content: str) -> DataFrame:
+    return rows.selectExpr("trace_id", *named(partition_no=route("trace_id"), **content))
+
+
+def _document_messages(pages: DataFrame) -> DataFrame:
+    return _messages(pages, kind="'document'", n_parts="n_parts", message_json="document_json")
+
+
+def _summary_messages(feed: DataFrame) -> DataFrame:
+    return _messages(feed, kind="origin", n_parts="1L", message_json="summary_json")
