@@ -58,7 +58,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if live := arguments.get("live"):
         for request in (signal.SIGINT, signal.SIGTERM):
             signal.signal(request, lambda *_: live.stop.set())
-    with scratch_space(spark):
+    with scratch_space():
         result = job(spark, **arguments)
         if save:
             Table(spark, save).write(result)

@@ -6,8 +6,9 @@ order and any number of times, which is what lets one definition serve a batch j
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column
 
@@ -49,6 +50,29 @@ class Fact:
         """The value inside a piece."""
         return piece if self.by is None else f"{piece}.value"
 
+    def of_array(self, pieces: str) -> str:
+        """`merged` for an array of pieces within one row."""
+        if self.how == "sum":
+            return f"aggregate({pieces}, 0L, (so_far, piece) -> so_far + coalesce(piece, 0))"
+        if self.how == "union":
+            return f"sort_array(array_distinct(flatten(array_compact({pieces}))))"
+        return f"array_{self.how}({pieces})"
+
+    def combined(self, one: Any, other: Any) -> Any:
+        """`merged` for two pieces that a stateful processor has as JSON values. Of two in one place, the first stays."""
+        if one is None or other is None:
+            return other if one is None else one
+        if self.how == "sum":
+            return one + other
+        if self.how == "union":
+            return sorted({*one, *other})
+        return (min if self.how == "min" else max)(one, other, key=_place)
+
+
+def _place(piece: Any) -> Any:
+    place = piece["place"] if isinstance(piece, dict) else piece
+    return tuple(place.values()) if isinstance(place, dict) else place
+
 
 Facts = Mapping[str, Fact]
 
@@ -106,3 +130,28 @@ def merged_values(facts: Facts) -> list[Column]:
 def read_pieces(facts: Facts) -> list[str]:
     """Projections from a piece to its value."""
     return named(**{name: fact.read(name) for name, fact in facts.items()})
+
+
+def total(facts: Facts, members: Iterable[Mapping[str, Any]]) -> dict[str, Any]:
+    """The `combined` pieces of some members, by name in order. A fact of which no member has a piece is left out."""
+    totals = {}
+    for member in members:
+        for name, piece in member.items():
+            if piece is not None:
+                totals[name] = facts[name].combined(totals.get(name), piece)
+    return dict(sorted(totals.items()))
+
+
+def exchanged(facts: Facts, totals: Mapping[str, Any], old: Mapping[str, Any], new: Mapping[str, Any]) -> dict | None:
+    """A `total` after one member has changed; None if it rested on a piece that is gone, and must be taken anew."""
+    others = dict(totals)
+    for name, piece in old.items():
+        fact, fresh = facts[name], new.get(name)
+        if piece is None:
+            continue
+        if fact.how == "sum":
+            others[name] -= piece
+        elif fact.how == "union" or piece == totals[name]:
+            if fact.combined(fresh, piece) != fresh:
+                return None
+    return total(facts, [new, others])

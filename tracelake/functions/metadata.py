@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from tracelake.functions.sql import computed_once, literal, named, when
 from tracelake.functions.text import unindented
-from tracelake.functions.variants import is_object, member, picked, scalar_text, string_value, with_variant
+from tracelake.functions.variants import is_object, json_text, member, picked, scalar_text, string_value, with_variant
 
 SIGNAL_KEY = "trace.signal"
 SIGNAL_KEY_SETTING = "spark.tracelake.signalKey"
@@ -83,8 +83,8 @@ def object_text(key: str) -> str:
     """A key's object as JSON text with its members in their original order; null if it is no object."""
     path = f"IF({is_nested(key)}, {literal('$.' + key)}, {literal(f'$[{key!r}]')})"
     # Beyond the limits of Spark's parser there is only the parsed value, whose members are sorted.
-    found = _key_variant(key)
-    return when(is_object(found), f"coalesce(get_json_object(metadata_json, {path}), CAST({found} AS string))")
+    sorted_text = json_text(_key_variant(key), "metadata_json")
+    return when(is_object(_key_variant(key)), f"coalesce(get_json_object(metadata_json, {path}), {sorted_text})")
 
 
 def read_request_headers(parsed: DataFrame, **headers: str) -> DataFrame:

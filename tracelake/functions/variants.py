@@ -1,58 +1,95 @@
-"""Strict JSON parsing into VARIANT columns, and typed access to the result."""
+"""Strict JSON parsing into VARIANT columns, and typed access to the result. All of it stays in the JVM."""
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
-import pyarrow as pa
-from pyspark.errors import PySparkValueError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import BooleanType, StructField, StructType, VariantType
-from pyspark.sql.variant_utils import VariantBuilder
 
-from tracelake.functions.sql import computed_once, literal, when
+from tracelake.functions.sql import computed_once, let, literal, literals, record, when
 from tracelake.functions.text import is_blank, replaced
-from tracelake.sources.json_values import TooDeepError, load, upper_levels
+from tracelake.sources.json_values import MAX_DEPTH
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-# Continues where the last match ended and steps over whole strings, so digits inside strings are never touched.
-_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++)*+)({_NUMBER})(?=\s*[,\]}}])'
-# A member whose number would print differently once parsed: negative zero, a fraction, an exponent or many digits.
-_RESPELLED_NUMBER = r":\s*(?:-0|-?[0-9]+[.eE]|-?[0-9]{19})"
-# A code point that Unicode keeps out of texts, for a program's own use.
-_NUMBER_MARK = "\ufdd0"
+# A number that would print differently once parsed: negative zero, a fraction, an exponent or many digits.
+_RESPELLED_NUMBER = r"\s*(?:-0|-?[0-9]+[.eE]|-?[0-9]{19})"
+# Code points that Unicode keeps out of texts, for a program's own use.
+NUMBER_MARK, _FOLD_MARK = "﷐", "﷑"
 
 # Spark's parser gives up on 1,000 digits, 1,000 levels or a string of 20 MB. No shorter text can meet any of these.
 _WITHIN_LIMITS_BYTES = 1000
-_REREAD = StructType([StructField("value", VariantType()), StructField("too_large", BooleanType())])
+_WIDE_LIMITS = {
+    "maxNestingDepth": MAX_DEPTH + 1,
+    "maxNumLen": 2**31 - 1,
+    "maxStringLen": 2**31 - 1,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+# No option lifts the parser's limit on a member's name. A VARIANT holds 128 MB, which a text of this size may need.
+_MAX_NAME_LENGTH, _SURELY_FITTING_BYTES = 50_000, 2**24
+# A VARIANT is built by recursion, so arrays and objects below this level are folded into strings.
+_FOLD_DEPTH = 200
+_FOLDED = {'"': "q", "\\": "b"}
 
 
-class _LargeVariantBuilder(VariantBuilder):
-    """PySpark's builder, up to the size that the JVM takes. Beyond its own 16 MB, offsets need four bytes."""
+def with_numbers(text: str, spelled: str, only: str = _NUMBER) -> str:
+    """A JSON text with each number, or `only` those that fit a pattern, `spelled` anew around `$2`."""
+    # Continues where the last match ended and steps over whole strings, so digits inside strings are never touched.
+    wanted = rf"(?={only})({_NUMBER})(?=\s*[,\]}}])"
+    return replaced(text, (rf'\G((?:{_STRING}|[^"0-9-]++|(?!{only}){_NUMBER})*+){wanted}', f"$1{spelled}"))
 
-    def __init__(self) -> None:
-        super().__init__(size_limit=128 * 2**20)
 
-    def _get_integer_size(self, value: int) -> int:
-        return 4
+def _has_respelled_number(text: str, after: str = ":") -> str:
+    return f"{text} RLIKE {literal(after + _RESPELLED_NUMBER)}"
 
 
-def _reread(texts: pa.Array) -> pa.Array:
-    """Python's reading of the few texts that are not null."""
+def _with_nesting(body: str, result: str) -> str:
+    """`result`, in terms of the `tokens` of a JSON text and their `nesting`.
 
-    def read(text: str) -> dict:
-        try:
-            value, metadata = _LargeVariantBuilder().build(upper_levels(load(text)))
-        except ValueError as refusal:
-            return {"too_large": isinstance(refusal, TooDeepError | PySparkValueError)}
-        return {"value": {"value": value, "metadata": metadata}}
+    That has the `deepest` level, and as `cuts` the tokens at which the text passes the fold depth in either direction.
+    """
+
+    def step(change: int, cut_at: int | None = None) -> str:
+        cuts = f"IF(s.depth = {cut_at}, array_append(s.cuts, s.no + {int(change < 0)}), s.cuts)" if change else "s.cuts"
+        return record(no="s.no + 1", depth=f"s.depth + {change}", deepest="greatest(s.deepest, s.depth)", cuts=cuts)
+
+    walk = f"""(s, token) -> CASE WHEN token IN ('[', '{{') THEN {step(1, _FOLD_DEPTH)}
+        WHEN token IN (']', '}}') THEN {step(-1, _FOLD_DEPTH + 1)} ELSE {step(0)} END"""
+    token = rf'(?s){_STRING}(?:\s*+:)?|[^"\[\]{{}}]++|".*|.'
+    return let(
+        result,
+        tokens=f"regexp_extract_all({body}, {literal(token)}, 0)",
+        nesting=f"aggregate(tokens, {record(no='0', depth='0', deepest='0', cuts='array(0)')}, {walk})",
+    )
+
+
+def _fold_mark(source: str, meaning: str) -> str:
+    """A sign that `source` cannot hold, as it is made from its hash."""
+    return f"concat('{_FOLD_MARK}', xxhash64({source}), '{meaning}')"
 
-    distinct = texts.dictionary_encode()
-    return pa.array(map(read, distinct.dictionary.to_pylist()), to_arrow_type(_REREAD)).take(distinct.indices)
+
+def _folded(body: str, source: str) -> str:
+    """A well-formed JSON text with each array and object just below the fold depth as a marked string of its text."""
+    inside = f"translate(stretch, {literal('\t\r\n')}, '')"
+    for char, meaning in _FOLDED.items():
+        inside = f"replace({inside}, {literal(char)}, {_fold_mark(source, meaning)})"
+    as_string = f"""concat('"', {_fold_mark(source, '<')}, {inside}, {_fold_mark(source, '>')}, '"')"""
+    stretch = "array_join(slice(tokens, cut + 1, coalesce(get(nesting.cuts, k + 1), nesting.no) - cut), '')"
+    stretches = f"transform(nesting.cuts, (cut, k) -> {let(f'IF(k % 2 = 0, stretch, {as_string})', stretch=stretch)})"
+    return _with_nesting(body, f"array_join({stretches}, '')")
+
+
+def json_text(variant: str, source: str) -> str:
+    """An array or object as JSON text, whole at any depth. `source` is the text that it was parsed out of."""
+    plain = whole = f"CAST({variant} AS string)"
+    for edge in (f"""concat('"', {_fold_mark(source, '<')})""", f"""concat({_fold_mark(source, '>')}, '"')"""):
+        whole = f"replace({whole}, {edge})"
+    for char, meaning in _FOLDED.items():
+        whole = f"replace({whole}, {_fold_mark(source, meaning)}, {literal(char)})"
+    return f"IF(octet_length({source}) > {_WITHIN_LIMITS_BYTES}, {whole}, {plain})"
 
 
 def with_variant(
@@ -61,6 +98,7 @@ def with_variant(
     text: str,
     *,
     only_if: str = "true",
+    body: str | None = None,
     numbers_as_written: bool = False,
     too_large: str | None = None,
 ) -> DataFrame:
@@ -69,23 +107,30 @@ def with_variant(
     Spark's parser stops after the first value and ignores the rest. The text is therefore parsed as the first element
     of an array whose second is the text's own hash: the hash is found in its place only if nothing was left over.
 
-    It also has limits of size, so a long text that it refuses, and no other, gets a second reading in Python.
-    What is too deep or long even for that is null as well, and marked in the column `too_large` if one is named.
+    It also has limits of size, so a long text that it refuses, and no other, gets a second reading with wider ones. Its
+    deep parts are then checked, and held as strings that `json_text` turns back. What is too deep or long even for that is
+    null as well, and marked in the column `too_large` if one is named.
 
-    With `numbers_as_written`, numbers may turn into strings so that a version `1.10` does not become `1.1`.
+    A `body` is parsed in place of the text that it was made from. With `numbers_as_written`, numbers may turn into
+    strings so that a version `1.10` does not become `1.1`.
     """
-    body = text
     if numbers_as_written:
-        quoted = replaced(text, (_NEXT_NUMBER, '$1"$2"'))
-        body = f"IF({text} RLIKE {literal(_RESPELLED_NUMBER)}, {quoted}, {text})"
-    seal = f"xxhash64({text})"
-    sealed = when(f"{only_if} AND NOT {is_blank(text)}", f"try_parse_json(concat('[', {body}, ',', {seal}, ']'))")
-    value = when(f"try_variant_get({name}, '$[1]', 'bigint') = {seal}", f"variant_get({name}, '$[0]')")
-    refused = when(f"{name} IS NULL AND octet_length({text}) > {_WITHIN_LIMITS_BYTES} AND {only_if}", body)
-    parsed = computed_once(rows, name, sealed).withColumn("_reread", F.arrow_udf(_reread, _REREAD)(F.expr(refused)))
+        body = f"IF({_has_respelled_number(text)}, {with_numbers(text, '"$2"')}, {text})"
+    body, seal, is_long = body or text, f"xxhash64({text})", f"octet_length({text}) > {_WITHIN_LIMITS_BYTES}"
+    limits = f"map({literals(str(part) for limit in _WIDE_LIMITS.items() for part in limit)})"
+    skimmed = f"""from_json(concat('{{"value":', body, ',"seal":', {seal}, '}}'), 'seal bigint', {limits}).seal"""
+    reread = f"from_json(concat('[', {_folded('body', text)}, ',', {seal}, ']'), 'variant', {limits})"
+    second = when(is_long, let(when(f"{skimmed} = {seal}", reread), body=body))
+    sealed = f"coalesce(try_parse_json(concat('[', {body}, ',', {seal}, ']')), {second})"
+    parsed = computed_once(rows, name, when(f"{only_if} AND NOT {is_blank(text)}", sealed))
     if too_large:
-        parsed = parsed.withColumn(too_large, F.expr("coalesce(_reread.too_large, false)"))
-    return parsed.withColumn(name, F.expr(f"coalesce({value}, _reread.value)")).drop("_reread")
+        long_name = f"exists(tokens, token -> endswith(token, ':') AND length(token) > {_MAX_NAME_LENGTH})"
+        beyond = _with_nesting(text, f"nesting.deepest > {MAX_DEPTH} OR {long_name}")
+        unread = f"{name} IS NULL AND {is_long} AND (octet_length({text}) > {_SURELY_FITTING_BYTES} OR {beyond})"
+        parsed = computed_once(parsed, too_large, f"coalesce({only_if} AND {unread}, false)")
+    return parsed.withColumn(
+        name, F.expr(when(f"try_variant_get({name}, '$[1]', 'bigint') = {seal}", f"variant_get({name}, '$[0]')"))
+    )
 
 
 def member(variant: str, *names: str) -> str:
@@ -133,14 +178,18 @@ def picked(variant: str, paths: Iterable[Sequence[str]], leaf_type: str) -> str:
     return f"try_cast({variant} AS {struct_type(paths)})"
 
 
-def filled_object_text(variant: str) -> str:
-    """A non-empty object as JSON text; null for any other value."""
-    return f"nullif({when(is_object(variant), f'CAST({variant} AS string)')}, '{{}}')"
+def with_objects(rows: DataFrame, variant: str, text: str, names: Sequence[str]) -> DataFrame:
+    """Add a column for each of `names`: that member of `variant` as whole JSON text, if it is a non-empty object.
+
+    `variant` is `text` as parsed with `numbers_as_written`. Where that made strings of numbers, they are numbers again.
+    """
+    objects = ", ".join(is_object(member(variant, name)) for name in names)
+    wanted = f"array_contains(array({objects}), true) AND {_has_respelled_number(text, after=r'[:,\[]')}"
+    marked = with_variant(rows, "_marked", text, only_if=wanted, body=with_numbers(text, f'"{NUMBER_MARK}$2"'))
+    found = computed_once(marked, "_found", picked(f"coalesce(_marked, {variant})", ([name] for name in names), "variant"))
 
+    def whole(name: str) -> str:
+        restored = replaced(json_text(f"_found.{name}", text), (f'"{NUMBER_MARK}({_NUMBER})"', "$1"))
+        return f"nullif({when(is_object(f'_found.{name}'), restored)}, '{{}}') AS {name}"
 
-def with_numbers_restored(member_text: str, text: str, name: str) -> str:
-    """The text of member `name` of `text`, as parsed with `numbers_as_written`, with its numbers as numbers again."""
-    marked = f"try_parse_json({replaced(text, (_NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"'))})"
-    restored = replaced(f"CAST({member(marked, name)} AS string)", (f'"{_NUMBER_MARK}({_NUMBER})"', "$1"))
-    was_quoted = f"{member_text} IS NOT NULL AND {text} RLIKE {literal(_RESPELLED_NUMBER)}"
-    return f"coalesce({when(was_quoted, restored)}, {member_text})"
+    return found.selectExpr(*rows.columns, *map(whole, names))

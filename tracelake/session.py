@@ -1,4 +1,4 @@
-"""Session settings, the cluster's shared folder, and the two ways in which jobs cut lineage."""
+"""Session settings, the cluster's shared folder, and the ways in which jobs keep intermediate results."""
 
 from __future__ import annotations
 
@@ -6,10 +6,11 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import TypeVar
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -38,7 +39,7 @@ DEFAULT_SETTINGS = {
 # path for ASCII.
 DEDICATED_SETTINGS = {"spark.sql.icu.caseMappings.enabled": "false"}
 
-_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
+_scratch: ContextVar[ExitStack] = ContextVar("scratch")
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -49,6 +50,17 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def settings(spark: SparkSession, chosen: Mapping[str, object]) -> Iterator[None]:
+    """Give the session the `chosen` settings for the length of this block."""
+    with ExitStack() as undo:
+        for key, value in chosen.items():
+            usual = spark.conf.get(key, None)
+            undo.callback(partial(spark.conf.unset, key) if usual is None else partial(spark.conf.set, key, usual))
+            spark.conf.set(key, value)
+        yield
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs in one process."""
     return spark.sparkContext.master.split("[")[0] == "local"
@@ -85,24 +97,35 @@ def file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
 
 
 @contextmanager
-def scratch_space(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the folders that `checkpoint` and `stage` have made inside this block, and no others."""
-    made: list[str] = []
-    outer = _scratch_folders.set(made)
+def _releasing_to(releases: ExitStack) -> Iterator[None]:
+    outer = _scratch.set(releases)
     try:
         yield
     finally:
-        _scratch_folders.reset(outer)
-        for folder in made:
-            files, path = file_system(spark, folder)
-            files.delete(path, True)
+        _scratch.reset(outer)
+
+
+@contextmanager
+def scratch_space() -> Iterator[None]:
+    """On leaving, release what `checkpoint`, `stage` and `cached` have made inside this block, and nothing else."""
+    with ExitStack() as releases, _releasing_to(releases):
+        yield
+
+
+def _on_release(action: Callable[..., object], *arguments: object) -> None:
+    _scratch.get(ExitStack()).callback(action, *arguments)
+
+
+def _mark_as_scratch(spark: SparkSession, own_folder: str) -> None:
+    files, path = file_system(spark, own_folder)
+    _on_release(files.delete, path, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, for several readers, in a form that survives the loss of executors."""
     shared_dir(rows.sparkSession)
     saved = rows.checkpoint()
-    _scratch_folders.get([]).append(saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    _mark_as_scratch(rows.sparkSession, saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
     return saved
 
 
@@ -113,10 +136,29 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     path = new_folder(rows.sparkSession, "stage")
     rows.write.parquet(path)
-    _scratch_folders.get([]).append(path)
+    _mark_as_scratch(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def cached(rows: DataFrame) -> DataFrame:
+    """Keep `rows` on the executors once they are computed, as suits a micro-batch. What is lost is computed again."""
+    _on_release(rows.unpersist)
+    return rows.persist()
+
+
+def staged_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Take `rows` through some steps and `stage` each result. One is released as soon as the next is written."""
+    previous = ExitStack()
+    for step in steps:
+        _on_release((own := ExitStack()).close)
+        with previous, scratch_space():
+            result = step(rows)
+            with _releasing_to(own):
+                rows = stage(result)
+        previous = own
+    return rows
+
+
 def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, and return their results once all have ended."""
     with ThreadPoolExecutor(len(actions)) as pool:

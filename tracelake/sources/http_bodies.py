@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tracelake.functions.events import level_name
-from tracelake.functions.sql import computed_once, literals, named, record, when
-from tracelake.functions.text import matches
-from tracelake.functions.variants import is_string, picked, string_value, with_variant
+from tracelake.functions.sql import computed_once, let, literal, literals, named, record, when
+from tracelake.functions.text import matches, replaced
+from tracelake.functions.variants import NUMBER_MARK, is_string, picked, string_value, with_numbers, with_variant
 from tracelake.schema import LOG_LEVELS
 from tracelake.sources.message import AUTH_TOKEN, EVENT_KINDS, LEVEL, MESSAGE, NUMBER, SPAN_DATA, Field
 
@@ -21,11 +21,9 @@ UNARY_ENDPOINT = "/uploadSpan"
 BULK_ENDPOINT = "/bulkUpload"
 
 _IS_BULK = f"endpoint = '{BULK_ENDPOINT}'"
-
-
-def _let(name: str, value: str, body: str) -> str:
-    """`body`, in which `name` stands for `value`, evaluated once."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+# Spark reads a number with an exponent as a double, which rounds one with this many digits. Such a number is parsed as a
+# marked array that holds its text, a value that no other field would accept.
+_LONG_MANTISSA = "[0-9.]{16,}+[eE]"
 
 
 def _is_absent(variant: str) -> str:
@@ -45,12 +43,13 @@ def _read(variant: str, field: Field) -> str:
         return when(f"{variant} IS NOT NULL", _read_message(variant, field))
     if field.kind not in (NUMBER, LEVEL):
         return string_value(variant)
-    # A JSON number counts by its value, so 1e3 is whole. With an exponent it is a double, as for most JSON readers.
+    # A JSON number counts by its value, so 1e3 is whole.
     exact = "try_cast(text AS decimal(38, 18))"
     is_whole = f"NOT {is_string(variant)} AND {exact} % 1 = 0 AND ({exact} > 0 OR try_cast(text AS double) = 0)"
     number = when(f"{matches('text', '[0-9]+')} OR {is_whole}", f"try_cast({exact} AS bigint)")
     level = f"IF(text IN ({literals(LOG_LEVELS)}), text, {level_name(number)})"
-    return _let("text", f"CAST({variant} AS string)", number if field.kind == NUMBER else level)
+    text = replaced(f"CAST({variant} AS string)", (rf'\A\["{NUMBER_MARK}(.*)"]\z', "$1"))
+    return let(number if field.kind == NUMBER else level, text=text)
 
 
 def _read_message(variant: str, message: Field) -> str:
@@ -62,8 +61,8 @@ def _read_message(variant: str, message: Field) -> str:
         field.name: f"coalesce({', '.join(f'{read}.{name}' for name in field.spellings)})" for field in message.fields
     }
     values = record(**{name: _read(f"{sent}.{name}", field) for name, field in spelled.items()})
-    checked = _let(read, values, when(f"{sent} IS NOT NULL AND {fits}", record(**content)))
-    return _let(sent, _known_members(variant, message.fields), checked)
+    checked = when(f"{sent} IS NOT NULL AND {fits}", record(**content))
+    return let(checked, **{sent: _known_members(variant, message.fields), read: values})
 
 
 def parse_bodies(posts: DataFrame) -> DataFrame:
@@ -80,7 +79,9 @@ def parse_bodies(posts: DataFrame) -> DataFrame:
         f"_sent IS NOT NULL AND NOT array_contains(zip_with(_sent, _read, {message_fits}), false)",
     ]
 
-    bodies = with_variant(posts, "_body", "body_text", too_large="too_large")
+    exact = with_numbers("body_text", f'["{NUMBER_MARK}$2"]', only=_LONG_MANTISSA)
+    body = f"IF(body_text RLIKE {literal(rf':\s*+{_LONG_MANTISSA}')}, {exact}, body_text)"
+    bodies = with_variant(posts, "_body", "body_text", body=body, too_large="too_large")
     bodies = computed_once(bodies, "_request", _known_members("_body", [AUTH_TOKEN, SPAN_DATA]))
     bodies = computed_once(bodies, "_sent", listed)
     bodies = computed_once(bodies, "_read", f"transform(_sent, sent -> {_read('sent', SPAN_DATA)})")

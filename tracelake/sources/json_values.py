@@ -9,8 +9,6 @@ from typing import NoReturn
 
 # Text nested deeper than this is not read, as every level costs the parser memory.
 MAX_DEPTH = 100_000
-# What lies deeper than this is left out where a value is handed back to Spark. No key that is read lies that deep.
-_HANDED_DEPTH = 100
 _MAX_DIGITS = sys.int_info.default_max_str_digits
 
 
@@ -47,24 +45,31 @@ def load(text: str) -> object:
         sys.setrecursionlimit(usual_limit)
 
 
-def load_object(text: str | None) -> dict | None:
-    """The object that `text` spells, or None if it is anything else."""
+def load_object(text: str | None) -> tuple[dict | None, str | None]:
+    """The object that `text` spells, or else the reason why there is none: empty, not_json, not_object or too_deep."""
     try:
         value = load(text or "")
-    except ValueError:
-        return None
-    return value if isinstance(value, dict) else None
-
-
-def upper_levels(value: object, levels: int = _HANDED_DEPTH) -> str:
-    """A loaded value as JSON text, with the arrays and objects below `levels` emptied."""
-    if isinstance(value, dict):
-        named = value.items() if levels else ()
-        members = (f"{json.dumps(as_text(name))}:{upper_levels(item, levels - 1)}" for name, item in named)
-        return f"{{{','.join(members)}}}"
-    if isinstance(value, list):
-        return f"[{','.join(upper_levels(item, levels - 1) for item in value if levels)}]"
-    return value if isinstance(value, Fraction) else json.dumps(as_text(value) if isinstance(value, str) else value)
+    except ValueError as refusal:
+        return None, "too_deep" if isinstance(refusal, TooDeepError) else "not_json" if text else "empty"
+    return (value, None) if isinstance(value, dict) else (None, "not_object")
+
+
+def dump(value: object) -> str:
+    """A loaded value as JSON text, whole, however deep it is. What waits for its turn is a value, or text as bytes."""
+    written, waiting = [], [value]
+    while waiting:
+        item = waiting.pop()
+        if isinstance(item, dict | list) and item:
+            is_object = isinstance(item, dict)
+            waiting.append(b"}" if is_object else b"]")
+            for no, member in reversed(list(enumerate(item))):
+                waiting += [item[member], b":", member] if is_object else [member]
+                waiting.append(b"," if no else b"{" if is_object else b"[")
+        elif isinstance(item, bytes):
+            written.append(item.decode())
+        else:
+            written.append(item if isinstance(item, Fraction) else json.dumps(as_text(item) or item))
+    return "".join(written)
 
 
 def as_object(value: object) -> dict:

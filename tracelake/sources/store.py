@@ -224,6 +224,22 @@ class GroupedTable(Table):
         return lookup(stored, newest, newest.columns, "left_semi").select(*stored.columns)
 
 
+class SummedTable(Table):
+    """A table with one row of counts per key, to which each batch adds."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        super().__init__(spark, path)
+        self.keys = tuple(keys)
+
+    def _condense(self, stored: DataFrame) -> DataFrame:
+        return summed(stored, self.keys)
+
+
+def summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, with the sum of each other column."""
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.drop(*keys).columns))
+
+
 class KeyedTable(Table):
     """A table with one current row per key. A batch stores only the rows it changed; the newest version counts.
 
@@ -246,10 +262,7 @@ class KeyedTable(Table):
             return
         packed = F.struct(*rows.columns)
         old = self.read(scope, before=batch).select(*self.keys, packed.alias("old"))
-        self.revise(rows.select(*self.keys, packed.alias("new")).join(old, list(self.keys), "full"), batch)
-
-    def revise(self, pairs: DataFrame, batch: int) -> None:
-        """Take back each `old` row and put in the `new` one, where they differ. Both are structs, and may be null."""
+        pairs = rows.select(*self.keys, packed.alias("new")).join(old, list(self.keys), "full")
         versions = each_of(record(content="old", _deleted="true"), record(content="new", _deleted="false"))
         changed = pairs.where("NOT new <=> old").selectExpr(versions).where("content IS NOT NULL")
         self._write_versions(changed.select("content.*", "_deleted"), batch)
@@ -314,6 +327,10 @@ class Outputs:
         """The table of that name in which all rows of a key are replaced together."""
         return self._open(GroupedTable, name, keys)
 
+    def summed(self, name: str, keys: Sequence[str]) -> SummedTable:
+        """The table of that name whose rows add up by key."""
+        return self._open(SummedTable, name, keys)
+
     def keyed(self, name: str, keys: Sequence[str], time: str | None = None) -> KeyedTable:
         """The table of that name that is updated by key."""
         return self._open(KeyedTable, name, keys, time)

@@ -13,7 +13,7 @@ MAX_BATCH_BYTES_SETTING = "spark.tracelake.maxBatchBytes"
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, read with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet", recursiveFileLookup=True)
 
 
 def read_stream(spark: SparkSession) -> DataStreamReader:
@@ -24,9 +24,10 @@ def read_stream(spark: SparkSession) -> DataStreamReader:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table as a stream of its files, read with its declared schema."""
+    """An input table as a stream of its files, those in folders within it too, read with its declared schema."""
+    reader = read_stream(spark).schema(TABLES[name]).option("recursiveFileLookup", True)
     # As a glob, the path may name a single file as well as a folder.
-    return read_stream(spark).schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
