@@ -1,8 +1,11 @@
 """License scans, on planted notices and against a search of every window."""
 
 import random
+import re
 
-from tests.llm.corpus import ODD_DOCS, bag, documents, edited, prose
+import pytest
+
+from tests.llm.corpus import ODD_DOCS, bag, documents, edited, prose, runs
 from tracelake.llm import jobs
 from tracelake.llm.license_texts import TEMPLATES
 from tracelake.llm.licenses import LicenseScanner, scan_licenses
@@ -31,6 +34,63 @@ def test_bands_retrieve_all_that_exact_containment_accepts():
     assert 150 < expected.count([]) < 450
 
 
+def plain_words(text):
+    return re.findall(r"[^\W_]+", text.lower())
+
+
+def all_matches(text):
+    """The licenses of which some wording lies in some window, trying every window and every wording."""
+    words, found = plain_words(text), set()
+    for name, wording in TEMPLATES:
+        own = plain_words(wording)
+        wanted, present = set(runs(own, min(3, len(own)))), runs(words, min(3, len(own)))
+        windows = (present[start : start + 2 * len(own)] for start, shingle in enumerate(present) if shingle in wanted)
+        if any(5 * len(wanted.intersection(window)) >= 4 * len(wanted) for window in windows):
+            phrases = (r"\W+".join(plain_words(phrase)) for phrase in re.findall(r"(?s)\[(.*?)]", wording))
+            ending = r"(?:(?<=\d)[-.]0)?+(?:[-.](?:only|or|license)\b|(?![-.]?\w))"
+            found |= {name} if all(re.search(rf"(?i)(?<!\w)(?<!\w[-.]){said}{ending}", text) for said in phrases) else set()
+    return found
+
+
+def test_the_scan_finds_what_every_window_against_every_template_finds():
+    draw, texts = random.Random(1), []
+    for no, (_, wording) in enumerate(draw.choices(TEMPLATES, [len(text) ** 0.5 for _, text in TEMPLATES], k=300)):
+        notice = " ".join(re.sub(r"[][]", "", wording).split())
+        places = draw.choices(range(notice.count(" ") + 1), k=draw.choice([0, 0, 1, 2, 5]))
+        texts.append(f"{prose(no, draw.randrange(60))} {edited(notice, *places)} {prose(-no, 5)}")
+    found = [{match.license for match in matches} for matches in SCANNER.matches([text.encode() for text in texts])]
+    assert found == list(map(all_matches, texts)) and 75 < found.count(set()) < 225
+
+
+GNU_NOTICE = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}
+    Public License as published by the Free Software Foundation; either version {}, or (at your option) any later version."""
+NOTICES = {
+    GNU_NOTICE.format("General", "1"): "GPL-1.0",
+    GNU_NOTICE.format("Library General", "2 of the License"): "LGPL-2.0",
+    GNU_NOTICE.format("Lesser General", "2.1 of the License"): "LGPL-2.1",
+    GNU_NOTICE.format("General", "3.0 of the License"): "GPL-3.0",
+    "SPDX-License-Identifier: MIT-0": "MIT-0",
+    "SPDX-License-Identifier: EPL-2.0": "EPL-2.0",
+    "SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+    "MIT License": "MIT",
+    "License: MIT\n0 stars": "MIT",
+    # Near misses, some of them made up.
+    GNU_NOTICE.format("General", "4 of the License"): None,
+    GNU_NOTICE.format("General", "2.5 of the License"): None,
+    GNU_NOTICE.format("Simpler General", "3 of the License"): None,
+    "SPDX-License-Identifier: MIT-CMU": None,
+    "SPDX-License-Identifier: BSD-3-Clause-LBNL": None,
+    'Licensed under the Solderpad License, Version 2.0 (the "License"); you may not use this file except in compliance': None,
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.1.": None,
+    "a non-MIT license": None,
+}
+
+
+@pytest.mark.parametrize("notice", NOTICES, ids=range(len(NOTICES)))
+def test_a_notice_gets_its_own_license_or_none_but_never_a_relatives(notice):
+    assert SCANNER.scan([notice.encode()])[0][0] == [NOTICES[notice]] * bool(NOTICES[notice])
+
+
 def test_the_number_of_bands_is_the_least_that_keeps_the_promise():
     bands = bands_needed(0.2, rows=2, miss_probability=1e-6)
     assert (1 - 0.2**2) ** bands <= 1e-6 < (1 - 0.2**2) ** (bands - 1)

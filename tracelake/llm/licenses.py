@@ -3,11 +3,15 @@
 Templates are partitioned by size. For each partition, a text is covered by windows that overlap by half, so that any
 notice lies whole in one of them. MinHash bands retrieve the templates that a window resembles, with as many bands as
 the least similar true match needs. The containment of each is then computed exactly, on the words.
+
+Relatives differ in a word or two, which any threshold of containment would pass over. So a template marks its telling
+phrases with square brackets, and a notice must hold each of them to the letter, and not as part of a longer name.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -29,6 +33,12 @@ MISS_PROBABILITY = 1e-6
 # How much longer than its template a notice may be, for the names and years that are filled in.
 MAX_STRETCH = 1.25
 
+_TELLING = re.compile(r"\[([^\W_].*?)]", re.DOTALL)
+# A word, and the hyphen or dot that ties it to the next, as in "MIT-0" and "2.1".
+_WORD = re.compile(r"([^\W_]+)([-‐‑.](?=[^\W_]))?")
+# What may be tied to the end of a name or version without making it another: "3.0", "GPL-2.0-only", "-or-later".
+_NEUTRAL_ENDINGS = (b"only", b"or", b"license")
+
 _ALPHABET_BITS = 18
 _NOTICE = pa.struct(
     {"license": pa.string(), "containment": pa.float64(), "first_word": pa.int64(), "n_words": pa.int64()}
@@ -44,12 +54,34 @@ class _Match(NamedTuple):
     words: frozenset[int]
 
 
+class _Words:
+    """The `words` of a text, as `folded` gives them, and which are tied to the next."""
+
+    def __init__(self, text: bytes) -> None:
+        found = _WORD.findall(text.decode(errors="replace").casefold())
+        self.words, self._tied = [word.encode() for word, _ in found], [bool(tie) for _, tie in found]
+
+    def say(self, phrase: _Words, start: int) -> bool:
+        """Whether `phrase` stands at `start`, and no longer name or version goes on from either of its ends."""
+        end = start + len(phrase.words)
+        if start < 0 or self.words[start:end] != phrase.words or (start > 0 and self._tied[start - 1]):
+            return False
+        if phrase.words[-1].isdigit():
+            # A number that merely follows a name is no part of it.
+            if any(phrase._tied[-2:]) and not self._tied[end - 2]:
+                return False
+            end += self._tied[end - 1] and self.words[end] == b"0"
+        return not self._tied[end - 1] or self.words[end] in _NEUTRAL_ENDINGS
+
+
 class _Partition:
     """Templates of about one size, with the window and the bands that suit them."""
 
-    def __init__(self, templates: Sequence[tuple[str, bytes]], shingle_words: int, min_containment: float) -> None:
+    def __init__(self, templates: Sequence[tuple[str, str]], shingle_words: int, min_containment: float) -> None:
         self.shingle_words = shingle_words
-        self._licenses, texts = zip(*templates)
+        self._licenses, wordings = zip(*templates)
+        texts = [folded(wording.encode()) for wording in wordings]
+        self._telling = [[_Words(phrase.encode()) for phrase in _TELLING.findall(text)] for text in wordings]
         self._shingles = [shingle_set(text, shingle_words) for text in texts]
         self._needed = [shared_needed(len(found), min_containment) for found in self._shingles]
         hashes, lengths, _ = hash_windows(texts, shingle_words)
@@ -74,14 +106,17 @@ class _Partition:
         for window, template in self._bands.collisions(hashes, starts[signed], counts[signed]):
             yield int(text[signed[window]]), int(offsets[signed[window]]), template
 
-    def verify(self, words: list[bytes], first_word: int, template: int) -> _Match | None:
-        """The match, if the window holds enough of the template's shingles."""
+    def verify(self, text: _Words, first_word: int, template: int) -> _Match | None:
+        """The match, if the window holds enough of the template's shingles, and among them all its telling phrases."""
         size, wanted = self.shingle_words, self._shingles[template]
-        window = shingles(words[first_word : first_word + 2 * self._stride + size - 1], size)
+        window = shingles(text.words[first_word : first_word + 2 * self._stride + size - 1], size)
         found = {place: shingle for place, shingle in enumerate(window, first_word) if shingle in wanted}
         if (shared := len(set(found.values()))) < self._needed[template]:
             return None
         covered = frozenset(place + offset for place in found for offset in range(size))
+        for phrase in self._telling[template]:
+            if not any(text.say(phrase, place + step) for place in covered for step in (-len(phrase.words), 0, 1)):
+                return None
         return _Match(self._licenses[template], shared / len(wanted), covered)
 
 
@@ -100,25 +135,29 @@ class LicenseScanner:
     """Finds notices in texts. Templates are pairs of a license and a wording; a license may have several."""
 
     def __init__(self, templates: Sequence[tuple[str, str]], shingle_words: int, min_containment: float) -> None:
-        prepared = [(name, folded((text or "").encode())) for name, text in templates]
+        prepared = [(name, text or "") for name, text in templates]
         self._partitions = [
             _Partition([prepared[member] for member in members], size, min_containment)
-            for size, members in size_partitions([text for _, text in prepared], shingle_words)
+            for size, members in size_partitions([folded(text.encode()) for _, text in prepared], shingle_words)
         ]
 
     def scan(self, texts: list[bytes]) -> list[tuple[list[str], list[tuple[str, float, int, int]]]]:
         """The licenses and the notices of each text."""
-        texts, candidates = list(map(folded, texts)), defaultdict(list)
-        shingled = {size: hash_windows(texts, size) for size in {part.shingle_words for part in self._partitions}}
+        notices = map(_best_readings, self.matches(texts))
+        return [(sorted({notice[0] for notice in found}), found) for found in notices]
+
+    def matches(self, texts: list[bytes]) -> list[set[_Match]]:
+        """For each text, every template that one of its windows contains, also where several fit one passage."""
+        plain, candidates = list(map(folded, texts)), defaultdict(list)
+        shingled = {size: hash_windows(plain, size) for size in {part.shingle_words for part in self._partitions}}
         for partition in self._partitions:
             for text, first_word, template in partition.retrieve(shingled[partition.shingle_words]):
                 candidates[text].append((partition, first_word, template))
-        notices = [[] for _ in texts]
+        found = [set() for _ in texts]
         for text, retrieved in candidates.items():
-            words = texts[text].split()
-            verified = {partition.verify(words, *window) for partition, *window in retrieved}
-            notices[text] = _best_readings(verified - {None})
-        return [(sorted({notice[0] for notice in found}), found) for found in notices]
+            words = _Words(texts[text])
+            found[text] = {partition.verify(words, *window) for partition, *window in retrieved} - {None}
+        return found
 
 
 def scan_licenses(
@@ -130,7 +169,8 @@ def scan_licenses(
     """Add each document's distinct `licenses`, sorted, and its `notices` in reading order.
 
     A notice has its `license`, the `containment` of the template's shingles, and its place as `first_word` and
-    `n_words` among the runs of letters and digits. Case and punctuation are ignored. A null or empty text has two empty
+    `n_words` among the runs of letters and digits. Case and punctuation are ignored, and a license or version that has
+    no template is not reported under the name of a relative. A null or empty text has two empty
     lists. Rows are scanned alone, so ids may be null or repeated, and nothing is shuffled.
     """
     scanner = LicenseScanner(templates, shingle_words, min_containment)
