@@ -21,6 +21,8 @@ _NOT_PROSE = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
 _FRAME = frozenset(["body", "head", "html"])
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_TEXT_ONLY = _HEADINGS | {"p", "pre"}
 
 # The elements whose end tags may be left out before a start tag. Every block also ends an open paragraph.
 _IMPLIED_ENDS = {
@@ -78,6 +80,8 @@ class _TreeBuilder(HTMLParser):
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._run: list[str] = []
         self._run_names, self._run_link_chars = None, 0
+        # Whether the run so far is just one custom element, which a second one would not continue.
+        self._run_is_custom = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("button", "input", "select", "textarea"):
@@ -87,11 +91,13 @@ class _TreeBuilder(HTMLParser):
                 self._end_run()
             return
         names, hidden = "", tag in _NOT_PROSE
+        # Within code, names are those of syntax, and a heading's id only spells its words.
+        in_code = self._depths["pre"] or self._depths["code"]
         for name, value in attrs:
-            if name in _NAMING_ATTRIBUTES and value:
+            if name in _NAMING_ATTRIBUTES and value and not in_code and not (name == "id" and tag in _HEADINGS):
                 names += " " + value
             hidden |= name == "hidden" or name == "style" and bool(_INVISIBLE.search(value or ""))
-        is_block = tag in _BLOCKS or "-" in tag
+        is_block = tag in _BLOCKS or ("-" in tag and not self._within_text())
         if is_block and self._open[-1].tag not in _NOT_PROSE:
             self._end_run()
             while (current := self.nodes[self._open[-1].block].tag) == "p" or current in _IMPLIED_ENDS.get(tag, ()):
@@ -107,8 +113,11 @@ class _TreeBuilder(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         """An end tag closes all that began inside its element, except that an inline one never closes a block."""
         if depths := self._depths[tag]:
-            is_inline = not (tag in _BLOCKS or tag in _NOT_PROSE or "-" in tag)
-            if not is_inline or self._open[depths[-1]].block == self._open[-1].block:
+            block = self._open[depths[-1]].block
+            is_block = block != self._open[depths[-1] - 1].block
+            if is_block and "-" in tag and block == len(self.nodes) - 1:
+                self._close_as_inline(depths[-1])
+            elif is_block or tag in _NOT_PROSE or block == self._open[-1].block:
                 self._close(depths[-1])
         elif tag == "p":
             self._end_run()
@@ -124,6 +133,7 @@ class _TreeBuilder(HTMLParser):
             # A run is named only by an inline element that holds all of it.
             self._run_names = inside.inline_names if self._run_names in (None, inside.inline_names) else ""
             self._run_link_chars += inside.linked * len(data)
+            self._run_is_custom = False
 
     def parse_marked_section(self, i: int, report: bool = True) -> int:
         """A `<![` of no known kind begins a comment, as in a browser."""
@@ -140,6 +150,19 @@ class _TreeBuilder(HTMLParser):
         self._close(1)
         self.nodes[0].end = len(self.nodes)
 
+    def _within_text(self) -> bool:
+        has_text = self._run_names is not None and not self._run_is_custom
+        return has_text or self.nodes[self._open[-1].block].tag in _TEXT_ONLY
+
+    def _close_as_inline(self, depth: int) -> None:
+        """A custom element that held nothing but text was no block after all, and text that follows it continues its run."""
+        element = self.nodes.pop()
+        self.nodes[element.parent].controls += element.controls
+        if self._run_names is not None:
+            self._run_names, self._run_is_custom = self._run_names or element.names, True
+        while len(self._open) > depth:
+            self._depths[self._open.pop().tag].pop()
+
     def _close(self, depth: int) -> None:
         while len(self._open) > depth:
             if (block := self._open[-1].block) != self._open[-2].block:

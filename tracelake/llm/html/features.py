@@ -16,6 +16,7 @@ _TAGS = {
     "main": "article main",
     "furniture": "aside dialog fieldset footer form menu nav search",
     "header": "header hgroup",
+    "section": "section",
     "h1": "h1",
     "heading": "h2 h3 h4 h5 h6",
     "paragraph": "blockquote figcaption figure p pre",
@@ -28,12 +29,14 @@ NAME_TOKENS = {
     "main": "article articlebody blog body content entry hentry main post prose story text",
     "header": "head header masthead top topbar",
     "furniture": """
-        ad ads adsbygoogle advert advertisement advertising alert author banner bottom breadcrumb breadcrumbs byline
-        colophon comment commentlist comments complementary consent contentinfo cookie cookies copyright crumbs dialog
-        disclaimer discussion disqus feedback foot footer gdpr legal login logo menu meta modal more nav navbar
-        navigation newsletter notice pager pagination popular popup promo rail recommended related replies reply respond
-        responses search share sharing side sidebar signup skip social sponsor sponsored subscribe tags teaser toolbar
-        trending widget""",
+        ad ads adsbygoogle advert advertisement alert author banner bottom breadcrumb breadcrumbs byline colophon comment
+        commentlist comments complementary consent contentinfo cookie cookies copyright crumbs dialog disclaimer disqus foot
+        footer gdpr login logo meta modal nav navbar newsletter notice pager pagination popup promo rail replies reply
+        respond sidebar signup skip sponsor sponsored subscribe tags teaser toolbar trending widget""",
+    # These name furniture too, but may just as well be the subject of a chapter.
+    "topic": """
+        advertising discussion feedback legal menu more navigation popular recommended related responses search share
+        sharing side social""",
 }
 
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -95,13 +98,20 @@ def describe(forest: Forest) -> dict[str, np.ndarray]:
     nodes, parent, root, ones = forest.nodes, forest.parent, forest.root, np.ones(len(forest.nodes))
     tag = _flags([node.tag for node in nodes], _TAGS, str.split)
     named = _flags([node.names for node in nodes], NAME_TOKENS, _TOKEN.findall)
+    own_chars = np.array([len(node.text) for node in nodes])
+    own_prose = own_chars - np.array([node.link_chars for node in nodes])
+    chars, prose = forest.below(own_chars), forest.below(own_prose)
+    controls = forest.below(np.array([node.controls for node in nodes]))
+    # A chapter is a section, or has a heading, and its text lies in its own paragraphs and not in boxes or links.
+    is_plain = tag["text"] | tag["heading"] | tag["paragraph"] | tag["section"] | tag["table"]
+    is_titled = tag["section"] | (forest.of_children(tag["heading"]) > 0)
+    is_chapter = is_titled & (2 * forest.of_children(prose * is_plain) > chars) & (controls == 0)
+    named["furniture"] |= named["topic"] & ~is_chapter
+    named["topic"] &= ~named["furniture"]
     marks = {f"tag_{name}": flag for name, flag in tag.items()}
     marks |= {f"named_{name}": flag for name, flag in named.items()}
     inside = {f"inside_{name}": forest.above(flag) for name, flag in marks.items() if name != "tag_text"}
 
-    own_chars = np.array([len(node.text) for node in nodes])
-    own_prose = own_chars - np.array([node.link_chars for node in nodes])
-    chars, prose = forest.below(own_chars), forest.below(own_prose)
     # Some sites put a form, or a name like `with-sidebar`, around the whole page.
     holds_article = forest.below(tag["h1"]) + (forest.below(tag["main"]) > 0) * (prose == prose[root]) > 0
     is_frame = holds_article & (5 * prose > 4 * prose[root])
@@ -110,7 +120,6 @@ def describe(forest: Forest) -> dict[str, np.ndarray]:
     free_prose = forest.below(own_free)
     runs, depth, children = forest.below(tag["text"]), forest.above(ones), forest.of_children(ones)
     link_density = 1 - (prose + 1) / (chars + 1)
-    controls = forest.below(np.array([node.controls for node in nodes]))
     largest_sibling = np.zeros_like(chars)
     np.maximum.at(largest_sibling, parent, chars * (forest.no != root))
     chars_before = np.cumsum(own_chars) - own_chars

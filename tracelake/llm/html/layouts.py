@@ -33,6 +33,8 @@ _MARKUP = {
     "wrapper": ("div div section", "wrapper container page row inner layout"),
     "frame": ("div form", "page site has-sidebar with-nav"),
 }
+# The anchors of an article's chapters, some of which read like the names of furniture.
+_CHAPTERS = "introduction methods results history discussion related-work side-effects legal-status social-life".split()
 _FILLER = [string.ascii_lowercase[:length] for length in range(1, 10)]
 # The ways to mark a paragraph, by how common they are.
 _PARAGRAPHS = {"<p>{}</p>": 12, "<p>{}<br>": 2, "<div>{}</div>": 3, "{}<br><br>": 2, "<div><p>{}</p></div>": 3}
@@ -156,11 +158,17 @@ class _Site:
     def table_row(self) -> str:
         return f"<tr><td>{self.block(1, 4)}<td>{self.block(1, 9)}"
 
+    def chapter(self) -> str:
+        anchor = f' id="{self.random.choice(_CHAPTERS)}"' * self.chance(0.7)
+        heading = f"<h2>{self.block(1, 9)}</h2>" if self.chance(0.85) else ""
+        paragraphs = self.several(1, 4, lambda: f"<p>{self.block(10, 250)}</p>" if anchor else self.paragraph())
+        return f"<section{anchor}>{heading}{paragraphs}</section>"
+
     def passage(self) -> str:
         kinds = {
             self.paragraph: 40,
             lambda: f"<h2>{self.block(1, 9)}</h2>{self.paragraph()}": 5,
-            lambda: f"<section><h2>{self.block(1, 9)}</h2>{self.several(1, 3, self.paragraph)}</section>": 2,
+            lambda: self.several(1, 3, self.chapter): 3,
             lambda: f"<ul>{self.several(2, 5, lambda: f'<li>{self.block(1, 30)}</li>')}</ul>": 3,
             lambda: self.random.choice(_QUOTATIONS).format(self.block(4, 60)): 3,
             lambda: f"<figure><img><figcaption>{self.block(2, 20)}</figcaption></figure>": 1,
