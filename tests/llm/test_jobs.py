@@ -1,5 +1,7 @@
 """The corpus jobs against the SQL that defines them, and the pipeline from end to end."""
 
+from functools import partial
+
 import duckdb
 import numpy as np
 import pytest
@@ -7,8 +9,8 @@ import pytest
 import corpus_pipeline
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_DOCS, bag, documents, prose
-from tracelake.llm import bpe, jobs
-from tracelake.session import stage
+from tracelake.llm import bpe, decontamination, jobs, quality
+from tracelake.session import stage, staged_in_turn
 
 QUESTION = prose(77, 30)
 FOOTER = "Thank you for reading issue {} of the gazette"
@@ -23,10 +25,10 @@ DOCS = [
 ]
 
 
-def write_tables(spark, folder, docs, *clashing):
+def write_tables(spark, folder, docs, *clashing, item=QUESTION):
     rows = documents(spark, docs, *clashing).selectExpr("*", "CAST(NULL AS string) AS lang", "-1L AS n_chars")
     rows.write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame([(1, QUESTION)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
@@ -64,5 +66,26 @@ def test_a_later_stage_takes_odd_rows_by_itself(spark, tmp_path, no, n_rows):
     assert len(corpus_pipeline.STAGES[no][1](spark, docs, folder).collect()) == n_rows
 
 
+def survivors(spark, folder):
+    filters = [partial(apply, spark, sf_dir=folder) for _, apply in corpus_pipeline.STAGES[:-1]]
+    return staged_in_turn(jobs.read_table(spark, folder, "documents"), filters)
+
+
+def test_cutting_a_shared_line_neither_hides_a_benchmark_item_nor_leaves_a_stub(spark, tmp_path):
+    shared = "Which of the following is the best answer to the question above?"
+    item = f"{prose(50, 12)}\n{shared}\n{prose(51, 12)}"
+    earlier = [(no, f"{prose(no, 80)}\n{shared}") for no in range(1, 6)]
+    quoting, namesake, stub = (6, f"{prose(6, 80)}\n{item}"), (6, prose(60, 80)), (7, f"{shared}\nof the rest")
+    kept = survivors(spark, write_tables(spark, tmp_path, [*earlier, quoting, namesake, stub], item=item))
+    assert bag(kept.select("doc_id", "text")) == bag([earlier[0], *((no, prose(no, 80)) for no in range(2, 6)), namesake])
+
+
+def test_no_survivor_of_the_sample_fails_the_quality_rules_or_had_a_benchmark_item(spark, samples):
+    folder = str(samples / "sf0.1")
+    kept, tables = survivors(spark, folder), (jobs.read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    assert kept.count() == quality.drop_low_quality(kept).count() > 7_000
+    assert decontamination.find_contamination(*tables).where("contaminated").join(kept, "doc_id").isEmpty()
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).collect() == []

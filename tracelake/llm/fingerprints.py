@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.llm.rows import let, map_texts, with_costly_fields
+from tracelake.functions.sql import let
+from tracelake.llm.rows import map_texts, with_costly_fields
 
 WINDOW_BYTES = 5
 BUCKET_BITS = 8

@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.functions.sql import columns, computed_once, literal, named, record
+from tracelake.functions.sql import columns, computed_once, let, literal, named, record
 from tracelake.functions.text import replaced
-from tracelake.llm.rows import IDENTITY, SPACE, identity, let, unused_name, with_fields
+from tracelake.llm.rows import IDENTITY, SPACE, identity, unused_name, with_fields
 from tracelake.session import stage
 from tracelake.skew import lookup
 

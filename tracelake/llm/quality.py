@@ -8,8 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.functions.sql import literal, literals, record, when
-from tracelake.llm.rows import SPACE, let, with_fields
+from tracelake.functions.sql import let, literal, literals, record, when
+from tracelake.llm.rows import SPACE, with_fields
 
 # The base rule, which holds whatever the table says.
 MIN_WORDS = 10
@@ -150,7 +150,7 @@ def judge_quality(
 
 
 def drop_low_quality(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Mapping[str, str] = STOP_WORDS
+    docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Mapping[str, str] = STOP_WORDS, only_if: str = "true"
 ) -> DataFrame:
-    """The rows that `judge_quality` keeps, unchanged."""
-    return docs.where(f"{_verdict(docs, rules, stop_words)}.kept")
+    """The rows that `judge_quality` keeps, unchanged. A row that does not satisfy `only_if` stays without being judged."""
+    return docs.where(f"IF({only_if}, {_verdict(docs, rules, stop_words)}.kept, true)")

@@ -30,16 +30,6 @@ def identity() -> list[Column]:
     return columns(doc_rank=f"coalesce(CAST(doc_id AS bigint), {LAST_RANK})", text_hash="xxhash64(coalesce(text, ''))")
 
 
-def let(body: str, /, **bindings: str) -> str:
-    """The SQL `body`, in which each binding is evaluated once. A binding may use the earlier ones.
-
-    Catalyst would paste a column's expression into the lambdas that use it, to be evaluated for every element.
-    """
-    for name, value in reversed(bindings.items()):
-        body = f"transform(array({value}), {name} -> {body})[0]"
-    return body
-
-
 def unused_name(rows: DataFrame) -> str:
     """A name for a working column that clashes with none of `rows`."""
     return "_" * (1 + max(map(len, rows.columns)))

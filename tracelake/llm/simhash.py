@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tracelake.functions.sql import columns, named
+from tracelake.functions.sql import columns, let, named
 from tracelake.llm import bk_tree
-from tracelake.llm.rows import IDENTITY, identity, let, map_texts
+from tracelake.llm.rows import IDENTITY, identity, map_texts
 from tracelake.llm.words import shingles
 from tracelake.operators.components import collapse_links, connected_components
 from tracelake.session import stage
@@ -165,8 +165,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one unchanged row of each group: that with the smallest id, and among such one fixed by its content."""
     groups = _groups(docs, shingle_words, max_distance, MAX_TREE_SIZE, MAX_BROADCAST_BYTES)
-    heads = groups.where(" AND ".join(f"head.{name} = {name}" for name in IDENTITY))
-    place = f"row_number() OVER (PARTITION BY {', '.join(IDENTITY)} ORDER BY other_columns)"
+    is_head = " AND ".join(f"head.{name} = {name}" for name in IDENTITY)
+    members = groups.where("group_size > 1").groupBy(*IDENTITY).agg(*columns(n="count(*)", is_head=f"max({is_head})"))
+    contested = stage(members.where("n > 1 OR NOT is_head"))
     rows = docs.select(F.struct("*").alias("doc"), *identity())
-    rows = rows.withColumn("other_columns", F.col("doc").dropFields("text").cast("string"))
-    return rows.withColumn("place", F.expr(place)).where("place = 1").join(heads, IDENTITY, "left_semi").select("doc.*")
+    kept, repeated_heads = lookup(rows, contested, IDENTITY, "left_anti").select("doc.*"), contested.where("is_head")
+    if repeated_heads.isEmpty():
+        return kept
+    copies = lookup(rows, repeated_heads, IDENTITY, "left_semi")
+    copies = copies.withColumn("other_columns", F.col("doc").dropFields("text").cast("string"))
+    place = f"row_number() OVER (PARTITION BY {', '.join(IDENTITY)} ORDER BY other_columns)"
+    return kept.union(copies.withColumn("place", F.expr(place)).where("place = 1").select("doc.*"))
