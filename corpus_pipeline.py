@@ -6,43 +6,69 @@ the stage before it kept, and all but the last return rows with the columns of `
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelake.llm import bpe, decontamination, jobs, lines, quality, simhash
-from tracelake.session import stage
+from tracelake.llm.rows import unused_name
+from tracelake.session import staged_in_turn
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the quality rules. Null and empty texts do not."""
+    """The documents that pass the quality rules. Null and empty texts do not.
+
+    Each row is judged alone and whole, so repeated rows share their fate and an empty table stays empty. Other columns pass
+    unchanged, whatever their names.
+    """
     return quality.drop_low_quality(docs)
 
 
 def strip_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without boilerplate lines, with `n_chars` brought up to date. One that loses every line goes."""
+    """The documents without boilerplate lines, with `n_chars` brought up to date.
+
+    One that lost lines must pass the quality rules again, so no stub is left. Null and empty texts lose none and stay. Long
+    texts are read whole, repeated rows are cut alike, and an empty table stays empty. Other columns pass unchanged,
+    whatever their names.
+    """
     jobs.prepare(spark)
     # Packed away, the caller's columns are safe from those that the operator adds.
     rows = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("doc"))
-    stripped = lines.drop_recurring_lines(rows).where("n_dropped = 0 OR n_dropped < n_lines")
-    doc = F.col("doc").withField("text", F.col("text"))
+    doc, was_cut = F.col("doc").withField("text", F.col("text")), unused_name(docs)
     if "n_chars" in docs.columns:
         doc = doc.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return stripped.select(doc.alias("doc")).select("doc.*")
+    stripped = lines.drop_recurring_lines(rows).select(F.inline(F.array(doc)), F.expr(f"n_dropped > 0 AS {was_cut}"))
+    return quality.drop_low_quality(stripped, only_if=was_cut).drop(was_cut)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of documents with close fingerprints, the one with the smallest id; of repeated rows, one."""
+    """Of each group of documents with close fingerprints, the one with the smallest id; of repeated rows, one.
+
+    Null and empty texts form one group. Long texts are read whole, and an empty table stays empty. Other columns pass
+    unchanged, whatever their names.
+    """
     jobs.prepare(spark)
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that contain no item of the folder's `benchmark` table. Null and empty texts contain none."""
-    return decontamination.drop_contaminated(docs, jobs.read_table(spark, sf_dir, "benchmark"))
+    """The documents that contain no item of the folder's `benchmark`, and did not in its `documents`, before any cuts.
+
+    Null and empty texts contain none. Long texts are searched whole, repeated rows share their fate, and an empty table
+    stays empty. Other columns pass unchanged, whatever their names.
+    """
+    originals, benchmark = (jobs.read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    unsuspected = decontamination.drop_contaminated_at_source(docs, originals, benchmark)
+    return decontamination.drop_contaminated(unsuspected, benchmark)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's packed `token_ids`, their number, and whether they decode to its text. A null text has none."""
+    """Each document's packed `token_ids`, their number, and whether they decode to its text.
+
+    Null and empty texts have no tokens. Long texts are encoded whole, each repeated row gives a row, and an empty table
+    stays empty. Columns other than `doc_id` are left behind.
+    """
     jobs.prepare(spark)
     ranks = bpe.read_ranks(jobs.tokenizer_file(jobs.BPE_RANKS_FILE))
     return bpe.encode(docs.select("doc_id", "text"), ranks, verify=True).drop("text")
@@ -58,9 +84,6 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`. What a stage hands on goes through the shared folder."""
-    docs = jobs.read_table(spark, sf_dir, "documents")
-    *filters, (_, last) = STAGES
-    for _, apply in filters:
-        docs = stage(apply(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+    """Apply all stages to the folder's `documents`. A stage's result lies in the shared folder until the next is written."""
+    *filters, last = (partial(apply, spark, sf_dir=sf_dir) for _, apply in STAGES)
+    return last(staged_in_turn(jobs.read_table(spark, sf_dir, "documents"), filters))
