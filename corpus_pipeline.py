@@ -19,8 +19,8 @@ from tracelake.session import staged_in_turn
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that pass the quality rules. Null and empty texts do not.
 
-    Each row is judged alone and whole, so repeated rows share their fate and an empty table stays empty. Other columns pass
-    unchanged, whatever their names.
+    Each row is judged alone and whole, so repeated rows share their fate and an empty table stays empty. Other columns
+    pass unchanged, whatever their names.
     """
     return quality.drop_low_quality(docs)
 
@@ -28,9 +28,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def strip_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without boilerplate lines, with `n_chars` brought up to date.
 
-    One that lost lines must pass the quality rules again, so no stub is left. Null and empty texts lose none and stay. Long
-    texts are read whole, repeated rows are cut alike, and an empty table stays empty. Other columns pass unchanged,
-    whatever their names.
+    One that lost lines must pass the quality rules again, so no stub is left. Null and empty texts lose none and stay.
+    Long texts are read whole, repeated rows are cut alike, and an empty table stays empty. Other columns pass
+    unchanged, whatever their names.
     """
     jobs.prepare(spark)
     # Packed away, the caller's columns are safe from those that the operator adds.
@@ -84,6 +84,6 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`. A stage's result lies in the shared folder until the next is written."""
+    """Apply all stages to the folder's `documents`. A stage's result is stored until the next one is."""
     *filters, last = (partial(apply, spark, sf_dir=sf_dir) for _, apply in STAGES)
     return last(staged_in_turn(jobs.read_table(spark, sf_dir, "documents"), filters))

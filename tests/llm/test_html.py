@@ -37,8 +37,9 @@ HAND_WRITTEN = {
     + BODY.replace("<p>Short one.</p>", '<section id="discussion"><h2 id="related-work">Short one.</h2>')
     + f'</section></article><section id="discussion"><h2>Discussion</h2>{REMARKS}</section>',
     "chapter without a heading": "<article>" + BODY.replace("<p>Short", '<section id="discussion"><p>Short'),
-    "highlighted code": "<article>" + BODY.replace("<p>Short one.</p>", '<pre><span class="comment">Short one.</span></pre>'),
-    "custom element in a paragraph": "<article>" + BODY.replace("Short one.", "Short <relative-time>one</relative-time>."),
+    "highlighted code": "<article>"
+    + BODY.replace("<p>Short one.</p>", '<pre><span class="comment">Short one.</span></pre>'),
+    "inline custom element": "<article>" + BODY.replace("Short one.", "Short <relative-time>one</relative-time>."),
     "inserts": "<article>"
     + BODY.replace("<p>Short", f'<div class="ad"><p>{prose(7, 30)}</p></div><aside>{prose(8, 30)}</aside><p>Short')
     + f'<form><p>{prose(9, 15)}</p><input></form><div class="comments">{REMARKS}</div></article>',
@@ -58,12 +59,15 @@ def model(spark):
         ("<p><b>open<p>next<ul><li>one<li>two</ul>after", ["open", "next", "one", "two", "after"]),
         ('<p>a<span hidden>b</span>c</p><div style="DISPLAY: none"><p>d</div>e<p hidden>f<p>g', ["ac", "e", "g"]),
         ('</div></b><p title="a > b">1 < 2<button><div>no</div></button>!<a href="', ["1 < 2!"]),
-        ("<p><x-a>a</x-a> b <x-b>c</x-b></p><x-c>d</x-c> e<br><x-d>f</x-d><x-d>g</x-d><x-e><p>h</x-e>i", ["a b c", "d e", *"fghi"]),
+        (
+            "<p><x-a>a</x-a> b <x-b>c</x-b></p><x-c>d</x-c> e<br><x-d>f</x-d><x-d>g</x-d><x-e><p>h</x-e>i",
+            ["a b c", "d e", *"fghi"],
+        ),
         ("<div>" * 20_000 + "deep", ["deep"]),
         ("<p>a<![foo]>b<![ x>c<![if !IE]>d<![endif]><![", ["abcd"]),
         (f'<p class="&#{"9" * 5_000};">&#{"0" * 5_000}65;&#{"9" * 5_000};', ["A\ufffd"]),
     ],
-    ids=["inline", "unrendered", "implied ends", "hidden", "broken", "custom", "deep", "marked sections", "long references"],
+    ids="inline, unrendered, implied ends, hidden, broken, custom, deep, marked sections, long references".split(", "),
 )
 def test_pages_are_cut_into_visible_blocks(markup, blocks):
     assert [node.text for node in parse(markup).nodes if node.text] == blocks

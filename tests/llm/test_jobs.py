@@ -77,12 +77,14 @@ def test_cutting_a_shared_line_neither_hides_a_benchmark_item_nor_leaves_a_stub(
     earlier = [(no, f"{prose(no, 80)}\n{shared}") for no in range(1, 6)]
     quoting, namesake, stub = (6, f"{prose(6, 80)}\n{item}"), (6, prose(60, 80)), (7, f"{shared}\nof the rest")
     kept = survivors(spark, write_tables(spark, tmp_path, [*earlier, quoting, namesake, stub], item=item))
-    assert bag(kept.select("doc_id", "text")) == bag([earlier[0], *((no, prose(no, 80)) for no in range(2, 6)), namesake])
+    cut = [(no, prose(no, 80)) for no in range(2, 6)]
+    assert bag(kept.select("doc_id", "text")) == bag([earlier[0], *cut, namesake])
 
 
 def test_no_survivor_of_the_sample_fails_the_quality_rules_or_had_a_benchmark_item(spark, samples):
     folder = str(samples / "sf0.1")
-    kept, tables = survivors(spark, folder), (jobs.read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    tables = (jobs.read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    kept = survivors(spark, folder)
     assert kept.count() == quality.drop_low_quality(kept).count() > 7_000
     assert decontamination.find_contamination(*tables).where("contaminated").join(kept, "doc_id").isEmpty()
 

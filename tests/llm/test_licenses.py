@@ -48,7 +48,8 @@ def all_matches(text):
         if any(5 * len(wanted.intersection(window)) >= 4 * len(wanted) for window in windows):
             phrases = (r"\W+".join(plain_words(phrase)) for phrase in re.findall(r"(?s)\[(.*?)]", wording))
             ending = r"(?:(?<=\d)[-.]0)?+(?:[-.](?:only|or|license)\b|(?![-.]?\w))"
-            found |= {name} if all(re.search(rf"(?i)(?<!\w)(?<!\w[-.]){said}{ending}", text) for said in phrases) else set()
+            if all(re.search(rf"(?i)(?<!\w)(?<!\w[-.]){said}{ending}", text) for said in phrases):
+                found.add(name)
     return found
 
 
@@ -63,7 +64,8 @@ def test_the_scan_finds_what_every_window_against_every_template_finds():
 
 
 GNU_NOTICE = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}
-    Public License as published by the Free Software Foundation; either version {}, or (at your option) any later version."""
+    Public License as published by the Free Software Foundation; either version {}, or (at your option) any later
+    version."""
 NOTICES = {
     GNU_NOTICE.format("General", "1"): "GPL-1.0",
     GNU_NOTICE.format("Library General", "2 of the License"): "LGPL-2.0",
@@ -80,7 +82,8 @@ NOTICES = {
     GNU_NOTICE.format("Simpler General", "3 of the License"): None,
     "SPDX-License-Identifier: MIT-CMU": None,
     "SPDX-License-Identifier: BSD-3-Clause-LBNL": None,
-    'Licensed under the Solderpad License, Version 2.0 (the "License"); you may not use this file except in compliance': None,
+    """Licensed under the Solderpad License, Version 2.0 (the "License"); you may not use this file except in
+    compliance with the License.""": None,
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.1.": None,
     "a non-MIT license": None,
 }

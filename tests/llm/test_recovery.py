@@ -5,14 +5,22 @@ from functools import partial
 import pytest
 
 from tests.llm.corpus import bag
-from tracelake.llm import jobs, lines, simhash, substrings, urls
+from tracelake.llm import alignment, collocations, jobs, lines, simhash, substrings, urls
 
 
 def judge_urls(pages):
     return urls.judge_urls(pages.drop("html"), urls.rule_table(pages.sparkSession, jobs.URL_RULES))
 
 
+def score_links(docs):
+    pair = alignment.TokenizerPair(*map(jobs.tokenizer_file, (jobs.BYTE_LEVEL_FILE, jobs.PIECES_FILE)))
+    scored = alignment.score_links(alignment.align(docs, pair), pair, max_shared_pairs=100)
+    return scored.select("doc_id", "n_best", "count_sum")
+
+
 OPERATORS = {
+    "alignment": ("documents", score_links),
+    "collocations": ("documents", collocations.count_phrases),
     "lines": ("documents", lines.drop_recurring_lines),
     "simhash": ("documents", simhash.drop_near_duplicates),
     "substrings": ("documents", substrings.remove_repeated_passages),

@@ -1,4 +1,4 @@
-"""Telling a stream's story batch by batch. A scenario mostly waits for small Spark jobs, so those of a file run at once."""
+"""A stream's story, batch by batch. A scenario mostly waits for small Spark jobs, so those of a file run at once."""
 
 from __future__ import annotations
 
@@ -83,11 +83,10 @@ class Scenario:
         for step, name, properties in set(steps.select("operatorId", "operatorName", "operatorProperties").collect()):
             views = [{"joinSide": side} for side in ("left", "right")] if "Join" in name else [{}]
             if properties:
-                views = [
-                    {"readRegisteredTimers": True} if "imer" in held["stateName"] else {"stateVarName": held["stateName"]}
-                    for held in json.loads(properties)["stateVariables"]
-                    if "timestampToKey" not in held["stateName"]
-                ]
+                variables = json.loads(properties)["stateVariables"]
+                kinds = {held["stateName"]: held["stateVariableType"] for held in variables}
+                views = [{"stateVarName": variable} for variable, kind in kinds.items() if kind != "TimerState"]
+                views += [{"readRegisteredTimers": True}] * ("TimerState" in kinds.values())
             parts += [self.spark.read.load(folder, "statestore", operatorId=step, **view, **options) for view in views]
         return sum(part.count() for part in parts)
 

@@ -66,9 +66,11 @@ def test_no_state_key_of_a_document_holds_much_of_the_daemon(given):
 @scenario
 def test_a_summary_falls_back_when_an_amendment_withdraws_what_it_shows(given):
     def said(span_id, event_id, user=None):
-        return row(0, span_id, "LOG", event_id, log_level="WARN" if user else "INFO", metadata_json=json.dumps({"user.id": user}))
+        level, metadata = "WARN" if user else "INFO", json.dumps({"user.id": user})
+        return row(0, span_id, "LOG", event_id, log_level=level, metadata_json=metadata)
 
-    bounds = [row(0, "top", "START", 0, metadata_json=OPENING, ref_number=2), row(0, "top", "END", metadata_json=CLOSING)]
+    bounds = [row(0, "top", "START", 0, metadata_json=OPENING, ref_number=2)]
+    bounds += [row(0, "top", "END", metadata_json=CLOSING)]
     users = [row(0, "side", "START", ref_number=1), said("side", 2, "a"), said("top", 100, "b"), said("top", 900, "c")]
     given.run(streams.trace_summary_stream, bounds + users, [said("top", 900)], [said("top", 100)])
     table = given.outputs.keyed("summaries", TRACE)
@@ -99,7 +101,7 @@ def test_published_summaries_equal_the_export_however_the_events_came(given):
     assert_same_rows(feed.select(*exported.columns).toArrow(), exported.toArrow())
 
 
-FACTS = {"n": Fact("sum", "n"), "low": Fact("min", "low"), "names": Fact("union", "names"), "last": Fact("max", "v", "at")}
+FACTS = {"n": Fact("sum", "n"), "low": Fact("min", "n"), "names": Fact("union", "n"), "last": Fact("max", "n", "at")}
 
 
 def members(no):

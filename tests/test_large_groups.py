@@ -24,6 +24,7 @@ JOBS = [
     streams.span_log_stream,
     streams.trace_update_feed,
     streams.trace_tree_stream,
+    streams.resend_filter_stream,
     spans.call_retries,
     spans.nonmonotonic_events,
     spans.span_self_time,

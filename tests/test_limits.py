@@ -67,7 +67,8 @@ def test_a_snapshot_keeps_attributes_that_stand_beside_deep_metadata(spark):
 
 
 def test_a_fault_deep_down_makes_metadata_malformed_and_an_endless_name_too_large(events):
-    texts = [f'{{"a":{"[" * 1_100}{fault}{"]" * 1_100}}}' for fault in BROKEN_DEEP_DOWN] + [json.dumps({"n" * 60_000: 1})]
+    texts = [f'{{"a":{"[" * 1_100}{fault}{"]" * 1_100}}}' for fault in BROKEN_DEEP_DOWN]
+    texts.append(json.dumps({"n" * 60_000: 1}))
     problems = metadata.audit(events(*(event("a", "START", metadata_json=text) for text in texts))).orderBy("record_id")
     assert [found.problem for found in problems.collect()] == ["not_json"] * len(BROKEN_DEEP_DOWN) + ["too_large"]
 
@@ -111,8 +112,13 @@ def test_reading_metadata_takes_no_python_step(spark, rough_dir, job):
 
 
 def test_a_posted_number_with_an_exponent_keeps_every_digit(spark):
-    members = {"exact": '"timestamp":9007199254740993e0', "fraction": '"timestamp":9007199254740993e-1', "text": '"service_name":1234567890123456e0'}
-    bodies = (f'{{"span_data":[{{"span_id":"{case}","start_event":{{"event_id":1e3}},{member}}}]}}' for case, member in members.items())
+    members = {
+        "exact": '"timestamp":9007199254740993e0',
+        "fraction": '"timestamp":9007199254740993e-1',
+        "text": '"service_name":1234567890123456e0',
+    }
+    form = '{{"span_data":[{{"span_id":"{}","start_event":{{"event_id":1e3}},{}}}]}}'
+    bodies = (form.format(*case) for case in members.items())
     usual = {"received_at": FIRST_DAY, "endpoint": BULK_ENDPOINT}
     posts = as_arrow("http_uploads", [usual | {"request_id": no, "body_text": body} for no, body in enumerate(bodies)])
     accepted = uploads.http_posts(spark.createDataFrame(posts)).events.select("span_id", "event_id", "timestamp_us")

@@ -49,6 +49,20 @@ def test_scratch_space_removes_only_what_was_made_inside_it(spark):
     assert folders() == before and earlier.count() == 3
 
 
+def test_each_step_in_turn_releases_the_result_before_it(spark):
+    def staged():
+        return set(Path(session.shared_dir(spark)).glob("tracelake-stage-*"))
+
+    def step(rows):
+        held.append(len(staged() - before))
+        return session.stage(rows.selectExpr("id + 1 AS id"))
+
+    before, held = staged(), []
+    with session.scratch_space():
+        assert session.staged_in_turn(spark.range(1), [step] * 3).collect() == [(3,)]
+    assert held == [0, 1, 1] and staged() == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=session.SHARED_DIR_SETTING):

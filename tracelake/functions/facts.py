@@ -59,7 +59,7 @@ class Fact:
         return f"array_{self.how}({pieces})"
 
     def combined(self, one: Any, other: Any) -> Any:
-        """`merged` for two pieces that a stateful processor has as JSON values. Of two in one place, the first stays."""
+        """`merged` for two pieces that a processor has as JSON values. Of two in one place, the first stays."""
         if one is None or other is None:
             return other if one is None else one
         if self.how == "sum":

@@ -79,11 +79,14 @@ def with_signal(rows: DataFrame) -> DataFrame:
     return with_keys(rows, signal=signal_key(rows))
 
 
-def object_text(key: str) -> str:
-    """A key's object as JSON text with its members in their original order; null if it is no object."""
+def object_text(key: str, whole: bool = True) -> str:
+    """A key's object as JSON text with its members in their original order; null if it is no object.
+
+    Unless it is wanted `whole`, parts that are too deep for Spark's parser stay folded into strings.
+    """
     path = f"IF({is_nested(key)}, {literal('$.' + key)}, {literal(f'$[{key!r}]')})"
     # Beyond the limits of Spark's parser there is only the parsed value, whose members are sorted.
-    sorted_text = json_text(_key_variant(key), "metadata_json")
+    sorted_text = json_text(_key_variant(key), "metadata_json") if whole else f"CAST({_key_variant(key)} AS string)"
     return when(is_object(_key_variant(key)), f"coalesce(get_json_object(metadata_json, {path}), {sorted_text})")
 
 
@@ -94,6 +97,6 @@ def read_request_headers(parsed: DataFrame, **headers: str) -> DataFrame:
         spelling = f"get(filter(json_object_keys(_headers), sent -> lower(sent) = {literal(name)}), 0)"
         return f"""variant_get(try_parse_json(_headers), concat('$["', {spelling}, '"]'))"""
 
-    texts = computed_once(parsed, "_headers", object_text("http.request.headers"))
+    texts = computed_once(parsed, "_headers", object_text("http.request.headers", whole=False))
     found = texts.selectExpr(*parsed.columns, *named(**{column: header(name) for column, name in headers.items()}))
     return found.selectExpr(*parsed.columns, *named(**{column: string_value(column) for column in headers}))

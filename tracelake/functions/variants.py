@@ -6,7 +6,6 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tracelake.functions.sql import computed_once, let, literal, literals, record, when
 from tracelake.functions.text import is_blank, replaced
@@ -42,6 +41,10 @@ def with_numbers(text: str, spelled: str, only: str = _NUMBER) -> str:
     return replaced(text, (rf'\G((?:{_STRING}|[^"0-9-]++|(?!{only}){_NUMBER})*+){wanted}', f"$1{spelled}"))
 
 
+def _is_long(text: str) -> str:
+    return f"octet_length({text}) > {_WITHIN_LIMITS_BYTES}"
+
+
 def _has_respelled_number(text: str, after: str = ":") -> str:
     return f"{text} RLIKE {literal(after + _RESPELLED_NUMBER)}"
 
@@ -89,7 +92,28 @@ def json_text(variant: str, source: str) -> str:
         whole = f"replace({whole}, {edge})"
     for char, meaning in _FOLDED.items():
         whole = f"replace({whole}, {_fold_mark(source, meaning)}, {literal(char)})"
-    return f"IF(octet_length({source}) > {_WITHIN_LIMITS_BYTES}, {whole}, {plain})"
+    return f"IF({_is_long(source)}, {whole}, {plain})"
+
+
+def _parsed(text: str, body: str) -> str:
+    """The value that `body`, a form of `text`, spells; null unless all of it is exactly one well-formed value.
+
+    Spark's parser stops after the first value and ignores the rest. The body is therefore parsed as the first element
+    of an array whose second is the text's own hash: the hash is found in its place only if nothing was left over.
+
+    It also has limits of size, so a long text that it refuses, and no other, gets a second reading with wider ones. Its
+    deep parts are then checked without being built, and are held as strings that `json_text` turns back.
+    """
+    seal = f"xxhash64({text})"
+    limits = f"map({literals(str(part) for limit in _WIDE_LIMITS.items() for part in limit)})"
+    skimmed = f"""from_json(concat('{{"value":', body, ',"seal":', {seal}, '}}'), 'seal bigint', {limits}).seal"""
+    reread = f"from_json(concat('[', {_folded('body', text)}, ',', {seal}, ']'), 'variant', {limits})"
+    second = when(f"{_is_long(text)} AND {skimmed} = {seal}", reread)
+    return let(
+        when(f"try_variant_get(sealed, '$[1]', 'bigint') = {seal}", "variant_get(sealed, '$[0]')"),
+        body=body,
+        sealed=f"coalesce(try_parse_json(concat('[', body, ',', {seal}, ']')), {second})",
+    )
 
 
 def with_variant(
@@ -104,33 +128,20 @@ def with_variant(
 ) -> DataFrame:
     """Add column `name`: the JSON value in `text`, or null unless the whole text is exactly one well-formed value.
 
-    Spark's parser stops after the first value and ignores the rest. The text is therefore parsed as the first element
-    of an array whose second is the text's own hash: the hash is found in its place only if nothing was left over.
-
-    It also has limits of size, so a long text that it refuses, and no other, gets a second reading with wider ones. Its
-    deep parts are then checked, and held as strings that `json_text` turns back. What is too deep or long even for that is
-    null as well, and marked in the column `too_large` if one is named.
+    What is too deep or too long to be read is null as well, and marked in the column `too_large` if one is named.
 
     A `body` is parsed in place of the text that it was made from. With `numbers_as_written`, numbers may turn into
     strings so that a version `1.10` does not become `1.1`.
     """
     if numbers_as_written:
         body = f"IF({_has_respelled_number(text)}, {with_numbers(text, '"$2"')}, {text})"
-    body, seal, is_long = body or text, f"xxhash64({text})", f"octet_length({text}) > {_WITHIN_LIMITS_BYTES}"
-    limits = f"map({literals(str(part) for limit in _WIDE_LIMITS.items() for part in limit)})"
-    skimmed = f"""from_json(concat('{{"value":', body, ',"seal":', {seal}, '}}'), 'seal bigint', {limits}).seal"""
-    reread = f"from_json(concat('[', {_folded('body', text)}, ',', {seal}, ']'), 'variant', {limits})"
-    second = when(is_long, let(when(f"{skimmed} = {seal}", reread), body=body))
-    sealed = f"coalesce(try_parse_json(concat('[', {body}, ',', {seal}, ']')), {second})"
-    parsed = computed_once(rows, name, when(f"{only_if} AND NOT {is_blank(text)}", sealed))
-    if too_large:
-        long_name = f"exists(tokens, token -> endswith(token, ':') AND length(token) > {_MAX_NAME_LENGTH})"
-        beyond = _with_nesting(text, f"nesting.deepest > {MAX_DEPTH} OR {long_name}")
-        unread = f"{name} IS NULL AND {is_long} AND (octet_length({text}) > {_SURELY_FITTING_BYTES} OR {beyond})"
-        parsed = computed_once(parsed, too_large, f"coalesce({only_if} AND {unread}, false)")
-    return parsed.withColumn(
-        name, F.expr(when(f"try_variant_get({name}, '$[1]', 'bigint') = {seal}", f"variant_get({name}, '$[0]')"))
-    )
+    parsed = computed_once(rows, name, when(f"{only_if} AND NOT {is_blank(text)}", _parsed(text, body or text)))
+    if not too_large:
+        return parsed
+    long_name = f"exists(tokens, token -> endswith(token, ':') AND length(token) > {_MAX_NAME_LENGTH})"
+    beyond = _with_nesting(text, f"nesting.deepest > {MAX_DEPTH} OR {long_name}")
+    unread = f"{name} IS NULL AND {_is_long(text)} AND (octet_length({text}) > {_SURELY_FITTING_BYTES} OR {beyond})"
+    return computed_once(parsed, too_large, f"coalesce({only_if} AND {unread}, false)")
 
 
 def member(variant: str, *names: str) -> str:
@@ -183,13 +194,14 @@ def with_objects(rows: DataFrame, variant: str, text: str, names: Sequence[str])
 
     `variant` is `text` as parsed with `numbers_as_written`. Where that made strings of numbers, they are numbers again.
     """
-    objects = ", ".join(is_object(member(variant, name)) for name in names)
-    wanted = f"array_contains(array({objects}), true) AND {_has_respelled_number(text, after=r'[:,\[]')}"
-    marked = with_variant(rows, "_marked", text, only_if=wanted, body=with_numbers(text, f'"{NUMBER_MARK}$2"'))
-    found = computed_once(marked, "_found", picked(f"coalesce(_marked, {variant})", ([name] for name in names), "variant"))
 
     def whole(name: str) -> str:
-        restored = replaced(json_text(f"_found.{name}", text), (f'"{NUMBER_MARK}({_NUMBER})"', "$1"))
-        return f"nullif({when(is_object(f'_found.{name}'), restored)}, '{{}}') AS {name}"
-
-    return found.selectExpr(*rows.columns, *map(whole, names))
+        restored = replaced(json_text(f"marked.{name}", text), (f'"{NUMBER_MARK}({_NUMBER})"', "$1"))
+        return f"nullif({when(is_object(f'marked.{name}'), restored)}, '{{}}')"
+
+    paths, again = [[name] for name in names], _parsed(text, with_numbers(text, f'"{NUMBER_MARK}$2"'))
+    marked = f"IF({_has_respelled_number(text, after=r'[:,\[]')}, {picked(again, paths, 'variant')}, found)"
+    texts = let(record(**{name: whole(name) for name in names}), marked=marked)
+    any_object = " OR ".join(is_object(f"found.{name}") for name in names)
+    objects = let(when(any_object, texts), found=picked(variant, paths, "variant"))
+    return rows.selectExpr("*", f"inline(array({objects}))")

@@ -66,9 +66,9 @@ def _cutter(tokenizers: TokenizerPair) -> _Cutter:
 def align(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     """Add the packed `a_ids` and `b_ids` of a space and each `text`, and its `groups` as `a1,a2|b1;a3|b2,b3`.
 
-    `n_a`, `n_b`, `n_groups` and `n_links` count them. The names of special tokens are ordinary text. A text that is null,
-    empty, or that either tokenizer does not spell byte for byte has no tokens. Texts are encoded whole and alone, so rows
-    may repeat, an empty table stays empty and nothing is shuffled. Columns of the same names are replaced.
+    `n_a`, `n_b`, `n_groups` and `n_links` count them. The names of special tokens are ordinary text. A text that is
+    null, empty, or that either tokenizer does not spell byte for byte has no tokens. Texts are encoded whole and alone,
+    so rows may repeat, an empty table stays empty and nothing is shuffled. Columns of the same names are replaced.
     """
     encoder, cutter = PairEncoder(tokenizers), _cutter(tokenizers)
     numerals = numerals_up_to(max(tokenizers.a.size, tokenizers.b.size))
@@ -151,7 +151,9 @@ class _Scorer:
         return pa.StructArray.from_arrays([*sums, unscored], fields=list(_SCORES))
 
 
-def score_links(aligned: DataFrame, tokenizers: TokenizerPair, *, max_shared_pairs: int = MAX_SHARED_PAIRS) -> DataFrame:
+def score_links(
+    aligned: DataFrame, tokenizers: TokenizerPair, *, max_shared_pairs: int = MAX_SHARED_PAIRS
+) -> DataFrame:
     """Add to the rows of `align` how usual their links are among all those rows, by the `link_counts` of each link.
 
     `n_best` is the number of links whose pair is best, and `count_sum` the sum of their counts. Both are 0 without

@@ -51,8 +51,8 @@ def _piece_tokens(model: SentencePieceProcessor) -> list[bytes]:
 class TokenizerPair:
     """A byte-level tokenizer `a` and a SentencePiece model `b`, which puts a space before each text.
 
-    `same_bytes` maps each id of `a` to the id of `b` that has the same bytes, or to -1. Where `b` has both a piece and a
-    fallback byte for them, it is the later id, the piece, since only that occurs.
+    `same_bytes` maps each id of `a` to the id of `b` that has the same bytes, or to -1. Where `b` has both a piece and
+    a fallback byte for them, it is the later id, the piece, since only that occurs.
     """
 
     def __init__(self, byte_level_file: str | Path, piece_file: str | Path) -> None:
@@ -106,7 +106,7 @@ class PairEncoder:
         return tokenizer, SentencePieceProcessor(model_proto=self._files[1])
 
     def _learn(self, words: list[str]) -> None:
-        """Encode many words in few calls, and cut the ids at the words' ends. One that is misspelled is found by halving."""
+        """Encode many words in few calls, and cut the ids at their ends. One that is misspelled is found by halving."""
         a, b = self._libraries
         lines = [" ".join(words[at : at + _WORDS_PER_CALL]) for at in range(0, len(words), _WORDS_PER_CALL)]
         found = (a.encode(" " + line, add_special_tokens=False).ids for line in lines), map(b.encode, lines)

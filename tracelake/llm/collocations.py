@@ -46,7 +46,7 @@ UNKNOWN_LANGUAGE = "und"
 BREAKS, SPACES = b".,;:!?\n\v\f\r", b" \t"
 
 # The text of one block. There are as many shards, so a shard gets about one block's fingerprints.
-BLOCK_BYTES = 2**23
+BLOCK_BYTES = 2**22
 # The bits of a fingerprint that are kept besides those that choose its shard; at most 24.
 RESIDUE_BITS = 24
 
@@ -176,9 +176,10 @@ def count_phrases(
 ) -> DataFrame:
     """Per `lang`, each `phrase` of 1 to `max_words` words that occurs `min_count` times or more.
 
-    It comes with `n_words`, its exact `count`, overlaps included, and `first_doc_id`, the smallest id that holds it. The
-    empty phrase has the number of all the language's words. A-Z are lowered. A null or missing `lang` is "und", a null
-    text has no words, and a repeated row counts each time. The keyword parameters change the cost, never the result.
+    It comes with `n_words`, its exact `count`, overlaps included, and `first_doc_id`, the smallest id that holds it.
+    The empty phrase has the number of all the language's words. A-Z are lowered. A null or missing `lang` is "und", a
+    null text has no words, and a repeated row counts each time. The keyword parameters change the cost, never the
+    result.
     """
     lang = "CAST(lang AS string)" if "lang" in docs.columns else "NULL"
     rows = docs.selectExpr(
@@ -218,7 +219,7 @@ def _stretch(start: int, n_words: int | str) -> str:
 
 
 def _weakest_cuts(counts: DataFrame, max_words: int) -> DataFrame:
-    """Each phrase of several words with the `cut` into two parts that gives the lowest Dice score, or the first such."""
+    """Each phrase of several words with the first `cut` into two parts that gives its lowest Dice score."""
     cuts = (record(k=str(k), head=_stretch(0, k), tail=_stretch(k, max_words)) for k in range(1, max_words))
     parted = counts.selectExpr("*", each_of(*cuts)).where("k < n_words")
     for part in ("head", "tail"):

@@ -188,12 +188,14 @@ def drop_contaminated(
 def drop_contaminated_at_source(docs: DataFrame, originals: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows that were not cut out of a contaminated one of `originals`, unchanged.
 
-    Dropping a line from the middle of a quoted item hides the quotation, but leaves the rest of it in the text. A row was
-    cut out of an original if that has its id and its first line with a word. A row without words or an original stays.
+    Dropping a line from the middle of a quoted item hides the quotation, but leaves the rest of it in the text. A row
+    was cut out of an original if that has its id and its first line with a word. A row without words or an original
+    stays.
     """
     (doc_rank, _), line = identity(), literal(rf"[^{SPACE}][^\n]*")
     leaking = find_contamination(originals.select("doc_id", "text"), benchmark).where("contaminated")
     known = leaking.select(doc_rank, F.expr(f"explode(regexp_extract_all(text, {line}, 0)) AS line"))
     marks = stage(known.withColumn("line", F.xxhash64("line")).distinct())
-    rows = docs.select(F.struct("*").alias("doc"), doc_rank, F.expr(f"xxhash64(regexp_extract(text, {line}, 0)) AS line"))
+    first_line = F.expr(f"xxhash64(regexp_extract(text, {line}, 0)) AS line")
+    rows = docs.select(F.struct("*").alias("doc"), doc_rank, first_line)
     return lookup(rows, marks, marks.columns, "left_anti").select("doc.*")

@@ -4,8 +4,8 @@ As in TLSH (Oliver et al., 2013), a window of five bytes slides over the text, a
 newest byte is hashed into a bucket. The digest says in which quartile each bucket's count lies. An edit moves a few
 counts, and so changes few of those codes, wherever in the text it is made.
 
-A digest is lower-case hex: two digits for the text's length on a logarithmic scale, one each for the ratios of the first
-and second quartile to the third, and then two bits per bucket. Digests are compared in SQL, without the texts.
+A digest is lower-case hex: two digits for the text's length on a logarithmic scale, one each for the ratios of the
+first and second quartile to the third, and then two bits per bucket. Digests are compared in SQL, without the texts.
 """
 
 from __future__ import annotations

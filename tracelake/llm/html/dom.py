@@ -155,7 +155,7 @@ class _TreeBuilder(HTMLParser):
         return has_text or self.nodes[self._open[-1].block].tag in _TEXT_ONLY
 
     def _close_as_inline(self, depth: int) -> None:
-        """A custom element that held nothing but text was no block after all, and text that follows it continues its run."""
+        """A custom element that held nothing but text was no block after all: text after it continues its run."""
         element = self.nodes.pop()
         self.nodes[element.parent].controls += element.controls
         if self._run_names is not None:

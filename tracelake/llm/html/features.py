@@ -29,10 +29,11 @@ NAME_TOKENS = {
     "main": "article articlebody blog body content entry hentry main post prose story text",
     "header": "head header masthead top topbar",
     "furniture": """
-        ad ads adsbygoogle advert advertisement alert author banner bottom breadcrumb breadcrumbs byline colophon comment
-        commentlist comments complementary consent contentinfo cookie cookies copyright crumbs dialog disclaimer disqus foot
-        footer gdpr login logo meta modal nav navbar newsletter notice pager pagination popup promo rail replies reply
-        respond sidebar signup skip sponsor sponsored subscribe tags teaser toolbar trending widget""",
+        ad ads adsbygoogle advert advertisement alert author banner bottom breadcrumb breadcrumbs byline colophon
+        comment commentlist comments complementary consent contentinfo cookie cookies copyright crumbs dialog
+        disclaimer disqus foot footer gdpr login logo meta modal nav navbar newsletter notice pager pagination popup
+        promo rail replies reply respond sidebar signup skip sponsor sponsored subscribe tags teaser toolbar trending
+        widget""",
     # These name furniture too, but may just as well be the subject of a chapter.
     "topic": """
         advertising discussion feedback legal menu more navigation popular recommended related responses search share

@@ -151,7 +151,7 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """How each document's tokens under two vocabularies line up, how usual its links are, and a digest of its groups."""
+    """How each document's tokens in two vocabularies line up, how usual its links are, and a digest of its groups."""
     pair = alignment.TokenizerPair(*(tokenizer_file(name, tokenizer_dir) for name in (BYTE_LEVEL_FILE, PIECES_FILE)))
     aligned = alignment.align(read_table(spark, data_dir, "documents").select("doc_id", "text"), pair)
     digested = aligned.withColumn("groups_sha256", F.expr("IF(n_groups = 0, '', sha2(groups, 256))"))

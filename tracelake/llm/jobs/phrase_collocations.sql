@@ -19,7 +19,8 @@ cuts AS (SELECT *, run[:k] AS head, run[k + 1 :] AS tail FROM frequent, range(1,
 candidates AS (
     SELECT c.lang, c.run, c.first_doc_id, c.f AS a, h.f AS l, t.f AS r,
         CAST(2000000 * CAST(c.f AS hugeint) // (h.f + t.f) AS bigint) AS score
-    FROM cuts c JOIN frequent h ON h.lang = c.lang AND h.run = c.head JOIN frequent t ON t.lang = c.lang AND t.run = c.tail
+    FROM cuts c JOIN frequent h ON h.lang = c.lang AND h.run = c.head
+        JOIN frequent t ON t.lang = c.lang AND t.run = c.tail
     QUALIFY row_number() OVER (PARTITION BY c.lang, c.run ORDER BY score, k) = 1
 ),
 enclosed AS (

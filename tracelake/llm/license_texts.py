@@ -78,7 +78,7 @@ _CREATIVE_COMMONS = {
     "BY-SA": "Attribution-ShareAlike",
 }
 _CREATIVE_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
-_OTHER_IDENTIFIERS = ("BSD-2-Clause-Patent", "BSD-3-Clause-Clear", "CC0-1.0", "MS-PL", "NCSA", "PSF-2.0", "WTFPL", "Zlib")
+_OTHER_IDENTIFIERS = "BSD-2-Clause-Patent BSD-3-Clause-Clear CC0-1.0 MS-PL NCSA PSF-2.0 WTFPL Zlib".split()
 
 
 def _versions(families: tuple[tuple[str, str, str], ...]) -> list[tuple[str, str, str]]:

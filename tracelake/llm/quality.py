@@ -152,5 +152,5 @@ def judge_quality(
 def drop_low_quality(
     docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Mapping[str, str] = STOP_WORDS, only_if: str = "true"
 ) -> DataFrame:
-    """The rows that `judge_quality` keeps, unchanged. A row that does not satisfy `only_if` stays without being judged."""
+    """The rows that `judge_quality` keeps, unchanged. One that does not satisfy `only_if` stays unjudged."""
     return docs.where(f"IF({only_if}, {_verdict(docs, rules, stop_words)}.kept, true)")

@@ -21,7 +21,7 @@ _CALLEE = (*PARENT, "service_name")
 _ORDER = ("start_time", "span_id")
 
 
-def _retries(calls: DataFrame, running: Callable[..., DataFrame], max_pause_us: int) -> DataFrame:
+def _retries(running: Callable[..., DataFrame], max_pause_us: int, calls: DataFrame) -> DataFrame:
     """The calls that retry the one before them, each with the `first` call of its chain."""
     call = f"struct({', '.join(_ORDER)}, end_time, failed)"
     retries = f"(previous.failed AND try_subtract(start_time, previous.end_time) BETWEEN 0 AND {max_pause_us}) IS TRUE"
@@ -33,11 +33,12 @@ def retry_chains(events: DataFrame, max_pause_us: int = MAX_PAUSE) -> DataFrame:
     """One row per chain of a failed call and its retries: the attempts, whether the last succeeded, and the time lost.
 
     A call is a span with a service, another span as its parent, and times that do not run backwards. It failed if it
-    logged an error. A daemon's calls to one service may be any number, so they are only ever compared by running maxima.
+    logged an error. A daemon's calls to one service may be any number, so they are only ever compared by running
+    maxima.
     """
     found = spans(events, "service_name", "parent_span_id", *TIMES, "failed")
     calls = found.where("service_name IS NOT NULL AND parent_span_id <> span_id AND end_time >= start_time")
-    ways = (partial(_retries, running=way, max_pause_us=max_pause_us) for way in (running_in_windows, running_in_slices))
+    ways = (partial(_retries, running, max_pause_us) for running in (running_in_windows, running_in_slices))
     chains = by_group_size(calls, _CALLEE, *ways).groupBy(*_CALLEE, "first")
     return chains.agg(*columns(last=f"max(struct({', '.join(_ORDER)}, failed))", n_attempts="count(*) + 1")).selectExpr(
         "trace_id",

@@ -1,5 +1,6 @@
 WITH attempts AS (
-    SELECT *, coalesce(lag(failed) OVER callee AND start_time - lag(end_time) OVER callee BETWEEN 0 AND 1000000, false) AS retries
+    SELECT *,
+        (lag(failed) OVER callee AND start_time - lag(end_time) OVER callee BETWEEN 0 AND 1000000) IS TRUE AS retries
     FROM timed WHERE parent_span_id <> span_id
     WINDOW callee AS (PARTITION BY trace_id, parent_span_id, service_name ORDER BY start_time, span_id)
 ), chained AS (

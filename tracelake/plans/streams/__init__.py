@@ -11,7 +11,7 @@ from tracelake.plans import job
 from tracelake.schema import TRACE_COUNTERS
 from tracelake.sources.snapshots import parse_snapshots
 from tracelake.sources.store import Outputs
-from tracelake.sources.tables import stream_events, stream_table
+from tracelake.sources.tables import stream_events, stream_events_to_parse, stream_table
 from tracelake.streaming import (
     activity,
     aggregates,
@@ -109,7 +109,7 @@ def trace_summary_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, live: Live | None = None
 ) -> DataFrame:
     """Keep a full summary of every trace that has signalled its start and end; returns the main columns."""
-    changes = summaries.summary_changes(stream_events(spark, data_dir))
+    changes = summaries.summary_changes(stream_events_to_parse(spark, data_dir))
     stored = summaries.trace_summaries(changes, Outputs(spark, out_dir)).run(live)
     return stored.select("trace_id", "start_time", "end_time", "trace_name", "service_names", *_SIGNALS)
 
@@ -131,7 +131,8 @@ def summary_feed_stream(
 ) -> DataFrame:
     """Publish the full summaries of complete traces and of snapshots to one feed; returns each one's last message."""
     trace_snapshots = stream_table(spark, data_dir, "trace_snapshots").dropDuplicates(["snapshot_id"])
-    changes, parsed = summaries.summary_changes(stream_events(spark, data_dir)), parse_snapshots(trace_snapshots, True)
+    parsed = parse_snapshots(trace_snapshots, keep_metadata=True)
+    changes = summaries.summary_changes(stream_events_to_parse(spark, data_dir))
     feed = summaries.summary_feed(changes, parsed, Outputs(spark, out_dir)).run(live)
     head = ["trace_id", "origin", "trace_name", "start_time", "end_time", "service_names", *TRACE_COUNTERS]
     client, described, tail = list(attributes.CLIENT_KEYS), ["device_model", "app_version"], [*_SIGNALS, "summary_json"]
@@ -143,7 +144,7 @@ def trace_document_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, live: Live | None = None
 ) -> DataFrame:
     """Keep every trace's full viewer document current; returns each span as the stored documents show it."""
-    pages = documents.trace_documents(stream_events(spark, data_dir), Outputs(spark, out_dir)).run(live)
+    pages = documents.trace_documents(stream_events_to_parse(spark, data_dir), Outputs(spark, out_dir)).run(live)
     return trace_pages.shown_spans(pages)
 
 

@@ -5,7 +5,8 @@ WITH clocked AS (
         CASE WHEN clock_state = 'good' THEN timestamp_us ELSE received_us END AS date_us
     FROM records
 )
-SELECT coalesce(own_service, '') AS service_name, clock_state, (date_us // 60000000 - back) * 60000000 AS window_start_us,
+SELECT coalesce(own_service, '') AS service_name, clock_state,
+    (date_us // 60000000 - back) * 60000000 AS window_start_us,
     count(*) AS n_records, count(*) FILTER (event_kind = 'START') AS n_starts,
     count(*) FILTER (event_kind = 'END') AS n_ends, count(*) FILTER (is_failure) AS n_error_logs
 FROM clocked, range(5) AS hops(back) GROUP BY ALL

@@ -4,8 +4,8 @@ WITH judged AS (
         CASE WHEN coalesce(received_us - lag(received_us) OVER versions > 300000000, true) THEN 'new'
             WHEN content IS NOT DISTINCT FROM lag(content) OVER versions THEN 'resend' ELSE 'amended' END AS verdict
     FROM (
-        SELECT *, (trace_name, parent_span_id, event_kind, timestamp_us, service_name, event_location, log_level, message,
-            metadata_json) AS content
+        SELECT *, (trace_name, parent_span_id, event_kind, timestamp_us, service_name, event_location, log_level,
+            message, metadata_json) AS content
         FROM records
     )
     WINDOW versions AS (PARTITION BY trace_id, span_id, event_id ORDER BY received_us, record_id)

@@ -2,7 +2,7 @@
 WITH RECURSIVE cuts AS (
     SELECT trace_id, received_us AS last_seen_us, row_number() OVER (ORDER BY trace_id, received_us) AS cut
     FROM (SELECT DISTINCT trace_id, received_us FROM records)
-    QUALIFY coalesce(lead(received_us) OVER (PARTITION BY trace_id ORDER BY received_us) > received_us + 300000000, true)
+    QUALIFY (lead(received_us) OVER (PARTITION BY trace_id ORDER BY received_us) > received_us + 300000000) IS NOT FALSE
 ), cut_rows AS (
     SELECT cut, d.*, record_id = max(record_id) OVER (PARTITION BY cut, span_id, event_id) AS is_current
     FROM cuts c JOIN described d ON d.trace_id = c.trace_id AND received_us <= last_seen_us
@@ -16,7 +16,7 @@ WITH RECURSIVE cuts AS (
 ), cut_nodes AS (
     FROM cut_spans
     UNION ALL BY NAME
-    FROM (SELECT cut, parent AS span_id FROM cut_spans WHERE parent IS NOT NULL EXCEPT SELECT cut, span_id FROM cut_spans)
+    (SELECT cut, parent AS span_id FROM cut_spans WHERE parent IS NOT NULL EXCEPT SELECT cut, span_id FROM cut_spans)
 ), cut_trees AS (
     FROM cut_nodes WHERE parent IS NULL
     UNION ALL

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tracelake.session import checkpoint, stage
 
@@ -35,11 +35,16 @@ def spread_if_small(scanned: DataFrame, keys: Sequence[str]) -> DataFrame:
     A table of a single row group would otherwise be parsed and pre-aggregated by one core. Since all of it would fit
     one task, no key in it can be too hot, and grouping by `keys` then needs no further shuffle.
     """
+    return spread_like(scanned, scanned, keys)
+
+
+def spread_like(scanned: DataFrame, rows: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+    """`spread_if_small` for `rows` that cannot tell their own size, as a stream cannot, by that of a scan."""
     size = scan_bytes(scanned)
     if size > SMALL_INPUT_BYTES:
-        return scanned
+        return rows
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(min(cores, 2 + size // SPREAD_BYTES), *keys)
+    return rows.repartition(min(cores, 2 + size // SPREAD_BYTES), *keys)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -21,7 +21,7 @@ UNARY_ENDPOINT = "/uploadSpan"
 BULK_ENDPOINT = "/bulkUpload"
 
 _IS_BULK = f"endpoint = '{BULK_ENDPOINT}'"
-# Spark reads a number with an exponent as a double, which rounds one with this many digits. Such a number is parsed as a
+# Spark reads a number with an exponent as a double, which rounds one with this many digits. It is parsed instead as a
 # marked array that holds its text, a value that no other field would accept.
 _LONG_MANTISSA = "[0-9.]{16,}+[eE]"
 

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tracelake.schema import SPAN, TABLES
-from tracelake.skew import spread_if_small
+from tracelake.skew import spread_if_small, spread_like
 
 MAX_BATCH_BYTES_SETTING = "spark.tracelake.maxBatchBytes"
 
+# The snapshot feed may be another job's output table, which has a folder for each batch.
+_OPTIONS = {"trace_snapshots": {"recursiveFileLookup": True}}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, read with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet", recursiveFileLookup=True)
+    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet", **_OPTIONS.get(name, {}))
 
 
 def read_stream(spark: SparkSession) -> DataStreamReader:
@@ -24,10 +28,9 @@ def read_stream(spark: SparkSession) -> DataStreamReader:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table as a stream of its files, those in folders within it too, read with its declared schema."""
-    reader = read_stream(spark).schema(TABLES[name]).option("recursiveFileLookup", True)
+    """An input table as a stream of its files, read with its declared schema."""
     # As a glob, the path may name a single file as well as a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return read_stream(spark).schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}", **_OPTIONS.get(name, {}))
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +47,9 @@ def read_unparsed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decoded span events, as a stream."""
     return stream_table(spark, data_dir, "span_events")
+
+
+def stream_events_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`stream_events` for jobs that parse them. A table that is small so far is dealt out in runs of records."""
+    run = F.shiftright("record_id", 11)
+    return spread_like(read_table(spark, data_dir, "span_events"), stream_events(spark, data_dir), [run])

@@ -1,15 +1,15 @@
-"""Structured Streaming jobs. Each function takes a streaming DataFrame and returns a `StreamJob`, or several as `Stages`.
+"""Structured Streaming jobs. Each function takes a streaming DataFrame and returns a `StreamJob`, or `Stages` of them.
 
 They differ in what a result has to remember:
 
 - `relays`: nothing; every row is passed on by itself.
 - `aggregates`: a small row per key, which Spark's state store holds.
 - `views`: what happened near in time. A trigger reads and revises only that stretch of its tables.
-- `trees`, `summaries`, `documents` and `tallies`: all of a trace, which may be far too much for one state key. They follow
-  the changes of its `blocks`, which the state store holds. `topology` chains them into the whole back end.
+- `trees`, `summaries`, `documents` and `tallies`: all of a trace, which may be far too much for one state key. They
+  follow the changes of its `blocks`, which the state store holds. `topology` chains them into the whole back end.
 
-None of these drops a row as late, and their final result does not depend on how the stream is cut or ordered. The others
-go by a watermark. They emit each result once, when it is final, and account for the rows that come after that:
+None of these drops a row as late, and their final result does not depend on how the stream is cut or ordered. The
+others go by a watermark. They emit each result once, when it is final, and account for the rows that come after that:
 
 - `watermarked`, `chain` and `activity`: sessions, joins and windows.
 - `quiet` and `resends`: state that timers act on and release.

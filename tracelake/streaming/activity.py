@@ -1,8 +1,8 @@
 """Each service's activity along its clients' clocks.
 
 One clock that runs a year ahead would move a watermark past every honest row. So clocks are judged first, against the
-collector's, and only good ones reach the watermark. The others are counted by their time of arrival, in a stream of their
-own, since all watermarks within one stream hold each other back.
+collector's, and only good ones reach the watermark. The others are counted by their time of arrival, in a stream of
+their own, since all watermarks within one stream hold each other back.
 """
 
 from __future__ import annotations
@@ -44,19 +44,19 @@ def _open_windows(admitted: DataFrame, closed: DataFrame) -> DataFrame:
 
 
 def _charted(rows: DataFrame, date_us: str, outputs: Outputs, lateness: str) -> StreamJob:
-    """A record is dated at the very end of its minute. It is then late exactly if the first of its windows has closed."""
+    """A record is dated at the very end of its minute. It is then late exactly if its first window has closed."""
     rest_of_minute = HOP - MILLISECOND
     dated = rows.selectExpr("*", *named(dated_at=f"timestamp_micros({floor_to(date_us, HOP)} + {rest_of_minute})"))
     gate = Gate(dated, f"{lateness} {interval(rest_of_minute)}", "dated_at")
     closed = _windows(gate.records(*_COUNTED))
-    return accounted(gate, outputs, "windows", _WINDOW, closed, lambda admitted: admitted.select(*_COUNTED), _open_windows)
+    return accounted(gate, outputs, "windows", _WINDOW, closed, lambda rows: rows.select(*_COUNTED), _open_windows)
 
 
 def client_activity(events: DataFrame, outputs: Outputs, lateness: str = LATENESS) -> Stages:
     """Append each five-minute window, advancing by the minute, once its clock is `lateness` past the window's end.
 
-    The folders `good_clocks` and `bad_clocks` each get closed `windows` and `late` rows. Rows with a bad clock also go to
-    `quarantine`. The result has the windows that are still open too.
+    The folders `good_clocks` and `bad_clocks` each get closed `windows` and `late` rows. Rows with a bad clock also go
+    to `quarantine`. The result has the windows that are still open too.
     """
     judged, quarantine = events.selectExpr("*", *named(clock_state=CLOCK_STATE)), outputs.table("quarantine")
     good, bad = judged.where("clock_state = 'good'"), judged.where("clock_state <> 'good'")

@@ -20,7 +20,7 @@ from tracelake.sources.tables import read_stream
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
-# Spark refuses several stateful steps in a stream of updates, as a later step might count a row and its update twice. The
+# Spark refuses several stateful steps in a stream of updates, as a later one might count a row and its update. The
 # steps here expect updates.
 _CHAINED_UPDATES = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 _POLL_SECONDS = 0.2
@@ -175,7 +175,7 @@ def into_files(
 
 
 def handed_on(rows: DataFrame, folder: str) -> tuple[StreamJob, DataFrame]:
-    """A job that stores a stream of rows in `folder`, and the stream of what it has stored, for later stages to read."""
+    """A job that stores a stream of rows in `folder`, and the stream of what it has stored, for later stages."""
     spark = rows.sparkSession
     files, path = file_system(spark, f"{folder}/changes")
     files.mkdirs(path)

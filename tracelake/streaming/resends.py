@@ -1,81 +1,71 @@
 """Dropping resent events from a live stream, with a memory of five minutes.
 
-A redelivery repeats a record, and `dropDuplicatesWithinWatermark` removes it. A resend is a new record that says what its
-event's last one said. That takes more than a set of contents seen, since going back to an earlier version is an amendment.
-So a processor holds each event's last record, as a digest, until a timer finds that the event has been quiet.
+A redelivery repeats a record, and `dropDuplicatesWithinWatermark` finds it. A resend is a new record that says what its
+event's last one said. That takes more than a set of contents seen, since going back to an earlier version is an
+amendment.
+
+So state holds each event's last record until a timer finds that the event has been quiet, and hands it to the next
+batch that has the event. Within a batch, records meet their predecessors by a running maximum, for any number of
+versions.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import groupby
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
 
-from tracelake.functions.sql import columns, named, stacked
+from tracelake.functions.sql import columns, named, stacked, when
 from tracelake.functions.times import MILLISECOND, RECEIVED_US, SECOND, interval
+from tracelake.operators.ordered import before, running
 from tracelake.operators.timelines import WINDOW
 from tracelake.schema import EVENT
-from tracelake.session import cached
+from tracelake.session import stage
+from tracelake.skew import lookup
 from tracelake.sources.store import Outputs, write_all
 from tracelake.streaming.blocks import SHARDS
-from tracelake.streaming.job import StreamJob, into_tables
-from tracelake.streaming.state import as_json
+from tracelake.streaming.job import StreamJob, bundle, into_tables, unbundle
+from tracelake.streaming.state import as_json, pre_aggregated
 from tracelake.streaming.watermarked import IN_ORDER, Gate
 
 # A shard is swept for quiet events no more often than this.
 _SWEEP_EVERY = 30 * SECOND
 # What the collector adds to each delivery anew.
 _STAMPS = ("record_id", "received_at", "ref_number")
-_Verdict = Row("record_id", "verdict", "passed_record_id")
-
+_DIGEST_DIGITS = 64
 
-class _Version(NamedTuple):
-    """A record of an event, and the record that passed in its place."""
+_EVENT_COLUMNS = "span_id string, trace_id string, event_id bigint"
+_Memory = Row(*EVENT, "held_us", "held_version", "watermark_us")
 
-    received_us: int
-    record_id: int
-    digest: str
-    passed_record_id: int
 
-
-class _ResendFilter(StatefulProcessor):
-    """Holds the last version of each recent event of one shard."""
+class _LastVersions(StatefulProcessor):
+    """Holds the last record of each recent event of one shard. Reports the events that had one, or have late rows."""
 
     def __init__(self, delay_us: int) -> None:
         self._delay_us = delay_us
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        version = "received_us bigint, record_id bigint, digest string, passed_record_id bigint"
         self._handle = handle
-        self._last = handle.getMapState("last_versions", "span_id string, trace_id string, event_id bigint", version)
+        self._last = handle.getMapState("last_versions", _EVENT_COLUMNS, "received_us bigint, version string")
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        arrived = sorted(
-            ((row.span_id, row.trace_id, row.event_id), _Version(row.received_us, row.record_id, row.digest, row.record_id))
-            for row in rows
-        )
-        # This batch moves the watermark at least so far. In a backlog, most events are quiet before they are ever stored.
-        watermark_us = timerValues.getCurrentWatermarkInMs() * MILLISECOND
-        quiet_us = max(version.received_us for _, version in arrived) - self._delay_us - WINDOW
+        arrived, watermark_us = defaultdict(list), timerValues.getCurrentWatermarkInMs() * MILLISECOND
+        for row in rows:
+            arrived[row.span_id, row.trace_id, row.event_id].append((row.received_us, row.version, row.first_us))
+        # This batch moves the watermark at least so far. In a backlog, most events are quiet before they are stored.
+        quiet_us = max(max(parts)[0] for parts in arrived.values()) - self._delay_us - WINDOW
         in_use, sweeps = self._last.exists(), set()
-        for event, versions in groupby(arrived, lambda pair: pair[0]):
-            held = in_use and self._last.getValue(event)
-            last = _Version(*held) if held else None
-            for _, version in versions:
-                if version.received_us <= watermark_us or (last and version < last):
-                    yield _Verdict(version.record_id, "late", None)
-                    continue
-                follows = last and version.received_us - last.received_us <= WINDOW
-                verdict = "new" if not follows else "resend" if version.digest == last.digest else "amended"
-                last = version._replace(passed_record_id=last.passed_record_id) if verdict == "resend" else version
-                yield _Verdict(last.record_id, verdict, last.passed_record_id)
-            if last and (held or last.received_us > quiet_us):
-                self._last.updateValue(event, tuple(last))
-                sweeps.add(-(-(last.received_us + WINDOW) // _SWEEP_EVERY) * _SWEEP_EVERY // MILLISECOND)
+        for event, parts in arrived.items():
+            held_us, held_version = (in_use and self._last.getValue(event)) or (None, None)
+            if held_version or any(first_us <= watermark_us for *_, first_us in parts):
+                yield _Memory(*event, held_us, held_version, watermark_us)
+            received_us, version, _ = max(parts)
+            if received_us > watermark_us and (version > held_version if held_version else received_us > quiet_us):
+                self._last.updateValue(event, (received_us, version))
+                sweeps.add(-(-(received_us + WINDOW) // _SWEEP_EVERY) * _SWEEP_EVERY // MILLISECOND)
         for due_ms in sweeps and sweeps.difference(self._handle.listTimers()):
             self._handle.registerTimer(due_ms)
 
@@ -83,50 +73,73 @@ class _ResendFilter(StatefulProcessor):
         self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
     ) -> Iterator[Row]:
         quiet_us = timerValues.getCurrentWatermarkInMs() * MILLISECOND - WINDOW
-        for event in [event for event, last in self._last.iterator() if _Version(*last).received_us <= quiet_us]:
+        for event in [event for event, (received_us, _) in self._last.iterator() if received_us <= quiet_us]:
             self._last.removeKey(event)
         return iter(())
 
 
-def _verdicts(gate: Gate) -> DataFrame:
-    content = as_json(f"struct({', '.join(gate.events.drop(*_STAMPS).columns)})")
-    described = named(
-        shard=f"pmod(xxhash64({', '.join(EVENT)}), {SHARDS})", received_us=RECEIVED_US, digest=f"sha2({content}, 256)"
-    )
-    shards = gate.records().selectExpr(*EVENT, "record_id", *described).groupBy("shard")
-    schema = "record_id bigint, verdict string, passed_record_id bigint"
-    return shards.transformWithState(_ResendFilter(gate.delay_us), schema, "Update", "EventTime")
+def _versioned(rows: DataFrame, content: list[str]) -> DataFrame:
+    """Add `received_us` and `version`: a text that sorts records by arrival, and ends with a digest of `content`."""
+    places = (f"lpad(hex({number} ^ shiftleft(1L, 63)), 16, '0')" for number in (RECEIVED_US, "record_id"))
+    digest = f"sha2({as_json(f'struct({", ".join(content)})')}, {4 * _DIGEST_DIGITS})"
+    return rows.selectExpr("*", *named(received_us=RECEIVED_US, version=f"concat({', '.join(places)}, {digest})"))
+
+
+def _memories(versions: DataFrame, delay_us: int) -> DataFrame:
+    timed = versions.selectExpr("*", "received_us AS first_us")
+    last = pre_aggregated(timed, EVENT, first_us="min", received_us="max", version="max")
+    shards = last.selectExpr("*", f"pmod(xxhash64({', '.join(EVENT)}), {SHARDS}) AS shard").groupBy("shard")
+    schema = f"{_EVENT_COLUMNS}, held_us bigint, held_version string, watermark_us bigint"
+    return shards.transformWithState(_LastVersions(delay_us), schema, "Update", "EventTime")
+
+
+def _judged(records: DataFrame) -> DataFrame:
+    """Add the `verdict` to records that come with their event's memory; null for those that are not `unseen`."""
+    too_old = "received_us <= watermark_us"
+    own = when(f"({too_old}) IS NOT TRUE", "struct(received_us, version)")
+    followed = running(records, EVENT, ["version"], previous=before("max", own))
+    pause_us = "received_us - greatest(previous.received_us, held_us)"
+    previous = "greatest(previous.version, held_version)"
+    verdict = f"""CASE WHEN {too_old} THEN 'late' WHEN unseen IS NULL THEN NULL WHEN version < held_version THEN 'late'
+        WHEN ({pause_us} <= {WINDOW}) IS NOT TRUE THEN 'new'
+        WHEN endswith(version, right({previous}, {_DIGEST_DIGITS})) THEN 'resend' ELSE 'amended' END"""
+    return followed.selectExpr("*", *named(verdict=verdict))
 
 
 def filter_resends(events: DataFrame, outputs: Outputs, lateness: str = IN_ORDER) -> StreamJob:
     """Append new and amended records to `clean_events`, and resends and redeliveries to `dropped` with their `reason`.
 
-    A row goes to `late` if it is behind the watermark, or if a later record of its event has been judged. Every row is in
-    exactly one of the three. The result has each record's verdict, the record that passed for it, and its deliveries.
+    A record goes to `late` if it is behind the watermark, or if a later one of its event has been judged. Every row is
+    in exactly one of the three. The result has each record's verdict, the record that passed for it, and its
+    deliveries.
     """
-    gate = Gate(events, f"{lateness} {interval(MILLISECOND)}")
+    gate, content = Gate(events, f"{lateness} {interval(MILLISECOND)}"), events.drop(*_STAMPS).columns
     tables = {name: outputs.table(name) for name in ("clean_events", "dropped", "late", "verdicts")}
 
     def load(bundled: DataFrame, batch: int) -> None:
-        verdicts, admitted, late = gate.split(bundled)
-        records = admitted.groupBy(*events.columns).agg(*columns(n_rows="count(*)"))
-        judged = cached(records.join(verdicts, "record_id", "left"))
-        # A record without a verdict had it in an earlier batch.
+        memories, unseen, arrived = unbundle(bundled)
+        records = _versioned(arrived.groupBy(*events.columns).agg(*columns(n_rows="count(*)")), content)
+        marked = records.join(unseen.selectExpr("record_id", "true AS unseen"), "record_id", "left")
+        known = lookup(marked, memories, EVENT)
+        judged = stage(_judged(known).select(*events.columns, "n_rows", "verdict"))
         copies = "explode(array_repeat('redelivery', CAST(n_rows AS int) - CAST(verdict IS NOT NULL AS int))) AS reason"
         resent = judged.where("verdict = 'resend'").selectExpr(*events.columns, "verdict AS reason")
         contents = {
-            "clean_events": judged.where("record_id = passed_record_id").select(*events.columns),
+            "clean_events": judged.where("verdict IN ('new', 'amended')").select(*events.columns),
             "dropped": resent.union(judged.selectExpr(*events.columns, copies)),
-            "late": late.union(judged.where("verdict = 'late'").select(*events.columns)),
-            "verdicts": verdicts,
+            "late": judged.where("verdict = 'late'").select(*events.columns),
+            "verdicts": judged.where("verdict <> 'late'").select("record_id", "received_at", *EVENT, "verdict"),
         }
         write_all(tables, contents, batch)
 
     def result() -> DataFrame:
-        ids = ["record_id", "trace_id", "span_id", "event_id"]
+        ids, passing = ["record_id", "trace_id", "span_id", "event_id"], "verdict <> 'resend'"
         rows = stacked(*(tables[name].read().select(*ids) for name in ("clean_events", "dropped", "late")))
-        records = rows.groupBy(*ids).agg(*columns(n_deliveries="count(*)"))
-        judged = records.join(tables["verdicts"].read(), "record_id", "left")
-        return judged.selectExpr(*ids, "coalesce(verdict, 'late') AS verdict", "passed_record_id", "n_deliveries")
-
-    return into_tables(gate.beside(_verdicts(gate)), outputs, load, result)
+        passed = before("max", when(passing, "struct(received_at, record_id)"))
+        verdicts = running(tables["verdicts"].read(), EVENT, ["received_at", "record_id"], passed=passed).drop(*EVENT)
+        judged = rows.groupBy(*ids).agg(*columns(n_deliveries="count(*)")).join(verdicts, "record_id", "left")
+        passed_id = f"IF({passing}, record_id, passed.record_id) AS passed_record_id"
+        return judged.selectExpr(*ids, "coalesce(verdict, 'late') AS verdict", passed_id, "n_deliveries")
+
+    memories = _memories(_versioned(events.withWatermark(gate.time, gate.delay), content), gate.delay_us)
+    return into_tables(bundle(memories, gate.records("record_id", gate.time), events), outputs, load, result)

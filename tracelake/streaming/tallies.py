@@ -1,8 +1,8 @@
 """Running counts of each trace along the clock, such as its spans so far.
 
-Whatever is counted counts from the period in which it first arrived. Blocks in Spark's state store know that time, and tell
-when an earlier row moves it. An aggregation adds those steps up by trace and period, and a processor holds each trace's
-running totals. It revises them from the batch's earliest period on, so a trigger costs what its batch costs.
+Whatever is counted counts from the period in which it first arrived. Blocks in Spark's state store know that time, and
+tell when an earlier row moves it. An aggregation adds those steps up by trace and period, and a processor holds each
+trace's running totals. It revises them from the batch's earliest period on, so a trigger costs what its batch costs.
 """
 
 from __future__ import annotations
@@ -72,12 +72,13 @@ def _tally(events: DataFrame, layout: Layout, width: int, counters: Mapping[str,
     """The stream of each trace's periods of `width` that have rows, whenever they change.
 
     A counter is an array of times, in terms of a block's `facts` and `events`; each counts from its period on. A period
-    comes with the counters and `n_periods` so far, its `last_us`, the trace's `next_us`, and whether more than that last
-    one `is_revised`.
+    comes with the counters and `n_periods` so far, its `last_us`, the trace's `next_us`, and whether more than that
+    last one `is_revised`.
     """
-    signed = layout.track(events).selectExpr("trace_id", each_of(record(block="old", sign="-1L"), record(block="new", sign="1L")))
+    ages = each_of(record(block="old", sign="-1L"), record(block="new", sign="1L"))
+    signed = layout.track(events).selectExpr("trace_id", ages).select("trace_id", "sign", "block.*")
     marks = each_of(*(record(counter=f"'{name}'", times=times) for name, times in counters.items()))
-    steps = signed.selectExpr("trace_id", "sign", "block.*").selectExpr("*", marks).selectExpr("*", "explode(times) AS at")
+    steps = signed.selectExpr("*", marks).selectExpr("*", "explode(times) AS at")
     arrivals = events.selectExpr("trace_id", *named(at=RECEIVED_US, arrived_us=RECEIVED_US))
     timed = stacked(steps.where("at IS NOT NULL").select("trace_id", "at", "counter", "sign"), arrivals)
     sums = ", ".join(f"sum(IF(counter = '{name}', sign, 0))" for name in counters)
@@ -110,7 +111,8 @@ def idle_traces(events: DataFrame, outputs: Outputs) -> StreamJob:
 
     A trace's newest row counts as such a moment until another follows. `quiet.unfinished_snapshots` waits instead.
     """
-    arrivals = {"n_spans": _first_arrival(), "n_starts": _first_arrival(OPENS_TRACE), "n_ends": _first_arrival(CLOSES_TRACE)}
+    kinds = {"n_spans": "true", "n_starts": OPENS_TRACE, "n_ends": CLOSES_TRACE}
+    arrivals = {name: _first_arrival(kind) for name, kind in kinds.items()}
     # Events are not told apart here, which leaves one block to each span.
     signalled = with_signal(events).withColumn("event_id", F.expr("0L"))
     slots = _tally(signalled, Layout(arrivals), WINDOW, {name: f"array(facts.{name})" for name in arrivals})

@@ -1,4 +1,4 @@
-"""The whole collector back end, from the binary topic to every derived table and to the feeds that viewers subscribe to.
+"""The whole collector back end, from the binary topic to every derived table and to the viewers' feeds.
 
     topic records - ingest -+- branches      quarantine, debug_json, start_stop, log, metadata
                             +- spans -+- trees          lifecycle, tree
@@ -6,8 +6,9 @@
                                       +- documents      documents
     trace snapshots - snapshots ------+- summaries      summary_feed, snapshot_quarantine
 
-Each stage is a stream with a checkpoint of its own. It hands its changes on through a folder, written by Spark's file sink,
-which the next stages read as a stream. So any stage can be stopped, or run in another process, and catches up later.
+Each stage is a stream with a checkpoint of its own. It hands its changes on through a folder, written by Spark's file
+sink, which the next stages read as a stream. So any stage can be stopped, or run in another process, and catches up
+later.
 """
 
 from __future__ import annotations
@@ -80,7 +81,8 @@ class Topology:
             last["documents"] = documents.document_feed(
                 blocks, blocks, self._own(), send, state("documents"), max_document_bytes
             )
-        return Stages([first, {"branches": self._branches(records, state("branches")), "spans": spans}, last], self.sizes)
+        second = {"branches": self._branches(records, state("branches")), "spans": spans}
+        return Stages([first, second, last], self.sizes)
 
     def lifecycles(self) -> DataFrame:
         """The current record of every span."""
@@ -116,9 +118,11 @@ class Topology:
 
     def last_messages(self) -> DataFrame:
         """The last message of each trace and kind, with the times and counts that it says; null if it came in parts."""
-        published = stacked(_document_messages(self.documents().where("part_no = 1")), _summary_messages(self.summaries()))
+        first_pages = self.documents().where("part_no = 1")
+        published = stacked(_document_messages(first_pages), _summary_messages(self.summaries()))
         # These members come first, and what follows them may be too much for the parser.
-        head = f"""concat(substring_index(message_json, IF(kind = 'document', ',"part":', ',"serviceNames":'), 1), '}}')"""
+        rest = """IF(kind = 'document', ',"part":', ',"serviceNames":')"""
+        head = f"concat(substring_index(message_json, {rest}, 1), '}}')"
         said = "startTime bigint, endTime bigint, traceEventSummary struct<ERROR: bigint, ANOMALY: bigint>"
         values = named(
             start_time="said.startTime",
@@ -141,7 +145,8 @@ class Topology:
             reason = "IF(decoded, 'no_event', 'undecodable') AS reason"
             unusable = decoded.where("event_kind IS NULL").selectExpr("*", reason).drop("decoded", *DECODED_COLUMNS)
             events = _events(decoded)
-            write_all(tables, dict(routing.segregate(events), quarantine=unusable, debug_json=messages.debug_json(events)), batch)
+            others = {"quarantine": unusable, "debug_json": messages.debug_json(events)}
+            write_all(tables, routing.segregate(events) | others, batch)
 
         return into_tables(records, outputs, load, tables["quarantine"].read, state_dir)
 
@@ -152,9 +157,11 @@ class Topology:
         def load(changed: DataFrame, batch: int) -> None:
             spans = stage(changed)
             seen = spans.where("n_events > 0").drop("n_children")
-            together(outputs.spark, partial(lifecycles.upsert, seen, batch), partial(trees.upsert_nodes, nodes, spans, batch))
+            writes = partial(lifecycles.upsert, seen, batch), partial(trees.upsert_nodes, nodes, spans, batch)
+            together(outputs.spark, *writes)
 
-        return into_tables(trees.current_spans(changes, facts("reports", *LIFECYCLE)), outputs, load, nodes.read, state_dir)
+        current = trees.current_spans(changes, facts("reports", *LIFECYCLE))
+        return into_tables(current, outputs, load, nodes.read, state_dir)
 
     def _event_lists(self, changes: DataFrame, state_dir: str) -> StreamJob:
         table = (outputs := self._own()).keyed("span_logs", EVENT)
