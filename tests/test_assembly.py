@@ -106,7 +106,8 @@ FACTS = {"n": Fact("sum", "n"), "low": Fact("min", "n"), "names": Fact("union",
 
 def members(no):
     number, names = st.integers(0, 3), st.lists(st.sampled_from("abc"), min_size=1, unique=True).map(sorted)
-    last = st.fixed_dictionaries({"place": st.fixed_dictionaries({"at": number, "no": st.just(no)}), "value": number})
+    # A place is a struct, so its fields always come in one order.
+    last = st.builds(lambda at, value: {"place": {"at": at, "no": no}, "value": value}, number, number)
     pieces = {"n": number, "low": st.none() | number, "names": st.none() | names, "last": st.none() | last}
     return st.tuples(st.just(no), st.fixed_dictionaries(pieces))
 
