@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tests.llm.corpus import ODD_DOCS, bag, documents, prose
 from tracelake.llm import jobs
@@ -116,6 +117,25 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(texts):
         assert [np.frombuffer(ids, "<u2").tolist() for ids in packed] == wanted
 
 
+def test_both_byte_level_libraries_split_all_plain_characters_alike():
+    texts = [f"a{char}1{char}.{char}'s{char}{char} {char}" for char in map(chr, range(0x500))]
+    found = [np.frombuffer(a_ids, "<u2").tolist() for a_ids, _ in encoder().encode(list(map(str.encode, texts)))]
+    assert found == [tokenizers()[1].encode(" " + text, add_special_tokens=False).ids for text in texts]
+
+
+def test_ranks_stand_in_for_merges_only_where_they_give_the_same_ids(tmp_path):
+    alphabet = sorted(ByteLevel.alphabet())
+    splitter = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": False, "use_regex": True}
+    # In "abc" the first merge takes the "b", so that the last can never apply.
+    vocabulary = {entry: no for no, entry in enumerate([*alphabet, "ab", "bc", "abc"])}
+    model = {"type": "BPE", "vocab": vocabulary, "merges": ["a b", "b c", "a bc"]}
+    (tmp_path / "a.json").write_text(json.dumps({"model": model, "pre_tokenizer": splitter}))
+    pair = TokenizerPair(tmp_path / "a.json", jobs.tokenizer_file(jobs.PIECES_FILE))
+    ((a_ids, _),) = PairEncoder(pair).encode([b"abc"])
+    assert np.frombuffer(a_ids, "<u2").tolist() == [vocabulary[entry] for entry in ("Ġ", "ab", "c")]
+    assert pair.a_ranks is None and len(tokenizers()[0].a_ranks) == 50_256
+
+
 def test_a_vocabulary_with_tokens_across_words_encodes_whole_texts(tmp_path):
     model = {"type": "BPE", "vocab": {"a": 0, "Ġ": 1, "aĠ": 2}, "merges": ["a Ġ"]}
     splitter = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": False, "use_regex": False}

@@ -2,25 +2,37 @@
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from functools import cached_property
-from itertools import chain, count, pairwise
+from itertools import batched, chain, count, filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from tracelake.llm.bpe import SPLIT_PATTERN
 from tracelake.llm.memo import MAX_KEY_LENGTH
+from tracelake.llm.rows import as_bytes
 
-# A single space between two other characters. Tokens seldom run across it, and then words can be encoded one by one.
-_WORD_GAP = re.compile(r" (?<=\S )(?=\S)")
+# A gap is a single space between two other characters. Tokens seldom run across one, and then words can be encoded
+# one by one.
 _CROSSES_GAP = re.compile(r"\S ")
+# A short word in Latin, Greek or Cyrillic. Further up, libraries differ by their Unicode version in what is a letter.
+_PLAIN_WORD = re.compile(rf"[\x00-\u04ff]{{,{MAX_KEY_LENGTH}}}")
 _WORDS_PER_CALL = 64
 _CACHED_WORDS = 2**19
 
+# For each byte, the length in UTF-8 of the white space that may begin with it, or 0.
+_SPACES = {chr(code).encode()[0]: len(chr(code).encode()) for code in range(0x3001) if chr(code).isspace()}
+_SPACE_LENGTHS = np.array([_SPACES.get(code, 0) for code in range(256)], np.uint8)
+
 
 class Vocabulary:
     """The bytes of each id. A text's ids are packed into one binary value, in the smallest type that holds them."""
@@ -48,6 +60,26 @@ def _piece_tokens(model: SentencePieceProcessor) -> list[bytes]:
     return [bytes.fromhex(text[3:5]) if model.is_byte(no) else text.replace("▁", " ").encode() for no, text in pieces]
 
 
+def _as_ranks(tokenizer: Tokenizer, tokens: Sequence[bytes]) -> dict[bytes, int] | None:
+    """The vocabulary for tiktoken, which is four times as fast; None unless that is sure to give the same ids.
+
+    It merges any two neighbours that spell a token, lowest id first. That follows the listed merges if their ids rise
+    and each token is its own encoding.
+    """
+    setup = json.loads(tokenizer.to_str())
+    model, splitter = setup["model"], setup["pre_tokenizer"] or {}
+    extras = [setup["normalizer"], *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))]
+    extras += [not added["special"] for added in setup["added_tokens"]]
+    if any(extras) or (model["type"], splitter.get("type"), splitter.get("use_regex")) != ("BPE", "ByteLevel", True):
+        return None
+    merged = ["".join(parts) for parts in model["merges"]]
+    ids, single_bytes = list(map(model["vocab"].get, merged)), [no for no, own in enumerate(tokens) if len(own) == 1]
+    if len(single_bytes) != 256 or ids != sorted(set(ids)):
+        return None
+    is_whole = all(len(tokenizer.model.tokenize(entry)) == 1 for entry in merged)
+    return {tokens[no]: no for no in single_bytes + ids} if is_whole else None
+
+
 class TokenizerPair:
     """A byte-level tokenizer `a` and a SentencePiece model `b`, which puts a space before each text.
 
@@ -57,69 +89,89 @@ class TokenizerPair:
 
     def __init__(self, byte_level_file: str | Path, piece_file: str | Path) -> None:
         self.files = Path(byte_level_file).read_text(encoding="utf-8"), Path(piece_file).read_bytes()
-        a = _byte_level_tokens(Tokenizer.from_str(self.files[0]))
+        a = _byte_level_tokens(tokenizer := Tokenizer.from_str(self.files[0]))
         b = _piece_tokens(SentencePieceProcessor(model_proto=self.files[1]))
         self.a, self.b, id_in_b = Vocabulary(a), Vocabulary(b), dict(zip(b, count()))
-        self.same_bytes = np.array([id_in_b.get(token, -1) for token in a])
+        self.same_bytes, self.a_ranks = np.array([id_in_b.get(token, -1) for token in a]), _as_ranks(tokenizer, a)
         self.splits_at_gaps = not any(_CROSSES_GAP.search(token.decode(errors="replace")) for token in a + b)
 
 
+def _words(texts: Sequence[bytes], at_gaps: bool) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of some texts, each with a space before it, and the offsets of the texts among those words."""
+    spaced = [text and b" " + text for text in texts]
+    joined, text_starts = b"".join([*spaced, b" "]), np.cumsum([0, *map(len, spaced)])
+    codes, is_start = np.frombuffer(joined, np.uint8), np.zeros(len(joined), bool)
+    if at_gaps:
+        gaps = np.flatnonzero(codes[3:-1] == ord(" ")) + 3
+        for back in (1, 2, 3):
+            gaps = gaps[_SPACE_LENGTHS[codes[gaps - back]] != back]
+        is_start[gaps[_SPACE_LENGTHS[codes[gaps + 1]] == 0]] = True
+    is_start[text_starts] = True
+    starts = np.flatnonzero(is_start)
+    words = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, *map(pa.py_buffer, (starts, joined))])
+    return words.dictionary_encode(), np.searchsorted(starts, text_starts)
+
+
 class PairEncoder:
     """Encodes texts with both tokenizers, each distinct word once. The libraries are loaded where it is first used."""
 
     def __init__(self, pair: TokenizerPair) -> None:
-        self._files, self._sides, self._by_words = pair.files, (pair.a, pair.b), pair.splits_at_gaps
-        self._known: dict[str, tuple[bytes, bytes] | None] = {}
+        self._pair = pair
+        self._known: dict[bytes, tuple[bytes | None, bytes | None]] = {}
 
     def encode(self, texts: Sequence[bytes]) -> list[tuple[bytes, bytes]]:
         """The packed ids of a space and each text, by either tokenizer. None at all unless both spell just that."""
-        split = [self._words(text) for text in texts]
+        words, offsets = _words(texts, self._pair.splits_at_gaps)
+        distinct, new = words.dictionary.to_numpy(zero_copy_only=False).tolist(), defaultdict(list)
         if len(self._known) > _CACHED_WORDS:
             self._known.clear()
-        new = set(chain.from_iterable(split)).difference(self._known)
-        # Outer white space would run into that of a neighbour.
-        padded = {word for word in new if word != word.strip()}
-        for words in (list(new - padded), *([word] for word in padded)):
-            self._learn(words)
-        encoded = [self._joined(words) for words in split]
-        for word in new:
+        for word in filterfalse(self._known.__contains__, distinct):
+            # Outer white space would run into that of a neighbour.
+            bare = word[1:].decode("utf-8", "replace")
+            new[bare == bare.strip(), _PLAIN_WORD.fullmatch(bare) is not None].append(word)
+        for (may_share_call, is_plain), some in new.items():
+            encode_a = self._by_ranks if is_plain and self._pair.a_ranks else self._by_merges
+            self._learn(some, encode_a, _WORDS_PER_CALL if may_share_call else 1)
+        found = pa.array(list(map(self._known.get, distinct)), pa.struct(dict.fromkeys("ab", pa.binary())))
+        for word in chain.from_iterable(new.values()):
             if len(word) > MAX_KEY_LENGTH:
                 del self._known[word]
-        return encoded
-
-    def _words(self, text: bytes) -> list[str]:
-        try:
-            return [] if not text else _WORD_GAP.split(text.decode()) if self._by_words else [text.decode()]
-        except UnicodeDecodeError:
-            return []
+        sides = (pa.ListArray.from_arrays(offsets, ids.take(words.indices)) for ids in found.flatten())
+        return list(zip(*(as_bytes(pc.binary_join(ids, b"")) for ids in sides)))
 
-    def _joined(self, words: list[str]) -> tuple[bytes, bytes]:
-        parts = list(map(self._known.__getitem__, words))
-        return tuple(map(b"".join, zip(*parts))) if parts and all(parts) else (b"", b"")
+    @cached_property
+    def _by_ranks(self) -> Callable[[str], list[int]]:
+        ranks = self._pair.a_ranks
+        return tiktoken.Encoding("a", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     @cached_property
-    def _libraries(self) -> tuple[Tokenizer, SentencePieceProcessor]:
-        tokenizer = Tokenizer.from_str(self._files[0])
+    def _by_merges(self) -> Callable[[str], list[int]]:
+        tokenizer = Tokenizer.from_str(self._pair.files[0])
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return tokenizer, SentencePieceProcessor(model_proto=self._files[1])
+        return lambda line: tokenizer.encode(line, add_special_tokens=False).ids
+
+    @cached_property
+    def _by_pieces(self) -> Callable[[str], list[int]]:
+        model = SentencePieceProcessor(model_proto=self._pair.files[1])
+        return lambda line: model.encode(line[1:])
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: list[bytes], encode_a: Callable[[str], list[int]], per_call: int) -> None:
         """Encode many words in few calls, and cut the ids at their ends. One that is misspelled is found by halving."""
-        a, b = self._libraries
-        lines = [" ".join(words[at : at + _WORDS_PER_CALL]) for at in range(0, len(words), _WORDS_PER_CALL)]
-        found = (a.encode(" " + line, add_special_tokens=False).ids for line in lines), map(b.encode, lines)
-        sides = [(side, np.fromiter(chain.from_iterable(ids), side.id_type)) for side, ids in zip(self._sides, found)]
-        spaced = [b" " + word.encode() for word in words]
-        if not words or all(side.spells(ids, b"".join(spaced)) for side, ids in sides):
-            word_ends = np.cumsum([0, *map(len, spaced)])
+        lines = [b"".join(some).decode(errors="replace") for some in batched(words, per_call)]
+        sides = [
+            (side, np.fromiter(chain.from_iterable(map(encode, lines)), side.id_type))
+            for side, encode in ((self._pair.a, encode_a), (self._pair.b, self._by_pieces))
+        ]
+        if all(side.spells(ids, b"".join(words)) for side, ids in sides):
+            word_ends = np.cumsum([0, *map(len, words)])
             self._known.update(zip(words, zip(*(_cut(side, ids, word_ends) for side, ids in sides))))
         elif len(words) == 1:
-            self._known[words[0]] = None
+            self._known[words[0]] = None, None
         else:
-            self._learn(words[: len(words) // 2])
-            self._learn(words[len(words) // 2 :])
+            for half in (words[: len(words) // 2], words[len(words) // 2 :]):
+                self._learn(half, encode_a, per_call)
 
 
 def _cut(side: Vocabulary, ids: np.ndarray, byte_offsets: np.ndarray) -> list[bytes]:
