@@ -1,14 +1,16 @@
 """Streams give the same final result when their input comes shuffled, in pieces, with stops and crashes between."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests import rough_data
 from tests.compare import assert_same_rows, run_sql
-from tests.scenarios import crash_before_commit
+from tests.scenarios import crash_before_commit, row
 from tracelake.plans import storage, streams
 from tracelake.plans.definitions import defining_sql
 from tracelake.sources import store
-from tracelake.sources.tables import MAX_BATCH_BYTES_SETTING
+from tracelake.sources.tables import MAX_BATCH_BYTES_SETTING, stream_events
+from tracelake.streaming.job import into_tables
 
 STREAMS = [
     streams.trace_document_stream,
@@ -60,3 +62,21 @@ def test_a_backlog_in_limited_batches_survives_the_merging_of_parts(spark, rough
     assert_same_rows(job(session, str(tmp_path), outputs.path).toArrow(), run_sql(str(tmp_path), defining_sql(job)))
     batches = [(part.first_batch, part.last_batch) for part in outputs.table("lifecycles").parts()]
     assert batches == [(5, 5), (4, 4), (0, 3)]
+
+
+def test_a_slow_start_of_python_is_tried_again_but_no_other_failure(spark, tmp_path):
+    # The failures are made up for the test; the second has the wording of Spark's own.
+    failures = ["The disk is full.", "Python worker failed to connect back."]
+    outputs = store.Outputs(spark, str(tmp_path / "out"))
+    table = outputs.table("copies")
+
+    def load(rows, batch):
+        table.write(rows, batch)
+        if failures:
+            raise OSError(failures.pop(0))
+
+    rough_data.add_file(tmp_path, "span_events", [row(0, "a", "START")])
+    job = into_tables(stream_events(spark, str(tmp_path)), outputs, load, table.read)
+    with pytest.raises(StreamingQueryException, match="disk is full"):
+        job.run()
+    assert job.run().count() == 1 and not failures

@@ -8,6 +8,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -23,7 +24,17 @@ _ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 # Spark refuses several stateful steps in a stream of updates, as a later one might count a row and its update. The
 # steps here expect updates.
 _CHAINED_UPDATES = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
+# On a local disk, Spark's usual way to commit a checkpoint file starts a dozen shell commands. Renaming is atomic there
+# as it is, and Hadoop already keeps a checksum of each file.
+_LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 _POLL_SECONDS = 0.2
+# Spark gives the Python process that sets a stateful processor up ten seconds to start, which a busy machine may miss.
+_SLOW_START, _MAX_STARTS = "connect back", 5
 
 # A stream copies the session's settings as it starts, so only one at a time may change them for that.
 _starting = threading.Lock()
@@ -43,6 +54,7 @@ class StreamJob:
 
     outputs: Outputs
     writer: DataStreamWriter
+    state_dir: str
     result: Callable[[], DataFrame]
     own_settings: Mapping[str, object] = field(default_factory=dict)
 
@@ -52,20 +64,26 @@ class StreamJob:
         return self.result()
 
     def advance(self, live: Live | None = None) -> None:
-        """`run` without reading the result."""
-        if live is None:
-            self._attend(self._start(availableNow=True), threading.Event())
-        else:
-            self._attend(self._start(processingTime=live.every), live.stop)
+        """`run` without reading the result. A stream whose Python processes were too slow to start is resumed."""
+        trigger = {"processingTime": live.every} if live else {"availableNow": True}
+        for starts_left in reversed(range(_MAX_STARTS)):
+            try:
+                return self._attend(self._start(**trigger), live.stop if live else threading.Event())
+            except StreamingQueryException as error:
+                if not starts_left or _SLOW_START not in str(error):
+                    raise
 
     def _start(self, **trigger: object) -> StreamingQuery:
-        writer, spark = self.writer.trigger(**trigger), self.outputs.spark
-        with _starting:
-            chosen = dict(self.own_settings)
+        writer, spark = self.writer.trigger(**trigger).option("checkpointLocation", self.state_dir), self.outputs.spark
+        suitable = {}
+        if is_local(spark):
             # A stream opens one state store per shuffle partition, and Spark's default is far too many for one machine.
-            if is_local(spark) and spark.conf.get(_PARTITIONS_SETTING, None) is None:
-                chosen[_PARTITIONS_SETTING] = spark.sparkContext.defaultParallelism
-            with settings(spark, chosen):
+            suitable[_PARTITIONS_SETTING] = spark.sparkContext.defaultParallelism
+            if file_system(spark, self.state_dir)[0].getUri().getScheme() == "file":
+                suitable |= _LOCAL_CHECKPOINTS
+        with _starting:
+            unchosen = {key: value for key, value in suitable.items() if spark.conf.get(key, None) is None}
+            with settings(spark, {**unchosen, **self.own_settings}):
                 return writer.start()
 
     def _attend(self, query: StreamingQuery, stop: threading.Event) -> None:
@@ -160,8 +178,8 @@ def into_tables(
             return result()
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(load_and_tidy)
-    writer = writer.option("checkpointLocation", state_dir or state_folder(outputs))
-    return StreamJob(outputs, writer, stored_result, _CHAINED_UPDATES if output_mode == "update" else {})
+    own_settings = _CHAINED_UPDATES if output_mode == "update" else {}
+    return StreamJob(outputs, writer, state_dir or state_folder(outputs), stored_result, own_settings)
 
 
 def into_files(
@@ -169,9 +187,8 @@ def into_files(
 ) -> StreamJob:
     """A job that appends rows to the folder `name` through Spark's exactly-once file sink."""
     path = f"{outputs.path}/{name}"
-    writer = rows.writeStream.format(file_format).partitionBy(list(partition_by))
-    writer = writer.options(path=path, checkpointLocation=f"{path}_state")
-    return StreamJob(outputs, writer, lambda: outputs.spark.read.load(path, file_format, rows.schema))
+    writer = rows.writeStream.format(file_format).partitionBy(list(partition_by)).option("path", path)
+    return StreamJob(outputs, writer, f"{path}_state", lambda: outputs.spark.read.load(path, file_format, rows.schema))
 
 
 def handed_on(rows: DataFrame, folder: str) -> tuple[StreamJob, DataFrame]:
