@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import bag, prose
+from tests.llm.unseen_pages import UNSEEN_PAGES
 from tracelake.llm import html, jobs
 from tracelake.llm.html.dom import parse
 from tracelake.llm.html.layouts import labelled_page
@@ -108,6 +109,16 @@ def test_held_out_layouts_are_extracted_accurately(model):
     assert np.mean([text == page["text"] for text, page in zip(found, pages)]) >= 0.9
 
 
+def test_pages_in_unfamiliar_styles_keep_their_article_and_little_else(model, record_property):
+    markup, wanted = zip(*UNSEEN_PAGES.values())
+    found = html.main_texts(list(map(str.encode, markup)), model)
+    shared = [set(text.split("\n")) & set(article.split("\n")) for text, article in zip(found, wanted)]
+    n_right = sum(len(block.split()) for blocks in shared for block in blocks)
+    precision, recall = (n_right / len(" ".join(texts).split()) for texts in (found, wanted))
+    record_property("accuracy", (precision, recall, sum(map(str.__eq__, found, wanted)), len(wanted)))
+    assert precision >= 0.9 and recall >= 0.9
+
+
 def test_odd_rows_are_extracted_whole(spark, model):
     long_text = [prose(no, 40) for no in range(3_000)]
     rows = [
