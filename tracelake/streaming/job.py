@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -118,6 +118,16 @@ class Stages:
     read: Callable[[], DataFrame]
 
     def run(self, live: Live | None = None, only: Collection[str] = ()) -> DataFrame:
+        """`advance` the stages, and return the stored result."""
+        self.advance(live, only)
+        try:
+            return self.read()
+        except NothingWrittenError:
+            # A stage that has had no input creates its tables when it is asked for its result.
+            together(self._spark, *(job.result for wave in self.waves for job in wave.values()))
+            return self.read()
+
+    def advance(self, live: Live | None = None, only: Collection[str] = ()) -> None:
         """Run all stages, or `only` some: wave after wave until the input is used up, or all at once if `live`.
 
         A stage that fails does not stop those that are running beside it.
@@ -125,16 +135,13 @@ class Stages:
         jobs = ChainMap(*self.waves)
         if unknown := set(only) - set(jobs):
             raise ValueError(f"no such stage: {', '.join(sorted(unknown))}; choose from {', '.join(sorted(jobs))}")
-        spark = next(iter(jobs.values())).outputs.spark
         for wave in [jobs] if live else self.waves:
             if due := [partial(job.advance, live) for name, job in wave.items() if not only or name in only]:
-                together(spark, *due)
-        try:
-            return self.read()
-        except NothingWrittenError:
-            # A stage that has had no input creates its tables when it is asked for its result.
-            together(spark, *(job.result for job in jobs.values()))
-            return self.read()
+                together(self._spark, *due)
+
+    @property
+    def _spark(self) -> SparkSession:
+        return next(iter(self.waves[0].values())).outputs.spark
 
 
 def bundle(*streams: DataFrame) -> DataFrame:

@@ -107,7 +107,8 @@ class Topology:
     def sizes(self) -> DataFrame:
         """The size of each output of the topic. Event lists and trees are stored row by row and counted as wholes."""
         listed = self.outputs.keyed("span_logs", EVENT).read()
-        units = {name: table.read() for name, table in _branch_tables(self.outputs).items()} | {
+        # As JSON, the whole mirror would be parsed once more just to find its schema. Each message is one line.
+        units = {name: table.read() for name, table in _branch_tables(self.outputs, "text").items()} | {
             "lifecycle": self.lifecycles(),
             "span_logs": self.lifecycles().where("reports").join(listed.select(*SPAN).distinct(), list(SPAN)),
             "tree": self.outputs.keyed("tree", SPAN).read().select(*TRACE).distinct(),
@@ -179,9 +180,9 @@ def _events(records: DataFrame) -> DataFrame:
     return records.where("event_kind IS NOT NULL").select("record_id", "received_at", *DECODED_COLUMNS)
 
 
-def _branch_tables(outputs: Outputs) -> dict[str, Table]:
+def _branch_tables(outputs: Outputs, mirror_format: str = "json") -> dict[str, Table]:
     tables = {name: outputs.table(name) for name in ("quarantine", *routing.BRANCHES)}
-    return tables | {"debug_json": outputs.table("debug_json", file_format="json")}
+    return tables | {"debug_json": outputs.table("debug_json", file_format=mirror_format)}
 
 
 def _messages(rows: DataFrame, **content: str) -> DataFrame:
