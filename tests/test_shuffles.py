@@ -5,6 +5,8 @@ import re
 from tests.rough_data import event
 from tracelake.functions.metadata import with_signal
 from tracelake.functions.times import MINUTE
+from tracelake.skew import shuffled_once
+from tracelake.sources.store import Outputs
 from tracelake.streaming import profiles, stays
 
 
@@ -23,3 +25,17 @@ def test_the_parts_of_a_block_merge_in_one_shuffle_and_the_last_version_of_an_ev
     blocks = profiles.whole_blocks(layout.gather(stays.with_slot(with_signal(rows), MINUTE), "slot_us"))
     assert n_shuffles(blocks) == 1
     assert profiles.counted_spans(blocks).select("n_start", "n_info", "n_warn").collect() == [(1, 0, 1)]
+
+
+def test_steps_by_ever_fewer_keys_share_one_shuffle_that_large_groups_stay_out_of(spark, splitting):
+    def counts(session):
+        rows = session.range(12).selectExpr("CASE WHEN id < 8 THEN 'hot' WHEN id < 11 THEN 'cold' END AS key", "id")
+        return shuffled_once(rows, ["key"], lambda part: part.distinct().groupBy("key").count())
+
+    assert n_shuffles(counts(spark)) == 1 < n_shuffles(counts(splitting))
+    assert dict(counts(spark).collect()) == dict(counts(splitting).collect()) == {"hot": 8, "cold": 3, None: 1}
+
+
+def test_a_table_stores_hex_ids_in_little_over_half_their_length(spark, tmp_path):
+    Outputs(spark, str(tmp_path)).table("ids").write(spark.range(0, 5000, 1, 1).selectExpr("md5(string(id)) AS id"))
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 5000 * 32 * 0.7
