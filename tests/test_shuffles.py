@@ -2,11 +2,17 @@
 
 import re
 
+from tests.compare import assert_same_rows, run_sql
 from tests.rough_data import event
 from tracelake.functions.metadata import with_signal
 from tracelake.functions.times import MINUTE
+from tracelake.operators.retention import tail_sample
+from tracelake.plans import storage
+from tracelake.plans.definitions import defining_sql
+from tracelake.session import settings
 from tracelake.skew import shuffled_once
 from tracelake.sources.store import Outputs
+from tracelake.sources.tables import read_events
 from tracelake.streaming import profiles, stays
 
 
@@ -39,3 +45,10 @@ def test_steps_by_ever_fewer_keys_share_one_shuffle_that_large_groups_stay_out_o
 def test_a_table_stores_hex_ids_in_little_over_half_their_length(spark, tmp_path):
     Outputs(spark, str(tmp_path)).table("ids").write(spark.range(0, 5000, 1, 1).selectExpr("md5(string(id)) AS id"))
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 5000 * 32 * 0.7
+
+
+def test_sampling_takes_the_reason_to_the_rows_of_a_large_trace(splitting, rough_dir):
+    with settings(splitting, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert re.search("BroadcastHashJoin .* LeftAnti", plan(tail_sample(read_events(splitting, rough_dir))))
+        kept = storage.tail_sampling(splitting, rough_dir).toArrow()
+    assert_same_rows(kept, run_sql(rough_dir, defining_sql(storage.tail_sampling)))

@@ -9,7 +9,7 @@ from tracelake.functions.sql import columns, named
 from tracelake.functions.times import HOUR, RECEIVED_US, SECOND, utc_day
 from tracelake.operators.spans import TIMES, spans
 from tracelake.session import stage
-from tracelake.skew import lookup
+from tracelake.skew import lookup, max_group_rows
 
 # Trace ids end in a hex digit, so one final digit stands for a sixteenth of all traces.
 SAMPLED_ID_ENDING = "0"
@@ -62,6 +62,11 @@ def tail_sample(events: DataFrame, slow_us: int = 2 * SECOND) -> DataFrame:
         WHEN max(end_time - start_time) > {slow_us} THEN 'slow'
         WHEN max(has_start AND NOT has_end) THEN 'unfinished'
         WHEN endswith(trace_id, '{SAMPLED_ID_ENDING}') THEN 'sampled' END"""
-    traces = spans(events, *TIMES, "failed", "has_start", "has_end").groupBy("trace_id").agg(*columns(reason=reason))
-    kept = lookup(events, traces.where("reason IS NOT NULL"), ["trace_id"], "inner").distinct()
+    span_rows = spans(events, *TIMES, "failed", "has_start", "has_end", n_rows="count(*)")
+    traces = span_rows.groupBy("trace_id").agg(*columns(reason=reason, large=f"sum(n_rows) > {max_group_rows(events)}"))
+    traces = stage(traces.where("large OR reason IS NOT NULL"))
+    # The few traces that are too large for a task get their reason where their rows lie.
+    large = F.broadcast(traces.where("large"))
+    ordinary = lookup(events.join(large, "trace_id", "left_anti"), traces, ["trace_id"], "inner")
+    kept = ordinary.unionByName(events.join(large, "trace_id")).where("reason IS NOT NULL").drop("large").distinct()
     return kept.selectExpr(*events.columns, "reason", *named(weight=f"IF(reason = 'sampled', {SAMPLE_WEIGHT}, 1)"))
