@@ -1,10 +1,13 @@
 """The memory of a task's Python process does not grow with the task's input."""
 
 import gc
+import json
+import tracemalloc
 
 import pyarrow as pa
 
 from tracelake.functions.facts import Fact, first
+from tracelake.sources import snapshots
 from tracelake.streaming import blocks
 
 
@@ -24,3 +27,18 @@ def bytes_left_by_gathering(span_fact, span_piece, event_fact, event_piece):
 
 def test_gathering_the_blocks_of_trees_keeps_no_batch():
     assert bytes_left_by_gathering(first("name"), {"place": 1, "value": "web"}, Fact("max", "true"), True) <= 0
+
+
+def snapshot_text(n_bytes):
+    return json.dumps({"rootNode": {"children": [{"spanId": "a", "events": [{"metadata": {"x": "y" * n_bytes}}]}]}})
+
+
+def test_a_large_batch_of_snapshots_is_never_held_as_python_objects():
+    batch = pa.record_batch({"tree_json": [snapshot_text(20_000)] * 1000})
+    tracemalloc.start()
+    try:
+        n_parsed = sum(map(len, snapshots._parse_batches(iter([batch]), keep_metadata=True)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_parsed == 1000 and peak < batch.nbytes / 2
