@@ -42,3 +42,16 @@ def test_a_large_batch_of_snapshots_is_never_held_as_python_objects():
     finally:
         tracemalloc.stop()
     assert n_parsed == 1000 and peak < batch.nbytes / 2
+
+
+def test_snapshots_parsed_in_slices_keep_their_other_columns_and_their_reasons():
+    # The broken text is made up for the test.
+    texts = [snapshot_text(600_000), None, "{broken"] * 5
+    batch = pa.record_batch({"snapshot_id": range(len(texts)), "tree_json": texts})
+    slices = list(snapshots._parse_batches(iter([batch]), keep_metadata=True))
+    assert len(slices) == 3
+    assert pa.Table.from_batches(slices).drop_columns("tree").to_pydict() == {
+        "snapshot_id": list(range(15)),
+        "tree_json": [None, None, "{broken"] * 5,
+        "reason": [None, "empty", "not_json"] * 5,
+    }
