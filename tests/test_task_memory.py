@@ -29,6 +29,10 @@ def test_gathering_the_blocks_of_trees_keeps_no_batch():
     assert bytes_left_by_gathering(first("name"), {"place": 1, "value": "web"}, Fact("max", "true"), True) <= 0
 
 
+def test_gathering_first_arrivals_keeps_no_batch():
+    assert bytes_left_by_gathering(Fact("min", "arrived"), 5, Fact("min", "arrived"), 5) <= 0
+
+
 def snapshot_text(n_bytes):
     return json.dumps({"rootNode": {"children": [{"spanId": "a", "events": [{"metadata": {"x": "y" * n_bytes}}]}]}})
 
