@@ -6,7 +6,7 @@ import tracemalloc
 
 import pyarrow as pa
 
-from tracelake.functions.facts import Fact, first
+from tracelake.functions.facts import Fact, first, last
 from tracelake.sources import snapshots
 from tracelake.streaming import blocks
 
@@ -33,6 +33,11 @@ def test_gathering_first_arrivals_keeps_no_batch():
     assert bytes_left_by_gathering(Fact("min", "arrived"), 5, Fact("min", "arrived"), 5) <= 0
 
 
+def test_gathering_events_with_their_texts_keeps_no_batch():
+    entry = {"place": 1, "value": {"entry": {"message": "x" * 500}}}
+    assert bytes_left_by_gathering(Fact("max", "reports"), True, last("entry", "record_id"), entry) <= 0
+
+
 def snapshot_text(n_bytes):
     return json.dumps({"rootNode": {"children": [{"spanId": "a", "events": [{"metadata": {"x": "y" * n_bytes}}]}]}})
 
