@@ -6,6 +6,7 @@ from tests.compare import assert_same_rows, run_sql
 from tests.rough_data import event
 from tracelake.functions.metadata import with_signal
 from tracelake.functions.times import MINUTE
+from tracelake.operators.events import compact
 from tracelake.operators.retention import tail_sample
 from tracelake.plans import storage
 from tracelake.plans.definitions import defining_sql
@@ -52,3 +53,12 @@ def test_sampling_takes_the_reason_to_the_rows_of_a_large_trace(splitting, rough
         assert re.search("BroadcastHashJoin .* LeftAnti", plan(tail_sample(read_events(splitting, rough_dir))))
         kept = storage.tail_sampling(splitting, rough_dir).toArrow()
     assert_same_rows(kept, run_sql(rough_dir, defining_sql(storage.tail_sampling)))
+
+
+def test_compaction_shuffles_once_and_gives_the_same_for_large_spans(events, splitting, rough_dir):
+    first = event("a", "LOG", record_id=1, message=None)
+    survivors = compact(events(first, first, event("a", "LOG", record_id=2, message="")))
+    assert n_shuffles(survivors) == 1
+    assert survivors.select("record_id", "n_rows", "n_records", "was_amended").collect() == [(2, 3, 2, True)]
+    job = storage.event_store_compaction
+    assert_same_rows(job(splitting, rough_dir).toArrow(), run_sql(rough_dir, defining_sql(job)))
