@@ -8,7 +8,7 @@ from tracelake.functions.metadata import with_signal
 from tracelake.functions.times import MINUTE
 from tracelake.operators.events import compact
 from tracelake.operators.retention import tail_sample
-from tracelake.plans import storage
+from tracelake.plans import ingest, storage
 from tracelake.plans.definitions import defining_sql
 from tracelake.session import settings
 from tracelake.skew import shuffled_once
@@ -62,3 +62,13 @@ def test_compaction_shuffles_once_and_gives_the_same_for_large_spans(events, spl
     assert survivors.select("record_id", "n_rows", "n_records", "was_amended").collect() == [(2, 3, 2, True)]
     job = storage.event_store_compaction
     assert_same_rows(job(splitting, rough_dir).toArrow(), run_sql(rough_dir, defining_sql(job)))
+
+
+def test_the_records_of_a_trace_are_stored_together_and_those_of_large_traces_are_the_same(spark, splitting, rough_dir):
+    own = spark.newSession()
+    own.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    records = ingest.topic_encode(own, rough_dir)
+    traces = dict(read_events(own, rough_dir).select("record_id", "trace_id").collect())
+    places = {(traces[no], file) for no, file in records.selectExpr("record_id", "input_file_name()").collect()}
+    assert len(places) == len(dict(places))
+    assert_same_rows(ingest.topic_encode(splitting, rough_dir).toArrow(), records.toArrow())

@@ -8,7 +8,9 @@ from tracelake.functions.sql import named, when
 from tracelake.functions.text import or_empty
 from tracelake.operators import messages, routing, uploads, validation
 from tracelake.plans import job
+from tracelake.schema import TRACE
 from tracelake.session import checkpoint
+from tracelake.skew import shuffled_once
 from tracelake.sources.binary import DECODED_COLUMNS, decode_records, encode_events
 from tracelake.sources.http_bodies import BULK_ENDPOINT, UNARY_ENDPOINT
 from tracelake.sources.store import Outputs
@@ -114,7 +116,8 @@ def topic_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 @job
 def topic_encode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write stored events as records of the binary topic, by partition, to refill consumers; returns them in hex."""
-    records = encode_events(read_events(spark, data_dir).distinct())
+    # Kept together, the rows of a trace compress far better, in the shuffle as in the files.
+    records = encode_events(shuffled_once(read_events(spark, data_dir), TRACE, lambda rows: rows.distinct()))
     stored = Outputs(spark, out_dir).table("topic_records", ["partition_no"]).write(records).read()
     return stored.selectExpr("record_id", "record_key", "partition_no", "lower(hex(payload)) AS payload_hex")
 
