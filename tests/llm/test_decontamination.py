@@ -6,8 +6,9 @@ import re
 import pytest
 
 from tests.llm.corpus import ODD_DOCS, bag, documents, edited, prose, runs
-from tracelake.llm import jobs
+from tracelake.llm import decontamination, jobs
 from tracelake.llm.decontamination import ItemIndex, drop_contaminated, find_contamination
+from tracelake.session import settings
 
 ITEMS = [(size, prose(size, size)) for size in (3, 5, 6, 9, 14, 19, 30, 36, 37, 64, 150, 400)]
 ODD_ITEMS = [(1000, None), (1001, ""), (1002, "?!"), (None, ITEMS[5][1]), ITEMS[5], (19, prose(9010, 40))]
@@ -86,3 +87,16 @@ def test_the_job_equals_all_pairs_on_the_sample(spark, sample_dir):
     expected = [(doc_id, bool(matches), len(matches)) for doc_id, matches in plain_matches(docs, items)]
     assert bag(jobs.benchmark_decontamination(spark, sample_dir).drop("containment", "items")) == bag(expected)
     assert any(contaminated for _, contaminated, _ in expected)
+
+
+@pytest.mark.parametrize("n_bits", [1, 21])
+def test_only_suspected_rows_are_shuffled_to_meet_their_originals(spark, monkeypatch, n_bits):
+    monkeypatch.setattr(decontamination, "_ID_FILTER_BITS", n_bits)
+    cut = [(no, prose(9100 + no, 20)) for no in range(30)]
+    originals = documents(spark, [(0, f"{cut[0][1]}\n{ITEMS[6][1]}"), *cut[1:]])
+    benchmark = spark.createDataFrame(ITEMS, "item_id bigint, text string")
+    staying = [*cut[1:], cut[1], (0, "another text of that id"), (None, None)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = decontamination.drop_contaminated_at_source(documents(spark, [cut[0], *staying]), originals, benchmark)
+        assert re.search("BroadcastHashJoin .* LeftSemi", kept._jdf.queryExecution().executedPlan().toString())
+        assert bag(kept) == bag(staying)

@@ -45,6 +45,7 @@ _KEY_BYTES_PER_ITEM = 2560
 MAX_ITEMS_PER_SHINGLE = 32
 
 _CHUNK_FACTOR = 4
+_ID_FILTER_BITS = 21
 _MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "containment": pa.float64()}))
 
 
@@ -197,5 +198,9 @@ def drop_contaminated_at_source(docs: DataFrame, originals: DataFrame, benchmark
     known = leaking.select(doc_rank, F.expr(f"explode(regexp_extract_all(text, {line}, 0)) AS line"))
     marks = stage(known.withColumn("line", F.xxhash64("line")).distinct())
     first_line = F.expr(f"xxhash64(regexp_extract(text, {line}, 0)) AS line")
-    rows = docs.select(F.struct("*").alias("doc"), doc_rank, first_line)
-    return lookup(rows, marks, marks.columns, "left_anti").select("doc.*")
+    # Some bits of the leaking ids' hashes are broadcast, so only the rows that they fit are shuffled with their texts.
+    bits = F.expr(f"xxhash64(doc_rank) & {2**_ID_FILTER_BITS - 1} AS bits")
+    rows = docs.select(F.struct("*").alias("doc"), doc_rank, first_line).select("*", bits)
+    suspected = F.broadcast(marks.select(bits).distinct())
+    cleared = lookup(rows.join(suspected, "bits", "left_semi"), marks, marks.columns, "left_anti")
+    return rows.join(suspected, "bits", "left_anti").select("doc.*").union(cleared.select("doc.*"))
