@@ -17,7 +17,7 @@ from tracelake.operators.timelines import HOP, in_hopping_windows
 from tracelake.operators.validation import MAX_CLOCK_DIFFERENCE_MS
 from tracelake.sources.store import Outputs
 from tracelake.streaming.job import Stages, StreamJob, into_tables
-from tracelake.streaming.watermarked import LATENESS, Gate, accounted
+from tracelake.streaming.watermarked import LATENESS, TimesGate, accounted
 
 _LEAD_MS = "(timestamp_us div 1000 - unix_millis(received_at))"
 CLOCK_STATE = f"""CASE WHEN coalesce(timestamp_us, 0) = 0 THEN 'unset'
@@ -47,7 +47,7 @@ def _charted(rows: DataFrame, date_us: str, outputs: Outputs, lateness: str) ->
     """A record is dated at the very end of its minute. It is then late exactly if its first window has closed."""
     rest_of_minute = HOP - MILLISECOND
     dated = rows.selectExpr("*", *named(dated_at=f"timestamp_micros({floor_to(date_us, HOP)} + {rest_of_minute})"))
-    gate = Gate(dated, f"{lateness} {interval(rest_of_minute)}", "dated_at")
+    gate = TimesGate(dated, f"{lateness} {interval(rest_of_minute)}", "dated_at")
     closed = _windows(gate.records(*_COUNTED))
     return accounted(gate, outputs, "windows", _WINDOW, closed, lambda rows: rows.select(*_COUNTED), _open_windows)
 
