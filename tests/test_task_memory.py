@@ -7,6 +7,7 @@ import tracemalloc
 import pyarrow as pa
 
 from tracelake.functions.facts import Fact, first, last
+from tracelake.session import prepare
 from tracelake.sources import snapshots
 from tracelake.streaming import blocks
 
@@ -64,3 +65,18 @@ def test_snapshots_parsed_in_slices_keep_their_other_columns_and_their_reasons()
         "tree_json": [None, None, "{broken"] * 5,
         "reason": [None, "empty", "not_json"] * 5,
     }
+
+
+def batch_sizes(spark, n_rows, value):
+    """The rows and bytes of each Arrow batch in which one task of a job hands this value to Python so many times."""
+    rows = prepare(spark.newSession()).range(n_rows, numPartitions=1).selectExpr(f"{value} AS value")
+
+    def measure(batches):
+        return (pa.record_batch({"n_rows": [len(batch)], "n_bytes": [batch.nbytes]}) for batch in batches)
+
+    return zip(*rows.mapInArrow(measure, "n_rows bigint, n_bytes bigint").collect())
+
+
+def test_a_task_with_many_snapshots_gets_a_few_megabytes_of_them_at_a_time(spark):
+    n_rows, n_bytes = batch_sizes(spark, 8000, f"'{snapshot_text(3000)}'")
+    assert sum(n_rows) == 8000 and max(n_bytes) < 5 * 2**20
