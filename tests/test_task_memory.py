@@ -3,6 +3,7 @@
 import gc
 import json
 import tracemalloc
+from unittest.mock import Mock
 
 import pyarrow as pa
 
@@ -10,6 +11,7 @@ from tracelake.functions.facts import Fact, first, last
 from tracelake.session import prepare
 from tracelake.sources import snapshots
 from tracelake.streaming import blocks
+from tracelake.streaming.state import pre_aggregated
 
 
 def bytes_left_by_gathering(span_fact, span_piece, event_fact, event_piece):
@@ -80,3 +82,19 @@ def batch_sizes(spark, n_rows, value):
 def test_a_task_with_many_snapshots_gets_a_few_megabytes_of_them_at_a_time(spark):
     n_rows, n_bytes = batch_sizes(spark, 8000, f"'{snapshot_text(3000)}'")
     assert sum(n_rows) == 8000 and max(n_bytes) < 5 * 2**20
+
+
+def test_a_task_with_large_payloads_gets_a_few_megabytes_of_them_at_a_time(spark):
+    n_rows, n_bytes = batch_sizes(spark, 500, "binary(repeat('x', 70000))")
+    assert sum(n_rows) == 500 and max(n_bytes) < 5 * 2**20
+
+
+def test_a_worker_gives_its_spare_memory_back_after_merging_its_last_batch(monkeypatch):
+    rows, pool = Mock(), Mock()
+    rows.selectExpr().schema.toNullable().names = ["span", "n"]
+    pre_aggregated(rows, ["span"], n="sum")
+    task, _ = rows.select().mapInArrow.call_args.args
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
+    merged = task(iter([pa.record_batch({"span": ["a", "a"], "n": [1, 2]})] * 2))
+    assert [batch.to_pylist() for batch in merged] == [[{"span": "a", "n": 3}]] * 2
+    pool.release_unused.assert_called_once()
